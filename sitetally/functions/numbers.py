@@ -26,34 +26,32 @@ def rounded(value: Column, decimals: int = 3) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def unrounded_sum(value: Column | str, decimals: int = 3) -> Column:
-    """Aggregate: the sum of values that mostly have `decimals` decimals, and 0 if there are none.
+def unrounded_sum(value: str, decimals: int = 3) -> Column:
+    """Aggregate: the sum of a SQL expression whose values mostly have `decimals` decimals; 0 without values.
 
     A plain sum of doubles drifts with the order of the rows. Here every value is split into a
     whole number of thousandths (or cents), which doubles add without error up to 2**53, and a
     remainder that is 0 unless the value has further decimals. This is as exact as a decimal sum,
     but as fast as a floating one, and it cannot overflow.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    scale = 10.0**decimals
-    units = F.rint(value * scale)
-    remainder = F.nanvl(F.sum(value - units / scale), F.lit(0.0))
-    return F.coalesce(F.sum(units) / scale + remainder, F.lit(0.0))
+    scale = f"1e{decimals}"
+    units = f"rint(({value}) * {scale})"
+    return F.expr(f"coalesce(sum({units}) / {scale} + nanvl(sum(({value}) - {units} / {scale}), 0D), 0D)")
 
 
-def stable_sum(value: Column | str, decimals: int = 3) -> Column:
+def stable_sum(value: str, decimals: int = 3) -> Column:
     """Aggregate: `unrounded_sum`, rounded to `decimals`."""
     return rounded(unrounded_sum(value, decimals), decimals)
 
 
-def stable_sums(*names: str, decimals: int = 3) -> list[Column]:
+def stable_sums(*names: str) -> list[Column]:
     """`stable_sum` of each column, under the column's own name."""
-    return [stable_sum(name, decimals).alias(name) for name in names]
+    return [stable_sum(name).alias(name) for name in names]
 
 
 def decimal_sum(name: str) -> Column:
-    """Aggregate: the exact sum of a three-decimal column as a decimal, and 0 if there are no values."""
-    return F.coalesce(F.sum(F.col(name).cast("decimal(24,3)")), F.lit(0)).cast("decimal(28,3)")
+    """Aggregate: the exact sum of a three-decimal column as a decimal; 0 without values."""
+    return F.expr(f"CAST(coalesce(sum(CAST({name} AS decimal(24,3))), 0) AS decimal(28,3))")
 
 
 def whole(value: Column) -> Column:

@@ -7,9 +7,10 @@ to itself a few times and so multiplies the stretch's length. The number of pass
 with the logarithm of the depth, and no table of all ancestor and descendant pairs is ever built.
 """
 
+import itertools
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
@@ -40,13 +41,11 @@ def trace_chains(nodes: DataFrame, name: str | None = None, separator: str = " /
     stretches = nodes.select("node", *(value.alias(column) for column, value in start.items()))
 
     ended = F.col("next").isNull()
-    reach, longest = 1, 0
-    # All chains shorter than the reach have ended, and a longer one would contain one of every length.
-    while longest >= reach - 1:
-        progress = Observation()
-        longest_ended = F.max(F.when(ended, F.col("length"))).alias("longest")
-        stretches = materialize(_lengthen(stretches, combine).observe(progress, longest_ended))
-        reach, longest = reach * _GROWTH, progress.get["longest"] or 0
+    for passes in itertools.count(1):
+        stretches = materialize(_lengthen(stretches, combine))
+        # All chains shorter than the reach have ended, and a longer one would contain one of every length.
+        if stretches.where(ended & (F.col("length") == _GROWTH**passes - 1)).isEmpty():
+            break
 
     result = {"top": F.when(ended, F.col("top")), "depth": F.when(ended, F.col("length") - 1)}
     if name:

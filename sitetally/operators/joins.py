@@ -1,51 +1,98 @@
 """Joins that stay balanced when one key holds much of the data.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its file size or its measured shuffle
-size is below `spark.sql.autoBroadcastJoinThreshold`; otherwise it shuffles both sides and cuts the
-partition of a hot key into many tasks.
+A table whose input files are smaller than `spark.sql.autoBroadcastJoinThreshold` is broadcast.
+Any other is shuffled; then hot keys are salted if the caller says how, and whatever skew remains
+is split by adaptive execution.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many of the most frequent keys in a sample of this share are salted. The sample only decides
+# where rows travel, never which rows come out.
+_SALTED_KEYS, _SAMPLE_SHARE = 64, 0.01
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `table` with few rows per key. Null matches nothing.
 
-    Spark splits a hot partition only if both sides of the join come straight from a shuffle and no
-    later operator relies on the join's partitioning. That fails in the most common case: a table
-    that was just grouped by the key. Joining on an additional, throwaway hash of the key gives the
-    join a partitioning of its own, so that the split is always open to it.
+@dataclass(frozen=True)
+class Salt:
+    """Spread the rows of hot keys over all tasks by the hash of the column `by`.
+
+    Hot keys are looked for in `keys_in`, by default in the rows themselves. Where those come out of
+    a shuffle, name an earlier frame with the same keys, so that the search is a mere scan.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    spread = F.xxhash64(*keys)
-    return rows.withColumn("_spread", spread).join(table.withColumn("_spread", spread), ["_spread", *keys], how).drop("_spread")
 
+    by: str
+    keys_in: DataFrame | None = None
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    salt: Salt | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join `rows`, whose keys may be skewed, to a `table` with few rows per key and no more rows than its inputs."""
+    keys = [on] if isinstance(on, str) else list(on)
+    row_extras: dict[str, Column] = {}
+    table_extras: dict[str, Column] = {}
+    if is_small(table):
+        table = F.broadcast(table)
+    else:
+        row_extras["_route"], table_extras["_route"] = _routes(rows, keys, salt)
+    if nulls_match:
+        row_extras["_key"] = table_extras["_key"] = F.struct(*keys)
+    if not row_extras:
+        return rows.join(table, keys, how)
 
-def lookup_with_nulls(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left `lookup` in which null equals null. The packed key plays the part of the hash."""
-    packed = F.struct(*on)
-    return rows.withColumn("_key", packed).join(table.withColumn("_key", packed).drop(*on), "_key", "left").drop("_key")
+    rows, table = rows.withColumns(row_extras), table.withColumns(table_extras)
+    joined = rows.join(table.drop(*keys), [*row_extras], how) if nulls_match else rows.join(table, [*row_extras, *keys], how)
+    return joined.drop(*row_extras)
 
 
 def resolve_names(rows: DataFrame, names: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """For each `id column: name column`, add the name that the two-column frame `names` gives the id."""
     for id_column, name_column in columns.items():
-        rows = rows.join(names.toDF(id_column, name_column), id_column, "left")
+        rows = lookup(rows, names.toDF(id_column, name_column), id_column)
     return rows
 
 
-def overall(rows: DataFrame, **aggregates: Column) -> Column:
-    """Aggregates over all of `rows` as one struct value that can be used on every row.
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
-    This is a scalar subquery: unlike a window over everything, it keeps the rows where they are.
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that `rows` is computed from fits the session's broadcast threshold.
+
+    Spark's own estimate multiplies the sizes of joined tables. It would take even a dictionary
+    joined to itself for huge, and shuffle the log for nothing.
     """
-    return rows.agg(F.struct(*(value.alias(name) for name, value in aggregates.items()))).scalar()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name. A column that a frame lacks is null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+def _routes(rows: DataFrame, keys: list[str], salt: Salt | None) -> tuple[Column, Column]:
+    """An additional join key for the rows and for the table: the hash of the keys, salted for hot ones.
+
+    Even unsalted it has a use. Spark splits a hot partition only if both sides of a join come
+    straight from a shuffle and nothing later relies on its partitioning, which fails for a table
+    that was just grouped by the key. The additional key gives the join a partitioning of its own.
+    """
+    route = F.xxhash64(*keys)
+    if salt is None or is_small(rows):
+        return route, route
+    sample = (rows if salt.keys_in is None else salt.keys_in).sample(_SAMPLE_SHARE, seed=0)
+    frequent = sample.groupBy(route).count().where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
+    is_hot = route.isin([row[0] for row in frequent])
+    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_way = F.when(is_hot, F.pmod(F.xxhash64(salt.by), F.lit(ways))).otherwise(0)
+    every_way = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
+    return route.bitwiseXOR(own_way), F.explode(F.transform(every_way, lambda way: route.bitwiseXOR(way)))

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup_with_nulls
+from sitetally.operators.joins import lookup
 from sitetally.sinks.scratch import materialize
 
 SLICE = "_slice"
@@ -34,7 +34,7 @@ def number_rows(rows: DataFrame, name: str, order: Order, within: Sequence[str]
     placed = materialize(sliced.withColumns({"_group": F.struct(*within) if within else F.lit(0), "_seat": F.monotonically_increasing_id()}))
     runs = placed.groupBy("_group", SLICE).agg(F.count("*").alias("_size"), F.min("_seat").alias("_first_seat"))
     shifts = runs.select("_group", SLICE, (_sum_before("_size", ["_group"], [SLICE]) - F.col("_first_seat")).alias("_shift"))
-    numbered = lookup_with_nulls(placed, shifts, ["_group", SLICE])
+    numbered = lookup(placed, shifts, ["_group", SLICE])
     return numbered.select(*rows.columns, (F.col("_seat") + F.col("_shift") + start).alias(name))
 
 
@@ -45,7 +45,7 @@ def totals_before(rows: DataFrame, totals: Mapping[str, str], order: Order, with
     summed = materialize(in_slices(rows, [*within, *order]).withColumns(local))
     runs = summed.groupBy(*run).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
     carried = runs.select(*run, *(_sum_before(name, within, [SLICE]).alias(f"_{name}") for name in totals))
-    return lookup_with_nulls(summed, carried, run).select(
+    return lookup(summed, carried, run, nulls_match=True).select(
         *rows.columns, *((F.col(name) + F.col(f"_{name}")).alias(name) for name in totals)
     )
 

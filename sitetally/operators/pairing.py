@@ -1,18 +1,19 @@
 """Pairing entries with exits."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from sitetally.operators.ordering import SLICE, in_slices
 from sitetally.sinks.scratch import materialize
 
 
-def pair_events(events: DataFrame, key: str, time: str, tie_break: str, is_entry: Column) -> DataFrame:
-    """Per `key`, in order of time, pair each exit with an entry that directly precedes it.
+def pair_events(events: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Per `key`, in order of `moment` and `event_id`, pair each exit with an entry that directly precedes it.
 
-    There is one row per pair or lone event, with the columns
-    - `key`;
-    - `entry` and `exit`: structs of the event's other columns, null for a missing side;
+    `is_entry` tells the two apart. There is one row per pair or lone event, with the columns
+    - `first_event_id`, `exit_event_id`, `key`, `entry_time` and `exit_time`, null for a missing side;
+    - those in `carry`: the entry's value or, if that is null, the exit's;
     - `closed_at`: the time of the event that settled the row. That is its exit or, for a lone
       entry, the next entry; null while an entry is the key's last event.
 
@@ -20,33 +21,43 @@ def pair_events(events: DataFrame, key: str, time: str, tie_break: str, is_entry
     inside even slices of the sort order; then the at most two rows per key and slice that lie at
     a cut get the same treatment across slices.
     """
-    event = F.struct(*(name for name in events.columns if name != key))
-    singles = in_slices(events, [key, time, tie_break]).select(
-        key,
-        SLICE,
-        F.col(time).alias("_start"),
-        F.col(tie_break).alias("_tie"),
-        F.when(is_entry, event).alias("entry"),
-        F.when(~is_entry, event).alias("exit"),
-        F.when(~is_entry, F.col(time)).alias("closed_at"),
+    needed = events.select(key, "moment", "event_id", "is_entry", *carry)
+    singles = in_slices(needed, [key, "moment", "event_id"]).selectExpr(
+        "*", "if(is_entry, NULL, event_id) AS exit_event_id", "if(is_entry, NULL, moment) AS closed_at"
+    )
+    paired = materialize(_close_open_entries(singles, key, carry, within=f"{key}, {SLICE}"))
+    at_cut = "(leads OR closed_at IS NULL)"
+    across = _close_open_entries(paired.where(at_cut), key, carry, within=key)
+    return (
+        paired.where(f"NOT {at_cut}")
+        .union(across)
+        .selectExpr(
+            "event_id AS first_event_id",
+            "exit_event_id",
+            key,
+            *carry,
+            "if(is_entry, moment, NULL) AS entry_time",
+            "if(exit_event_id IS NULL, NULL, closed_at) AS exit_time",
+            "closed_at",
+        )
     )
-    paired = materialize(_close_open_entries(singles, [key, SLICE]))
-    at_cut = F.col("_leads") | F.col("closed_at").isNull()
-    across = _close_open_entries(paired.where(at_cut), [key])
-    return paired.where(~at_cut).unionByName(across).select(key, "entry", "exit", "closed_at")
 
 
-def _close_open_entries(rows: DataFrame, within: list[str]) -> DataFrame:
+def _close_open_entries(rows: DataFrame, key: str, carry: Sequence[str], within: str) -> DataFrame:
     """Settle each open entry by the next row of its group, which it absorbs if that is a lone exit."""
-    sequence = Window.partitionBy(*within).orderBy("_start", "_tie")
-    is_open, is_lone_exit = F.col("closed_at").isNull(), F.col("entry").isNull()
-    follows_open = F.lag(is_open).over(sequence)
-    settled = rows.withColumns(
-        {
-            "exit": F.when(is_open & F.lead(is_lone_exit).over(sequence), F.lead("exit").over(sequence)).otherwise(F.col("exit")),
-            "closed_at": F.coalesce("closed_at", F.lead("_start").over(sequence)),
-            "_leads": follows_open.isNull(),
-            "_absorbed": is_lone_exit & follows_open.eqNullSafe(True),
-        }
+    sequence = f"OVER (PARTITION BY {within} ORDER BY moment, event_id)"
+    neighbours = rows.selectExpr(
+        "*",
+        f"lag(closed_at IS NULL) {sequence} AS follows_open",
+        f"lead(struct(is_entry, moment, {', '.join(['exit_event_id', *carry])})) {sequence} AS next",
+    )
+    absorbs = "closed_at IS NULL AND NOT next.is_entry"
+    return neighbours.where("is_entry OR follows_open IS NOT TRUE").selectExpr(
+        key,
+        "moment",
+        "event_id",
+        "is_entry",
+        *(f"coalesce({name}, if({absorbs}, next.{name}, NULL)) AS {name}" for name in ("exit_event_id", *carry)),
+        "coalesce(closed_at, next.moment) AS closed_at",
+        "follows_open IS NULL AS leads",
     )
-    return settled.where(~F.col("_absorbed")).drop("_absorbed")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup_with_nulls
+from sitetally.operators.joins import lookup
 from sitetally.sinks.scratch import materialize
 
 
@@ -30,7 +30,8 @@ class RuleBook:
 
     def matches(self, cases: DataFrame) -> DataFrame:
         """One row per case and matching rule: the case's columns, `rule_rank` and `label`."""
-        candidates = cases.withColumn("_anchor", F.explode(self.probes)).join(self.rules.withColumn("_anchor", self.anchor), "_anchor")
+        probing = cases.withColumn("_anchor", F.explode(self.probes))
+        candidates = lookup(probing, self.rules.withColumn("_anchor", self.anchor), "_anchor", "inner")
         return candidates.where(self.condition).select(*cases.columns, "rule_rank", "label")
 
     def classify(self, rows: DataFrame, name: str) -> DataFrame:
@@ -38,7 +39,7 @@ class RuleBook:
         matches = self.matches(rows.select(*self.attributes).distinct())
         decisions = matches.groupBy(*self.attributes).agg(F.min_by("label", "rule_rank").alias(name))
         # With the size of the decisions known, the rows are not shuffled unless there are very many.
-        return lookup_with_nulls(rows, materialize(decisions), self.attributes)
+        return lookup(rows, materialize(decisions), self.attributes, nulls_match=True)
 
 
 def keyword_book(rules: DataFrame, text: str) -> RuleBook:

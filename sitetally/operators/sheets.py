@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.functions.numbers import is_number, parse_number
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import Salt, lookup
 
 SHEET_KEY = ["workbook", "sheet"]
 
-# The columns of `inspect_sheets`.
+# The columns of `inspect_sheets`. `headers` gives the columns, from the left, of each header that the layout uses.
 INSPECTION_SCHEMA = (
-    "workbook string, sheet string, headers array<struct<col_no: int, cell_text: string>>, "
+    "workbook string, sheet string, headers map<string, array<int>>, "
     "report_stamp string, missing_headers string, accepted boolean, stamp_missing boolean"
 )
 
@@ -77,22 +77,19 @@ def read_sheet(cells: DataFrame, layout: Layout, inspected: DataFrame | None = N
     Text is kept unchanged, and a cell that is not a number gives null in a numeric column.
     `inspected` is the result of `inspect_sheets`, if the caller has it at hand.
     """
-    grid = (
-        _data_cells(cells, [layout])
-        .groupBy("workbook", "row_no")
-        .agg(F.map_from_entries(F.collect_list(F.struct("col_no", "cell_text"))).alias("cells"))
-    )
+    data = _data_cells(cells, [layout])
+    grid = data.groupBy("workbook", "row_no").agg(F.expr("map_from_entries(collect_list(struct(col_no, cell_text))) AS cells"))
     inspected = inspect_sheets(cells, [layout]) if inspected is None else inspected.where(F.col("sheet") == layout.sheet)
     by_header = {field: f"_at_{field.name}" for field in layout.fields if isinstance(field.place, str)}
     heads = inspected.select("workbook", "accepted", "report_stamp", *(_position(field).alias(at) for field, at in by_header.items()))
     if layout.stamp or by_header:
-        grid = lookup(grid, heads, "workbook")
+        grid = lookup(grid, heads, "workbook", salt=Salt("row_no", keys_in=data))
     if by_header and not layout.lenient:
         grid = grid.where("accepted")
 
-    values = []
+    row, values = F.col("cells"), []
     for field in layout.fields:
-        cell = F.try_element_at("cells", F.col(by_header[field]) if field in by_header else F.lit(field.place))
+        cell = row[F.col(by_header[field]) if field in by_header else field.place]
         values.append((parse_number(cell) if field.numeric else cell).alias(field.name))
     return grid.select("workbook", "row_no", *values, *(["report_stamp"] if layout.stamp else []))
 
@@ -110,9 +107,12 @@ def inspect_sheets(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         F.when(is_stamp, cell).alias("stamp"),
     )
     heads = marks.distinct().groupBy(*SHEET_KEY).agg(
-        F.sort_array(F.collect_list(F.when(column.isNotNull(), F.struct(column, cell)))).alias("headers"),
+        F.sort_array(F.collect_list(F.when(column.isNotNull(), F.struct(column, cell)))).alias("found"),
         F.max("stamp").alias("report_stamp"),
     )
+    texts = "array_distinct(found.cell_text)"
+    headers = f"map_from_arrays({texts}, transform({texts}, text -> filter(found, cell -> cell.cell_text = text).col_no))"
+    heads = heads.selectExpr(*SHEET_KEY, f"{headers} AS headers", "report_stamp")
     stamped = [layout.sheet for layout in layouts if layout.stamp]
     return heads.withColumn("missing_headers", _by_sheet(layouts, _missing_headers)).withColumns(
         {"accepted": F.col("missing_headers") == "", "stamp_missing": F.col("sheet").isin(stamped) & F.col("report_stamp").isNull()}
@@ -133,7 +133,7 @@ def unreadable_numbers(cells: DataFrame, layouts: Sequence[Layout], inspected: D
 
     columns = inspected.where("accepted").select(*SHEET_KEY, F.inline(_by_sheet(layouts, numeric_columns)))
     texts = _data_cells(cells, layouts).where(~is_number(F.col("cell_text")))
-    return lookup(texts, columns, [*SHEET_KEY, "col_no"], "inner").select(*SHEET_KEY, "row_no", "col_no", "column_name", "cell_text")
+    return lookup(texts, columns, [*SHEET_KEY, "col_no"], "inner", salt=Salt("row_no")).select(*SHEET_KEY, "row_no", "col_no", "column_name", "cell_text")
 
 
 def header_names(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -177,7 +177,7 @@ def _position(field: Field) -> Column:
 
 
 def _header_position(header: str, occurrence: int) -> Column:
-    return F.get(F.filter("headers", lambda cell: cell["cell_text"] == header), occurrence - 1)["col_no"]
+    return F.get(F.col("headers")[header], occurrence - 1)
 
 
 def _missing_headers(layout: Layout) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import Salt, lookup
 from sitetally.plans.fleet.analysis import of_named_vehicles
 
 # With fewer readings a vehicle gets no line.
@@ -29,6 +29,6 @@ def fit_fuel_lines(readings: DataFrame) -> DataFrame:
 
 def expected_fuel(readings: DataFrame, lines: DataFrame) -> DataFrame:
     """The readings of the vehicles that have a line, each with the fuel that the line expects."""
-    return lookup(readings, lines, "vehicle", "inner").selectExpr(
+    return lookup(readings, lines, "vehicle", "inner", salt=Salt("row_no")).selectExpr(
         *readings.columns, "base_litres", "litres_per_km", "base_litres + litres_per_km * mileage AS expected_fuel"
     )

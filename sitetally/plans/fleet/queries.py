@@ -3,13 +3,15 @@
 A query whose job stores something runs that job against a scratch target and reads the result back.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.operators import sheets
 from sitetally.operators.sheets import SHEET_KEY, Layout
 from sitetally.plans.fleet import analysis, fuel, layouts, loads, stock
 from sitetally.plans.fleet.layouts import LAYOUTS
-from sitetally.sinks.scratch import scratch_folder
+from sitetally.sinks.scratch import materialize, scratch_folder
 from sitetally.sources.raw import Sources
 
 
@@ -118,7 +120,7 @@ def stock_snapshot_upsert(spark: SparkSession, source: str) -> DataFrame:
 
 def fuel_use_model(spark: SparkSession, source: str) -> DataFrame:
     """Every telematics reading with the fuel that its vehicle's own line expects for that mileage."""
-    readings = fuel.usable_readings(*_sheets(spark, source, layouts.TELEMATICS))
+    readings = materialize(fuel.usable_readings(*_sheets(spark, source, layouts.TELEMATICS)))
     return fuel.expected_fuel(readings, fuel.fit_fuel_lines(readings))
 
 
@@ -127,8 +129,9 @@ def _cells(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _sheets(spark: SparkSession, source: str, *wanted: Layout) -> list[DataFrame]:
+    """The sheets without their period stamps, which no analysis uses and which cost a join."""
     cells = _cells(spark, source)
-    return [sheets.read_sheet(cells, layout) for layout in wanted]
+    return [sheets.read_sheet(cells, replace(layout, stamp=None)) for layout in wanted]
 
 
 def _loaded(spark: SparkSession, source: str, layout: Layout) -> DataFrame:

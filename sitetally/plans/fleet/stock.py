@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.numbers import rounded
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import Salt, lookup
 from sitetally.plans.fleet.analysis import with_export
 from sitetally.sinks.folders import Folder
-from sitetally.sinks.incremental import Batch, IncrementalTable, by_bucket
+from sitetally.sinks.incremental import IncrementalTable, by_bucket
 from sitetally.sinks.scratch import materialize
+from sitetally.sinks.tables import conform
 
 # A closing balance may be off by this much, from rounding in the sheet.
 BALANCE_TOLERANCE = 0.01
@@ -37,28 +38,24 @@ def balance_gaps(stock: DataFrame) -> DataFrame:
 
 
 def upsert_exports(stock: DataFrame, target: Folder) -> None:
-    """Merge loaded stock sheets into CURRENT_STOCK, oldest export date first.
+    """Merge loaded stock sheets into CURRENT_STOCK, which is published after each export date, oldest first.
 
-    Each date is published as a batch that is named by its content. So a repeated run skips what
-    is already in, while a depot that hands in its export late is still picked up.
+    An article keeps the figures of its newest export whatever the order of merging. So an export
+    that is applied again changes nothing, and a run that stopped is simply repeated.
     """
-    lines = materialize(
-        with_export(stock.dropna(subset=["warehouse", "article"])).selectExpr(
-            "depot", "warehouse", "article", "item_name", "closing_qty", "closing_value",
-            "export_date AS first_export", "export_date AS last_export", "true AS still_listed", "workbook", "row_no",
-        )
-    )
-    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))
-    exports = lines.groupBy("last_export").agg(content).orderBy("last_export").take(_MOST_SEPARATE_EXPORTS + 1)
-    if len(exports) > _MOST_SEPARATE_EXPORTS:
-        CURRENT_STOCK.merge(target, lines, _newest_lines, Batch(f"backlog {lines.agg(content).first()[0]}"))
-        return
-    for export_date, digest in exports:
-        CURRENT_STOCK.merge(target, lines.where(F.col("last_export") == export_date), _newest_lines, Batch(f"{export_date} {digest}"))
+    exported = with_export(stock.dropna(subset=["warehouse", "article"]))
+    # Until it is merged, a line's `still_listed` is null. That marks it as the newer of two versions.
+    dated = {"first_export": F.col("export_date"), "last_export": F.col("export_date"), "still_listed": F.lit(None).cast("boolean")}
+    lines = materialize(conform(exported.withColumns(dated), CURRENT_STOCK.schema))
+    dates = lines.select("last_export").distinct().take(_MOST_SEPARATE_EXPORTS + 1)
+    one_by_one = [lines.where(F.col("last_export") == export_date) for (export_date,) in sorted(dates)]
+    for export in one_by_one if len(dates) <= _MOST_SEPARATE_EXPORTS else [lines]:
+        CURRENT_STOCK.merge(target, export, _newest_lines)
 
 
 def _newest_lines(lines: DataFrame) -> DataFrame:
-    newest = F.struct("last_export", "workbook", "row_no", "item_name", "closing_qty", "closing_value")
-    articles = lines.groupBy("depot", "warehouse", "article").agg(F.min("first_export").alias("first_export"), F.max(newest).alias("newest"))
+    version = F.struct("last_export", "workbook", F.isnull("still_listed"), "row_no", "item_name", "closing_qty", "closing_value")
+    articles = lines.groupBy("depot", "warehouse", "article").agg(F.min("first_export").alias("first_export"), F.max(version).alias("newest"))
     depots = lines.groupBy("depot").agg(F.max("last_export").alias("depot_export"))
-    return lookup(articles, depots, "depot").selectExpr("*", "newest.*", "newest.last_export = depot_export AS still_listed")
+    judged = lookup(articles, depots, "depot", salt=Salt("article", keys_in=lines))
+    return judged.selectExpr("*", "newest.*", "newest.last_export = depot_export AS still_listed")

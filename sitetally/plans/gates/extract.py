@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.text import joined, piece, yes_no
 from sitetally.functions.times import HOME_OFFSET_MIN, minus_minutes, wall_clock
-from sitetally.operators.joins import lookup, resolve_names
+from sitetally.operators.joins import Salt, lookup, resolve_names
 from sitetally.plans.org.tree import WORKFORCE_ROOTS, unit_paths
 from sitetally.sources.raw import Sources
 
@@ -58,16 +58,17 @@ def site_of_path() -> Column:
     return F.coalesce(F.trim(piece("path", "/", 1)), F.lit(UNKNOWN))
 
 
-def directions(sources: Sources) -> DataFrame:
-    """The `direction` of each `transaction_type` that is a pass."""
+def with_direction(events: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
+    """Add the `direction` of passes. Other events are dropped, or get null with a left join."""
     name = F.col("name")
-    direction = F.when(name == _ENTRY_TYPE, IN).otherwise(OUT)
-    return sources.names().where(name.isin(_ENTRY_TYPE, _EXIT_TYPE)).select("entry_id", direction).toDF("transaction_type", "direction")
+    types = sources.names().where(name.isin(_ENTRY_TYPE, _EXIT_TYPE))
+    directions = types.select("entry_id", F.when(name == _ENTRY_TYPE, IN).otherwise(OUT))
+    return lookup(events, directions.toDF("transaction_type", "direction"), "transaction_type", how)
 
 
 def passes(events: DataFrame, sources: Sources, scope: Scope) -> DataFrame:
     """The passes among `events` that lie in the scope's period. Redelivered copies are still there."""
-    chosen = events.where(scope.covers_event()).join(directions(sources), "transaction_type")
+    chosen = with_direction(events.where(scope.covers_event()), sources)
     named = resolve_names(chosen, sources.names(), {"master_system_id": "system_name"})
     typed = resolve_names(named, sources.parent_names(), {"territory_id": "territory_type"})
     return typed.select("event_id", "moment", "direction", "system_name", "territory_type", "person_id")
@@ -79,8 +80,11 @@ def people(sources: Sources, scope: Scope) -> DataFrame:
     These joins run once per person, so that the far larger log needs a single lookup.
     """
     paths = unit_paths(sources.read("org_units"), scope.roots).selectExpr("unit_id AS org_id", "path")
-    holders = lookup(lookup(sources.read("badge_holders"), paths, "org_id", "inner"), sources.read("employees"), "employee_id")
-    return resolve_names(holders, sources.parent_names(), {"position_id": "function_name"}).select(
+    holders = sources.read("badge_holders")
+    salt = Salt("person_id", keys_in=holders)
+    placed = lookup(holders, paths, "org_id", "inner", salt=salt)
+    employed = lookup(placed, sources.read("employees"), "employee_id", salt=salt)
+    return resolve_names(employed, sources.parent_names(), {"position_id": "function_name"}).select(
         "person_id",
         joined(" ", "last_name", "first_name", "middle_name").alias("full_name"),
         yes_no(F.col("outstaff")).alias("outstaff"),
@@ -90,14 +94,16 @@ def people(sources: Sources, scope: Scope) -> DataFrame:
     )
 
 
-def with_people(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The events of the `known` people, with their attributes."""
-    return lookup(events, known, "person_id", "inner").select(*dict.fromkeys(events.columns + known.columns))
+def with_people(events: DataFrame, known: DataFrame, drop_copies: bool = False) -> DataFrame:
+    """The events of the `known` people, with their attributes. A shared day pass is a hot key here."""
+    rows = events.distinct() if drop_copies else events
+    named = lookup(rows, known, "person_id", "inner", salt=Salt("event_id", keys_in=events))
+    return named.select(*dict.fromkeys(events.columns + known.columns))
 
 
 def extract_passes(sources: Sources, scope: Scope) -> DataFrame:
     """Every pass in the scope, once, with the attributes of its person."""
-    return with_people(passes(sources.read("gate_events"), sources, scope).distinct(), people(sources, scope))
+    return with_people(passes(sources.read("gate_events"), sources, scope), people(sources, scope), drop_copies=True)
 
 
 def drop_audit(sources: Sources, scope: Scope) -> DataFrame:
@@ -106,8 +112,7 @@ def drop_audit(sources: Sources, scope: Scope) -> DataFrame:
         F.when(F.isnull("direction"), "not_a_pass").when(utc_time().isNull(), "no_time").when(~scope.covers_event(), "outside_year")
     )
     events = (
-        sources.read("gate_events")
-        .join(directions(sources), "transaction_type", "left")
+        with_direction(sources.read("gate_events"), sources, "left")
         .groupBy("master_system_id", "person_id", reason.alias("reason"))
         .agg(F.count("*").alias("copies"), F.count_distinct("event_id").alias("events"))
     )

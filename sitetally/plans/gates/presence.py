@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import HOUR_S, hours_minutes, midnight, seconds_between, time_of_day_between
-from sitetally.operators.joins import overall
 from sitetally.operators.pairing import pair_events
 from sitetally.plans.gates.extract import Scope, extract_passes, is_entry
 from sitetally.plans.gates.marks import NO_ENTRY, NO_EXIT, day_flag, missing_side
@@ -39,17 +38,8 @@ def pairable(named_passes: DataFrame, system: str = SYSTEM, territory_type: str
 
 def stays(named_passes: DataFrame) -> DataFrame:
     """One row per entry with the exit that directly follows it, and one per pass left over."""
-    events = named_passes.select("full_name", "moment", "event_id", "direction", "outstaff", "position_name", "path")
-    return pair_events(events, "full_name", "moment", "event_id", is_entry()).selectExpr(
-        "coalesce(entry.event_id, exit.event_id) AS first_event_id",
-        "exit.event_id AS exit_event_id",
-        "full_name",
-        "coalesce(entry.outstaff, exit.outstaff) AS outstaff",
-        "coalesce(entry.position_name, exit.position_name) AS position_name",
-        "coalesce(entry.path, exit.path) AS path",
-        "entry.moment AS entry_time",
-        "exit.moment AS exit_time",
-    )
+    events = named_passes.withColumn("is_entry", is_entry())
+    return pair_events(events, "full_name", carry=["outstaff", "position_name", "path"]).drop("closed_at")
 
 
 def read_stays(sources: Sources, scope: Scope, system: str = SYSTEM, territory_type: str = TERRITORY_TYPE) -> DataFrame:
@@ -73,11 +63,11 @@ def presence(pairs: DataFrame, run_date: date) -> DataFrame:
     """The rows of PRESENCE. `average_hour` is the mean length of all complete pieces."""
     pieces = split_at_midnight(pairs)
     length = (F.col("exit_time") - F.col("entry_time")).cast("decimal(18,6)")
-    summary = overall(pieces, hours=F.try_divide(F.sum(length).cast("double"), F.count(length)) / HOUR_S)
+    total_seconds, complete = pieces.agg(F.sum(length), F.count(length)).first()
     added = {
         "duration": hours_minutes(stay_seconds()),
         "day_flag": day_flag(F.col("entry_time").cast("date"), F.lit(run_date)),
-        "average_hour": summary["hours"],
+        "average_hour": F.lit(float(total_seconds / complete / HOUR_S) if complete else None).cast("double"),
     }
     return conform(pieces.withColumns(added), PRESENCE.schema)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.plans.gates import analysis, exit_model, extract, presence, reports, shifts, staff, title_model
 from sitetally.plans.gates.extract import Scope
-from sitetally.sinks.scratch import materialize, scratch_folder
+from sitetally.sinks.scratch import scratch_folder
 from sitetally.sources.raw import Sources
 
 SCOPE = Scope.of_year(2025)
@@ -47,7 +47,7 @@ def shift_day_incremental_merge(
 def shift_report_rows(spark: SparkSession, source: str, scope: Scope = SCOPE) -> DataFrame:
     """Yesterday's shift days in report form."""
     sources = Sources(spark, source)
-    return reports.shift_report_rows(materialize(reports.yesterday(shifts.read_shift_days(sources, scope))), sources)
+    return reports.shift_report_rows(reports.yesterday(shifts.read_shift_days(sources, scope)), sources)
 
 
 def shift_daily_report(spark: SparkSession, source: str, scope: Scope = SCOPE, run_date: date = RUN_DATE) -> DataFrame:

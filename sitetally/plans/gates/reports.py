@@ -154,6 +154,12 @@ def shift_days_as_text(days: DataFrame) -> DataFrame:
     return days.withColumns(texts).fillna("-", ["entry_text", "exit_text"]).fillna("None", ["error", "average_hour"])
 
 
+def refresh_text_exports(target: Folder) -> None:
+    """Replace both all-text exports from the stored attendance tables."""
+    PRESENCE_TEXT_EXPORT.replace(target, presence_as_text(PRESENCE.read(target)))
+    SHIFT_TEXT_EXPORT.replace(target, shift_days_as_text(SHIFT_DAYS.read(target)))
+
+
 def _shown_columns(day: str) -> dict[str, Column]:
     """What both report forms derive. Their viewers add the home offset to every time, so it is taken off."""
     return {

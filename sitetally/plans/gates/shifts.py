@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.numbers import whole_quotient
 from sitetally.functions.times import DAY_S, hours_minutes, seconds_between, wall_clock
-from sitetally.operators.joins import overall
 from sitetally.plans.gates.extract import UNKNOWN, Scope, is_entry, passes, people, with_people
 from sitetally.plans.gates.marks import day_flag, missing_side
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
+from sitetally.sinks.scratch import materialize
 from sitetally.sinks.tables import Table
 from sitetally.sources.raw import Sources
 
@@ -48,16 +48,15 @@ def shift_days(named_passes: DataFrame) -> DataFrame:
 
     "Yesterday" is the day before the newest shift date; `average_hour` is the mean of all durations.
     """
-    days = _latest_passes(_as_shift_days(named_passes))
+    days = materialize(_latest_passes(_as_shift_days(named_passes)))
     seconds = F.pmod(seconds_between(F.col("entry_time"), F.col("exit_time")), F.lit(DAY_S))
-    mean_hours = whole_quotient(F.sum(F.floor(seconds / 60)), 60 * F.count(seconds)).cast("int")
-    summary = F.col("summary")
-    return days.withColumn("summary", overall(days, newest=F.max("shift_date"), average_hour=mean_hours)).select(
-        *days.columns,
-        F.coalesce(hours_minutes(seconds), F.lit(_NO_DURATION)).alias("duration"),
-        day_flag(F.col("shift_date"), summary["newest"]).alias("day_flag"),
-        summary["average_hour"].alias("average_hour"),
-    )
+    newest, total_minutes, complete = days.agg(F.max("shift_date"), F.sum(F.floor(seconds / 60)), F.count(seconds)).first()
+    added = {
+        "duration": F.coalesce(hours_minutes(seconds), F.lit(_NO_DURATION)),
+        "day_flag": day_flag(F.col("shift_date"), F.lit(newest)),
+        "average_hour": F.lit(round(Fraction(total_minutes, 60 * complete)) if complete else None).cast("int"),
+    }
+    return days.withColumns(added)
 
 
 def read_shift_days(sources: Sources, scope: Scope, system: str = SYSTEM) -> DataFrame:

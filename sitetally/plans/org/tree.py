@@ -47,7 +47,7 @@ def headcount_rollup(units: DataFrame, holders: DataFrame, employees: DataFrame,
         .groupBy(F.col("org_id").alias("node"))
         .agg(F.count("*").alias("total_holders"), F.count_if("has_smartwatch").alias("watch_holders"))
     )
-    own = members.join(direct, "node", "left").fillna({"total_holders": 0, "watch_holders": 0}).withColumn("subtree_units", F.lit(1))
+    own = members.join(direct, "node", "left").fillna({"total_holders": 0, "watch_holders": 0}).withColumn("subtree_units", F.lit(1).cast("bigint"))
     own = materialize(own.select("node", "parent", "depth", "subtree_units", "total_holders", "watch_holders"))
     totals = subtree_sums(own, ["subtree_units", "total_holders", "watch_holders"], height)
     return totals.join(own.selectExpr("node", "depth", "total_holders AS direct_holders"), "node").selectExpr(

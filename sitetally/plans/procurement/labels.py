@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup_with_nulls
+from sitetally.operators.joins import lookup
 from sitetally.operators.rules import RuleBook
 
 # What a rule sees of a line. `rule_division` is the division, or the first of a list of them.
@@ -36,7 +36,7 @@ def coverage(lines: DataFrame, rules: DataFrame) -> DataFrame:
     matches = line_rules(rules).matches(lines.groupBy(*ATTRIBUTES).agg(F.count("*").alias("lines")))
     winners = matches.groupBy(*ATTRIBUTES).agg(F.min("rule_rank").alias("winner"))
     counts = (
-        lookup_with_nulls(matches, winners, ATTRIBUTES)
+        lookup(matches, winners, ATTRIBUTES, nulls_match=True)
         .groupBy("rule_rank")
         .agg(F.sum("lines").alias("matched_lines"), F.expr("sum(lines) FILTER (WHERE rule_rank = winner) AS won_lines"))
     )

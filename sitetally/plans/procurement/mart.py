@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.numbers import rounded, stable_sum, stable_sums, unrounded_sum
 from sitetally.functions.text import NO, YES, joined
 from sitetally.functions.times import month_number
-from sitetally.operators.joins import lookup, stack
+from sitetally.operators.joins import Salt, lookup, stack
 from sitetally.plans.procurement.loads import LOADS
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
@@ -58,7 +58,7 @@ def with_plan_flags(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
     A delivery that nobody ordered comes once, with `matched` false.
     """
     flags = orders.selectExpr(*_ORDER_ITEM, f"{FLAG} AS plan_flag").distinct().withColumn("matched", F.lit(True))
-    return lookup(deliveries, flags, _ORDER_ITEM).fillna({"matched": False})
+    return lookup(deliveries, flags, _ORDER_ITEM, salt=Salt("line_id")).fillna({"matched": False})
 
 
 def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFrame) -> DataFrame:
@@ -77,8 +77,9 @@ def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFram
     )
     budgeted = budget.select("contractor_name", "site_name").distinct().withColumn("budgeted", F.lit(True))
 
-    lines = lookup(orders, lookup(per_item, per_order, "reserve_document"), _ORDER_ITEM)
-    lines = lookup(lines, budgeted, ["contractor_name", "site_name"])
+    salt = Salt("line_id", keys_in=orders)
+    lines = lookup(orders, lookup(per_item, per_order, "reserve_document"), _ORDER_ITEM, salt=salt)
+    lines = lookup(lines, budgeted, ["contractor_name", "site_name"], salt=salt)
     last_earlier_month = F.least(F.coalesce(month, F.lit(0)) - 1, F.lit(LAST_EARLY_MONTH))
     counted = lines.withColumn("early_lines", F.get("early_up_to", last_earlier_month - 1))
     totals = {f"total_{name}": rounded(F.col("early_lines") * F.col(f"order_{name}")) for name in ("quantity", "cost")}
@@ -96,37 +97,37 @@ def early_for_late_orders(deliveries: DataFrame, orders: DataFrame) -> DataFrame
         .where("cost > 0")
         .select("reserve_document")
     )
-    return lookup(deliveries.where(month <= LAST_EARLY_MONTH), late_orders, "reserve_document", "left_semi")
+    return lookup(deliveries.where(month <= LAST_EARLY_MONTH), late_orders, "reserve_document", "left_semi", salt=Salt("line_id"))
 
 
-def build_mart(budget: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows of MART, from the rows of the three loads."""
+def side_by_side(budget: DataFrame, orders: DataFrame, flagged_deliveries: DataFrame, *more: DataFrame) -> DataFrame:
+    """The lines with the mart's keys and labels, each kind's quantity and cost in its own measures.
+
+    The mart is the sum of these rows, so a coarser total can just as well be taken from them directly.
+    """
+    lines = stack([_feeding(budget, "e_q", "e_c"), _feeding(orders, "p_q", "p_c"), _feeding(flagged_deliveries, "f_q", "f_c"), *more])
+    flag = F.col(FLAG)
+    return lines.withColumns({"year_label": year_label(F.col("year_text")), FLAG: F.when(flag == "", IN_PLAN).otherwise(flag)} | _labels())
 
-    def feeding(lines: DataFrame, quantity: str, cost: str) -> DataFrame:
-        return lines.withColumnsRenamed({"quantity": quantity, "cost": cost, "plan_flag": FLAG})
 
+def build_mart(budget: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of MART, from the rows of the three loads."""
     if_budgeted = {name: F.when(F.col("budgeted"), F.col(name)) for name in ("total_quantity", "total_cost")}
-    lines = stack(
-        [
-            feeding(budget, "e_q", "e_c"),
-            feeding(with_early_totals(orders, deliveries, budget).withColumns(if_budgeted), "p_q", "p_c"),
-            feeding(with_plan_flags(deliveries, orders), "f_q", "f_c"),
-            feeding(early_for_late_orders(deliveries, orders), "f_q_1_5", "f_c_1_5"),
-        ]
+    lines = side_by_side(
+        budget,
+        with_early_totals(orders, deliveries, budget).withColumns(if_budgeted),
+        with_plan_flags(deliveries, orders),
+        _feeding(early_for_late_orders(deliveries, orders), "f_q_1_5", "f_c_1_5"),
     )
-    flag = F.col(FLAG)
-    keyed = lines.withColumns({"year_label": year_label(F.col("year_text")), FLAG: F.when(flag == "", IN_PLAN).otherwise(flag)})
-    summed = keyed.groupBy(*_KEYS).agg(*stable_sums(*_SUMS))
+    in_plan = F.col(FLAG) == IN_PLAN
     derived = {
-        "month_number": month_number("month_name"),
-        "item_label": F.coalesce(joined(" ", "enlarged_nomenclature", "measure"), "measure", F.lit(_NO_MEASURE)),
         "p_c_n": F.expr("int(p_c != 0)"),
-        "f_q_2": F.when(flag == IN_PLAN, F.col("f_q")).otherwise(0.0),
-        "f_c_2": F.when(flag == IN_PLAN, F.col("f_c")).otherwise(0.0),
+        "f_q_2": F.when(in_plan, F.col("f_q")).otherwise(0.0),
+        "f_c_2": F.when(in_plan, F.col("f_c")).otherwise(0.0),
         "e_p_q": F.expr("if(e_q = 0, p_q, e_q)"),
         "e_p_c": F.expr("if(e_c = 0, p_c, e_c)"),
     }
-    return conform(summed.withColumns(derived), MART.schema)
+    return conform(lines.groupBy(*_KEYS).agg(*stable_sums(*_SUMS)).withColumns(_labels() | derived), MART.schema)
 
 
 def refresh_mart(target: Folder) -> None:
@@ -162,3 +163,13 @@ def fulfilment(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
         .otherwise("partial")
     )
     return totals.withColumn("fulfilment", state)
+
+
+def _feeding(lines: DataFrame, quantity: str, cost: str) -> DataFrame:
+    return lines.withColumnsRenamed({"quantity": quantity, "cost": cost, "plan_flag": FLAG})
+
+
+def _labels() -> dict[str, Column]:
+    """The columns that follow from the keys, and so need not travel through the mart's shuffle."""
+    item_label = F.coalesce(joined(" ", "enlarged_nomenclature", "measure"), "measure", F.lit(_NO_MEASURE))
+    return {"month_number": month_number("month_name"), "item_label": item_label}

@@ -38,6 +38,6 @@ def _figures(stored: DataFrame, cost: str) -> dict:
     figures = stored.agg(
         F.count("*").alias("stored_rows"),
         F.count_if(F.isnull("directory_label")).alias("unlabelled_rows"),
-        stable_sum(F.expr(cost), decimals=2).alias("stored_cost"),
+        stable_sum(cost, decimals=2).alias("stored_cost"),
     )
     return figures.first().asDict()

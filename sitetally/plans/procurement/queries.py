@@ -187,8 +187,9 @@ def _target_with_mart(sources: Sources) -> Folder:
 
 def _base(spark: SparkSession, source: str, year: int) -> DataFrame:
     sources = Sources(spark, source)
-    lines = together(spark, *(partial(loads.labelled_lines, sources, load) for load in LOADS))
-    return reports.report_base(mart.build_mart(*lines), sources.read("sheet_cells"), year)
+    budget, orders, deliveries = together(spark, *(partial(loads.labelled_lines, sources, load) for load in LOADS))
+    flagged = mart.with_plan_flags(deliveries, *_lines(spark, source, ORDERS))
+    return reports.report_base(mart.side_by_side(budget, orders, flagged), sources.read("sheet_cells"), year)
 
 
 def _for_company(build: Callable[[DataFrame, str], DataFrame], spark: SparkSession, source: str, year: int) -> DataFrame:

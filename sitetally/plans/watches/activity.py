@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import HOUR_S, parse_clock_seconds
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import Salt, lookup
 from sitetally.operators.ordering import number_rows
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
@@ -31,7 +31,7 @@ ACTIVITY = Table(
 
 def handouts(assignments: DataFrame) -> DataFrame:
     """The distinct hand-outs, with their day as `dt`."""
-    return assignments.distinct().withColumnRenamed("name", "full_name").withColumn("dt", F.col("assign_time").cast("date"))
+    return _dated(assignments.distinct()).withColumnRenamed("name", "full_name")
 
 
 def corrected_readings(readings: DataFrame) -> DataFrame:
@@ -50,10 +50,10 @@ def daily_counters(corrected: DataFrame) -> DataFrame:
     return corrected.groupBy(*EMPLOYEE_DAY).agg(*(F.max(name).alias(name) for name in SECONDS))
 
 
-def with_activity(days: DataFrame, counters: DataFrame) -> DataFrame:
+def with_activity(days: DataFrame, counters: DataFrame, salt: Salt = Salt("assign_time")) -> DataFrame:
     """Add the day's SECONDS, 0 without a reading, their total, and each one's share in whole percent."""
     total = F.col("total_s")
-    counted = lookup(days, counters, EMPLOYEE_DAY).fillna(0, list(SECONDS)).withColumn("total_s", F.expr(" + ".join(SECONDS)))
+    counted = lookup(days, counters, EMPLOYEE_DAY, salt=salt).fillna(0, list(SECONDS)).withColumn("total_s", F.expr(" + ".join(SECONDS)))
     # With so few seconds, the quotient of doubles ends in .5 exactly when the true quotient does.
     shares = {f"{counter}_pct": F.when(total > 0, F.rint(100 * F.col(f"{counter}_s") / total)).otherwise(0).cast("int") for counter in (*_COUNTERS, "total")}
     return counted.withColumns(shares)
@@ -67,8 +67,10 @@ def is_low_activity() -> Column:
 
 def read_activity(sources: Sources) -> DataFrame:
     """The rows of ACTIVITY, from the raw tables."""
-    counted = with_activity(handouts(sources.read("watch_assignments")), daily_counters(corrected_readings(sources.read("watch_readings"))))
-    staffed = lookup(counted, sources.read("employees").select("employee_id", "has_smartwatch"), "employee_id")
+    assignments = sources.read("watch_assignments")
+    salt = Salt("assign_time", keys_in=_dated(assignments))
+    counted = with_activity(handouts(assignments), daily_counters(corrected_readings(sources.read("watch_readings"))), salt)
+    staffed = lookup(counted, sources.read("employees").select("employee_id", "has_smartwatch"), "employee_id", salt=salt)
     return conform(staffed.withColumn("has_smartwatch", F.expr("int(has_smartwatch IS TRUE)")), ACTIVITY.schema)
 
 
@@ -79,3 +81,7 @@ def refresh_activity(sources: Sources, target: Folder) -> None:
 def with_load_ids(rows: DataFrame) -> DataFrame:
     """Add a `row_id` from 0 without gaps, newest day first, for readers that page through the table by id."""
     return number_rows(rows, "row_id", [F.desc_nulls_last("dt"), F.asc_nulls_last("employee_id"), F.asc_nulls_last("assign_time")], start=0)
+
+
+def _dated(assignments: DataFrame) -> DataFrame:
+    return assignments.withColumn("dt", F.col("assign_time").cast("date"))

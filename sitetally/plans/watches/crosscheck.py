@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup, stack
-from sitetally.plans.gates.extract import directions, is_entry
+from sitetally.operators.joins import Salt, lookup, stack
+from sitetally.plans.gates.extract import is_entry, with_direction
 from sitetally.sources.raw import Sources
 
 
@@ -13,10 +13,10 @@ def gate_crosscheck(sources: Sources) -> DataFrame:
     or got one without passing a gate ('no_entry'). An entry with any of the employee's badges counts.
     """
     badges = lookup(sources.read("badge_holders"), sources.read("employees"), "employee_id").select("person_id", "employee_id", "has_smartwatch")
-    entries = sources.read("gate_events").join(directions(sources).where(is_entry()), "transaction_type", "left_semi")
+    entries = with_direction(sources.read("gate_events"), sources).where(is_entry())
     sightings = stack(
         [
-            lookup(entries, badges, "person_id", "inner").selectExpr("employee_id", "date(moment) AS dt", "moment", "has_smartwatch"),
+            lookup(entries, badges, "person_id", "inner", salt=Salt("event_id")).selectExpr("employee_id", "date(moment) AS dt", "moment", "has_smartwatch"),
             sources.read("watch_assignments").selectExpr("employee_id", "date(assign_time) AS dt", "assign_time"),
         ]
     )

@@ -74,14 +74,15 @@ class IncrementalTable:
         fragmented = [partition for partition, names in pieces.items() if len(names) >= _MOST_PIECES]
         self.rewrite(target, fragmented, conform(rows, self.schema).union, batch)
 
-    def merge(self, target: Folder, rows: DataFrame, combine: Change, batch: Batch) -> None:
-        """Upsert `rows`: `combine` reduces stored and new rows together to one row per key."""
-        if self.has_applied(target, batch):
+    def merge(self, target: Folder, rows: DataFrame, combine: Change, batch: Batch | None = None) -> None:
+        """Upsert `rows`: `combine` reduces stored and new rows together to one row per key.
+
+        The rows are evaluated twice, the first time only for their partitions.
+        """
+        if batch and self.has_applied(target, batch):
             return
-        rows, touched = conform(rows, self.schema), []
-        if self.partitions(target):
-            rows = materialize(rows)
-            touched = self.partitions_of(rows)
+        rows = conform(rows, self.schema)
+        touched = self.partitions_of(rows) if self.partitions(target) else []
         self.rewrite(target, touched, lambda stored: combine(stored.union(rows)), batch)
 
     def rewrite(self, target: Folder, partitions: Collection[str], change: Change, batch: Batch | None = None) -> None:

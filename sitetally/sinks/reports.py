@@ -18,12 +18,9 @@ def publish_report(folder: Folder, datasets: Mapping[str, DataFrame], split_by:
     Each data set lands in `dataset=NAME`. With `split_by`, these folders are repeated below one
     `reader=VALUE` folder per value of that column, which can be handed out on its own.
     """
-    layout = ["reader", "dataset"] if split_by else ["dataset"]
-    reader = [_folder_name(F.col(split_by)).alias("reader")] if split_by else []
-    line = F.to_json(F.struct("*"), _JSON)
-    lines = [rows.select(*reader, F.lit(name).alias("dataset"), line) for name, rows in datasets.items()]
     data = new_data_name()
-    reduce(DataFrame.union, lines).hint("rebalance", *layout).write.partitionBy(*layout).text((folder / data).path)
+    lines = reduce(DataFrame.union, (_lines(rows, name, split_by) for name, rows in datasets.items()))
+    lines.write.partitionBy(lines.columns[:-1]).text((folder / data).path)
 
     versions = Versions(folder)
     schemas = {name: rows.schema.toDDL() for name, rows in datasets.items()}
@@ -43,6 +40,15 @@ def read_report(folder: Folder, dataset: str) -> DataFrame:
     return rows.where(F.col("dataset") == dataset).drop("reader", "dataset")
 
 
+def _lines(rows: DataFrame, name: str, split_by: str | None) -> DataFrame:
+    """The folder levels and, last, the JSON text of each row."""
+    columns = [F.lit(name).alias("dataset"), F.to_json(F.struct("*"), _JSON).alias("line")]
+    if split_by is None:
+        return rows.select(*columns)
+    # Rebalancing gives a small reader one file and spreads a large one over many tasks.
+    return rows.select(_folder_name(F.col(split_by)).alias("reader"), *columns).hint("rebalance", "reader")
+
+
 def _manifest(folder: Folder) -> dict:
     manifest = Versions(folder).latest()
     if manifest is None:

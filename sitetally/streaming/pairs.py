@@ -41,20 +41,9 @@ def add_passes(named_passes: DataFrame, target: Folder, batch: Batch) -> None:
     new = materialize(named_passes.select("full_name", "event_id", "moment", is_entry().alias("is_entry")))
     if weeks := PAIRS.partitions_of(new.selectExpr("moment AS closed_at")):
         reopened = [partition for partition in PAIRS.partitions(target) if partition >= weeks[0]]
-        PAIRS.rewrite(target, reopened, lambda stored: _paired(_events_of(stored).unionByName(new).distinct()), batch)
+        PAIRS.rewrite(target, reopened, lambda stored: pair_events(_events_of(stored).unionByName(new).distinct(), "full_name"), batch)
 
 
 def _events_of(pairs: DataFrame) -> DataFrame:
     sides = "stack(2, first_event_id, entry_time, true, exit_event_id, exit_time, false) AS (event_id, moment, is_entry)"
     return pairs.selectExpr("full_name", sides).where("moment IS NOT NULL")
-
-
-def _paired(events: DataFrame) -> DataFrame:
-    return pair_events(events, "full_name", "moment", "event_id", F.col("is_entry")).selectExpr(
-        "coalesce(entry.event_id, exit.event_id) AS first_event_id",
-        "exit.event_id AS exit_event_id",
-        "full_name",
-        "entry.moment AS entry_time",
-        "exit.moment AS exit_time",
-        "closed_at",
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.operators.joins import resolve_names
-from sitetally.plans.gates.extract import directions, is_entry, utc_time
+from sitetally.plans.gates.extract import is_entry, utc_time, with_direction
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_bucket
 from sitetally.sources.raw import Sources
@@ -23,7 +23,7 @@ def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQue
     def apply(events: DataFrame, batch: Batch) -> None:
         # A pass from a clock that runs ahead would stay the badge's latest for years.
         timely = events.withColumn("utc_time", utc_time()).where("person_id IS NOT NULL AND utc_time <= loaded_at")
-        named = resolve_names(timely.join(directions(sources), "transaction_type"), sources.names(), {"territory_id": "territory_name"})
+        named = resolve_names(with_direction(timely, sources), sources.names(), {"territory_id": "territory_name"})
         sightings = named.withColumnsRenamed({"event_id": "last_event_id", "moment": "last_moment"}).withColumn("is_inside", is_entry())
         ROLL.merge(target, sightings, _latest, batch)
 

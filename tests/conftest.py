@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from sitetally.session import build_session
 from sitetally.sinks.folders import Folder
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

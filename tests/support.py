@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sitetally.catalog import QUERIES
+from sitetally.sinks.scratch import scratch_scope
 from sitetally.sources.schemas import SCHEMAS
+from sitetally.statements import statement
+
+# With this setting small tables take the way of large ones: shuffled and salted.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def arrow_table(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
@@ -22,7 +28,7 @@ def arrow_table(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def write_sources(folder: Path, **tables: Iterable[tuple | dict]) -> str:
@@ -67,6 +73,14 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
 
 
+def assert_agrees_with_sql(spark: SparkSession, name: str, source: Path | str) -> int:
+    """Compare a query with its statement, and return the number of rows compared."""
+    expected = run_sql(statement(name), source)
+    with scratch_scope(spark):
+        assert_same(QUERIES[name](spark, str(source)), expected)
+    return expected.num_rows
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.operators.sizes import is_small, shuffle_width
+
 # So many of the most frequent keys in a sample of this share are salted. The sample only decides
 # where rows travel, never which rows come out.
 _SALTED_KEYS, _SAMPLE_SHARE = 64, 0.01
@@ -68,17 +70,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` is computed from fits the session's broadcast threshold.
-
-    Spark's own estimate multiplies the sizes of joined tables. It would take even a dictionary
-    joined to itself for huge, and shuffle the log for nothing.
-    """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _routes(rows: DataFrame, keys: list[str], salt: Salt | None) -> tuple[Column, Column]:
     """An additional join key for the rows and for the table: the hash of the keys, salted for hot ones.
 
@@ -92,7 +83,7 @@ def _routes(rows: DataFrame, keys: list[str], salt: Salt | None) -> tuple[Column
     sample = (rows if salt.keys_in is None else salt.keys_in).sample(_SAMPLE_SHARE, seed=0)
     frequent = sample.groupBy(route).count().where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
     is_hot = route.isin([row[0] for row in frequent])
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_width(rows)
     own_way = F.when(is_hot, F.pmod(F.xxhash64(salt.by), F.lit(ways))).otherwise(0)
     every_way = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
     return route.bitwiseXOR(own_way), F.explode(F.transform(every_way, lambda way: route.bitwiseXOR(way)))

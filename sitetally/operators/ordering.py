@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
+from sitetally.operators.sizes import is_small, shuffle_width
 from sitetally.sinks.scratch import materialize
 
 SLICE = "_slice"
@@ -24,7 +25,12 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     The cuts come from a sample. They survive the loss of executors but differ from one evaluation
     to the next, so materialize the result before using it twice. Equal rows share a slice.
     """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return rows.repartitionByRange(*_fixed_width(rows), *order).withColumn(SLICE, F.spark_partition_id())
+
+
+def in_sliced_groups(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
+    """`in_slices`, laid out for windows that are partitioned by `within` and SLICE."""
+    return in_slices(rows, [*within, *order]).repartition(*_fixed_width(rows), *within, SLICE)
 
 
 def number_rows(rows: DataFrame, name: str, order: Order, within: Sequence[str] = (), start: int = 1) -> DataFrame:
@@ -42,7 +48,7 @@ def totals_before(rows: DataFrame, totals: Mapping[str, str], order: Order, with
     """For each `name: column`, add the sum of the column over the earlier rows of the row's group."""
     run = [*within, SLICE]
     local = {name: _sum_before(column, run, order) for name, column in totals.items()}
-    summed = materialize(in_slices(rows, [*within, *order]).withColumns(local))
+    summed = materialize(in_sliced_groups(rows, within, order).withColumns(local))
     runs = summed.groupBy(*run).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
     carried = runs.select(*run, *(_sum_before(name, within, [SLICE]).alias(f"_{name}") for name in totals))
     return lookup(summed, carried, run, nulls_match=True).select(
@@ -56,6 +62,15 @@ def top_rows(rows: DataFrame, name: str, count: int, order: Order, within: Seque
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
+def _fixed_width(rows: DataFrame) -> list[int]:
+    """A number of partitions, unless the rows are few.
+
+    Left to itself Spark merges partitions by their compressed size, and the rows of a hot key
+    compress so well that most of them would end up in one task again.
+    """
+    return [] if is_small(rows) else [shuffle_width(rows)]
+
+
 def _sum_before(column: str, within: Sequence[str], order: Order) -> Column:
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sitetally.operators.ordering import SLICE, in_slices
+from sitetally.operators.ordering import SLICE, in_sliced_groups
 from sitetally.sinks.scratch import materialize
 
 
@@ -22,7 +22,7 @@ def pair_events(events: DataFrame, key: str, carry: Sequence[str] = ()) -> DataF
     a cut get the same treatment across slices.
     """
     needed = events.select(key, "moment", "event_id", "is_entry", *carry)
-    singles = in_slices(needed, [key, "moment", "event_id"]).selectExpr(
+    singles = in_sliced_groups(needed, [key], ["moment", "event_id"]).selectExpr(
         "*", "if(is_entry, NULL, event_id) AS exit_event_id", "if(is_entry, NULL, moment) AS closed_at"
     )
     paired = materialize(_close_open_entries(singles, key, carry, within=f"{key}, {SLICE}"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import hour_number, hour_start
+from sitetally.operators.joins import lookup
 from sitetally.plans.gates.extract import site_of_path
 from sitetally.plans.gates.presence import stay_seconds
 
@@ -30,13 +31,18 @@ def hourly_occupancy(pairs: DataFrame) -> DataFrame:
     return hours.groupBy("site", hour_start(F.col("hour")).alias("hour_start")).agg(F.sum("stays").alias("people_inside"))
 
 
-def estimated_headcount(named_passes: DataFrame) -> DataFrame:
-    """Passes and roughly how many different people made them, per site and month and for the `period` 'all'.
+def estimated_headcount(passes: DataFrame, known: DataFrame) -> DataFrame:
+    """Passes and roughly how many of the `known` people made them, per site and month and for the `period` 'all'.
 
-    The months' sketches are merged for the whole range, so the passes are read only once.
+    The log is reduced to a row per person and month before it meets the people, and the months'
+    sketches are merged for the whole range.
     """
-    months = named_passes.groupBy(site_of_path().alias("site"), F.trunc(F.col("moment").cast("date"), "month").alias("month")).agg(
-        F.count("*").alias("passes"), F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("people")
+    month = F.trunc(F.col("moment").cast("date"), "month").alias("month")
+    visits = passes.groupBy("person_id", month).agg(F.count_distinct("event_id").alias("passes"))
+    months = (
+        lookup(visits, known, "person_id", "inner")
+        .groupBy(site_of_path().alias("site"), "month")
+        .agg(F.sum("passes").alias("passes"), F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("people"))
     )
     periods = months.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
     return periods.groupBy("site", "period").agg(

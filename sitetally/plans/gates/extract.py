@@ -66,12 +66,19 @@ def with_direction(events: DataFrame, sources: Sources, how: str = "inner") -> D
     return lookup(events, directions.toDF("transaction_type", "direction"), "transaction_type", how)
 
 
-def passes(events: DataFrame, sources: Sources, scope: Scope) -> DataFrame:
-    """The passes among `events` that lie in the scope's period. Redelivered copies are still there."""
+def passes(
+    events: DataFrame, sources: Sources, scope: Scope, system: str | None = None, territory_type: str | None = None
+) -> DataFrame:
+    """The passes among `events` in the scope's period, of all or one system and kind of gate.
+
+    Redelivered copies are still there.
+    """
     chosen = with_direction(events.where(scope.covers_event()), sources)
-    named = resolve_names(chosen, sources.names(), {"master_system_id": "system_name"})
-    typed = resolve_names(named, sources.parent_names(), {"territory_id": "territory_type"})
-    return typed.select("event_id", "moment", "direction", "system_name", "territory_type", "person_id")
+    if system is not None:
+        chosen = _pointing_to(chosen, "master_system_id", sources.names(), system)
+    if territory_type is not None:
+        chosen = _pointing_to(chosen, "territory_id", sources.parent_names(), territory_type)
+    return chosen
 
 
 def people(sources: Sources, scope: Scope) -> DataFrame:
@@ -97,13 +104,16 @@ def people(sources: Sources, scope: Scope) -> DataFrame:
 def with_people(events: DataFrame, known: DataFrame, drop_copies: bool = False) -> DataFrame:
     """The events of the `known` people, with their attributes. A shared day pass is a hot key here."""
     rows = events.distinct() if drop_copies else events
-    named = lookup(rows, known, "person_id", "inner", salt=Salt("event_id", keys_in=events))
-    return named.select(*dict.fromkeys(events.columns + known.columns))
+    return lookup(rows, known, "person_id", "inner", salt=Salt("event_id", keys_in=events))
 
 
 def extract_passes(sources: Sources, scope: Scope) -> DataFrame:
     """Every pass in the scope, once, with the attributes of its person."""
-    return with_people(passes(sources.read("gate_events"), sources, scope), people(sources, scope), drop_copies=True)
+    chosen = passes(sources.read("gate_events"), sources, scope).drop("transaction_type", "utc_offset_min", "loaded_at")
+    known = people(sources, scope)
+    named = resolve_names(with_people(chosen, known, drop_copies=True), sources.names(), {"master_system_id": "system_name"})
+    typed = resolve_names(named, sources.parent_names(), {"territory_id": "territory_type"})
+    return typed.select("event_id", "moment", "direction", "system_name", "territory_type", *known.columns)
 
 
 def drop_audit(sources: Sources, scope: Scope) -> DataFrame:
@@ -123,3 +133,7 @@ def drop_audit(sources: Sources, scope: Scope) -> DataFrame:
         "system_name", "stack(2, coalesce(reason, fate, 'unknown_person'), events, 'repeat', copies - events) AS (outcome, event_rows)"
     )
     return tallies.where("event_rows > 0").groupBy("system_name", "outcome").agg(F.sum("event_rows").alias("event_rows"))
+
+
+def _pointing_to(events: DataFrame, id_column: str, names: DataFrame, name: str) -> DataFrame:
+    return lookup(events, names.toDF(id_column, "name").where(F.col("name") == name), id_column, "left_semi")

@@ -1,5 +1,6 @@
 """Stays: entries paired with exits at the perimeter, and the time on site that follows from them."""
 
+from collections.abc import Sequence
 from datetime import date, time
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,14 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.times import HOUR_S, hours_minutes, midnight, seconds_between, time_of_day_between
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Scope, extract_passes, is_entry
+from sitetally.plans.gates.extract import Scope, is_entry, passes, people, with_people
 from sitetally.plans.gates.marks import NO_ENTRY, NO_EXIT, day_flag, missing_side
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
 from sitetally.sources.raw import Sources
 
 SYSTEM, TERRITORY_TYPE = "home", "Perimeter"
+ATTRIBUTES = ("outstaff", "position_name", "path")
 
 # The day shift and the night shift, and the times between which an entry belongs to the former.
 DAY_SHIFT, NIGHT_SHIFT = "Дневная", "Ночная"
@@ -31,20 +33,27 @@ def stay_seconds() -> Column:
     return seconds_between(F.col("entry_time"), F.col("exit_time"))
 
 
-def pairable(named_passes: DataFrame, system: str = SYSTEM, territory_type: str = TERRITORY_TYPE) -> DataFrame:
-    """The passes that stays are made of. A person is a full name, so that a second badge continues the first."""
-    return named_passes.where((F.col("system_name") == system) & (F.col("territory_type") == territory_type) & F.isnotnull("full_name"))
+def pairable_passes(
+    events: DataFrame, known: DataFrame, sources: Sources, scope: Scope, system: str = SYSTEM, territory_type: str = TERRITORY_TYPE
+) -> DataFrame:
+    """The passes that stays are made of, once each, with `is_entry` and the attributes of the `known` people.
 
+    A person is a full name here, so that a second badge continues the sequence of the first.
+    """
+    chosen = passes(events, sources, scope, system, territory_type)
+    narrow = chosen.select("event_id", "moment", is_entry().alias("is_entry"), "person_id")
+    return with_people(narrow, known.where("full_name IS NOT NULL"), drop_copies=True)
 
-def stays(named_passes: DataFrame) -> DataFrame:
-    """One row per entry with the exit that directly follows it, and one per pass left over."""
-    events = named_passes.withColumn("is_entry", is_entry())
-    return pair_events(events, "full_name", carry=["outstaff", "position_name", "path"]).drop("closed_at")
 
+def read_stays(
+    sources: Sources, scope: Scope, system: str = SYSTEM, territory_type: str = TERRITORY_TYPE, attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """One row per entry with the exit that directly follows it, and one per pass left over.
 
-def read_stays(sources: Sources, scope: Scope, system: str = SYSTEM, territory_type: str = TERRITORY_TYPE) -> DataFrame:
-    """The stays at one kind of gate of one system, from the raw log."""
-    return stays(pairable(extract_passes(sources, scope), system, territory_type))
+    Ask only for the person's `attributes` that are needed: each travels through two shuffles.
+    """
+    events = pairable_passes(sources.read("gate_events"), people(sources, scope), sources, scope, system, territory_type)
+    return pair_events(events, "full_name", attributes).drop("closed_at")
 
 
 def split_at_midnight(pairs: DataFrame) -> DataFrame:

@@ -93,22 +93,24 @@ def presence_text_export(spark: SparkSession, source: str, scope: Scope = SCOPE,
 
 def monthly_timesheet(spark: SparkSession, source: str, scope: Scope = SCOPE) -> DataFrame:
     """Each person's time on site per month, by day and night shift."""
-    return presence.monthly_timesheet(presence.split_at_midnight(entry_exit_pairs(spark, source, scope)))
+    return presence.monthly_timesheet(presence.split_at_midnight(_stays(spark, source, scope)))
 
 
 def site_hourly_occupancy(spark: SparkSession, source: str, scope: Scope = SCOPE) -> DataFrame:
     """How many people were on each site at every full hour."""
-    return analysis.hourly_occupancy(entry_exit_pairs(spark, source, scope))
+    return analysis.hourly_occupancy(_stays(spark, source, scope, "path"))
 
 
 def approx_site_headcount(spark: SparkSession, source: str, scope: Scope = SCOPE) -> DataFrame:
     """Roughly how many different people passed each site's gates, per month and in all."""
-    return analysis.estimated_headcount(gate_event_extract(spark, source, scope))
+    sources = Sources(spark, source)
+    passes = extract.passes(sources.read("gate_events"), sources, scope)
+    return analysis.estimated_headcount(passes, extract.people(sources, scope))
 
 
 def approx_stay_quantiles(spark: SparkSession, source: str, scope: Scope = SCOPE) -> DataFrame:
     """The median and the long tail of stay lengths per site and month, which an average hides."""
-    return analysis.stay_quantiles(entry_exit_pairs(spark, source, scope))
+    return analysis.stay_quantiles(_stays(spark, source, scope, "path"))
 
 
 def staff_categories(spark: SparkSession, source: str) -> DataFrame:
@@ -125,4 +127,8 @@ def staff_group_model(spark: SparkSession, source: str) -> DataFrame:
 
 def missing_exit_model(spark: SparkSession, source: str, scope: Scope = SCOPE, learn_before: datetime = datetime(2025, 12, 1)) -> DataFrame:
     """For each entry from `learn_before` on, the risk that no exit will be recorded for it."""
-    return exit_model.score_entries(entry_exit_pairs(spark, source, scope), learn_before)
+    return exit_model.score_entries(_stays(spark, source, scope, "outstaff"), learn_before)
+
+
+def _stays(spark: SparkSession, source: str, scope: Scope, *attributes: str) -> DataFrame:
+    return presence.read_stays(Sources(spark, source), scope, attributes=attributes)

@@ -109,7 +109,7 @@ def write_daily_report(sources: Sources, target: Folder, run_date: date) -> Fold
         "headcount": figures.select(*_REPORT_KEY, "headcount", "headcount_rank"),
         "failed_checks": figures.select(*_REPORT_KEY, "failed_count", "failed_rank"),
     }
-    publish_report(folder, datasets)
+    publish_report(folder, datasets, order=("headcount_rank", "failed_rank", *_REPORT_KEY))
     return folder
 
 

@@ -61,7 +61,7 @@ def shift_days(named_passes: DataFrame) -> DataFrame:
 
 def read_shift_days(sources: Sources, scope: Scope, system: str = SYSTEM) -> DataFrame:
     """The shift days of one gate system, from the raw log."""
-    return shift_days(with_people(_passes_of(sources.read("gate_events"), sources, scope, system), people(sources, scope)))
+    return shift_days(with_people(passes(sources.read("gate_events"), sources, scope, system), people(sources, scope)))
 
 
 def refresh_shift_days(sources: Sources, target: Folder, scope: Scope, system: str = SYSTEM) -> None:
@@ -84,14 +84,10 @@ def merge_arrivals(sources: Sources, target: Folder, scope: Scope, cutoffs: Sequ
     events, known = sources.read("gate_events"), people(sources, scope)
     for number, cutoff in enumerate(cutoffs, 1):
         in_time = F.col("loaded_at") < wall_clock(cutoff)
-        merge_batch(with_people(_passes_of(events.where(in_time), sources, scope, system), known), target, number)
+        merge_batch(with_people(passes(events.where(in_time), sources, scope, system), known), target, number)
         events = sources.read("gate_events").where(~in_time)
 
 
-def _passes_of(events: DataFrame, sources: Sources, scope: Scope, system: str) -> DataFrame:
-    return passes(events, sources, scope).where(F.col("system_name") == system)
-
-
 def _as_shift_days(named_passes: DataFrame) -> DataFrame:
     """Each pass as a shift day with one side filled."""
     moment = F.col("moment")

@@ -2,21 +2,20 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.joins import stack
 from sitetally.operators.ordering import number_rows
 from sitetally.plans.gates.staff import title_directory
-from sitetally.sinks.scratch import materialize
 from sitetally.sources.raw import Sources
 
 # Every fifth title with a known group is held out, so that the accuracy can be read off the result.
 _TEST_EVERY = 5
 
 # The trade decides the group, and each trade is seen only a few times, so counts are barely smoothed.
-_SMOOTHING = 0.01
+_SMOOTHING = 0.0001
 
 
 def split_titles(sources: Sources) -> DataFrame:
@@ -34,7 +33,7 @@ def fit_title_model(examples: DataFrame) -> PipelineModel:
     groups = StringIndexer(inputCol="known_group", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     stages = [
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"(?U)\w+|[^\w ]", gaps=False, toLowercase=False),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=2**15, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels),
     ]
@@ -43,7 +42,6 @@ def fit_title_model(examples: DataFrame) -> PipelineModel:
 
 def suggest_groups(titles: DataFrame) -> DataFrame:
     """Add `predicted_group` to the result of `split_titles`, learning from the 'train' titles alone."""
-    titles = materialize(titles)
     examples = titles.where("data_split = 'train'")
     if examples.isEmpty():
         return titles.withColumn("predicted_group", F.lit(None).cast("string"))

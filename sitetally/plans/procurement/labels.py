@@ -1,10 +1,12 @@
 """The rules that assign a procurement line to the unit responsible for it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.functions.numbers import stable_sum
 from sitetally.operators.joins import lookup
 from sitetally.operators.rules import RuleBook
+from sitetally.sinks.scratch import materialize
 
 # What a rule sees of a line. `rule_division` is the division, or the first of a list of them.
 ATTRIBUTES = ("contractor_name", "site_name", "procurement_plan_type", "construction_name", "rule_division")
@@ -20,8 +22,8 @@ _PROBES = """
 
 _OTHER_CONDITIONS = """
     (plan_types IS NULL OR array_contains(plan_types, procurement_plan_type))
-    AND (objects IS NULL OR array_contains(objects, construction_name) OR (construction_name IS NULL AND object_null_ok))
-    AND (divisions IS NULL OR array_contains(divisions, rule_division) OR (rule_division IS NULL AND division_null_ok))
+    AND (objects IS NULL OR if(construction_name IS NULL, object_null_ok, array_contains(objects, construction_name)))
+    AND (divisions IS NULL OR if(rule_division IS NULL, division_null_ok, array_contains(divisions, rule_division)))
     AND (division_not IS NULL OR division_not != rule_division)
 """
 
@@ -31,6 +33,15 @@ def line_rules(rules: DataFrame) -> RuleBook:
     return RuleBook(rules, ATTRIBUTES, F.struct("contractor", "site"), F.expr(_PROBES), F.expr(_OTHER_CONDITIONS))
 
 
+def classify_ignoring_case(lines: DataFrame, rules: DataFrame, name: str) -> DataFrame:
+    """Add the label that a line gets if case and outer spaces do not count, as in many source databases."""
+    texts = {column: _folded(column) for column in ("contractor", "site", "division_not")}
+    lists = {column: F.transform(column, _folded) for column in ("plan_types", "objects", "divisions")}
+    folded = lines.withColumns({"written": F.struct(*ATTRIBUTES)} | {column: _folded(column) for column in ATTRIBUTES})
+    labelled = line_rules(rules.withColumns(texts | lists)).classify(folded, name)
+    return labelled.drop(*ATTRIBUTES).select("*", "written.*").select(*lines.columns, name)
+
+
 def coverage(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule of one set, the lines that it matches and wins, and whether it is dead or shadowed."""
     matches = line_rules(rules).matches(lines.groupBy(*ATTRIBUTES).agg(F.count("*").alias("lines")))
@@ -38,13 +49,28 @@ def coverage(lines: DataFrame, rules: DataFrame) -> DataFrame:
     counts = (
         lookup(matches, winners, ATTRIBUTES, nulls_match=True)
         .groupBy("rule_rank")
-        .agg(F.sum("lines").alias("matched_lines"), F.expr("sum(lines) FILTER (WHERE rule_rank = winner) AS won_lines"))
+        .agg(F.sum("lines").alias("matched"), F.expr("sum(lines) FILTER (WHERE rule_rank = winner) AS won"))
     )
     return rules.join(counts, "rule_rank", "left").selectExpr(
         "rule_rank",
         "rule_set",
         "label",
-        "coalesce(matched_lines, 0) AS matched_lines",
-        "coalesce(won_lines, 0) AS won_lines",
-        "CASE WHEN matched_lines IS NULL THEN 'unused' WHEN won_lines IS NULL THEN 'shadowed' ELSE 'active' END AS rule_state",
+        "coalesce(matched, 0) AS matched_lines",
+        "coalesce(won, 0) AS won_lines",
+        "CASE WHEN matched IS NULL THEN 'unused' WHEN won IS NULL THEN 'shadowed' ELSE 'active' END AS rule_state",
     )
+
+
+def unlabelled_spend(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """The lines and cost that no rule of one set assigns to a unit, per combination of attributes.
+
+    A `near_label` shows that the combination misses a rule only by case or stray spaces.
+    """
+    totals = (F.count("*").alias("lines"), stable_sum("cost", decimals=2).alias("cost"))
+    cases = materialize(lines.groupBy(*ATTRIBUTES).agg(*totals))
+    unlabelled = line_rules(rules).classify(cases, "exact_label").where("exact_label IS NULL").select(*cases.columns)
+    return classify_ignoring_case(unlabelled, rules, "near_label")
+
+
+def _folded(text: Column | str) -> Column:
+    return F.lower(F.trim(text))

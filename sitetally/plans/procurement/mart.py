@@ -52,13 +52,13 @@ def year_label(year_text: Column) -> Column:
     return F.coalesce(F.concat(year_text, F.lit(_YEAR_SUFFIX)), F.lit(""))
 
 
-def with_plan_flags(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+def with_plan_flags(deliveries: DataFrame, orders: DataFrame, salt: Salt = Salt("line_id")) -> DataFrame:
     """Each delivery once per distinct `plan_flag` of the order lines for its document and item.
 
     A delivery that nobody ordered comes once, with `matched` false.
     """
     flags = orders.selectExpr(*_ORDER_ITEM, f"{FLAG} AS plan_flag").distinct().withColumn("matched", F.lit(True))
-    return lookup(deliveries, flags, _ORDER_ITEM, salt=Salt("line_id")).fillna({"matched": False})
+    return lookup(deliveries, flags, _ORDER_ITEM, salt=salt).fillna({"matched": False})
 
 
 def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFrame) -> DataFrame:

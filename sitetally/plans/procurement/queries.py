@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import month_number
-from sitetally.operators.joins import stack
+from sitetally.operators.joins import Salt, stack
 from sitetally.plans.procurement import audit, labels, loads, mart, nightly, reports
 from sitetally.plans.procurement.loads import BUDGET, DELIVERIES, LOADS, ORDERS, Load
 from sitetally.runs import together
@@ -75,11 +75,22 @@ def order_fulfilment(spark: SparkSession, source: str) -> DataFrame:
 
 def rule_coverage(spark: SparkSession, source: str) -> DataFrame:
     """How many lines each labelling rule matches and wins, to find dead and shadowed rules."""
-    lines = _lines(spark, source, *LOADS, names=labels.ATTRIBUTES)
-    by_set: dict[str, list[DataFrame]] = {}
-    for load, rows in zip(LOADS, lines):
-        by_set.setdefault(load.rule_set, []).append(rows.select(*labels.ATTRIBUTES))
-    return stack(labels.coverage(stack(rows), Sources(spark, source).rules(rule_set)) for rule_set, rows in by_set.items())
+    sources = Sources(spark, source)
+    return stack(labels.coverage(lines, sources.rules(name)) for name, lines in _by_rule_set(sources).items())
+
+
+def unlabelled_spend(spark: SparkSession, source: str) -> DataFrame:
+    """The cost that no rule assigns to a unit, with the label it would get but for case or stray spaces."""
+    sources = Sources(spark, source)
+    return stack(
+        labels.unlabelled_spend(lines, sources.rules(name)).select(F.lit(name).alias("rule_set"), "*")
+        for name, lines in _by_rule_set(sources).items()
+    )
+
+
+def unit_map_gaps(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The labels whose cost the reports lose or double because of a fault in the unit map."""
+    return reports.unit_map_gaps(_base(spark, source, year))
 
 
 def procurement_load_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -163,6 +174,13 @@ def _lines(spark: SparkSession, source: str, *wanted: Load, names: tuple[str, ..
     return [loads.named_lines(Sources(spark, source), load, only=names) for load in wanted]
 
 
+def _by_rule_set(sources: Sources) -> dict[str, DataFrame]:
+    lines: dict[str, list[DataFrame]] = {}
+    for load in LOADS:
+        lines.setdefault(load.rule_set, []).append(loads.named_lines(sources, load, only=labels.ATTRIBUTES))
+    return {rule_set: stack(frames) for rule_set, frames in lines.items()}
+
+
 def _loaded(spark: SparkSession, source: str, load: Load) -> DataFrame:
     target = scratch_folder(spark)
     loads.refresh_load(Sources(spark, source), target, load)
@@ -188,7 +206,8 @@ def _target_with_mart(sources: Sources) -> Folder:
 def _base(spark: SparkSession, source: str, year: int) -> DataFrame:
     sources = Sources(spark, source)
     budget, orders, deliveries = together(spark, *(partial(loads.labelled_lines, sources, load) for load in LOADS))
-    flagged = mart.with_plan_flags(deliveries, *_lines(spark, source, ORDERS))
+    bare_orders, bare_deliveries = _lines(spark, source, ORDERS, DELIVERIES)
+    flagged = mart.with_plan_flags(deliveries, bare_orders, Salt("line_id", keys_in=bare_deliveries))
     return reports.report_base(mart.side_by_side(budget, orders, flagged), sources.read("sheet_cells"), year)
 
 

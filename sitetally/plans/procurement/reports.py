@@ -38,6 +38,7 @@ _CURRENCY = "₽"
 _COSTS = ("e_c", "p_c", "in_plan_cost", "off_plan_cost")
 _QUANTITIES = ("e_q", "p_q", "in_plan_qty", "off_plan_qty")
 _UNIT = ("unit_number", "unit_group", "unit_name", "unit_order")
+_ORDER = ("month_number", "unit_order", "item_rank", "item_label")
 
 
 def report_base(mart: DataFrame, cells: DataFrame, year: int) -> DataFrame:
@@ -141,6 +142,23 @@ def out_of_plan_items(base: DataFrame, scope: str) -> DataFrame:
     )
 
 
+def unit_map_gaps(base: DataFrame) -> DataFrame:
+    """The labels that do not have exactly one complete row in the unit map, each with its own costs.
+
+    The unit table leaves out a label that is 'unmapped' or whose row is 'incomplete', and every
+    total counts a 'repeated' one once per row.
+    """
+    labelled = base.where("directory_label IS NOT NULL").withColumn("complete", F.least(*map(F.isnotnull, _UNIT)))
+    labels = (
+        _sums(labelled, ("directory_label", "map_row", "complete"), _COSTS)
+        .groupBy("directory_label", *_COSTS)
+        .agg(F.count("map_row").alias("map_rows"), F.every("complete").alias("complete"))
+        .where("map_rows > 1 OR NOT complete")
+    )
+    gap = F.expr("CASE map_rows WHEN 0 THEN 'unmapped' WHEN 1 THEN 'incomplete' ELSE 'repeated' END AS gap")
+    return labels.select("directory_label", "map_rows", gap, *(_cents(name).alias(name) for name in _COSTS))
+
+
 DATASETS = {
     "month_compare": month_compare,
     "month_cumulative": month_cumulative,
@@ -157,7 +175,7 @@ def write_weekly_report(sources: Sources, target: Folder, year: int) -> Folder:
     base = materialize(report_base(MART.read(target), sources.read("sheet_cells"), year))
     datasets = {name: build(base, WHOLE_YEAR).drop(WHOLE_YEAR) for name, build in DATASETS.items()}
     folder = target / "reports" / "procurement_weekly" / str(year)
-    publish_report(folder, datasets | {"headline": headline(base)})
+    publish_report(folder, datasets | {"headline": headline(base)}, _ORDER)
     return folder
 
 
@@ -169,7 +187,7 @@ def write_audience_reports(sources: Sources, target: Folder, year: int) -> Folde
     # A blank row per audience gives one without any figures a headline of zeros.
     everyone = stack([base, rules.selectExpr(f"label AS {AUDIENCE}")])
     folder = target / "reports" / "procurement_audiences" / str(year)
-    publish_report(folder, datasets | {"headline": headline(everyone, AUDIENCE)}, split_by=AUDIENCE)
+    publish_report(folder, datasets | {"headline": headline(everyone, AUDIENCE)}, _ORDER, split_by=AUDIENCE)
     return folder
 
 

@@ -80,7 +80,23 @@ def refresh_activity(sources: Sources, target: Folder) -> None:
 
 def with_load_ids(rows: DataFrame) -> DataFrame:
     """Add a `row_id` from 0 without gaps, newest day first, for readers that page through the table by id."""
-    return number_rows(rows, "row_id", [F.desc_nulls_last("dt"), F.asc_nulls_last("employee_id"), F.asc_nulls_last("assign_time")], start=0)
+    order = [F.desc_nulls_last("dt"), F.asc_nulls_last("employee_id"), F.asc_nulls_last("assign_time")]
+    # The hash settles ties the same way on every run, and lets a large tie spread over several tasks.
+    return number_rows(rows, "row_id", [*order, F.xxhash64(*rows.columns)], start=0)
+
+
+def reading_audit(readings: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per day, how many readings the activity table takes into account, and the first reason against the others."""
+    fault = (
+        F.when(F.isnull("employee_id"), "no_employee")
+        .when(F.isnull("start_date"), "no_date")
+        .when(~F.col("activity_type").isin([kind for kind, _ in _COUNTERS.values()]).eqNullSafe(True), "other_type")
+        .when(parse_clock_seconds(F.col("activity_time")).isNull(), "unreadable")
+    )
+    days = readings.groupBy("employee_id", F.col("start_date").cast("date").alias("dt"), fault.alias("fault")).count()
+    issued = _dated(assignments).select(*EMPLOYEE_DAY).distinct().withColumn("fate", F.lit("kept"))
+    outcome = F.coalesce("fault", "fate", F.lit("no_handout")).alias("outcome")
+    return lookup(days, issued, EMPLOYEE_DAY).groupBy("dt", outcome).agg(F.sum("count").alias("readings"))
 
 
 def _dated(assignments: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ A query whose job stores something runs that job against a scratch target and re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitetally.plans.watches import activity, crosscheck, manual, reports
 from sitetally.runs import together
@@ -33,7 +34,14 @@ def watch_manual_daily_load(spark: SparkSession, source: str, run_date: date = R
 def dense_load_ids(spark: SparkSession, source: str) -> DataFrame:
     """The hand-outs numbered from 0 without gaps, newest day first, the same way on every run."""
     keys = ("dt", "employee_id", "assign_time")
-    return activity.with_load_ids(_handouts(spark, source).select(*keys)).select("row_id", *keys)
+    narrow = _handouts(spark, source).select(*keys, F.xxhash64("*").alias("other_columns"))
+    return activity.with_load_ids(narrow).select("row_id", *keys)
+
+
+def watch_reading_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Every watch reading accounted for: taken into the activity table, or ignored and why."""
+    sources = Sources(spark, source)
+    return activity.reading_audit(sources.read("watch_readings"), sources.read("watch_assignments"))
 
 
 def watch_site_report(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -144,7 +144,7 @@ def write_site_reports(target: Folder, run_date: date) -> Folder:
         "low_activity_list": low_activity_list(activity, run_date),
     }
     folder = target / "reports" / "watches" / run_date.isoformat()
-    publish_report(folder, datasets, split_by="project")
+    publish_report(folder, datasets, ("list_position", "is_total", "org", "dt", "name_text"), split_by="project")
     return folder
 
 

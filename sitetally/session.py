@@ -18,10 +18,26 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# On one machine the data is small and the fixed cost of each stage is what counts.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(
     name: str = "sitetally", master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(overrides or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return master == "local" or master.startswith("local[")

@@ -1,6 +1,6 @@
 """Reports: several data sets that are published together, as JSON lines for chart and mail tools."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +12,19 @@ from sitetally.sinks.versions import Versions, new_data_name
 _JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def publish_report(folder: Folder, datasets: Mapping[str, DataFrame], split_by: str | None = None) -> None:
+def publish_report(
+    folder: Folder, datasets: Mapping[str, DataFrame], order: Sequence[str] = (), split_by: str | None = None
+) -> None:
     """Replace the report in `folder` with `datasets`, all at once and in a single Spark write.
 
-    Each data set lands in `dataset=NAME`. With `split_by`, these folders are repeated below one
-    `reader=VALUE` folder per value of that column, which can be handed out on its own.
+    Each data set lands in `dataset=NAME`, its files sorted by those columns of `order` that it has.
+    With `split_by`, these folders are repeated below one `reader=VALUE` folder per value of that
+    column, which can be handed out on its own.
     """
-    data = new_data_name()
-    lines = reduce(DataFrame.union, (_lines(rows, name, split_by) for name, rows in datasets.items()))
-    lines.write.partitionBy(lines.columns[:-1]).text((folder / data).path)
+    data, levels = new_data_name(), ["reader", "dataset"] if split_by else ["dataset"]
+    lines = reduce(DataFrame.union, (_lines(rows, name, order, split_by) for name, rows in datasets.items()))
+    ordered = lines.sortWithinPartitions(*levels, "position").select(*levels, "line")
+    ordered.write.partitionBy(*levels).text((folder / data).path)
 
     versions = Versions(folder)
     schemas = {name: rows.schema.toDDL() for name, rows in datasets.items()}
@@ -40,13 +44,19 @@ def read_report(folder: Folder, dataset: str) -> DataFrame:
     return rows.where(F.col("dataset") == dataset).drop("reader", "dataset")
 
 
-def _lines(rows: DataFrame, name: str, split_by: str | None) -> DataFrame:
-    """The folder levels and, last, the JSON text of each row."""
-    columns = [F.lit(name).alias("dataset"), F.to_json(F.struct("*"), _JSON).alias("line")]
-    if split_by is None:
-        return rows.select(*columns)
-    # Rebalancing gives a small reader one file and spreads a large one over many tasks.
-    return rows.select(_folder_name(F.col(split_by)).alias("reader"), *columns).hint("rebalance", "reader")
+def _lines(rows: DataFrame, name: str, order: Sequence[str], split_by: str | None) -> DataFrame:
+    """Each row's folders, its position in its task, and its JSON text."""
+    columns = rows.columns
+    rows = rows.withColumn("reader", _folder_name(F.col(split_by)) if split_by else F.lit(""))
+    if split_by:
+        # Rebalancing gives a small reader one file and spreads a large one over many tasks.
+        rows = rows.hint("rebalance", "reader")
+    return rows.sortWithinPartitions("reader", *(column for column in order if column in columns)).select(
+        "reader",
+        F.lit(name).alias("dataset"),
+        F.monotonically_increasing_id().alias("position"),
+        F.to_json(F.struct(*columns), _JSON).alias("line"),
+    )
 
 
 def _manifest(folder: Folder) -> dict:

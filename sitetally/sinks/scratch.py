@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitetally.session import is_local
 from sitetally.sinks.folders import Folder
 
 _enclosing: ContextVar[Folder | None] = ContextVar("enclosing_scratch", default=None)
@@ -55,7 +56,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sitetally-"))
     return context.getCheckpointDir()

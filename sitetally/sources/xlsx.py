@@ -3,10 +3,10 @@
 import io
 import posixpath
 import re
-import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree.ElementTree import Element, iterparse, parse
+from zipfile import ZipFile
 
 # The built-in number formats of ECMA-376 that show a date.
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
@@ -18,36 +18,30 @@ def read_cells(content: bytes) -> Iterator[tuple[str, int, int, str]]:
     Numbers keep their stored digits, formulas give their last result, and numbers that are
     formatted as dates are written 'yyyy-MM-dd HH:mm:ss'.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    with ZipFile(io.BytesIO(content)) as archive:
         book = parse(archive.open("xl/workbook.xml"))
         links = parse(archive.open("xl/_rels/workbook.xml.rels")).getroot()
         by_id = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:] for link in links}
         by_kind = {posixpath.basename(link.get("Type")): by_id[link.get("Id")] for link in links}
-        shared = [_rich_text(item) for item in _elements(archive, by_kind["sharedStrings"], "si")] if "sharedStrings" in by_kind else []
+        shared = [_rich_text(item) for item in _elements(archive, by_kind.get("sharedStrings"), "si")]
         date_styles = _date_styles(parse(archive.open(by_kind["styles"])).getroot()) if "styles" in by_kind else set()
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            part = next(by_id[value] for name, value in sheet.items() if name.endswith("}id"))
+            name = _unescaped(sheet.get("name"))
+            (part,) = (by_id[value] for attribute, value in sheet.items() if attribute.endswith("}id"))
             for row_no, col_no, cell in _placed_cells(_elements(archive, part, "row")):
-                kind, text = cell.get("t", "n"), cell.findtext("{*}v")
-                if kind == "inlineStr":
-                    text = "".join(_rich_text(item) for item in cell.iterfind("{*}is"))
-                elif text and kind == "s":
-                    text = shared[int(text)]
-                elif text and kind == "b":
-                    text = "TRUE" if text == "1" else "FALSE"
-                elif text and kind == "n" and cell.get("s", "0") in date_styles:
-                    text = _date_text(text, day_zero)
-                if text:
-                    yield _unescaped(sheet.get("name")), row_no, col_no, text
-
-
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """The part's elements with this tag, without ever holding the whole part in memory."""
-    for _, element in iterparse(archive.open(part)):
-        if element.tag.endswith("}" + tag):
+                if text := _cell_text(cell, shared):
+                    is_date = cell.get("t", "n") == "n" and cell.get("s", "0") in date_styles
+                    yield name, row_no, col_no, _date_text(text, day_zero) if is_date else text
+
+
+def _elements(archive: ZipFile, part: str | None, tag: str) -> Iterator[Element]:
+    """The part's elements with this tag, without namespaces and without ever holding the whole part."""
+    for _, element in iterparse(archive.open(part)) if part else ():
+        element.tag = element.tag.rpartition("}")[2]
+        if element.tag == tag:
             yield element
             element.clear()
 
@@ -57,7 +51,7 @@ def _placed_cells(rows: Iterator[Element]) -> Iterator[tuple[int, int, Element]]
     row_no = -1
     for row in rows:
         row_no, col_no = int(row.get("r", row_no + 2)) - 1, -1
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall("c"):
             col_no = _column_number(address) if (address := cell.get("r")) else col_no + 1
             yield row_no, col_no, cell
 
@@ -69,9 +63,20 @@ def _column_number(address: str) -> int:
     return number - 1
 
 
+def _cell_text(cell: Element, shared: list[str]) -> str | None:
+    kind, value = cell.get("t"), cell.findtext("v")
+    if kind == "inlineStr":
+        return "".join(map(_rich_text, cell.findall("is")))
+    if value and kind == "s":
+        return shared[int(value)]
+    if value and kind == "b":
+        return "TRUE" if value == "1" else "FALSE"
+    return value
+
+
 def _rich_text(item: Element) -> str:
     """Plain text or differently formatted runs of it; pronunciation hints are left out."""
-    return _unescaped("".join(part.text or "" for path in ("{*}t", "{*}r/{*}t") for part in item.iterfind(path)))
+    return _unescaped("".join(run.findtext("t", "") for run in (item, *item.findall("r"))))
 
 
 def _unescaped(text: str) -> str:
@@ -81,9 +86,13 @@ def _unescaped(text: str) -> str:
 
 def _date_styles(styles: Element) -> set[str]:
     """The numbers of the cell styles whose format shows a day or a year."""
-    codes = {entry.get("numFmtId"): entry.get("formatCode") for entry in styles.iterfind("{*}numFmts/{*}numFmt")}
-    custom = {format_id for format_id, code in codes.items() if re.search("[dy]", re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code), re.IGNORECASE)}
-    return {str(number) for number, style in enumerate(styles.iterfind("{*}cellXfs/{*}xf")) if style.get("numFmtId") in _DATE_FORMAT_IDS | custom}
+    date_formats = set(_DATE_FORMAT_IDS)
+    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+        without_literals = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", custom.get("formatCode"))
+        if re.search("[dDyY]", without_literals):
+            date_formats.add(custom.get("numFmtId"))
+    cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(number) for number, style in cell_styles if style.get("numFmtId") in date_formats}
 
 
 def _date_text(days: str, day_zero: datetime) -> str:

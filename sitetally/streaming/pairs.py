@@ -7,12 +7,11 @@ its earliest event on and the open entries, and pairs their events again togethe
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Scope, is_entry, passes, people, with_people
-from sitetally.plans.gates.presence import pairable
+from sitetally.plans.gates.extract import Scope, people
+from sitetally.plans.gates.presence import pairable_passes
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
 from sitetally.sinks.scratch import materialize
@@ -31,14 +30,14 @@ def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace()) -
     known = people(sources, scope)
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        add_passes(pairable(with_people(passes(events, sources, scope), known)), target, batch)
+        add_passes(pairable_passes(events, known, sources, scope), target, batch)
 
     return start_feed(sources.stream("gate_events", pace.files_per_batch), target, PAIRS.name, apply, pace)
 
 
 def add_passes(named_passes: DataFrame, target: Folder, batch: Batch) -> None:
     """Bring PAIRS up to date with more passes, which may be late or already known."""
-    new = materialize(named_passes.select("full_name", "event_id", "moment", is_entry().alias("is_entry")))
+    new = materialize(named_passes.select("full_name", "event_id", "moment", "is_entry"))
     if weeks := PAIRS.partitions_of(new.selectExpr("moment AS closed_at")):
         reopened = [partition for partition in PAIRS.partitions(target) if partition >= weeks[0]]
         PAIRS.rewrite(target, reopened, lambda stored: pair_events(_events_of(stored).unionByName(new).distinct(), "full_name"), batch)

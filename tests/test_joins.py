@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import Salt, is_small, lookup, stack
+from sitetally.operators.joins import Salt, lookup, stack
+from sitetally.operators.sizes import is_small
 from sitetally.sinks.scratch import materialize
 from tests.support import NO_BROADCAST, frame, rows_of, settings
 

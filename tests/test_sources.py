@@ -83,8 +83,9 @@ def test_unreadable_files_are_reported_and_give_no_cells(spark, tmp_path, target
 
 
 @pytest.fixture(scope="module")
-def database(spark):
+def database(spark, tmp_path_factory):
     """Derby, which ships with Spark, in the memory of the session's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
     days = [None, date(1999, 1, 1), date(2025, 1, 1), date(2025, 7, 2), date(2026, 1, 1), date(2040, 1, 1)]
     texts = [None, "", "ёж ", "a\nb", "x" * 40_000, "'"]
     lines = [{"line_id": n, "doc_date": day, "site_id": n, "division": text, "cost": 0.1} for n, (day, text) in enumerate(zip(days, texts))]

@@ -89,8 +89,8 @@ def test_a_workbook_that_lands_again_counts_once(spark, tmp_path, target):
 
 def test_a_late_pass_repairs_its_pair_and_leaves_earlier_weeks_alone(spark, target):
     def add(number: int, *passes: tuple) -> list[tuple]:
-        rows = [("Ann", event_id, datetime(2025, month, 10, hour), way) for event_id, month, hour, way in passes]
-        schema = "full_name string, event_id bigint, moment timestamp_ntz, direction string"
+        rows = [("Ann", event_id, datetime(2025, month, 10, hour), way == "in") for event_id, month, hour, way in passes]
+        schema = "full_name string, event_id bigint, moment timestamp_ntz, is_entry boolean"
         pairs.add_passes(frame(spark, rows, schema), target, Batch("test", number))
         return rows_of(pairs.PAIRS.read(target), "first_event_id", "exit_event_id")
 

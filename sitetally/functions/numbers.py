@@ -26,6 +26,11 @@ def rounded(value: Column, decimals: int = 3) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the plain sum of each column of whole numbers, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def unrounded_sum(value: str, decimals: int = 3) -> Column:
     """Aggregate: the sum of a SQL expression whose values mostly have `decimals` decimals; 0 without values.
 
@@ -39,6 +44,11 @@ def unrounded_sum(value: str, decimals: int = 3) -> Column:
     return F.expr(f"coalesce(sum({units}) / {scale} + nanvl(sum(({value}) - {units} / {scale}), 0D), 0D)")
 
 
+def unrounded_sums(*names: str) -> list[Column]:
+    """`unrounded_sum` of each column, under the column's own name: for subtotals that are added up further."""
+    return [unrounded_sum(name).alias(name) for name in names]
+
+
 def stable_sum(value: str, decimals: int = 3) -> Column:
     """Aggregate: `unrounded_sum`, rounded to `decimals`."""
     return rounded(unrounded_sum(value, decimals), decimals)

@@ -3,17 +3,17 @@
 A `nodes` frame has the columns `node`, which is unique, and `parent`. A root is its own parent.
 
 The operators climb by pointer jumping: each pass joins what is known about a stretch of ancestors
-to itself a few times and so multiplies the stretch's length. The number of passes therefore grows
-with the logarithm of the depth, and no table of all ancestor and descendant pairs is ever built.
+to itself a few times and so multiplies the stretch's length, the *reach*. The number of passes
+grows only with the logarithm of the depth, and no table of all ancestors of all nodes is built.
 """
 
-import itertools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup
+from sitetally.functions.numbers import sums
+from sitetally.operators.joins import Salt, lookup
 from sitetally.sinks.scratch import materialize
 
 # The factor by which a pass lengthens every stretch: two passes cover a tree of depth 22.
@@ -29,77 +29,67 @@ def trace_chains(nodes: DataFrame, name: str | None = None, separator: str = " /
     - `top`: the last node of the chain, null if the chain runs into a cycle;
     - `rooted`: whether that node is a root, rather than one with a null or unknown parent;
     - `depth`: the number of links up to `top`;
-    - if `name` is given, `top_name` and `path`: the names from below the root down to the node,
-      joined by `separator`; null if any of them is null.
+    - if `name` is given, `path`: the names from below the root down to the node, joined by
+      `separator`; null if any of them is null.
     """
     is_root = F.col("node").eqNullSafe(F.col("parent"))
     start = {"next": F.nullif("parent", "node"), "top": F.col("node"), "rooted": is_root, "length": F.lit(1)}
     combine = {"top": _upper, "rooted": _upper, "length": lambda lower, upper: lower + upper}
-    if name:
-        start |= {"top_name": F.col(name), "path": F.when(is_root, "").otherwise(F.concat(F.lit(separator), name))}
-        combine |= {"top_name": _upper, "path": lambda lower, upper: F.concat(upper, lower)}
-    stretches = nodes.select("node", *(value.alias(column) for column, value in start.items()))
-
-    ended = F.col("next").isNull()
-    for passes in itertools.count(1):
-        stretches = materialize(_lengthen(stretches, combine))
-        # All chains shorter than the reach have ended, and a longer one would contain one of every length.
-        if stretches.where(ended & (F.col("length") == _GROWTH**passes - 1)).isEmpty():
-            break
-
+    ended = F.isnull("next")
     result = {"top": F.when(ended, F.col("top")), "depth": F.when(ended, F.col("length") - 1)}
     if name:
+        start["path"] = F.when(is_root, "").otherwise(F.concat(F.lit(separator), name))
+        combine["path"] = lambda lower, upper: F.concat(upper, lower)
         result["path"] = F.when(F.col("rooted"), F.substr("path", F.lit(len(separator) + 1)))
-    return stretches.withColumns(result).drop("next", "length")
+
+    stretches, reach = nodes.withColumns(start).select("node", *start), 1
+    while True:
+        stretches, reach = materialize(_lengthen(stretches, combine)), reach * _GROWTH
+        # All chains shorter than the reach have ended, and a longer one would contain one of every length.
+        if stretches.where(ended & (F.col("length") == reach - 1)).isEmpty():
+            return stretches.withColumns(result).drop("next", "length")
 
 
 def find_cycles(nodes: DataFrame) -> DataFrame:
     """For nodes whose chains never end: `cycle`, the lowest node of the cycle reached, and `in_cycle`."""
-    stretches = materialize(nodes.selectExpr("node", "parent AS next", "node AS lowest"))
-    reach, count = 1, stretches.count()
+    stretches, reach = materialize(nodes.selectExpr("node", "parent AS next", "node AS lowest")), 1
+    count = stretches.count()
     while reach < count:
-        stretches = materialize(_lengthen(stretches, {"lowest": F.least}))
-        reach *= _GROWTH
-    # After more steps than there are nodes, every climb stands in a cycle, every member of a cycle
+        stretches, reach = materialize(_lengthen(stretches, {"lowest": F.least})), reach * _GROWTH
+    # After as many steps as there are nodes, every climb stands in a cycle, every member of a cycle
     # is where some climb stands, and a member's own stretch has gone all the way around.
-    cycles = stretches.selectExpr("node AS next", "lowest AS cycle")
+    reached = lookup(stretches, stretches.selectExpr("node AS next", "lowest AS cycle"), "next", salt=Salt("node"))
     members = stretches.selectExpr("next AS node", "true AS member").distinct()
-    return lookup(lookup(stretches, cycles, "next"), members, "node").selectExpr("node", "cycle", "member IS NOT NULL AS in_cycle")
+    return lookup(reached, members, "node").selectExpr("node", "cycle", "member IS NOT NULL AS in_cycle")
 
 
 def subtree_sums(nodes: DataFrame, measures: list[str], height: int) -> DataFrame:
     """Each node's `measures` summed over the node and everything below it.
 
     `nodes` must be free of cycles and roots: a chain ends at a null or unknown parent and has at
-    most `height` nodes. After a pass, a node's sums cover the levels below it up to the reach, so
+    most `height` nodes. Before a pass, a node's sums cover the levels below it up to the reach, so
     handing them to the ancestors at each multiple of the reach counts every descendant once.
     """
-    sums, reach = nodes.selectExpr("node", "parent AS next", *measures), 1
+    totals, reach = nodes.selectExpr("node", "parent AS next", *measures), 1
     while reach < height:
-        jumps = sums.selectExpr("node AS next", "next AS beyond")
-        climbed = sums.withColumn("receivers", F.array("node"))
-        for _ in range(_GROWTH - 1):
-            climbed = lookup(climbed, jumps, "next").selectExpr("node", "beyond AS next", "array_append(receivers, next) AS receivers", *measures)
-        handed = climbed.select(F.posexplode(F.array_compact("receivers")).alias("hop", "node"), "next", *measures)
-        gathered = handed.groupBy("node").agg(
-            F.min("hop").alias("hop"), F.min_by("next", "hop").alias("next"), *(F.sum(name).alias(name) for name in measures)
-        )
-        sums = materialize(gathered.where("hop = 0").drop("hop"))
-        reach *= _GROWTH
-    return sums.drop("next")
+        climbed = _lengthen(totals.withColumn("receivers", F.array("node")), {"receivers": F.concat})
+        handed = climbed.select(F.posexplode("receivers").alias("hops", "node"), "next", *measures)
+        gathered = handed.groupBy("node").agg(F.min_by("next", "hops").alias("next"), *sums(*measures))
+        totals, reach = materialize(gathered), reach * _GROWTH
+    return totals.drop("next")
 
 
 def _lengthen(stretches: DataFrame, combine: Mapping[str, Combine]) -> DataFrame:
     """Continue every stretch at `next`, the node just above it, which is null once the chain has ended."""
-    uppers = stretches.selectExpr("node AS next", "struct(*) AS upper")
-    found = F.col("upper").isNotNull()
-    continued = [F.col("node"), F.col("upper.next")] + [
-        F.when(found, merge(F.col(column), F.col(f"upper.{column}"))).otherwise(F.col(column)).alias(column)
+    uppers = stretches.select(F.col("node").alias("next"), F.struct("next", *combine).alias("upper"))
+    found = F.isnotnull("upper")
+    continued = {"next": F.col("upper.next")} | {
+        column: F.when(found, merge(F.col(column), F.col(f"upper.{column}"))).otherwise(F.col(column))
         for column, merge in combine.items()
-    ]
+    }
     climbing = stretches.where("next IS NOT NULL")
     for _ in range(_GROWTH - 1):
-        climbing = lookup(climbing, uppers, "next").select(*continued)
+        climbing = lookup(climbing, uppers, "next").withColumns(continued).drop("upper")
     return climbing.unionByName(stretches.where("next IS NULL"))
 
 

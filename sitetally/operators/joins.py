@@ -5,18 +5,18 @@ Any other is shuffled; then hot keys are salted if the caller says how, and what
 is split by adaptive execution.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.sizes import is_small, shuffle_width
 
-# So many of the most frequent keys in a sample of this share are salted. The sample only decides
-# where rows travel, never which rows come out.
-_SALTED_KEYS, _SAMPLE_SHARE = 64, 0.01
+# Hot keys are the most frequent ones in a sample. It decides where rows travel, never which come out.
+_SAMPLE_SHARE = 0.01
+_MOST_HOT_KEYS = 64
 
 
 @dataclass(frozen=True)
@@ -40,22 +40,21 @@ def lookup(
     salt: Salt | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `table` with few rows per key and no more rows than its inputs."""
+    """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
+
+    `how` is left, inner, left_semi or left_anti. The table must not be much larger than its inputs.
+    """
     keys = [on] if isinstance(on, str) else list(on)
-    row_extras: dict[str, Column] = {}
-    table_extras: dict[str, Column] = {}
     if is_small(table):
-        table = F.broadcast(table)
+        table, route = F.broadcast(table), []
     else:
-        row_extras["_route"], table_extras["_route"] = _routes(rows, keys, salt)
-    if nulls_match:
-        row_extras["_key"] = table_extras["_key"] = F.struct(*keys)
-    if not row_extras:
-        return rows.join(table, keys, how)
-
-    rows, table = rows.withColumns(row_extras), table.withColumns(table_extras)
-    joined = rows.join(table.drop(*keys), [*row_extras], how) if nulls_match else rows.join(table, [*row_extras, *keys], how)
-    return joined.drop(*row_extras)
+        rows, table = _with_routes(rows, table, keys, salt)
+        route = ["_route"]
+    if not nulls_match:
+        return rows.join(table, route + keys, how).drop(*route)
+    # Structs are equal even where their fields are null.
+    rows, table = (side.withColumn("_key", F.struct(*keys)) for side in (rows, table))
+    return rows.join(table.drop(*keys), [*route, "_key"], how).drop(*route, "_key")
 
 
 def resolve_names(rows: DataFrame, names: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -65,25 +64,31 @@ def resolve_names(rows: DataFrame, names: DataFrame, columns: Mapping[str, str])
     return rows
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def _routes(rows: DataFrame, keys: list[str], salt: Salt | None) -> tuple[Column, Column]:
-    """An additional join key for the rows and for the table: the hash of the keys, salted for hot ones.
+def _with_routes(rows: DataFrame, table: DataFrame, keys: list[str], salt: Salt | None) -> tuple[DataFrame, DataFrame]:
+    """Add the join key `_route`: the hash of the keys, salted for hot ones.
 
-    Even unsalted it has a use. Spark splits a hot partition only if both sides of a join come
-    straight from a shuffle and nothing later relies on its partitioning, which fails for a table
-    that was just grouped by the key. The additional key gives the join a partitioning of its own.
+    A hot row takes one of many routes, and its key's table rows are repeated on all of them.
+
+    Even unsalted the route has a use. Spark splits a hot partition only if both sides of a join
+    come straight from a shuffle and nothing later relies on its partitioning, which fails for a
+    table that was just grouped by the key. The route gives the join a partitioning of its own.
     """
     route = F.xxhash64(*keys)
     if salt is None or is_small(rows):
-        return route, route
+        return rows.withColumn("_route", route), table.withColumn("_route", route)
+
     sample = (rows if salt.keys_in is None else salt.keys_in).sample(_SAMPLE_SHARE, seed=0)
-    frequent = sample.groupBy(route).count().where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
-    is_hot = route.isin([row[0] for row in frequent])
+    frequent = sample.groupBy(route).count().where("count > 1").orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    is_hot = route.isin([hot_route for hot_route, _ in frequent])
     ways = shuffle_width(rows)
     own_way = F.when(is_hot, F.pmod(F.xxhash64(salt.by), F.lit(ways))).otherwise(0)
-    every_way = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return route.bitwiseXOR(own_way), F.explode(F.transform(every_way, lambda way: route.bitwiseXOR(way)))
+    repeated = table.withColumn("_route", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    return (
+        rows.withColumn("_route", route.bitwiseXOR(own_way)),
+        repeated.withColumn("_route", route.bitwiseXOR(F.col("_route"))),
+    )

@@ -35,25 +35,25 @@ def in_sliced_groups(rows: DataFrame, within: Sequence[str], order: Order) -> Da
 
 def number_rows(rows: DataFrame, name: str, order: Order, within: Sequence[str] = (), start: int = 1) -> DataFrame:
     """Add `name`, each row's position by `order` in its `within` group, counted from `start` without gaps."""
-    keys = [*within, *order]
-    sliced = in_slices(rows, keys).sortWithinPartitions(*keys)
-    placed = materialize(sliced.withColumns({"_group": F.struct(*within) if within else F.lit(0), "_seat": F.monotonically_increasing_id()}))
-    runs = placed.groupBy("_group", SLICE).agg(F.count("*").alias("_size"), F.min("_seat").alias("_first_seat"))
-    shifts = runs.select("_group", SLICE, (_sum_before("_size", ["_group"], [SLICE]) - F.col("_first_seat")).alias("_shift"))
-    numbered = lookup(placed, shifts, ["_group", SLICE])
-    return numbered.select(*rows.columns, (F.col("_seat") + F.col("_shift") + start).alias(name))
+    keys, run = [*within, *order], ["_group", SLICE]
+    # Within a slice the seats are consecutive numbers, so one shift per run turns them into positions.
+    seats = {"_group": F.struct(*within) if within else F.lit(0), "_seat": F.monotonically_increasing_id()}
+    seated = materialize(in_slices(rows, keys).sortWithinPartitions(*keys).withColumns(seats))
+    runs = seated.groupBy(*run).agg(F.count("*").alias("size"), F.min("_seat").alias("first_seat"))
+    shift = start + _sum_before("size", ["_group"], [SLICE]) - F.col("first_seat")
+    shifted = lookup(seated, runs.select(*run, shift.alias("_shift")), run)
+    return shifted.select(*rows.columns, F.expr("_seat + _shift").alias(name))
 
 
 def totals_before(rows: DataFrame, totals: Mapping[str, str], order: Order, within: Sequence[str]) -> DataFrame:
     """For each `name: column`, add the sum of the column over the earlier rows of the row's group."""
     run = [*within, SLICE]
-    local = {name: _sum_before(column, run, order) for name, column in totals.items()}
-    summed = materialize(in_sliced_groups(rows, within, order).withColumns(local))
+    in_slice = {name: _sum_before(column, run, order) for name, column in totals.items()}
+    summed = materialize(in_sliced_groups(rows, within, order).withColumns(in_slice))
     runs = summed.groupBy(*run).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    carried = runs.select(*run, *(_sum_before(name, within, [SLICE]).alias(f"_{name}") for name in totals))
-    return lookup(summed, carried, run, nulls_match=True).select(
-        *rows.columns, *((F.col(name) + F.col(f"_{name}")).alias(name) for name in totals)
-    )
+    carried = runs.select(*run, *(_sum_before(name, within, [SLICE]).alias(f"_carried_{name}") for name in totals))
+    complete = [F.expr(f"{name} + _carried_{name} AS {name}") for name in totals]
+    return lookup(summed, carried, run, nulls_match=True).select(*rows.columns, *complete)
 
 
 def top_rows(rows: DataFrame, name: str, count: int, order: Order, within: Sequence[str]) -> DataFrame:
@@ -73,4 +73,4 @@ def _fixed_width(rows: DataFrame) -> list[int]:
 
 def _sum_before(column: str, within: Sequence[str], order: Order) -> Column:
     earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
+    return F.zeroifnull(F.sum(column).over(earlier))

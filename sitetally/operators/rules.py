@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import Salt, lookup
 from sitetally.sinks.scratch import materialize
 
 
@@ -34,12 +34,12 @@ class RuleBook:
         candidates = lookup(probing, self.rules.withColumn("_anchor", self.anchor), "_anchor", "inner")
         return candidates.where(self.condition).select(*cases.columns, "rule_rank", "label")
 
-    def classify(self, rows: DataFrame, name: str) -> DataFrame:
+    def classify(self, rows: DataFrame, name: str, salt: Salt | None = None) -> DataFrame:
         """Add the column `name`: the label of the winning rule, or null."""
         matches = self.matches(rows.select(*self.attributes).distinct())
         decisions = matches.groupBy(*self.attributes).agg(F.min_by("label", "rule_rank").alias(name))
         # With the size of the decisions known, the rows are not shuffled unless there are very many.
-        return lookup(rows, materialize(decisions), self.attributes, nulls_match=True)
+        return lookup(rows, materialize(decisions), self.attributes, salt=salt, nulls_match=True)
 
 
 def keyword_book(rules: DataFrame, text: str) -> RuleBook:

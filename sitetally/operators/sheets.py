@@ -1,8 +1,8 @@
 """Turning spreadsheets into typed tables.
 
 Spreadsheets come as *cells*: one row per stored cell, with `workbook`, `sheet`, the zero-based
-`row_no` and `col_no`, and `cell_text`. The largest group ever gathered is a single sheet row, so a
-workbook of any length is spread over the cluster.
+`row_no` and `col_no`, and `cell_text`. The largest group ever gathered is a single sheet row, which
+the file format limits to 16,384 cells, so a workbook of any length is spread over the cluster.
 """
 
 from collections import Counter
@@ -33,6 +33,10 @@ class Field:
     numeric: bool
     occurrence: int = 1
 
+    @property
+    def by_header(self) -> bool:
+        return isinstance(self.place, str)
+
 
 def text(name: str, place: int | str, occurrence: int = 1) -> Field:
     return Field(name, place, False, occurrence)
@@ -61,7 +65,7 @@ class Layout:
         """How often each header text must occur."""
         needed = Counter()
         for field in self.fields:
-            if isinstance(field.place, str):
+            if field.by_header:
                 needed[field.place] = max(needed[field.place], field.occurrence)
         return needed
 
@@ -75,47 +79,43 @@ def read_sheet(cells: DataFrame, layout: Layout, inspected: DataFrame | None = N
     """One row of `layout.schema` per sheet row below the header that has a non-null cell.
 
     Text is kept unchanged, and a cell that is not a number gives null in a numeric column.
-    `inspected` is the result of `inspect_sheets`, if the caller has it at hand.
+    `inspected` is the result of `inspect_sheets` for this layout, if the caller has it at hand.
     """
     data = _data_cells(cells, [layout])
-    grid = data.groupBy("workbook", "row_no").agg(F.expr("map_from_entries(collect_list(struct(col_no, cell_text))) AS cells"))
-    inspected = inspect_sheets(cells, [layout]) if inspected is None else inspected.where(F.col("sheet") == layout.sheet)
-    by_header = {field: f"_at_{field.name}" for field in layout.fields if isinstance(field.place, str)}
-    heads = inspected.select("workbook", "accepted", "report_stamp", *(_position(field).alias(at) for field, at in by_header.items()))
-    if layout.stamp or by_header:
-        grid = lookup(grid, heads, "workbook", salt=Salt("row_no", keys_in=data))
-    if by_header and not layout.lenient:
-        grid = grid.where("accepted")
-
-    row, values = F.col("cells"), []
+    by_column = F.map_from_entries(F.collect_list(F.struct("col_no", "cell_text")))
+    rows = data.groupBy("workbook", "row_no").agg(by_column.alias("cells"))
+
+    if layout.headers or layout.stamp:
+        inspected = inspect_sheets(cells, [layout]) if inspected is None else inspected
+        positions = [_position(field).alias(f"{field.name}_at") for field in layout.fields if field.by_header]
+        heads = inspected.select("workbook", "accepted", "report_stamp", *positions)
+        rows = lookup(rows, heads, "workbook", salt=Salt("row_no", keys_in=data))
+    if layout.headers and not layout.lenient:
+        rows = rows.where("accepted")
+
+    values = []
     for field in layout.fields:
-        cell = row[F.col(by_header[field]) if field in by_header else field.place]
+        cell = F.col("cells")[F.col(f"{field.name}_at") if field.by_header else field.place]
         values.append((parse_number(cell) if field.numeric else cell).alias(field.name))
-    return grid.select("workbook", "row_no", *values, *(["report_stamp"] if layout.stamp else []))
+    return rows.select("workbook", "row_no", *values, *(["report_stamp"] if layout.stamp else []))
 
 
 def inspect_sheets(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """What the head of each sheet holds and lacks, in one pass: one row of INSPECTION_SCHEMA per sheet."""
-    row, column, cell = F.col("row_no"), F.col("col_no"), F.col("cell_text")
-    is_header = _by_sheet(layouts, lambda layout: (row == layout.header_row) & cell.isin(*layout.headers) if layout.headers else F.lit(False))
-    is_stamp = _by_sheet(layouts, lambda layout: (row == layout.stamp[0]) & (column == layout.stamp[1]) if layout.stamp else F.lit(False))
+    header = F.when(_by_sheet(layouts, _is_header), F.struct("col_no", "cell_text"))
+    stamp = F.when(_by_sheet(layouts, _is_stamp), F.col("cell_text"))
     # All other cells of a sheet shrink to one blank row, which only shows that the sheet exists.
-    marks = _of_layouts(cells, layouts).select(
-        *SHEET_KEY,
-        F.when(is_header, column).alias("col_no"),
-        F.when(is_header, cell).alias("cell_text"),
-        F.when(is_stamp, cell).alias("stamp"),
-    )
-    heads = marks.distinct().groupBy(*SHEET_KEY).agg(
-        F.sort_array(F.collect_list(F.when(column.isNotNull(), F.struct(column, cell)))).alias("found"),
-        F.max("stamp").alias("report_stamp"),
-    )
+    marks = _of_layouts(cells, layouts).select(*SHEET_KEY, header.alias("header"), stamp.alias("stamp")).distinct()
     texts = "array_distinct(found.cell_text)"
-    headers = f"map_from_arrays({texts}, transform({texts}, text -> filter(found, cell -> cell.cell_text = text).col_no))"
-    heads = heads.selectExpr(*SHEET_KEY, f"{headers} AS headers", "report_stamp")
-    stamped = [layout.sheet for layout in layouts if layout.stamp]
-    return heads.withColumn("missing_headers", _by_sheet(layouts, _missing_headers)).withColumns(
-        {"accepted": F.col("missing_headers") == "", "stamp_missing": F.col("sheet").isin(stamped) & F.col("report_stamp").isNull()}
+    columns = f"transform({texts}, text -> filter(found, cell -> cell.cell_text = text).col_no)"
+    needs_stamp = F.col("sheet").isin([layout.sheet for layout in layouts if layout.stamp])
+    return (
+        marks.groupBy(*SHEET_KEY)
+        .agg(F.sort_array(F.collect_list("header")).alias("found"), F.max("stamp").alias("report_stamp"))
+        .selectExpr(*SHEET_KEY, f"map_from_arrays({texts}, {columns}) AS headers", "report_stamp")
+        .withColumn("missing_headers", _by_sheet(layouts, _missing_headers))
+        .withColumn("accepted", F.col("missing_headers") == "")
+        .withColumn("stamp_missing", needs_stamp & F.isnull("report_stamp"))
     )
 
 
@@ -126,14 +126,10 @@ def count_data_rows(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 def unreadable_numbers(cells: DataFrame, layouts: Sequence[Layout], inspected: DataFrame) -> DataFrame:
     """The cells that `read_sheet` turns into null although they hold text, with their `column_name`."""
-
-    def numeric_columns(layout: Layout) -> Column:
-        places = [F.struct(_position(field), F.lit(field.name)) for field in layout.fields if field.numeric]
-        return F.array(*places).cast("array<struct<col_no: int, column_name: string>>")
-
-    columns = inspected.where("accepted").select(*SHEET_KEY, F.inline(_by_sheet(layouts, numeric_columns)))
+    columns = inspected.where("accepted").select(*SHEET_KEY, F.inline(_by_sheet(layouts, _numeric_columns)))
     texts = _data_cells(cells, layouts).where(~is_number(F.col("cell_text")))
-    return lookup(texts, columns, [*SHEET_KEY, "col_no"], "inner", salt=Salt("row_no")).select(*SHEET_KEY, "row_no", "col_no", "column_name", "cell_text")
+    misplaced = lookup(texts, columns, [*SHEET_KEY, "col_no"], "inner", salt=Salt("row_no"))
+    return misplaced.select(*SHEET_KEY, "row_no", "col_no", "column_name", "cell_text")
 
 
 def header_names(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -141,18 +137,18 @@ def header_names(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
     A blank header becomes 'Unnamed: 7'; the repeats of a header 'Date' become 'Date.1', 'Date.2'.
     """
-    header_row = _by_sheet(layouts, lambda layout: F.lit(layout.header_row))
-    used = _of_layouts(cells, layouts).where((F.col("row_no") >= header_row) & (F.col("col_no") >= 0) & F.col("cell_text").isNotNull())
+    row, header_row = F.col("row_no"), _header_row(layouts)
+    used = _of_layouts(cells, layouts).where(row >= header_row).where("col_no >= 0 AND cell_text IS NOT NULL")
     columns = used.groupBy(*SHEET_KEY).agg(F.explode(F.sequence(F.lit(0), F.max("col_no"))).alias("col_no"))
-    headers = used.where(F.col("row_no") == header_row).select(*SHEET_KEY, "col_no", F.col("cell_text").alias("raw_header"))
-    repeat = F.row_number().over(Window.partitionBy(*SHEET_KEY, "raw_header").orderBy("col_no")) - 1
+    repeat = F.row_number().over(Window.partitionBy(*SHEET_KEY, "cell_text").orderBy("col_no")) - 1
+    headers = used.where(row == header_row).withColumn("repeat", repeat)
     name = (
-        F.when(F.coalesce("raw_header", F.lit("")) == "", F.concat(F.lit("Unnamed: "), "col_no"))
-        .when(F.col("repeat") == 0, F.col("raw_header"))
-        .otherwise(F.concat_ws(".", "raw_header", "repeat"))
+        F.when(F.coalesce("cell_text", F.lit("")) == "", F.concat(F.lit("Unnamed: "), "col_no"))
+        .when(F.col("repeat") == 0, F.col("cell_text"))
+        .otherwise(F.concat_ws(".", "cell_text", "repeat"))
     )
-    named = columns.join(headers.withColumn("repeat", repeat), [*SHEET_KEY, "col_no"], "left")
-    return named.withColumn("header_name", name).drop("repeat")
+    named = columns.join(headers, [*SHEET_KEY, "col_no"], "left")
+    return named.select(*SHEET_KEY, "col_no", F.col("cell_text").alias("raw_header"), name.alias("header_name"))
 
 
 def _of_layouts(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -160,8 +156,7 @@ def _of_layouts(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def _data_cells(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    below_header = F.col("row_no") > _by_sheet(layouts, lambda layout: F.lit(layout.header_row))
-    return _of_layouts(cells, layouts).where(below_header & F.col("cell_text").isNotNull())
+    return _of_layouts(cells, layouts).where((F.col("row_no") > _header_row(layouts)) & F.isnotnull("cell_text"))
 
 
 def _by_sheet(layouts: Sequence[Layout], value: Callable[[Layout], Column]) -> Column:
@@ -171,9 +166,22 @@ def _by_sheet(layouts: Sequence[Layout], value: Callable[[Layout], Column]) -> C
     return F.coalesce(*(F.when(F.col("sheet") == layout.sheet, value(layout)) for layout in layouts))
 
 
+def _header_row(layouts: Sequence[Layout]) -> Column:
+    return _by_sheet(layouts, lambda layout: F.lit(layout.header_row))
+
+
+def _is_header(layout: Layout) -> Column:
+    return (F.col("row_no") == layout.header_row) & F.col("cell_text").isin(list(layout.headers))
+
+
+def _is_stamp(layout: Layout) -> Column:
+    row, column = layout.stamp or (None, None)
+    return (F.col("row_no") == row) & (F.col("col_no") == column)
+
+
 def _position(field: Field) -> Column:
     """The field's column number in an inspected sheet; null if its header is missing."""
-    return F.lit(field.place) if isinstance(field.place, int) else _header_position(field.place, field.occurrence)
+    return _header_position(field.place, field.occurrence) if field.by_header else F.lit(field.place)
 
 
 def _header_position(header: str, occurrence: int) -> Column:
@@ -181,5 +189,10 @@ def _header_position(header: str, occurrence: int) -> Column:
 
 
 def _missing_headers(layout: Layout) -> Column:
-    lacking = [F.when(_header_position(header, count).isNull(), header) for header, count in sorted(layout.headers.items())]
-    return F.concat_ws("|", *lacking)
+    needed = sorted(layout.headers.items())
+    return F.concat_ws("|", *(F.when(_header_position(header, count).isNull(), header) for header, count in needed))
+
+
+def _numeric_columns(layout: Layout) -> Column:
+    places = [F.struct(_position(field), F.lit(field.name)) for field in layout.fields if field.numeric]
+    return F.array(*places).cast("array<struct<col_no: int, column_name: string>>")

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.numbers import rounded, stable_sums, unrounded_sum
+from sitetally.functions.numbers import stable_sum, stable_sums, sums, unrounded_sums
 from sitetally.functions.times import home_iso_text, home_to_utc, parse_home_time, short_date_text
-from sitetally.operators.joins import lookup, stack
+from sitetally.operators.joins import Salt, lookup, stack
+from sitetally.sinks.scratch import materialize
 
 
 def with_export(rows: DataFrame) -> DataFrame:
     """Add `depot` and `export_date` from a path like fleet/DEPOT/DATE/stock.xlsx. Shorter paths are left out."""
     pieces = F.split("workbook", "/")
-    return rows.withColumns({"depot": F.get(pieces, 1), "export_date": F.get(pieces, 2)}).where("export_date IS NOT NULL")
+    return rows.where(F.size(pieces) >= 3).withColumns({"depot": F.get(pieces, 1), "export_date": F.get(pieces, 2)})
 
 
 def of_named_vehicles(rows: DataFrame) -> DataFrame:
@@ -24,20 +25,17 @@ def service_cost_by_group(service: DataFrame, dictionary: DataFrame) -> DataFram
 
     An item that the dictionary lists twice takes the group of its first row.
     """
-    groups = dictionary.groupBy("cost_item").agg(F.min_by("cost_group", F.struct("workbook", "row_no")).alias("cost_group"))
     measures = ("record_count", "amount", "net_amount")
-    items = (
-        service.where("cost_item IS NOT NULL")
-        .groupBy("cost_item")
-        .agg(F.count("*").alias("line_count"), *(unrounded_sum(name).alias(name) for name in measures))
-    )
-    totals = (
-        lookup(items, groups, "cost_item")
+    first_group = F.min_by("cost_group", F.struct("workbook", "row_no")).alias("cost_group")
+    groups = dictionary.groupBy("cost_item").agg(first_group)
+    items = service.groupBy("cost_item").agg(F.count("*").alias("line_count"), *unrounded_sums(*measures))
+    return (
+        lookup(items.where("cost_item IS NOT NULL"), groups, "cost_item")
         .fillna({"cost_group": "Unknown"})
         .rollup("cost_group", "cost_item")
-        .agg(F.bit_count(F.grouping_id()).alias("total_level"), F.sum("line_count").alias("line_count"), *stable_sums(*measures))
+        .agg(F.bit_count(F.grouping_id()).alias("total_level"), *sums("line_count"), *stable_sums(*measures))
+        .select("total_level", "cost_group", "cost_item", "line_count", *measures)
     )
-    return totals.select("total_level", "cost_group", "cost_item", "line_count", *measures)
 
 
 def debt_summary(client_debt: DataFrame, supplier_debt: DataFrame) -> DataFrame:
@@ -45,42 +43,44 @@ def debt_summary(client_debt: DataFrame, supplier_debt: DataFrame) -> DataFrame:
 
     def side(rows: DataFrame, name: str, kind: str) -> DataFrame:
         amounts = [f"debt AS {kind}", f"overdue AS {kind}_overdue", f"overdue_180 AS {kind}_180"]
-        return with_export(rows).selectExpr(f"'{kind}' AS side", "depot", "export_date", f"trim({name}) AS counterparty", *amounts)
+        return rows.selectExpr("workbook", f"'{kind}' AS side", f"trim({name}) AS counterparty", *amounts)
 
-    measures = ("receivable", "receivable_overdue", "receivable_180", "payable", "payable_overdue", "payable_180")
-    lines = stack([side(client_debt, "client", "receivable"), side(supplier_debt, "supplier", "payable")])
+    both = stack(side(client_debt, "client", "receivable"), side(supplier_debt, "supplier", "payable"))
+    lines = materialize(with_export(both))
     newest = lines.groupBy("side", "depot").agg(F.max("export_date").alias("export_date"))
-    current = lookup(lines.where("counterparty != ''"), newest, ["side", "depot", "export_date"], "left_semi")
-    totals = current.groupBy("counterparty").agg(F.count_distinct("depot").alias("depots"), *(unrounded_sum(name).alias(name) for name in measures))
-    return totals.withColumns({name: rounded(F.col(name)) for name in measures} | {"net": rounded(F.expr("receivable - payable"))})
+    current = lookup(lines.where("counterparty != ''"), newest, newest.columns, "left_semi", salt=Salt("counterparty"))
+    return current.groupBy("counterparty").agg(
+        F.count_distinct("depot").alias("depots"),
+        *stable_sums("receivable", "receivable_overdue", "receivable_180", "payable", "payable_overdue", "payable_180"),
+        stable_sum("coalesce(receivable, -payable)").alias("net"),
+    )
 
 
 def vehicle_month_usage(telematics: DataFrame, own_cost: DataFrame, service: DataFrame) -> DataFrame:
     """Mileage, fuel, billed work and service cost per depot, monthly export and vehicle."""
     lines = stack(
-        [
-            telematics.select("workbook", "vehicle", "mileage", "fuel_used"),
-            own_cost.selectExpr("workbook", "vehicle", "billed_hours", "amount AS billed_amount"),
-            service.selectExpr("workbook", "vehicle", "amount AS service_amount"),
-        ]
+        telematics.select("workbook", "vehicle", "mileage", "fuel_used"),
+        own_cost.selectExpr("workbook", "vehicle", "billed_hours", "amount AS billed_amount"),
+        service.selectExpr("workbook", "vehicle", "amount AS service_amount"),
     )
-    totals = (
+    return (
         of_named_vehicles(with_export(lines))
         .groupBy("depot", "export_date", "vehicle")
         .agg(*stable_sums("mileage", "fuel_used", "billed_hours", "billed_amount", "service_amount"))
+        .withColumn("litres_per_100km", F.expr("try_divide(100 * fuel_used, mileage)"))
+        .withColumn("service_per_km", F.expr("try_divide(service_amount, mileage)"))
     )
-    return totals.selectExpr("*", "try_divide(100 * fuel_used, mileage) AS litres_per_100km", "try_divide(service_amount, mileage) AS service_per_km")
 
 
 def trip_finish_times(trips: DataFrame) -> DataFrame:
     """The free-text finishing time of each trip, parsed, with blank cells told apart from wrong ones."""
     written, local = F.trim("finished_text"), F.col("local_time")
-    status = F.when(F.coalesce(written, F.lit("")).isin("", "-"), "missing").when(local.isNull(), "invalid").otherwise("parsed")
+    blank = written.isNull() | written.isin("", "-")
     return trips.withColumn("local_time", parse_home_time(written)).select(
         "workbook",
         "row_no",
         "finished_text",
-        status.alias("parse_status"),
+        F.when(blank, "missing").when(local.isNull(), "invalid").otherwise("parsed").alias("parse_status"),
         local,
         home_to_utc(local).alias("utc_time"),
         home_iso_text(local).alias("iso_text"),

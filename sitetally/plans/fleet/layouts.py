@@ -49,9 +49,19 @@ def _ageing(first_column: int) -> tuple[Field, ...]:
     return tuple(number(name, column) for column, name in enumerate(names, first_column))
 
 
-CLIENT_DEBT = Layout("client_debt", header_row=20, stamp=(3, 3), fields=(text("client", 1), number("debt", 8), *_ageing(11)))
+CLIENT_DEBT = Layout(
+    "client_debt",
+    header_row=20,
+    stamp=(3, 3),
+    fields=(text("client", 1), number("debt", 8), *_ageing(11)),
+)
 
-SUPPLIER_DEBT = Layout("supplier_debt", header_row=21, stamp=(3, 3), fields=(text("supplier", 1), number("debt", 11), *_ageing(14)))
+SUPPLIER_DEBT = Layout(
+    "supplier_debt",
+    header_row=21,
+    stamp=(3, 3),
+    fields=(text("supplier", 1), number("debt", 11), *_ageing(14)),
+)
 
 VEHICLE_ORDERS = Layout(
     "vehicle_orders",

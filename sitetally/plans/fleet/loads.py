@@ -24,6 +24,8 @@ QUARANTINE = IncrementalTable(
     partition="sheet",
 )
 
+_FIGURES = "workbooks bigint, rejected_workbooks bigint, stored_rows bigint"
+
 
 def sheet_table(layout: Layout) -> Table:
     return Table(f"fleet_{layout.sheet}", layout.schema)
@@ -47,14 +49,19 @@ def load_sheet(sources: Sources, target: Folder, layout: Layout) -> None:
     """Refresh the table of one kind of sheet, with its inspections and quarantined cells."""
     cells = sources.read("sheet_cells")
     refresh_inspections(cells, target, [layout])
-    together(sources.spark, partial(refresh_table, cells, target, layout), partial(refresh_quarantine, cells, target, [layout]))
+    together(
+        sources.spark,
+        partial(refresh_table, cells, target, layout),
+        partial(refresh_quarantine, cells, target, [layout]),
+    )
 
 
 def run_morning(sources: Sources, target: Folder, options: RunOptions | None = None) -> DataFrame:
     """Refresh all nine tables and return the run record.
 
     The heads of all sheets are inspected in one pass. After that the loads are independent: one
-    that fails keeps its old table and does not hold up the others.
+    that fails keeps its old table and does not hold up the others. The record counts the rejected
+    workbooks; INSPECTIONS names them and the headers that they lack.
     """
     cells = sources.read("sheet_cells")
 
@@ -70,7 +77,7 @@ def run_morning(sources: Sources, target: Folder, options: RunOptions | None = N
         Step("quarantine", partial(refresh_quarantine, cells, target, LAYOUTS), needs=("inspections",)),
         *(Step(layout.sheet, partial(load_step, layout), needs=("inspections",)) for layout in LAYOUTS),
     ]
-    return run_steps(target, "fleet_morning", steps, "workbooks bigint, rejected_workbooks bigint, stored_rows bigint", options)
+    return run_steps(target, "fleet_morning", steps, _FIGURES, options)
 
 
 def _sheets(layouts: Sequence[Layout]) -> list[str]:

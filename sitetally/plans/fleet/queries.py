@@ -63,7 +63,8 @@ def trip_sheet_load(spark: SparkSession, source: str) -> DataFrame:
 def fleet_morning_run(spark: SparkSession, source: str) -> DataFrame:
     """Workbooks seen, workbooks rejected and rows stored for each of the nine loads of a morning refresh."""
     record = loads.run_morning(Sources(spark, source), scratch_folder(spark))
-    return record.where("stored_rows IS NOT NULL").selectExpr("step AS sheet", "workbooks", "rejected_workbooks", "stored_rows")
+    of_loads = record.where("stored_rows IS NOT NULL")
+    return of_loads.selectExpr("step AS sheet", "workbooks", "rejected_workbooks", "stored_rows")
 
 
 def sheet_header_names(spark: SparkSession, source: str) -> DataFrame:
@@ -75,7 +76,7 @@ def sheet_layout_check(spark: SparkSession, source: str) -> DataFrame:
     """Per fleet sheet, the headers and the period stamp that it lacks, and how many rows are at stake."""
     cells = _cells(spark, source)
     checked = sheets.inspect_sheets(cells, LAYOUTS).join(sheets.count_data_rows(cells, LAYOUTS), SHEET_KEY, "left")
-    return checked.selectExpr(*SHEET_KEY, "missing_headers", "accepted", "stamp_missing", "coalesce(data_rows, 0) AS data_rows")
+    return checked.drop("headers", "report_stamp").fillna({"data_rows": 0})
 
 
 def sheet_cast_rejects(spark: SparkSession, source: str) -> DataFrame:

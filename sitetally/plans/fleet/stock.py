@@ -30,7 +30,8 @@ def balance_gaps(stock: DataFrame) -> DataFrame:
     """The lines whose closing quantity or value is not opening plus received minus issued."""
 
     def gap(measure: str) -> Column:
-        opening, received, issued, closing = (F.zeroifnull(f"{move}_{measure}") for move in ("opening", "received", "issued", "closing"))
+        figures = (F.zeroifnull(f"{figure}_{measure}") for figure in ("opening", "received", "issued", "closing"))
+        opening, received, issued, closing = figures
         return rounded(closing - (opening + received - issued)).alias(f"{measure}_gap")
 
     gaps = stock.select("workbook", "row_no", "warehouse", "article", gap("qty"), gap("value"))
@@ -45,7 +46,11 @@ def upsert_exports(stock: DataFrame, target: Folder) -> None:
     """
     exported = with_export(stock.dropna(subset=["warehouse", "article"]))
     # Until it is merged, a line's `still_listed` is null. That marks it as the newer of two versions.
-    dated = {"first_export": F.col("export_date"), "last_export": F.col("export_date"), "still_listed": F.lit(None).cast("boolean")}
+    dated = {
+        "first_export": F.col("export_date"),
+        "last_export": F.col("export_date"),
+        "still_listed": F.lit(None).cast("boolean"),
+    }
     lines = materialize(conform(exported.withColumns(dated), CURRENT_STOCK.schema))
     dates = lines.select("last_export").distinct().take(_MOST_SEPARATE_EXPORTS + 1)
     one_by_one = [lines.where(F.col("last_export") == export_date) for (export_date,) in sorted(dates)]
@@ -54,8 +59,9 @@ def upsert_exports(stock: DataFrame, target: Folder) -> None:
 
 
 def _newest_lines(lines: DataFrame) -> DataFrame:
-    version = F.struct("last_export", "workbook", F.isnull("still_listed"), "row_no", "item_name", "closing_qty", "closing_value")
-    articles = lines.groupBy("depot", "warehouse", "article").agg(F.min("first_export").alias("first_export"), F.max(version).alias("newest"))
+    recency = ("last_export", "workbook", F.isnull("still_listed"), "row_no")
+    newest = F.max(F.struct(*recency, "item_name", "closing_qty", "closing_value")).alias("newest")
+    articles = lines.groupBy("depot", "warehouse", "article").agg(F.min("first_export").alias("first_export"), newest)
     depots = lines.groupBy("depot").agg(F.max("last_export").alias("depot_export"))
     judged = lookup(articles, depots, "depot", salt=Salt("article", keys_in=lines))
     return judged.selectExpr("*", "newest.*", "newest.last_export = depot_export AS still_listed")

@@ -1,8 +1,9 @@
 """How full the sites are, and how long people stay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.functions.numbers import sums
 from sitetally.functions.times import hour_number, hour_start
 from sitetally.operators.joins import lookup
 from sitetally.plans.gates.extract import site_of_path
@@ -11,51 +12,54 @@ from sitetally.plans.gates.presence import stay_seconds
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# Quantiles are off by at most one part in this many of a group's rows.
-_QUANTILE_ACCURACY = 2000
+# A quantile is off by at most one part in _ACCURACY of its group's rows.
+_QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
+_ACCURACY = 2000
 
 
-def hourly_occupancy(pairs: DataFrame) -> DataFrame:
+def hourly_occupancy(stays: DataFrame) -> DataFrame:
     """The people on each site at every full hour. A stay of over 24 hours stems from a lost pass and is ignored."""
     instant = F.expr("INTERVAL 1 MICROSECOND")
     first_hour = hour_number(F.col("entry_time") - instant) + 1
     last_hour = hour_number(F.col("exit_time") - instant)
     # Stays that cover the same hours are counted first, so only the distinct spans are unrolled.
-    spans = (
-        pairs.where("exit_time - entry_time <= INTERVAL 24 HOURS")
-        .groupBy(site_of_path().alias("site"), first_hour.alias("first_hour"), last_hour.alias("last_hour"))
-        .agg(F.count("*").alias("stays"))
+    return (
+        stays.where("exit_time - entry_time <= INTERVAL 24 HOURS")
+        .groupBy(site_of_path(), first_hour.alias("first_hour"), last_hour.alias("last_hour"))
+        .count()
         .where("first_hour <= last_hour")
+        .withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
+        .groupBy("site", hour_start(F.col("hour")).alias("hour_start"))
+        .agg(F.sum("count").alias("people_inside"))
     )
-    hours = spans.withColumn("hour", F.explode(F.sequence("first_hour", "last_hour")))
-    return hours.groupBy("site", hour_start(F.col("hour")).alias("hour_start")).agg(F.sum("stays").alias("people_inside"))
 
 
-def estimated_headcount(passes: DataFrame, known: DataFrame) -> DataFrame:
+def estimated_headcount(chosen_passes: DataFrame, known: DataFrame) -> DataFrame:
     """Passes and roughly how many of the `known` people made them, per site and month and for the `period` 'all'.
 
     The log is reduced to a row per person and month before it meets the people, and the months'
     sketches are merged for the whole range.
     """
-    month = F.trunc(F.col("moment").cast("date"), "month").alias("month")
-    visits = passes.groupBy("person_id", month).agg(F.count_distinct("event_id").alias("passes"))
-    months = (
+    visits = chosen_passes.groupBy("person_id", _month_of("moment")).agg(F.count_distinct("event_id").alias("passes"))
+    return (
         lookup(visits, known, "person_id", "inner")
-        .groupBy(site_of_path().alias("site"), "month")
-        .agg(F.sum("passes").alias("passes"), F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("people"))
-    )
-    periods = months.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
-    return periods.groupBy("site", "period").agg(
-        F.sum("passes").alias("passes"), F.hll_sketch_estimate(F.hll_union_agg("people")).alias("approx_people")
+        .groupBy(site_of_path(), "month_start")
+        .agg(*sums("passes"), F.hll_sketch_agg("person_id", _SKETCH_BITS).alias("people"))
+        .withColumn("period", F.explode(F.array(F.date_format("month_start", "yyyy-MM"), F.lit("all"))))
+        .groupBy("site", "period")
+        .agg(*sums("passes"), F.hll_sketch_estimate(F.hll_union_agg("people")).alias("approx_people"))
     )
 
 
-def stay_quantiles(pairs: DataFrame) -> DataFrame:
+def stay_quantiles(stays: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the lengths of stays, per site and month."""
-    lengths = pairs.dropna(subset=["entry_time", "exit_time"]).select(
-        site_of_path().alias("site"), F.trunc(F.col("entry_time").cast("date"), "month").alias("month_start"), stay_seconds().alias("seconds")
-    )
-    summary = lengths.groupBy("site", "month_start").agg(
-        F.count("*").alias("stays"), F.percentile_approx("seconds", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("quantiles")
+    quantiles = F.percentile_approx(stay_seconds(), list(_QUANTILES.values()), _ACCURACY)
+    return (
+        stays.dropna(subset=["entry_time", "exit_time"])
+        .groupBy(site_of_path(), _month_of("entry_time"))
+        .agg(F.count("*").alias("stays"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
     )
-    return summary.selectExpr("site", "month_start", "stays", "quantiles[0] AS p50_s", "quantiles[1] AS p90_s", "quantiles[2] AS p99_s")
+
+
+def _month_of(moment: str) -> Column:
+    return F.trunc(F.col(moment).cast("date"), "month").alias("month_start")

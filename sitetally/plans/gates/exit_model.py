@@ -25,12 +25,13 @@ _RIDGE = 0.001
 _LEAST_RISK = 1e-6
 
 
-def with_history(pairs: DataFrame) -> DataFrame:
+def with_history(stays: DataFrame) -> DataFrame:
     """The stays that have an entry, with `no_exit` and the person's `earlier_entries` and `earlier_misses`."""
-    entries = pairs.where("entry_time IS NOT NULL").selectExpr(
+    entries = stays.where("entry_time IS NOT NULL").selectExpr(
         "first_event_id", "full_name", "outstaff", "entry_time", "1 AS entry", "int(exit_time IS NULL) AS no_exit"
     )
-    return totals_before(entries, {"earlier_entries": "entry", "earlier_misses": "no_exit"}, ["entry_time", "first_event_id"], ["full_name"])
+    totals = {"earlier_entries": "entry", "earlier_misses": "no_exit"}
+    return totals_before(entries, totals, order=["entry_time", "first_event_id"], within=["full_name"])
 
 
 def fit_risk(training: DataFrame) -> Column:
@@ -45,16 +46,19 @@ def fit_risk(training: DataFrame) -> Column:
     cells = materialize(training.withColumns(features).groupBy(*_FEATURES, "no_exit").count())
     learner = LogisticRegression(labelCol="no_exit", weightCol="count", regParam=_RIDGE)
     model = learner.fit(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cells))
-    log_odds = sum((features[name] * weight for name, weight in zip(_FEATURES, model.coefficients.toArray().tolist())), F.lit(model.intercept))
+    weights = zip(_FEATURES, model.coefficients.toArray().tolist())
+    log_odds = model.intercept + sum(features[name] * weight for name, weight in weights)
     return F.least(F.greatest(1 / (1 + F.exp(-log_odds)), F.lit(_LEAST_RISK)), F.lit(1 - _LEAST_RISK))
 
 
-def score_entries(pairs: DataFrame, learn_before: datetime) -> DataFrame:
+def score_entries(stays: DataFrame, learn_before: datetime) -> DataFrame:
     """Learn from the entries before `learn_before` and give each later one its `risk`."""
-    entries = with_history(pairs)
+    entries = with_history(stays)
     early = F.col("entry_time") < wall_clock(learn_before)
     risk = fit_risk(entries.where(early))
-    return entries.where(~early).select("first_event_id", "full_name", "entry_time", F.col("no_exit").cast("boolean"), risk.alias("risk"))
+    return entries.where(~early).select(
+        "first_event_id", "full_name", "entry_time", F.col("no_exit").cast("boolean"), risk.alias("risk")
+    )
 
 
 def _features(general_share: float) -> dict[str, Column]:

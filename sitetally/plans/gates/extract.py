@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.functions.numbers import sums
 from sitetally.functions.text import joined, piece, yes_no
 from sitetally.functions.times import HOME_OFFSET_MIN, minus_minutes, wall_clock
 from sitetally.operators.joins import Salt, lookup, resolve_names
@@ -45,6 +46,14 @@ class Scope:
         return possible & utc_time().between(wall_clock(start), wall_clock(end))
 
 
+@dataclass(frozen=True)
+class Gates:
+    """The gates of one access control `system` and one `territory_type`. None means any."""
+
+    system: str | None = None
+    territory_type: str | None = None
+
+
 def utc_time() -> Column:
     return minus_minutes(F.col("moment"), F.col("utc_offset_min"))
 
@@ -54,8 +63,8 @@ def is_entry() -> Column:
 
 
 def site_of_path() -> Column:
-    """The top level of `path`."""
-    return F.coalesce(F.trim(piece("path", "/", 1)), F.lit(UNKNOWN))
+    """The column `site`: the top level of `path`."""
+    return F.coalesce(F.trim(piece("path", "/", 1)), F.lit(UNKNOWN)).alias("site")
 
 
 def with_direction(events: DataFrame, sources: Sources, how: str = "inner") -> DataFrame:
@@ -66,18 +75,13 @@ def with_direction(events: DataFrame, sources: Sources, how: str = "inner") -> D
     return lookup(events, directions.toDF("transaction_type", "direction"), "transaction_type", how)
 
 
-def passes(
-    events: DataFrame, sources: Sources, scope: Scope, system: str | None = None, territory_type: str | None = None
-) -> DataFrame:
-    """The passes among `events` in the scope's period, of all or one system and kind of gate.
-
-    Redelivered copies are still there.
-    """
+def passes(events: DataFrame, sources: Sources, scope: Scope, gates: Gates = Gates()) -> DataFrame:
+    """The passes among `events` at the `gates` in the scope's period. Redelivered copies are still there."""
     chosen = with_direction(events.where(scope.covers_event()), sources)
-    if system is not None:
-        chosen = _pointing_to(chosen, "master_system_id", sources.names(), system)
-    if territory_type is not None:
-        chosen = _pointing_to(chosen, "territory_id", sources.parent_names(), territory_type)
+    if gates.system is not None:
+        chosen = _pointing_to(chosen, "master_system_id", sources.names(), gates.system)
+    if gates.territory_type is not None:
+        chosen = _pointing_to(chosen, "territory_id", sources.parent_names(), gates.territory_type)
     return chosen
 
 
@@ -101,38 +105,44 @@ def people(sources: Sources, scope: Scope) -> DataFrame:
     )
 
 
-def with_people(events: DataFrame, known: DataFrame, drop_copies: bool = False) -> DataFrame:
-    """The events of the `known` people, with their attributes. A shared day pass is a hot key here."""
-    rows = events.distinct() if drop_copies else events
-    return lookup(rows, known, "person_id", "inner", salt=Salt("event_id", keys_in=events))
+def with_people(events: DataFrame, known: DataFrame) -> DataFrame:
+    """The events of the `known` people, once each, with their attributes. A shared day pass is a hot key here."""
+    return lookup(events.distinct(), known, "person_id", "inner", salt=Salt("event_id", keys_in=events))
 
 
 def extract_passes(sources: Sources, scope: Scope) -> DataFrame:
-    """Every pass in the scope, once, with the attributes of its person."""
-    chosen = passes(sources.read("gate_events"), sources, scope).drop("transaction_type", "utc_offset_min", "loaded_at")
+    """Every pass in the scope, once, with the attributes of its person and its gate."""
     known = people(sources, scope)
-    named = resolve_names(with_people(chosen, known, drop_copies=True), sources.names(), {"master_system_id": "system_name"})
-    typed = resolve_names(named, sources.parent_names(), {"territory_id": "territory_type"})
-    return typed.select("event_id", "moment", "direction", "system_name", "territory_type", *known.columns)
+    chosen = passes(sources.read("gate_events"), sources, scope)
+    rows = with_people(chosen.drop("transaction_type", "utc_offset_min", "loaded_at"), known)
+    rows = resolve_names(rows, sources.names(), {"master_system_id": "system_name"})
+    rows = resolve_names(rows, sources.parent_names(), {"territory_id": "territory_type"})
+    return rows.select("event_id", "moment", "direction", "system_name", "territory_type", *known.columns)
 
 
 def drop_audit(sources: Sources, scope: Scope) -> DataFrame:
     """Per gate system, how many log rows `extract_passes` keeps, and the first reason why it drops the others."""
-    reason = (
-        F.when(F.isnull("direction"), "not_a_pass").when(utc_time().isNull(), "no_time").when(~scope.covers_event(), "outside_year")
+    fault = (
+        F.when(F.isnull("direction"), "not_a_pass")
+        .when(utc_time().isNull(), "no_time")
+        .when(~scope.covers_event(), "outside_year")
     )
-    events = (
+    per_person = (
         with_direction(sources.read("gate_events"), sources, "left")
-        .groupBy("master_system_id", "person_id", reason.alias("reason"))
+        .groupBy("master_system_id", "person_id", fault.alias("fault"))
         .agg(F.count("*").alias("copies"), F.count_distinct("event_id").alias("events"))
     )
     placed = unit_paths(sources.read("org_units"), scope.roots).selectExpr("unit_id AS org_id", "'kept' AS fate")
-    fates = lookup(sources.read("badge_holders"), placed, "org_id").selectExpr("person_id", "coalesce(fate, 'no_path') AS fate")
-    judged = resolve_names(lookup(events, fates, "person_id"), sources.names(), {"master_system_id": "system_name"})
-    tallies = judged.selectExpr(
-        "system_name", "stack(2, coalesce(reason, fate, 'unknown_person'), events, 'repeat', copies - events) AS (outcome, event_rows)"
+    fates = lookup(sources.read("badge_holders"), placed, "org_id", salt=Salt("person_id")).fillna({"fate": "no_path"})
+    judged = lookup(per_person, fates, "person_id")
+    tallies = "stack(2, coalesce(fault, fate, 'unknown_person'), events, 'repeat', copies - events)"
+    return (
+        resolve_names(judged, sources.names(), {"master_system_id": "system_name"})
+        .selectExpr("system_name", f"{tallies} AS (outcome, event_rows)")
+        .where("event_rows > 0")
+        .groupBy("system_name", "outcome")
+        .agg(*sums("event_rows"))
     )
-    return tallies.where("event_rows > 0").groupBy("system_name", "outcome").agg(F.sum("event_rows").alias("event_rows"))
 
 
 def _pointing_to(events: DataFrame, id_column: str, names: DataFrame, name: str) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.times import HOUR_S, hours_minutes, midnight, seconds_between, time_of_day_between
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Scope, is_entry, passes, people, with_people
+from sitetally.plans.gates.extract import Gates, Scope, is_entry, passes, people, with_people
 from sitetally.plans.gates.marks import NO_ENTRY, NO_EXIT, day_flag, missing_side
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
 from sitetally.sources.raw import Sources
 
-SYSTEM, TERRITORY_TYPE = "home", "Perimeter"
+GATES = Gates(system="home", territory_type="Perimeter")
+
+# What a stay says about its person, besides the name.
 ATTRIBUTES = ("outstaff", "position_name", "path")
 
 # The day shift and the night shift, and the times between which an entry belongs to the former.
@@ -26,6 +28,7 @@ PRESENCE = Table(
     "first_event_id bigint, piece int, full_name string, outstaff string, position_name string, path string, "
     "work_date date, shift string, entry_time timestamp_ntz, exit_time timestamp_ntz, error string, "
     "duration string, day_flag string, average_hour double",
+    sort_by="day_flag",
 )
 
 
@@ -33,58 +36,56 @@ def stay_seconds() -> Column:
     return seconds_between(F.col("entry_time"), F.col("exit_time"))
 
 
-def pairable_passes(
-    events: DataFrame, known: DataFrame, sources: Sources, scope: Scope, system: str = SYSTEM, territory_type: str = TERRITORY_TYPE
-) -> DataFrame:
-    """The passes that stays are made of, once each, with `is_entry` and the attributes of the `known` people.
-
-    A person is a full name here, so that a second badge continues the sequence of the first.
-    """
-    chosen = passes(events, sources, scope, system, territory_type)
-    narrow = chosen.select("event_id", "moment", is_entry().alias("is_entry"), "person_id")
-    return with_people(narrow, known.where("full_name IS NOT NULL"), drop_copies=True)
+def by_name(chosen_passes: DataFrame, known: DataFrame) -> DataFrame:
+    """The passes as `pair_events` takes them. A person is a full name, so a second badge continues the first."""
+    narrow = chosen_passes.select("event_id", "moment", is_entry().alias("is_entry"), "person_id")
+    return with_people(narrow, known.where("full_name IS NOT NULL"))
 
 
 def read_stays(
-    sources: Sources, scope: Scope, system: str = SYSTEM, territory_type: str = TERRITORY_TYPE, attributes: Sequence[str] = ATTRIBUTES
+    sources: Sources, scope: Scope, gates: Gates = GATES, attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
     """One row per entry with the exit that directly follows it, and one per pass left over.
 
-    Ask only for the person's `attributes` that are needed: each travels through two shuffles.
+    Ask only for the `attributes` that are needed: each travels through two shuffles.
     """
-    events = pairable_passes(sources.read("gate_events"), people(sources, scope), sources, scope, system, territory_type)
+    events = by_name(passes(sources.read("gate_events"), sources, scope, gates), people(sources, scope))
     return pair_events(events, "full_name", attributes).drop("closed_at")
 
 
-def split_at_midnight(pairs: DataFrame) -> DataFrame:
-    """Cut each stay at the first midnight that it crosses, and give each `piece` its `work_date` and `shift`."""
+def split_at_midnight(stays: DataFrame) -> DataFrame:
+    """Cut each stay at the first midnight that it crosses; add each `piece`'s `work_date`, `shift` and `error`."""
     entry, leave, piece = F.col("entry_time"), F.col("exit_time"), F.col("piece")
     cut = midnight(F.date_add(entry.cast("date"), 1))
-    pieces = pairs.withColumn("piece", F.explode(F.when(leave >= cut, F.lit([1, 2])).otherwise(F.lit([1]))))
-    trimmed = pieces.withColumns(
-        {"entry_time": F.when(piece == 2, cut).otherwise(entry), "exit_time": F.when((piece == 1) & (leave >= cut), cut).otherwise(leave)}
-    )
-    shift = F.when(time_of_day_between(entry, *_DAY_SHIFT_ENTRIES), DAY_SHIFT).otherwise(NIGHT_SHIFT)
-    return trimmed.withColumns({"work_date": F.coalesce(entry, leave).cast("date"), "shift": shift, "error": missing_side().otherwise("")})
+    crosses = leave >= cut
+    own_times = {
+        "entry_time": F.when(piece == 2, cut).otherwise(entry),
+        "exit_time": F.when(crosses & (piece == 1), cut).otherwise(leave),
+    }
+    marks = {
+        "work_date": F.coalesce(entry, leave).cast("date"),
+        "shift": F.when(time_of_day_between(entry, *_DAY_SHIFT_ENTRIES), DAY_SHIFT).otherwise(NIGHT_SHIFT),
+        "error": missing_side().otherwise(""),
+    }
+    pieces = stays.withColumn("piece", F.explode(F.when(crosses, F.lit([1, 2])).otherwise(F.lit([1]))))
+    return pieces.withColumns(own_times).withColumns(marks)
 
 
-def presence(pairs: DataFrame, run_date: date) -> DataFrame:
+def presence(stays: DataFrame, run_date: date) -> DataFrame:
     """The rows of PRESENCE. `average_hour` is the mean length of all complete pieces."""
-    pieces = split_at_midnight(pairs)
+    pieces = split_at_midnight(stays)
     length = (F.col("exit_time") - F.col("entry_time")).cast("decimal(18,6)")
-    total_seconds, complete = pieces.agg(F.sum(length), F.count(length)).first()
+    seconds, complete = pieces.agg(F.sum(length), F.count(length)).first()
     added = {
         "duration": hours_minutes(stay_seconds()),
         "day_flag": day_flag(F.col("entry_time").cast("date"), F.lit(run_date)),
-        "average_hour": F.lit(float(total_seconds / complete / HOUR_S) if complete else None).cast("double"),
+        "average_hour": F.lit(float(seconds / complete / HOUR_S) if complete else None).cast("double"),
     }
     return conform(pieces.withColumns(added), PRESENCE.schema)
 
 
-def refresh_presence(
-    sources: Sources, target: Folder, scope: Scope, run_date: date, system: str = SYSTEM, territory_type: str = TERRITORY_TYPE
-) -> None:
-    PRESENCE.replace(target, presence(read_stays(sources, scope, system, territory_type), run_date))
+def refresh_presence(sources: Sources, target: Folder, scope: Scope, run_date: date, gates: Gates = GATES) -> None:
+    PRESENCE.replace(target, presence(read_stays(sources, scope, gates), run_date))
 
 
 def monthly_timesheet(pieces: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def shift_daily_report(spark: SparkSession, source: str, scope: Scope = SCOPE, r
 
 def shift_day_text_export(spark: SparkSession, source: str, scope: Scope = SCOPE) -> DataFrame:
     """The shift days as read back from their all-text export for existing dashboards."""
-    target = scratch_folder(spark)
-    reports.SHIFT_TEXT_EXPORT.replace(target, reports.shift_days_as_text(shifts.read_shift_days(Sources(spark, source), scope)))
+    days, target = shifts.read_shift_days(Sources(spark, source), scope), scratch_folder(spark)
+    reports.SHIFT_TEXT_EXPORT.replace(target, reports.shift_days_as_text(days))
     return reports.SHIFT_TEXT_EXPORT.read(target)
 
 
@@ -76,7 +76,9 @@ def presence_load(spark: SparkSession, source: str, scope: Scope = SCOPE, run_da
     return presence.PRESENCE.read(target)
 
 
-def presence_explorer_export(spark: SparkSession, source: str, scope: Scope = SCOPE, run_date: date = RUN_DATE) -> DataFrame:
+def presence_explorer_export(
+    spark: SparkSession, source: str, scope: Scope = SCOPE, run_date: date = RUN_DATE
+) -> DataFrame:
     """Yesterday's stays as exported for self-service analysis."""
     sources, target = Sources(spark, source), scratch_folder(spark)
     presence.refresh_presence(sources, target, scope, run_date)
@@ -84,10 +86,12 @@ def presence_explorer_export(spark: SparkSession, source: str, scope: Scope = SC
     return reports.EXPLORER_EXPORT.read(target)
 
 
-def presence_text_export(spark: SparkSession, source: str, scope: Scope = SCOPE, run_date: date = RUN_DATE) -> DataFrame:
+def presence_text_export(
+    spark: SparkSession, source: str, scope: Scope = SCOPE, run_date: date = RUN_DATE
+) -> DataFrame:
     """The presence table as read back from its all-text export for existing dashboards."""
-    target = scratch_folder(spark)
-    reports.PRESENCE_TEXT_EXPORT.replace(target, reports.presence_as_text(presence.presence(entry_exit_pairs(spark, source, scope), run_date)))
+    pieces, target = presence.presence(entry_exit_pairs(spark, source, scope), run_date), scratch_folder(spark)
+    reports.PRESENCE_TEXT_EXPORT.replace(target, reports.presence_as_text(pieces))
     return reports.PRESENCE_TEXT_EXPORT.read(target)
 
 
@@ -125,7 +129,9 @@ def staff_group_model(spark: SparkSession, source: str) -> DataFrame:
     return title_model.suggest_groups(title_model.split_titles(Sources(spark, source)))
 
 
-def missing_exit_model(spark: SparkSession, source: str, scope: Scope = SCOPE, learn_before: datetime = datetime(2025, 12, 1)) -> DataFrame:
+def missing_exit_model(
+    spark: SparkSession, source: str, scope: Scope = SCOPE, learn_before: datetime = datetime(2025, 12, 1)
+) -> DataFrame:
     """For each entry from `learn_before` on, the risk that no exit will be recorded for it."""
     return exit_model.score_entries(_stays(spark, source, scope, "outstaff"), learn_before)
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.functions.numbers import sums
 from sitetally.functions.text import YES, joined, piece
 from sitetally.functions.times import home_iso_text, home_to_utc, second_text, short_date_text
 from sitetally.operators.joins import lookup
@@ -35,7 +36,8 @@ _REPORT_ROWS_SCHEMA = (
     "full_name string, outstaff string, position_name string, function_name string, path string, shift string, "
     "shift_date date, site string, company string, section string, staff_group string, group_type string, "
     "dismissed boolean, entry_shown timestamp_ntz, exit_shown timestamp_ntz, pass_text string, entry_status string, "
-    "exit_status string, error string, failed boolean, entry_year int, day_text string, duration string, average_hour int"
+    "exit_status string, error string, failed boolean, entry_year int, day_text string, duration string, "
+    "average_hour int"
 )
 
 EXPLORER_EXPORT = Table(
@@ -56,7 +58,8 @@ PRESENCE_TEXT_EXPORT = Table(
 SHIFT_TEXT_EXPORT = Table(
     "exports/shift_days_text",
     "full_name string, outstaff string, position_name string, function_name string, path string, date_text string, "
-    "shift string, entry_text string, exit_text string, error string, day_flag string, duration string, average_hour string",
+    "shift string, entry_text string, exit_text string, error string, day_flag string, duration string, "
+    "average_hour string",
     file_format="csv",
 )
 
@@ -74,9 +77,10 @@ def shift_report_rows(days: DataFrame, sources: Sources) -> DataFrame:
     }
     rows = keyword_book(sources.rules("company"), "company").classify(days.withColumns(levels), "employer")
     entry, leave, employer = F.col("entry_time"), F.col("exit_time"), F.col("employer")
+    by_company = F.when(employer == "own", OWN_FORCES).when(employer == "outstaff", AGENCY)
     shown = _shown_columns("shift_date")
     added = {
-        "group_type": F.when(employer == "own", OWN_FORCES).when(employer == "outstaff", AGENCY).otherwise(SUBCONTRACTOR),
+        "group_type": by_company.otherwise(SUBCONTRACTOR),
         "pass_text": joined(" / ", second_text(shown["entry_shown"]), second_text(shown["exit_shown"])),
         "entry_status": F.when(entry.isNull(), _CHECK_FAILED).otherwise(_HAS_ENTRY),
         "exit_status": F.when(leave.isNull(), _CHECK_FAILED).otherwise(_HAS_EXIT),
@@ -87,14 +91,14 @@ def shift_report_rows(days: DataFrame, sources: Sources) -> DataFrame:
 
 def attendance_by_site(report_rows: DataFrame) -> DataFrame:
     """Headcount and failed checks by site, kind of employer and shift, with the site's rank in either."""
-    counts = materialize(
-        report_rows.groupBy(*_REPORT_KEY).agg(F.count_distinct("full_name").alias("headcount"), F.count_if("failed").alias("failed_count"))
-    )
-    totals = counts.unpivot("site", ["headcount", "failed_count"], "figure", "total").groupBy("figure", "site").agg(F.sum("total").alias("total"))
+    figures = ["headcount", "failed_count"]
+    headcount, failed = F.count_distinct("full_name").alias("headcount"), F.count_if("failed").alias("failed_count")
+    counts = materialize(report_rows.groupBy(*_REPORT_KEY).agg(headcount, failed))
+    totals = counts.unpivot("site", figures, "figure", "total").groupBy("figure", "site").agg(*sums("total"))
     ranks = (
         number_rows(totals, "rank", [F.desc("total"), "site"], within=["figure"])
         .groupBy("site")
-        .pivot("figure", ["headcount", "failed_count"])
+        .pivot("figure", figures)
         .max("rank")
         .selectExpr("site", "int(headcount) AS headcount_rank", "int(failed_count) AS failed_rank")
     )
@@ -125,7 +129,8 @@ def explorer_rows(pieces: DataFrame, sources: Sources) -> DataFrame:
     levels = {name: F.trim(piece(path, "/", level)) for level, name in enumerate(("site", "company", "section"), 1)}
     own_companies = keyword_book(sources.rules("company").where("label = 'own'"), "company")
     rows = with_staff_groups(own_companies.classify(pieces.withColumns(levels), "employer"), sources)
-    group_type = F.when(F.isnotnull("employer"), OWN_FORCES).when(F.col("outstaff") == YES, AGENCY).otherwise(SUBCONTRACTOR)
+    by_person = F.when(F.col("outstaff") == YES, AGENCY).otherwise(SUBCONTRACTOR)
+    group_type = F.when(F.isnotnull("employer"), OWN_FORCES).otherwise(by_person)
     return conform(rows.withColumns(_shown_columns("work_date") | {"group_type": group_type}), EXPLORER_EXPORT.schema)
 
 
@@ -140,7 +145,8 @@ def presence_as_text(pieces: DataFrame) -> DataFrame:
         "entry_text": home_iso_text(F.col("entry_time")),
         "exit_text": home_iso_text(F.col("exit_time")),
     }
-    return pieces.withColumns(texts).fillna("nan", ["entry_text", "exit_text"]).fillna("None", ["position_name", "path", "duration"])
+    tokens = {"entry_text": "nan", "exit_text": "nan", "position_name": "None", "path": "None", "duration": "None"}
+    return pieces.withColumns(texts).fillna(tokens)
 
 
 def shift_days_as_text(days: DataFrame) -> DataFrame:
@@ -151,7 +157,8 @@ def shift_days_as_text(days: DataFrame) -> DataFrame:
         "exit_text": second_text(F.col("exit_time")),
         "average_hour": F.col("average_hour").cast("string"),
     }
-    return days.withColumns(texts).fillna("-", ["entry_text", "exit_text"]).fillna("None", ["error", "average_hour"])
+    tokens = {"entry_text": "-", "exit_text": "-", "error": "None", "average_hour": "None"}
+    return days.withColumns(texts).fillna(tokens)
 
 
 def refresh_text_exports(target: Folder) -> None:
@@ -161,7 +168,7 @@ def refresh_text_exports(target: Folder) -> None:
 
 
 def _shown_columns(day: str) -> dict[str, Column]:
-    """What both report forms derive. Their viewers add the home offset to every time, so it is taken off."""
+    """What both report forms derive. They show times with the home offset taken off."""
     return {
         "dismissed": F.col("path").endswith(_DISMISSED_UNIT).eqNullSafe(True),
         "entry_shown": home_to_utc(F.col("entry_time")),

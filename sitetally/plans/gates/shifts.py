@@ -1,14 +1,16 @@
-"""Shift days: one row per person, shift and day, for sites whose passes are too patchy to be paired."""
+"""Shift days: one row per person, shift and day, holding the latest entry and the latest exit."""
 
 from collections.abc import Sequence
 from datetime import datetime
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import DAY_S, hours_minutes, seconds_between, wall_clock
-from sitetally.plans.gates.extract import UNKNOWN, Scope, is_entry, passes, people, with_people
+from sitetally.operators.joins import lookup
+from sitetally.plans.gates.extract import UNKNOWN, Gates, Scope, is_entry, passes, people
 from sitetally.plans.gates.marks import day_flag, missing_side
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
@@ -16,7 +18,7 @@ from sitetally.sinks.scratch import materialize
 from sitetally.sinks.tables import Table
 from sitetally.sources.raw import Sources
 
-SYSTEM = "abroad"
+GATES = Gates(system="abroad")
 
 MORNING, EVENING = "Morning", "Evening"
 
@@ -26,75 +28,88 @@ _LAST_MORNING_ENTRY_HOUR, _FIRST_MORNING_EXIT_HOUR = 16, 10
 # The duration shown for a day that lacks a pass: "no data".
 _NO_DURATION = "нет данных"
 
-_KEY = ("full_name", "outstaff", "position_name", "function_name", "path", "shift", "shift_date")
+# People who agree in all these attributes count as one.
+_PERSON = ["full_name", "outstaff", "position_name", "function_name", "path"]
+_SHIFT = ["shift", "shift_date"]
+
 _COLUMNS = (
     "full_name string, outstaff string, position_name string, function_name string, path string, shift string, "
     "shift_date date, entry_time timestamp_ntz, exit_time timestamp_ntz, error string"
 )
-
-SHIFT_DAYS = Table("shift_days", f"{_COLUMNS}, duration string, day_flag string, average_hour int")
-MERGED_SHIFT_DAYS = IncrementalTable("shift_days_merged", f"{_COLUMNS}, first_batch int, last_batch int", by_week("shift_date"))
+SHIFT_DAYS = Table("shift_days", f"{_COLUMNS}, duration string, day_flag string, average_hour int", sort_by="day_flag")
+MERGED_SHIFT_DAYS = IncrementalTable(
+    "shift_days_merged", f"{_COLUMNS}, first_batch int, last_batch int", by_week("shift_date")
+)
 
 
 def shift_columns() -> dict[str, Column]:
     """A pass's `shift` and `shift_date`. The evening shift leaves on the morning after its date."""
     hour, day = F.hour("moment"), F.col("moment").cast("date")
     morning = F.when(is_entry(), hour <= _LAST_MORNING_ENTRY_HOUR).otherwise(hour >= _FIRST_MORNING_EXIT_HOUR)
-    return {"shift": F.when(morning, MORNING).otherwise(EVENING), "shift_date": F.when(morning | is_entry(), day).otherwise(F.date_sub(day, 1))}
+    return {
+        "shift": F.when(morning, MORNING).otherwise(EVENING),
+        "shift_date": F.when(morning | is_entry(), day).otherwise(F.date_sub(day, 1)),
+    }
 
 
-def shift_days(named_passes: DataFrame) -> DataFrame:
-    """The rows of SHIFT_DAYS. Copies of a pass change nothing, so they need not be removed first.
+def shift_days(chosen_passes: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of SHIFT_DAYS for the `known` people.
 
-    "Yesterday" is the day before the newest shift date; `average_hour` is the mean of all durations.
+    "Yesterday" is the day before the newest shift date. `average_hour` is the mean of all
+    durations in whole hours, with ties going to the even one.
     """
-    days = materialize(_latest_passes(_as_shift_days(named_passes)))
+    days = materialize(_by_person(_by_badge(chosen_passes, known)))
     seconds = F.pmod(seconds_between(F.col("entry_time"), F.col("exit_time")), F.lit(DAY_S))
-    newest, total_minutes, complete = days.agg(F.max("shift_date"), F.sum(F.floor(seconds / 60)), F.count(seconds)).first()
+    newest, minutes, complete = days.agg(F.max("shift_date"), F.sum(F.floor(seconds / 60)), F.count(seconds)).first()
     added = {
         "duration": F.coalesce(hours_minutes(seconds), F.lit(_NO_DURATION)),
         "day_flag": day_flag(F.col("shift_date"), F.lit(newest)),
-        "average_hour": F.lit(round(Fraction(total_minutes, 60 * complete)) if complete else None).cast("int"),
+        "average_hour": F.lit(round(Fraction(minutes, 60 * complete)) if complete else None).cast("int"),
     }
     return days.withColumns(added)
 
 
-def read_shift_days(sources: Sources, scope: Scope, system: str = SYSTEM) -> DataFrame:
-    """The shift days of one gate system, from the raw log."""
-    return shift_days(with_people(passes(sources.read("gate_events"), sources, scope, system), people(sources, scope)))
-
-
-def refresh_shift_days(sources: Sources, target: Folder, scope: Scope, system: str = SYSTEM) -> None:
-    SHIFT_DAYS.replace(target, read_shift_days(sources, scope, system))
+def read_shift_days(sources: Sources, scope: Scope, gates: Gates = GATES) -> DataFrame:
+    """The shift days at the `gates`, from the raw log."""
+    return shift_days(passes(sources.read("gate_events"), sources, scope, gates), people(sources, scope))
 
 
-def merge_batch(named_passes: DataFrame, target: Folder, number: int) -> None:
-    """Upsert one numbered batch of passes into MERGED_SHIFT_DAYS. Batches may come in any order."""
-    batch = F.lit(number)
-    rows = _as_shift_days(named_passes).withColumns({"error": missing_side(), "first_batch": batch, "last_batch": batch})
-    spans = (F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"))
-    MERGED_SHIFT_DAYS.merge(target, rows, lambda both: _latest_passes(both, *spans), Batch(f"batch {number}"))
+def refresh_shift_days(sources: Sources, target: Folder, scope: Scope, gates: Gates = GATES) -> None:
+    SHIFT_DAYS.replace(target, read_shift_days(sources, scope, gates))
 
 
-def merge_arrivals(sources: Sources, target: Folder, scope: Scope, cutoffs: Sequence[datetime], system: str = SYSTEM) -> None:
-    """Merge the log by time of arrival: batch n holds what was loaded before the n-th of the rising `cutoffs`.
+def merge_arrivals(
+    sources: Sources, target: Folder, scope: Scope, cutoffs: Sequence[datetime], gates: Gates = GATES
+) -> None:
+    """Upsert the log into MERGED_SHIFT_DAYS by time of arrival, instead of reloading the whole scope.
 
-    Batches that are already in are skipped, so a later run passes the same cutoffs and one more.
+    Batch n holds what was loaded from the previous up to the n-th of the rising `cutoffs`, all of
+    which must have passed. Applied batches are skipped, so a later run just adds one more cutoff.
     """
-    events, known = sources.read("gate_events"), people(sources, scope)
-    for number, cutoff in enumerate(cutoffs, 1):
-        in_time = F.col("loaded_at") < wall_clock(cutoff)
-        merge_batch(with_people(passes(events.where(in_time), sources, scope, system), known), target, number)
-        events = sources.read("gate_events").where(~in_time)
-
-
-def _as_shift_days(named_passes: DataFrame) -> DataFrame:
-    """Each pass as a shift day with one side filled."""
+    chosen = passes(sources.read("gate_events"), sources, scope, gates)
+    known = materialize(people(sources, scope))
+    spans = (F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"))
+    for number, (start, end) in enumerate(pairwise([datetime.min, *cutoffs]), 1):
+        batch = Batch(f"loaded from {start} to {end}")
+        if MERGED_SHIFT_DAYS.has_applied(target, batch):
+            continue
+        arrived = chosen.where((F.col("loaded_at") >= wall_clock(start)) & (F.col("loaded_at") < wall_clock(end)))
+        marks = {"error": missing_side(), "first_batch": F.lit(number), "last_batch": F.lit(number)}
+        days = materialize(_by_badge(arrived, known)).withColumns(marks)
+        MERGED_SHIFT_DAYS.merge(target, days, lambda both: _by_person(both, *spans), batch)
+
+
+def _by_badge(chosen_passes: DataFrame, known: DataFrame) -> DataFrame:
+    """Shift days per badge. Taking them before the lookup leaves it neither copies nor a hot badge."""
     moment = F.col("moment")
     sides = {"entry_time": F.when(is_entry(), moment), "exit_time": F.when(~is_entry(), moment)}
-    return named_passes.fillna(UNKNOWN, ["full_name", "position_name", "function_name", "path"]).withColumns(shift_columns() | sides)
+    days = chosen_passes.withColumns(shift_columns() | sides).groupBy("person_id", *_SHIFT).agg(*_latest())
+    return lookup(days, known.fillna(UNKNOWN, _PERSON), "person_id", "inner")
+
+
+def _by_person(days: DataFrame, *also: Column) -> DataFrame:
+    return days.groupBy(*_PERSON, *_SHIFT).agg(*_latest(), *also).withColumn("error", missing_side())
 
 
-def _latest_passes(days: DataFrame, *also: Column) -> DataFrame:
-    latest = days.groupBy(*_KEY).agg(F.max("entry_time").alias("entry_time"), F.max("exit_time").alias("exit_time"), *also)
-    return latest.withColumn("error", missing_side())
+def _latest() -> list[Column]:
+    return [F.max(side).alias(side) for side in ("entry_time", "exit_time")]

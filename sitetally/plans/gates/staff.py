@@ -17,5 +17,6 @@ def title_directory(sources: Sources, title: Column) -> DataFrame:
 def with_staff_groups(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add the `staff_group` of `position_name`: its `directory_group` if it has one, else its `keyword_group`."""
     by_keyword = keyword_book(sources.rules("staff"), "position_name").classify(rows, "keyword_group")
-    listed = lookup(by_keyword.withColumn("title", F.lower("position_name")), title_directory(sources, F.col("name")), "title")
-    return listed.withColumn("staff_group", F.expr("coalesce(nullif(directory_group, ''), keyword_group)")).drop("title")
+    titled = by_keyword.withColumn("title", F.lower("position_name"))
+    listed = lookup(titled, title_directory(sources, F.col("name")), "title").drop("title")
+    return listed.withColumn("staff_group", F.expr("coalesce(nullif(directory_group, ''), keyword_group)"))

@@ -22,8 +22,14 @@ def split_titles(sources: Sources) -> DataFrame:
     """Every distinct `title` of the directory and the badges, with `known_group` and `data_split`."""
     listed = title_directory(sources, F.trim(F.lower("name")))
     worn = sources.read("badge_holders").select(F.trim(F.lower("position_name")).alias("title"))
-    titles = stack([listed, worn.distinct()]).where("title != ''").groupBy("title").agg(F.expr("nullif(max(directory_group), '') AS known_group"))
-    numbered = number_rows(titles.withColumn("known", F.isnotnull("known_group")), "position", ["title"], within=["known"])
+    titles = (
+        stack(listed, worn.distinct())
+        .where("title != ''")
+        .groupBy("title")
+        .agg(F.expr("nullif(max(directory_group), '') AS known_group"))
+        .withColumn("known", F.isnotnull("known_group"))
+    )
+    numbered = number_rows(titles, "position", ["title"], within=["known"])
     data_split = F.when(~F.col("known"), "new").when(F.col("position") % _TEST_EVERY == 0, "test").otherwise("train")
     return numbered.select("title", "known_group", data_split.alias("data_split"))
 

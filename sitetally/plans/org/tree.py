@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.hierarchy import find_cycles, subtree_sums, trace_chains
-from sitetally.operators.joins import lookup, stack
+from sitetally.operators.joins import Salt, lookup, stack
 from sitetally.sinks.scratch import materialize
 
 # The roots whose people appear in attendance reports; visitors hang from another.
@@ -15,9 +15,8 @@ WORKFORCE_ROOTS = ("Staff", "Contractors")
 
 def unit_paths(units: DataFrame, roots: Sequence[str] = WORKFORCE_ROOTS) -> DataFrame:
     """Every unit below one of the `roots`, with its depth and its path 'site / company / section'."""
-    chains = trace_chains(_nodes(units), name="name")
-    below = chains.where(F.col("rooted") & F.col("top_name").isin(*roots) & (F.col("depth") > 0))
-    return below.selectExpr("node AS unit_id", "top_name AS root_name", "depth", "path")
+    below = _below(trace_chains(_nodes(units), name="name"), units, roots)
+    return below.selectExpr("node AS unit_id", "root_name", "depth", "path")
 
 
 def tree_faults(units: DataFrame, holders: DataFrame) -> DataFrame:
@@ -25,35 +24,47 @@ def tree_faults(units: DataFrame, holders: DataFrame) -> DataFrame:
 
     `cause_unit_id` is the place to repair: the unit without a known parent, or the lowest of a cycle.
     """
-    nodes = _nodes(units)
-    chains = trace_chains(nodes)
-    orphans = chains.where("top IS NOT NULL AND NOT rooted").selectExpr("node AS unit_id", "'orphan' AS fault", "top AS cause_unit_id")
-    endless = find_cycles(nodes.join(chains.where("top IS NULL"), "node", "left_semi"))
-    circling = endless.selectExpr("node AS unit_id", "if(in_cycle, 'in_cycle', 'below_cycle') AS fault", "cycle AS cause_unit_id")
-    counts = holders.groupBy(F.col("org_id").alias("unit_id")).agg(F.count("*").alias("holders"))
-    return stack([orphans, circling]).join(counts, "unit_id", "left").fillna({"holders": 0})
+    chains = trace_chains(_nodes(units))
+    orphans = chains.where("top IS NOT NULL AND NOT rooted")
+    circling = find_cycles(_nodes(units).join(chains.where("top IS NULL"), "node", "left_semi"))
+    faults = stack(
+        orphans.selectExpr("node", "'orphan' AS fault", "top AS cause_unit_id"),
+        circling.selectExpr("node", "if(in_cycle, 'in_cycle', 'below_cycle') AS fault", "cycle AS cause_unit_id"),
+    )
+    counts = holders.groupBy(F.col("org_id").alias("node")).agg(F.count("*").alias("holders"))
+    return faults.join(counts, "node", "left").fillna({"holders": 0}).withColumnRenamed("node", "unit_id")
 
 
-def headcount_rollup(units: DataFrame, holders: DataFrame, employees: DataFrame, roots: Sequence[str] = WORKFORCE_ROOTS) -> DataFrame:
+def headcount_rollup(
+    units: DataFrame, holders: DataFrame, employees: DataFrame, roots: Sequence[str] = WORKFORCE_ROOTS
+) -> DataFrame:
     """For every unit below one of the `roots`, the units, badge holders and watch wearers in its subtree."""
-    nodes = _nodes(units)
-    chains = trace_chains(nodes).where("rooted AND depth > 0")
-    height = chains.agg(F.max("depth")).first()[0] or 0
-    chosen = nodes.where(F.col("name").isin(*roots)).where("node = parent").selectExpr("node AS top")
-    members = lookup(chains, chosen, "top", "left_semi").join(nodes, "node")
-
     direct = (
-        lookup(holders, employees, "employee_id")
+        lookup(holders, employees, "employee_id", salt=Salt("person_id"))
         .groupBy(F.col("org_id").alias("node"))
         .agg(F.count("*").alias("total_holders"), F.count_if("has_smartwatch").alias("watch_holders"))
     )
-    own = members.join(direct, "node", "left").fillna({"total_holders": 0, "watch_holders": 0}).withColumn("subtree_units", F.lit(1).cast("bigint"))
-    own = materialize(own.select("node", "parent", "depth", "subtree_units", "total_holders", "watch_holders"))
-    totals = subtree_sums(own, ["subtree_units", "total_holders", "watch_holders"], height)
-    return totals.join(own.selectExpr("node", "depth", "total_holders AS direct_holders"), "node").selectExpr(
-        "node AS unit_id", "depth", "subtree_units", "direct_holders", "total_holders", "watch_holders"
+    members = materialize(
+        _below(trace_chains(_nodes(units)), units, roots)
+        .join(_nodes(units), "node")
+        .join(direct, "node", "left")
+        .selectExpr("node", "parent", "depth", "1L AS subtree_units", "total_holders", "watch_holders")
+        .fillna({"total_holders": 0, "watch_holders": 0})
+    )
+    height = members.agg(F.max("depth")).first()[0] or 0
+    return (
+        subtree_sums(members, ["subtree_units", "total_holders", "watch_holders"], height)
+        .join(members.selectExpr("node", "depth", "total_holders AS direct_holders"), "node")
+        .selectExpr("node AS unit_id", "depth", "subtree_units", "direct_holders", "total_holders", "watch_holders")
     )
 
 
 def _nodes(units: DataFrame) -> DataFrame:
     return units.selectExpr("unit_id AS node", "parent_id AS parent", "name")
+
+
+def _below(chains: DataFrame, units: DataFrame, roots: Sequence[str]) -> DataFrame:
+    """The chains that lead up to one of the `roots`, with its `root_name`."""
+    chosen = units.where(F.col("name").isin(*roots)).where("unit_id = parent_id")
+    tops = chosen.selectExpr("unit_id AS top", "name AS root_name")
+    return lookup(chains.where("depth > 0"), tops, "top", "inner", salt=Salt("node"))

@@ -1,10 +1,10 @@
 """Reconciling the procurement sources with what was stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.joins import stack
-from sitetally.plans.procurement.loads import BUDGET, DELIVERIES, LOADS, ORDERS, named_lines
+from sitetally.plans.procurement.loads import BUDGET, DELIVERIES, LOADS, ORDERS, Load, named_lines
 from sitetally.plans.procurement.mart import MART, year_label
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table
@@ -25,21 +25,35 @@ def reconcile(sources: Sources, target: Folder) -> DataFrame:
     A cost gap in the deliveries is the cost that the mart counts more than once because the order
     lines for one item carry different plan flags.
     """
-    year = year_label(F.col("year_text")).alias("year_label")
-    by_branch = MART.read(target).selectExpr("year_label", f"e_c AS {BUDGET.name}", f"p_c AS {ORDERS.name}", f"f_c AS {DELIVERIES.name}")
-    sides = [by_branch.unpivot("year_label", None, "branch", "mart_cost")]
-    for load in LOADS:
-        branch = F.lit(load.name).alias("branch")
-        sides.append(named_lines(sources, load, only=()).select(branch, year, F.lit(1).alias("source_rows"), F.col("cost").alias("source_cost")))
-        sides.append(load.table.read(target).select(branch, year, F.lit(1).alias("loaded_rows")))
-
+    in_source = stack(*(_keyed(named_lines(sources, load, only=()), load) for load in LOADS))
+    in_loads = stack(*(_keyed(load.table.read(target), load) for load in LOADS))
+    branches = {"e_c": BUDGET.name, "p_c": ORDERS.name, "f_c": DELIVERIES.name}
+    in_mart = MART.read(target).select("year_label", *branches).withColumnsRenamed(branches)
+    sides = stack(
+        in_source.withColumnsRenamed({"line_id": "source_rows", "cost": "source_cost"}),
+        in_loads.withColumnRenamed("line_id", "loaded_rows"),
+        in_mart.unpivot("year_label", None, "branch", "mart_cost"),
+    )
     counts = [F.count(name).alias(name) for name in ("source_rows", "loaded_rows")]
-    costs = [F.coalesce(F.sum(F.col(name).cast(_MONEY)), F.lit(0)).cast(_MONEY).alias(name) for name in ("source_cost", "mart_cost")]
-    totals = stack(sides).groupBy("branch", "year_label").agg(*counts, *costs).where("source_rows > 0")
-    gaps = {"row_gap": F.expr("loaded_rows - source_rows"), "cost_gap": F.expr("mart_cost - source_cost").cast(_MONEY)}
-    return totals.withColumns(gaps).withColumn("reconciled", F.expr("row_gap = 0 AND cost_gap = 0"))
+    return (
+        sides.groupBy("branch", "year_label")
+        .agg(*counts, _sum_of_cents("source_cost"), _sum_of_cents("mart_cost"))
+        .where("source_rows > 0")
+        .withColumn("row_gap", F.expr("loaded_rows - source_rows"))
+        .withColumn("cost_gap", F.expr("mart_cost - source_cost").cast(_MONEY))
+        .withColumn("reconciled", F.expr("row_gap = 0 AND cost_gap = 0"))
+    )
 
 
 def refresh_audit(sources: Sources, target: Folder) -> None:
     """Store the comparison. Earlier ones remain as earlier versions of the table."""
     AUDIT.replace(target, reconcile(sources, target))
+
+
+def _keyed(lines: DataFrame, load: Load) -> DataFrame:
+    year = year_label(F.col("year_text")).alias("year_label")
+    return lines.select(F.lit(load.name).alias("branch"), year, "line_id", "cost")
+
+
+def _sum_of_cents(name: str) -> Column:
+    return F.zeroifnull(F.sum(F.col(name).cast(_MONEY))).cast(_MONEY).alias(name)

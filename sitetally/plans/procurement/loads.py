@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.numbers import nan_to_null
-from sitetally.operators.joins import resolve_names
+from sitetally.operators.joins import Salt, resolve_names
 from sitetally.plans.procurement.labels import line_rules
-from sitetally.runs import together
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
 from sitetally.sources.raw import Sources
@@ -62,7 +61,11 @@ ORDERS = Load(
     source_table="order_plan_lines",
     rule_set="order",
     names=_SHARED_NAMES | {"inventory_item_type_id": "item_type"},
-    derived={"year_text": "string(report_period_year)", "rule_division": "division", "reserve_document": "internal_order"},
+    derived={
+        "year_text": "string(report_period_year)",
+        "rule_division": "division",
+        "reserve_document": "internal_order",
+    },
     table=Table(
         "procurement_plan",
         "line_id bigint, contractor_name string, site_name string, procurement_plan_type string, "
@@ -93,8 +96,12 @@ LOADS = (BUDGET, ORDERS, DELIVERIES)
 
 
 def named_lines(sources: Sources, load: Load, only: Collection[str] | None = None) -> DataFrame:
-    """The source's lines with NaN as null, the derived columns and all names, or `only` some."""
-    names = {key: name for key, name in load.names.items() if only is None or name in only or name == "period_name"}
+    """The source's lines with NaN as null and the derived columns.
+
+    Each name costs a join, so a caller may ask for `only` some. The period, which gives the year, always comes.
+    """
+    wanted = load.names.values() if only is None else {*only, "period_name"}
+    names = {id_column: name for id_column, name in load.names.items() if name in wanted}
     lines = resolve_names(sources.read(load.source_table), sources.names(), names)
     derived = {name: F.expr(sql) for name, sql in load.derived.items()}
     return lines.withColumns(derived | {"quantity": nan_to_null("quantity"), "cost": nan_to_null("cost")})
@@ -103,7 +110,7 @@ def named_lines(sources: Sources, load: Load, only: Collection[str] | None = Non
 def labelled_lines(sources: Sources, load: Load) -> DataFrame:
     """The rows of the load's table: exactly one per source line."""
     book = line_rules(sources.rules(load.rule_set))
-    return conform(book.classify(named_lines(sources, load), "directory_label"), load.table.schema)
+    return conform(book.classify(named_lines(sources, load), "directory_label", Salt("line_id")), load.table.schema)
 
 
 def incomplete_lines(lines: DataFrame) -> DataFrame:
@@ -114,7 +121,6 @@ def incomplete_lines(lines: DataFrame) -> DataFrame:
 
 def refresh_load(sources: Sources, target: Folder, load: Load) -> None:
     """Replace the load's table, unless it would get a different number of rows than the source has."""
-    lines, source_rows = together(sources.spark, lambda: labelled_lines(sources, load), sources.read(load.source_table).count)
-    load.table.replace(target, lines, source_rows)
+    load.table.replace(target, labelled_lines(sources, load), source_rows=sources.read(load.source_table).count())
     if load.incomplete:
         load.incomplete.replace(target, incomplete_lines(load.table.read(target)))

@@ -44,6 +44,7 @@ MART = Table(
     "e_q double, e_c double, p_q double, p_c double, f_q double, f_c double, total_quantity double, "
     "total_cost double, f_q_1_5 double, f_c_1_5 double, p_c_n int, f_q_2 double, f_c_2 double, "
     "e_p_q double, e_p_c double",
+    sort_by="year_label",
 )
 
 
@@ -77,8 +78,9 @@ def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFram
     )
     budgeted = budget.select("contractor_name", "site_name").distinct().withColumn("budgeted", F.lit(True))
 
+    served = lookup(per_item, per_order, "reserve_document", salt=Salt("nomenclature", keys_in=deliveries))
     salt = Salt("line_id", keys_in=orders)
-    lines = lookup(orders, lookup(per_item, per_order, "reserve_document"), _ORDER_ITEM, salt=salt)
+    lines = lookup(orders, served, _ORDER_ITEM, salt=salt)
     lines = lookup(lines, budgeted, ["contractor_name", "site_name"], salt=salt)
     last_earlier_month = F.least(F.coalesce(month, F.lit(0)) - 1, F.lit(LAST_EARLY_MONTH))
     counted = lines.withColumn("early_lines", F.get("early_up_to", last_earlier_month - 1))
@@ -97,7 +99,8 @@ def early_for_late_orders(deliveries: DataFrame, orders: DataFrame) -> DataFrame
         .where("cost > 0")
         .select("reserve_document")
     )
-    return lookup(deliveries.where(month <= LAST_EARLY_MONTH), late_orders, "reserve_document", "left_semi", salt=Salt("line_id"))
+    early = deliveries.where(month <= LAST_EARLY_MONTH)
+    return lookup(early, late_orders, "reserve_document", "left_semi", salt=Salt("line_id"))
 
 
 def side_by_side(budget: DataFrame, orders: DataFrame, flagged_deliveries: DataFrame, *more: DataFrame) -> DataFrame:
@@ -105,9 +108,15 @@ def side_by_side(budget: DataFrame, orders: DataFrame, flagged_deliveries: DataF
 
     The mart is the sum of these rows, so a coarser total can just as well be taken from them directly.
     """
-    lines = stack([_feeding(budget, "e_q", "e_c"), _feeding(orders, "p_q", "p_c"), _feeding(flagged_deliveries, "f_q", "f_c"), *more])
+    lines = stack(
+        _feeding(budget, "e_q", "e_c"),
+        _feeding(orders, "p_q", "p_c"),
+        _feeding(flagged_deliveries, "f_q", "f_c"),
+        *more,
+    )
     flag = F.col(FLAG)
-    return lines.withColumns({"year_label": year_label(F.col("year_text")), FLAG: F.when(flag == "", IN_PLAN).otherwise(flag)} | _labels())
+    keys = {"year_label": year_label(F.col("year_text")), FLAG: F.when(flag == "", IN_PLAN).otherwise(flag)}
+    return lines.withColumns(keys | _labels())
 
 
 def build_mart(budget: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -140,14 +149,11 @@ def fulfilment(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Stacking and grouping takes the place of a full outer join, so a hot order shrinks before the shuffle.
     """
-    lines = stack(
-        [
-            orders.selectExpr(*_ORDER_ITEM, "1 AS plan_line", "quantity AS ordered_qty", "cost AS ordered_cost"),
-            deliveries.selectExpr(*_ORDER_ITEM, "1 AS fact_line", "quantity AS delivered_qty", "cost AS delivered_cost", "doc_date"),
-        ]
-    )
+    ordered = {"line_id": "plan_line", "quantity": "ordered_qty", "cost": "ordered_cost"}
+    delivered = {"line_id": "fact_line", "quantity": "delivered_qty", "cost": "delivered_cost"}
     totals = (
-        lines.dropna(subset=_ORDER_ITEM)
+        stack(orders.drop("doc_date").withColumnsRenamed(ordered), deliveries.withColumnsRenamed(delivered))
+        .dropna(subset=_ORDER_ITEM)
         .groupBy(F.col("reserve_document").alias("document"), "nomenclature")
         .agg(
             F.count("plan_line").alias("plan_lines"),

@@ -3,7 +3,6 @@
 A query whose job stores something runs that job against a scratch target and reads the result back.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +39,7 @@ def procurement_enlarged_load(spark: SparkSession, source: str) -> DataFrame:
 def procurement_incomplete_lines(spark: SparkSession, source: str) -> DataFrame:
     """The budget, order and delivery lines that lack a site or a month, for correction at the source."""
     lines = _lines(spark, source, *LOADS, names=("site_name", "month_name"))
-    return stack(loads.incomplete_lines(rows).select(F.lit(load.name).alias("branch"), "*") for load, rows in zip(LOADS, lines))
+    return _tagged("branch", {load.name: loads.incomplete_lines(rows) for load, rows in zip(LOADS, lines)})
 
 
 def plan_fact_mart(spark: SparkSession, source: str) -> DataFrame:
@@ -51,20 +50,21 @@ def plan_fact_mart(spark: SparkSession, source: str) -> DataFrame:
 def fact_plan_flags(spark: SparkSession, source: str) -> DataFrame:
     """Each delivery with the in-plan or out-of-plan flags of its order lines."""
     flagged = mart.with_plan_flags(*_lines(spark, source, DELIVERIES, ORDERS))
-    return flagged.selectExpr("line_id", "plan_flag", "matched", "coalesce(quantity, 0) AS f_q", "coalesce(cost, 0) AS f_c")
+    return flagged.selectExpr("line_id", "plan_flag", "matched", "nvl(quantity, 0) AS f_q", "nvl(cost, 0) AS f_c")
 
 
 def early_delivery_totals(spark: SparkSession, source: str) -> DataFrame:
     """For each budgeted order line, its early deliveries and the totals of its order weighted by them."""
     lines = _lines(spark, source, ORDERS, DELIVERIES, BUDGET, names=("contractor_name", "site_name", "month_name"))
-    return mart.with_early_totals(*lines).where("budgeted").select("line_id", "early_lines", "total_quantity", "total_cost")
+    budgeted = mart.with_early_totals(*lines).where("budgeted")
+    return budgeted.select("line_id", "early_lines", "total_quantity", "total_cost")
 
 
 def early_fact_late_plan(spark: SparkSession, source: str) -> DataFrame:
     """The deliveries of January to May whose order has cost planned for June to December."""
     early = mart.early_for_late_orders(*_lines(spark, source, DELIVERIES, ORDERS, names=("month_name",)))
     return early.withColumn("month_number", month_number("month_name")).selectExpr(
-        "line_id", "reserve_document", "month_number", "coalesce(quantity, 0) AS f_q_1_5", "coalesce(cost, 0) AS f_c_1_5"
+        "line_id", "reserve_document", "month_number", "nvl(quantity, 0) AS f_q_1_5", "nvl(cost, 0) AS f_c_1_5"
     )
 
 
@@ -76,16 +76,14 @@ def order_fulfilment(spark: SparkSession, source: str) -> DataFrame:
 def rule_coverage(spark: SparkSession, source: str) -> DataFrame:
     """How many lines each labelling rule matches and wins, to find dead and shadowed rules."""
     sources = Sources(spark, source)
-    return stack(labels.coverage(lines, sources.rules(name)) for name, lines in _by_rule_set(sources).items())
+    return stack(*(labels.coverage(lines, sources.rules(name)) for name, lines in _by_rule_set(sources).items()))
 
 
 def unlabelled_spend(spark: SparkSession, source: str) -> DataFrame:
     """The cost that no rule assigns to a unit, with the label it would get but for case or stray spaces."""
     sources = Sources(spark, source)
-    return stack(
-        labels.unlabelled_spend(lines, sources.rules(name)).select(F.lit(name).alias("rule_set"), "*")
-        for name, lines in _by_rule_set(sources).items()
-    )
+    by_set = _by_rule_set(sources)
+    return _tagged("rule_set", {name: labels.unlabelled_spend(by_set[name], sources.rules(name)) for name in by_set})
 
 
 def unit_map_gaps(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -132,7 +130,7 @@ def month_compare(spark: SparkSession, source: str, year: int = REPORT_YEAR) ->
 
 def month_cumulative(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
     """Running totals of budget, orders and deliveries through the year."""
-    return _for_company(reports.month_cumulative, spark, source, year).drop("e_c", "p_c", "in_plan_cost", "off_plan_cost")
+    return _for_company(reports.month_cumulative, spark, source, year).drop(*reports.COSTS)
 
 
 def unit_plan_fact_table(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -178,7 +176,11 @@ def _by_rule_set(sources: Sources) -> dict[str, DataFrame]:
     lines: dict[str, list[DataFrame]] = {}
     for load in LOADS:
         lines.setdefault(load.rule_set, []).append(loads.named_lines(sources, load, only=labels.ATTRIBUTES))
-    return {rule_set: stack(frames) for rule_set, frames in lines.items()}
+    return {rule_set: stack(*frames) for rule_set, frames in lines.items()}
+
+
+def _tagged(column: str, frames: dict[str, DataFrame]) -> DataFrame:
+    return stack(*(rows.select(F.lit(tag).alias(column), "*") for tag, rows in frames.items()))
 
 
 def _loaded(spark: SparkSession, source: str, load: Load) -> DataFrame:
@@ -187,23 +189,19 @@ def _loaded(spark: SparkSession, source: str, load: Load) -> DataFrame:
     return load.table.read(target)
 
 
-def _target_with_loads(sources: Sources) -> Folder:
+def _target_with_mart(sources: Sources) -> Folder:
     target = scratch_folder(sources.spark)
 
     def store(load: Load) -> None:
         load.table.replace(target, loads.labelled_lines(sources, load))
 
     together(sources.spark, *(partial(store, load) for load in LOADS))
-    return target
-
-
-def _target_with_mart(sources: Sources) -> Folder:
-    target = _target_with_loads(sources)
     mart.refresh_mart(target)
     return target
 
 
 def _base(spark: SparkSession, source: str, year: int) -> DataFrame:
+    """The report base summed straight from the lines, which spares the mart's wide shuffle."""
     sources = Sources(spark, source)
     budget, orders, deliveries = together(spark, *(partial(loads.labelled_lines, sources, load) for load in LOADS))
     bare_orders, bare_deliveries = _lines(spark, source, ORDERS, DELIVERIES)
@@ -211,9 +209,10 @@ def _base(spark: SparkSession, source: str, year: int) -> DataFrame:
     return reports.report_base(mart.side_by_side(budget, orders, flagged), sources.read("sheet_cells"), year)
 
 
-def _for_company(build: Callable[[DataFrame, str], DataFrame], spark: SparkSession, source: str, year: int) -> DataFrame:
+def _for_company(build: reports.Dataset, spark: SparkSession, source: str, year: int) -> DataFrame:
     return build(_base(spark, source, year), reports.WHOLE_YEAR).drop(reports.WHOLE_YEAR)
 
 
-def _for_audiences(build: Callable[[DataFrame, str], DataFrame], spark: SparkSession, source: str, year: int) -> DataFrame:
-    return build(reports.by_audience(_base(spark, source, year), Sources(spark, source).rules("audience")), reports.AUDIENCE)
+def _for_audiences(build: reports.Dataset, spark: SparkSession, source: str, year: int) -> DataFrame:
+    base = reports.by_audience(_base(spark, source, year), Sources(spark, source).rules("audience"))
+    return build(base, reports.AUDIENCE)

@@ -5,6 +5,8 @@ Every data set is computed from the *report base* separately for each value of a
 costs one pass.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +23,20 @@ from sitetally.sources.raw import Sources
 
 WHOLE_YEAR, AUDIENCE = "year_label", "audience"
 
+# Computes a data set from the report base and the name of the scope column.
+Dataset = Callable[[DataFrame, str], DataFrame]
+
 UNIT_MAP_WORKBOOK = "lookup/unit_map.xlsx"
 UNIT_MAP = Layout(
     "unit_map",
     header_row=0,
-    fields=(text("unit_key", 0), text("unit_number", 1), text("unit_group", 2), text("unit_name", 3), number("unit_order", 4)),
+    fields=(
+        text("unit_key", 0),
+        text("unit_number", 1),
+        text("unit_group", 2),
+        text("unit_name", 3),
+        number("unit_order", 4),
+    ),
 )
 
 TOP_ITEMS = 10
@@ -35,7 +46,7 @@ PERCENT_CAP = 300.0
 _LOG_FLOOR = 0.001
 _CURRENCY = "₽"
 
-_COSTS = ("e_c", "p_c", "in_plan_cost", "off_plan_cost")
+COSTS = ("e_c", "p_c", "in_plan_cost", "off_plan_cost")
 _QUANTITIES = ("e_q", "p_q", "in_plan_qty", "off_plan_qty")
 _UNIT = ("unit_number", "unit_group", "unit_name", "unit_order")
 _ORDER = ("month_number", "unit_order", "item_rank", "item_label")
@@ -72,48 +83,58 @@ def by_audience(base: DataFrame, audience_rules: DataFrame) -> DataFrame:
 
 def headline(base: DataFrame, *scope: str) -> DataFrame:
     """The totals in whole money, and how far orders are from the budget and deliveries from the orders."""
-    sums = _sums(base, scope, _COSTS).withColumn("fact_cost", F.col("in_plan_cost") + F.col("off_plan_cost"))
-    totals = sums.withColumns({name: whole(F.round(name, 2)) for name in (*_COSTS, "fact_cost")})
+    sums = _sums(base, scope, COSTS).withColumn("fact_cost", F.col("in_plan_cost") + F.col("off_plan_cost"))
+    totals = sums.withColumns({name: whole(F.round(name, 2)) for name in (*COSTS, "fact_cost")})
     budget, ordered, delivered = F.col("e_c"), F.col("p_c"), F.col("in_plan_cost")
-    differences = {"order_diff_pct": whole_percent(ordered - budget, budget), "fact_diff_pct": whole_percent(delivered - ordered, ordered)}
-    return totals.withColumns(differences | {f"{name}_text": grouped_digits(F.col(name), _CURRENCY) for name in _COSTS})
+    differences = {
+        "order_diff_pct": whole_percent(ordered - budget, budget),
+        "fact_diff_pct": whole_percent(delivered - ordered, ordered),
+    }
+    return totals.withColumns(differences | {f"{name}_text": grouped_digits(F.col(name), _CURRENCY) for name in COSTS})
 
 
 def month_compare(base: DataFrame, scope: str) -> DataFrame:
     """Costs per month with short labels, for the bar and trend charts, whose logarithmic axes have no 0."""
-    months = _sums(base.where("month_number IS NOT NULL"), (scope, "month_number", "month_name"), _COSTS)
-    drawable = months.withColumns({name: F.nullifzero(_cents(name)) for name in _COSTS}).fillna(_LOG_FLOOR, ["e_c", "p_c"])
-    return drawable.withColumns({f"{name}_label": short_label(F.col(name)) for name in _COSTS})
+    months = _sums(base.where("month_number IS NOT NULL"), (scope, "month_number", "month_name"), COSTS)
+    without_zeros = months.withColumns({name: F.nullifzero(_cents(name)) for name in COSTS})
+    drawable = without_zeros.fillna(_LOG_FLOOR, ["e_c", "p_c"])
+    return drawable.withColumns({f"{name}_label": short_label(F.col(name)) for name in COSTS})
 
 
 def month_cumulative(base: DataFrame, scope: str) -> DataFrame:
     """Costs per month and, as `cum_`, since the start of the year. A running total of 0 is null."""
-    months = _sums(base.where("month_number IS NOT NULL"), (scope, "month_number", "month_name"), _COSTS)
+    months = _sums(base.where("month_number IS NOT NULL"), (scope, "month_number", "month_name"), COSTS)
     # At most twelve rows per scope are left at this point.
     so_far = Window.partitionBy(scope).orderBy("month_number")
-    running = {f"cum_{name}": F.nullifzero(_cents(F.sum(name).over(so_far))) for name in _COSTS}
-    return months.withColumns({name: _cents(name) for name in _COSTS} | running)
+    running = {f"cum_{name}": F.nullifzero(_cents(F.sum(name).over(so_far))) for name in COSTS}
+    return months.withColumns({name: _cents(name) for name in COSTS} | running)
 
 
 def unit_table(base: DataFrame, scope: str) -> DataFrame:
     """Costs per reporting unit. Unlike the headline, `fact_diff_pct` is relative to the deliveries."""
-    units = _sums(base.dropna(subset=_UNIT), (scope, *_UNIT), _COSTS)
-    budget, ordered, delivered, _ = cents = [F.round(name, 2) for name in _COSTS]
-    differences = {"order_diff_pct": whole_percent(ordered - budget, budget), "fact_diff_pct": whole_percent(delivered - ordered, delivered)}
-    return units.withColumns({name: value.cast("bigint") for name, value in zip(_COSTS, cents)} | differences)
+    units = _sums(base.dropna(subset=_UNIT), (scope, *_UNIT), COSTS)
+    budget, ordered, delivered, _ = cents = [F.round(name, 2) for name in COSTS]
+    differences = {
+        "order_diff_pct": whole_percent(ordered - budget, budget),
+        "fact_diff_pct": whole_percent(delivered - ordered, delivered),
+    }
+    return units.withColumns({name: value.cast("bigint") for name, value in zip(COSTS, cents)} | differences)
 
 
 def top_items_by_cost(base: DataFrame, scope: str) -> DataFrame:
     """The item groups with the largest budget."""
     axis_label = F.translate("item_label", " ", "\n").alias("axis_label")
-    return _top_items(base, scope).select(scope, "item_rank", "item_label", axis_label, *(_cents(name).alias(name) for name in _COSTS))
+    costs = [_cents(name).alias(name) for name in COSTS]
+    return _top_items(base, scope).select(scope, "item_rank", "item_label", axis_label, *costs)
 
 
 def top_items_quantity_ratio(base: DataFrame, scope: str) -> DataFrame:
     """For the same item groups, budgeted and delivered quantity as a percentage of the ordered one."""
     ordered = F.col("p_q").cast("double")
     parts = {"e_q_pct": "e_q", "in_plan_pct": "in_plan_qty", "off_plan_pct": "off_plan_qty"}
-    percentages = [capped_percent(F.col(part).cast("double"), ordered, PERCENT_CAP).alias(name) for name, part in parts.items()]
+    percentages = [
+        capped_percent(F.col(part).cast("double"), ordered, PERCENT_CAP).alias(name) for name, part in parts.items()
+    ]
     return _top_items(base, scope).select(scope, "item_rank", "item_label", ordered.alias("p_q"), *percentages)
 
 
@@ -150,16 +171,16 @@ def unit_map_gaps(base: DataFrame) -> DataFrame:
     """
     labelled = base.where("directory_label IS NOT NULL").withColumn("complete", F.least(*map(F.isnotnull, _UNIT)))
     labels = (
-        _sums(labelled, ("directory_label", "map_row", "complete"), _COSTS)
-        .groupBy("directory_label", *_COSTS)
+        _sums(labelled, ("directory_label", "map_row", "complete"), COSTS)
+        .groupBy("directory_label", *COSTS)
         .agg(F.count("map_row").alias("map_rows"), F.every("complete").alias("complete"))
         .where("map_rows > 1 OR NOT complete")
     )
     gap = F.expr("CASE map_rows WHEN 0 THEN 'unmapped' WHEN 1 THEN 'incomplete' ELSE 'repeated' END AS gap")
-    return labels.select("directory_label", "map_rows", gap, *(_cents(name).alias(name) for name in _COSTS))
+    return labels.select("directory_label", "map_rows", gap, *(_cents(name).alias(name) for name in COSTS))
 
 
-DATASETS = {
+DATASETS: dict[str, Dataset] = {
     "month_compare": month_compare,
     "month_cumulative": month_cumulative,
     "unit_plan_fact_table": unit_table,
@@ -185,7 +206,7 @@ def write_audience_reports(sources: Sources, target: Folder, year: int) -> Folde
     base = materialize(by_audience(report_base(MART.read(target), sources.read("sheet_cells"), year), rules))
     datasets = {name: build(base, AUDIENCE) for name, build in DATASETS.items()}
     # A blank row per audience gives one without any figures a headline of zeros.
-    everyone = stack([base, rules.selectExpr(f"label AS {AUDIENCE}")])
+    everyone = stack(base, rules.selectExpr(f"label AS {AUDIENCE}"))
     folder = target / "reports" / "procurement_audiences" / str(year)
     publish_report(folder, datasets | {"headline": headline(everyone, AUDIENCE)}, _ORDER, split_by=AUDIENCE)
     return folder
@@ -201,7 +222,7 @@ def _cents(value: Column | str) -> Column:
 
 
 def _items(base: DataFrame, scope: str) -> DataFrame:
-    return _sums(base, (scope, "item_label"), _COSTS + _QUANTITIES)
+    return _sums(base, (scope, "item_label"), COSTS + _QUANTITIES)
 
 
 def _top_items(base: DataFrame, scope: str) -> DataFrame:

@@ -14,8 +14,8 @@ from sitetally.sources.raw import Sources
 _COUNTERS = {"break": ("Break", 3070), "move": ("Movements", 350), "work": ("Work", 180)}
 _CORRECTED_ABOVE_S = 6 * HOUR_S
 
-SECONDS = tuple(f"{counter}_s" for counter in _COUNTERS)
-SHARES = tuple(f"{counter}_pct" for counter in _COUNTERS)
+SECONDS = [f"{counter}_s" for counter in _COUNTERS]
+SHARES = [f"{counter}_pct" for counter in _COUNTERS]
 EMPLOYEE_DAY = ["employee_id", "dt"]
 
 # A shift stands out with less work or more break than this, in percent.
@@ -25,24 +25,26 @@ ACTIVITY = Table(
     "watch_activity",
     "dt date, employee_id bigint, full_name string, has_smartwatch int, profession string, project string, "
     "division string, assign_time timestamp_ntz, return_time timestamp_ntz, shift string, manager string, "
-    "break_s bigint, move_s bigint, work_s bigint, total_s bigint, break_pct int, move_pct int, work_pct int, total_pct int",
+    "break_s bigint, move_s bigint, work_s bigint, total_s bigint, "
+    "break_pct int, move_pct int, work_pct int, total_pct int",
+    sort_by="dt",
 )
 
 
 def handouts(assignments: DataFrame) -> DataFrame:
-    """The distinct hand-outs, with their day as `dt`."""
-    return _dated(assignments.distinct()).withColumnRenamed("name", "full_name")
+    """The distinct hand-outs with their day as `dt`. As they have no key, a `fingerprint` tells them apart."""
+    distinct = assignments.distinct().withColumn("fingerprint", F.xxhash64(*assignments.columns))
+    return _dated(distinct, "assign_time").withColumnRenamed("name", "full_name")
 
 
 def corrected_readings(readings: DataFrame) -> DataFrame:
     """Each reading as an employee's day with its corrected value in one of the SECONDS columns."""
-    shown = F.col("shown")
-    values = [
-        F.when(F.col("activity_type") == kind, F.when(shown > _CORRECTED_ABOVE_S, shown - excess).otherwise(shown)).alias(f"{counter}_s")
-        for counter, (kind, excess) in _COUNTERS.items()
-    ]
-    parsed = readings.dropna(subset=["employee_id", "start_date"]).withColumn("shown", parse_clock_seconds(F.col("activity_time")))
-    return parsed.select("employee_id", F.col("start_date").cast("date").alias("dt"), *values)
+    shown, values = F.col("shown"), []
+    for counter, (kind, excess) in _COUNTERS.items():
+        corrected = F.when(shown > _CORRECTED_ABOVE_S, shown - excess).otherwise(shown)
+        values.append(F.when(F.col("activity_type") == kind, corrected).alias(f"{counter}_s"))
+    parsed = readings.withColumn("shown", parse_clock_seconds(F.col("activity_time")))
+    return _dated(parsed, "start_date").dropna(subset=EMPLOYEE_DAY).select(*EMPLOYEE_DAY, *values)
 
 
 def daily_counters(corrected: DataFrame) -> DataFrame:
@@ -52,15 +54,17 @@ def daily_counters(corrected: DataFrame) -> DataFrame:
 
 def with_activity(days: DataFrame, counters: DataFrame, salt: Salt = Salt("assign_time")) -> DataFrame:
     """Add the day's SECONDS, 0 without a reading, their total, and each one's share in whole percent."""
-    total = F.col("total_s")
-    counted = lookup(days, counters, EMPLOYEE_DAY, salt=salt).fillna(0, list(SECONDS)).withColumn("total_s", F.expr(" + ".join(SECONDS)))
+    counted = lookup(days, counters, EMPLOYEE_DAY, salt=salt).fillna(0, SECONDS)
     # With so few seconds, the quotient of doubles ends in .5 exactly when the true quotient does.
-    shares = {f"{counter}_pct": F.when(total > 0, F.rint(100 * F.col(f"{counter}_s") / total)).otherwise(0).cast("int") for counter in (*_COUNTERS, "total")}
-    return counted.withColumns(shares)
+    shares = {
+        f"{counter}_pct": F.expr(f"if(total_s = 0, 0, int(rint(100 * {counter}_s / total_s)))")
+        for counter in (*_COUNTERS, "total")
+    }
+    return counted.withColumn("total_s", F.expr(" + ".join(SECONDS))).withColumns(shares)
 
 
 def is_low_activity() -> Column:
-    """Little work or much idling. A counter at 0 means a faulty watch rather than an idle person."""
+    """Little work or much idling. A shift with a counter at 0 was not measured properly and never counts."""
     stands_out = (F.col("work_pct") < LEAST_WORK_PCT) | (F.col("break_pct") > MOST_BREAK_PCT)
     return stands_out & (F.least(*SECONDS, *SHARES) > 0)
 
@@ -68,9 +72,10 @@ def is_low_activity() -> Column:
 def read_activity(sources: Sources) -> DataFrame:
     """The rows of ACTIVITY, from the raw tables."""
     assignments = sources.read("watch_assignments")
-    salt = Salt("assign_time", keys_in=_dated(assignments))
-    counted = with_activity(handouts(assignments), daily_counters(corrected_readings(sources.read("watch_readings"))), salt)
-    staffed = lookup(counted, sources.read("employees").select("employee_id", "has_smartwatch"), "employee_id", salt=salt)
+    counters = daily_counters(corrected_readings(sources.read("watch_readings")))
+    salt = Salt("fingerprint", keys_in=_dated(assignments, "assign_time"))
+    counted = with_activity(handouts(assignments), counters, salt)
+    staffed = lookup(counted, sources.read("employees"), "employee_id", salt=salt)
     return conform(staffed.withColumn("has_smartwatch", F.expr("int(has_smartwatch IS TRUE)")), ACTIVITY.schema)
 
 
@@ -78,26 +83,29 @@ def refresh_activity(sources: Sources, target: Folder) -> None:
     ACTIVITY.replace(target, read_activity(sources))
 
 
-def with_load_ids(rows: DataFrame) -> DataFrame:
-    """Add a `row_id` from 0 without gaps, newest day first, for readers that page through the table by id."""
-    order = [F.desc_nulls_last("dt"), F.asc_nulls_last("employee_id"), F.asc_nulls_last("assign_time")]
-    # The hash settles ties the same way on every run, and lets a large tie spread over several tasks.
-    return number_rows(rows, "row_id", [*order, F.xxhash64(*rows.columns)], start=0)
+def load_ids(assignments: DataFrame) -> DataFrame:
+    """The hand-outs with a `row_id` from 0 without gaps, newest day first, for readers that page by id."""
+    keys = ["dt", "employee_id", "assign_time"]
+    # The fingerprint settles ties the same way on every run, and lets a large tie spread over tasks.
+    order = [F.desc_nulls_last("dt"), F.asc_nulls_last("employee_id"), F.asc_nulls_last("assign_time"), "fingerprint"]
+    numbered = number_rows(handouts(assignments).select(*keys, "fingerprint"), "row_id", order, start=0)
+    return numbered.select("row_id", *keys)
 
 
 def reading_audit(readings: DataFrame, assignments: DataFrame) -> DataFrame:
     """Per day, how many readings the activity table takes into account, and the first reason against the others."""
+    known_type = F.col("activity_type").isin([kind for kind, _ in _COUNTERS.values()])
     fault = (
         F.when(F.isnull("employee_id"), "no_employee")
         .when(F.isnull("start_date"), "no_date")
-        .when(~F.col("activity_type").isin([kind for kind, _ in _COUNTERS.values()]).eqNullSafe(True), "other_type")
+        .when(F.isnull("activity_type") | ~known_type, "other_type")
         .when(parse_clock_seconds(F.col("activity_time")).isNull(), "unreadable")
     )
-    days = readings.groupBy("employee_id", F.col("start_date").cast("date").alias("dt"), fault.alias("fault")).count()
-    issued = _dated(assignments).select(*EMPLOYEE_DAY).distinct().withColumn("fate", F.lit("kept"))
+    days = _dated(readings, "start_date").groupBy(*EMPLOYEE_DAY, fault.alias("fault")).count()
+    issued = _dated(assignments, "assign_time").select(*EMPLOYEE_DAY).distinct().withColumn("fate", F.lit("kept"))
     outcome = F.coalesce("fault", "fate", F.lit("no_handout")).alias("outcome")
     return lookup(days, issued, EMPLOYEE_DAY).groupBy("dt", outcome).agg(F.sum("count").alias("readings"))
 
 
-def _dated(assignments: DataFrame) -> DataFrame:
-    return assignments.withColumn("dt", F.col("assign_time").cast("date"))
+def _dated(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.withColumn("dt", F.col(moment).cast("date"))

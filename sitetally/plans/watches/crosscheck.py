@@ -5,25 +5,34 @@ from pyspark.sql import functions as F
 
 from sitetally.operators.joins import Salt, lookup, stack
 from sitetally.plans.gates.extract import is_entry, with_direction
+from sitetally.plans.watches.activity import EMPLOYEE_DAY
 from sitetally.sources.raw import Sources
 
 
 def gate_crosscheck(sources: Sources) -> DataFrame:
-    """Per employee and day: came in and took a watch ('both'), should have taken one ('no_watch'),
-    or got one without passing a gate ('no_entry'). An entry with any of the employee's badges counts.
+    """Per employee and day, whether gates and watches agree. An entry with any of their badges counts.
+
+    The `finding` is 'both', 'no_watch' for someone who came in and should have taken a watch, or
+    'no_entry' for someone who got a watch without passing a gate.
     """
-    badges = lookup(sources.read("badge_holders"), sources.read("employees"), "employee_id").select("person_id", "employee_id", "has_smartwatch")
-    entries = with_direction(sources.read("gate_events"), sources).where(is_entry())
-    sightings = stack(
-        [
-            lookup(entries, badges, "person_id", "inner", salt=Salt("event_id")).selectExpr("employee_id", "date(moment) AS dt", "moment", "has_smartwatch"),
-            sources.read("watch_assignments").selectExpr("employee_id", "date(assign_time) AS dt", "assign_time"),
-        ]
+    entries = (
+        with_direction(sources.read("gate_events"), sources)
+        .where(is_entry())
+        .groupBy("person_id", F.expr("date(moment) AS dt"))
+        .agg(F.min("moment").alias("first_entry"))
     )
-    days = (
-        sightings.dropna(subset=["employee_id", "dt"])
-        .groupBy("employee_id", "dt")
-        .agg(F.min("moment").alias("first_entry"), F.min("assign_time").alias("first_assign"), F.bool_or("has_smartwatch").alias("wearer"))
+    badges = lookup(sources.read("badge_holders"), sources.read("employees"), "employee_id", salt=Salt("person_id"))
+    assignments = sources.read("watch_assignments")
+    sightings = stack(
+        lookup(entries, badges, "person_id", "inner").select(*EMPLOYEE_DAY, "first_entry", "has_smartwatch"),
+        assignments.selectExpr("employee_id", "date(assign_time) AS dt", "assign_time AS first_assign"),
     )
+    earliest = [F.min(name).alias(name) for name in ("first_entry", "first_assign")]
     finding = F.when(F.isnull("first_entry"), "no_entry").when(F.isnull("first_assign"), "no_watch").otherwise("both")
-    return days.where("wearer OR first_assign IS NOT NULL").withColumn("finding", finding).drop("wearer")
+    return (
+        sightings.dropna(subset=EMPLOYEE_DAY)
+        .groupBy(*EMPLOYEE_DAY)
+        .agg(*earliest, F.bool_or("has_smartwatch").alias("wearer"))
+        .where("wearer OR first_assign IS NOT NULL")
+        .select(*EMPLOYEE_DAY, "first_entry", "first_assign", finding.alias("finding"))
+    )

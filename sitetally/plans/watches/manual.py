@@ -54,8 +54,9 @@ def manual_daily(cells: DataFrame, run_date: date) -> DataFrame:
     a hot key on both sides.
     """
     needs, stock = (_counts(cells, layout, run_date) for layout in (NEED_SHEET, DEVICE_SHEET))
-    rows = stack([lookup(needs, stock, _SITE_DAY, "inner"), lookup(needs, stock.select(*_SITE_DAY).distinct(), _SITE_DAY, "left_anti")])
-    return conform(rows.fillna(0), MANUAL_DAILY.schema)
+    matched = lookup(needs, stock, _SITE_DAY, "inner")
+    unmatched = lookup(needs, stock.select(*_SITE_DAY).distinct(), _SITE_DAY, "left_anti")
+    return conform(stack(matched, unmatched).fillna(0), MANUAL_DAILY.schema)
 
 
 def refresh_manual_daily(sources: Sources, target: Folder, run_date: date) -> None:

@@ -6,7 +6,6 @@ A query whose job stores something runs that job against a scratch target and re
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitetally.plans.watches import activity, crosscheck, manual, reports
 from sitetally.runs import together
@@ -33,9 +32,7 @@ def watch_manual_daily_load(spark: SparkSession, source: str, run_date: date = R
 
 def dense_load_ids(spark: SparkSession, source: str) -> DataFrame:
     """The hand-outs numbered from 0 without gaps, newest day first, the same way on every run."""
-    keys = ("dt", "employee_id", "assign_time")
-    narrow = _handouts(spark, source).select(*keys, F.xxhash64("*").alias("other_columns"))
-    return activity.with_load_ids(narrow).select("row_id", *keys)
+    return activity.load_ids(Sources(spark, source).read("watch_assignments"))
 
 
 def watch_reading_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -47,19 +44,24 @@ def watch_reading_audit(spark: SparkSession, source: str) -> DataFrame:
 def watch_site_report(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Write every site's seven data sets and return yesterday's balance of devices."""
     sources, target = Sources(spark, source), scratch_folder(spark)
-    together(spark, lambda: activity.refresh_activity(sources, target), lambda: manual.refresh_manual_daily(sources, target, run_date))
+    together(
+        spark,
+        lambda: activity.refresh_activity(sources, target),
+        lambda: manual.refresh_manual_daily(sources, target, run_date),
+    )
     return read_report(reports.write_site_reports(target, run_date), "balance")
 
 
 def watch_report_base(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Watch activity and hand-kept counts stacked: what the watch reports start from."""
     sources = Sources(spark, source)
-    return reports.report_base(activity.read_activity(sources), manual.manual_daily(sources.read("sheet_cells"), run_date))
+    counts = manual.manual_daily(sources.read("sheet_cells"), run_date)
+    return reports.report_base(activity.read_activity(sources), counts)
 
 
 def unreturned_watches(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Per site, who has not returned the watch they got yesterday."""
-    return reports.unreturned(_handouts(spark, source), run_date)
+    return reports.unreturned(activity.handouts(Sources(spark, source).read("watch_assignments")), run_date)
 
 
 def watch_attendance_by_org(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -90,7 +92,3 @@ def low_activity_list(spark: SparkSession, source: str, run_date: date = RUN_DAT
 def watch_gate_crosscheck(spark: SparkSession, source: str) -> DataFrame:
     """Who came to work but took no watch, and who got a watch without passing a gate."""
     return crosscheck.gate_crosscheck(Sources(spark, source))
-
-
-def _handouts(spark: SparkSession, source: str) -> DataFrame:
-    return activity.handouts(Sources(spark, source).read("watch_assignments"))

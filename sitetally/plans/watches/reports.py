@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.numbers import whole_quotient
+from sitetally.functions.numbers import sums, whole_quotient
 from sitetally.functions.text import two_words_a_line
 from sitetally.functions.times import hours_minutes_seconds
 from sitetally.operators.joins import stack
@@ -24,10 +24,11 @@ TOTAL_LABEL = "TOTAL:"
 
 def report_base(activity: DataFrame, manual: DataFrame) -> DataFrame:
     """Both watch tables stacked. A column that a table lacks is null in its rows."""
-    from_activity = activity.selectExpr(
-        "'activity_assign' AS source_table", "dt", "project", "division AS org", "* EXCEPT (dt, project, division, total_pct)"
+    leading = ["'activity_assign' AS source_table", "dt", "project", "division AS org"]
+    both = stack(
+        activity.selectExpr(*leading, "* EXCEPT (dt, project, division, total_pct)"),
+        manual.withColumn("source_table", F.lit("manual_daily")),
     )
-    both = stack([from_activity, manual.withColumn("source_table", F.lit("manual_daily"))])
     return both.withColumn("not_returned", F.expr("int(source_table = 'activity_assign' AND return_time IS NULL)"))
 
 
@@ -45,12 +46,13 @@ def device_balance(base: DataFrame, run_date: date) -> DataFrame:
         F.count("assign_time").alias("issued"),
         F.greatest(F.sum("has_smartwatch") - F.count("assign_time"), F.lit(0)).alias("absent"),
     )
-    return figures.fillna(0).withColumn("unclaimed", F.expr("devices - not_returned - damaged - lost - issued - absent"))
+    return figures.fillna(0).selectExpr("*", "devices - not_returned - damaged - lost - issued - absent AS unclaimed")
 
 
 def unreturned(handouts: DataFrame, run_date: date) -> DataFrame:
     """Per site, the numbered list of people who still have yesterday's watch."""
-    people = _yesterday(handouts, run_date).where("return_time IS NULL").selectExpr("project", "full_name", "manager", "division AS org")
+    still_out = _yesterday(handouts, run_date).where("return_time IS NULL")
+    people = still_out.selectExpr("project", "full_name", "manager", "division AS org")
     order = [F.asc_nulls_last(name) for name in ("full_name", "manager", "org")]
     listed = number_rows(people.distinct(), "list_position", order, within=["project"])
     return listed.selectExpr("project", "int(list_position) AS list_position", "full_name", "manager", "org")
@@ -71,9 +73,12 @@ def attendance_by_org(base: DataFrame, run_date: date) -> DataFrame:
         .where("issued != 0 OR expected != 0")
         .withColumn("missing", F.expr("expected - issued"))
     )
-    sums = [F.sum(name).alias(name) for name in ("issued", "expected", "missing", "issued_times", "issued_people")]
-    totalled = companies.groupingSets([["project", "org"], ["project"]], "project", "org").agg((F.grouping("org") == 1).alias("is_total"), *sums)
-    return totalled.fillna({"org": TOTAL_LABEL})
+    figures = sums("issued", "expected", "missing", "issued_times", "issued_people")
+    return (
+        companies.groupingSets([["project", "org"], ["project"]], "project", "org")
+        .agg((F.grouping("org") == 1).alias("is_total"), *figures)
+        .fillna({"org": TOTAL_LABEL})
+    )
 
 
 def plan_fact_daily(base: DataFrame, run_date: date) -> DataFrame:
@@ -90,13 +95,16 @@ def work_share_trend(activity: DataFrame, run_date: date) -> DataFrame:
     """
     month_start = run_date.replace(day=1)
     previous_start = (month_start - timedelta(days=1)).replace(day=1)
-    worked = _between(activity, previous_start, run_date).where("work_pct > 0").dropna(subset=["division", "employee_id"])
-    person_days = worked.groupBy("project", F.col("division").alias("org"), "dt", "employee_id").agg(
-        F.expr("CAST(CAST(sum(work_pct) AS decimal(14,0)) / CAST(count(*) AS decimal(23,0)) AS decimal(27,24)) AS share")
-    )
     # Shares like a third are carried to 24 decimals. Rounding their sum to 14 makes three thirds
     # one again, so that a mean of exactly x.5 is rounded as the tie that it is.
+    share = F.sum("work_pct").cast("decimal(14,0)") / F.count("*").cast("decimal(23,0)")
     mean = whole_quotient(F.sum("share").cast("decimal(27,14)"), F.count("*")).cast("int")
+    person_days = (
+        _between(activity, previous_start, run_date)
+        .where("work_pct > 0 AND division IS NOT NULL AND employee_id IS NOT NULL")
+        .groupBy("project", F.col("division").alias("org"), "dt", "employee_id")
+        .agg(share.cast("decimal(27,24)").alias("share"))
+    )
     in_month = F.col("dt") >= month_start
     current = person_days.where(in_month).groupBy("project", "org", "dt").agg(mean.alias("current_pct"))
     previous = person_days.where(~in_month).groupBy("project", "org").agg(mean.alias("previous_pct"))
@@ -105,28 +113,26 @@ def work_share_trend(activity: DataFrame, run_date: date) -> DataFrame:
 
 def low_activity_counts(activity: DataFrame, run_date: date) -> DataFrame:
     """The number of shifts with low activity, per site and day of the current month."""
-    return _this_month(activity, run_date).where(is_low_activity()).groupBy("project", "dt").agg(F.count("*").alias("low_count"))
+    low = _this_month(activity, run_date).where(is_low_activity())
+    return low.groupBy("project", "dt").agg(F.count("*").alias("low_count"))
 
 
 def low_activity_list(activity: DataFrame, run_date: date) -> DataFrame:
     """Yesterday's people with low activity, set for print."""
-    return (
-        _yesterday(activity, run_date)
-        .where(is_low_activity() & F.isnotnull("full_name"))
-        .select(
-            "project",
-            "dt",
-            two_words_a_line("full_name").alias("name_text"),
-            F.col("division").alias("org"),
-            "manager",
-            two_words_a_line("profession").alias("profession_text"),
-            "shift",
-            *(hours_minutes_seconds(F.col(f"{counter}_s")).alias(f"{counter}_time") for counter in ("work", "move", "break")),
-            "work_pct",
-            "move_pct",
-            "break_pct",
-            F.expr("work_pct + move_pct + break_pct AS sum_pct"),
-        )
+    low = _yesterday(activity, run_date).where(is_low_activity() & F.isnotnull("full_name"))
+    return low.select(
+        "project",
+        "dt",
+        two_words_a_line("full_name").alias("name_text"),
+        F.col("division").alias("org"),
+        "manager",
+        two_words_a_line("profession").alias("profession_text"),
+        "shift",
+        *(hours_minutes_seconds(F.col(f"{kind}_s")).alias(f"{kind}_time") for kind in ("work", "move", "break")),
+        "work_pct",
+        "move_pct",
+        "break_pct",
+        F.expr("work_pct + move_pct + break_pct AS sum_pct"),
     )
 
 

@@ -17,7 +17,12 @@ from sitetally.sources.raw import Sources
 
 
 def run_morning(
-    sources: Sources, target: Folder, scope: Scope, gate_run_date: date, watch_run_date: date, options: RunOptions | None = None
+    sources: Sources,
+    target: Folder,
+    scope: Scope,
+    gate_run_date: date,
+    watch_run_date: date,
+    options: RunOptions | None = None,
 ) -> DataFrame:
     """Run all seven steps and return the run record.
 
@@ -66,4 +71,5 @@ def run_morning(
 def _step(work: Callable[[], DataFrame], *loads: Callable[[], DataFrame]) -> Step:
     """The step named after `work`: a report if it waits for `loads`, else a load."""
     stage = "report" if loads else "load"
-    return Step(work.__name__, lambda: {"stage": stage, "stored_rows": work().count()}, tuple(load.__name__ for load in loads))
+    needs = tuple(load.__name__ for load in loads)
+    return Step(work.__name__, lambda: {"stage": stage, "stored_rows": work().count()}, needs)

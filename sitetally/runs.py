@@ -45,7 +45,9 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in [_submit(pool, spark, action) for action in actions]]
 
 
-def run_steps(target: Folder, job: str, steps: Sequence[Step], figures: str, options: RunOptions | None = None) -> DataFrame:
+def run_steps(
+    target: Folder, job: str, steps: Sequence[Step], figures: str, options: RunOptions | None = None
+) -> DataFrame:
     """Run each step as soon as the earlier steps that it needs have succeeded.
 
     The run record, one row per step, is written to `runs/JOB/RUN_ID` below `target` and returned;
@@ -62,8 +64,9 @@ def run_steps(target: Folder, job: str, steps: Sequence[Step], figures: str, opt
 
     record = f"record-{sum(name.startswith('record-') for name in journal.names()) + 1}.json"
     journal.write_text(record, "".join(json.dumps(outcome) + "\n" for outcome in outcomes))
-    if failures := [f"{outcome['step']}: {outcome['error']}" for outcome in outcomes if outcome["status"] == "failed"]:
-        raise RunFailed(f"{job} run {options.run_id} failed\n" + "\n".join(failures))
+    failures = [f"{outcome['step']}: {outcome['error']}" for outcome in outcomes if outcome["status"] == "failed"]
+    if failures:
+        raise RunFailed("\n".join([f"{job} run {options.run_id} failed", *failures]))
     schema = f"step string, status string, attempts int, {figures}"
     return target.spark.read.schema(schema).json((journal / record).path)
 
@@ -74,7 +77,7 @@ def _run_step(step: Step, needed: Sequence[Future], finished: Folder, options: R
     receipt = f"{step.name}.json"
     if (finished / receipt).exists():
         return json.loads(finished.read_text(receipt))
-    outcome = _attempt(step, options)
+    outcome = {"step": step.name, **_attempt(step, options)}
     if outcome["status"] == "done":
         finished.write_text(receipt, json.dumps(outcome))
     return outcome
@@ -84,11 +87,11 @@ def _attempt(step: Step, options: RunOptions) -> dict:
     attempts = 1
     while True:
         try:
-            return {"step": step.name, "status": "done", "attempts": attempts, **(step.action() or {})}
+            return {"status": "done", "attempts": attempts, **(step.action() or {})}
         except Exception as error:
             log.warning("attempt %d of step %s failed", attempts, step.name, exc_info=True)
             if attempts > options.retries:
-                return {"step": step.name, "status": "failed", "attempts": attempts, "error": f"{type(error).__name__}: {error}"}
+                return {"status": "failed", "attempts": attempts, "error": f"{type(error).__name__}: {error}"}
         time.sleep(options.retry_delay_s)
         attempts += 1
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.sinks.folders import Folder
-from sitetally.sinks.scratch import materialize
 from sitetally.sinks.tables import conform, no_rows
 from sitetally.sinks.versions import Versions, new_data_name
 
@@ -58,6 +57,10 @@ class IncrementalTable:
     def partitions(self, target: Folder) -> list[str]:
         return sorted(self._manifest(target)["pieces"])
 
+    def last_written(self, target: Folder) -> list[str]:
+        """The partitions that the latest change put rows into."""
+        return self._manifest(target)["written"]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` would fall into."""
         return sorted(row[0] for row in rows.selectExpr(self.partition).distinct().collect())
@@ -94,18 +97,21 @@ class IncrementalTable:
         folder = target / self.name / name
         rows = conform(change(self._load(target, before, partitions)), self.schema)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part").write.parquet(folder.path, partitionBy="part")
-
-        pieces = {partition: names for partition, names in before["pieces"].items() if partition not in partitions}
-        for child in folder.names():
-            if child.startswith("part="):
-                partition = child.removeprefix("part=")
-                pieces[partition] = [*pieces.get(partition, []), name]
-        batches = before["batches"] | ({batch.feed: batch.number} if batch else {})
-        Versions(target / self.name).publish({"schema": self.schema, "pieces": pieces, "batches": batches}, before)
+        placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(folder.path)
+
+        written = [child.removeprefix("part=") for child in folder.names() if child.startswith("part=")]
+        kept = {partition: names for partition, names in before["pieces"].items() if partition not in partitions}
+        after = {
+            "schema": self.schema,
+            "pieces": kept | {partition: [*kept.get(partition, []), name] for partition in written},
+            "written": written,
+            "batches": before["batches"] | ({batch.feed: batch.number} if batch else {}),
+        }
+        Versions(target / self.name).publish(after, before)
 
     def _manifest(self, target: Folder) -> dict:
-        return Versions(target / self.name).latest() or {"version": -1, "pieces": {}, "batches": {}}
+        return Versions(target / self.name).latest() or {"version": -1, "pieces": {}, "written": [], "batches": {}}
 
     def _load(self, target: Folder, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
         paths = [

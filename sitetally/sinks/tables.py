@@ -33,10 +33,15 @@ class RowCountMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """The definition of a fully refreshed table, stored as `name` below a target folder."""
+    """The definition of a fully refreshed table, stored as `name` below a target folder.
+
+    Each file is sorted by `sort_by`, the column that readers filter on, so that Parquet's
+    statistics let them skip the rest.
+    """
 
     name: str
     schema: str
+    sort_by: str | None = None
     file_format: str = "parquet"
 
     def create_if_missing(self, target: Folder) -> None:
@@ -50,7 +55,10 @@ class Table:
         With `source_rows`, the written files are counted before they are published: both counts
         are recorded in the manifest, and if they differ the old content stays.
         """
-        rows = conform(rows, self.schema).withColumn(ROW_ID, F.monotonically_increasing_id())
+        rows = conform(rows, self.schema)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
+        rows = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
         self.create_if_missing(target)
         manifest = {"schema": self.schema, "data": new_data_name()}
         rows.write.save((target / self.name / manifest["data"]).path, self.file_format, **self._options)
@@ -91,7 +99,11 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The columns of `schema`, in its order. Types are checked, never coerced."""
     wanted = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     found = dict(rows.dtypes)
-    faults = [f"{name} is {found.get(name, 'missing')}, not {kind}" for name, kind in wanted.items() if found.get(name) != kind]
+    faults = [
+        f"{name} is {found.get(name, 'missing')}, not {kind}"
+        for name, kind in wanted.items()
+        if found.get(name) != kind
+    ]
     if faults:
         raise SchemaMismatch("; ".join(faults))
     return rows if list(found) == list(wanted) else rows.select(*wanted)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from sitetally.sinks.folders import Folder
@@ -37,23 +37,30 @@ class Database:
     def configured(cls, spark: SparkSession, name: str) -> "Database":
         """The connection set in `spark.sitetally.jdbc.NAME.url`, `.user`, `.password` and so on."""
         prefix = f"{SETTINGS_PREFIX}.{name}."
-        options = {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+        settings = spark.conf.getAll
+        options = {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}
         if "url" not in options:
             raise KeyError(f"{prefix}url is not set")
         return cls(spark, {"fetchsize": "10000"} | options)
 
     def read(self, query: str, schema: str, slices: Slices) -> DataFrame:
         """The query's result with the names and types of `schema`, whatever case the database reports."""
-        bounds = {"partitionColumn": slices.column, "lowerBound": str(slices.low), "upperBound": str(slices.high), "numPartitions": slices.count}
+        rows = self._reader(query).load(
+            customSchema=schema,
+            partitionColumn=slices.column,
+            lowerBound=str(slices.low),
+            upperBound=str(slices.high),
+            numPartitions=slices.count,
+        )
         names = StructType.fromDDL(schema).names
-        return self._load(query, customSchema=schema, **bounds).select(*names).toDF(*names)
+        return rows.select(*names).toDF(*names)
 
     def count(self, query: str) -> int:
         """The number of rows in the query's result, counted by the database itself."""
-        return int(self._load(f"SELECT COUNT(*) AS source_rows FROM ({query}) counted").first()[0])
+        return int(self._reader(f"SELECT COUNT(*) AS source_rows FROM ({query}) counted").load().first()[0])
 
-    def _load(self, query: str, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**{**self.options, **options}).option("dbtable", f"({query}) extracted").load()
+    def _reader(self, query: str) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self.options).option("dbtable", f"({query}) extracted")
 
 
 def extract(database: Database, query: str, slices: Slices, table: Table, target: Folder) -> None:

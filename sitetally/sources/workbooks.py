@@ -16,12 +16,20 @@ from sitetally.sinks.tables import Table
 from sitetally.sources import xlsx
 from sitetally.sources.schemas import SCHEMAS
 
-CELLS = Table("sheet_cells", SCHEMAS["sheet_cells"])
+CELLS = Table("sheet_cells", SCHEMAS["sheet_cells"], sort_by="sheet")
 UNREADABLE = Table("unreadable_workbooks", "workbook string, problem string")
 
 _DECODED = pa.schema(
-    [("workbook", pa.string()), ("sheet", pa.string()), ("row_no", pa.int32()), ("col_no", pa.int32()), ("cell_text", pa.string()), ("problem", pa.string())]
+    [
+        ("workbook", pa.string()),
+        ("sheet", pa.string()),
+        ("row_no", pa.int32()),
+        ("col_no", pa.int32()),
+        ("cell_text", pa.string()),
+        ("problem", pa.string()),
+    ]
 )
+_FILE_NAMES = "*.[xX][lL][sS][xXmM]"
 _CELLS_PER_BATCH = 10_000
 
 # The decoder travels with the task, so executors do not need this package installed.
@@ -36,7 +44,7 @@ def decode_workbooks(folder: Folder) -> DataFrame:
     """
     system, path = folder.hadoop()
     root = system.makeQualified(path).toString().rstrip("/") + "/"
-    files = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xXmM]")
+    files = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_FILE_NAMES)
     named = files.select(F.substr("path", F.lit(len(root) + 1)).alias("workbook"), "content")
     return named.mapInArrow(_decode_files, f"{CELLS.schema}, problem string")
 

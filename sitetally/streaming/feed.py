@@ -19,7 +19,9 @@ class Pace:
     files_per_batch: int | None = None
 
 
-def start_feed(stream: DataFrame, target: Folder, name: str, apply: Callable[[DataFrame, Batch], None], pace: Pace) -> StreamingQuery:
+def start_feed(
+    stream: DataFrame, target: Folder, name: str, apply: Callable[[DataFrame, Batch], None], pace: Pace
+) -> StreamingQuery:
     """Start or resume the stream whose progress is kept in `checkpoints/NAME` below `target`.
 
     After a stop Spark repeats the last micro-batch under the same number, which lets the tables
@@ -33,4 +35,5 @@ def start_feed(stream: DataFrame, target: Folder, name: str, apply: Callable[[Da
             apply(rows, Batch(f"{name} {checkpoint_id}", number))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=(target / "checkpoints" / name).path)
+    checkpoint = target / "checkpoints" / name
+    return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint.path)

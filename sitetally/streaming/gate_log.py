@@ -47,6 +47,7 @@ def _unseen(events: DataFrame, table: IncrementalTable, target: Folder) -> DataF
     """
     if not table.partitions(target):
         return events.distinct()
-    weeks, lowest, highest = events.agg(F.collect_set(F.expr(table.partition)), F.min("event_id"), F.max("event_id")).first()
+    extent = events.agg(F.collect_set(F.expr(table.partition)), F.min("event_id"), F.max("event_id"))
+    weeks, lowest, highest = extent.first()
     stored = table.read(target, weeks).where(F.col("event_id").between(lowest, highest))
     return events.distinct().join(stored, "event_id", "left_anti")

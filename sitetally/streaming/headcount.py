@@ -4,32 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitetally.plans.gates.extract import Scope, is_entry, passes, people, site_of_path, with_people
+from sitetally.functions.numbers import sums
+from sitetally.operators.joins import lookup
+from sitetally.plans.gates.extract import Scope, is_entry, passes, people, site_of_path
 from sitetally.plans.gates.shifts import shift_columns
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
+from sitetally.sinks.scratch import materialize
 from sitetally.sources.raw import Sources
 from sitetally.streaming.feed import Pace, start_feed
 
-_KEY = "site string, shift_date date, shift string"
-
 # Distinct counts cannot be added up, so the entries are kept and the touched weeks counted again.
-ENTRIES = IncrementalTable("live_entries", f"{_KEY}, person_id bigint, event_id bigint", by_week("shift_date"))
-HEADCOUNT = IncrementalTable("live_headcount", f"{_KEY}, entry_count bigint, headcount bigint", by_week("shift_date"))
+ENTRIES = IncrementalTable(
+    "live_entries",
+    "shift_date date, shift string, person_id bigint, event_id bigint",
+    by_week("shift_date"),
+)
+
+HEADCOUNT = IncrementalTable(
+    "live_headcount",
+    "site string, shift_date date, shift string, entry_count bigint, headcount bigint",
+    by_week("shift_date"),
+)
 
 
 def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace()) -> StreamingQuery:
-    sites = people(sources, scope).select("person_id", site_of_path().alias("site"))
+    """People and their sites are read once, when the stream starts."""
+    sites = materialize(people(sources, scope).select("person_id", site_of_path()))
 
     def apply(events: DataFrame, batch: Batch) -> None:
         entries = passes(events, sources, scope).where(is_entry()).withColumns(shift_columns())
-        weeks = ENTRIES.partitions_of(entries)
-        ENTRIES.append(target, with_people(entries, sites), batch)
-        counts = (
-            ENTRIES.read(target, weeks)
-            .groupBy("site", "shift_date", "shift")
-            .agg(F.count_distinct("event_id").alias("entry_count"), F.count_distinct("person_id").alias("headcount"))
-        )
-        HEADCOUNT.rewrite(target, weeks, lambda _: counts, batch)
+        ENTRIES.append(target, entries, batch)
+        weeks = ENTRIES.last_written(target)
+        HEADCOUNT.rewrite(target, weeks, lambda _: _counted(ENTRIES.read(target, weeks), sites), batch)
 
     return start_feed(sources.stream("gate_events", pace.files_per_batch), target, HEADCOUNT.name, apply, pace)
+
+
+def _counted(entries: DataFrame, sites: DataFrame) -> DataFrame:
+    visits = entries.groupBy("person_id", "shift_date", "shift").agg(F.count_distinct("event_id").alias("entry_count"))
+    return (
+        lookup(visits, sites, "person_id", "inner")
+        .groupBy("site", "shift_date", "shift")
+        .agg(*sums("entry_count"), F.count("*").alias("headcount"))
+    )

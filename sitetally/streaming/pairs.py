@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Scope, people
-from sitetally.plans.gates.presence import pairable_passes
+from sitetally.plans.gates.extract import Gates, Scope, passes, people
+from sitetally.plans.gates.presence import GATES, by_name
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
 from sitetally.sinks.scratch import materialize
@@ -26,11 +26,12 @@ PAIRS = IncrementalTable(
 )
 
 
-def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace()) -> StreamingQuery:
-    known = people(sources, scope)
+def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace(), gates: Gates = GATES) -> StreamingQuery:
+    """People's names are read once, when the stream starts."""
+    names = materialize(people(sources, scope).select("person_id", "full_name"))
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        add_passes(pairable_passes(events, known, sources, scope), target, batch)
+        add_passes(by_name(passes(events, sources, scope, gates), names), target, batch)
 
     return start_feed(sources.stream("gate_events", pace.files_per_batch), target, PAIRS.name, apply, pace)
 
@@ -38,11 +39,15 @@ def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace()) -
 def add_passes(named_passes: DataFrame, target: Folder, batch: Batch) -> None:
     """Bring PAIRS up to date with more passes, which may be late or already known."""
     new = materialize(named_passes.select("full_name", "event_id", "moment", "is_entry"))
+
+    def pair_again(stored: DataFrame) -> DataFrame:
+        return pair_events(_events_of(stored).unionByName(new).distinct(), "full_name")
+
     if weeks := PAIRS.partitions_of(new.selectExpr("moment AS closed_at")):
         reopened = [partition for partition in PAIRS.partitions(target) if partition >= weeks[0]]
-        PAIRS.rewrite(target, reopened, lambda stored: pair_events(_events_of(stored).unionByName(new).distinct(), "full_name"), batch)
+        PAIRS.rewrite(target, reopened, pair_again, batch)
 
 
 def _events_of(pairs: DataFrame) -> DataFrame:
-    sides = "stack(2, first_event_id, entry_time, true, exit_event_id, exit_time, false) AS (event_id, moment, is_entry)"
-    return pairs.selectExpr("full_name", sides).where("moment IS NOT NULL")
+    sides = "stack(2, first_event_id, entry_time, true, exit_event_id, exit_time, false)"
+    return pairs.selectExpr("full_name", f"{sides} AS (event_id, moment, is_entry)").where("moment IS NOT NULL")

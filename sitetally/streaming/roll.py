@@ -23,8 +23,11 @@ def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQue
     def apply(events: DataFrame, batch: Batch) -> None:
         # A pass from a clock that runs ahead would stay the badge's latest for years.
         timely = events.withColumn("utc_time", utc_time()).where("person_id IS NOT NULL AND utc_time <= loaded_at")
-        named = resolve_names(with_direction(timely, sources), sources.names(), {"territory_id": "territory_name"})
-        sightings = named.withColumnsRenamed({"event_id": "last_event_id", "moment": "last_moment"}).withColumn("is_inside", is_entry())
+        sightings = (
+            resolve_names(with_direction(timely, sources), sources.names(), {"territory_id": "territory_name"})
+            .withColumnsRenamed({"event_id": "last_event_id", "moment": "last_moment"})
+            .withColumn("is_inside", is_entry())
+        )
         ROLL.merge(target, sightings, _latest, batch)
 
     return start_feed(sources.stream("gate_events", pace.files_per_batch), target, ROLL.name, apply, pace)

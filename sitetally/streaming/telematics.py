@@ -1,11 +1,11 @@
 """Loading telematics workbooks as they land, and keeping each vehicle's totals current."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sitetally.functions.numbers import rounded, unrounded_sum
-from sitetally.operators.joins import lookup
+from sitetally.functions.numbers import rounded, sums, unrounded_sums
+from sitetally.operators.joins import Salt, lookup
 from sitetally.operators.sheets import read_sheet
 from sitetally.plans.fleet.analysis import of_named_vehicles
 from sitetally.plans.fleet.layouts import TELEMATICS
@@ -36,13 +36,10 @@ def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQue
         rows = read_sheet(cells, TELEMATICS)
         if READINGS.partitions(target):
             loaded = READINGS.read(target, READINGS.partitions_of(cells)).select("workbook").distinct()
-            rows = lookup(rows, loaded, "workbook", "left_anti")
+            rows = lookup(rows, loaded, "workbook", "left_anti", salt=Salt("row_no", keys_in=cells))
         rows = materialize(rows)
-        increments = of_named_vehicles(rows).groupBy("vehicle").agg(
-            F.count_distinct("workbook").alias("workbooks"), F.count("*").alias("reading_rows"), *_sums()
-        )
         # Totals first: once the rows are stored, a repeat of this batch takes its workbooks for old ones.
-        TOTALS.merge(target, increments, _added_up, batch)
+        TOTALS.merge(target, _per_vehicle(rows), _added_up, batch)
         READINGS.append(target, rows, batch)
 
     stream = sources.stream("sheet_cells", pace.files_per_batch).where(F.col("sheet") == TELEMATICS.sheet)
@@ -53,9 +50,10 @@ def vehicle_totals(target: Folder) -> DataFrame:
     return TOTALS.read(target).withColumns({name: rounded(F.col(name)) for name in _MEASURES})
 
 
-def _sums() -> list[Column]:
-    return [unrounded_sum(name).alias(name) for name in _MEASURES]
+def _per_vehicle(rows: DataFrame) -> DataFrame:
+    counts = F.count_distinct("workbook").alias("workbooks"), F.count("*").alias("reading_rows")
+    return of_named_vehicles(rows).groupBy("vehicle").agg(*counts, *unrounded_sums(*_MEASURES))
 
 
 def _added_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("vehicle").agg(F.sum("workbooks").alias("workbooks"), F.sum("reading_rows").alias("reading_rows"), *_sums())
+    return totals.groupBy("vehicle").agg(*sums("workbooks", "reading_rows"), *unrounded_sums(*_MEASURES))

@@ -11,7 +11,9 @@ from sitetally.sources.raw import Sources
 from sitetally.streaming.feed import Pace, start_feed
 
 # The highest counters so far, also of days whose hand-out has not arrived yet.
-COUNTERS = IncrementalTable("live_watch_counters", "employee_id bigint, dt date, break_s bigint, move_s bigint, work_s bigint", by_week("dt"))
+COUNTERS = IncrementalTable(
+    "live_watch_counters", "employee_id bigint, dt date, break_s bigint, move_s bigint, work_s bigint", by_week("dt")
+)
 
 ACTIVITY = IncrementalTable(
     "live_watch_activity",
@@ -37,7 +39,7 @@ def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQue
 
         ACTIVITY.rewrite(target, weeks, rematch, batch)
 
-    return start_feed(stack([handouts, readings]), target, ACTIVITY.name, apply, pace)
+    return start_feed(stack(handouts, readings), target, ACTIVITY.name, apply, pace)
 
 
 def _handouts(rows: DataFrame) -> DataFrame:

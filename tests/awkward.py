@@ -5,7 +5,7 @@ limits of every rule meet each other often.
 """
 
 import random
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from sitetally.operators.sheets import Layout
 from sitetally.plans.fleet.layouts import LAYOUTS
@@ -21,11 +21,13 @@ DICTIONARY = [
     (20, "measure", "kg", None), (21, "measure", None, None),
     (25, "period", "2025 г.", None), (26, "period", "2025", None), (27, "period", "2024 г. г.", None),
     (31, "month", "Январь", None), (32, "month", "Февраль", None), (35, "month", "Май", None),
-    (36, "month", "Июнь", None), (37, "month", "Июнь", None), (42, "month", "Декабрь", None), (43, "month", "Год", None),
+    (36, "month", "Июнь", None), (37, "month", "Июнь", None), (42, "month", "Декабрь", None),
+    (43, "month", "Год", None),
     (ENTRY, "transaction_type", "Normal entry by key", None), (EXIT, "transaction_type", "Normal exit by key", None),
     (52, "transaction_type", "Normal entry by key", None), (53, "transaction_type", "Key refused", None),
     (HOME, "system", "home", None), (ABROAD, "system", "abroad", None),
-    (60, "territory_type", "Perimeter", None), (PERIMETER_GATE, "territory", "Gate", 60), (63, "territory", "Hall", 999),
+    (60, "territory_type", "Perimeter", None),
+    (PERIMETER_GATE, "territory", "Gate", 60), (63, "territory", "Hall", 999),
     (70, "staff_group", "Workers", None), (71, "staff_group", "", None), (72, "staff_group", "Clerks", None),
     (80, "profession", "senior welder", 70), (81, "profession", "senior welder", 72), (82, "profession", "welder", 71),
     (83, "profession", "Cook", 72), (84, "profession", "токарь", None), (85, "profession", "токарь", 72),
@@ -33,7 +35,13 @@ DICTIONARY = [
 ]
 
 _LINE_RULES = [
-    {"label": "1_g_1.1_North", "contractor": "Acme", "site": "North", "objects": ["Block", None], "object_null_ok": True},
+    {
+        "label": "1_g_1.1_North",
+        "contractor": "Acme",
+        "site": "North",
+        "objects": ["Block", None],
+        "object_null_ok": True,
+    },
     {"label": "2_g_8.1_North", "contractor": "Acme", "site": "North", "objects": ["Block"]},
     {"label": "3_g_8.10_Any_more", "site": "South", "divisions": ["a", ""], "division_null_ok": True},
     {"label": "4_g_2_Acme", "contractor": "Acme", "division_not": "a", "plan_types": ["Materials"]},
@@ -42,9 +50,15 @@ _LINE_RULES = [
 ]
 
 _OTHER_RULES = [
-    ("staff", "Seniors", ["senior", "  boss"]), ("staff", "Trades", ["weld", "токар", ".", None]), ("staff", "Void", None),
-    ("company", "outstaff", ["hire"]), ("company", "other", ["mixed"]), ("company", "own", ["строй", "own"]),
-    ("audience", "all", ["One", "Two"]), ("audience", "all", ["One"]), ("audience", "two", ["Two"]),
+    ("staff", "Seniors", ["senior", "  boss"]),
+    ("staff", "Trades", ["weld", "токар", ".", None]),
+    ("staff", "Void", None),
+    ("company", "outstaff", ["hire"]),
+    ("company", "other", ["mixed"]),
+    ("company", "own", ["строй", "own"]),
+    ("audience", "all", ["One", "Two"]),
+    ("audience", "all", ["One"]),
+    ("audience", "two", ["Two"]),
     ("audience", "nobody", None),
 ]
 
@@ -60,11 +74,19 @@ _CLOCKS = [
 ]
 
 _NUMBERS = ["0", "1", " 12 ", "-2.5", "2.999", "1.2E+02", "0.011", "7", "nan", "", "1 234,50", "-", None]
+_WORDS = ["a", "a ", "b", "007", " ", None]
 
 _CELL_TEXTS = {
     "dt": ["2026-01-14", " 2026-01-14 08:00:00", "2026-01-01", "2025-01-14", "2026-01-15", "2026-02-30", "x", None],
     "project": ["P", "P", "Q", "P ", None],
-    "finished_text": [" 09.03.2025 02:30:00", "01.01.70 00:00", "2025-01-01T01:00:00+07:00", "31.11.25 10:00", "-", None],
+    "finished_text": [
+        " 09.03.2025 02:30:00",
+        "01.01.70 00:00",
+        "2025-01-01T01:00:00+07:00",
+        "31.11.25 10:00",
+        "-",
+        None,
+    ],
 }
 
 
@@ -109,7 +131,10 @@ def _procurement(draw: random.Random) -> dict[str, list]:
         nomenclature=["1", "11", None],
         reserve_document=["IO", "IO1", "io", "IO2", "IO3", "IO4", None],
     )
-    measures = {"quantity": [0.0, 0.5, -0.5, 0.003, 2.5, float("nan"), None], "cost": [0.0, 0.5, 1500.0, -1500.0, 2.5e6, float("nan"), None]}
+    measures = {
+        "quantity": [0.0, 0.5, -0.5, 0.003, 2.5, float("nan"), None],
+        "cost": [0.0, 0.5, 1500.0, -1500.0, 2.5e6, float("nan"), None],
+    }
 
     def lines(count: int, **more: list) -> list[dict]:
         picked = [row | draw.choice(kinds) for row in _rows(draw, count, "line_id", **measures, **more)]
@@ -118,14 +143,23 @@ def _procurement(draw: random.Random) -> dict[str, list]:
     years = [2025, 2025, 2025, 2024, None]
     flags = ["Да", "Нет", "", None]
     return {
-        "enlarged_plan_lines": [line for line in lines(150, period_id=[25, 26, 27, None]) if line["organization_id"] != 2],
+        "enlarged_plan_lines": [
+            line for line in lines(150, period_id=[25, 26, 27, None]) if line["organization_id"] != 2
+        ],
         "order_plan_lines": lines(120, report_period_year=years, previous_period_fact_exists=flags, planned=[1, None]),
         "order_fact_lines": lines(300, provision_year=years),
     }
 
 
 def _gates(draw: random.Random) -> dict[str, list]:
-    days = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 3, 9), date(2025, 12, 30), date(2025, 12, 31), date(2026, 1, 1)]
+    days = [
+        date(2024, 12, 31),
+        date(2025, 1, 1),
+        date(2025, 3, 9),
+        date(2025, 12, 30),
+        date(2025, 12, 31),
+        date(2026, 1, 1),
+    ]
     events = _rows(
         draw, 4000, "event_id",
         moment=[datetime.combine(day, clock) for day in days for clock in _CLOCKS] + [None],
@@ -155,7 +189,14 @@ def _gates(draw: random.Random) -> dict[str, list]:
 
 
 def _watches(draw: random.Random) -> dict[str, list]:
-    days = [date(2025, 1, 14), date(2025, 12, 1), date(2025, 12, 31), date(2026, 1, 1), date(2026, 1, 14), date(2026, 1, 15)]
+    days = [
+        date(2025, 1, 14),
+        date(2025, 12, 1),
+        date(2025, 12, 31),
+        date(2026, 1, 1),
+        date(2026, 1, 14),
+        date(2026, 1, 15),
+    ]
     moments = [datetime.combine(day, clock) for day in days for clock in (time(0), time(23, 59, 59))] + [None]
     employees = [*range(14), None]
     assignments = _rows(
@@ -203,14 +244,18 @@ def _sheet(draw: random.Random, workbook: str, layout: Layout) -> list[tuple]:
     placed = {field.place: field for field in layout.fields if isinstance(field.place, int)}
     named = [field for field in layout.fields if isinstance(field.place, str)]
     named = draw.choice([named, named, named + named[-1:], draw.sample(named, len(named))[1:]])
-    columns = placed | dict(zip(draw.sample([column for column in range(26) if column not in placed], len(named)), named))
-    header = {column: draw.choice(["", "Other", None]) if column in placed else field.place for column, field in columns.items()}
+    free = [column for column in range(26) if column not in placed]
+    columns = placed | dict(zip(draw.sample(free, len(named)), named))
+    header = {
+        column: draw.choice(["", "Other", None]) if column in placed else field.place
+        for column, field in columns.items()
+    }
     rows = {layout.header_row: header}
     if layout.stamp:
         rows[layout.stamp[0]] = {layout.stamp[1]: draw.choice(["October", "", None]), 40: "preamble"}
     for row_no in range(layout.header_row + 1, layout.header_row + 13):
         rows[row_no] = {
-            column: draw.choice(_NUMBERS if field.numeric else _CELL_TEXTS.get(field.name, ["a", "a ", "b", "007", " ", None]))
+            column: draw.choice(_NUMBERS if field.numeric else _CELL_TEXTS.get(field.name, _WORDS))
             for column, field in columns.items()
         }
     return sheet(workbook, layout.sheet, rows | {50: {0: None}, 51: {28: "footer"}})

@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # A join that lost its keys must fail instead of pairing all rows.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with clock changes, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }

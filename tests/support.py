@@ -24,7 +24,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 def arrow_table(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
     """Rows may be tuples, or dictionaries whose missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
@@ -53,7 +54,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
-    return sorted(rows, key=lambda row: [(value is not None, round(value, 4) if isinstance(value, float) else value) for value in row])
+    return sorted(rows, key=_sort_key)
 
 
 def run_sql(sql: str, source: Path | str) -> pa.Table:
@@ -67,7 +68,8 @@ def run_sql(sql: str, source: Path | str) -> pa.Table:
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Doubles may differ in their last digits."""
     actual = result.toArrow()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
@@ -90,7 +92,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _sort_key(row: tuple) -> list[tuple]:
+    return [(value is not None, round(value, 4) if isinstance(value, float) else value) for value in row]
 
 
 def _close(got: object, wanted: object) -> bool:

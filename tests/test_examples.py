@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
-
 from sitetally.operators import sheets
 from sitetally.operators.rules import keyword_book
 from sitetally.operators.sheets import Layout, number, text
@@ -52,7 +50,11 @@ def test_the_mart_of_one_order(spark):
 
 
 def test_the_first_rule_with_a_keyword_in_the_title_wins(spark):
-    rules = frame(spark, [(2, "Line", ["foreman"]), (1, "Senior", ["senior", "c++"])], "rule_rank int, label string, keywords array<string>")
+    rules = frame(
+        spark,
+        [(2, "Line", ["foreman"]), (1, "Senior", ["senior", "c++"])],
+        "rule_rank int, label string, keywords array<string>",
+    )
     titles = frame(spark, [("Senior Foreman",), ("FOREMAN",), ("cc",), (None,)], "title string")
     labelled = keyword_book(rules, "title").classify(titles, "group")
     assert dict(rows_of(labelled)) == {"Senior Foreman": "Senior", "FOREMAN": "Line", "cc": None, None: None}
@@ -60,22 +62,34 @@ def test_the_first_rule_with_a_keyword_in_the_title_wins(spark):
 
 def test_a_sheet_with_moved_repeated_and_missing_headers(spark):
     layout = Layout("s", header_row=1, stamp=(0, 0), fields=(text("code", 0), number("second", "Sum", 2)))
-    good = sheet("good", "s", {0: ["May"], 1: {1: "Sum", 3: "Sum"}, 2: ["007", "1", "x", " 2.5 "], 3: [None], 5: {3: "n/a"}})
+    good = sheet(
+        "good", "s", {0: ["May"], 1: {1: "Sum", 3: "Sum"}, 2: ["007", "1", "x", " 2.5 "], 3: [None], 5: {3: "n/a"}}
+    )
     renamed = sheet("renamed", "s", {1: ["", "Sum", "sum"], 2: ["1", "2", "x"]})
     cells = frame(spark, good + renamed, SCHEMAS["sheet_cells"])
     inspected = sheets.inspect_sheets(cells, [layout])
 
     assert rows_of(sheets.read_sheet(cells, layout)) == [("good", 2, "007", 2.5, "May"), ("good", 5, None, None, "May")]
-    assert rows_of(inspected, "workbook", "missing_headers", "stamp_missing") == [("good", "", False), ("renamed", "Sum", True)]
+    findings = rows_of(inspected, "workbook", "missing_headers", "stamp_missing")
+    assert findings == [("good", "", False), ("renamed", "Sum", True)]
     assert rows_of(sheets.unreadable_numbers(cells, [layout], inspected)) == [("good", "s", 5, 3, "second", "n/a")]
     names = rows_of(sheets.header_names(cells, [layout]).where("workbook = 'good'"), "col_no", "header_name")
     assert names == list(enumerate(["Unnamed: 0", "Sum", "Unnamed: 2", "Sum.1"]))
 
 
 def test_an_evening_shift_ends_on_the_next_morning(spark):
-    passes = [(march(1, 17), "in"), (march(1, 20), "in"), (march(2, 9), "out"), (march(2, 16), "in"), (march(2, 12), "out"), (march(3, 10), "out")]
-    nobody = {name: F.lit(None).cast("string") for name in ("full_name", "outstaff", "position_name", "function_name", "path")}
-    days = shifts.shift_days(frame(spark, passes, "moment timestamp_ntz, direction string").withColumns(nobody))
+    passes = [
+        (march(1, 17), "in"),
+        (march(1, 20), "in"),
+        (march(2, 9), "out"),
+        (march(2, 16), "in"),
+        (march(2, 12), "out"),
+        (march(3, 10), "out"),
+    ]
+    attributes = "full_name string, outstaff string, position_name string, function_name string, path string"
+    nameless = frame(spark, [(1,)], f"person_id int, {attributes}")
+    own = frame(spark, passes, "moment timestamp_ntz, direction string").selectExpr("*", "1 AS person_id")
+    days = shifts.shift_days(own, nameless)
     # The mean of 13 and 20 hours is a tie, which goes to the even side.
     assert rows_of(days, "shift_date", "shift", "full_name", "error", "duration", "day_flag", "average_hour") == [
         (date(2025, 3, 1), "Evening", "Unknown", None, "13:00", "Not yesterday", 16),
@@ -97,17 +111,34 @@ def test_a_stay_is_cut_at_its_first_midnight_only(spark):
 
 
 def test_a_stay_covers_the_hour_it_starts_on_but_not_the_one_it_ends_on(spark):
-    stays = [(1, march(9, 1), march(9, 3)), (2, march(9, 1, 1), march(9, 2, 1)), (3, march(9, 5, 1), march(9, 6)), (4, march(1, 0), march(2, 0, 1))]
-    assert rows_of(analysis.hourly_occupancy(frame(spark, stays, STAYS))) == [("Unknown", march(9, 1), 1), ("Unknown", march(9, 2), 2)]
+    stays = [
+        (1, march(9, 1), march(9, 3)),
+        (2, march(9, 1, 1), march(9, 2, 1)),
+        (3, march(9, 5, 1), march(9, 6)),
+        (4, march(1, 0), march(2, 0, 1)),
+    ]
+    assert rows_of(analysis.hourly_occupancy(frame(spark, stays, STAYS))) == [
+        ("Unknown", march(9, 1), 1),
+        ("Unknown", march(9, 2), 2),
+    ]
 
 
 def test_counters_are_corrected_before_the_highest_is_chosen(spark):
-    shown = [("Break", "06:00:00"), ("Break", "06:10:00"), ("Work", "08:03:00"), ("Movements", "02:00:00"), ("Movements", "25:00:00")]
+    shown = [
+        ("Break", "06:00:00"),
+        ("Break", "06:10:00"),
+        ("Work", "08:03:00"),
+        ("Movements", "02:00:00"),
+        ("Movements", "25:00:00"),
+    ]
     readings = frame(spark, [(1, march(1, 7), *reading) for reading in shown], SCHEMAS["watch_readings"])
-    handouts = activity.handouts(frame(spark, [{"employee_id": 1, "assign_time": march(day, 6)} for day in (1, 2)], SCHEMAS["watch_assignments"]))
+    handouts = activity.handouts(
+        frame(spark, [{"employee_id": 1, "assign_time": march(day, 6)} for day in (1, 2)], SCHEMAS["watch_assignments"])
+    )
     counted = activity.with_activity(handouts, activity.daily_counters(activity.corrected_readings(readings)))
     # 37.5% rounds up and 12.5% down.
-    assert rows_of(counted, *activity.SECONDS, *activity.SHARES, "total_pct") == [(0,) * 7, (21600, 7200, 28800, 38, 12, 50, 100)]
+    assert rows_of(counted, *activity.SHARES, "total_pct") == [(0, 0, 0, 0), (38, 12, 50, 100)]
+    assert rows_of(counted, *activity.SECONDS) == [(0, 0, 0), (21600, 7200, 28800)]
 
 
 def test_a_mean_of_thirds_that_is_exactly_a_tie_rounds_to_even(spark):

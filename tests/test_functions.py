@@ -73,7 +73,7 @@ def test_short_label(check):
 
 
 def test_two_words_a_line(check):
-    cases = {"a": "a", " a  b ": "a b", "a b c": "a b\nc", "a b\tc d\ne": "a b\nc d\ne", "  ": "", None: ""}
+    cases = {"a": "a", " a  b ": "a b", "a b c": "a b\nc", "a\u00a0b\tc\u2003d\ne": "a b\nc d\ne", "  ": "", None: ""}
     check(text.two_words_a_line, "string", cases)
 
 

@@ -18,7 +18,10 @@ def test_chains_end_correctly_at_every_length_around_a_pass(spark, length):
     nodes = chain(100, length, 100) + chain(200, length, None) + chain(300, length, 7) + chain(400, 2, 401)
     traced = trace_chains(frame(spark, nodes, "node int, parent int, name string"))
     ending = [(top + depth, top, top == 100, depth) for top in (100, 200, 300) for depth in range(length)]
-    assert rows_of(traced, "node", "top", "rooted", "depth") == ending + [(400, None, False, None), (401, None, False, None)]
+    assert rows_of(traced, "node", "top", "rooted", "depth") == ending + [
+        (400, None, False, None),
+        (401, None, False, None),
+    ]
 
 
 def test_paths_leave_out_the_root_and_turn_null_below_a_nameless_unit(spark, tmp_path):
@@ -53,6 +56,10 @@ def test_a_deep_and_broken_forest(spark, tmp_path, name):
     units = [(0, 0, "Staff"), (1, 1, "Visitors"), *chain(1000, 140, 0), *chain(2000, 40, 2030), *chain(3000, 30, None)]
     for unit in range(2, 400):
         units.append((unit, draw.choice(units)[0], draw.choice(["a", "b/c", "Уволенные"] * 20 + [None])))
-    holders = [{"person_id": n, "org_id": draw.choice(units)[0], "employee_id": draw.choice([1, 2, 3, None])} for n in range(900)]
+    holders = [
+        {"person_id": n, "org_id": draw.choice(units)[0], "employee_id": draw.choice([1, 2, 3, None])}
+        for n in range(900)
+    ]
     employees = [{"employee_id": 1, "has_smartwatch": True}, {"employee_id": 2}]
-    assert_agrees_with_sql(spark, name, write_sources(tmp_path, org_units=units, badge_holders=holders, employees=employees))
+    source = write_sources(tmp_path, org_units=units, badge_holders=holders, employees=employees)
+    assert_agrees_with_sql(spark, name, source)

@@ -33,10 +33,10 @@ def broken(monkeypatch) -> set[Table]:
     """Tables in this set cannot be written."""
     tables: set[Table] = set()
 
-    def replace(table, *arguments, working=Table.replace):
+    def replace(table, *arguments, working=Table.replace, **options):
         if table in tables:
             raise OSError("made-up outage")
-        return working(table, *arguments)
+        return working(table, *arguments, **options)
 
     monkeypatch.setattr(Table, "replace", replace)
     return tables
@@ -73,9 +73,12 @@ def test_procurement_from_a_failed_night_to_the_weekly_reports(sources, target,
         assert_holds(read_report(weekly, name), name, sources)
 
     audiences = reports.write_audience_reports(sources, target, 2025)
-    assert set(rows_of(read_report(audiences, "unit_plan_fact_table"), "audience", "unit_group")) == {("all", "One"), ("all", "Two"), ("two", "Two")}
+    groups_seen = rows_of(read_report(audiences, "unit_plan_fact_table"), "audience", "unit_group")
+    assert set(groups_seen) == {("all", "One"), ("all", "Two"), ("two", "Two")}
     own = Path(report_files(audiences).path) / "reader=two"
-    assert {folder.name for folder in own.glob("dataset=*")} == {f"dataset={name}" for name in [*reports.DATASETS, "headline"]}
+    assert {folder.name for folder in own.glob("dataset=*")} == {
+        f"dataset={name}" for name in [*reports.DATASETS, "headline"]
+    }
     assert {json.loads(line)["audience"] for part in own.glob("*/part-*") for line in part.open()} == {"two"}
 
 
@@ -94,17 +97,28 @@ def test_a_failing_sheet_load_keeps_its_old_table_and_lets_the_others_through(sp
     assert_holds(trips.read(target), "trip_sheet_load", sources)
     assert_holds(fleet.QUARANTINE.read(target), "sheet_cast_rejects", sources)
     findings = ("workbook", "sheet", "missing_headers")
-    assert rows_of(fleet.INSPECTIONS.read(target), *findings) == rows_of(run_sql(statement("sheet_layout_check"), sources.path), *findings)
+    expected = run_sql(statement("sheet_layout_check"), sources.path)
+    assert rows_of(fleet.INSPECTIONS.read(target), *findings) == rows_of(expected, *findings)
 
 
 def test_a_failing_gate_load_does_not_block_the_watch_reports(sources, target, broken):
     broken.add(shifts.SHIFT_DAYS)
     with pytest.raises(RunFailed):
         run_morning(sources, target, Scope.of_year(2025), date(2026, 1, 1), date(2026, 1, 15), TONIGHT)
-    assert unfinished_steps(target, "workforce_morning") == {"shift_day_load": "failed", "shift_daily_report": "blocked"}
+    assert unfinished_steps(target, "workforce_morning") == {
+        "shift_day_load": "failed",
+        "shift_daily_report": "blocked",
+    }
     report = target / "reports/watches/2026-01-15"
     assert_holds(read_report(report, "balance"), "watch_site_report", sources)
-    for name in ("unreturned_watches", "watch_attendance_by_org", "watch_plan_fact_daily", "work_share_trend", "low_activity_daily_count", "low_activity_list"):
+    for name in (
+        "unreturned_watches",
+        "watch_attendance_by_org",
+        "watch_plan_fact_daily",
+        "work_share_trend",
+        "low_activity_daily_count",
+        "low_activity_list",
+    ):
         assert_holds(read_report(report, name), name, sources)
 
 
@@ -122,11 +136,19 @@ def test_merging_shift_days_goes_on_where_it_left_off(sources, target):
 def test_current_stock_takes_repeats_late_depots_corrections_and_a_long_backlog(spark, target):
     def upsert(*lines: tuple) -> list[tuple]:
         rows = [
-            {"workbook": f"fleet/{depot}/{day}/stock.xlsx", "row_no": ord(article), "warehouse": "w", "article": article, "closing_qty": qty}
+            {
+                "workbook": f"fleet/{depot}/{day}/stock.xlsx",
+                "row_no": ord(article),
+                "warehouse": "w",
+                "article": article,
+                "closing_qty": qty,
+            }
             for depot, day, article, qty in lines
         ]
         stock.upsert_exports(frame(spark, rows, layouts.STOCK.schema), target)
-        return rows_of(stock.CURRENT_STOCK.read(target), "depot", "article", "closing_qty", "first_export", "still_listed")
+        return rows_of(
+            stock.CURRENT_STOCK.read(target), "depot", "article", "closing_qty", "first_export", "still_listed"
+        )
 
     exports = [("a", "10", "x", 1), ("a", "10", "y", 2), ("a", "11", "x", 3)]
     depot_a = [("a", "x", 3, "10", True), ("a", "y", 2, "10", False)]

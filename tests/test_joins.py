@@ -15,7 +15,9 @@ def executed_plan(result) -> str:
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have one key and a sixth none; the table lacks some keys and has one twice."""
-    rows = spark.range(0, 60_000, 1, 12).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id END AS k")
+    rows = spark.range(0, 60_000, 1, 12).selectExpr(
+        "id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id END AS k"
+    )
     table = spark.range(0, 60_000, 2).union(spark.range(1)).selectExpr("id AS k", "id + 1 AS v")
     return rows, table
 
@@ -68,5 +70,5 @@ def test_null_matches_null_only_on_request(spark, overrides):
 
 
 def test_stack_pads_missing_columns(spark):
-    stacked = stack([frame(spark, [(1, "a")], "n int, s string"), frame(spark, [(True, 2)], "b boolean, n int")])
+    stacked = stack(frame(spark, [(1, "a")], "n int, s string"), frame(spark, [(True, 2)], "b boolean, n int"))
     assert rows_of(stacked, "n", "s", "b") == [(1, "a", None), (2, None, True)]

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from sitetally.operators.ordering import SLICE, in_slices, number_rows, top_rows, totals_before
 from sitetally.operators.pairing import pair_events
-from tests.support import frame, rows_of, settings
+from tests.support import NO_BROADCAST, frame, rows_of, settings
 
 EVENTS = "person string, moment timestamp_ntz, event_id bigint, is_entry boolean, note string"
 
 
 @pytest.fixture(autouse=True)
 def many_slices(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "23"}):
         yield
 
 
@@ -32,7 +32,13 @@ def random_events(seed: int, count: int, seconds: int) -> list[tuple]:
     people = ["shared"] * 12 + [f"p{n}" for n in range(12)]
     start = datetime(2025, 5, 1)
     return [
-        (draw.choice(people), start + timedelta(seconds=draw.randrange(seconds)), n, draw.random() < 0.5, draw.choice([None, f"n{n}"]))
+        (
+            draw.choice(people),
+            start + timedelta(seconds=draw.randrange(seconds)),
+            n,
+            draw.random() < 0.5,
+            draw.choice([None, f"n{n}"]),
+        )
         for n in draw.sample(range(count), count)
     ]
 

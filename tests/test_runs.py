@@ -29,7 +29,11 @@ class Work:
 
 
 def test_a_step_is_retried_twice(target):
-    assert rows_of(Work(load=2).run(target)) == [("load", "done", 3, 4), ("other", "done", 1, 5), ("report", "done", 1, 6)]
+    assert rows_of(Work(load=2).run(target)) == [
+        ("load", "done", 3, 4),
+        ("other", "done", 1, 5),
+        ("report", "done", 1, 6),
+    ]
 
 
 def test_a_failure_blocks_only_its_dependants_and_is_recorded(target):

@@ -107,6 +107,12 @@ def test_a_report_keeps_types_and_a_rerun_replaces_all_of_it(spark, target):
     assert "dataset=old" not in report_files(target).names()
 
 
+def test_report_files_are_sorted_by_the_order_columns_they_have(spark, target):
+    publish_report(target, {"months": spark.range(12, 0, -1, 1)}, order=["absent", "id"])
+    (part,) = Path(report_files(target).path).glob("dataset=months/part-*")
+    assert part.read_text().split() == [f'{{"id":{month}}}' for month in range(1, 13)]
+
+
 def test_each_reader_gets_a_folder_with_only_their_rows(spark, target):
     readers = ["north", "North", "../a/b", "", "ж" * 300, "007", "7"]
     rows = frame(spark, [(reader,) for reader in readers], "site string")

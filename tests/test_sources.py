@@ -20,7 +20,9 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 def workbook(rows: str, name: str = "Лист 1") -> bytes:
     """A file laid out as spreadsheet programs do it, with shared strings and a few cell styles."""
     parts = {
-        "workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet name="{name}" r:id="a"/></sheets></workbook>',
+        "workbook.xml": (
+            f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet name="{name}" r:id="a"/></sheets></workbook>'
+        ),
         "_rels/workbook.xml.rels": (
             f'<Relationships><Relationship Id="a" Type="{LINKS}/worksheet" Target="/xl/worksheets/s.xml"/>'
             f'<Relationship Id="b" Type="{LINKS}/sharedStrings" Target="strings.xml"/>'
@@ -33,7 +35,8 @@ def workbook(rows: str, name: str = "Лист 1") -> bytes:
         "styles.xml": (
             f'<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/>'
             '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
-            '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
+            '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+            "</styleSheet>"
         ),
         "worksheets/s.xml": f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>",
     }
@@ -78,7 +81,10 @@ def test_unreadable_files_are_reported_and_give_no_cells(spark, tmp_path, target
         (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in box" / name).write_bytes(content)
     workbooks.ingest_workbooks(Folder(spark, str(tmp_path / "in box")), target)
-    assert rows_of(workbooks.CELLS.read(target)) == [("depot 1/октябрь 100%.XLSX", "Лист 1", 0, 0, "1"), ("macro.xlsm", "other", 0, 0, "1")]
+    assert rows_of(workbooks.CELLS.read(target)) == [
+        ("depot 1/октябрь 100%.XLSX", "Лист 1", 0, 0, "1"),
+        ("macro.xlsm", "other", 0, 0, "1"),
+    ]
     assert rows_of(workbooks.UNREADABLE.read(target), "workbook") == [("late damage.xlsx",), ("no archive.xlsx",)]
 
 
@@ -88,7 +94,10 @@ def database(spark, tmp_path_factory):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path_factory.mktemp("derby") / "derby.log"))
     days = [None, date(1999, 1, 1), date(2025, 1, 1), date(2025, 7, 2), date(2026, 1, 1), date(2040, 1, 1)]
     texts = [None, "", "ёж ", "a\nb", "x" * 40_000, "'"]
-    lines = [{"line_id": n, "doc_date": day, "site_id": n, "division": text, "cost": 0.1} for n, (day, text) in enumerate(zip(days, texts))]
+    lines = [
+        {"line_id": n, "doc_date": day, "site_id": n, "division": text, "cost": 0.1}
+        for n, (day, text) in enumerate(zip(days, texts))
+    ]
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     for name, rows in {"ref_entries": [(1, "site", "North", None)], "order_fact_lines": lines}.items():
         table = frame(spark, rows, SCHEMAS[name])
@@ -101,7 +110,10 @@ def database(spark, tmp_path_factory):
 def test_slices_neither_lose_nor_double_a_row(database, target, slices):
     connection, lines = database
     extract_deliveries(connection, target, date(2025, 1, 1), date(2026, 1, 1), slices)
-    expected = [(line["line_id"], "North" if line["site_id"] == 1 else None, line["doc_date"], line["division"], 0.1) for line in lines]
+    expected = [
+        (line["line_id"], "North" if line["site_id"] == 1 else None, line["doc_date"], line["division"], 0.1)
+        for line in lines
+    ]
     assert rows_of(DELIVERY_EXTRACT.read(target), "line_id", "site_name", "doc_date", "division", "cost") == expected
 
 

@@ -1,5 +1,6 @@
 import random
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,16 +21,20 @@ from tests.support import arrow_table, assert_same, frame, rows_of, run_sql
 ONE_BY_ONE = Pace(files_per_batch=1)
 YEAR = Scope.of_year(2025)
 
+
+def whole_gate_log(target):
+    good = gate_log.EVENTS.read(target).where("verdict = 'ok'")
+    return good.union(gate_log.QUARANTINE.read(target).where("verdict != 'ok'"))
+
+
+# How to start each stream, and how to read what it has stored.
 STREAMS = {
-    "stream_gate_event_ingest": (
-        lambda sources, target: gate_log.start(sources, target, ONE_BY_ONE),
-        lambda target: gate_log.EVENTS.read(target).where("verdict = 'ok'").union(gate_log.QUARANTINE.read(target).where("verdict != 'ok'")),
-    ),
-    "stream_entry_exit_pairs": (lambda sources, target: pairs.start(sources, target, YEAR, ONE_BY_ONE), pairs.PAIRS.read),
-    "stream_people_inside": (lambda sources, target: roll.start(sources, target, ONE_BY_ONE), roll.ROLL.read),
-    "stream_site_headcount": (lambda sources, target: headcount.start(sources, target, YEAR, ONE_BY_ONE), headcount.HEADCOUNT.read),
-    "stream_watch_activity": (lambda sources, target: watches.start(sources, target, ONE_BY_ONE), watches.ACTIVITY.read),
-    "stream_telematics_workbooks": (lambda sources, target: telematics.start(sources, target, ONE_BY_ONE), telematics.vehicle_totals),
+    "stream_gate_event_ingest": (gate_log.start, whole_gate_log),
+    "stream_entry_exit_pairs": (partial(pairs.start, scope=YEAR), pairs.PAIRS.read),
+    "stream_people_inside": (roll.start, roll.ROLL.read),
+    "stream_site_headcount": (partial(headcount.start, scope=YEAR), headcount.HEADCOUNT.read),
+    "stream_watch_activity": (watches.start, watches.ACTIVITY.read),
+    "stream_telematics_workbooks": (telematics.start, telematics.vehicle_totals),
 }
 
 
@@ -61,7 +66,7 @@ def test_late_rows_and_a_stop_in_the_middle_of_a_batch_do_not_show(spark, tmp_pa
     sources = Sources(spark, str(source))
     first, second, third = deliveries()
     land(source, "first", first)
-    start(sources, target).awaitTermination()
+    start(sources, target, pace=ONE_BY_ONE).awaitTermination()
 
     def publish_and_stop(versions, content, previous, publish=Versions.publish):
         publish(versions, content, previous)
@@ -71,15 +76,17 @@ def test_late_rows_and_a_stop_in_the_middle_of_a_batch_do_not_show(spark, tmp_pa
     land(source, "third", third)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
         patch.setattr(Versions, "publish", publish_and_stop)
-        start(sources, target).awaitTermination()
-    start(sources, target).awaitTermination()
+        start(sources, target, pace=ONE_BY_ONE).awaitTermination()
+    start(sources, target, pace=ONE_BY_ONE).awaitTermination()
 
     expected = run_sql(statement(name), source)
     assert_same(read(target).select(*expected.column_names), expected)
 
 
 def test_a_workbook_that_lands_again_counts_once(spark, tmp_path, target):
-    cells = [("fleet/d/2025-10-31/t.xlsx", "telematics", 9, column, text) for column, text in {3: "Van", 6: "10"}.items()]
+    cells = [
+        ("fleet/d/2025-10-31/t.xlsx", "telematics", 9, column, text) for column, text in {3: "Van", 6: "10"}.items()
+    ]
     for file_name in ("first", "again"):
         land(tmp_path / "source", file_name, {"sheet_cells": cells})
     telematics.start(Sources(spark, str(tmp_path / "source")), target, ONE_BY_ONE).awaitTermination()
@@ -89,7 +96,9 @@ def test_a_workbook_that_lands_again_counts_once(spark, tmp_path, target):
 
 def test_a_late_pass_repairs_its_pair_and_leaves_earlier_weeks_alone(spark, target):
     def add(number: int, *passes: tuple) -> list[tuple]:
-        rows = [("Ann", event_id, datetime(2025, month, 10, hour), way == "in") for event_id, month, hour, way in passes]
+        rows = [
+            ("Ann", event_id, datetime(2025, month, 10, hour), way == "in") for event_id, month, hour, way in passes
+        ]
         schema = "full_name string, event_id bigint, moment timestamp_ntz, is_entry boolean"
         pairs.add_passes(frame(spark, rows, schema), target, Batch("test", number))
         return rows_of(pairs.PAIRS.read(target), "first_event_id", "exit_event_id")

@@ -1,10 +1,11 @@
 -- uses: procurement_lines
 WITH deliveries AS (SELECT * FROM procurement_lines WHERE branch = 'fact'),
+monthly AS (SELECT reserve_document, nomenclature, month_number, count(*) AS lines FROM deliveries GROUP BY ALL),
 early AS (
-    SELECT p.line_id, p.reserve_document, count(f.line_id) AS early_lines
+    SELECT p.line_id, p.reserve_document, coalesce(sum(f.lines), 0)::BIGINT AS early_lines
     FROM procurement_lines p
     SEMI JOIN (SELECT * FROM procurement_lines WHERE branch = 'enlarged') e USING (contractor_name, site_name)
-    LEFT JOIN deliveries f ON f.reserve_document = p.reserve_document AND f.nomenclature = p.nomenclature
+    LEFT JOIN monthly f ON f.reserve_document = p.reserve_document AND f.nomenclature = p.nomenclature
         AND f.month_number <= 5 AND f.month_number < p.month_number
     WHERE p.branch = 'plan'
     GROUP BY ALL

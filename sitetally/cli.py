@@ -20,6 +20,7 @@ from sitetally.runs import RunFailed, RunOptions
 from sitetally.session import build_session
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.reports import read_report, report_files
+from sitetally.sinks.versions import Versions
 from sitetally.sources import workbooks
 from sitetally.sources.jdbc import Database
 from sitetally.sources.raw import Sources
@@ -138,6 +139,12 @@ def query(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     return None
 
 
+def list_superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the data folders of a table or report that its current version no longer uses."""
+    for path in Versions(Folder(spark, arguments.target) / arguments.name).superseded():
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sitetally", description=__doc__)
     parser.set_defaults(ingested_cells=False)
@@ -169,6 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = add(query, "--source")
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help="one of %(choices)s")
     querying.add_argument("--output", help="a new folder for the result as Parquet")
+    add(list_superseded, "--target").add_argument("name", help="the table's or report's folder below the target")
     return parser
 
 

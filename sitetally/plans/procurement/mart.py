@@ -62,12 +62,13 @@ def with_plan_flags(deliveries: DataFrame, orders: DataFrame, salt: Salt = Salt(
     return lookup(deliveries, flags, _ORDER_ITEM, salt=salt).fillna({"matched": False})
 
 
-def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFrame) -> DataFrame:
+def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFrame, once: bool = False) -> DataFrame:
     """Add to each order line how much of its order arrived although the line was not yet due.
 
     `early_lines` counts the deliveries of the line's item in an early month before the line's own.
-    `total_quantity` and `total_cost` are those of all deliveries of the whole order, once for each
-    early line. `budgeted` tells whether the line's contractor has a budget for its site.
+    `total_quantity` and `total_cost` are those of all deliveries of the whole order, counted for
+    each early line or, with `once`, at most once. `budgeted` tells whether the line's contractor
+    has a budget for its site.
     """
     month = month_number("month_name")
     up_to_month = F.array(*(F.count_if(F.col("month") <= last) for last in range(1, LAST_EARLY_MONTH + 1)))
@@ -84,7 +85,8 @@ def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFram
     lines = lookup(lines, budgeted, ["contractor_name", "site_name"], salt=salt)
     last_earlier_month = F.least(F.coalesce(month, F.lit(0)) - 1, F.lit(LAST_EARLY_MONTH))
     counted = lines.withColumn("early_lines", F.get("early_up_to", last_earlier_month - 1))
-    totals = {f"total_{name}": rounded(F.col("early_lines") * F.col(f"order_{name}")) for name in ("quantity", "cost")}
+    times = F.sign("early_lines") if once else F.col("early_lines")
+    totals = {f"total_{name}": rounded(times * F.col(f"order_{name}")) for name in ("quantity", "cost")}
     defaults = {"budgeted": False, "early_lines": 0, "total_quantity": 0.0, "total_cost": 0.0}
     return counted.withColumns(totals).fillna(defaults).drop("early_up_to", "order_quantity", "order_cost")
 
@@ -119,12 +121,12 @@ def side_by_side(budget: DataFrame, orders: DataFrame, flagged_deliveries: DataF
     return lines.withColumns(keys | _labels())
 
 
-def build_mart(budget: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows of MART, from the rows of the three loads."""
+def build_mart(budget: DataFrame, orders: DataFrame, deliveries: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of MART, from the rows of the three loads. For `once`, see `with_early_totals`."""
     if_budgeted = {name: F.when(F.col("budgeted"), F.col(name)) for name in ("total_quantity", "total_cost")}
     lines = side_by_side(
         budget,
-        with_early_totals(orders, deliveries, budget).withColumns(if_budgeted),
+        with_early_totals(orders, deliveries, budget, once).withColumns(if_budgeted),
         with_plan_flags(deliveries, orders),
         _feeding(early_for_late_orders(deliveries, orders), "f_q_1_5", "f_c_1_5"),
     )

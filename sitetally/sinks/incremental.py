@@ -1,5 +1,6 @@
 """Tables that are kept current batch by batch, rewriting only the partitions a batch touches."""
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
@@ -15,8 +16,8 @@ Change = Callable[[DataFrame], DataFrame]
 # The partition of rows without a time. It sorts after every date.
 UNDATED = "undated"
 
-# An append rewrites the partitions that earlier appends have cut into this many pieces.
-_MOST_PIECES = 32
+# A partition that lies in this many folders is worth compacting.
+_MANY_PIECES = 32
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,9 @@ class Batch:
     feed: str
     number: int = 0
 
+    def is_among(self, last_numbers: dict[str, int]) -> bool:
+        return last_numbers.get(self.feed, -1) >= self.number
+
 
 def by_week(column: str) -> str:
     """Partition by the Monday of a date or time: late rows then touch only the last few partitions."""
@@ -55,7 +59,7 @@ class IncrementalTable:
         return self._load(target, self._manifest(target), partitions)
 
     def partitions(self, target: Folder) -> list[str]:
-        return sorted(self._manifest(target)["pieces"])
+        return sorted(set(map(_partition_of, self._manifest(target)["folders"])))
 
     def last_written(self, target: Folder) -> list[str]:
         """The partitions that the latest change put rows into."""
@@ -70,54 +74,55 @@ class IncrementalTable:
         return self._manifest(target)["batches"]
 
     def has_applied(self, target: Folder, batch: Batch) -> bool:
-        return self.applied_batches(target).get(batch.feed, -1) >= batch.number
+        return batch.is_among(self.applied_batches(target))
 
     def append(self, target: Folder, rows: DataFrame, batch: Batch) -> None:
-        pieces = self._manifest(target)["pieces"]
-        fragmented = [partition for partition, names in pieces.items() if len(names) >= _MOST_PIECES]
-        self.rewrite(target, fragmented, conform(rows, self.schema).union, batch)
+        """Add `rows`. Partitions that many appends have fragmented are compacted once they have gone quiet."""
+        manifest = self._manifest(target)
+        pieces = Counter(map(_partition_of, manifest["folders"]))
+        fragmented = {partition for partition, count in pieces.items() if count >= _MANY_PIECES}
+        self.rewrite(target, fragmented.difference(manifest["written"]), conform(rows, self.schema).union, batch)
 
     def merge(self, target: Folder, rows: DataFrame, combine: Change, batch: Batch | None = None) -> None:
         """Upsert `rows`: `combine` reduces stored and new rows together to one row per key.
 
         The rows are evaluated twice, the first time only for their partitions.
         """
-        if batch and self.has_applied(target, batch):
-            return
         rows = conform(rows, self.schema)
         touched = self.partitions_of(rows) if self.partitions(target) else []
         self.rewrite(target, touched, lambda stored: combine(stored.union(rows)), batch)
 
     def rewrite(self, target: Folder, partitions: Collection[str], change: Change, batch: Batch | None = None) -> None:
         """Take the rows of `partitions` out of the table and put `change` of them in."""
-        if batch and self.has_applied(target, batch):
-            return
         before = self._manifest(target)
-        name = new_data_name()
-        folder = target / self.name / name
+        if batch and batch.is_among(before["batches"]):
+            return
+        data = new_data_name()
+        folder = target / self.name / data
         rows = conform(change(self._load(target, before, partitions)), self.schema)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(folder.path)
 
-        written = [child.removeprefix("part=") for child in folder.names() if child.startswith("part=")]
-        kept = {partition: names for partition, names in before["pieces"].items() if partition not in partitions}
+        added = [f"{data}/{child}" for child in folder.names() if child.startswith("part=")]
         after = {
             "schema": self.schema,
-            "pieces": kept | {partition: [*kept.get(partition, []), name] for partition in written},
-            "written": written,
+            "folders": [piece for piece in before["folders"] if _partition_of(piece) not in partitions] + added,
+            "written": [_partition_of(piece) for piece in added],
             "batches": before["batches"] | ({batch.feed: batch.number} if batch else {}),
         }
         Versions(target / self.name).publish(after, before)
 
     def _manifest(self, target: Folder) -> dict:
-        return Versions(target / self.name).latest() or {"version": -1, "pieces": {}, "written": [], "batches": {}}
+        return Versions(target / self.name).latest() or {"version": -1, "folders": [], "written": [], "batches": {}}
 
     def _load(self, target: Folder, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
-        paths = [
-            (target / self.name / name / f"part={partition}").path
-            for partition, names in manifest["pieces"].items()
-            if partitions is None or partition in partitions
-            for name in names
-        ]
-        return target.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(target.spark, self.schema)
+        pieces = [piece for piece in manifest["folders"] if partitions is None or _partition_of(piece) in partitions]
+        if not pieces:
+            return no_rows(target.spark, self.schema)
+        return target.spark.read.schema(self.schema).parquet(*((target / self.name / piece).path for piece in pieces))
+
+
+def _partition_of(piece: str) -> str:
+    """The partition that a folder 'data-ID/part=PARTITION' is a piece of."""
+    return piece.partition("/part=")[2]

@@ -28,19 +28,19 @@ def publish_report(
 
     versions = Versions(folder)
     schemas = {name: rows.schema.toDDL() for name, rows in datasets.items()}
-    versions.publish({"data": data, "schemas": schemas}, versions.latest())
+    versions.publish({"folders": [data], "schemas": schemas}, versions.latest())
 
 
 def report_files(folder: Folder) -> Folder:
     """Where the files of the current report lie."""
-    return folder / _manifest(folder)["data"]
+    return folder / _manifest(folder)["folders"][0]
 
 
 def read_report(folder: Folder, dataset: str) -> DataFrame:
     """One data set of the current report, for all its readers."""
     manifest = _manifest(folder)
     schema = f"{manifest['schemas'][dataset]}, reader string, dataset string"
-    rows = folder.spark.read.schema(schema).option("mode", "FAILFAST").json((folder / manifest["data"]).path)
+    rows = folder.spark.read.json((folder / manifest["folders"][0]).path, schema, mode="FAILFAST")
     return rows.where(F.col("dataset") == dataset).drop("reader", "dataset")
 
 

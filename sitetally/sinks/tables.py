@@ -47,7 +47,7 @@ class Table:
     def create_if_missing(self, target: Folder) -> None:
         versions = Versions(target / self.name)
         if versions.latest() is None:
-            versions.publish({"schema": self.schema, "data": None}, None)
+            versions.publish({"schema": self.schema, "folders": []}, None)
 
     def replace(self, target: Folder, rows: DataFrame, source_rows: int | None = None) -> None:
         """Create the table if it is missing and make `rows`, each with a unique id, its content.
@@ -60,8 +60,9 @@ class Table:
             rows = rows.sortWithinPartitions(self.sort_by)
         rows = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
         self.create_if_missing(target)
-        manifest = {"schema": self.schema, "data": new_data_name()}
-        rows.write.save((target / self.name / manifest["data"]).path, self.file_format, **self._options)
+        data = new_data_name()
+        rows.write.save((target / self.name / data).path, self.file_format, **self._options)
+        manifest = {"schema": self.schema, "folders": [data]}
         if source_rows is not None:
             stored_rows = self._load(target, manifest).count()
             if stored_rows != source_rows:
@@ -87,10 +88,10 @@ class Table:
 
     def _load(self, target: Folder, manifest: dict) -> DataFrame:
         schema = f"{manifest['schema']}, {ROW_ID} bigint"
-        if manifest["data"] is None:
+        paths = [(target / self.name / data).path for data in manifest["folders"]]
+        if not paths:
             return no_rows(target.spark, schema)
-        path = (target / self.name / manifest["data"]).path
-        rows = target.spark.read.load(path, self.file_format, schema, **self._options)
+        rows = target.spark.read.load(paths, self.file_format, schema, **self._options)
         # Spark reads empty CSV text as null. CSV tables hold text that is never null.
         return rows.fillna("") if self.file_format == "csv" else rows
 

@@ -2,32 +2,59 @@
 
 Data is written aside into a new folder and becomes visible only when a small numbered manifest
 names it. Readers follow the newest manifest, so a writer that stops half way changes nothing for
-them. Nothing is ever deleted; expiring superseded folders is left to the storage's retention rules.
+them. Nothing is ever deleted here: `superseded` tells an operator what may go.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 
 from sitetally.sinks.folders import Folder
 
 
 class Versions:
-    """The manifests of one table or report."""
+    """The manifests of one table or report. They are numbered from 0 without gaps and must be kept.
+
+    Besides whatever its writer records, a manifest lists in `folders` where the data lies.
+    """
 
     def __init__(self, folder: Folder):
+        self._folder = folder
         self._log = folder / "_versions"
 
     def latest(self) -> dict | None:
-        names = [name for name in self._log.names() if name.endswith(".json")]
-        return json.loads(self._log.read_text(names[-1])) if names else None
+        count = self._count()
+        return self._read(count - 1) if count else None
 
     def publish(self, content: dict, previous: dict | None) -> None:
         """Make `content` the successor of `previous`; fails if another writer was faster."""
         number = previous["version"] + 1 if previous else 0
-        text = json.dumps({**content, "version": number}, ensure_ascii=False)
-        self._log.write_text(f"{number:010d}.json", text)
+        self._log.write_text(_file_name(number), json.dumps({**content, "version": number}, ensure_ascii=False))
+
+    def superseded(self) -> list[str]:
+        """The paths that only earlier versions use. A write that is still under way is never among them."""
+        used = [set(self._read(number)["folders"]) for number in range(self._count())]
+        return [(self._folder / name).path for name in sorted(set().union(*used).difference(*used[-1:]))]
+
+    def _read(self, number: int) -> dict:
+        return json.loads(self._log.read_text(_file_name(number)))
+
+    def _count(self) -> int:
+        """Found by bisection, because a stream leaves too many manifests to list them for every batch."""
+
+        def is_missing(number: int) -> bool:
+            return not (self._log / _file_name(number)).exists()
+
+        at_least, at_most = 0, 0
+        while not is_missing(at_most):
+            at_least, at_most = at_most + 1, 2 * at_most + 1
+        return at_least + bisect_left(range(at_least, at_most), True, key=is_missing)
 
 
 def new_data_name() -> str:
     """A folder name that no other attempt uses."""
     return f"data-{uuid.uuid4().hex}"
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

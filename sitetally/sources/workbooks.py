@@ -9,7 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import Salt, lookup
+from sitetally.operators.sizes import shuffle_width
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.scratch import materialize
 from sitetally.sinks.tables import Table
@@ -32,6 +33,10 @@ _DECODED = pa.schema(
 _FILE_NAMES = "*.[xX][lL][sS][xXmM]"
 _CELLS_PER_BATCH = 10_000
 
+# A larger file is divided among tasks. Each of them gets a copy, so their number is limited.
+_SHARE_BYTES = 1024 * 1024
+_MOST_SHARES = 64
+
 # The decoder travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,23 +50,33 @@ def decode_workbooks(folder: Folder) -> DataFrame:
     system, path = folder.hadoop()
     root = system.makeQualified(path).toString().rstrip("/") + "/"
     files = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_FILE_NAMES)
-    named = files.select(F.substr("path", F.lit(len(root) + 1)).alias("workbook"), "content")
-    return named.mapInArrow(_decode_files, f"{CELLS.schema}, problem string")
+    named = files.withColumn("workbook", F.substr("path", F.lit(len(root) + 1)))
+    small = named.where(F.col("length") <= _SHARE_BYTES).selectExpr("workbook", "content", "0 AS share", "1 AS shares")
+    large = (
+        named.where(F.col("length") > _SHARE_BYTES)
+        .withColumn("shares", F.least(F.ceil(F.col("length") / _SHARE_BYTES), F.lit(_MOST_SHARES)))
+        .selectExpr("workbook", "content", "explode(sequence(0, shares - 1)) AS share", "shares")
+        .repartition(shuffle_width(files), "workbook", "share")
+    )
+    return small.union(large).mapInArrow(_decode_files, f"{CELLS.schema}, problem string")
 
 
 def ingest_workbooks(folder: Folder, target: Folder) -> None:
     """Replace CELLS with the cells of all readable workbooks, and list the other files in UNREADABLE."""
     decoded = materialize(decode_workbooks(folder))
-    UNREADABLE.replace(target, decoded.where("problem IS NOT NULL"))
-    CELLS.replace(target, lookup(decoded, UNREADABLE.read(target), "workbook", "left_anti"))
+    problems = decoded.where("problem IS NOT NULL").groupBy("workbook").agg(F.min("problem").alias("problem"))
+    UNREADABLE.replace(target, problems)
+    CELLS.replace(target, lookup(decoded, UNREADABLE.read(target), "workbook", "left_anti", salt=Salt("row_no")))
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        for name, content in zip(files["workbook"].to_pylist(), files["content"]):
-            # Damage surfaces as many kinds of error: from the archive, the XML or a single value.
-            try:
-                for cells in batched(xlsx.read_cells(content.as_py()), _CELLS_PER_BATCH):
-                    yield pa.record_batch([[name] * len(cells), *zip(*cells), [None] * len(cells)], schema=_DECODED)
-            except Exception as error:
-                yield pa.RecordBatch.from_pylist([{"workbook": name, "problem": repr(error)}], _DECODED)
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        name, cells = file["workbook"], xlsx.read_cells(file["content"], file["share"], file["shares"])
+        # Damage surfaces as many kinds of error: from the archive, the XML or a single value.
+        try:
+            for some in batched(cells, _CELLS_PER_BATCH):
+                yield pa.record_batch([[name] * len(some), *zip(*some), [None] * len(some)], schema=_DECODED)
+        except MemoryError:
+            raise
+        except Exception as error:
+            yield pa.RecordBatch.from_pylist([{"workbook": name, "problem": repr(error)}], _DECODED)

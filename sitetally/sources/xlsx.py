@@ -1,59 +1,84 @@
 """The cells of one xlsx or xlsm file. This runs on the executors and needs only the standard library."""
 
-import io
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from io import BytesIO
+from itertools import cycle
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, iterparse, parse
 from zipfile import ZipFile
 
 # The built-in number formats of ECMA-376 that show a date.
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 
+_PIECE_BYTES = 256 * 1024
+_ROW_START = re.compile(rb"""<(?P<prefix>(?:\w+:)?)row(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](?P<number>\d+))?""")
 
-def read_cells(content: bytes) -> Iterator[tuple[str, int, int, str]]:
+
+def read_cells(content: bytes, share: int = 0, shares: int = 1) -> Iterator[tuple[str, int, int, str]]:
     """Sheet name, zero-based row and column, and text of every cell that is not empty.
 
     Numbers keep their stored digits, formulas give their last result, and numbers that are
-    formatted as dates are written 'yyyy-MM-dd HH:mm:ss'.
+    formatted as dates are written 'yyyy-MM-dd HH:mm:ss'. Several readers can divide a large file
+    by each taking one `share` of `shares`; the rows of the others are skipped without being parsed.
     """
-    with ZipFile(io.BytesIO(content)) as archive:
+    with ZipFile(BytesIO(content)) as archive:
         book = parse(archive.open("xl/workbook.xml"))
         links = parse(archive.open("xl/_rels/workbook.xml.rels")).getroot()
         by_id = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:] for link in links}
         by_kind = {posixpath.basename(link.get("Type")): by_id[link.get("Id")] for link in links}
-        shared = [_rich_text(item) for item in _elements(archive, by_kind.get("sharedStrings"), "si")]
+        strings = _elements(archive.open(by_kind["sharedStrings"]), "si") if "sharedStrings" in by_kind else ()
+        shared = [_rich_text(item) for item in strings]
         date_styles = _date_styles(parse(archive.open(by_kind["styles"])).getroot()) if "styles" in by_kind else set()
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
+        turns = cycle(range(shares))
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             name = _unescaped(sheet.get("name"))
-            (part,) = (by_id[value] for attribute, value in sheet.items() if attribute.endswith("}id"))
-            for row_no, col_no, cell in _placed_cells(_elements(archive, part, "row")):
+            (part,) = (archive.open(by_id[value]) for attribute, value in sheet.items() if attribute.endswith("}id"))
+            pieces = (piece for piece in _pieces(part) if next(turns) == share) if shares > 1 else [(0, part)]
+            for row_no, col_no, cell in _placed_cells(pieces):
                 if text := _cell_text(cell, shared):
                     is_date = cell.get("t", "n") == "n" and cell.get("s", "0") in date_styles
                     yield name, row_no, col_no, _date_text(text, day_zero) if is_date else text
 
 
-def _elements(archive: ZipFile, part: str | None, tag: str) -> Iterator[Element]:
-    """The part's elements with this tag, without namespaces and without ever holding the whole part."""
-    for _, element in iterparse(archive.open(part)) if part else ():
+def _pieces(sheet: BinaryIO) -> Iterator[tuple[int, BinaryIO]]:
+    """Cut a sheet between rows into small documents, each with the number of rows that lie above it."""
+    head, pending, rows_above = b"", b"", 0
+    while block := sheet.read(_PIECE_BYTES):
+        pending += block
+        rows = list(_ROW_START.finditer(pending))
+        if len(rows) > 1:
+            start, end, prefix = rows[0].start(), rows[-1].start(), rows[0]["prefix"]
+            head = head or pending[:start]
+            yield rows_above, BytesIO(head + pending[start:end] + b"</%bsheetData></%bworksheet>" % (prefix, prefix))
+            for row in rows[:-1]:
+                rows_above = int(row["number"] or rows_above + 1)
+            pending = pending[end:]
+    yield rows_above, BytesIO(head + pending)
+
+
+def _elements(document: BinaryIO, tag: str) -> Iterator[Element]:
+    """The elements with this tag, without namespaces and without ever holding the whole document."""
+    for _, element in iterparse(document):
         element.tag = element.tag.rpartition("}")[2]
         if element.tag == tag:
             yield element
             element.clear()
 
 
-def _placed_cells(rows: Iterator[Element]) -> Iterator[tuple[int, int, Element]]:
+def _placed_cells(pieces: Iterable[tuple[int, BinaryIO]]) -> Iterator[tuple[int, int, Element]]:
     """A row or cell without an address follows the one before it."""
-    row_no = -1
-    for row in rows:
-        row_no, col_no = int(row.get("r", row_no + 2)) - 1, -1
-        for cell in row.findall("c"):
-            col_no = _column_number(address) if (address := cell.get("r")) else col_no + 1
-            yield row_no, col_no, cell
+    for number, document in pieces:
+        for row in _elements(document, "row"):
+            number, col_no = int(row.get("r", number + 1)), -1
+            for cell in row.findall("c"):
+                col_no = _column_number(address) if (address := cell.get("r")) else col_no + 1
+                yield number - 1, col_no, cell
 
 
 def _column_number(address: str) -> int:

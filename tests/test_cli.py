@@ -29,6 +29,7 @@ def test_fleet_commands(run, target):
     assert "|telematics " in run("fleet-morning SOURCE TARGET")
     run("upsert-stock TARGET")
     assert not CURRENT_STOCK.read(target).isEmpty()
+    assert "/fleet_current_stock/data-" in run("list-superseded TARGET fleet_current_stock")
 
 
 def test_workforce_commands(run, target):

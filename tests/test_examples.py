@@ -29,11 +29,13 @@ def test_the_mart_of_one_order(spark):
         shared = {"contractor_name": "Acme", "site_name": "North", "reserve_document": "IO-1"}
         return frame(spark, [shared | dict(zip(names, row)) for row in rows], load.table.schema)
 
-    built = mart.build_mart(
+    loaded = (
         lines(BUDGET, (None, "Январь", 1000)),
         lines(ORDERS, ("pipe", "Июль", 500, ""), ("pipe", "Март", 40, "Да")),
         lines(DELIVERIES, ("pipe", "Февраль", 10), ("pipe", "Март", 20), ("bolt", "Август", 3)),
     )
+    assert rows_of(mart.build_mart(*loaded, once=True).where("p_c > 0"), "total_cost") == [(33,), (33,)]
+    built = mart.build_mart(*loaded)
     assert rows_of(built, "month_number", mart.FLAG, "e_c", "p_c", "f_c", "f_c_2", "total_cost", "f_c_1_5") == [
         (1, None, 1000, 0, 0, 0, 0, 0),
         # Each pipe delivery counts under both flags of its order lines, and once more for being early.

@@ -55,6 +55,13 @@ def test_a_failed_refresh_leaves_the_old_content(spark, target):
     assert rows_of(NUMBERS.read(target)) == [(0,), (1,)]
 
 
+def test_the_latest_version_is_found_after_any_number_of_them(target):
+    versions = Versions(target)
+    for number in range(18):
+        versions.publish({}, versions.latest())
+        assert versions.latest() == {"version": number}
+
+
 def test_of_two_writers_that_started_from_one_version_only_the_first_wins(target):
     versions = Versions(target)
     versions.publish({"by": "first"}, None)
@@ -87,12 +94,23 @@ def test_a_batch_is_applied_once(spark, target):
     assert DAILY.applied_batches(target) == {"f": 1, "other": 0}
 
 
-def test_appends_compact_a_fragmented_partition(spark, target, monkeypatch):
-    monkeypatch.setattr(incremental, "_MOST_PIECES", 3)
-    for number in range(5):
-        DAILY.append(target, frame(spark, [(MONDAY, number)], DAILY.schema), Batch("f", number))
-    assert rows_of(DAILY.read(target), "n") == [(n,) for n in range(5)]
-    assert len(DAILY.read(target).inputFiles()) == 2
+def test_a_fragmented_partition_is_compacted_once_it_has_gone_quiet(spark, target, monkeypatch):
+    monkeypatch.setattr(incremental, "_MANY_PIECES", 3)
+    files = []
+    for number, day in enumerate([MONDAY] * 4 + [NEXT_MONDAY] * 2):
+        DAILY.append(target, frame(spark, [(day, number)], DAILY.schema), Batch("f", number))
+        files.append(len(DAILY.read(target, ["2025-03-03"]).inputFiles()))
+    assert files == [1, 2, 3, 4, 4, 1]
+    assert rows_of(DAILY.read(target), "n") == [(n,) for n in range(6)]
+
+
+def test_superseded_folders_exclude_old_ones_that_are_still_in_use(spark, target):
+    versions = Versions(target / DAILY.name)
+    assert versions.superseded() == []
+    DAILY.merge(target, frame(spark, [(MONDAY, 1), (NEXT_MONDAY, 1)], DAILY.schema), add_up)
+    (replaced,) = DAILY.read(target, ["2025-03-03"]).inputFiles()
+    DAILY.merge(target, frame(spark, [(MONDAY, 1)], DAILY.schema), add_up)
+    assert versions.superseded() == [str(Path(replaced.removeprefix("file://")).parent)]
 
 
 def test_a_report_keeps_types_and_a_rerun_replaces_all_of_it(spark, target):

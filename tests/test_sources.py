@@ -67,6 +67,26 @@ def test_every_kind_of_cell_is_decoded_in_its_place():
     }
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 90, 10_000])
+def test_the_shares_of_a_file_add_up_to_all_its_cells(monkeypatch, piece_bytes):
+    monkeypatch.setattr(xlsx, "_PIECE_BYTES", piece_bytes)
+    cell = '<c t="inlineStr"><is><t>&lt;row r="1"&gt; ёж</t></is></c>'
+    content = workbook(
+        "".join(f'<row spans="1:1" r="{n}">{cell}</row><row/><row>{cell}</row>' for n in range(2, 200, 9))
+    )
+    shares = [list(xlsx.read_cells(content, share, 3)) for share in range(3)]
+    assert sorted(sum(shares, [])) == list(xlsx.read_cells(content))
+    assert max(map(len, shares)) < 44
+
+
+def test_a_large_workbook_is_decoded_by_several_tasks(spark, tmp_path):
+    (tmp_path / "long.xlsx").write_bytes(workbook("".join(f"<row><c><v>{n}</v></c></row>" for n in range(120_000))))
+    decoded = workbooks.decode_workbooks(Folder(spark, str(tmp_path)))
+    cells = rows_of(decoded.selectExpr("row_no", "cell_text", "spark_partition_id()"))
+    assert [cell[:2] for cell in cells] == [(n, str(n)) for n in range(120_000)]
+    assert len({task for *_, task in cells}) > 1
+
+
 def test_unreadable_files_are_reported_and_give_no_cells(spark, tmp_path, target):
     cell = "<row><c><v>1</v></c></row>"
     # The damaged files are made up for the test; one breaks only after many good cells.

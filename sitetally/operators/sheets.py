@@ -89,7 +89,7 @@ def read_sheet(cells: DataFrame, layout: Layout, inspected: DataFrame | None = N
         inspected = inspect_sheets(cells, [layout]) if inspected is None else inspected
         positions = [_position(field).alias(f"{field.name}_at") for field in layout.fields if field.by_header]
         heads = inspected.select("workbook", "accepted", "report_stamp", *positions)
-        rows = lookup(rows, heads, "workbook", salt=Salt("row_no", keys_in=data))
+        rows = lookup(rows, heads, "workbook", "inner", salt=Salt("row_no", keys_in=data))
     if layout.headers and not layout.lenient:
         rows = rows.where("accepted")
 

@@ -1,7 +1,7 @@
 """Loading fleet sheets into typed tables, and recording what was wrong with them."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,18 +63,19 @@ def run_morning(sources: Sources, target: Folder, options: RunOptions | None = N
     that fails keeps its old table and does not hold up the others. The record counts the rejected
     workbooks; INSPECTIONS names them and the headers that they lack.
     """
-    cells = sources.read("sheet_cells")
+    # Opened inside the first step, so that an unavailable source is retried, and then shared by all.
+    cells = cache(partial(sources.read, "sheet_cells"))
 
     def load_step(layout: Layout) -> dict:
-        refresh_table(cells, target, layout)
+        refresh_table(cells(), target, layout)
         figures = INSPECTIONS.read(target, [layout.sheet]).agg(
             F.count("*").alias("workbooks"), F.count_if(~F.col("accepted")).alias("rejected_workbooks")
         )
         return figures.first().asDict() | {"stored_rows": sheet_table(layout).read(target).count()}
 
     steps = [
-        Step("inspections", partial(refresh_inspections, cells, target, LAYOUTS)),
-        Step("quarantine", partial(refresh_quarantine, cells, target, LAYOUTS), needs=("inspections",)),
+        Step("inspections", lambda: refresh_inspections(cells(), target, LAYOUTS)),
+        Step("quarantine", lambda: refresh_quarantine(cells(), target, LAYOUTS), needs=("inspections",)),
         *(Step(layout.sheet, partial(load_step, layout), needs=("inspections",)) for layout in LAYOUTS),
     ]
     return run_steps(target, "fleet_morning", steps, _FIGURES, options)

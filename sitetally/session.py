@@ -21,7 +21,9 @@ SETTINGS = {
 # On one machine the data is small and the fixed cost of each stage is what counts.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.ui.explainMode": "simple",

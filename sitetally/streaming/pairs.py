@@ -41,7 +41,8 @@ def add_passes(named_passes: DataFrame, target: Folder, batch: Batch) -> None:
     new = materialize(named_passes.select("full_name", "event_id", "moment", "is_entry"))
 
     def pair_again(stored: DataFrame) -> DataFrame:
-        return pair_events(_events_of(stored).unionByName(new).distinct(), "full_name")
+        known = _events_of(stored)
+        return pair_events(known.unionByName(new.join(known, "event_id", "left_anti")), "full_name")
 
     if weeks := PAIRS.partitions_of(new.selectExpr("moment AS closed_at")):
         reopened = [partition for partition in PAIRS.partitions(target) if partition >= weeks[0]]

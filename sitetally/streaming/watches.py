@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sitetally.operators.joins import stack
+from sitetally.operators.joins import Salt, stack
 from sitetally.plans.watches.activity import corrected_readings, daily_counters, is_low_activity, with_activity
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
@@ -34,8 +34,9 @@ def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQue
         COUNTERS.rewrite(target, weeks, lambda stored: daily_counters(stored.unionByName(uploads)), batch)
 
         def rematch(stored: DataFrame) -> DataFrame:
-            known = _handouts(stored).union(_handouts(arrived)).distinct()
-            return with_activity(known, COUNTERS.read(target, weeks)).withColumn("low_activity", is_low_activity())
+            known = _handouts(stored).union(_handouts(arrived))
+            counted = with_activity(known.distinct(), COUNTERS.read(target, weeks), Salt("assign_time", keys_in=known))
+            return counted.withColumn("low_activity", is_low_activity())
 
         ACTIVITY.rewrite(target, weeks, rematch, batch)
 

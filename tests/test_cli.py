@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import pytest
 
+from sitetally.catalog import QUERIES
 from sitetally.cli import main
 from sitetally.plans.fleet.stock import CURRENT_STOCK
 from sitetally.plans.gates.reports import PRESENCE_TEXT_EXPORT, SHIFT_TEXT_EXPORT
@@ -51,3 +54,8 @@ def test_query_command_shows_or_saves(run, spark, tmp_path):
     assert "fulfilment" in run("query order_fulfilment SOURCE")
     assert run(f"query order_fulfilment SOURCE --output {tmp_path / 'saved'}") == ""
     assert "fulfilment" in spark.read.parquet(str(tmp_path / "saved")).columns
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parent.parent / "docs/queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listed] == []

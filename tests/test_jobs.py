@@ -101,6 +101,12 @@ def test_a_failing_sheet_load_keeps_its_old_table_and_lets_the_others_through(sp
     assert rows_of(fleet.INSPECTIONS.read(target), *findings) == rows_of(expected, *findings)
 
 
+def test_an_unavailable_source_leaves_a_run_record(spark, tmp_path, target):
+    with pytest.raises(RunFailed, match="PATH_NOT_FOUND"):
+        fleet.run_morning(Sources(spark, str(tmp_path / "nowhere")), target, TONIGHT)
+    assert unfinished_steps(target, "fleet_morning")["inspections"] == "failed"
+
+
 def test_a_failing_gate_load_does_not_block_the_watch_reports(sources, target, broken):
     broken.add(shifts.SHIFT_DAYS)
     with pytest.raises(RunFailed):

@@ -82,7 +82,8 @@ def read_sheet(cells: DataFrame, layout: Layout, inspected: DataFrame | None = N
     `inspected` is the result of `inspect_sheets` for this layout, if the caller has it at hand.
     """
     data = _data_cells(cells, [layout])
-    by_column = F.map_from_entries(F.collect_list(F.struct("col_no", "cell_text")))
+    # Copies of a cell collapse. Two different texts for one cell fail the job rather than mix two versions.
+    by_column = F.map_from_entries(F.collect_set(F.struct("col_no", "cell_text")))
     rows = data.groupBy("workbook", "row_no").agg(by_column.alias("cells"))
 
     if layout.headers or layout.stamp:

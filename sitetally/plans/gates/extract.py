@@ -85,24 +85,23 @@ def passes(events: DataFrame, sources: Sources, scope: Scope, gates: Gates = Gat
     return chosen
 
 
+def placed_holders(sources: Sources, scope: Scope) -> DataFrame:
+    """The badge holders below the scope's roots, with their `full_name` and their unit's `path`."""
+    paths = unit_paths(sources.read("org_units"), scope.roots).selectExpr("unit_id AS org_id", "path")
+    placed = lookup(sources.read("badge_holders"), paths, "org_id", "inner", salt=Salt("person_id"))
+    return placed.withColumn("full_name", joined(" ", "last_name", "first_name", "middle_name"))
+
+
 def people(sources: Sources, scope: Scope) -> DataFrame:
-    """Name, job and place in the organisation of every badge holder below the scope's roots.
+    """`placed_holders` with what the staff register knows of them.
 
     These joins run once per person, so that the far larger log needs a single lookup.
     """
-    paths = unit_paths(sources.read("org_units"), scope.roots).selectExpr("unit_id AS org_id", "path")
-    holders = sources.read("badge_holders")
-    salt = Salt("person_id", keys_in=holders)
-    placed = lookup(holders, paths, "org_id", "inner", salt=salt)
-    employed = lookup(placed, sources.read("employees"), "employee_id", salt=salt)
-    return resolve_names(employed, sources.parent_names(), {"position_id": "function_name"}).select(
-        "person_id",
-        joined(" ", "last_name", "first_name", "middle_name").alias("full_name"),
-        yes_no(F.col("outstaff")).alias("outstaff"),
-        "position_name",
-        "function_name",
-        "path",
-    )
+    salt = Salt("person_id", keys_in=sources.read("badge_holders"))
+    employed = lookup(placed_holders(sources, scope), sources.read("employees"), "employee_id", salt=salt)
+    named = resolve_names(employed, sources.parent_names(), {"position_id": "function_name"})
+    outstaff = yes_no(F.col("outstaff")).alias("outstaff")
+    return named.select("person_id", "full_name", outstaff, "position_name", "function_name", "path")
 
 
 def with_people(events: DataFrame, known: DataFrame) -> DataFrame:

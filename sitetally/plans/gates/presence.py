@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.times import HOUR_S, hours_minutes, midnight, seconds_between, time_of_day_between
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Gates, Scope, is_entry, passes, people, with_people
+from sitetally.plans.gates.extract import Gates, Scope, is_entry, passes, people, placed_holders, with_people
 from sitetally.plans.gates.marks import NO_ENTRY, NO_EXIT, day_flag, missing_side
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
@@ -49,7 +49,8 @@ def read_stays(
 
     Ask only for the `attributes` that are needed: each travels through two shuffles.
     """
-    events = by_name(passes(sources.read("gate_events"), sources, scope, gates), people(sources, scope))
+    known = people(sources, scope) if "outstaff" in attributes else placed_holders(sources, scope)
+    events = by_name(passes(sources.read("gate_events"), sources, scope, gates), known)
     return pair_events(events, "full_name", attributes).drop("closed_at")
 
 

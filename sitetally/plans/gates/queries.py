@@ -109,7 +109,7 @@ def approx_site_headcount(spark: SparkSession, source: str, scope: Scope = SCOPE
     """Roughly how many different people passed each site's gates, per month and in all."""
     sources = Sources(spark, source)
     passes = extract.passes(sources.read("gate_events"), sources, scope)
-    return analysis.estimated_headcount(passes, extract.people(sources, scope))
+    return analysis.estimated_headcount(passes, extract.placed_holders(sources, scope))
 
 
 def approx_stay_quantiles(spark: SparkSession, source: str, scope: Scope = SCOPE) -> DataFrame:

@@ -46,6 +46,7 @@ def decode_workbooks(folder: Folder) -> DataFrame:
     """The cells of all xlsx and xlsm files below `folder`; `workbook` is a file's path within it.
 
     A file that cannot be read to its end gives a row with a `problem`, after any cells it did give.
+    As everywhere in Spark, names that begin with a dot or an underscore are hidden.
     """
     system, path = folder.hadoop()
     root = system.makeQualified(path).toString().rstrip("/") + "/"

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.functions.numbers import sums
 from sitetally.operators.joins import lookup
-from sitetally.plans.gates.extract import Scope, is_entry, passes, people, site_of_path
+from sitetally.plans.gates.extract import Scope, is_entry, passes, placed_holders, site_of_path
 from sitetally.plans.gates.shifts import shift_columns
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
@@ -30,7 +30,7 @@ HEADCOUNT = IncrementalTable(
 
 def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace()) -> StreamingQuery:
     """People and their sites are read once, when the stream starts."""
-    sites = materialize(people(sources, scope).select("person_id", site_of_path()))
+    sites = materialize(placed_holders(sources, scope).select("person_id", site_of_path()))
 
     def apply(events: DataFrame, batch: Batch) -> None:
         entries = passes(events, sources, scope).where(is_entry()).withColumns(shift_columns())

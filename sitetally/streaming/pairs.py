@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Gates, Scope, passes, people
+from sitetally.plans.gates.extract import Gates, Scope, passes, placed_holders
 from sitetally.plans.gates.presence import GATES, by_name
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
@@ -28,7 +28,7 @@ PAIRS = IncrementalTable(
 
 def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace(), gates: Gates = GATES) -> StreamingQuery:
     """People's names are read once, when the stream starts."""
-    names = materialize(people(sources, scope).select("person_id", "full_name"))
+    names = materialize(placed_holders(sources, scope).select("person_id", "full_name"))
 
     def apply(events: DataFrame, batch: Batch) -> None:
         add_passes(by_name(passes(events, sources, scope, gates), names), target, batch)

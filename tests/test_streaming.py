@@ -83,13 +83,14 @@ def test_late_rows_and_a_stop_in_the_middle_of_a_batch_do_not_show(spark, tmp_pa
     assert_same(read(target).select(*expected.column_names), expected)
 
 
-def test_a_workbook_that_lands_again_counts_once(spark, tmp_path, target):
+@pytest.mark.parametrize("pace", [ONE_BY_ONE, Pace()])
+def test_a_workbook_that_lands_again_counts_once(spark, tmp_path, target, pace):
     cells = [
         ("fleet/d/2025-10-31/t.xlsx", "telematics", 9, column, text) for column, text in {3: "Van", 6: "10"}.items()
     ]
     for file_name in ("first", "again"):
         land(tmp_path / "source", file_name, {"sheet_cells": cells})
-    telematics.start(Sources(spark, str(tmp_path / "source")), target, ONE_BY_ONE).awaitTermination()
+    telematics.start(Sources(spark, str(tmp_path / "source")), target, pace).awaitTermination()
     assert rows_of(telematics.vehicle_totals(target)) == [("Van", 1, 1, 10.0, 0.0, 0.0)]
     assert telematics.READINGS.read(target).count() == 1
 

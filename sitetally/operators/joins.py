@@ -1,34 +1,56 @@
 """Joins that stay balanced when one key holds much of the data.
 
-A table whose input files are smaller than `spark.sql.autoBroadcastJoinThreshold` is broadcast.
-Any other is shuffled; then hot keys are salted if the caller says how, and whatever skew remains
-is split by adaptive execution.
+A table is broadcast if it fits `spark.sql.autoBroadcastJoinThreshold`; one that may be larger than
+its inputs is measured for that. Any other is shuffled; then hot keys are salted if the caller says
+how, and whatever skew remains is split by adaptive execution.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.sizes import is_small, shuffle_width
+from sitetally.operators.sizes import is_small, looks_small, may_outgrow_inputs, shuffle_width
+from sitetally.sinks.scratch import materialize
 
 # Hot keys are the most frequent ones in a sample. It decides where rows travel, never which come out.
 _SAMPLE_SHARE = 0.01
 _MOST_HOT_KEYS = 64
 
+# A hot key is cut into parts of this share of a task's rows, small enough for hashing to even them out.
+_PART_OF_TASK = 0.125
+
+
+class HotKeys:
+    """The hot values of several `key_sets` in `rows`, found in a single scan when a join first needs them."""
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._rows, self._key_sets = rows, key_sets
+
+    @cached_property
+    def ways(self) -> dict[int, int]:
+        """Into how many parts to cut each hot key, by its hash."""
+        # Under the null hash, every row is counted once.
+        hashes = F.explode(F.array(F.lit(None), *(F.xxhash64(*keys) for keys in self._key_sets))).alias("hash")
+        counts = self._rows.sample(_SAMPLE_SHARE, seed=0).select(hashes).groupBy("hash").count().where("count > 1")
+        frequent = dict(counts.orderBy(F.desc("count"), "hash").take(1 + _MOST_HOT_KEYS * len(self._key_sets)))
+        part = frequent.pop(None, 0) / shuffle_width(self._rows) * _PART_OF_TASK
+        return {key: math.ceil(count / part) for key, count in frequent.items() if count > part}
+
 
 @dataclass(frozen=True)
 class Salt:
-    """Spread the rows of hot keys over all tasks by the hash of the column `by`.
+    """Spread the rows of hot keys over many tasks by the hash of the column `by`.
 
     Hot keys are looked for in `keys_in`, by default in the rows themselves. Where those come out of
     a shuffle, name an earlier frame with the same keys, so that the search is a mere scan.
     """
 
     by: str
-    keys_in: DataFrame | None = None
+    keys_in: DataFrame | HotKeys | None = None
 
 
 def lookup(
@@ -42,14 +64,17 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
-    `how` is left, inner, left_semi or left_anti. The table must not be much larger than its inputs.
+    `how` is left, inner, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
+    if (small := is_small(table)) and may_outgrow_inputs(table):
+        table = materialize(table)
+        small = is_small(table)
+    if small:
         table, route = F.broadcast(table), []
     else:
         rows, table = _with_routes(rows, table, keys, salt)
-        route = ["_route"]
+        table, route = table.hint("merge") if looks_small(table) else table, ["_route"]
     if not nulls_match:
         return rows.join(table, route + keys, how).drop(*route)
     # Structs are equal even where their fields are null.
@@ -57,6 +82,11 @@ def lookup(
     return rows.join(table.drop(*keys), [*route, "_key"], how).drop(*route, "_key")
 
 
+def summary(table: DataFrame) -> DataFrame:
+    """Prepare a `lookup` of a table that is far smaller than its inputs, so that it is broadcast if it fits."""
+    return table if is_small(table) else materialize(table)
+
+
 def resolve_names(rows: DataFrame, names: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """For each `id column: name column`, add the name that the two-column frame `names` gives the id."""
     for id_column, name_column in columns.items():
@@ -82,13 +112,17 @@ def _with_routes(rows: DataFrame, table: DataFrame, keys: list[str], salt: Salt
     if salt is None or is_small(rows):
         return rows.withColumn("_route", route), table.withColumn("_route", route)
 
-    sample = (rows if salt.keys_in is None else salt.keys_in).sample(_SAMPLE_SHARE, seed=0)
-    frequent = sample.groupBy(route).count().where("count > 1").orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    is_hot = route.isin([hot_route for hot_route, _ in frequent])
-    ways = shuffle_width(rows)
-    own_way = F.when(is_hot, F.pmod(F.xxhash64(salt.by), F.lit(ways))).otherwise(0)
-    repeated = table.withColumn("_route", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    hot = rows if salt.keys_in is None else salt.keys_in
+    ways = _ways_of(route, (hot if isinstance(hot, HotKeys) else HotKeys(hot, keys)).ways)
+    repeated = table.withColumn("_route", F.explode(F.sequence(F.lit(0), ways - 1)))
     return (
-        rows.withColumn("_route", route.bitwiseXOR(own_way)),
+        rows.withColumn("_route", route.bitwiseXOR(F.pmod(F.xxhash64(salt.by), ways))),
         repeated.withColumn("_route", route.bitwiseXOR(F.col("_route"))),
     )
+
+
+def _ways_of(route: Column, ways: Mapping[int, int]) -> Column:
+    if not ways:
+        return F.lit(1)
+    listed = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in ways.items())})")
+    return F.when(route.isin(list(ways)), listed[route]).otherwise(1)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import lookup, summary
 from sitetally.operators.sizes import is_small, shuffle_width
 from sitetally.sinks.scratch import materialize
 
@@ -41,7 +41,7 @@ def number_rows(rows: DataFrame, name: str, order: Order, within: Sequence[str]
     seated = materialize(in_slices(rows, keys).sortWithinPartitions(*keys).withColumns(seats))
     runs = seated.groupBy(*run).agg(F.count("*").alias("size"), F.min("_seat").alias("first_seat"))
     shift = start + _sum_before("size", ["_group"], [SLICE]) - F.col("first_seat")
-    shifted = lookup(seated, runs.select(*run, shift.alias("_shift")), run)
+    shifted = lookup(seated, summary(runs.select(*run, shift.alias("_shift"))), run)
     return shifted.select(*rows.columns, F.expr("_seat + _shift").alias(name))
 
 
@@ -53,7 +53,7 @@ def totals_before(rows: DataFrame, totals: Mapping[str, str], order: Order, with
     runs = summed.groupBy(*run).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
     carried = runs.select(*run, *(_sum_before(name, within, [SLICE]).alias(f"_carried_{name}") for name in totals))
     complete = [F.expr(f"{name} + _carried_{name} AS {name}") for name in totals]
-    return lookup(summed, carried, run, nulls_match=True).select(*rows.columns, *complete)
+    return lookup(summed, summary(carried), run, nulls_match=True).select(*rows.columns, *complete)
 
 
 def top_rows(rows: DataFrame, name: str, count: int, order: Order, within: Sequence[str]) -> DataFrame:

@@ -1,19 +1,72 @@
 """What the operators need to know about the size of their work. Nothing here runs a job."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+# A reader option by which a table that we wrote ourselves tells its uncompressed size.
+PLAIN_BYTES = "sitetally.plain.bytes"
+
+_REPEATING_STEP = re.compile(r"^[ :+-]*(Join (?!LeftSemi|LeftAnti)|Generate |Expand )", re.MULTILINE)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that `rows` is computed from fits `spark.sql.autoBroadcastJoinThreshold`.
 
-    Spark's own estimate multiplies the sizes of joined tables. It would take even a dictionary
-    joined to itself for huge, and shuffle the gate log for nothing.
+    Intermediate results count with their measured size, and other tables with that of their files.
     """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(_input_bytes(inputs.apply(index)) for index in range(inputs.size())) <= _threshold(rows)
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` of its own accord, which it decides by compressed sizes."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _threshold(rows)
+
+
+def may_outgrow_inputs(rows: DataFrame) -> bool:
+    """Whether the plan has a step, such as a join, that can repeat an input's value any number of times."""
+    return bool(_REPEATING_STEP.search(rows._jdf.queryExecution().analyzed().treeString()))
+
+
+def plain_bytes(schema: StructType) -> Column:
+    """An aggregate: about how much memory the rows of this schema take."""
+    return F.expr(f"zeroifnull(sum(8L{''.join(f' + {_value_bytes(_quoted(f.name), f.dataType)}' for f in schema)}))")
 
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session's shuffles start with."""
     return rows.sparkSession._jconf.numShufflePartitions()
+
+
+def _threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _input_bytes(leaf) -> int:
+    if leaf.nodeName() == "LogicalRelation" and (relation := leaf.relation()).toString() == "parquet":
+        if (measured := relation.options().get(PLAIN_BYTES)).isDefined():
+            return int(measured.get())
+    return int(str(leaf.stats().sizeInBytes()))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            return f"8 + zeroifnull(octet_length({value}))"
+        case StructType():
+            return " + ".join(["16", *(_value_bytes(f"{value}.{_quoted(f.name)}", f.dataType) for f in kind)])
+        case MapType():
+            keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+            return f"{_value_bytes(f'map_keys({value})', keys)} + {_value_bytes(f'map_values({value})', values)}"
+        case ArrayType() if (each := _value_bytes("item", kind.elementType)) != "8":
+            return f"16 + zeroifnull(aggregate({value}, 0L, (so_far, item) -> so_far + {each}))"
+        case ArrayType():
+            return f"16 + 8L * zeroifnull(array_size({value}))"
+    return "8"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

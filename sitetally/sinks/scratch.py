@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from sitetally.operators.sizes import PLAIN_BYTES, plain_bytes
 from sitetally.session import is_local
 from sitetally.sinks.folders import Folder
 
@@ -40,16 +41,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.cancelDeleteOnExit(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and continue from the written copy.
+def materialize(rows: DataFrame, folder: Folder | None = None, options: Mapping | None = None) -> DataFrame:
+    """Compute `rows` once and continue from a copy in `folder`, by default a new scratch folder.
 
-    Besides cutting the lineage, this tells the planner the true size of the rows, so that it
-    broadcasts them in a later join exactly when they are small.
+    Besides cutting the lineage, this measures the uncompressed size of the rows, so that a later
+    `lookup` broadcasts them exactly when they are small. `options` go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark, written = rows.sparkSession, Observation()
+    path = ((folder or scratch_folder(spark)) / "rows").path
+    rows.observe(written, plain_bytes(rows.schema).alias("bytes")).write.options(**options or {}).parquet(path)
+    return spark.read.schema(rows.schema).option(PLAIN_BYTES, written.get["bytes"]).parquet(path)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -14,9 +14,6 @@ from sitetally.sinks.tables import conform
 # A closing balance may be off by this much, from rounding in the sheet.
 BALANCE_TOLERANCE = 0.01
 
-# A longer backlog of export dates is merged in one go, which gives the same table.
-_MOST_SEPARATE_EXPORTS = 12
-
 # `workbook` and `row_no` tell where a line's figures come from. A partition holds whole depots.
 CURRENT_STOCK = IncrementalTable(
     "fleet_current_stock",
@@ -51,11 +48,9 @@ def upsert_exports(stock: DataFrame, target: Folder) -> None:
         "last_export": F.col("export_date"),
         "still_listed": F.lit(None).cast("boolean"),
     }
-    lines = materialize(conform(exported.withColumns(dated), CURRENT_STOCK.schema))
-    dates = lines.select("last_export").distinct().take(_MOST_SEPARATE_EXPORTS + 1)
-    one_by_one = [lines.where(F.col("last_export") == export_date) for (export_date,) in sorted(dates)]
-    for export in one_by_one if len(dates) <= _MOST_SEPARATE_EXPORTS else [lines]:
-        CURRENT_STOCK.merge(target, export, _newest_lines)
+    lines = materialize(conform(exported.withColumns(dated), CURRENT_STOCK.schema).sortWithinPartitions("last_export"))
+    for (export_date,) in lines.select("last_export").distinct().orderBy("last_export").toLocalIterator():
+        CURRENT_STOCK.merge(target, lines.where(F.col("last_export") == export_date), _newest_lines)
 
 
 def _newest_lines(lines: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ def publish_report(
     """Replace the report in `folder` with `datasets`, all at once and in a single Spark write.
 
     Each data set lands in `dataset=NAME`, its files sorted by those columns of `order` that it has.
-    With `split_by`, these folders are repeated below one `reader=VALUE` folder per value of that
-    column, which can be handed out on its own.
+    With `split_by`, these folders are repeated below one `reader=WHO` folder per value of that
+    column, which can be handed out on its own. WHO is the value's first 32 characters, a hyphen and
+    16 digits of its SHA-256, so that any value gives a valid name of its own.
     """
     data, levels = new_data_name(), ["reader", "dataset"] if split_by else ["dataset"]
     lines = reduce(DataFrame.union, (_lines(rows, name, order, split_by) for name, rows in datasets.items()))
@@ -67,5 +68,4 @@ def _manifest(folder: Folder) -> dict:
 
 
 def _folder_name(value: Column) -> Column:
-    """The value itself, or its digest if it is empty or, once escaped, too long for a file name."""
-    return F.when(F.octet_length(value).between(1, 80), value).otherwise(F.sha2(value, 256))
+    return F.concat(F.substring(value, 1, 32), F.lit("-"), F.substring(F.sha2(value, 256), 1, 16))

@@ -1,13 +1,15 @@
 """Reading a folder of workbook files into the cell table that all sheet loads start from."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sitetally.operators.joins import Salt, lookup
 from sitetally.operators.sizes import shuffle_width
@@ -20,22 +22,11 @@ from sitetally.sources.schemas import SCHEMAS
 CELLS = Table("sheet_cells", SCHEMAS["sheet_cells"], sort_by="sheet")
 UNREADABLE = Table("unreadable_workbooks", "workbook string, problem string")
 
-_DECODED = pa.schema(
-    [
-        ("workbook", pa.string()),
-        ("sheet", pa.string()),
-        ("row_no", pa.int32()),
-        ("col_no", pa.int32()),
-        ("cell_text", pa.string()),
-        ("problem", pa.string()),
-    ]
-)
-_FILE_NAMES = "*.[xX][lL][sS][xXmM]"
-_CELLS_PER_BATCH = 10_000
+_PIECES = "sheet string, above int, xml binary, date_styles array<string>, from_1904 boolean"
+_DECODED = "sheet string, row_no int, col_no int, cell_text string, string_no int"
 
-# A larger file is divided among tasks. Each of them gets a copy, so their number is limited.
-_SHARE_BYTES = 1024 * 1024
-_MOST_SHARES = 64
+_FILE_NAMES = "*.[xX][lL][sS][xXmM]"
+_PIECES_PER_BATCH, _CELLS_PER_BATCH = 16, 10_000
 
 # The decoder travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -45,21 +36,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def decode_workbooks(folder: Folder) -> DataFrame:
     """The cells of all xlsx and xlsm files below `folder`; `workbook` is a file's path within it.
 
-    A file that cannot be read to its end gives a row with a `problem`, after any cells it did give.
+    Every file, whatever its size, is cut into pieces that are parsed all over the cluster, and its
+    shared strings are resolved by a join. Damage gives rows with a `problem` beside the file's cells.
     As everywhere in Spark, names that begin with a dot or an underscore are hidden.
     """
     system, path = folder.hadoop()
     root = system.makeQualified(path).toString().rstrip("/") + "/"
     files = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_FILE_NAMES)
-    named = files.withColumn("workbook", F.substr("path", F.lit(len(root) + 1)))
-    small = named.where(F.col("length") <= _SHARE_BYTES).selectExpr("workbook", "content", "0 AS share", "1 AS shares")
-    large = (
-        named.where(F.col("length") > _SHARE_BYTES)
-        .withColumn("shares", F.least(F.ceil(F.col("length") / _SHARE_BYTES), F.lit(_MOST_SHARES)))
-        .selectExpr("workbook", "content", "explode(sequence(0, shares - 1)) AS share", "shares")
-        .repartition(shuffle_width(files), "workbook", "share")
+    named = files.select(F.substr("path", F.lit(len(root) + 1)).alias("workbook"), "content")
+    pieces = _expand(named, xlsx.split_file, _PIECES, _PIECES_PER_BATCH)
+    dealt = pieces.repartition(shuffle_width(files), "workbook", "sheet", "above")
+    decoded = materialize(_expand(dealt, _piece_cells, _DECODED, _CELLS_PER_BATCH))
+
+    is_string = "sheet IS NULL AND problem IS NULL"
+    strings = decoded.where(is_string).selectExpr("workbook", "string_no", "cell_text AS shared")
+    cells = lookup(decoded.where(f"NOT ({is_string})"), strings, ["workbook", "string_no"], salt=Salt("row_no"))
+    return cells.where("shared IS DISTINCT FROM ''").selectExpr(
+        "workbook",
+        "sheet",
+        "row_no",
+        "col_no",
+        "coalesce(shared, cell_text) AS cell_text",
+        "coalesce(problem, if(shared IS NULL, 'no shared string ' || string_no, NULL)) AS problem",
     )
-    return small.union(large).mapInArrow(_decode_files, f"{CELLS.schema}, problem string")
 
 
 def ingest_workbooks(folder: Folder, target: Folder) -> None:
@@ -70,14 +69,27 @@ def ingest_workbooks(folder: Folder, target: Folder) -> None:
     CELLS.replace(target, lookup(decoded, UNREADABLE.read(target), "workbook", "left_anti", salt=Salt("row_no")))
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        name, cells = file["workbook"], xlsx.read_cells(file["content"], file["share"], file["shares"])
-        # Damage surfaces as many kinds of error: from the archive, the XML or a single value.
-        try:
-            for some in batched(cells, _CELLS_PER_BATCH):
-                yield pa.record_batch([[name] * len(some), *zip(*some), [None] * len(some)], schema=_DECODED)
-        except MemoryError:
-            raise
-        except Exception as error:
-            yield pa.RecordBatch.from_pylist([{"workbook": name, "problem": repr(error)}], _DECODED)
+def _expand(rows: DataFrame, expand: Callable[..., Iterator[tuple]], columns: str, per_batch: int) -> DataFrame:
+    """Replace each row by the tuples that `expand` makes of its other columns, or by the `problem` that it meets."""
+    schema = StructType.fromDDL(f"workbook string, {columns}, problem string")
+    fields = to_arrow_schema(schema)
+
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            name, problem = row.pop("workbook"), row.pop("problem", None)
+            # Damage surfaces as many kinds of error: from the archive, the XML or a single value.
+            try:
+                for some in batched(() if problem else expand(**row), per_batch):
+                    yield pa.record_batch([[name] * len(some), *zip(*some), [None] * len(some)], schema=fields)
+            except MemoryError:
+                raise
+            except Exception as error:
+                problem = repr(error)
+            if problem:
+                yield pa.RecordBatch.from_pylist([{"workbook": name, "problem": problem}], fields)
+
+    return rows.mapInArrow(expand_all, schema)
+
+
+def _piece_cells(sheet: str | None, **piece) -> Iterator[tuple]:
+    return ((sheet, *cell) for cell in xlsx.read_piece(sheet, **piece))

@@ -1,11 +1,10 @@
-"""The cells of one xlsx or xlsm file. This runs on the executors and needs only the standard library."""
+"""Cutting an xlsx or xlsm file into pieces and reading them. This runs on the executors."""
 
 import posixpath
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from io import BytesIO
-from itertools import cycle
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, iterparse, parse
 from zipfile import ZipFile
@@ -14,52 +13,67 @@ from zipfile import ZipFile
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 
 _PIECE_BYTES = 256 * 1024
-_ROW_START = re.compile(rb"""<(?P<prefix>(?:\w+:)?)row(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](?P<number>\d+))?""")
+_ITEM_START = rb"""<(?P<prefix>(?:\w+:)?)%b(?=[\s/>])(?:[^>]*?\sr\s*=\s*["'](?P<number>\d+))?"""
+_LIST_END = rb"</(?:\w+:)?%b\s*>|<(?:\w+:)?%b(?:\s[^>]*)?/>"
 
 
-def read_cells(content: bytes, share: int = 0, shares: int = 1) -> Iterator[tuple[str, int, int, str]]:
-    """Sheet name, zero-based row and column, and text of every cell that is not empty.
-
-    Numbers keep their stored digits, formulas give their last result, and numbers that are
-    formatted as dates are written 'yyyy-MM-dd HH:mm:ss'. Several readers can divide a large file
-    by each taking one `share` of `shares`; the rows of the others are skipped without being parsed.
-    """
+def split_file(content: bytes) -> Iterator[tuple]:
+    """The arguments of `read_piece` for every piece of the file, which is inflated once and never held whole."""
     with ZipFile(BytesIO(content)) as archive:
         book = parse(archive.open("xl/workbook.xml"))
         links = parse(archive.open("xl/_rels/workbook.xml.rels")).getroot()
         by_id = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:] for link in links}
         by_kind = {posixpath.basename(link.get("Type")): by_id[link.get("Id")] for link in links}
-        strings = _elements(archive.open(by_kind["sharedStrings"]), "si") if "sharedStrings" in by_kind else ()
-        shared = [_rich_text(item) for item in strings]
         date_styles = _date_styles(parse(archive.open(by_kind["styles"])).getroot()) if "styles" in by_kind else set()
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
-        day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
-        turns = cycle(range(shares))
+        parts = [(None, by_kind["sharedStrings"], b"si", b"sst")] if "sharedStrings" in by_kind else []
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            name = _unescaped(sheet.get("name"))
-            (part,) = (archive.open(by_id[value]) for attribute, value in sheet.items() if attribute.endswith("}id"))
-            pieces = (piece for piece in _pieces(part) if next(turns) == share) if shares > 1 else [(0, part)]
-            for row_no, col_no, cell in _placed_cells(pieces):
-                if text := _cell_text(cell, shared):
-                    is_date = cell.get("t", "n") == "n" and cell.get("s", "0") in date_styles
-                    yield name, row_no, col_no, _date_text(text, day_zero) if is_date else text
-
-
-def _pieces(sheet: BinaryIO) -> Iterator[tuple[int, BinaryIO]]:
-    """Cut a sheet between rows into small documents, each with the number of rows that lie above it."""
-    head, pending, rows_above = b"", b"", 0
-    while block := sheet.read(_PIECE_BYTES):
+            (part,) = (by_id[value] for attribute, value in sheet.items() if attribute.endswith("}id"))
+            parts.append((_unescaped(sheet.get("name")), part, b"row", b"sheetData", b"worksheet"))
+        for name, part, *tags in parts:
+            for above, xml in _pieces(archive.open(part), *tags):
+                yield name, above, xml, sorted(date_styles), from_1904
+
+
+def read_piece(sheet: str | None, above: int, xml: bytes, date_styles: Collection, from_1904: bool) -> Iterator[tuple]:
+    """Zero-based row and column of every filled cell, and either its text or the number of its shared string.
+
+    A piece without a `sheet` holds shared strings, which come with text and number but no place.
+    Numbers keep their stored digits, formulas give their last result, and numbers that are
+    formatted as dates are written 'yyyy-MM-dd HH:mm:ss'.
+    """
+    if sheet is None:
+        yield from ((None, None, _rich_text(item), n) for n, item in enumerate(_elements(BytesIO(xml), "si"), above))
+        return
+    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+    for row_no, col_no, cell in _placed_cells(above, BytesIO(xml)):
+        if (text := _cell_text(cell)) and cell.get("t") == "s":
+            yield row_no, col_no, None, int(text)
+        elif text:
+            is_date = cell.get("t", "n") == "n" and cell.get("s", "0") in date_styles
+            yield row_no, col_no, _date_text(text, day_zero) if is_date else text, None
+
+
+def _pieces(document: BinaryIO, item: bytes, *parents: bytes) -> Iterator[tuple[int, bytes]]:
+    """Cut a list of `item` elements into small documents, each with the number of items that lie above it.
+
+    Cutting stops where the list ends: what follows, such as a button's anchor, may use the same tag.
+    """
+    starts, list_end = re.compile(_ITEM_START % item), re.compile(_LIST_END % (parents[0], parents[0]))
+    head, pending, above, ended = b"", b"", 0, None
+    while not ended and (block := document.read(_PIECE_BYTES)):
         pending += block
-        rows = list(_ROW_START.finditer(pending))
-        if len(rows) > 1:
-            start, end, prefix = rows[0].start(), rows[-1].start(), rows[0]["prefix"]
+        ended = list_end.search(pending)
+        items = [] if ended else list(starts.finditer(pending))
+        if len(items) > 1:
+            start, end, prefix = items[0].start(), items[-1].start(), items[0]["prefix"]
             head = head or pending[:start]
-            yield rows_above, BytesIO(head + pending[start:end] + b"</%bsheetData></%bworksheet>" % (prefix, prefix))
-            for row in rows[:-1]:
-                rows_above = int(row["number"] or rows_above + 1)
+            yield above, head + pending[start:end] + b"".join(b"</%b%b>" % (prefix, parent) for parent in parents)
+            for found in items[:-1]:
+                above = int(found["number"] or above + 1)
             pending = pending[end:]
-    yield rows_above, BytesIO(head + pending)
+    yield above, head + pending + document.read()
 
 
 def _elements(document: BinaryIO, tag: str) -> Iterator[Element]:
@@ -71,14 +85,13 @@ def _elements(document: BinaryIO, tag: str) -> Iterator[Element]:
             element.clear()
 
 
-def _placed_cells(pieces: Iterable[tuple[int, BinaryIO]]) -> Iterator[tuple[int, int, Element]]:
+def _placed_cells(number: int, document: BinaryIO) -> Iterator[tuple[int, int, Element]]:
     """A row or cell without an address follows the one before it."""
-    for number, document in pieces:
-        for row in _elements(document, "row"):
-            number, col_no = int(row.get("r", number + 1)), -1
-            for cell in row.findall("c"):
-                col_no = _column_number(address) if (address := cell.get("r")) else col_no + 1
-                yield number - 1, col_no, cell
+    for row in _elements(document, "row"):
+        number, col_no = int(row.get("r", number + 1)), -1
+        for cell in row.findall("c"):
+            col_no = _column_number(address) if (address := cell.get("r")) else col_no + 1
+            yield number - 1, col_no, cell
 
 
 def _column_number(address: str) -> int:
@@ -88,12 +101,10 @@ def _column_number(address: str) -> int:
     return number - 1
 
 
-def _cell_text(cell: Element, shared: list[str]) -> str | None:
+def _cell_text(cell: Element) -> str | None:
     kind, value = cell.get("t"), cell.findtext("v")
     if kind == "inlineStr":
         return "".join(map(_rich_text, cell.findall("is")))
-    if value and kind == "s":
-        return shared[int(value)]
     if value and kind == "b":
         return "TRUE" if value == "1" else "FALSE"
     return value

@@ -13,8 +13,10 @@ from sitetally.plans.gates.extract import Scope
 from sitetally.plans.procurement import loads, mart, nightly, reports
 from sitetally.plans.workforce.morning import run_morning
 from sitetally.runs import RunFailed, RunOptions
+from sitetally.sinks.incremental import IncrementalTable
 from sitetally.sinks.reports import read_report, report_files
 from sitetally.sinks.tables import Table
+from sitetally.sinks.versions import Versions
 from sitetally.sources.raw import Sources
 from sitetally.statements import statement
 from tests.awkward import awkward_tables
@@ -75,7 +77,7 @@ def test_procurement_from_a_failed_night_to_the_weekly_reports(sources, target,
     audiences = reports.write_audience_reports(sources, target, 2025)
     groups_seen = rows_of(read_report(audiences, "unit_plan_fact_table"), "audience", "unit_group")
     assert set(groups_seen) == {("all", "One"), ("all", "Two"), ("two", "Two")}
-    own = Path(report_files(audiences).path) / "reader=two"
+    (own,) = Path(report_files(audiences).path).glob("reader=two-*")
     assert {folder.name for folder in own.glob("dataset=*")} == {
         f"dataset={name}" for name in [*reports.DATASETS, "headline"]
     }
@@ -163,4 +165,14 @@ def test_current_stock_takes_repeats_late_depots_corrections_and_a_long_backlog(
     assert upsert(("b", "10", "x", 2)) == [*depot_a, ("b", "x", 2, "10", True)]
     assert upsert(("b", "10", "x", 4)) == [*depot_a, ("b", "x", 4, "10", True)]
     assert upsert(("b", "10", "x", 2)) == [*depot_a, ("b", "x", 2, "10", True)]
+    before = Versions(target / stock.CURRENT_STOCK.name).latest()["version"]
     assert upsert(*(("b", f"{day:02d}", "x", day) for day in range(1, 31))) == [*depot_a, ("b", "x", 30, "01", True)]
+    assert Versions(target / stock.CURRENT_STOCK.name).latest()["version"] == before + 30
+
+
+def test_every_export_date_is_upserted_on_its_own_and_the_oldest_first(spark, target, monkeypatch):
+    merged = []
+    monkeypatch.setattr(IncrementalTable, "merge", lambda _, __, rows, ___: merged.append(rows_of(rows, "last_export")))
+    lines = [{"workbook": f"fleet/a/{day:02d}/s.xlsx", "warehouse": "w", "article": "x"} for day in range(13, 0, -1)]
+    stock.upsert_exports(frame(spark, lines, layouts.STOCK.schema), target)
+    assert merged == [[(f"{day:02d}",)] for day in range(1, 14)]

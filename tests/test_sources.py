@@ -17,7 +17,7 @@ MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def workbook(rows: str, name: str = "Лист 1") -> bytes:
+def workbook(rows: str, name: str = "Лист 1", after: str = "") -> bytes:
     """A file laid out as spreadsheet programs do it, with shared strings and a few cell styles."""
     parts = {
         "workbook.xml": (
@@ -38,7 +38,7 @@ def workbook(rows: str, name: str = "Лист 1") -> bytes:
             '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
             "</styleSheet>"
         ),
-        "worksheets/s.xml": f"<worksheet {MAIN}><sheetData>{rows}</sheetData></worksheet>",
+        "worksheets/s.xml": f"<worksheet {MAIN}><sheetData>{rows}</sheetData>{after}</worksheet>",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -47,14 +47,25 @@ def workbook(rows: str, name: str = "Лист 1") -> bytes:
     return content.getvalue()
 
 
-def test_every_kind_of_cell_is_decoded_in_its_place():
+@pytest.fixture
+def decoded(spark, tmp_path):
+    def cells_of(content: bytes) -> list[tuple]:
+        (tmp_path / "book.xlsm").write_bytes(content)
+        return rows_of(workbooks.decode_workbooks(Folder(spark, str(tmp_path))), "row_no", "col_no", "cell_text")
+
+    return cells_of
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 10_000])
+def test_every_kind_of_cell_is_decoded_in_its_place(decoded, monkeypatch, piece_bytes):
+    monkeypatch.setattr(xlsx, "_PIECE_BYTES", piece_bytes)
     rows = (
         '<row r="3"><c r="B3" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c><c r="F3" s="1"/>'
         '<c r="AB3" t="inlineStr"><is><t>_x005F_x0041_</t></is></c></row>'
         '<row><c><f>1+1</f><v>2.50</v></c><c t="b"><v>1</v></c><c t="e"><v>#REF!</v></c>'
         '<c s="1"><v>46036</v></c><c s="2"><v>46036.5</v></c><c s="3"><v>12</v></c></row>'
     )
-    assert {(row, column): text for _, row, column, text in xlsx.read_cells(workbook(rows))} == {
+    assert {(row, column): text for row, column, text in decoded(workbook(rows))} == {
         (2, 1): ' 007 & "ёж"\r\n',
         (2, 3): "boldplain",
         (2, 27): "_x0041_",
@@ -68,15 +79,23 @@ def test_every_kind_of_cell_is_decoded_in_its_place():
 
 
 @pytest.mark.parametrize("piece_bytes", [7, 90, 10_000])
-def test_the_shares_of_a_file_add_up_to_all_its_cells(monkeypatch, piece_bytes):
+def test_the_pieces_of_a_file_add_up_to_all_its_cells(monkeypatch, piece_bytes):
     monkeypatch.setattr(xlsx, "_PIECE_BYTES", piece_bytes)
     cell = '<c t="inlineStr"><is><t>&lt;row r="1"&gt; ёж</t></is></c>'
     content = workbook(
         "".join(f'<row spans="1:1" r="{n}">{cell}</row><row/><row>{cell}</row>' for n in range(2, 200, 9))
     )
-    shares = [list(xlsx.read_cells(content, share, 3)) for share in range(3)]
-    assert sorted(sum(shares, [])) == list(xlsx.read_cells(content))
-    assert max(map(len, shares)) < 44
+    pieces = [list(xlsx.read_piece(*piece)) for piece in xlsx.split_file(content) if piece[0]]
+    assert sum(pieces, []) == [(row, 0, '<row r="1"> ёж', None) for n in range(2, 200, 9) for row in (n - 1, n)]
+    assert max(map(len, pieces)) < 44 or piece_bytes > len(content)
+
+
+@pytest.mark.parametrize("count", [0, 100, 60_000])
+def test_the_anchor_of_a_form_button_is_no_row_at_any_file_size(decoded, count):
+    corners = "<from><xdr:row>1</xdr:row></from><to><xdr:row>3</xdr:row></to>"
+    button = f'<controls xmlns:xdr="urn:drawing"><anchor>{corners}</anchor></controls>'
+    content = workbook("".join(f"<row><c><v>{n}</v></c></row>" for n in range(count)), after=button)
+    assert decoded(content) == [(n, 0, str(n)) for n in range(count)]
 
 
 def test_a_large_workbook_is_decoded_by_several_tasks(spark, tmp_path):

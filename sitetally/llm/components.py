@@ -1,38 +1,64 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al. 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
 
+Each step sorts the links by node and points nodes to the smallest one that their task knows them to
+be connected with (Park et al. 2016). That is right however the links are cut into tasks, so a hub
+simply spans many, and it needs fewer steps the more of a component one task sees.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.llm.frames import store
-from sitetally.operators.joins import Salt, lookup
+
+_BATCHES_AT_ONCE = 50
 
 
 def connect(links: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node of its component, for every linked node that is not a root itself.
 
-    `links` has two columns of nodes and should be cheap to read. Direction, repeats, loops and
-    links with a null end do not matter. The steps never add to the number of links, and a hub's
-    links are spread over all tasks.
+    `links` has two columns of whole numbers and should be cheap to read. Direction, repeats, loops
+    and links with a null end do not matter.
     """
-    edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    while not _are_stars(edges):
-        around = edges.union(edges.select("root", "node")).toDF("node", "other")
-        salt = Salt("other", keys_in=around)
-        # Large star: a node's larger neighbours move to the smallest of it and its neighbours.
-        larger = lookup(around.where("other > node"), _smallest(edges), "node", salt=salt)
-        moved = larger.selectExpr("other AS node", "coalesce(smallest, node) AS root").distinct()
-        # Small star: a node and its smaller neighbours move to the smallest of them.
-        smaller = lookup(moved.toDF("node", "other"), _smallest(moved), "node", "inner", salt=salt)
-        edges = store(smaller.selectExpr("if(other = smallest, node, other) AS node", "smallest AS root").distinct())
-    return edges
+    edges = links.toDF("node", "root").where("node != root").selectExpr("bigint(node)", "bigint(root)")
+    while True:
+        both_ways = edges.union(edges.select("root", "node"))
+        edges = store(_star(_star(both_ways, only_larger=True), only_larger=False))
+        if _are_stars(edges):
+            return edges.distinct()
+
+
+def _star(edges: DataFrame, only_larger: bool) -> DataFrame:
+    in_order = edges.repartitionByRange("node", "root").sortWithinPartitions("node", "root")
+    return in_order.mapInArrow(partial(_repoint, only_larger=only_larger), "node long, root long")
+
+
+def _repoint(batches: Iterable[pa.RecordBatch], only_larger: bool) -> Iterator[pa.RecordBatch]:
+    """New edges for each node and for its neighbours, or only for the larger of these."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        ends = np.array([column.to_numpy() for column in pa.concat_batches(some).columns])
+        nodes, (own, neighbour) = np.unique(ends, return_inverse=True)
+        smallest = _smallest_connected(own, neighbour, len(nodes))
+        moved = np.union1d(own, neighbour[neighbour > own] if only_larger else neighbour)
+        moved = moved[smallest[moved] != moved]
+        yield pa.record_batch({"node": nodes[moved], "root": nodes[smallest[moved]]})
 
 
-def _smallest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _smallest_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    parent = np.arange(count)
+    while (parent[one] != parent[other]).any():
+        np.minimum.at(parent, np.maximum(parent[one], parent[other]), np.minimum(parent[one], parent[other]))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots, and no root has one."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "node"))
-    seen = ends.groupBy("node").agg(F.max("has_root").alias("has_root"), F.count("*").alias("edges"))
-    return seen.where("has_root = 1 AND edges > 1").count() == 0
+    """Whether every node is seen with one root only, a root with itself."""
+    seen = edges.select(F.explode(F.array("node", "root")).alias("node"), "root")
+    return seen.groupBy("node").agg((F.min("root") != F.max("root")).alias("torn")).where("torn").count() == 0

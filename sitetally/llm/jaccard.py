@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sitetally.llm.components import connect
 from sitetally.llm.frames import KEY, row_key, store, unwrapped, wrapped
 from sitetally.llm.shingles import ordered_sets
-from sitetally.operators.joins import Salt, lookup
+from sitetally.operators.joins import HotKeys, Salt, lookup
 from sitetally.operators.ordering import top_rows
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
@@ -75,12 +75,13 @@ def _link(sets: DataFrame, originals: DataFrame, percent: int, fragments: int) -
     """`node` and `root` as `connect` would give them for all links among the `originals` of `sets`."""
     prefix = F.expr(f"slice(shared, 1, size(shared) - ({percent} * size + 99) div 100 + 1)")
     prefixes = sets.select("node", "size", F.size("shared").alias("n_shared"), prefix.alias("prefix"))
-    postings = (
+    postings = store(
         prefixes.join(originals, "node", "left_semi")
         .select("node", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
         .selectExpr("shingle", "node", "size", "n_shared - place AS rest", "node AS root")
     )
-    postings = _open_buckets(store(postings), percent)
+    large_buckets = Salt("node", HotKeys(postings, ["shingle"]))
+    postings = _open_buckets(postings, large_buckets, percent)
     segments = store(_segments(sets, postings.select("node").distinct(), fragments))
     roots = postings.select("node", "root").limit(0)
     for count in chain(_FIRST_PIVOTS, repeat(_LATER_PIVOTS)):
@@ -89,27 +90,27 @@ def _link(sets: DataFrame, originals: DataFrame, percent: int, fragments: int) -
         # Outsiders first, as a bucket is done when they have left; then the sets most likely to link.
         order = [F.col("root") == F.col("usual_root"), F.desc(F.col("rest") / F.col("size")), "node"]
         pivots = store(top_rows(postings, "turn", count, order, ["shingle"]))
-        pairs = store(_candidates(postings, pivots, percent))
-        roots = connect(store(_similar(pairs, segments, fragments, percent)).union(roots))
+        pairs = store(_candidates(postings, pivots, large_buckets, percent))
+        roots = connect(store(_similar(pairs, segments, fragments, percent).union(roots)))
         left = postings.join(pivots, ["shingle", "node"], "left_anti").drop("root", "usual_root")
         regrouped = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        postings = _open_buckets(store(regrouped), percent)
+        postings = _open_buckets(store(regrouped), large_buckets, percent)
 
 
-def _open_buckets(postings: DataFrame, percent: int) -> DataFrame:
+def _open_buckets(postings: DataFrame, salt: Salt, percent: int) -> DataFrame:
     """The postings that may still link two groups, with `usual_root`, the group of a random member of the bucket."""
     usual = F.min_by("root", F.xxhash64("node")).alias("usual_root")
     mixed = (F.min("root") != F.max("root")).alias("mixed")
     buckets = postings.groupBy("shingle").agg(usual, mixed, F.min("size").alias("least"), F.max("rest").alias("most"))
-    members = lookup(postings, buckets.where("mixed"), "shingle", "inner", salt=Salt("node"))
+    members = lookup(postings, buckets.where("mixed"), "shingle", "inner", salt=salt)
     possible = _suffices(F.least("rest", "most"), F.col("size") + F.col("least"), percent)
     return store(members.where(possible).drop("mixed", "least", "most"))
 
 
-def _candidates(postings: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+def _candidates(postings: DataFrame, pivots: DataFrame, salt: Salt, percent: int) -> DataFrame:
     """In the bucket of two sets' first common shingle, what follows it in each bounds their overlap."""
     beside = pivots.select("shingle", F.struct("node", "size", "rest", "root").alias("pivot"))
-    met = lookup(postings, beside, "shingle", "inner", salt=Salt("node")).where("root != pivot.root")
+    met = lookup(postings, beside, "shingle", "inner", salt=salt).where("root != pivot.root")
     sizes = F.col("size") + F.col("pivot.size")
     possible = met.where(_suffices(F.least("rest", "pivot.rest"), sizes, percent))
     return possible.select("node", F.col("pivot.node").alias("pivot"), sizes.alias("sizes")).distinct()

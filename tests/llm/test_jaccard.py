@@ -1,11 +1,11 @@
 import random
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
-from sitetally.llm import jaccard, shingles
+from sitetally.llm import components, jaccard, shingles
 from sitetally.llm.components import connect
 from sitetally.llm.jaccard import drop_near_copies, jaccard_groups
 from tests.llm.corpus import AT_SCALE, ODD_TEXTS, assert_keeps_columns, documents, prose, words_of
@@ -80,8 +80,10 @@ def test_no_documents_give_no_groups(spark):
     assert rows_of(jaccard_groups(documents(spark, []))) == []
 
 
-def test_components_of_a_chain_a_hub_and_a_ring(spark):
-    chain, hub = [(n + 1, n) for n in range(60)], [(500, n) for n in range(100, 900)]
+def test_components_of_a_chain_a_hub_and_a_ring(spark, monkeypatch):
+    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 1)
+    chain, hub = pairwise(random.Random(0).sample(range(61), 61)), [(500, n) for n in range(100, 900)]
     links = [*chain, *hub, (-1, -2), (-2, -3), (-3, -1), (-1, -3), (70, 70), (None, 5)]
     expected = [(-2, -3), (-1, -3), *((n, 0) for n in range(1, 61)), *((n, 100) for n in range(101, 900))]
-    assert rows_of(connect(frame(spark, links, "x long, y long"))) == expected
+    with settings(spark, AT_SCALE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        assert rows_of(connect(frame(spark, links, "x long, y long"))) == expected

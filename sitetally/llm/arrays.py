@@ -76,6 +76,30 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def whole_runs(
+    batches: Iterable[pa.RecordBatch], keys: list[str], rows: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted batches regrouped into ones of about `rows` that cut no run of equal `keys`, with the runs' bounds."""
+
+    def with_runs(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
+        joined = pa.concat_batches(parts)
+        changes = np.zeros(len(joined) + 1, bool)
+        for key in keys:
+            changes[equal_runs(joined[key].to_numpy())] = True
+        return joined, np.flatnonzero(changes)
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held[1:])) >= rows:
+            joined, bounds = with_runs(held)
+            held = [joined[bounds[-2] :]]
+            if len(bounds) > 2:
+                yield joined[: bounds[-2]], bounds[:-1]
+    if held:
+        yield with_runs(held)
+
+
 def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     """Slices of whole texts with about `size` bytes each, which bound a task's working memory."""
     _, bounds = flat_bytes(texts)

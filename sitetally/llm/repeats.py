@@ -17,15 +17,25 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import binary_runs, bounds_of, equal_runs, flat_bytes, run_numbers, run_sums
+from sitetally.llm.arrays import (
+    binary_runs,
+    bounds_of,
+    equal_runs,
+    flat_bytes,
+    read_runs,
+    run_numbers,
+    run_sums,
+    scramble,
+    whole_runs,
+)
 from sitetally.llm.frames import KEY, row_key, store, unwrapped, wrapped
-from sitetally.llm.suffixes import Geometry, shared_prefixes
-from sitetally.operators.joins import Salt, lookup
+from sitetally.llm.suffixes import Block, Geometry, Pairs, double_prefixes, rank_pairs, read_blocks
+from sitetally.operators.joins import lookup
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 # About so many suffixes are compared at once. A larger group is dealt to several tasks, which then compare notes.
-_BLOCK_ROWS = 20_000
-_PAGE_BYTES = 1 << 16
+_GROUP_ROWS = 20_000
+_ANCHOR = np.dtype([("at", "<i4"), ("way", "<i4")])
 
 
 def remove_repeats(docs: DataFrame, *, min_bytes: int = 400) -> DataFrame:
@@ -55,16 +65,14 @@ def repeated_spans(docs: DataFrame, geometry: Geometry) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= geometry.min_bytes).select(*row_key(), "text")
     kept_in = scratch_folder(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
-        suffixes = shared_prefixes(texts, geometry)
-        past_threshold = suffixes.where(F.col("length") >= geometry.min_bytes)
-        inner = store(_merged(past_threshold.selectExpr(*KEY, "bigint(at) AS start", "bigint(at) + length AS end")))
-        anchors = store(_unsettled(suffixes.where("level = core_level"), inner, geometry))
-        surroundings = store(
-            lookup(texts, anchors, KEY, "inner").mapInArrow(
-                lambda batches: _surroundings(batches, geometry),
-                "key long, tag int, at long, way int, before long, after long, bytes binary",
-            )
+        blocks = double_prefixes(texts, geometry)
+        unsettled = partial(_unsettled_cores, geometry=geometry)
+        anchors = store(rank_pairs(blocks, unsettled, _anchors_to_compare, "key long, tag int, anchors binary"))
+        surroundings = lookup(texts, anchors.dropDuplicates(KEY), KEY, "inner").mapInArrow(
+            lambda batches: _surroundings(batches, geometry),
+            "key long, tag int, at long, way long, before long, after long, bytes binary",
         )
+        inner = blocks.mapInArrow(_inner_spans, "key long, tag int, start long, end long")
         return store(_merged(inner.union(_matching_windows(surroundings, geometry))), kept_in)
 
 
@@ -87,22 +95,29 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.groupBy(*KEY, "start").agg(F.max("end").alias("end"))
 
 
-def _unsettled(cores: DataFrame, inner: DataFrame, geometry: Geometry) -> DataFrame:
-    """Per document, the `anchors` with a window that is not yet removed, and all that share a rank with such a one.
+def _inner_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in read_blocks(batches):
+        keys, start = block.located(block.spans["start"])
+        yield pa.record_batch(keys | {"start": start, "end": start + block.spans["end"] - block.spans["start"]})
+
+
+def _unsettled_cores(block: Block, geometry: Geometry) -> Pairs:
+    """All cores by rank and stem. Wanted are those with a window that the doubling has not removed."""
+    at = block.cores["at"].astype(np.int64)
+    span = np.searchsorted(block.spans["start"], at - geometry.flank, side="right")
+    unsettled = np.append(0, block.spans["end"])[span] < at + geometry.min_bytes
+    return Pairs(block.cores["stem_sum"].astype(np.int64), block.cores["rank"].copy(), unsettled)
 
-    Each has its position `at` and, if its rank has too many members for one task, a `way`.
-    """
-    # Joined page by page, so that the anchors of a very long text do not each meet all its spans.
-    pages = f"explode(sequence(start div {_PAGE_BYTES}, end div {_PAGE_BYTES})) AS page"
-    spans = inner.selectExpr("key AS span_key", "tag AS span_tag", "start", "end", pages)
-    within = f"start <= at - {geometry.flank} AND bigint(at) + {geometry.min_bytes} <= end"
-    covers = F.expr(f"key = span_key AND tag = span_tag AND at div {_PAGE_BYTES} = page AND {within}")
-    ranks = cores.join(spans, covers, "left").groupBy("level", "rank")
-    counted = ranks.agg(F.count("*").alias("members"), F.count("start").alias("settled")).where("settled < members")
-    members = lookup(cores, counted, ["level", "rank"], "inner", salt=Salt("key"))
-    ways = F.ceil(F.col("members") / _BLOCK_ROWS)
-    way = F.when(ways > 1, F.pmod(F.xxhash64("key", "at"), ways)).cast("int")
-    return members.groupBy(*KEY).agg(F.collect_set(F.struct("at", way.alias("way"))).alias("anchors"))
+
+def _anchors_to_compare(block: Block, found: np.ndarray) -> pa.Table:
+    """Per document, the anchors that share their core with an unsettled one, each with a way if its group is dealt."""
+    chosen = np.flatnonzero(found["members"])
+    chosen = chosen[np.argsort(block.cores["at"][chosen])]
+    positions, ways = block.cores["at"][chosen], -(-found["members"][chosen] // _GROUP_ROWS)
+    keys, at = block.located(positions)
+    draw = scramble((keys["key"] + at).view(np.uint64)).view(np.int64)
+    anchors, by_doc = np.rec.fromarrays([at, np.where(ways > 1, draw % ways, -1)], _ANCHOR), equal_runs(positions - at)
+    return pa.table({name: own[by_doc[:-1]] for name, own in keys.items()} | {"anchors": binary_runs(anchors, by_doc)})
 
 
 def _surroundings(batches: Iterable[pa.RecordBatch], geometry: Geometry) -> Iterator[pa.RecordBatch]:
@@ -111,13 +126,14 @@ def _surroundings(batches: Iterable[pa.RecordBatch], geometry: Geometry) -> Iter
     for batch in batches:
         data, bounds = flat_bytes(batch["text"])
         around = sliding_window_view(np.pad(data, geometry.flank), width)
-        anchors, owners = batch["anchors"].flatten(), batch["anchors"].value_parent_indices().to_numpy()
-        for first in range(0, len(anchors), _BLOCK_ROWS):
-            some, doc = anchors[first : first + _BLOCK_ROWS], owners[first : first + _BLOCK_ROWS]
-            at = some.field("at").to_numpy().astype(np.int64)
+        anchors, by_doc = read_runs(batch["anchors"], _ANCHOR)
+        owners = run_numbers(by_doc)
+        for first in range(0, len(anchors), _GROUP_ROWS):
+            doc = owners[first : first + _GROUP_ROWS]
+            at, way = (anchors[name][first : first + _GROUP_ROWS].astype(np.int64) for name in _ANCHOR.names)
             yield pa.record_batch(
                 {name: batch[name].take(doc) for name in KEY}
-                | {"at": at, "way": some.field("way"), "before": np.minimum(at, geometry.flank)}
+                | {"at": at, "way": way, "before": np.minimum(at, geometry.flank)}
                 | {"after": np.minimum(np.diff(bounds)[doc] - at - geometry.stem, geometry.flank)}
                 | {"bytes": binary_runs(around[bounds[doc] + at].ravel(), width * np.arange(len(at) + 1))}
             )
@@ -129,8 +145,8 @@ def _matching_windows(surroundings: DataFrame, geometry: Geometry) -> DataFrame:
     grouped = surroundings.withColumn("group", group).repartition("group").sortWithinPartitions("group")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _whole_groups(batches):
-            yield from _compare(block, geometry)
+        for rows, _ in whole_runs(batches, ["group"], _GROUP_ROWS // 4):
+            yield from _compare(rows, geometry)
 
     found = store(grouped.mapInArrow(compare, "key long, tag int, start long, end long, window binary"))
     # Each way of a dealt group names a window once, so a partition here has one row per way at most.
@@ -138,37 +154,25 @@ def _matching_windows(surroundings: DataFrame, geometry: Geometry) -> DataFrame:
     return found.where("window IS NULL").union(notes.where("ways > 1").drop("ways")).drop("window")
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = None
-    for batch in batches:
-        held = batch if held is None else pa.concat_batches([held, batch])
-        last_group = int(equal_runs(held["group"].to_numpy())[-2])
-        if last_group >= _BLOCK_ROWS // 4:
-            yield held[:last_group]
-            held = held[last_group:]
-    if held is not None:
-        yield held
-
-
-def _compare(block: pa.RecordBatch, geometry: Geometry) -> Iterator[pa.RecordBatch]:
+def _compare(batch: pa.RecordBatch, geometry: Geometry) -> Iterator[pa.RecordBatch]:
     """Two windows are equal if they agree leftwards and rightwards from their anchors, each for its share."""
     flank, size = geometry.flank, geometry.min_bytes
-    around = flat_bytes(block["bytes"])[0].reshape(len(block), -1)
-    at, before, after = (block[name].to_numpy() for name in ("at", "before", "after"))
-    is_dealt = block["way"].is_valid().to_numpy(zero_copy_only=False)
+    around = flat_bytes(batch["bytes"])[0].reshape(len(batch), -1)
+    at, before, after = (batch[name].to_numpy() for name in ("at", "before", "after"))
+    is_dealt = batch["way"].to_numpy() >= 0
     left_place, left_common = _sorted_places(around[:, flank - 1 :: -1])
     right_place, right_common = _sorted_places(around[:, flank:])
 
     def findings(rows: np.ndarray, start: np.ndarray, end: np.ndarray, windows: list) -> pa.RecordBatch:
         spans = {"start": start, "end": end, "window": pa.array(windows, pa.binary())}
-        return pa.record_batch({name: block[name].take(rows) for name in KEY} | spans)
+        return pa.record_batch({name: batch[name].take(rows) for name in KEY} | spans)
 
-    most_left, least_left = np.full(len(block), -1), np.full(len(block), flank)
+    most_left, least_left = np.full(len(batch), -1), np.full(len(batch), flank)
     for left in range(flank + 1):
         fits = np.flatnonzero((before >= left) & (after >= flank - left))
         same_left = np.cumsum(left_common < left)[left_place[fits]]
         same_right = np.cumsum(right_common < size - left)[right_place[fits]]
-        windows = pd.Index(same_left * (len(block) + 1) + same_right)
+        windows = pd.Index(same_left * (len(batch) + 1) + same_right)
         repeated = fits[windows.duplicated(keep=False)]
         most_left[repeated], least_left[repeated] = left, np.minimum(least_left[repeated], left)
         if is_dealt.any():

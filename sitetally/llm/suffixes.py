@@ -3,43 +3,53 @@
 Sorting a suffix for every byte would shuffle some thirty times the corpus in each step. Here
 suffixes start only at *anchors*: in every stretch of `spacing` positions, the one whose next eight
 bytes have the least hash (Schleimer et al. 2003). Equal text has equal anchors, wherever it stands.
-An anchor's *phrase* runs to the anchor of the stretch right after it.
+An anchor's *phrase* runs to the anchor of the stretch right after it, and the phrase's 64-bit hash
+is the suffix's first rank.
 
-The first sort ranks the phrases by their bytes. Each later one pairs a suffix's rank with the rank
-found at its end, sorts the pairs and ranks anew, which doubles the phrases compared. A suffix leaves
-when it is unique or past the threshold. Hashes only place the anchors: equal ranks mean equal bytes.
+Each step pairs a suffix's rank with the rank found at its end, has Spark sort all pairs, and ranks
+them anew, which doubles the phrases compared. A suffix leaves when it is unique or past the
+threshold. Between steps the suffixes rest in *blocks* of whole documents, where pairing is a local
+lookup. A block sends each distinct pair once, so text that is everywhere makes no hot key.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import (
-    binary_runs,
-    bounds_of,
     eight_byte_windows,
     equal_runs,
     flat_bytes,
-    ranges,
+    in_portions,
+    read_runs,
+    run_numbers,
+    run_sums,
+    whole_runs,
 )
-from sitetally.llm.frames import KEY, store
-from sitetally.llm.words import SPREAD
+from sitetally.llm.cells import to_cells
+from sitetally.llm.frames import KEY, store, total
+from sitetally.llm.words import SPREAD, hash_spans
 
 _GRAM = 8
 _CHUNK_BYTES = 1 << 17
+_BLOCK_BYTES = 8 << 20
 _PLACE_MASK = (1 << 24) - 1
+_RANKED_AT_ONCE = 500_000
 
-_SUFFIX = "key long, tag int, at int, length int, core_level int"
-_SUFFIX_COLUMNS = [field.split()[0] for field in _SUFFIX.split(", ")]
+# Positions count the bytes of all texts of a block.
+_DOC = np.dtype([("key", "<i8"), ("tag", "<i4"), ("start", "<u4")])
+_SUFFIX = np.dtype([("at", "<u4"), ("length", "<u2"), ("core_level", "<i2"), ("stem_sum", "<u4"), ("rank", "<i8")])
+_SPAN = np.dtype([("start", "<i8"), ("end", "<i8")])
+_ANSWER = np.dtype([("index", "<i4"), ("rank", "<i8"), ("members", "<i8")])
+_BLOCK_SCHEMA = "block long, docs binary, shared binary, cores binary, spans binary, pairs long"
 
 
 @dataclass(frozen=True)
@@ -69,107 +79,174 @@ class Geometry:
         return self.min_bytes - self.flank
 
 
-def shared_prefixes(texts: DataFrame, geometry: Geometry) -> DataFrame:
-    """All steps' suffixes whose first `length` bytes, 2 ** `level` phrases, also begin another suffix.
+class Block(NamedTuple):
+    """Some documents and what is known of their suffixes.
 
-    `texts` has the row key and `text`. A row of the result has the row key, the suffix's position
-    `at`, and its `rank` within the level. `core_level` is the last level that a suffix's stem
-    decides: suffixes with equal stems have the same, and are there with equal ranks.
+    `shared` are the suffixes whose first `length` bytes also begin another; equal ranks tell which.
+    `spans` are the merged prefixes of those that got past the threshold. `cores` are the suffixes
+    that were still shared at their `core_level`, the last step that their stem alone decides: two
+    anchors with equal stems are both there, with equal ranks and equal checksums `stem_sum`.
     """
-    unranked = texts.mapInArrow(lambda batches: _phrases(batches, geometry), f"{_SUFFIX}, phrase binary")
-    levels, order = [], ["phrase"]
-    for level in count():
-        ranked = _rerank(unranked, order)
-        levels.append(ranked.withColumn("level", F.lit(level)))
-        short = ranked.where(F.col("length") < geometry.min_bytes)
-        if short.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        # Rows that are repeated in full have their positions twice, and must not multiply.
-        ahead = ranked.selectExpr(*KEY, "at AS end", "rank AS next_rank", "length AS more")
-        paired = short.withColumn("end", F.expr("at + length")).join(ahead.dropDuplicates([*KEY, "end"]), [*KEY, "end"])
-        order = ["rank", "next_rank"]
-        unranked = paired.withColumn("length", F.expr("length + more")).select(*_SUFFIX_COLUMNS, *order)
-
-
-def _rerank(suffixes: DataFrame, order: list[str]) -> DataFrame:
-    """Sort by `order`, give each run of equal rows its first place as `rank`, and drop the runs of one row.
-
-    Partitions are cut by position too, so a prefix that is everywhere spreads over many. Their
-    first and last rows, the *seams*, then show which runs continue across a cut.
+
+    number: int
+    docs: np.ndarray
+    shared: np.ndarray
+    cores: np.ndarray
+    spans: np.ndarray
+
+    def located(self, positions: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """The row keys of the documents at `positions`, and the positions within them."""
+        docs = self.docs[np.searchsorted(self.docs["start"], positions, side="right") - 1]
+        return {name: docs[name].copy() for name in KEY}, positions.astype(np.int64) - docs["start"]
+
+
+class Pairs(NamedTuple):
+    """Pairs to be ranked. Those of which no occurrence is `wanted` are treated as unique."""
+
+    first: np.ndarray
+    second: np.ndarray
+    wanted: np.ndarray
+
+
+def double_prefixes(texts: DataFrame, geometry: Geometry) -> DataFrame:
+    """The blocks of `texts`, which has the row key and `text`, once every suffix is unique or past the threshold."""
+    blocks = store(texts.mapInArrow(lambda batches: _first_blocks(batches, geometry), _BLOCK_SCHEMA))
+    for level in count(1):
+        if not total(blocks, "pairs"):
+            return blocks
+        doubled = partial(_doubled, geometry=geometry, level=level)
+        blocks = store(rank_pairs(blocks, partial(_doubling_pairs, geometry=geometry), doubled, _BLOCK_SCHEMA))
+
+
+def rank_pairs(
+    blocks: DataFrame, pairs_of: Callable[[Block], Pairs], then: Callable[[Block, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Sort the pairs of all blocks together, and give `then` each block with what was found about its pairs.
+
+    That is `members`, how often the pair occurs in all, and `rank`, which rises with the sort order.
+    Both are 0 for a unique pair.
     """
-    seam_type = suffixes.select(F.struct(*order)).schema[0].dataType.simpleString()
-    in_order = suffixes.repartitionByRange(*order, "key", "at").sortWithinPartitions(*order)
-    schema = f"{_SUFFIX}, rank long, alone boolean, seam {seam_type}"
-    ranked = store(in_order.mapInArrow(lambda batches: _rank_runs(batches, order), schema))
-
-    runs, mended = defaultdict(dict), {}
-    for seam, rank, alone in ranked.where("seam IS NOT NULL").select("seam", "rank", "alone").collect():
-        runs[seam][rank] = alone
-    for parts in runs.values():
-        mended |= dict.fromkeys(parts, -1 if list(parts.values()) == [True] else min(parts))
-    # Two rows per partition at most.
-    changes = pa.table({"rank": list(mended), "mended": list(mended.values())})
-    changes = F.broadcast(ranked.sparkSession.createDataFrame(changes, "rank long, mended long"))
-    joined = ranked.join(changes, "rank", "left").select(*_SUFFIX_COLUMNS, F.coalesce("mended", "rank").alias("rank"))
-    return joined.where("rank >= 0")
-
-
-def _rank_runs(batches: Iterable[pa.RecordBatch], order: list[str]) -> Iterator[pa.RecordBatch]:
-    """A batch's last row is held back until the next batch shows whether its run goes on."""
-    first_place = place = TaskContext.get().partitionId() << 40
-    held, held_rank = None, place
-
-    def ranked(rows: pa.RecordBatch, ranks: np.ndarray, alone: np.ndarray, is_seam: np.ndarray) -> pa.RecordBatch:
-        kept = np.flatnonzero(~alone | is_seam)
-        seams = rows.select(order).to_struct_array().take(pa.array(kept, mask=~is_seam[kept]))
-        columns = {name: rows[name].take(kept) for name in _SUFFIX_COLUMNS}
-        return pa.record_batch(columns | {"rank": ranks[kept], "alone": alone[kept], "seam": seams})
 
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read_blocks(batches):
+            pairs = pairs_of(block)
+            index, example = _distinct(pairs)
+            columns = {"first": pairs.first[example], "second": pairs.second[example]}
+            columns |= {"asker": np.full(len(example), block.number), "index": np.arange(len(example))}
+            columns |= {"count": np.bincount(index), "wanted": np.bincount(index, pairs.wanted) > 0}
+            yield pa.record_batch(columns)
+
+    def take_answers(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        (block,) = read_blocks([rows])
+        (index, example), answers = _distinct(pairs_of(block)), read_runs(replies["answers"], _ANSWER)[0]
+        found = np.zeros(len(example), _ANSWER)
+        found[answers["index"]] = answers
+        return then(block, found.take(index))
+
+    asked = blocks.mapInArrow(ask, "first long, second long, asker long, index long, count long, wanted boolean")
+    in_order = asked.repartitionByRange("first", "second").sortWithinPartitions("first", "second")
+    answered = in_order.mapInArrow(_rank_runs, "shard long, answers binary")
+    return blocks.groupBy("block").cogroup(answered.groupBy("shard")).applyInArrow(take_answers, schema)
+
+
+def read_blocks(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Block]:
+    kinds = {"docs": _DOC, "shared": _SUFFIX, "cores": _SUFFIX, "spans": _SPAN}
     for batch in batches:
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        differs = reduce(pc.or_, (pc.not_equal(rows[name][1:], rows[name][:-1]) for name in order))
-        ends_run, places = differs.to_numpy(zero_copy_only=False), place + np.arange(len(rows))
-        ranks = np.maximum.accumulate(np.append(held_rank, np.where(ends_run, places[1:], 0)))
-        yield ranked(rows, ranks, ends_run & (ranks == places)[:-1], places[:-1] == first_place)
-        held, held_rank, place = rows[-1:], ranks[-1], places[-1]
-    if held is not None:
-        yield ranked(held, np.array([held_rank]), np.array([held_rank == place]), np.array([True]))
-
-
-def _phrases(batches: Iterable[pa.RecordBatch], geometry: Geometry) -> Iterator[pa.RecordBatch]:
-    """Texts are taken in chunks of bytes, so that a very long one needs no more working memory than any other."""
-    sight = geometry.spacing + _GRAM
-    for batch in batches:
+        for row, number in enumerate(batch["block"].to_pylist()):
+            yield Block(number, *(np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in kinds.items()))
+
+
+def _as_row(block: Block, geometry: Geometry) -> pa.Table:
+    arrays = {name: [getattr(block, name).tobytes()] for name in Block._fields[1:]}
+    return pa.table({"block": [block.number]} | arrays | {"pairs": [len(_partners(block, geometry)[0])]})
+
+
+def _partners(block: Block, geometry: Geometry) -> tuple[np.ndarray, np.ndarray]:
+    """The shared suffixes below the threshold that have a shared suffix at their end, and that one for each."""
+    at, length = block.shared["at"].astype(np.int64), block.shared["length"]
+    ahead = np.searchsorted(at, at + length).clip(max=len(at) - 1)
+    own = np.flatnonzero((at[ahead] == at + length) & (length < geometry.min_bytes))
+    return own, ahead[own]
+
+
+def _doubling_pairs(block: Block, geometry: Geometry) -> Pairs:
+    own, ahead = _partners(block, geometry)
+    return Pairs(block.shared["rank"][own], block.shared["rank"][ahead], np.ones(len(own), bool))
+
+
+def _doubled(block: Block, found: np.ndarray, geometry: Geometry, level: int) -> pa.Table:
+    still_shared = found["members"] > 0
+    own, ahead = (side[still_shared] for side in _partners(block, geometry))
+    shared = block.shared.take(own)
+    shared["length"] += block.shared["length"][ahead]
+    shared["rank"] = found["rank"][still_shared]
+
+    past = shared[shared["length"] >= geometry.min_bytes]
+    starts = np.sort(np.append(block.spans["start"], past["at"]))
+    ends = np.sort(np.append(block.spans["end"], past["at"] + past["length"]))
+    gaps = starts[1:] > ends[:-1]
+    spans = np.rec.fromarrays([np.append(starts[:1], starts[1:][gaps]), np.append(ends[:-1][gaps], ends[-1:])], _SPAN)
+    cores = np.concatenate([block.cores, shared[shared["core_level"] == level]])
+    return _as_row(block._replace(shared=shared, cores=cores, spans=spans), geometry)
+
+
+def _distinct(pairs: Pairs) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's number among the distinct pairs, and for each of these one place where it occurs."""
+    first, second = pd.factorize(pairs.first)[0], pd.factorize(pairs.second)[0]
+    index, distinct = pd.factorize(first * len(second) + second)
+    example = np.empty(len(distinct), np.int64)
+    example[index] = np.arange(len(index))
+    return index, example
+
+
+def _rank_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A run of equal pairs is ranked by the place of its first row."""
+    place = TaskContext.get().partitionId() << 40
+    for rows, bounds in whole_runs(batches, ["first", "second"], _RANKED_AT_ONCE):
+        members = run_sums(rows["count"].to_numpy(), bounds)
+        is_wanted = run_sums(rows["wanted"].to_numpy(zero_copy_only=False), bounds) > 0
+        run = run_numbers(bounds)
+        kept = np.flatnonzero(((members > 1) & is_wanted)[run])
+        found = [rows["index"].to_numpy()[kept], place + bounds[run[kept]], members[run[kept]]]
+        yield pa.record_batch(to_cells(rows["asker"].to_numpy()[kept], answers=np.rec.fromarrays(found, _ANSWER)))
+        place += len(rows)
+
+
+def _first_blocks(batches: Iterable[pa.RecordBatch], geometry: Geometry) -> Iterator[pa.RecordBatch]:
+    for number, batch in enumerate(in_portions(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 24):
         data, bounds = flat_bytes(batch["text"])
-        for begin in range(0, len(data), _CHUNK_BYTES):
-            base, end = max(begin - geometry.flank, 0), min(begin + _CHUNK_BYTES, len(data))
-            choice = _choices(data[base:], end - base + geometry.min_bytes, geometry.spacing)
-            last_chooser = equal_runs(choice)[1:] - 1
-            last_chooser = last_chooser[(choice[last_chooser] >= begin - base) & (choice[last_chooser] < end - base)]
-            doc = np.searchsorted(bounds, base + choice[last_chooser], side="right") - 1
-            # Stretches that reach into a neighbouring text choose neither an anchor nor a phrase's end.
-            inside = (base + last_chooser >= bounds[doc]) & (base + choice[last_chooser] + sight <= bounds[doc + 1])
-            anchors, doc = choice[last_chooser[inside]], doc[inside]
-            lengths = choice[anchors + 1] - anchors
-            has_stem = base + anchors + geometry.stem <= bounds[doc + 1]
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(doc),
-                    "tag": batch["tag"].take(doc),
-                    "at": (base + anchors - bounds[doc]).astype(np.int32),
-                    "length": lengths.astype(np.int32),
-                    "core_level": np.where(has_stem, _core_levels(anchors, choice, geometry.stem - sight), -1),
-                    "phrase": binary_runs(data[ranges(base + anchors, lengths)], bounds_of(lengths)),
-                }
-            )
-
-
-def _choices(data: np.ndarray, stretches: int, spacing: int) -> np.ndarray:
+        docs = np.rec.fromarrays([*(batch[name].to_numpy() for name in KEY), bounds[:-1]], _DOC)
+        # In chunks of bytes, so that a very long text needs no more working memory than any other.
+        suffixes = np.concatenate([_phrases(data, bounds, at, geometry) for at in range(0, len(data), _CHUNK_BYTES)])
+        block = Block(number, docs, suffixes, suffixes[suffixes["core_level"] == 0], np.zeros(0, _SPAN))
+        yield from _as_row(block, geometry).to_batches()
+
+
+def _phrases(data: np.ndarray, bounds: np.ndarray, begin: int, geometry: Geometry) -> np.ndarray:
+    """The suffixes at the anchors of the chunk at `begin`, each one phrase long."""
+    base, end = max(begin - geometry.flank, 0), min(begin + _CHUNK_BYTES, len(data))
+    sight, bounds = geometry.spacing + _GRAM, bounds - base
+    around = data[base : end + geometry.min_bytes + sight]
+    grams = eight_byte_windows(around, end - base + geometry.min_bytes + geometry.spacing) * SPREAD
+    choice = _choices(grams, geometry.spacing)
+
+    last_chooser = equal_runs(choice)[1:] - 1
+    last_chooser = last_chooser[(choice[last_chooser] >= begin - base) & (choice[last_chooser] < end - base)]
+    doc = np.searchsorted(bounds, choice[last_chooser], side="right") - 1
+    # Stretches that reach into a neighbouring text choose neither an anchor nor a phrase's end.
+    inside = (last_chooser >= bounds[doc]) & (choice[last_chooser] + sight <= bounds[doc + 1])
+    anchors, text_ends = choice[last_chooser[inside]], bounds[doc[inside] + 1]
+
+    lengths, gram_sums = choice[anchors + 1] - anchors, np.cumsum(grams >> 32)
+    levels = np.where(anchors + geometry.stem <= text_ends, _core_levels(anchors, choice, geometry.stem - sight), -1)
+    stem_sums = gram_sums[anchors + geometry.stem - _GRAM] - gram_sums[anchors]
+    ranks = hash_spans(around, anchors, lengths)
+    return np.rec.fromarrays([base + anchors, lengths, levels, stem_sums, ranks], _SUFFIX)
+
+
+def _choices(grams: np.ndarray, spacing: int) -> np.ndarray:
     """For the stretch at each position, where its least hash lies; of equal ones the last, which strides over runs."""
-    positions = stretches + spacing - 1
-    least = eight_byte_windows(data, positions) * SPREAD | _PLACE_MASK
-    least -= np.arange(positions, dtype=np.uint64)
-    covered = 1
+    least, covered = (grams | _PLACE_MASK) - np.arange(len(grams), dtype=np.uint64), 1
     while step := min(covered, spacing - covered):
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     return (~least & _PLACE_MASK).view(np.int64)

@@ -7,7 +7,7 @@ import pytest
 from sitetally.llm import repeats, suffixes
 from sitetally.llm.frames import row_key
 from sitetally.llm.repeats import drop_repeated_passages, remove_repeats
-from sitetally.llm.suffixes import Geometry, shared_prefixes
+from sitetally.llm.suffixes import Geometry, double_prefixes, read_blocks
 from tests.llm.corpus import AT_SCALE, ODD_TEXTS, assert_keeps_columns, documents, prose
 from tests.support import rows_of, settings
 
@@ -47,10 +47,10 @@ def tangled_texts(size: int) -> list[str | None]:
     return [*texts, halves[: size // 2], halves[size // 2 :], halves]
 
 
-@pytest.mark.parametrize(("size", "block_rows"), [(400, 20_000), (400, 8), (24, 8)])
-def test_removal_equals_a_count_of_every_window(spark, monkeypatch, size, block_rows):
-    monkeypatch.setattr(repeats, "_BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(repeats, "_PAGE_BYTES", 1000)
+@pytest.mark.parametrize(("size", "group_rows"), [(400, 20_000), (400, 8), (24, 8)])
+def test_removal_equals_a_count_of_every_window(spark, monkeypatch, size, group_rows):
+    monkeypatch.setattr(repeats, "_GROUP_ROWS", group_rows)
+    monkeypatch.setattr(suffixes, "_RANKED_AT_ONCE", 50)
     monkeypatch.setattr(suffixes, "_CHUNK_BYTES", 3000)
     unique = [prose(("unique", n), size) for n in range(4)]
     rows = [*enumerate(tangled_texts(size)), (-1, unique[0]), (-1, unique[0]), (-1, unique[1]), (None, unique[2])]
@@ -62,14 +62,14 @@ def test_removal_equals_a_count_of_every_window(spark, monkeypatch, size, block_
     assert_keeps_columns(cut)
 
 
-def test_equal_ranks_mean_equal_bytes_and_prefixes_double_past_the_threshold(spark):
-    texts = documents(spark, [(n, prose(n, 30) + prose("shared", 200)) for n in range(3)]).select(*row_key(), "text")
-    found = shared_prefixes(texts, Geometry(400)).join(texts, ["key", "tag"])
-    ranked = rows_of(found.selectExpr("level", "rank", "substr(text, at + 1, length)"))
-    assert min(Counter(ranked).values()) > 1
-    assert len({row[:2] for row in ranked}) == len(set(ranked))
-    assert [row[2] for row in ranked if row[0] == 0] == sorted(row[2] for row in ranked if row[0] == 0)
-    assert ranked[-1][0] >= 3 and max(len(row[2]) for row in ranked) >= 400
+def test_doubling_alone_finds_a_long_repeat_but_for_its_ends(spark):
+    passage = prose("shared", 2000)
+    texts = documents(spark, [(n, f"{n}{passage}{n}") for n in range(3)]).select(*row_key(), "text")
+    found = []
+    for block in read_blocks([double_prefixes(texts, Geometry(400)).toArrow()]):
+        found += zip(*(block.located(block.spans[edge])[1] for edge in ("start", "end")))
+    assert len(found) == 3
+    assert all(1 <= start <= 200 and len(passage) - 200 <= end <= len(passage) + 1 for start, end in found)
 
 
 def test_texts_stay_valid_where_a_span_cuts_a_character(spark):

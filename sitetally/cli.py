@@ -8,13 +8,16 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.catalog import QUERIES
+from sitetally.functions.times import home_clock
 from sitetally.plans.fleet import layouts, stock
 from sitetally.plans.fleet import loads as fleet_loads
+from sitetally.plans.fleet.report import write_daily_report
+from sitetally.plans.gates import presence, shifts
 from sitetally.plans.gates import reports as gate_reports
-from sitetally.plans.gates import shifts
 from sitetally.plans.gates.extract import Scope
 from sitetally.plans.procurement import audit, extract, nightly
 from sitetally.plans.procurement import reports as procurement_reports
+from sitetally.plans.refresh.loads import LOADS, Settings, refresh_one
 from sitetally.plans.workforce import morning
 from sitetally.runs import RunFailed, RunOptions
 from sitetally.session import build_session
@@ -36,6 +39,12 @@ _OPTIONS = {
     "--ingested-cells": {"action": "store_true", "help": "take sheet cells from ingest-workbooks, not the source"},
     "--run-id": {"help": "name of the run; give it again to resume after a stop"},
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "the morning that the run is for"},
+    "--gate-run-date": {"type": date.fromisoformat, "help": "the run date of the gate jobs, if it differs"},
+    "--start": {"type": home_clock, "help": "the first moment of the gate events to load"},
+    "--end": {"type": home_clock, "help": "their last moment"},
+    "--system": {"help": "the gate system to load instead of the load's usual one"},
+    "--shift-system": {"help": f"the gate system of the shift days instead of '{shifts.GATES.system}'"},
+    "--presence-system": {"help": f"the gate system of the stays instead of '{presence.GATES.system}'"},
     "--year": {"required": True, "type": int},
     "--interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int},
@@ -95,6 +104,13 @@ def fleet_morning(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return fleet_loads.run_morning(*_places(spark, arguments), _run_options(arguments))
 
 
+def fleet_report(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Write the daily fleet report from the nine stored tables."""
+    report = write_daily_report(Folder(spark, arguments.target))
+    print(report_files(report).path)
+    return read_report(report, "headline")
+
+
 def upsert_stock(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the stored stock sheets into the table of current stock."""
     target = Folder(spark, arguments.target)
@@ -102,10 +118,23 @@ def upsert_stock(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def workforce_morning(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Refresh the gate and watch tables for yesterday's year, and write their reports."""
-    day = arguments.run_date
-    scope = Scope.of_year((day - timedelta(days=1)).year)
-    return morning.run_morning(*_places(spark, arguments), scope, day, day, _run_options(arguments))
+    """Refresh the gate and watch tables and write their reports. The period defaults to the gates' current year."""
+    gate_date = arguments.gate_run_date or arguments.run_date
+    return morning.run_morning(
+        *_places(spark, arguments),
+        _scope(arguments, Scope.of_year((gate_date - timedelta(days=1)).year)),
+        gate_date,
+        arguments.run_date,
+        _run_options(arguments),
+        shifts.GATES.of_system(arguments.shift_system),
+        presence.GATES.of_system(arguments.presence_system),
+    )
+
+
+def refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Refresh one load and leave all other tables alone."""
+    settings = Settings(_scope(arguments, Settings().scope), arguments.system, arguments.run_date)
+    return refresh_one(arguments.name, *_places(spark, arguments), settings, _run_options(arguments))
 
 
 def export_attendance(spark: SparkSession, arguments: Arguments) -> None:
@@ -165,8 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     extracting.add_argument("--slices", type=int, default=12, help="number of parallel connections")
     add(ingest_workbooks, "--target").add_argument("folder")
     add(fleet_morning, "--source", "--target", "--run-id", "--ingested-cells")
+    add(fleet_report, "--target")
     add(upsert_stock, "--target")
-    add(workforce_morning, "--source", "--target", "--run-date", "--run-id", "--ingested-cells")
+    loading = ("--source", "--target", "--start", "--end", "--run-id", "--ingested-cells")
+    add(workforce_morning, *loading, "--run-date", "--gate-run-date", "--shift-system", "--presence-system")
+    refreshing = add(refresh, *loading, "--system")
+    refreshing.add_argument("name", choices=LOADS, metavar="NAME", help="one of %(choices)s")
+    refreshing.add_argument("--run-date", **_OPTIONS["--run-date"] | {"required": False})
     add(export_attendance, "--target")
     merging = add(merge_shift_days, "--source", "--target", "--year")
     merging.add_argument("cutoffs", nargs="+", type=datetime.fromisoformat, help="the UTC ends of all batches so far")
@@ -186,5 +220,12 @@ def _places(spark: SparkSession, arguments: Arguments) -> tuple[Sources, Folder]
     return Sources(spark, arguments.source, given), target
 
 
+def _scope(arguments: Arguments, usual: Scope) -> Scope:
+    scope = Scope(arguments.start or usual.start, arguments.end or usual.end)
+    if scope.start > scope.end:
+        raise SystemExit(f"the period from {scope.start} to {scope.end} is empty")
+    return scope
+
+
 def _run_options(arguments: Arguments) -> RunOptions:
     return RunOptions(arguments.run_id) if arguments.run_id else RunOptions()

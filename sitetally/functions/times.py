@@ -5,7 +5,7 @@ first move such a time into the session's zone and so shift it around a clock ch
 expressions here avoid them and give the same result in every zone.
 """
 
-from datetime import datetime, time
+from datetime import datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ def month_number(name: Column | str) -> Column:
     return F.nullifzero(F.array_position(names, F.col(name) if isinstance(name, str) else name)).cast("int")
 
 
+def home_clock(text: str) -> datetime:
+    """An ISO date or time on the home clock. One with an offset is converted, any other taken as it is."""
+    moment, home = datetime.fromisoformat(text), timezone(timedelta(minutes=HOME_OFFSET_MIN))
+    return moment.astimezone(home).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
@@ -116,6 +122,12 @@ def parse_iso_date(text: Column) -> Column:
     return F.regexp_extract(text, rf"^ *({_ISO_DATE})(?: {_CLOCK})? *\z", 1).try_cast("date")
 
 
+def parse_dotted_date(text: Column) -> Column:
+    """The date in 'dd.MM.yyyy'; null for any other text and for a day that does not exist."""
+    iso = F.regexp_replace(text, r"(..).(..).(....)", "$3-$2-$1")
+    return F.when(text.rlike(r"^\d\d\.\d\d\.(?!0000)\d{4}\z"), iso.try_cast("date"))
+
+
 def parse_home_time(text: Column) -> Column:
     """Read a hand-entered or exported time as the home wall clock; null if it is no real time.
 

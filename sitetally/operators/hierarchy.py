@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.numbers import sums
-from sitetally.operators.joins import Salt, lookup
+from sitetally.operators.joins import Salt, lookup, stack
+from sitetally.operators.sizes import is_small
 from sitetally.sinks.scratch import materialize
 
 # The factor by which a pass lengthens every stretch: two passes cover a tree of depth 22.
@@ -38,9 +39,9 @@ def trace_chains(nodes: DataFrame, name: str | None = None, separator: str = " /
     ended = F.isnull("next")
     result = {"top": F.when(ended, F.col("top")), "depth": F.when(ended, F.col("length") - 1)}
     if name:
-        start["path"] = F.when(is_root, "").otherwise(F.concat(F.lit(separator), name))
-        combine["path"] = lambda lower, upper: F.concat(upper, lower)
-        result["path"] = F.when(F.col("rooted"), F.substr("path", F.lit(len(separator) + 1)))
+        own_text = F.when(is_root, "").otherwise(F.concat(F.lit(separator), name))
+        start["path"], combine["path"] = F.struct(F.col("node").alias("lowest"), own_text.alias("text")), _joined_path
+        result["path"] = F.when(F.col("rooted"), F.substr("path.text", F.lit(len(separator) + 1)))
 
     stretches, reach = nodes.withColumns(start).select("node", *start), 1
     while True:
@@ -87,10 +88,21 @@ def _lengthen(stretches: DataFrame, combine: Mapping[str, Combine]) -> DataFrame
         column: F.when(found, merge(F.col(column), F.col(f"upper.{column}"))).otherwise(F.col(column))
         for column, merge in combine.items()
     }
-    climbing = stretches.where("next IS NOT NULL")
-    for _ in range(_GROWTH - 1):
-        climbing = lookup(climbing, uppers, "next").withColumns(continued).drop("upper")
-    return climbing.unionByName(stretches.where("next IS NULL"))
+    climbing, ended, shuffled = stretches, [], not is_small(stretches)
+    for hop in range(_GROWTH - 1):
+        # Where a hop is a shuffle, ended chains stay behind. The others converge on few ancestors, hence the salt.
+        if shuffled or not hop:
+            climbing = materialize(climbing) if hop else climbing
+            ended.append(climbing.where("next IS NULL"))
+            climbing = climbing.where("next IS NOT NULL")
+        climbing = lookup(climbing, uppers, "next", salt=Salt("node")).withColumns(continued).drop("upper")
+    return stack(climbing, *ended)
+
+
+def _joined_path(lower: Column, upper: Column) -> Column:
+    """Two stretches with the same lowest node have gone round a cycle, so their text is given up."""
+    text = F.when(lower["lowest"] != upper["lowest"], F.concat(upper["text"], lower["text"]))
+    return F.struct(F.least(lower["lowest"], upper["lowest"]).alias("lowest"), text.alias("text"))
 
 
 def _upper(lower: Column, upper: Column) -> Column:

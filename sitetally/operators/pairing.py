@@ -11,7 +11,8 @@ from sitetally.sinks.scratch import materialize
 def pair_events(events: DataFrame, key: str, carry: Sequence[str] = ()) -> DataFrame:
     """Per `key`, in order of `moment` and `event_id`, pair each exit with an entry that directly precedes it.
 
-    `is_entry` tells the two apart. There is one row per pair or lone event, with the columns
+    `is_entry` tells the two apart, and copies of an event count once. There is one row per pair or
+    lone event, with the columns
     - `first_event_id`, `exit_event_id`, `key`, `entry_time` and `exit_time`, null for a missing side;
     - those in `carry`: the entry's value or, if that is null, the exit's;
     - `closed_at`: the time of the event that settled the row. That is its exit or, for a lone
@@ -22,10 +23,14 @@ def pair_events(events: DataFrame, key: str, carry: Sequence[str] = ()) -> DataF
     a cut get the same treatment across slices.
     """
     needed = events.select(key, "moment", "event_id", "is_entry", *carry)
+    in_slice = f"{key}, {SLICE}"
     singles = in_sliced_groups(needed, [key], ["moment", "event_id"]).selectExpr(
-        "*", "if(is_entry, NULL, event_id) AS exit_event_id", "if(is_entry, NULL, moment) AS closed_at"
+        "*",
+        "if(is_entry, NULL, event_id) AS exit_event_id",
+        "if(is_entry, NULL, moment) AS closed_at",
+        f"lag(event_id) {_in_sequence(in_slice)} <=> event_id AS is_copy",
     )
-    paired = materialize(_close_open_entries(singles, key, carry, within=f"{key}, {SLICE}"))
+    paired = materialize(_close_open_entries(singles.where("NOT is_copy"), key, carry, within=in_slice))
     at_cut = "(leads OR closed_at IS NULL)"
     across = _close_open_entries(paired.where(at_cut), key, carry, within=key)
     return (
@@ -45,7 +50,7 @@ def pair_events(events: DataFrame, key: str, carry: Sequence[str] = ()) -> DataF
 
 def _close_open_entries(rows: DataFrame, key: str, carry: Sequence[str], within: str) -> DataFrame:
     """Settle each open entry by the next row of its group, which it absorbs if that is a lone exit."""
-    sequence = f"OVER (PARTITION BY {within} ORDER BY moment, event_id)"
+    sequence = _in_sequence(within)
     neighbours = rows.selectExpr(
         "*",
         f"lag(closed_at IS NULL) {sequence} AS follows_open",
@@ -61,3 +66,7 @@ def _close_open_entries(rows: DataFrame, key: str, carry: Sequence[str], within:
         "coalesce(closed_at, next.moment) AS closed_at",
         "follows_open IS NULL AS leads",
     )
+
+
+def _in_sequence(within: str) -> str:
+    return f"OVER (PARTITION BY {within} ORDER BY moment, event_id)"

@@ -87,10 +87,10 @@ def read_sheet(cells: DataFrame, layout: Layout, inspected: DataFrame | None = N
     rows = data.groupBy("workbook", "row_no").agg(by_column.alias("cells"))
 
     if layout.headers or layout.stamp:
-        inspected = inspect_sheets(cells, [layout]) if inspected is None else inspected
+        inspected = _inspect_head(cells, layout) if inspected is None else inspected
         positions = [_position(field).alias(f"{field.name}_at") for field in layout.fields if field.by_header]
         heads = inspected.select("workbook", "accepted", "report_stamp", *positions)
-        rows = lookup(rows, heads, "workbook", "inner", salt=Salt("row_no", keys_in=data))
+        rows = lookup(rows, heads, "workbook", salt=Salt("row_no", keys_in=data))
     if layout.headers and not layout.lenient:
         rows = rows.where("accepted")
 
@@ -152,6 +152,12 @@ def header_names(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return named.select(*SHEET_KEY, "col_no", F.col("cell_text").alias("raw_header"), name.alias("header_name"))
 
 
+def _inspect_head(cells: DataFrame, layout: Layout) -> DataFrame:
+    """`inspect_sheets` from a scan of the header and stamp rows alone, which misses sheets that have neither."""
+    rows = [layout.header_row, *(layout.stamp or ())[:1]]
+    return inspect_sheets(cells.where(F.col("row_no").isin(rows)), [layout])
+
+
 def _of_layouts(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return cells.where(F.col("sheet").isin([layout.sheet for layout in layouts]))
 

@@ -1,11 +1,11 @@
 """Costs, debts and usage across the loaded fleet tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.numbers import stable_sum, stable_sums, sums, unrounded_sums
-from sitetally.functions.times import home_iso_text, home_to_utc, parse_home_time, short_date_text
-from sitetally.operators.joins import Salt, lookup, stack
+from sitetally.functions.numbers import rounded, stable_sum, stable_sums, sums, unrounded_sums
+from sitetally.functions.times import home_iso_text, home_to_utc, parse_dotted_date, parse_home_time, short_date_text
+from sitetally.operators.joins import Salt, lookup, stack, summary
 from sitetally.sinks.scratch import materialize
 
 
@@ -43,12 +43,12 @@ def debt_summary(client_debt: DataFrame, supplier_debt: DataFrame) -> DataFrame:
 
     def side(rows: DataFrame, name: str, kind: str) -> DataFrame:
         amounts = [f"debt AS {kind}", f"overdue AS {kind}_overdue", f"overdue_180 AS {kind}_180"]
-        return rows.selectExpr("workbook", f"'{kind}' AS side", f"trim({name}) AS counterparty", *amounts)
+        return rows.selectExpr("workbook", "row_no", f"'{kind}' AS side", f"trim({name}) AS counterparty", *amounts)
 
     both = stack(side(client_debt, "client", "receivable"), side(supplier_debt, "supplier", "payable"))
     lines = materialize(with_export(both))
-    newest = lines.groupBy("side", "depot").agg(F.max("export_date").alias("export_date"))
-    current = lookup(lines.where("counterparty != ''"), newest, newest.columns, "left_semi", salt=Salt("counterparty"))
+    newest = summary(lines.groupBy("side", "depot").agg(F.max("export_date").alias("export_date")))
+    current = lookup(lines.where("counterparty != ''"), newest, newest.columns, "left_semi", salt=Salt("row_no"))
     return current.groupBy("counterparty").agg(
         F.count_distinct("depot").alias("depots"),
         *stable_sums("receivable", "receivable_overdue", "receivable_180", "payable", "payable_overdue", "payable_180"),
@@ -72,10 +72,48 @@ def vehicle_month_usage(telematics: DataFrame, own_cost: DataFrame, service: Dat
     )
 
 
+def order_summary(orders: DataFrame) -> DataFrame:
+    """Order counts per export date by customer and ownership, by each alone and in all; null stands for "all".
+
+    `top_reason` is the reason with the most rejections, the first by name among equals.
+    """
+    counts = [f"{status}_count" for status in ("open", "assigned", "rejected", "done", "total")]
+    names = ("customer", "ownership", "reject_reason")
+    tidy = {name: F.coalesce(F.nullif(F.trim(name), F.lit("")), F.lit("Unknown")) for name in names}
+    lines = with_export(orders.dropna(how="all", subset=counts)).withColumns(tidy)
+    levels = [["export_date", "reject_reason", *more] for more in (names[:2], ["customer"], ["ownership"], [])]
+    # Reduced to the finest level first, so that only its rows are repeated for the totals.
+    finest = lines.groupBy(*levels[0]).agg(*unrounded_sums(*counts))
+    per_reason = finest.groupingSets(levels, *levels[0]).agg(*unrounded_sums(*counts))
+    rejected = rounded(F.col("rejected_count"))
+    top = F.min(F.when(rejected > 0, F.struct(-rejected, "reject_reason")))["reject_reason"].alias("top_reason")
+    totals = per_reason.groupBy("export_date", "customer", "ownership").agg(*stable_sums(*counts), top)
+    share = "try_divide(100 * rejected_count, total_count) + 0 AS rejected_pct"
+    return totals.selectExpr("* EXCEPT (top_reason)", share, "top_reason")
+
+
+def trip_backlog(trips: DataFrame) -> DataFrame:
+    """Per depot and driver: the trips whose sheet is outstanding, and the days from trip to hand-in for the others."""
+    handed_in, finished = F.trim("handed_in_text"), F.col("finished")
+    driven = with_export(trips).withColumn("driver", F.trim("driver")).where("driver != ''")
+    marked = driven.withColumn("finished", parse_home_time(F.trim("finished_text")).cast("date")).withColumns(
+        {"outstanding": _is_blank(handed_in), "delay": F.datediff(parse_dotted_date(handed_in), finished)}
+    )
+    return marked.groupBy("depot", "driver").agg(
+        F.count("*").alias("trip_rows"),
+        F.count_if("outstanding").alias("outstanding_rows"),
+        F.count("delay").alias("timed_rows"),
+        F.count_if(~F.col("outstanding") & F.isnull("delay")).alias("unreadable_rows"),
+        F.avg("delay").alias("mean_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+        F.min(F.when(F.col("outstanding"), finished)).alias("oldest_outstanding"),
+    )
+
+
 def trip_finish_times(trips: DataFrame) -> DataFrame:
     """The free-text finishing time of each trip, parsed, with blank cells told apart from wrong ones."""
     written, local = F.trim("finished_text"), F.col("local_time")
-    blank = written.isNull() | written.isin("", "-")
+    blank = _is_blank(written)
     return trips.withColumn("local_time", parse_home_time(written)).select(
         "workbook",
         "row_no",
@@ -86,3 +124,7 @@ def trip_finish_times(trips: DataFrame) -> DataFrame:
         home_iso_text(local).alias("iso_text"),
         short_date_text(local).alias("day_text"),
     )
+
+
+def _is_blank(trimmed: Column) -> Column:
+    return trimmed.isNull() | trimmed.isin("", "-")

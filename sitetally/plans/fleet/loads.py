@@ -1,7 +1,9 @@
-"""Loading fleet sheets into typed tables, and recording what was wrong with them."""
+"""Loading fleet sheets into typed tables, and recording what was wrong with them.
 
-from collections.abc import Sequence
-from functools import cache, partial
+Each kind of sheet has three tables of its own, so loads share nothing and may run at any time.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +12,10 @@ from sitetally.operators.sheets import INSPECTION_SCHEMA, Layout, inspect_sheets
 from sitetally.plans.fleet.layouts import LAYOUTS
 from sitetally.runs import RunOptions, Step, run_steps, together
 from sitetally.sinks.folders import Folder
-from sitetally.sinks.incremental import IncrementalTable
 from sitetally.sinks.tables import Table
 from sitetally.sources.raw import Sources
 
-# One row per workbook and sheet. Those that are not `accepted` lack a header and were not loaded.
-INSPECTIONS = IncrementalTable("fleet_inspections", INSPECTION_SCHEMA, partition="sheet")
-
-# The cells in numeric columns that are not numbers.
-QUARANTINE = IncrementalTable(
-    "fleet_quarantine",
-    "workbook string, sheet string, row_no int, col_no int, column_name string, cell_text string",
-    partition="sheet",
-)
-
+_QUARANTINE_SCHEMA = "workbook string, sheet string, row_no int, col_no int, column_name string, cell_text string"
 _FIGURES = "workbooks bigint, rejected_workbooks bigint, stored_rows bigint"
 
 
@@ -31,55 +23,50 @@ def sheet_table(layout: Layout) -> Table:
     return Table(f"fleet_{layout.sheet}", layout.schema)
 
 
-def refresh_inspections(cells: DataFrame, target: Folder, layouts: Sequence[Layout]) -> None:
-    """Record the headers and stamps of the sheets of `layouts`. The other two refreshes build on this."""
-    INSPECTIONS.rewrite(target, _sheets(layouts), lambda _: inspect_sheets(cells, layouts))
+def inspection_table(layout: Layout) -> Table:
+    """One row per workbook with the sheet. Those that are not `accepted` lack a header and were not loaded."""
+    return Table(f"fleet_{layout.sheet}_inspections", INSPECTION_SCHEMA)
+
 
+def quarantine_table(layout: Layout) -> Table:
+    """The cells in numeric columns that are not numbers."""
+    return Table(f"fleet_{layout.sheet}_quarantine", _QUARANTINE_SCHEMA)
 
-def refresh_quarantine(cells: DataFrame, target: Folder, layouts: Sequence[Layout]) -> None:
-    inspected = INSPECTIONS.read(target, _sheets(layouts))
-    QUARANTINE.rewrite(target, _sheets(layouts), lambda _: unreadable_numbers(cells, layouts, inspected))
 
+def refresh_inspections(cells: DataFrame, target: Folder, layout: Layout) -> DataFrame:
+    inspection_table(layout).replace(target, inspect_sheets(cells, [layout]))
+    return inspection_table(layout).read(target)
 
-def refresh_table(cells: DataFrame, target: Folder, layout: Layout) -> None:
-    sheet_table(layout).replace(target, read_sheet(cells, layout, INSPECTIONS.read(target, [layout.sheet])))
+
+def refresh_quarantine(cells: DataFrame, target: Folder, layout: Layout, inspected: DataFrame) -> None:
+    quarantine_table(layout).replace(target, unreadable_numbers(cells, [layout], inspected))
 
 
 def load_sheet(sources: Sources, target: Folder, layout: Layout) -> None:
-    """Refresh the table of one kind of sheet, with its inspections and quarantined cells."""
+    """Refresh the tables of one kind of sheet. Every attempt takes headers and rows from the same source files."""
+    sheet_table(layout).create_if_missing(target)
     cells = sources.read("sheet_cells")
-    refresh_inspections(cells, target, [layout])
+    inspected = refresh_inspections(cells, target, layout)
     together(
         sources.spark,
-        partial(refresh_table, cells, target, layout),
-        partial(refresh_quarantine, cells, target, [layout]),
+        lambda: sheet_table(layout).replace(target, read_sheet(cells, layout, inspected)),
+        partial(refresh_quarantine, cells, target, layout, inspected),
     )
 
 
 def run_morning(sources: Sources, target: Folder, options: RunOptions | None = None) -> DataFrame:
     """Refresh all nine tables and return the run record.
 
-    The heads of all sheets are inspected in one pass. After that the loads are independent: one
-    that fails keeps its old table and does not hold up the others. The record counts the rejected
-    workbooks; INSPECTIONS names them and the headers that they lack.
+    A load that fails keeps its old table and does not hold up the others. The record counts the
+    rejected workbooks; the `inspection_table` names them and the headers that they lack.
     """
-    # Opened inside the first step, so that an unavailable source is retried, and then shared by all.
-    cells = cache(partial(sources.read, "sheet_cells"))
 
     def load_step(layout: Layout) -> dict:
-        refresh_table(cells(), target, layout)
-        figures = INSPECTIONS.read(target, [layout.sheet]).agg(
+        load_sheet(sources, target, layout)
+        figures = inspection_table(layout).read(target).agg(
             F.count("*").alias("workbooks"), F.count_if(~F.col("accepted")).alias("rejected_workbooks")
         )
         return figures.first().asDict() | {"stored_rows": sheet_table(layout).read(target).count()}
 
-    steps = [
-        Step("inspections", lambda: refresh_inspections(cells(), target, LAYOUTS)),
-        Step("quarantine", lambda: refresh_quarantine(cells(), target, LAYOUTS), needs=("inspections",)),
-        *(Step(layout.sheet, partial(load_step, layout), needs=("inspections",)) for layout in LAYOUTS),
-    ]
+    steps = [Step(layout.sheet, partial(load_step, layout)) for layout in LAYOUTS]
     return run_steps(target, "fleet_morning", steps, _FIGURES, options)
-
-
-def _sheets(layouts: Sequence[Layout]) -> list[str]:
-    return [layout.sheet for layout in layouts]

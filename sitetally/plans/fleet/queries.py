@@ -4,13 +4,17 @@ A query whose job stores something runs that job against a scratch target and re
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.operators import sheets
+from sitetally.operators.joins import stack
 from sitetally.operators.sheets import SHEET_KEY, Layout
-from sitetally.plans.fleet import analysis, fuel, layouts, loads, stock
+from sitetally.plans.fleet import analysis, fuel, layouts, loads, report, stock
 from sitetally.plans.fleet.layouts import LAYOUTS
+from sitetally.runs import together
+from sitetally.sinks.reports import read_report
 from sitetally.sinks.scratch import materialize, scratch_folder
 from sitetally.sources.raw import Sources
 
@@ -63,8 +67,7 @@ def trip_sheet_load(spark: SparkSession, source: str) -> DataFrame:
 def fleet_morning_run(spark: SparkSession, source: str) -> DataFrame:
     """Workbooks seen, workbooks rejected and rows stored for each of the nine loads of a morning refresh."""
     record = loads.run_morning(Sources(spark, source), scratch_folder(spark))
-    of_loads = record.where("stored_rows IS NOT NULL")
-    return of_loads.selectExpr("step AS sheet", "workbooks", "rejected_workbooks", "stored_rows")
+    return record.selectExpr("step AS sheet", "workbooks", "rejected_workbooks", "stored_rows")
 
 
 def sheet_header_names(spark: SparkSession, source: str) -> DataFrame:
@@ -82,9 +85,12 @@ def sheet_layout_check(spark: SparkSession, source: str) -> DataFrame:
 def sheet_cast_rejects(spark: SparkSession, source: str) -> DataFrame:
     """The quarantine: cells in numeric columns that are not numbers, with their exact place."""
     cells, target = _cells(spark, source), scratch_folder(spark)
-    loads.refresh_inspections(cells, target, LAYOUTS)
-    loads.refresh_quarantine(cells, target, LAYOUTS)
-    return loads.QUARANTINE.read(target)
+
+    def quarantined(layout: Layout) -> DataFrame:
+        loads.refresh_quarantine(cells, target, layout, loads.refresh_inspections(cells, target, layout))
+        return loads.quarantine_table(layout).read(target)
+
+    return stack(*together(spark, *(partial(quarantined, layout) for layout in LAYOUTS)))
 
 
 def service_cost_by_group(spark: SparkSession, source: str) -> DataFrame:
@@ -102,6 +108,23 @@ def vehicle_month_usage(spark: SparkSession, source: str) -> DataFrame:
     return analysis.vehicle_month_usage(*_sheets(spark, source, layouts.TELEMATICS, layouts.OWN_COST, layouts.SERVICE))
 
 
+def vehicle_order_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Each export's vehicle orders by status, per customer and ownership, with the main reason for rejections."""
+    return analysis.order_summary(*_sheets(spark, source, layouts.VEHICLE_ORDERS))
+
+
+def trip_sheet_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """Per depot and driver, the trip sheets that are not handed in and how late the others came."""
+    return analysis.trip_backlog(*_sheets(spark, source, layouts.TRIPS))
+
+
+def fleet_daily_report(spark: SparkSession, source: str) -> DataFrame:
+    """Write the fleet report from the nine stored tables and return each depot's headline figures per export."""
+    target = scratch_folder(spark)
+    loads.run_morning(Sources(spark, source), target)
+    return read_report(report.write_daily_report(target), "headline")
+
+
 def text_timestamp_parse(spark: SparkSession, source: str) -> DataFrame:
     """The finishing times of trips, read from text in mixed forms and set in the report formats."""
     return analysis.trip_finish_times(*_sheets(spark, source, layouts.TRIPS))

@@ -14,6 +14,7 @@ from sitetally.functions.text import joined, piece, yes_no
 from sitetally.functions.times import HOME_OFFSET_MIN, minus_minutes, wall_clock
 from sitetally.operators.joins import Salt, lookup, resolve_names
 from sitetally.plans.org.tree import WORKFORCE_ROOTS, unit_paths
+from sitetally.sinks.scratch import materialize
 from sitetally.sources.raw import Sources
 
 IN, OUT = "in", "out"
@@ -53,6 +54,10 @@ class Gates:
     system: str | None = None
     territory_type: str | None = None
 
+    def of_system(self, system: str | None) -> "Gates":
+        """The like gates of another system; these gates if none is named."""
+        return Gates(system or self.system, self.territory_type)
+
 
 def utc_time() -> Column:
     return minus_minutes(F.col("moment"), F.col("utc_offset_min"))
@@ -101,7 +106,7 @@ def people(sources: Sources, scope: Scope) -> DataFrame:
     employed = lookup(placed_holders(sources, scope), sources.read("employees"), "employee_id", salt=salt)
     named = resolve_names(employed, sources.parent_names(), {"position_id": "function_name"})
     outstaff = yes_no(F.col("outstaff")).alias("outstaff")
-    return named.select("person_id", "full_name", outstaff, "position_name", "function_name", "path")
+    return materialize(named.select("person_id", "full_name", outstaff, "position_name", "function_name", "path"))
 
 
 def with_people(events: DataFrame, known: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 NO_ENTRY, NO_EXIT = "No entry", "No exit"
 YESTERDAY, OTHER_DAY = "Yesterday", "Not yesterday"
 
+# The attendance tables keep the day that the morning reports read apart from the rest.
+BY_DAY_FLAG = f"if(day_flag = '{YESTERDAY}', day_flag, 'other')"
+
 
 def missing_side() -> Column:
     """Which pass the row lacks; null if it has both."""

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import HOUR_S, hours_minutes, midnight, seconds_between, time_of_day_between
+from sitetally.operators.joins import HotKeys, Salt, lookup, stack
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Gates, Scope, is_entry, passes, people, placed_holders, with_people
-from sitetally.plans.gates.marks import NO_ENTRY, NO_EXIT, day_flag, missing_side
+from sitetally.plans.gates.extract import Gates, Scope, is_entry, passes, people
+from sitetally.plans.gates.marks import BY_DAY_FLAG, NO_ENTRY, NO_EXIT, day_flag, missing_side
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
 from sitetally.sources.raw import Sources
@@ -28,7 +29,7 @@ PRESENCE = Table(
     "first_event_id bigint, piece int, full_name string, outstaff string, position_name string, path string, "
     "work_date date, shift string, entry_time timestamp_ntz, exit_time timestamp_ntz, error string, "
     "duration string, day_flag string, average_hour double",
-    sort_by="day_flag",
+    partition=BY_DAY_FLAG,
 )
 
 
@@ -36,22 +37,39 @@ def stay_seconds() -> Column:
     return seconds_between(F.col("entry_time"), F.col("exit_time"))
 
 
-def by_name(chosen_passes: DataFrame, known: DataFrame) -> DataFrame:
-    """The passes as `pair_events` takes them. A person is a full name, so a second badge continues the first."""
+def by_name(chosen_passes: DataFrame, names: DataFrame) -> DataFrame:
+    """The passes as `pair_events` takes them, with the other column of `names`, where that is not null."""
     narrow = chosen_passes.select("event_id", "moment", is_entry().alias("is_entry"), "person_id")
-    return with_people(narrow, known.where("full_name IS NOT NULL"))
+    return lookup(narrow, names.dropna(), "person_id", "inner", salt=Salt("event_id"))
 
 
 def read_stays(
-    sources: Sources, scope: Scope, gates: Gates = GATES, attributes: Sequence[str] = ATTRIBUTES
+    sources: Sources,
+    scope: Scope,
+    gates: Gates = GATES,
+    attributes: Sequence[str] = ATTRIBUTES,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """One row per entry with the exit that directly follows it, and one per pass left over.
 
-    Ask only for the `attributes` that are needed: each travels through two shuffles.
+    A person is a full name, so a second badge continues the first. The passes are paired on a
+    digest of the name and carry no text; the `attributes` are those of the entry's badge or, where
+    they are null, of the exit's. `known` is the result of `people`, if the caller has it at hand.
     """
-    known = people(sources, scope) if "outstaff" in attributes else placed_holders(sources, scope)
-    events = by_name(passes(sources.read("gate_events"), sources, scope, gates), known)
-    return pair_events(events, "full_name", attributes).drop("closed_at")
+    known = people(sources, scope) if known is None else known
+    digests = known.selectExpr("person_id", "unhex(md5(full_name)) AS name_id")
+    events = by_name(passes(sources.read("gate_events"), sources, scope, gates), digests)
+    badges = events.withColumn("exit_badge", F.when(~F.col("is_entry"), F.col("person_id")))
+    pairs = pair_events(badges, "name_id", ["person_id", "exit_badge"])
+
+    hot = HotKeys(events, ["person_id"])
+    swapped = F.expr("coalesce(exit_badge != person_id, false)")
+    at_exit = known.select(F.col("person_id").alias("exit_badge"), F.struct("full_name", *attributes).alias("at_exit"))
+    with_exit = lookup(pairs.where(swapped), at_exit, "exit_badge", salt=Salt("first_event_id", hot))
+    at_entry = known.select("person_id", "full_name", *attributes)
+    stays = lookup(stack(pairs.where(~swapped), with_exit), at_entry, "person_id", salt=Salt("first_event_id", hot))
+    either = (F.coalesce(name, f"at_exit.{name}").alias(name) for name in attributes)
+    return stays.select("first_event_id", "exit_event_id", "full_name", *either, "entry_time", "exit_time")
 
 
 def split_at_midnight(stays: DataFrame) -> DataFrame:
@@ -85,8 +103,10 @@ def presence(stays: DataFrame, run_date: date) -> DataFrame:
     return conform(pieces.withColumns(added), PRESENCE.schema)
 
 
-def refresh_presence(sources: Sources, target: Folder, scope: Scope, run_date: date, gates: Gates = GATES) -> None:
-    PRESENCE.replace(target, presence(read_stays(sources, scope, gates), run_date))
+def refresh_presence(
+    sources: Sources, target: Folder, scope: Scope, run_date: date, gates: Gates = GATES, known: DataFrame | None = None
+) -> None:
+    PRESENCE.replace(target, presence(read_stays(sources, scope, gates, known=known), run_date))
 
 
 def monthly_timesheet(pieces: DataFrame) -> DataFrame:

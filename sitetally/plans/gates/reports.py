@@ -68,25 +68,28 @@ def yesterday(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("day_flag") == YESTERDAY)
 
 
-def shift_report_rows(days: DataFrame, sources: Sources) -> DataFrame:
-    """Shift days with organisation levels, staff group, kind of employer and check statuses."""
+def with_employers(days: DataFrame, sources: Sources) -> DataFrame:
+    """Shift days with organisation levels, the kind of employer as `group_type`, and the columns shown in reports."""
     levels = {
         "site": F.trim(piece("path", "/", 1)),
         "company": piece("path", "/", 2),
         "section": F.array_join(F.slice(F.split("path", "/"), 3, 5), "//"),
     }
     rows = keyword_book(sources.rules("company"), "company").classify(days.withColumns(levels), "employer")
-    entry, leave, employer = F.col("entry_time"), F.col("exit_time"), F.col("employer")
-    by_company = F.when(employer == "own", OWN_FORCES).when(employer == "outstaff", AGENCY)
-    shown = _shown_columns("shift_date")
+    by_company = F.when(F.col("employer") == "own", OWN_FORCES).when(F.col("employer") == "outstaff", AGENCY)
+    return rows.withColumns(_shown_columns("shift_date") | {"group_type": by_company.otherwise(SUBCONTRACTOR)})
+
+
+def shift_report_rows(days: DataFrame, sources: Sources) -> DataFrame:
+    """`with_employers`, and each day's staff group and check statuses."""
+    entry, leave = F.col("entry_time"), F.col("exit_time")
     added = {
-        "group_type": by_company.otherwise(SUBCONTRACTOR),
-        "pass_text": joined(" / ", second_text(shown["entry_shown"]), second_text(shown["exit_shown"])),
+        "pass_text": joined(" / ", second_text(F.col("entry_shown")), second_text(F.col("exit_shown"))),
         "entry_status": F.when(entry.isNull(), _CHECK_FAILED).otherwise(_HAS_ENTRY),
         "exit_status": F.when(leave.isNull(), _CHECK_FAILED).otherwise(_HAS_EXIT),
         "entry_year": F.year(entry),
     }
-    return conform(with_staff_groups(rows, sources).withColumns(shown | added), _REPORT_ROWS_SCHEMA)
+    return conform(with_staff_groups(with_employers(days, sources), sources).withColumns(added), _REPORT_ROWS_SCHEMA)
 
 
 def attendance_by_site(report_rows: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def attendance_by_site(report_rows: DataFrame) -> DataFrame:
 
 def write_daily_report(sources: Sources, target: Folder, run_date: date) -> Folder:
     """Replace the attendance report of `run_date` from the stored shift days, and return its folder."""
-    figures = attendance_by_site(shift_report_rows(yesterday(SHIFT_DAYS.read(target)), sources))
+    figures = attendance_by_site(with_employers(yesterday(SHIFT_DAYS.read(target, [YESTERDAY])), sources))
     folder = target / "reports" / "attendance" / run_date.isoformat()
     datasets = {
         "headcount": figures.select(*_REPORT_KEY, "headcount", "headcount_rank"),
@@ -135,7 +138,7 @@ def explorer_rows(pieces: DataFrame, sources: Sources) -> DataFrame:
 
 
 def refresh_explorer_export(sources: Sources, target: Folder) -> None:
-    EXPLORER_EXPORT.replace(target, explorer_rows(yesterday(PRESENCE.read(target)), sources))
+    EXPLORER_EXPORT.replace(target, explorer_rows(yesterday(PRESENCE.read(target, [YESTERDAY])), sources))
 
 
 def presence_as_text(pieces: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.times import DAY_S, hours_minutes, seconds_between, wall_clock
 from sitetally.operators.joins import lookup
 from sitetally.plans.gates.extract import UNKNOWN, Gates, Scope, is_entry, passes, people
-from sitetally.plans.gates.marks import day_flag, missing_side
+from sitetally.plans.gates.marks import BY_DAY_FLAG, day_flag, missing_side
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
 from sitetally.sinks.scratch import materialize
@@ -36,7 +36,7 @@ _COLUMNS = (
     "full_name string, outstaff string, position_name string, function_name string, path string, shift string, "
     "shift_date date, entry_time timestamp_ntz, exit_time timestamp_ntz, error string"
 )
-SHIFT_DAYS = Table("shift_days", f"{_COLUMNS}, duration string, day_flag string, average_hour int", sort_by="day_flag")
+SHIFT_DAYS = Table("shift_days", f"{_COLUMNS}, duration string, day_flag string, average_hour int", BY_DAY_FLAG)
 MERGED_SHIFT_DAYS = IncrementalTable(
     "shift_days_merged", f"{_COLUMNS}, first_batch int, last_batch int", by_week("shift_date")
 )
@@ -69,13 +69,16 @@ def shift_days(chosen_passes: DataFrame, known: DataFrame) -> DataFrame:
     return days.withColumns(added)
 
 
-def read_shift_days(sources: Sources, scope: Scope, gates: Gates = GATES) -> DataFrame:
-    """The shift days at the `gates`, from the raw log."""
-    return shift_days(passes(sources.read("gate_events"), sources, scope, gates), people(sources, scope))
+def read_shift_days(sources: Sources, scope: Scope, gates: Gates = GATES, known: DataFrame | None = None) -> DataFrame:
+    """The shift days at the `gates`, from the raw log. `known` is the result of `people`, if at hand."""
+    known = people(sources, scope) if known is None else known
+    return shift_days(passes(sources.read("gate_events"), sources, scope, gates), known)
 
 
-def refresh_shift_days(sources: Sources, target: Folder, scope: Scope, gates: Gates = GATES) -> None:
-    SHIFT_DAYS.replace(target, read_shift_days(sources, scope, gates))
+def refresh_shift_days(
+    sources: Sources, target: Folder, scope: Scope, gates: Gates = GATES, known: DataFrame | None = None
+) -> None:
+    SHIFT_DAYS.replace(target, read_shift_days(sources, scope, gates, known))
 
 
 def merge_arrivals(
@@ -83,14 +86,19 @@ def merge_arrivals(
 ) -> None:
     """Upsert the log into MERGED_SHIFT_DAYS by time of arrival, instead of reloading the whole scope.
 
-    Batch n holds what was loaded from the previous up to the n-th of the rising `cutoffs`, all of
-    which must have passed. Applied batches are skipped, so a later run just adds one more cutoff.
+    Batch n holds what was loaded from the previous up to the n-th of the rising `cutoffs`. It is
+    recorded with a checksum of its events and skipped only while that still holds. So a cutoff may
+    lie in the future: its batch is merged again, which is harmless, once more has arrived.
     """
-    chosen = passes(sources.read("gate_events"), sources, scope, gates)
-    known = materialize(people(sources, scope))
+    log = sources.read("gate_events")
+    passed = F.filter(F.array(*map(wall_clock, cutoffs)), lambda cutoff: cutoff <= F.col("loaded_at"))
+    contents = log.groupBy(F.size(passed) + 1).agg(F.count("*"), F.sum(F.hash("event_id"))).collect()
+    checksums = {batch: f"{count} rows, checksum {checksum}" for batch, count, checksum in contents}
+
+    chosen, known = passes(log, sources, scope, gates), people(sources, scope)
     spans = (F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"))
     for number, (start, end) in enumerate(pairwise([datetime.min, *cutoffs]), 1):
-        batch = Batch(f"loaded from {start} to {end}")
+        batch = Batch(f"loaded from {start} to {end}: {checksums.get(number, 'no rows')}")
         if MERGED_SHIFT_DAYS.has_applied(target, batch):
             continue
         arrived = chosen.where((F.col("loaded_at") >= wall_clock(start)) & (F.col("loaded_at") < wall_clock(end)))

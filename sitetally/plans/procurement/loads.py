@@ -18,6 +18,7 @@ from sitetally.sources.raw import Sources
 class Load:
     """One load. `names` maps id columns to name columns; `derived` holds SQL for further columns.
 
+    `year_column` holds a line's year as a number, where the source has one.
     If there is an `incomplete` table, the lines without a site or month are listed in it.
     """
 
@@ -28,6 +29,7 @@ class Load:
     derived: Mapping[str, str]
     table: Table
     incomplete: Table | None = None
+    year_column: str | None = None
 
 
 _SHARED_NAMES = {
@@ -75,6 +77,7 @@ ORDERS = Load(
         "directory_label string",
     ),
     incomplete=Table("procurement_plan_incomplete", _INCOMPLETE_SCHEMA),
+    year_column="report_period_year",
 )
 
 DELIVERIES = Load(
@@ -90,6 +93,7 @@ DELIVERIES = Load(
         "reserve_document string, month_name string, doc_date date, division string, year_text string, "
         "quantity double, cost double, directory_label string",
     ),
+    year_column="provision_year",
 )
 
 LOADS = (BUDGET, ORDERS, DELIVERIES)
@@ -107,10 +111,12 @@ def named_lines(sources: Sources, load: Load, only: Collection[str] | None = Non
     return lines.withColumns(derived | {"quantity": nan_to_null("quantity"), "cost": nan_to_null("cost")})
 
 
-def labelled_lines(sources: Sources, load: Load) -> DataFrame:
-    """The rows of the load's table: exactly one per source line."""
-    book = line_rules(sources.rules(load.rule_set))
-    return conform(book.classify(named_lines(sources, load), "directory_label", Salt("line_id")), load.table.schema)
+def labelled_lines(sources: Sources, load: Load, year: int | None = None) -> DataFrame:
+    """The rows of the load's table: exactly one per source line, or per line of `year`."""
+    book, lines = line_rules(sources.rules(load.rule_set)), named_lines(sources, load)
+    if year is not None:
+        lines = lines.where(F.col(load.year_column) == year if load.year_column else F.col("year_text") == str(year))
+    return conform(book.classify(lines, "directory_label", Salt("line_id")), load.table.schema)
 
 
 def incomplete_lines(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.numbers import rounded, stable_sum, stable_sums, unrounded_sum
 from sitetally.functions.text import NO, YES, joined
 from sitetally.functions.times import month_number
-from sitetally.operators.joins import Salt, lookup, stack
+from sitetally.operators.joins import HotKeys, Salt, lookup, stack, summary
 from sitetally.plans.procurement.loads import LOADS
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
@@ -44,7 +44,7 @@ MART = Table(
     "e_q double, e_c double, p_q double, p_c double, f_q double, f_c double, total_quantity double, "
     "total_cost double, f_q_1_5 double, f_c_1_5 double, p_c_n int, f_q_2 double, f_c_2 double, "
     "e_p_q double, e_p_c double",
-    sort_by="year_label",
+    partition="coalesce(nullif(regexp_extract(year_label, '^([0-9]{1,4}) ', 1), ''), 'other')",
 )
 
 
@@ -62,7 +62,15 @@ def with_plan_flags(deliveries: DataFrame, orders: DataFrame, salt: Salt = Salt(
     return lookup(deliveries, flags, _ORDER_ITEM, salt=salt).fillna({"matched": False})
 
 
-def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFrame, once: bool = False) -> DataFrame:
+def hot_orders(orders: DataFrame, deliveries: DataFrame) -> HotKeys:
+    """The standing orders and their main items, looked for once for all joins between the two."""
+    lines = orders.select(*_ORDER_ITEM).union(deliveries.select(*_ORDER_ITEM))
+    return HotKeys(lines, _ORDER_ITEM, ["reserve_document"])
+
+
+def with_early_totals(
+    orders: DataFrame, deliveries: DataFrame, budget: DataFrame, once: bool = False, hot: HotKeys | None = None
+) -> DataFrame:
     """Add to each order line how much of its order arrived although the line was not yet due.
 
     `early_lines` counts the deliveries of the line's item in an early month before the line's own.
@@ -79,10 +87,10 @@ def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFram
     )
     budgeted = budget.select("contractor_name", "site_name").distinct().withColumn("budgeted", F.lit(True))
 
-    served = lookup(per_item, per_order, "reserve_document", salt=Salt("nomenclature", keys_in=deliveries))
-    salt = Salt("line_id", keys_in=orders)
-    lines = lookup(orders, served, _ORDER_ITEM, salt=salt)
-    lines = lookup(lines, budgeted, ["contractor_name", "site_name"], salt=salt)
+    hot = hot or hot_orders(orders, deliveries)
+    served = lookup(per_item, per_order, "reserve_document", salt=Salt("nomenclature", hot))
+    lines = lookup(orders, served, _ORDER_ITEM, salt=Salt("line_id", hot))
+    lines = lookup(lines, summary(budgeted), ["contractor_name", "site_name"], salt=Salt("line_id", keys_in=orders))
     last_earlier_month = F.least(F.coalesce(month, F.lit(0)) - 1, F.lit(LAST_EARLY_MONTH))
     counted = lines.withColumn("early_lines", F.get("early_up_to", last_earlier_month - 1))
     times = F.sign("early_lines") if once else F.col("early_lines")
@@ -91,7 +99,7 @@ def with_early_totals(orders: DataFrame, deliveries: DataFrame, budget: DataFram
     return counted.withColumns(totals).fillna(defaults).drop("early_up_to", "order_quantity", "order_cost")
 
 
-def early_for_late_orders(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+def early_for_late_orders(deliveries: DataFrame, orders: DataFrame, salt: Salt = Salt("line_id")) -> DataFrame:
     """The early deliveries whose order has a positive cost planned for some single later month."""
     month = month_number("month_name")
     late_orders = (
@@ -102,7 +110,7 @@ def early_for_late_orders(deliveries: DataFrame, orders: DataFrame) -> DataFrame
         .select("reserve_document")
     )
     early = deliveries.where(month <= LAST_EARLY_MONTH)
-    return lookup(early, late_orders, "reserve_document", "left_semi", salt=Salt("line_id"))
+    return lookup(early, late_orders, "reserve_document", "left_semi", salt=salt)
 
 
 def side_by_side(budget: DataFrame, orders: DataFrame, flagged_deliveries: DataFrame, *more: DataFrame) -> DataFrame:
@@ -124,11 +132,12 @@ def side_by_side(budget: DataFrame, orders: DataFrame, flagged_deliveries: DataF
 def build_mart(budget: DataFrame, orders: DataFrame, deliveries: DataFrame, once: bool = False) -> DataFrame:
     """The rows of MART, from the rows of the three loads. For `once`, see `with_early_totals`."""
     if_budgeted = {name: F.when(F.col("budgeted"), F.col(name)) for name in ("total_quantity", "total_cost")}
+    hot = hot_orders(orders, deliveries)
     lines = side_by_side(
         budget,
-        with_early_totals(orders, deliveries, budget, once).withColumns(if_budgeted),
-        with_plan_flags(deliveries, orders),
-        _feeding(early_for_late_orders(deliveries, orders), "f_q_1_5", "f_c_1_5"),
+        with_early_totals(orders, deliveries, budget, once, hot).withColumns(if_budgeted),
+        with_plan_flags(deliveries, orders, Salt("line_id", hot)),
+        _feeding(early_for_late_orders(deliveries, orders, Salt("line_id", hot)), "f_q_1_5", "f_c_1_5"),
     )
     in_plan = F.col(FLAG) == IN_PLAN
     derived = {

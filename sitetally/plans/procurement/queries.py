@@ -203,9 +203,12 @@ def _target_with_mart(sources: Sources) -> Folder:
 def _base(spark: SparkSession, source: str, year: int) -> DataFrame:
     """The report base summed straight from the lines, which spares the mart's wide shuffle."""
     sources = Sources(spark, source)
-    budget, orders, deliveries = together(spark, *(partial(loads.labelled_lines, sources, load) for load in LOADS))
-    bare_orders, bare_deliveries = _lines(spark, source, ORDERS, DELIVERIES)
-    flagged = mart.with_plan_flags(deliveries, bare_orders, Salt("line_id", keys_in=bare_deliveries))
+    of_year = (partial(loads.labelled_lines, sources, load, year) for load in LOADS)
+    budget, orders, deliveries = together(spark, *of_year)
+    # A delivery takes its flags from the order lines of all years.
+    all_orders, all_deliveries = _lines(spark, source, ORDERS, DELIVERIES)
+    salt = Salt("line_id", keys_in=all_deliveries.where(F.col(DELIVERIES.year_column) == year))
+    flagged = mart.with_plan_flags(deliveries, all_orders, salt)
     return reports.report_base(mart.side_by_side(budget, orders, flagged), sources.read("sheet_cells"), year)
 
 

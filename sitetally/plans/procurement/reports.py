@@ -75,6 +75,11 @@ def report_base(mart: DataFrame, cells: DataFrame, year: int) -> DataFrame:
     return lookup(keyed, units, "unit_key").selectExpr(*keys, "row_no AS map_row", *_UNIT, *measures)
 
 
+def stored_base(sources: Sources, target: Folder, year: int) -> DataFrame:
+    """`report_base` from that year's files of the stored mart."""
+    return report_base(MART.read(target, [str(year)]), sources.read("sheet_cells"), year)
+
+
 def by_audience(base: DataFrame, audience_rules: DataFrame) -> DataFrame:
     """Each base row once for every `audience` whose readers get its unit group."""
     groups = audience_rules.selectExpr(f"label AS {AUDIENCE}", "explode(keywords) AS unit_group").distinct()
@@ -193,7 +198,7 @@ DATASETS: dict[str, Dataset] = {
 
 def write_weekly_report(sources: Sources, target: Folder, year: int) -> Folder:
     """Replace the company-wide report on `year` from the stored mart, and return its folder."""
-    base = materialize(report_base(MART.read(target), sources.read("sheet_cells"), year))
+    base = materialize(stored_base(sources, target, year))
     datasets = {name: build(base, WHOLE_YEAR).drop(WHOLE_YEAR) for name, build in DATASETS.items()}
     folder = target / "reports" / "procurement_weekly" / str(year)
     publish_report(folder, datasets | {"headline": headline(base)}, _ORDER)
@@ -203,7 +208,7 @@ def write_weekly_report(sources: Sources, target: Folder, year: int) -> Folder:
 def write_audience_reports(sources: Sources, target: Folder, year: int) -> Folder:
     """Replace the reports of all reader groups, each in a subfolder of its own, and return their folder."""
     rules = sources.rules("audience")
-    base = materialize(by_audience(report_base(MART.read(target), sources.read("sheet_cells"), year), rules))
+    base = materialize(by_audience(stored_base(sources, target, year), rules))
     datasets = {name: build(base, AUDIENCE) for name, build in DATASETS.items()}
     # A blank row per audience gives one without any figures a headline of zeros.
     everyone = stack(base, rules.selectExpr(f"label AS {AUDIENCE}"))

@@ -1,12 +1,15 @@
 """Hand-outs of watches with the break, movement and work time that they counted."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.times import HOUR_S, parse_clock_seconds
-from sitetally.operators.joins import Salt, lookup
+from sitetally.functions.times import HOUR_S, midnight, parse_clock_seconds
+from sitetally.operators.joins import HotKeys, Salt, lookup
 from sitetally.operators.ordering import number_rows
 from sitetally.sinks.folders import Folder
+from sitetally.sinks.incremental import by_month
 from sitetally.sinks.tables import Table, conform
 from sitetally.sources.raw import Sources
 
@@ -21,12 +24,16 @@ EMPLOYEE_DAY = ["employee_id", "dt"]
 # A shift stands out with less work or more break than this, in percent.
 LEAST_WORK_PCT, MOST_BREAK_PCT = 15, 60
 
+# A first day and the day after the last.
+Days = tuple[date, date]
+
 ACTIVITY = Table(
     "watch_activity",
     "dt date, employee_id bigint, full_name string, has_smartwatch int, profession string, project string, "
     "division string, assign_time timestamp_ntz, return_time timestamp_ntz, shift string, manager string, "
     "break_s bigint, move_s bigint, work_s bigint, total_s bigint, "
     "break_pct int, move_pct int, work_pct int, total_pct int",
+    partition=by_month("dt"),
     sort_by="dt",
 )
 
@@ -69,11 +76,19 @@ def is_low_activity() -> Column:
     return stands_out & (F.least(*SECONDS, *SHARES) > 0)
 
 
-def read_activity(sources: Sources) -> DataFrame:
-    """The rows of ACTIVITY, from the raw tables."""
-    assignments = sources.read("watch_assignments")
-    counters = daily_counters(corrected_readings(sources.read("watch_readings")))
-    salt = Salt("fingerprint", keys_in=_dated(assignments, "assign_time"))
+def on_days(rows: DataFrame, moment: str, days: Days | None) -> DataFrame:
+    """The rows whose `moment` falls on one of `days`, by a test that reaches the scan; all rows without `days`."""
+    if days is None:
+        return rows
+    first, end = (midnight(F.lit(day)) for day in days)
+    return rows.where((F.col(moment) >= first) & (F.col(moment) < end))
+
+
+def read_activity(sources: Sources, days: Days | None = None) -> DataFrame:
+    """The rows of ACTIVITY, of all or only the given `days`, from the raw tables."""
+    assignments = on_days(sources.read("watch_assignments"), "assign_time", days)
+    counters = daily_counters(corrected_readings(on_days(sources.read("watch_readings"), "start_date", days)))
+    salt = Salt("fingerprint", HotKeys(_dated(assignments, "assign_time"), EMPLOYEE_DAY, ["employee_id"]))
     counted = with_activity(handouts(assignments), counters, salt)
     staffed = lookup(counted, sources.read("employees"), "employee_id", salt=salt)
     return conform(staffed.withColumn("has_smartwatch", F.expr("int(has_smartwatch IS TRUE)")), ACTIVITY.schema)

@@ -1,14 +1,18 @@
 """The daily device counts that each site keeps by hand in a workbook."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import parse_iso_date
-from sitetally.operators.joins import lookup, stack
+from sitetally.operators.joins import HotKeys, Salt, lookup, stack
 from sitetally.operators.sheets import Layout, number, read_sheet, text
+from sitetally.runs import together
 from sitetally.sinks.folders import Folder
+from sitetally.sinks.incremental import by_month
+from sitetally.sinks.scratch import materialize
 from sitetally.sinks.tables import Table, conform
 from sitetally.sources.raw import Sources
 
@@ -41,6 +45,7 @@ MANUAL_DAILY = Table(
     "watch_manual_daily",
     "dt date, project string, org string, needed bigint, devices bigint, no_bumper bigint, damaged bigint, "
     "lost bigint, charging_fault bigint, technical_fault bigint",
+    partition=by_month("dt"),
 )
 
 _SITE_DAY = ["dt", "project"]
@@ -53,9 +58,11 @@ def manual_daily(cells: DataFrame, run_date: date) -> DataFrame:
     repeats, the left join is made of an inner and an anti join: of an inner join Spark can split
     a hot key on both sides.
     """
-    needs, stock = (_counts(cells, layout, run_date) for layout in (NEED_SHEET, DEVICE_SHEET))
-    matched = lookup(needs, stock, _SITE_DAY, "inner")
-    unmatched = lookup(needs, stock.select(*_SITE_DAY).distinct(), _SITE_DAY, "left_anti")
+    typed = (partial(_counts, cells, layout, run_date) for layout in (NEED_SHEET, DEVICE_SHEET))
+    needs, stock = together(cells.sparkSession, *typed)
+    salt = Salt("row_no", HotKeys(needs, _SITE_DAY))
+    matched = lookup(needs, stock.drop("row_no"), _SITE_DAY, "inner", salt=salt)
+    unmatched = lookup(needs, stock.select(*_SITE_DAY).distinct(), _SITE_DAY, "left_anti", salt=salt)
     return conform(stack(matched, unmatched).fillna(0), MANUAL_DAILY.schema)
 
 
@@ -66,4 +73,4 @@ def refresh_manual_daily(sources: Sources, target: Folder, run_date: date) -> No
 def _counts(cells: DataFrame, layout: Layout, run_date: date) -> DataFrame:
     counters = {field.name: F.col(field.name).try_cast("bigint") for field in layout.fields if field.numeric}
     typed = read_sheet(cells, layout).withColumns(counters | {"dt": parse_iso_date(F.col("dt"))})
-    return typed.where((F.col("dt") < run_date) & F.isnotnull("project")).drop("workbook", "row_no")
+    return materialize(typed.where((F.col("dt") < run_date) & F.isnotnull("project")).drop("workbook"))

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.plans.watches import activity, crosscheck, manual, reports
+from sitetally.plans.watches.reports import current_month, last_day, two_months
 from sitetally.runs import together
 from sitetally.sinks.reports import read_report
 from sitetally.sinks.scratch import scratch_folder
@@ -54,41 +55,46 @@ def watch_site_report(spark: SparkSession, source: str, run_date: date = RUN_DAT
 
 def watch_report_base(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Watch activity and hand-kept counts stacked: what the watch reports start from."""
-    sources = Sources(spark, source)
-    counts = manual.manual_daily(sources.read("sheet_cells"), run_date)
-    return reports.report_base(activity.read_activity(sources), counts)
+    return _base(Sources(spark, source), run_date)
 
 
 def unreturned_watches(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Per site, who has not returned the watch they got yesterday."""
-    return reports.unreturned(activity.handouts(Sources(spark, source).read("watch_assignments")), run_date)
+    issued = activity.on_days(Sources(spark, source).read("watch_assignments"), "assign_time", last_day(run_date))
+    return reports.unreturned(activity.handouts(issued), run_date)
 
 
 def watch_attendance_by_org(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Yesterday's watches issued against watches expected, per site and company."""
-    return reports.attendance_by_org(watch_report_base(spark, source, run_date), run_date)
+    return reports.attendance_by_org(_base(Sources(spark, source), run_date, last_day(run_date)), run_date)
 
 
 def watch_plan_fact_daily(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Usable against issued watches, per site and day of the current month."""
-    return reports.plan_fact_daily(watch_report_base(spark, source, run_date), run_date)
+    return reports.plan_fact_daily(_base(Sources(spark, source), run_date, current_month(run_date)), run_date)
 
 
 def work_share_trend(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each company's daily share of working time, next to its mean of the month before."""
-    return reports.work_share_trend(activity.read_activity(Sources(spark, source)), run_date)
+    return reports.work_share_trend(activity.read_activity(Sources(spark, source), two_months(run_date)), run_date)
 
 
 def low_activity_daily_count(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """The number of shifts with little work or much idling, per site and day of the current month."""
-    return reports.low_activity_counts(activity.read_activity(Sources(spark, source)), run_date)
+    shifts = activity.read_activity(Sources(spark, source), current_month(run_date))
+    return reports.low_activity_counts(shifts, run_date)
 
 
 def low_activity_list(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Yesterday's people with little work or much idling, with their times and shares."""
-    return reports.low_activity_list(activity.read_activity(Sources(spark, source)), run_date)
+    return reports.low_activity_list(activity.read_activity(Sources(spark, source), last_day(run_date)), run_date)
 
 
 def watch_gate_crosscheck(spark: SparkSession, source: str) -> DataFrame:
     """Who came to work but took no watch, and who got a watch without passing a gate."""
     return crosscheck.gate_crosscheck(Sources(spark, source))
+
+
+def _base(sources: Sources, run_date: date, days: activity.Days | None = None) -> DataFrame:
+    counts = manual.manual_daily(sources.read("sheet_cells"), run_date)
+    return reports.report_base(activity.read_activity(sources, days), counts)

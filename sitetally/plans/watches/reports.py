@@ -14,7 +14,7 @@ from sitetally.functions.text import two_words_a_line
 from sitetally.functions.times import hours_minutes_seconds
 from sitetally.operators.joins import stack
 from sitetally.operators.ordering import number_rows
-from sitetally.plans.watches.activity import ACTIVITY, is_low_activity
+from sitetally.plans.watches.activity import ACTIVITY, Days, is_low_activity
 from sitetally.plans.watches.manual import MANUAL_DAILY
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.reports import publish_report
@@ -22,6 +22,19 @@ from sitetally.sinks.reports import publish_report
 TOTAL_LABEL = "TOTAL:"
 
 
+def last_day(run_date: date) -> Days:
+    return run_date - timedelta(days=1), run_date
+
+
+def current_month(run_date: date) -> Days:
+    return run_date.replace(day=1), run_date
+
+
+def two_months(run_date: date) -> Days:
+    """The current month and the one before it: all that any data set looks at."""
+    return (run_date.replace(day=1) - timedelta(days=1)).replace(day=1), run_date
+
+
 def report_base(activity: DataFrame, manual: DataFrame) -> DataFrame:
     """Both watch tables stacked. A column that a table lacks is null in its rows."""
     leading = ["'activity_assign' AS source_table", "dt", "project", "division AS org"]
@@ -93,19 +106,17 @@ def work_share_trend(activity: DataFrame, run_date: date) -> DataFrame:
 
     Both are means over person-days, so someone with two watches on a day does not weigh double.
     """
-    month_start = run_date.replace(day=1)
-    previous_start = (month_start - timedelta(days=1)).replace(day=1)
     # Shares like a third are carried to 24 decimals. Rounding their sum to 14 makes three thirds
     # one again, so that a mean of exactly x.5 is rounded as the tie that it is.
     share = F.sum("work_pct").cast("decimal(14,0)") / F.count("*").cast("decimal(23,0)")
     mean = whole_quotient(F.sum("share").cast("decimal(27,14)"), F.count("*")).cast("int")
     person_days = (
-        _between(activity, previous_start, run_date)
+        _between(activity, *two_months(run_date))
         .where("work_pct > 0 AND division IS NOT NULL AND employee_id IS NOT NULL")
         .groupBy("project", F.col("division").alias("org"), "dt", "employee_id")
         .agg(share.cast("decimal(27,24)").alias("share"))
     )
-    in_month = F.col("dt") >= month_start
+    in_month = F.col("dt") >= run_date.replace(day=1)
     current = person_days.where(in_month).groupBy("project", "org", "dt").agg(mean.alias("current_pct"))
     previous = person_days.where(~in_month).groupBy("project", "org").agg(mean.alias("previous_pct"))
     return current.join(previous, ["project", "org"], "left").fillna({"previous_pct": 0})
@@ -138,8 +149,9 @@ def low_activity_list(activity: DataFrame, run_date: date) -> DataFrame:
 
 def write_site_reports(target: Folder, run_date: date) -> Folder:
     """Replace the reports of `run_date` from the two stored tables, a subfolder per site, and return their folder."""
-    activity = ACTIVITY.read(target)
-    base = report_base(activity, MANUAL_DAILY.read(target))
+    months = [str(first) for first, _ in (two_months(run_date), current_month(run_date))]
+    activity = ACTIVITY.read(target, months)
+    base = report_base(activity, MANUAL_DAILY.read(target, months))
     datasets = {
         "balance": device_balance(base, run_date),
         "unreturned_watches": unreturned(activity, run_date),
@@ -159,8 +171,8 @@ def _between(rows: DataFrame, first: date, run_date: date) -> DataFrame:
 
 
 def _yesterday(rows: DataFrame, run_date: date) -> DataFrame:
-    return _between(rows, run_date - timedelta(days=1), run_date)
+    return _between(rows, *last_day(run_date))
 
 
 def _this_month(rows: DataFrame, run_date: date) -> DataFrame:
-    return _between(rows, run_date.replace(day=1), run_date)
+    return _between(rows, *current_month(run_date))

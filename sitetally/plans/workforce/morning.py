@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from sitetally.plans.gates import presence, shifts
 from sitetally.plans.gates import reports as gate_reports
-from sitetally.plans.gates.extract import Scope
+from sitetally.plans.gates.extract import Gates, Scope, people
 from sitetally.plans.watches import activity, manual
 from sitetally.plans.watches import reports as watch_reports
-from sitetally.runs import RunOptions, Step, run_steps
+from sitetally.runs import RunOptions, Step, run_steps, shared
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.reports import read_report
 from sitetally.sources.raw import Sources
@@ -23,19 +24,22 @@ def run_morning(
     gate_run_date: date,
     watch_run_date: date,
     options: RunOptions | None = None,
+    shift_gates: Gates = shifts.GATES,
+    presence_gates: Gates = presence.GATES,
 ) -> DataFrame:
     """Run all seven steps and return the run record.
 
     A report waits only for its own loads, so a failing gate job does not hold up the watch jobs,
     nor the reverse. Every step counts its output by reading it back.
     """
+    known = shared(partial(people, sources, scope))
 
     def shift_day_load() -> DataFrame:
-        shifts.refresh_shift_days(sources, target, scope)
+        shifts.refresh_shift_days(sources, target, scope, shift_gates, known())
         return shifts.SHIFT_DAYS.read(target)
 
     def presence_load() -> DataFrame:
-        presence.refresh_presence(sources, target, scope, gate_run_date)
+        presence.refresh_presence(sources, target, scope, gate_run_date, presence_gates, known())
         return presence.PRESENCE.read(target)
 
     def watch_activity_load() -> DataFrame:

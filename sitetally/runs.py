@@ -3,11 +3,13 @@
 import contextvars
 import json
 import logging
+import threading
 import time
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +47,17 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in [_submit(pool, spark, action) for action in actions]]
 
 
+def shared[T](work: Callable[[], T]) -> Callable[[], T]:
+    """`work` for several steps: the first to need it does it, the others wait, and after a failure the next tries."""
+    lock, remembered = threading.Lock(), cache(work)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def run_steps(
     target: Folder, job: str, steps: Sequence[Step], figures: str, options: RunOptions | None = None
 ) -> DataFrame:

@@ -31,9 +31,18 @@ class Batch:
         return last_numbers.get(self.feed, -1) >= self.number
 
 
+def by_day(column: str) -> str:
+    return f"coalesce(CAST(CAST({column} AS date) AS string), '{UNDATED}')"
+
+
+def by_month(column: str) -> str:
+    """Partition by the first day of the month of a date or time."""
+    return by_day(f"trunc(CAST({column} AS date), 'month')")
+
+
 def by_week(column: str) -> str:
     """Partition by the Monday of a date or time: late rows then touch only the last few partitions."""
-    return f"coalesce(CAST(trunc(CAST({column} AS date), 'week') AS string), '{UNDATED}')"
+    return by_day(f"trunc(CAST({column} AS date), 'week')")
 
 
 def by_bucket(column: str, buckets: int = 16) -> str:
@@ -48,15 +57,19 @@ class IncrementalTable:
     `partition` is a SQL expression that gives text fit for a folder name. Its number of values
     must not grow with the number of rows. Each change is published in one step together with the
     name of its batch, so a batch that is repeated after a stop is either redone whole or skipped.
+
+    A table of one row per key with no time axis has a `fold`, which reduces rows to one per key.
+    Batches then append their own reduced rows, and readers and compaction fold them.
     """
 
     name: str
     schema: str
-    partition: str
+    partition: str = "'all'"
+    fold: Change | None = None
 
     def read(self, target: Folder, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or only the given partitions; none before the first batch."""
-        return self._load(target, self._manifest(target), partitions)
+        return self._folded(self._load(target, self._manifest(target), partitions))
 
     def partitions(self, target: Folder) -> list[str]:
         return sorted(set(map(_partition_of, self._manifest(target)["folders"])))
@@ -76,12 +89,17 @@ class IncrementalTable:
     def has_applied(self, target: Folder, batch: Batch) -> bool:
         return batch.is_among(self.applied_batches(target))
 
-    def append(self, target: Folder, rows: DataFrame, batch: Batch) -> None:
-        """Add `rows`. Partitions that many appends have fragmented are compacted once they have gone quiet."""
+    def fragmented(self, target: Folder) -> set[str]:
+        """The partitions due for compaction: in many pieces and, unless folding shrinks them, no longer written to."""
         manifest = self._manifest(target)
         pieces = Counter(map(_partition_of, manifest["folders"]))
-        fragmented = {partition for partition, count in pieces.items() if count >= _MANY_PIECES}
-        self.rewrite(target, fragmented.difference(manifest["written"]), conform(rows, self.schema).union, batch)
+        busy = () if self.fold else manifest["written"]
+        return {partition for partition, count in pieces.items() if count >= _MANY_PIECES and partition not in busy}
+
+    def append(self, target: Folder, rows: DataFrame, batch: Batch) -> None:
+        """Add `rows`, and compact the `fragmented` partitions on the way."""
+        rows = conform(rows, self.schema)
+        self.rewrite(target, self.fragmented(target), lambda stored: self._folded(rows.union(stored)), batch)
 
     def merge(self, target: Folder, rows: DataFrame, combine: Change, batch: Batch | None = None) -> None:
         """Upsert `rows`: `combine` reduces stored and new rows together to one row per key.
@@ -113,6 +131,9 @@ class IncrementalTable:
         }
         Versions(target / self.name).publish(after, before)
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return conform(self.fold(rows), self.schema) if self.fold else rows
+
     def _manifest(self, target: Folder) -> dict:
         return Versions(target / self.name).latest() or {"version": -1, "folders": [], "written": [], "batches": {}}
 

@@ -1,5 +1,6 @@
 """Tables with a fixed schema whose whole content is replaced at once."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,14 @@ class RowCountMismatch(RuntimeError):
 class Table:
     """The definition of a fully refreshed table, stored as `name` below a target folder.
 
-    Each file is sorted by `sort_by`, the column that readers filter on, so that Parquet's
-    statistics let them skip the rest.
+    `partition` is a SQL expression that gives each row the name of a folder, so that a reader opens
+    only the folders it asks for. Each file is sorted by `sort_by`, on which Parquet's statistics
+    then prune further.
     """
 
     name: str
     schema: str
+    partition: str | None = None
     sort_by: str | None = None
     file_format: str = "parquet"
 
@@ -55,14 +58,16 @@ class Table:
         With `source_rows`, the written files are counted before they are published: both counts
         are recorded in the manifest, and if they differ the old content stays.
         """
-        rows = conform(rows, self.schema)
+        rows, levels = conform(rows, self.schema), []
+        if self.partition:
+            rows, levels = rows.withColumn("part", F.expr(self.partition)), ["part"]
         if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
+            rows = rows.sortWithinPartitions(*levels, self.sort_by)
         rows = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
         self.create_if_missing(target)
         data = new_data_name()
-        rows.write.save((target / self.name / data).path, self.file_format, **self._options)
-        manifest = {"schema": self.schema, "folders": [data]}
+        rows.write.save((target / self.name / data).path, self.file_format, partitionBy=levels, **self._options)
+        manifest = {"schema": self.schema, "partition": self.partition, "folders": [data]}
         if source_rows is not None:
             stored_rows = self._load(target, manifest).count()
             if stored_rows != source_rows:
@@ -78,20 +83,24 @@ class Table:
             raise FileNotFoundError(f"no table {self.name} in {target.path}")
         return manifest
 
-    def read(self, target: Folder, with_ids: bool = False) -> DataFrame:
-        rows = self._load(target, self.manifest(target))
+    def read(self, target: Folder, partitions: Collection[str] | None = None, with_ids: bool = False) -> DataFrame:
+        """The current rows. With `partitions`, the files of other partitions are left unopened."""
+        rows = self._load(target, self.manifest(target), partitions)
         return rows if with_ids else rows.drop(ROW_ID)
 
     @property
     def _options(self) -> dict:
         return _LOSSLESS_CSV if self.file_format == "csv" else {}
 
-    def _load(self, target: Folder, manifest: dict) -> DataFrame:
+    def _load(self, target: Folder, manifest: dict, partitions: Collection[str] | None = None) -> DataFrame:
         schema = f"{manifest['schema']}, {ROW_ID} bigint"
-        paths = [(target / self.name / data).path for data in manifest["folders"]]
-        if not paths:
+        folders = [target / self.name / data for data in manifest["folders"]]
+        if partitions is not None and manifest.get("partition"):
+            folders = [part for whole in folders for name in partitions if (part := whole / f"part={name}").exists()]
+        if not folders:
             return no_rows(target.spark, schema)
-        rows = target.spark.read.load(paths, self.file_format, schema, **self._options)
+        paths = [folder.path for folder in folders]
+        rows = target.spark.read.load(paths, self.file_format, schema, recursiveFileLookup=True, **self._options)
         # Spark reads empty CSV text as null. CSV tables hold text that is never null.
         return rows.fillna("") if self.file_format == "csv" else rows
 

@@ -9,22 +9,22 @@ from sitetally.operators.joins import lookup
 from sitetally.plans.gates.extract import Scope, is_entry, passes, placed_holders, site_of_path
 from sitetally.plans.gates.shifts import shift_columns
 from sitetally.sinks.folders import Folder
-from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
+from sitetally.sinks.incremental import Batch, IncrementalTable, by_day
 from sitetally.sinks.scratch import materialize
 from sitetally.sources.raw import Sources
 from sitetally.streaming.feed import Pace, start_feed
 
-# Distinct counts cannot be added up, so the entries are kept and the touched weeks counted again.
+# Distinct counts cannot be added up, so the entries are kept and the touched days counted again.
 ENTRIES = IncrementalTable(
     "live_entries",
     "shift_date date, shift string, person_id bigint, event_id bigint",
-    by_week("shift_date"),
+    by_day("shift_date"),
 )
 
 HEADCOUNT = IncrementalTable(
     "live_headcount",
     "site string, shift_date date, shift string, entry_count bigint, headcount bigint",
-    by_week("shift_date"),
+    by_day("shift_date"),
 )
 
 
@@ -35,8 +35,8 @@ def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace()) -
     def apply(events: DataFrame, batch: Batch) -> None:
         entries = passes(events, sources, scope).where(is_entry()).withColumns(shift_columns())
         ENTRIES.append(target, entries, batch)
-        weeks = ENTRIES.last_written(target)
-        HEADCOUNT.rewrite(target, weeks, lambda _: _counted(ENTRIES.read(target, weeks), sites), batch)
+        days = ENTRIES.last_written(target)
+        HEADCOUNT.rewrite(target, days, lambda _: _counted(ENTRIES.read(target, days), sites), batch)
 
     return start_feed(sources.stream("gate_events", pace.files_per_batch), target, HEADCOUNT.name, apply, pace)
 

@@ -2,13 +2,17 @@
 
 Every pair is filed under the week in which it was *closed*: that of its exit or, for a lone entry,
 of the next entry. Entries that are still open have a partition of their own. A new event cannot
-change a pair that was closed before it happened. So a micro-batch takes apart only the weeks from
-its earliest event on and the open entries, and pairs their events again together with its own.
+change a pair that was closed before it happened. So a micro-batch takes apart only the pairs of its
+own names from each one's earliest new event on, pairs their events again together with its own, and
+rewrites only the weeks that lose a row by this.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sitetally.functions.numbers import sums
+from sitetally.operators.joins import Salt, lookup, stack, summary
 from sitetally.operators.pairing import pair_events
 from sitetally.plans.gates.extract import Gates, Scope, passes, placed_holders
 from sitetally.plans.gates.presence import GATES, by_name
@@ -39,14 +43,24 @@ def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace(), g
 def add_passes(named_passes: DataFrame, target: Folder, batch: Batch) -> None:
     """Bring PAIRS up to date with more passes, which may be late or already known."""
     new = materialize(named_passes.select("full_name", "event_id", "moment", "is_entry"))
+    if not (weeks := PAIRS.partitions_of(new.selectExpr("moment AS closed_at"))):
+        return
+    if not (later := [partition for partition in PAIRS.partitions(target) if partition >= weeks[0]]):
+        PAIRS.append(target, pair_events(new, "full_name"), batch)
+        return
 
-    def pair_again(stored: DataFrame) -> DataFrame:
-        known = _events_of(stored)
-        return pair_events(known.unionByName(new.join(known, "event_id", "left_anti")), "full_name")
+    since = summary(new.groupBy("full_name").agg(F.min("moment").alias("since")))
+    of_names = lookup(PAIRS.read(target, later), since, "full_name", "inner", salt=Salt("first_event_id"))
+    reopened = materialize(of_names.where("closed_at IS NULL OR closed_at >= since").drop("since"))
+    repaired = pair_events(_events_of(reopened).unionByName(new), "full_name")
+    signed = stack(repaired.withColumn("change", F.lit(1)), reopened.withColumn("change", F.lit(-1)))
+    changes = materialize(signed.groupBy(*reopened.columns).agg(*sums("change")).where("change != 0"))
+    gone, added = changes.where("change < 0"), changes.where("change > 0").drop("change")
 
-    if weeks := PAIRS.partitions_of(new.selectExpr("moment AS closed_at")):
-        reopened = [partition for partition in PAIRS.partitions(target) if partition >= weeks[0]]
-        PAIRS.rewrite(target, reopened, pair_again, batch)
+    def mend(stored: DataFrame) -> DataFrame:
+        return stack(lookup(stored, gone.select("first_event_id"), "first_event_id", "left_anti"), added)
+
+    PAIRS.rewrite(target, PAIRS.fragmented(target).union(PAIRS.partitions_of(gone)), mend, batch)
 
 
 def _events_of(pairs: DataFrame) -> DataFrame:

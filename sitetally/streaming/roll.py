@@ -7,15 +7,21 @@ from pyspark.sql.streaming import StreamingQuery
 from sitetally.operators.joins import resolve_names
 from sitetally.plans.gates.extract import is_entry, utc_time, with_direction
 from sitetally.sinks.folders import Folder
-from sitetally.sinks.incremental import Batch, IncrementalTable, by_bucket
+from sitetally.sinks.incremental import Batch, IncrementalTable
 from sitetally.sources.raw import Sources
 from sitetally.streaming.feed import Pace, start_feed
 
+
+def _latest(sightings: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("utc_time", "last_event_id", "last_moment", "territory_name", "is_inside"))
+    return sightings.groupBy("person_id").agg(latest.alias("latest")).select("person_id", "latest.*")
+
+
 ROLL = IncrementalTable(
     "live_roll",
     "person_id bigint, last_event_id bigint, last_moment timestamp_ntz, territory_name string, "
     "is_inside boolean, utc_time timestamp_ntz",
-    by_bucket("person_id"),
+    fold=_latest,
 )
 
 
@@ -28,11 +34,6 @@ def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQue
             .withColumnsRenamed({"event_id": "last_event_id", "moment": "last_moment"})
             .withColumn("is_inside", is_entry())
         )
-        ROLL.merge(target, sightings, _latest, batch)
+        ROLL.append(target, sightings, batch)
 
     return start_feed(sources.stream("gate_events", pace.files_per_batch), target, ROLL.name, apply, pace)
-
-
-def _latest(sightings: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("utc_time", "last_event_id", "last_moment", "territory_name", "is_inside"))
-    return sightings.groupBy("person_id").agg(latest.alias("latest")).select("person_id", "latest.*")

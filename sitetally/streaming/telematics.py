@@ -10,24 +10,29 @@ from sitetally.operators.sheets import read_sheet
 from sitetally.plans.fleet.analysis import of_named_vehicles
 from sitetally.plans.fleet.layouts import TELEMATICS
 from sitetally.sinks.folders import Folder
-from sitetally.sinks.incremental import Batch, IncrementalTable, by_bucket, by_week
+from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
 from sitetally.sinks.scratch import materialize
 from sitetally.sources.raw import Sources
 from sitetally.streaming.feed import Pace, start_feed
 
 _EXPORT_DATE = "try_cast(regexp_extract(workbook, '[0-9]{4}-[0-9]{2}-[0-9]{2}', 0) AS date)"
 
+_MEASURES = ("mileage", "moving_hours", "fuel_used")
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("vehicle").agg(*sums("workbooks", "reading_rows"), *unrounded_sums(*_MEASURES))
+
+
 READINGS = IncrementalTable("live_telematics", TELEMATICS.schema, by_week(_EXPORT_DATE))
 
 # The sums are stored unrounded, so that they do not depend on how workbooks were batched.
 TOTALS = IncrementalTable(
     "live_vehicle_totals",
     "vehicle string, workbooks bigint, reading_rows bigint, mileage double, moving_hours double, fuel_used double",
-    by_bucket("vehicle"),
+    fold=_added_up,
 )
 
-_MEASURES = ("mileage", "moving_hours", "fuel_used")
-
 
 def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQuery:
     """The cells of a workbook must arrive in one micro-batch. A workbook that arrives again is ignored."""
@@ -39,7 +44,7 @@ def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQue
             rows = lookup(rows, loaded, "workbook", "left_anti", salt=Salt("row_no", keys_in=cells))
         rows = materialize(rows)
         # Totals first: once the rows are stored, a repeat of this batch takes its workbooks for old ones.
-        TOTALS.merge(target, _per_vehicle(rows), _added_up, batch)
+        TOTALS.append(target, _per_vehicle(rows), batch)
         READINGS.append(target, rows, batch)
 
     stream = sources.stream("sheet_cells", pace.files_per_batch).where(F.col("sheet") == TELEMATICS.sheet)
@@ -53,7 +58,3 @@ def vehicle_totals(target: Folder) -> DataFrame:
 def _per_vehicle(rows: DataFrame) -> DataFrame:
     counts = F.count_distinct("workbook").alias("workbooks"), F.count("*").alias("reading_rows")
     return of_named_vehicles(rows).groupBy("vehicle").agg(*counts, *unrounded_sums(*_MEASURES))
-
-
-def _added_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("vehicle").agg(*sums("workbooks", "reading_rows"), *unrounded_sums(*_MEASURES))

@@ -6,20 +6,20 @@ from pyspark.sql.streaming import StreamingQuery
 from sitetally.operators.joins import Salt, stack
 from sitetally.plans.watches.activity import corrected_readings, daily_counters, is_low_activity, with_activity
 from sitetally.sinks.folders import Folder
-from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
+from sitetally.sinks.incremental import Batch, IncrementalTable, by_day
 from sitetally.sources.raw import Sources
 from sitetally.streaming.feed import Pace, start_feed
 
 # The highest counters so far, also of days whose hand-out has not arrived yet.
 COUNTERS = IncrementalTable(
-    "live_watch_counters", "employee_id bigint, dt date, break_s bigint, move_s bigint, work_s bigint", by_week("dt")
+    "live_watch_counters", "employee_id bigint, dt date, break_s bigint, move_s bigint, work_s bigint", by_day("dt")
 )
 
 ACTIVITY = IncrementalTable(
     "live_watch_activity",
     "employee_id bigint, assign_time timestamp_ntz, break_s bigint, move_s bigint, work_s bigint, "
     "break_pct int, move_pct int, work_pct int, low_activity boolean",
-    by_week("assign_time"),
+    by_day("assign_time"),
 )
 
 
@@ -29,16 +29,16 @@ def start(sources: Sources, target: Folder, pace: Pace = Pace()) -> StreamingQue
     readings = corrected_readings(sources.stream("watch_readings", pace.files_per_batch))
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        weeks = COUNTERS.partitions_of(arrived)
+        days = COUNTERS.partitions_of(arrived)
         uploads = arrived.where("assign_time IS NULL").drop("assign_time")
-        COUNTERS.rewrite(target, weeks, lambda stored: daily_counters(stored.unionByName(uploads)), batch)
+        COUNTERS.rewrite(target, days, lambda stored: daily_counters(stored.unionByName(uploads)), batch)
 
         def rematch(stored: DataFrame) -> DataFrame:
             known = _handouts(stored).union(_handouts(arrived))
-            counted = with_activity(known.distinct(), COUNTERS.read(target, weeks), Salt("assign_time", keys_in=known))
+            counted = with_activity(known.distinct(), COUNTERS.read(target, days), Salt("assign_time", keys_in=known))
             return counted.withColumn("low_activity", is_low_activity())
 
-        ACTIVITY.rewrite(target, weeks, rematch, batch)
+        ACTIVITY.rewrite(target, days, rematch, batch)
 
     return start_feed(stack(handouts, readings), target, ACTIVITY.name, apply, pace)
 

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -6,8 +7,11 @@ from sitetally.catalog import QUERIES
 from sitetally.cli import main
 from sitetally.plans.fleet.stock import CURRENT_STOCK
 from sitetally.plans.gates.reports import PRESENCE_TEXT_EXPORT, SHIFT_TEXT_EXPORT
-from sitetally.plans.gates.shifts import MERGED_SHIFT_DAYS
+from sitetally.plans.gates.shifts import MERGED_SHIFT_DAYS, SHIFT_DAYS
+from sitetally.plans.refresh.loads import LOADS
+from sitetally.statements import statement
 from sitetally.streaming.roll import ROLL
+from tests.support import rows_of, run_sql
 
 
 @pytest.fixture
@@ -30,19 +34,32 @@ def test_procurement_commands(run):
 
 def test_fleet_commands(run, target):
     assert "|telematics " in run("fleet-morning SOURCE TARGET")
+    assert "|stock_value" in run("fleet-report TARGET")
     run("upsert-stock TARGET")
     assert not CURRENT_STOCK.read(target).isEmpty()
     assert "/fleet_current_stock/data-" in run("list-superseded TARGET fleet_current_stock")
 
 
-def test_workforce_commands(run, target):
-    assert run("workforce-morning SOURCE TARGET --run-date 2026-01-01").count("|done ") == 7
+def test_workforce_commands(run, target, data_dir):
+    record = run("workforce-morning SOURCE TARGET --run-date 2026-01-15 --gate-run-date 2026-01-01").replace(" ", "")
+    expected = rows_of(run_sql(statement("workforce_morning_run"), data_dir / "sf0.001"))
+    assert [f"|{name}|done|1|{stage}|{rows}|" in record for name, stage, rows in expected] == [True] * 7
     run("export-attendance TARGET")
     run("merge-shift-days SOURCE TARGET --year 2025 2026-02-01")
     assert not PRESENCE_TEXT_EXPORT.read(target).isEmpty()
     assert SHIFT_TEXT_EXPORT.read(target).count() == MERGED_SHIFT_DAYS.read(target).count() > 0
 
 
+def test_one_load_is_refreshed_for_its_period_and_system(run, target):
+    run("refresh shift_day_load SOURCE TARGET --system home --start 2025-12-01T21:00+00:00 --end 2025-12-05")
+    assert target.names() == ["runs", "shift_days"]
+    entered = rows_of(SHIFT_DAYS.read(target).selectExpr("min(date(entry_time))", "max(date(entry_time))"))
+    assert entered == [(date(2025, 12, 2), date(2025, 12, 4))]
+    assert set(LOADS) == {name for name in QUERIES if name.endswith("_load")}
+    with pytest.raises(SystemExit, match="is empty"):
+        run("refresh presence_load SOURCE TARGET --start 2030-01-01")
+
+
 def test_stream_command(run, target):
     run("stream roll SOURCE TARGET")
     assert not ROLL.read(target).isEmpty()

@@ -2,17 +2,21 @@
 
 import json
 from datetime import date, datetime
+from functools import partial, reduce
 from pathlib import Path
 
 import pytest
 
+from sitetally.operators.joins import stack
 from sitetally.plans.fleet import layouts, stock
 from sitetally.plans.fleet import loads as fleet
+from sitetally.plans.fleet.report import write_daily_report
 from sitetally.plans.gates import shifts
 from sitetally.plans.gates.extract import Scope
 from sitetally.plans.procurement import loads, mart, nightly, reports
+from sitetally.plans.refresh.queries import single_load_refresh
 from sitetally.plans.workforce.morning import run_morning
-from sitetally.runs import RunFailed, RunOptions
+from sitetally.runs import RunFailed, RunOptions, together
 from sitetally.sinks.incremental import IncrementalTable
 from sitetally.sinks.reports import read_report, report_files
 from sitetally.sinks.tables import Table
@@ -20,7 +24,7 @@ from sitetally.sinks.versions import Versions
 from sitetally.sources.raw import Sources
 from sitetally.statements import statement
 from tests.awkward import awkward_tables
-from tests.support import assert_same, frame, rows_of, run_sql, write_sources
+from tests.support import assert_same, frame, rows_of, run_sql, sheet, write_sources
 
 TONIGHT = RunOptions("tonight", retries=0)
 
@@ -97,16 +101,76 @@ def test_a_failing_sheet_load_keeps_its_old_table_and_lets_the_others_through(sp
     broken.clear()
     fleet.load_sheet(sources, target, layouts.TRIPS)
     assert_holds(trips.read(target), "trip_sheet_load", sources)
-    assert_holds(fleet.QUARANTINE.read(target), "sheet_cast_rejects", sources)
+    quarantined, inspected = (
+        stack(*(table(layout).read(target) for layout in layouts.LAYOUTS))
+        for table in (fleet.quarantine_table, fleet.inspection_table)
+    )
+    assert_holds(quarantined, "sheet_cast_rejects", sources)
     findings = ("workbook", "sheet", "missing_headers")
     expected = run_sql(statement("sheet_layout_check"), sources.path)
-    assert rows_of(fleet.INSPECTIONS.read(target), *findings) == rows_of(expected, *findings)
+    assert rows_of(inspected, *findings) == rows_of(expected, *findings)
 
 
 def test_an_unavailable_source_leaves_a_run_record(spark, tmp_path, target):
     with pytest.raises(RunFailed, match="PATH_NOT_FOUND"):
         fleet.run_morning(Sources(spark, str(tmp_path / "nowhere")), target, TONIGHT)
-    assert unfinished_steps(target, "fleet_morning")["inspections"] == "failed"
+    assert list(unfinished_steps(target, "fleet_morning").values()) == ["failed"] * 9
+    assert fleet.sheet_table(layouts.STOCK).read(target).isEmpty()
+
+
+def test_a_load_whose_inspection_failed_restarts_from_the_sheets_as_they_are_then(spark, tmp_path, target, broken):
+    def export(workbook: str, **figures: str) -> list[tuple]:
+        headers = ["Object", "Item", *(name.replace("_", " ") for name in figures)]
+        return sheet(workbook, "service", {7: headers, 8: ["Van", "wash", *figures.values()]})
+
+    before = export("a", Amount="120", Net_amount="100", Records="1")
+    after = export("a", Records="1", Amount="120", Net_amount="100")
+    after += export("b", Amount="6", Records="2", Net_amount="5")
+    for failing in (fleet.inspection_table, fleet.sheet_table):
+        broken.add(failing(layouts.SERVICE))
+        with pytest.raises(RunFailed):
+            fleet.run_morning(Sources(spark, write_sources(tmp_path / "raw", sheet_cells=before)), target, TONIGHT)
+        broken.clear()
+    assert unfinished_steps(target, "fleet_morning") == {"service": "failed"}
+
+    fleet.run_morning(Sources(spark, write_sources(tmp_path / "raw", sheet_cells=after)), target, TONIGHT)
+    stored = fleet.sheet_table(layouts.SERVICE).read(target)
+    assert rows_of(stored, "workbook", "amount", "net_amount", "record_count") == [("a", 120, 100, 1), ("b", 6, 5, 2)]
+
+
+def test_sheet_loads_can_run_at_once_and_feed_the_fleet_report(spark, sources, target):
+    together(spark, *(partial(fleet.load_sheet, sources, target, layout) for layout in layouts.LAYOUTS))
+    report = write_daily_report(target)
+    assert_holds(read_report(report, "headline"), "fleet_daily_report", sources)
+    for name in (
+        "service_cost_by_group",
+        "debt_ageing_summary",
+        "vehicle_month_usage",
+        "stock_balance_check",
+        "vehicle_order_summary",
+        "trip_sheet_backlog",
+    ):
+        assert_holds(read_report(report, name), name, sources)
+
+
+def test_single_refreshes_store_their_loads_under_the_settings_of_each_call(spark, data_dir):
+    period = {"2024-12-31 21:00:00": "2024-11-30 21:00:00", "2025-12-31 21:00:00": "2026-01-15 21:00:00"}
+    calls = [
+        ("procurement_fact_load", 2, None, {}),
+        ("stock_sheet_load", 3, None, {}),
+        ("shift_day_load", 4, "shift_date", period | {"'abroad'": "'home'"}),
+        ("presence_load", 5, "work_date", period | {"'home'": "'abroad'", "'2025-12-31'": "'2026-01-14'"}),
+        ("watch_manual_daily_load", 6, "dt", {"'2026-01-14'": "'2026-01-12'"}),
+        ("watch_activity_load", 7, "dt", {}),
+    ]
+    expected = []
+    for name, call, day, changed in calls:
+        sql = reduce(lambda text, change: text.replace(*change), changed.items(), statement(name))
+        columns = run_sql(sql, data_dir / "sf0.001").to_pydict()
+        days = [value for value in columns.get(day, []) if value] or [None]
+        flagged = columns["day_flag"].count("Yesterday") if "day_flag" in columns else None
+        expected.append((name, call, len(columns.popitem()[1]), min(days), max(days), flagged))
+    assert rows_of(single_load_refresh(spark, str(data_dir / "sf0.001"))) == sorted(expected)
 
 
 def test_a_failing_gate_load_does_not_block_the_watch_reports(sources, target, broken):
@@ -141,6 +205,16 @@ def test_merging_shift_days_goes_on_where_it_left_off(sources, target):
     assert_holds(shifts.MERGED_SHIFT_DAYS.read(target), "shift_day_incremental_merge", sources)
 
 
+def test_a_batch_that_is_still_open_is_merged_again_when_more_has_arrived(sources, target):
+    cutoffs = [datetime(2025, 12, 1), datetime(2025, 12, 16), datetime.max]
+    so_far = {"gate_events": sources.read("gate_events").where("loaded_at < '2025-12-20'")}
+    shifts.merge_arrivals(Sources(sources.spark, sources.path, so_far), target, Scope.of_year(2025), cutoffs)
+    partial_rows = rows_of(shifts.MERGED_SHIFT_DAYS.read(target))
+    shifts.merge_arrivals(sources, target, Scope.of_year(2025), cutoffs)
+    assert rows_of(shifts.MERGED_SHIFT_DAYS.read(target)) != partial_rows
+    assert_holds(shifts.MERGED_SHIFT_DAYS.read(target), "shift_day_incremental_merge", sources)
+
+
 def test_current_stock_takes_repeats_late_depots_corrections_and_a_long_backlog(spark, target):
     def upsert(*lines: tuple) -> list[tuple]:
         rows = [

@@ -67,7 +67,8 @@ def test_a_hot_key_is_cut_into_slices_even_within_one_second(spark):
 @pytest.mark.parametrize(("count", "seconds"), [(2000, 10**6), (2000, 1), (30, 10), (1, 1), (0, 1)])
 def test_pairs_equal_those_found_one_by_one(spark, count, seconds):
     events = random_events(count, count, seconds)
-    assert rows_of(pair_events(frame(spark, events, EVENTS), "person", ["note"])) == pairs_one_by_one(events)
+    with_copies = frame(spark, events + events[::3], EVENTS)
+    assert rows_of(pair_events(with_copies, "person", ["note"])) == pairs_one_by_one(events)
 
 
 def test_numbering_equals_a_window(grouped):

@@ -5,20 +5,28 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from sitetally.catalog import QUERIES
+from sitetally.operators import hierarchy, pairing
+from sitetally.operators.joins import lookup
 from sitetally.operators.ordering import in_slices
 from sitetally.operators.sheets import read_sheet
 from sitetally.plans.fleet.layouts import TELEMATICS
+from sitetally.plans.gates import extract
 from sitetally.plans.gates.extract import Scope, passes
-from sitetally.plans.gates.presence import GATES
+from sitetally.plans.gates.presence import GATES, read_stays
+from sitetally.plans.org.tree import unit_paths
 from sitetally.plans.procurement.loads import DELIVERIES, labelled_lines
 from sitetally.plans.procurement.mart import MART
 from sitetally.plans.procurement.reports import report_base
 from sitetally.plans.watches.activity import ACTIVITY
 from sitetally.plans.watches.reports import low_activity_counts
+from sitetally.plans.workforce.morning import run_morning
 from sitetally.sinks import scratch
 from sitetally.sources.raw import Sources
-from tests.support import frame, settings
+from sitetally.sources.schemas import SCHEMAS
+from tests.support import NO_BROADCAST, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -67,6 +75,71 @@ def test_reports_read_only_their_period_and_columns_of_the_stored_tables(spark,
     assert "full_name" not in lines_with("ReadSchema", daily)
 
 
+@pytest.mark.parametrize(
+    ("name", "filters"),
+    [
+        ("month_compare", ["EqualTo(provision_year,2025)", "EqualTo(report_period_year,2025)"]),
+        ("audience_top_items", ["EqualTo(provision_year,2025)", "EqualTo(report_period_year,2025)"]),
+        ("low_activity_list", ["GreaterThanOrEqual(start_date,2026-01-14", "LessThan(assign_time,2026-01-15"]),
+        ("low_activity_daily_count", ["GreaterThanOrEqual(start_date,2026-01-01"]),
+        ("work_share_trend", ["GreaterThanOrEqual(start_date,2025-12-01"]),
+        ("text_timestamp_parse", ["EqualTo(row_no,3)"]),
+    ],
+)
+def test_a_query_scans_only_the_rows_it_is_about(spark, sources, plan, name, filters):
+    pushed = lines_with("PushedFilters", plan(QUERIES[name](spark, sources.path)))
+    assert [wanted for wanted in filters if wanted not in pushed] == []
+
+
+def test_long_paths_are_not_broadcast_although_their_files_are_small(spark, plan):
+    chain = [(0, 0, "Staff"), *((unit, unit - 1, "a long name of a section") for unit in range(1, 120))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        paths = unit_paths(scratch.materialize(frame(spark, chain, SCHEMAS["org_units"])))
+        joined = lookup(spark.range(10**6).toDF("unit_id"), scratch.materialize(paths), "unit_id")
+        assert "BroadcastExchange" not in plan(joined)
+        fanned_out = spark.range(100).selectExpr("id", "id % 2 AS k").join(
+            scratch.materialize(spark.range(2).selectExpr("id AS k", "repeat('x', 9000) AS path")), "k"
+        )
+        assert "BroadcastExchange" not in plan(lookup(spark.range(10**6), fanned_out, "id"))
+
+
+def test_a_wide_tree_under_one_root_is_climbed_by_all_tasks(spark, monkeypatch):
+    hops = []
+
+    def watched(*arguments, **options):
+        joined = lookup(*arguments, **options)
+        hops.append([size for (size,) in rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")])
+        return joined
+
+    monkeypatch.setattr(hierarchy, "lookup", watched)
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        hierarchy.trace_chains(spark.range(40_000).selectExpr("id AS node", "least(id div 2, 1) AS parent"))
+    assert [sum(sizes) for sizes in hops] == [39_999, 39_998, 0, 0]
+    assert all(max(sizes) < 10_000 for sizes in hops[:2])
+
+
+def test_passes_are_paired_without_any_text_and_in_two_shuffles(sources, plan, monkeypatch):
+    plans = []
+    monkeypatch.setattr(pairing, "materialize", lambda rows: plans.append(plan(rows)) or scratch.materialize(rows))
+    read_stays(sources, Scope.of_year(2025))
+    with settings(sources.spark, NO_BROADCAST):
+        read_stays(sources, Scope.of_year(2025))
+    assert len(re.findall("(hash|range)partitioning", plans[0])) == 2
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", plans[1]))
+    assert "name_id" in shuffled and not re.search("full_name|path|position_name", shuffled)
+
+
+def test_each_manual_sheet_is_built_once(spark, sources, plan):
+    assert "sheet_cells" not in plan(QUERIES["watch_attendance_by_org"](spark, sources.path))
+
+
+def test_the_morning_run_finds_its_people_once(sources, target, monkeypatch):
+    calls = []
+    monkeypatch.setattr(extract, "unit_paths", lambda *arguments: calls.append(1) or unit_paths(*arguments))
+    run_morning(sources, target, Scope.of_year(2025), date(2026, 1, 1), date(2026, 1, 15))
+    assert len(calls) == 1
+
+
 def test_slices_keep_their_cuts_when_shuffle_files_are_lost(spark):
     sliced = in_slices(spark.range(0, 50_000, 1, 5).selectExpr("xxhash64(id) AS n"), ["n"])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -104,6 +104,23 @@ def test_a_fragmented_partition_is_compacted_once_it_has_gone_quiet(spark, targe
     assert rows_of(DAILY.read(target), "n") == [(n,) for n in range(6)]
 
 
+def test_a_folded_table_appends_and_is_compacted_even_while_busy(spark, target, monkeypatch):
+    monkeypatch.setattr(incremental, "_MANY_PIECES", 3)
+    totals, files = IncrementalTable("totals", DAILY.schema, fold=add_up), []
+    for number in range(5):
+        totals.append(target, frame(spark, [(MONDAY, 1), (MONDAY, 1)], DAILY.schema), Batch("f", number))
+        files.append(len(totals.read(target).inputFiles()))
+    assert files == [1, 2, 3, 1, 2] and rows_of(totals.read(target)) == [(MONDAY, 10)]
+
+
+def test_a_partitioned_table_opens_only_the_partitions_asked_for(spark, target):
+    table = Table("weekly", DAILY.schema, by_week("day"))
+    table.replace(target, rows := frame(spark, [(MONDAY, 1), (NEXT_MONDAY, 2), (None, 3)], DAILY.schema))
+    assert rows_of(table.read(target)) == rows_of(rows)
+    assert rows_of(table.read(target, ["2025-03-10", "2030-01-07"])) == [(NEXT_MONDAY, 2)]
+    assert table.read(target, ["2030-01-07"]).isEmpty()
+
+
 def test_superseded_folders_exclude_old_ones_that_are_still_in_use(spark, target):
     versions = Versions(target / DAILY.name)
     assert versions.superseded() == []

@@ -86,7 +86,7 @@ def test_the_pieces_of_a_file_add_up_to_all_its_cells(monkeypatch, piece_bytes):
         "".join(f'<row spans="1:1" r="{n}">{cell}</row><row/><row>{cell}</row>' for n in range(2, 200, 9))
     )
     pieces = [list(xlsx.read_piece(*piece)) for piece in xlsx.split_file(content) if piece[0]]
-    assert sum(pieces, []) == [(row, 0, '<row r="1"> ёж', None) for n in range(2, 200, 9) for row in (n - 1, n)]
+    assert sum(pieces, []) == [(row, 0, '<row r="1"> ёж', None) for n in range(2, 200, 9) for row in (n - 1, n + 1)]
     assert max(map(len, pieces)) < 44 or piece_bytes > len(content)
 
 
@@ -101,9 +101,9 @@ def test_the_anchor_of_a_form_button_is_no_row_at_any_file_size(decoded, count):
 def test_a_large_workbook_is_decoded_by_several_tasks(spark, tmp_path):
     (tmp_path / "long.xlsx").write_bytes(workbook("".join(f"<row><c><v>{n}</v></c></row>" for n in range(120_000))))
     decoded = workbooks.decode_workbooks(Folder(spark, str(tmp_path)))
-    cells = rows_of(decoded.selectExpr("row_no", "cell_text", "spark_partition_id()"))
-    assert [cell[:2] for cell in cells] == [(n, str(n)) for n in range(120_000)]
-    assert len({task for *_, task in cells}) > 1
+    assert rows_of(decoded, "row_no", "cell_text") == [(n, str(n)) for n in range(120_000)]
+    cells_per_task = spark.read.parquet(*decoded.inputFiles()).groupBy("_metadata.file_name").count()
+    assert max(rows_of(cells_per_task, "count")) < (60_000,)
 
 
 def test_unreadable_files_are_reported_and_give_no_cells(spark, tmp_path, target):

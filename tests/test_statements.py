@@ -43,5 +43,5 @@ def test_query_agrees_with_its_statement(comparisons, tables, name):
     assert rows_compared > 0 or tables == "empty"
 
 
-def test_only_estimates_lack_a_statement():
-    assert {name for name in QUERIES if not has_statement(name)} == ESTIMATES
+def test_only_estimates_and_the_single_refreshes_lack_a_statement():
+    assert {name for name in QUERIES if not has_statement(name)} == {*ESTIMATES, "single_load_refresh"}

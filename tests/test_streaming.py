@@ -1,6 +1,7 @@
 import random
 from datetime import datetime
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,6 +21,7 @@ from tests.support import arrow_table, assert_same, frame, rows_of, run_sql
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 YEAR = Scope.of_year(2025)
+PASSES = "full_name string, event_id bigint, moment timestamp_ntz, is_entry boolean"
 
 
 def whole_gate_log(target):
@@ -100,8 +102,7 @@ def test_a_late_pass_repairs_its_pair_and_leaves_earlier_weeks_alone(spark, targ
         rows = [
             ("Ann", event_id, datetime(2025, month, 10, hour), way == "in") for event_id, month, hour, way in passes
         ]
-        schema = "full_name string, event_id bigint, moment timestamp_ntz, is_entry boolean"
-        pairs.add_passes(frame(spark, rows, schema), target, Batch("test", number))
+        pairs.add_passes(frame(spark, rows, PASSES), target, Batch("test", number))
         return rows_of(pairs.PAIRS.read(target), "first_event_id", "exit_event_id")
 
     assert add(0, (1, 1, 8, "in"), (2, 1, 17, "out"), (3, 2, 8, "in")) == [(1, 2), (3, None)]
@@ -110,3 +111,25 @@ def test_a_late_pass_repairs_its_pair_and_leaves_earlier_weeks_alone(spark, targ
     assert add(2, (5, 5, 8, "in"), (4, 6, 17, "out")) == [(1, 2), (3, None), (5, 4)]
     assert add(3, (6, 4, 17, "out")) == [(1, 2), (3, 6), (5, 4)]
     assert len(january) == 1 and pairs.PAIRS.read(target, ["2025-01-06"]).inputFiles() == january
+
+
+def test_one_very_late_pass_rewrites_only_the_week_of_the_pair_that_it_changes(spark, target):
+    moments = [datetime(2025, month, 10, hour) for month in range(1, 7) for hour in (8, 17)]
+    history = [(name, n, at, at.hour == 8) for n, (name, at) in enumerate(product(["Ann", "Bo"], moments))]
+    pairs.add_passes(frame(spark, history, PASSES), target, Batch("test", 0))
+    before = set(pairs.PAIRS.read(target).inputFiles())
+    pairs.add_passes(frame(spark, [("Ann", 99, datetime(2025, 1, 10, 12), False)], PASSES), target, Batch("test", 1))
+    (replaced,) = before.difference(pairs.PAIRS.read(target).inputFiles())
+    assert "part=2025-01-06" in replaced
+    january = rows_of(pairs.PAIRS.read(target, ["2025-01-06"]), "first_event_id", "exit_event_id")
+    assert january == [(0, 99), (1, 1), (12, 13)] and pairs.PAIRS.read(target).count() == 13
+
+
+def test_a_small_batch_adds_to_the_roll_without_rewriting_it(spark, tmp_path, target):
+    source, tables = tmp_path / "source", awkward_tables(seed=1)
+    files = []
+    for file_name, landing in {"all": tables, "few": {"gate_events": tables["gate_events"][:20]}}.items():
+        land(source, file_name, landing)
+        roll.start(Sources(spark, str(source)), target).awaitTermination()
+        files.append(set(roll.ROLL.read(target).inputFiles()))
+    assert files[0] < files[1]

@@ -16,6 +16,8 @@ from sitetally.llm.packing import assemble_sequences, pack_pieces
 from sitetally.llm.queries import END_ID, cycling_weights, read_table, substance, word_encoder
 from sitetally.llm.repeats import drop_repeated_passages
 
+# Fifty words of prose take about 300 bytes, and hardly ever fewer than this.
+PASSAGE_BYTES = 250
 SEQUENCE_TOKENS = 2048
 
 
@@ -33,8 +35,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and count `n_chars` anew. Emptied documents go."""
-    return drop_repeated_passages(docs, min_bytes=400).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out every passage that occurs twice, and count `n_chars` anew. Documents that lose all their text go."""
+    return drop_repeated_passages(docs, min_bytes=PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's checkpoint folder, where they outlive any executor."""
 
+import sys
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +14,8 @@ from sitetally.operators.sizes import PLAIN_BYTES, plain_bytes
 from sitetally.session import is_local
 from sitetally.sinks.folders import Folder
 
+_REPORT_TIMEOUT_S = 60
+
 _enclosing: ContextVar[Folder | None] = ContextVar("enclosing_scratch", default=None)
 
 
@@ -50,7 +54,17 @@ def materialize(rows: DataFrame, folder: Folder | None = None, options: Mapping
     spark, written = rows.sparkSession, Observation()
     path = ((folder or scratch_folder(spark)) / "rows").path
     rows.observe(written, plain_bytes(rows.schema).alias("bytes")).write.options(**options or {}).parquet(path)
-    return spark.read.schema(rows.schema).option(PLAIN_BYTES, written.get["bytes"]).parquet(path)
+    return spark.read.schema(rows.schema).option(PLAIN_BYTES, _reported_bytes(written)).parquet(path)
+
+
+def _reported_bytes(written: Observation) -> int:
+    """The size comes over Spark's event queue, which drops events when it overflows. The rows then count as huge."""
+    report, deadline = written._jo.future(), time.monotonic() + _REPORT_TIMEOUT_S
+    while not report.isCompleted():
+        if time.monotonic() > deadline:
+            return sys.maxsize
+        time.sleep(0.002)
+    return written.get["bytes"]
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

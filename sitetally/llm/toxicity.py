@@ -1,9 +1,9 @@
 """A toxicity classifier: logistic regression learned by FTRL-proximal (McMahan et al. 2013).
 
-Features are the presence of hashed words, word pairs and pairs with a word skipped. Every
-coordinate has a learning rate of its own, and the L1 term holds a weight at exactly zero until
-enough evidence has gathered for it. The examples are dealt to tasks that learn side by side; only
-their non-zero weights leave them, to be averaged.
+Features are the presence of hashed words, their stems, word pairs and pairs with a word skipped.
+Every coordinate has a learning rate of its own, and the L1 term holds a weight at exactly zero
+until enough evidence has gathered for it. The examples are dealt to tasks that learn side by side;
+only their non-zero weights leave them, to be averaged.
 """
 
 import math
@@ -30,18 +30,27 @@ _PORTION_BYTES = 256 << 10
 
 
 class Feature(NamedTuple):
-    """A pattern of word offsets, hashed into 2 ** bits coordinates of its own, and the value of its presence."""
+    """A pattern of word offsets, hashed into 2 ** bits coordinates of its own, and the value of its presence.
+
+    With `stem_bytes`, words count by their first bytes only, so that an unseen inflection is recognised.
+    """
 
     offsets: tuple[int, ...]
     bits: int
     value: float
+    stem_bytes: int | None = None
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The settings of learning. A coordinate's rate is alpha / (beta + the root of its summed squared gradients)."""
 
-    features: tuple[Feature, ...] = (Feature((0,), 23, 1.0), Feature((0, 1), 20, 0.5), Feature((0, 2), 20, 0.5))
+    features: tuple[Feature, ...] = (
+        Feature((0,), 23, 1.0),
+        Feature((0,), 22, 1.0, stem_bytes=4),
+        Feature((0, 1), 20, 0.5),
+        Feature((0, 2), 20, 0.5),
+    )
     alpha: float = 3.0
     beta: float = 1.0
     l1: float = 4.0
@@ -136,10 +145,10 @@ def _learn(examples: pa.Table, ftrl: Ftrl) -> pa.Table:
 def _present(texts: pa.Array, features: tuple[Feature, ...]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct coordinates of each text, the intercept among them, and their bounds."""
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "))
-    words = split_words(*flat_bytes(plain), _SEPARATORS)
+    words = {cut: split_words(*flat_bytes(plain), _SEPARATORS, cut) for cut in {one.stem_bytes for one in features}}
     found = [np.arange(len(texts)) << 32]
     for feature, first in zip(features, _first_coordinates(features)):
-        _, hashes, bounds = word_grams(words, feature.offsets)
+        _, hashes, bounds = word_grams(words[feature.stem_bytes], feature.offsets)
         found.append((run_numbers(bounds) << 32) + first + (hashes >> (64 - feature.bits)).astype(np.int64))
     pairs = np.sort(np.concatenate(found))
     pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]

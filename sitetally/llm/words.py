@@ -23,9 +23,10 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_SPACE) -> Words:
+def split_words(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_SPACE, cut: int | None = None) -> Words:
+    """With `cut`, a word's hash is that of its first `cut` bytes."""
     starts, lengths = locate_words(data, bounds, separators)
-    return Words(starts, hash_spans(data, starts, lengths), np.searchsorted(starts, bounds))
+    return Words(starts, hash_spans(data, starts, lengths.clip(max=cut)), np.searchsorted(starts, bounds))
 
 
 def locate_words(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:

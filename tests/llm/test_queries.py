@@ -19,8 +19,8 @@ from tests.llm.test_repeats import plain_removal
 
 
 @pytest.fixture(scope="module")
-def folder(data_dir) -> Path:
-    return data_dir / "sf0.01"
+def folder(request, data_dir) -> Path:
+    return data_dir / getattr(request, "param", "sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +96,8 @@ def test_source_mix(run, docs):
     assert ((found.taken.groupby(docs.source).sum() - targets).abs() <= sizes.groupby(docs.source).max() / 2).all()
 
 
+@pytest.mark.parametrize("folder", ["sf0.1"], indirect=True)
 def test_held_out_toxicity(run, docs):
+    """On the larger sample, since the smaller holds out only about ten toxic documents."""
     flagged = run(queries.toxicity_scores).predicted[docs.held_out].groupby(docs.toxic).mean()
-    assert flagged[0] < 0.02 and flagged[1] > 0.5
+    assert flagged[0] < 0.01 and flagged[1] > 0.75

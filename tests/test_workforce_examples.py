@@ -192,7 +192,7 @@ def test_low_activity_is_counted_without_a_name_but_listed_only_with_one(handout
 
 def test_every_watch_reading_has_one_outcome(spark):
     start = datetime(2026, 1, 14, 7)
-    kinds = [(1, "Work", "01:00:00"), (2, "Work", "01:00:00"), (1, "work", "1"), (1, "Work", "07:61:00"), (None, "", "")]
+    kinds = [(1, "Work", "01:00:00"), (2, "Work", "01:00:00"), (1, "work", ""), (1, "Work", "07:61:00"), (None, "", "")]
     readings = frame(spark, [(employee, start, *rest) for employee, *rest in kinds], SCHEMAS["watch_readings"])
     issued = frame(spark, [{"employee_id": 1, "assign_time": start}], SCHEMAS["watch_assignments"])
     assert rows_of(activity.reading_audit(readings, issued)) == [

@@ -15,6 +15,7 @@ from sitetally.llm.mixing import mix_sources
 from sitetally.llm.packing import assemble_sequences, pack_pieces
 from sitetally.llm.queries import END_ID, cycling_weights, read_table, substance, word_encoder
 from sitetally.llm.repeats import drop_repeated_passages
+from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 # Fifty words of prose take about 300 bytes, and hardly ever fewer than this.
 PASSAGE_BYTES = 250
@@ -63,5 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        result_in = scratch_folder(spark)
+        with scratch_scope(spark):
+            docs = store(stage(spark, docs, sf_dir), result_in)
     return docs

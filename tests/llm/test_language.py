@@ -63,7 +63,8 @@ def test_unseen_texts_get_their_language_from_the_whole_text_alone(spark, model)
     found = identify_languages(documents(spark, rows), model)
     assert_keeps_columns(found)
     assert Counter(rows_of(found, "text", "lang_pred")) == Counter([*cases.items()] * 2)
-    assert all(0.9 < score <= 1 if lang != "und" else score == 0 for lang, score in rows_of(found, "lang_pred", "score"))
+    scores = rows_of(found, "lang_pred", "score")
+    assert all(0.9 < score <= 1 if lang != "und" else score == 0 for lang, score in scores)
 
 
 def test_the_filter_drops_unknown_scripts_and_texts_without_letters(spark, model):

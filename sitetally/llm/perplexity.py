@@ -11,6 +11,7 @@ from functools import reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
@@ -27,17 +28,21 @@ from sitetally.llm.arrays import (
     run_sums,
 )
 from sitetally.llm.cells import stable_order, to_cells
-from sitetally.llm.frames import KEY, row_key, share, store, total, unwrapped, wrapped
+from sitetally.llm.frames import KEY, part_count, row_key, share, store, total, unwrapped, wrapped
 from sitetally.llm.kneser_ney import PORTION_BYTES, Lexicon, Shard, TrigramModel, predicts, shard_of, trigrams_of
 from sitetally.operators.joins import Salt, lookup
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 # A shard is copied to one more task, a *lane*, for every so many bytes of text that it has to score in a pass.
 _LANE_BYTES = 32 << 20
+# The partial sums of so many bytes of text are added up together.
+_HOME_BYTES = 16 << 20
 _STEPS_PER_BIT = 256
 
 # A document's run of positions within a cell.
 _RUN = np.dtype([("key", "<i8"), ("tag", "<i4"), ("positions", "<i4")])
+# What such a run adds to its document.
+_PARTIAL = np.dtype([("key", "<i8"), ("tag", "<i4"), ("words", "<i4"), ("microbits", "<i8")])
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, *, passes: int = 6) -> DataFrame:
@@ -55,10 +60,12 @@ def perplexities(docs: DataFrame, model: TrigramModel, *, passes: int = 6) -> Da
     with scratch_scope(spark):
         rows = wrapped(docs, *row_key(), F.octet_length("text").alias("bytes"))
         rows = store(rows.withColumn("row", F.col("row").dropFields("text")))
-        lanes = max(1, math.ceil(total(rows, "bytes") / (passes * model.shard_count * _LANE_BYTES)))
+        pass_bytes = total(rows, "bytes") // passes
+        lanes = max(1, math.ceil(pass_bytes / (model.shard_count * _LANE_BYTES)))
+        homes = part_count(rows, pass_bytes, _HOME_BYTES)
         turn = F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(passes))
         parts = (docs.where(turn == number).select(*row_key(), "text") for number in range(passes))
-        scores = reduce(DataFrame.union, [store(_score(part, model, lexicon, lanes)) for part in parts])
+        scores = reduce(DataFrame.union, [store(_score(part, model, lexicon, lanes, homes)) for part in parts])
         return unwrapped(store(lookup(rows, scores, KEY), kept_in), {"perplexity": F.col("perplexity")})
 
 
@@ -83,20 +90,19 @@ def judge_perplexity(scored: DataFrame, *, quantile: float = 0.9) -> DataFrame:
     return unwrapped(rows, {"threshold": F.col("threshold"), "kept": kept})
 
 
-def _score(texts: DataFrame, model: TrigramModel, lexicon: Broadcast, lanes: int) -> DataFrame:
+def _score(texts: DataFrame, model: TrigramModel, lexicon: Broadcast, lanes: int, homes: int) -> DataFrame:
     """A merge join in which each lane's copy of its shard comes first and the positions stream past it."""
     shard_count = model.shard_count
     positions = texts.mapInArrow(
         lambda batches: _to_shards(batches, lexicon.value, shard_count), "shard long, runs binary, trigrams binary"
     )
-    dealt = positions.withColumn("lane", F.pmod(F.xxhash64("runs"), F.lit(lanes)))
+    dealt = positions.withColumn("lane", F.spark_partition_id() % lanes)
     copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     joined = dealt.unionByName(copies, allowMissingColumns=True).repartition("shard", "lane")
     partial = joined.sortWithinPartitions("shard", F.isnull("keys")).mapInArrow(
-        lambda batches: _look_up(batches, lexicon.value), "key long, tag int, words long, microbits long"
+        lambda batches: _look_up(batches, lexicon.value, homes), "shard long, sums binary"
     )
-    # A repeated row adds to both sums alike.
-    return partial.groupBy(*KEY).agg(F.expr("pow(2, sum(microbits) / 1e6 / sum(words)) AS perplexity"))
+    return partial.groupBy("shard").applyInArrow(_add_up, "key long, tag int, perplexity double")
 
 
 def _to_shards(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, shard_count: int) -> Iterator[pa.RecordBatch]:
@@ -112,7 +118,7 @@ def _to_shards(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, shard_count:
         yield pa.record_batch(cells | {"trigrams": binary_runs(trigrams[order], equal_runs(shard))})
 
 
-def _look_up(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
+def _look_up(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, homes: int) -> Iterator[pa.RecordBatch]:
     number, shard = None, Shard()
     for batch in batches:
         for start, end in pairwise(equal_runs(batch["shard"].to_numpy()).tolist()):
@@ -124,5 +130,12 @@ def _look_up(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa
                 bounds = bounds_of(runs["positions"])
                 # Whole numbers add up to the same in any order.
                 microbits = run_sums(np.rint(1e6 * shard.bits(trigrams, lexicon)).astype(np.int64), bounds)
-                sums = {"words": run_sums(predicts(trigrams), bounds), "microbits": microbits}
-                yield pa.record_batch({name: np.ascontiguousarray(runs[name]) for name in KEY} | sums)
+                sums = [runs["key"], runs["tag"], run_sums(predicts(trigrams), bounds), microbits]
+                yield pa.record_batch(to_cells(runs["key"] % homes, sums=np.rec.fromarrays(sums, _PARTIAL)))
+
+
+def _add_up(cells: pa.Table) -> pa.Table:
+    """A row that is repeated in full adds to its bits and its words alike."""
+    totals = pd.DataFrame(read_runs(cells["sums"], _PARTIAL)[0]).astype({"words": np.int64}).groupby(KEY).sum()
+    perplexity = np.exp2(totals["microbits"] / 1e6 / totals["words"])
+    return pa.table(perplexity.reset_index(name="perplexity"))

@@ -91,18 +91,22 @@ def _link(sets: DataFrame, originals: DataFrame, percent: int, fragments: int) -
         order = [F.col("root") == F.col("usual_root"), F.desc(F.col("rest") / F.col("size")), "node"]
         pivots = store(top_rows(postings, "turn", count, order, ["shingle"]))
         pairs = store(_candidates(postings, pivots, large_buckets, percent))
-        roots = connect(store(_similar(pairs, segments, fragments, percent).union(roots)))
-        left = postings.join(pivots, ["shingle", "node"], "left_anti").drop("root", "usual_root")
-        regrouped = left.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        postings = _open_buckets(store(regrouped), large_buckets, percent)
+        links = store(_similar(pairs, segments, fragments, percent))
+        left = postings.join(pivots, ["shingle", "node"], "left_anti").drop("usual_root")
+        if not links.isEmpty():
+            roots = connect(links.union(roots))
+            left = left.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        postings = _open_buckets(store(left), large_buckets, percent)
 
 
 def _open_buckets(postings: DataFrame, salt: Salt, percent: int) -> DataFrame:
     """The postings that may still link two groups, with `usual_root`, the group of a random member of the bucket."""
     usual = F.min_by("root", F.xxhash64("node")).alias("usual_root")
     mixed = (F.min("root") != F.max("root")).alias("mixed")
-    buckets = postings.groupBy("shingle").agg(usual, mixed, F.min("size").alias("least"), F.max("rest").alias("most"))
-    members = lookup(postings, buckets.where("mixed"), "shingle", "inner", salt=salt)
+    # The smaller set of a similar pair has enough left for a partner of its own size.
+    least = F.min(F.when(_suffices(F.col("rest"), 2 * F.col("size"), percent), F.col("size"))).alias("least")
+    buckets = postings.groupBy("shingle").agg(usual, mixed, least, F.max("rest").alias("most"))
+    members = lookup(postings, buckets.where("mixed AND least IS NOT NULL"), "shingle", "inner", salt=salt)
     possible = _suffices(F.least("rest", "most"), F.col("size") + F.col("least"), percent)
     return store(members.where(possible).drop("mixed", "least", "most"))
 

@@ -65,17 +65,24 @@ def repeated_spans(docs: DataFrame, geometry: Geometry) -> DataFrame:
     texts = docs.where(F.octet_length("text") >= geometry.min_bytes).select(*row_key(), "text")
     kept_in = scratch_folder(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
-        blocks = double_prefixes(texts, geometry)
-        unsettled = partial(_unsettled_cores, geometry=geometry)
-        anchors = store(rank_pairs(blocks, unsettled, _anchors_to_compare, "key long, tag int, anchors binary"))
+        inner, anchors = _read_suffix_array(texts, geometry)
         surroundings = lookup(texts, anchors.dropDuplicates(KEY), KEY, "inner").mapInArrow(
             lambda batches: _surroundings(batches, geometry),
             "key long, tag int, at long, way long, before long, after long, bytes binary",
         )
-        inner = blocks.mapInArrow(_inner_spans, "key long, tag int, start long, end long")
         return store(_merged(inner.union(_matching_windows(surroundings, geometry))), kept_in)
 
 
+def _read_suffix_array(texts: DataFrame, geometry: Geometry) -> tuple[DataFrame, DataFrame]:
+    """The spans that doubling proves repeated, and per document the anchors left to compare. The array is freed."""
+    spans_in, anchors_in = scratch_folder(texts.sparkSession), scratch_folder(texts.sparkSession)
+    with scratch_scope(texts.sparkSession):
+        blocks, unsettled = double_prefixes(texts, geometry), partial(_unsettled_cores, geometry=geometry)
+        spans = blocks.mapInArrow(_inner_spans, "key long, tag int, start long, end long")
+        anchors = rank_pairs(blocks, unsettled, _anchors_to_compare, "key long, tag int, anchors binary")
+        return store(spans, spans_in), store(anchors, anchors_in)
+
+
 def _cut(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
     def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut_out(texts, spans, whole_characters)

@@ -1,22 +1,23 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014).
 
-Each step sorts the links by node and points nodes to the smallest one that their task knows them to
-be connected with (Park et al. 2016). That is right however the links are cut into tasks, so a hub
-simply spans many, and it needs fewer steps the more of a component one task sees.
+Edges point from a `node` to a smaller `root`. The large star moves every edge on to its root's own
+smallest root, by a salted join. The small star sorts the edges, and each task points all nodes that
+it sees to the smallest one that it knows them to be connected with (Park et al. 2016). That is right
+however the edges are cut, so a hub simply spans many tasks. Neither step adds an edge.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.llm.arrays import whole_runs
 from sitetally.llm.frames import store
+from sitetally.operators.joins import Salt, lookup
 
-_BATCHES_AT_ONCE = 50
+_EDGES_AT_ONCE = 500_000
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -25,28 +26,30 @@ def connect(links: DataFrame) -> DataFrame:
     `links` has two columns of whole numbers and should be cheap to read. Direction, repeats, loops
     and links with a null end do not matter.
     """
-    edges = links.toDF("node", "root").where("node != root").selectExpr("bigint(node)", "bigint(root)")
-    while True:
-        both_ways = edges.union(edges.select("root", "node"))
-        edges = store(_star(_star(both_ways, only_larger=True), only_larger=False))
-        if _are_stars(edges):
-            return edges.distinct()
-
-
-def _star(edges: DataFrame, only_larger: bool) -> DataFrame:
-    in_order = edges.repartitionByRange("node", "root").sortWithinPartitions("node", "root")
-    return in_order.mapInArrow(partial(_repoint, only_larger=only_larger), "node long, root long")
-
-
-def _repoint(batches: Iterable[pa.RecordBatch], only_larger: bool) -> Iterator[pa.RecordBatch]:
-    """New edges for each node and for its neighbours, or only for the larger of these."""
-    for some in batched(batches, _BATCHES_AT_ONCE):
-        ends = np.array([column.to_numpy() for column in pa.concat_batches(some).columns])
-        nodes, (own, neighbour) = np.unique(ends, return_inverse=True)
-        smallest = _smallest_connected(own, neighbour, len(nodes))
-        moved = np.union1d(own, neighbour[neighbour > own] if only_larger else neighbour)
-        moved = moved[smallest[moved] != moved]
-        yield pa.record_batch({"node": nodes[moved], "root": nodes[smallest[moved]]})
+    ends = "bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root"
+    edges = store(_small_star(links.toDF("a", "b").where("a != b").selectExpr(*ends), "node", "root"))
+    # A node now has at most one edge per task. These must meet, or a cut between two of them could last for ever.
+    while not _are_stars(edges):
+        edges = store(_small_star(_large_star(edges), "node"))
+    return edges.distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    above = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
+    return lookup(edges, above, "root", salt=Salt("node")).selectExpr("node", "coalesce(above, root) AS root")
+
+
+def _small_star(edges: DataFrame, *cut_by: str) -> DataFrame:
+    in_order = edges.repartitionByRange(*cut_by).sortWithinPartitions("node", "root")
+    return in_order.mapInArrow(_contract, "node long, root long")
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some, _ in whole_runs(batches, ["node"], _EDGES_AT_ONCE):
+        ends = np.array([column.to_numpy() for column in some.columns])
+        nodes, (one, other) = np.unique(ends, return_inverse=True)
+        roots = nodes[_smallest_connected(one, other, len(nodes))]
+        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
 def _smallest_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:

@@ -80,6 +80,15 @@ def test_no_documents_give_no_groups(spark):
     assert rows_of(jaccard_groups(documents(spark, []))) == []
 
 
+def test_a_star_that_spans_many_tasks_moves_to_a_smaller_root_at_once(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "_EDGES_AT_ONCE", 1)
+    monkeypatch.setattr(components, "store", lambda edges, store=components.store: steps.append(1) or store(edges))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        roots = connect(spark.range(500).selectExpr("1 AS x", "id AS y"))
+    assert rows_of(roots) == [(node, 0) for node in range(1, 500)] and len(steps) == 2
+
+
 def test_components_of_a_chain_a_hub_and_a_ring(spark, monkeypatch):
     monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 1)
     chain, hub = pairwise(random.Random(0).sample(range(61), 61)), [(500, n) for n in range(100, 900)]

@@ -23,6 +23,7 @@ from sitetally.sinks.scratch import materialize
 KEY = ["key", "tag"]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES, _MOST_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 # Rows may be megabytes wide, so row groups are small and their size is checked from the first row on.
 _PARQUET = {
@@ -41,6 +42,7 @@ def store(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     collection, so a job of many steps needs local disk for its largest step only.
     """
     spark = rows.sparkSession
+    limit_batches(spark)
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
@@ -49,6 +51,15 @@ def store(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, which are held several times over and outside the JVM's heap.
+
+    The setting stays, because it must still hold when a lazy result is computed.
+    """
+    if not 0 < spark._jconf.arrowMaxBytesPerBatch() <= _MOST_BATCH_BYTES:
+        spark.conf.set(_BATCH_BYTES, _MOST_BATCH_BYTES)
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with its classes, which plain pickling would only name."""
     return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
@@ -79,6 +90,7 @@ def measure_texts(
     measure: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]], schema: str, portion_bytes: int = 1 << 20
 ) -> Column:
     """A struct of what `measure` says about the column `text`, which it gets in portions of whole texts."""
+    limit_batches(SparkSession.active())
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def measure_batch(texts: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 
 # All trees are broadcast together, at no more than 48 bytes a gram.
 _MOST_GRAMS_IN_ALL = 5_000_000
-_PORTION_BYTES = 4 << 20
+_PORTION_BYTES = 3 << 20
 
 
 class ContextTree(NamedTuple):
@@ -164,7 +164,7 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 def _grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     """For each byte, the gram of it and the `order` bytes before it, or as many as its text has."""
-    grams = _suffix(eight_byte_windows(data[::-1], len(data))[::-1].astype(np.int64), order + 1)
+    grams = _suffix(eight_byte_windows(data[::-1], len(data)).view(np.int64)[::-1], order + 1)
     for place in range(order):
         early = bounds[:-1][np.diff(bounds) > place] + place
         grams[early] = _suffix(grams[early], place + 1)

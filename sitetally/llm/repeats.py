@@ -90,7 +90,8 @@ def _cut(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
     runs = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     found = repeated_spans(docs, Geometry(min_bytes)).groupBy(*KEY).agg(runs)
     rows = lookup(wrapped(docs, *row_key()), found, KEY).withColumn("spans", F.coalesce("spans", F.array()))
-    return rows.withColumn("kept", F.arrow_udf(kept, "binary")("row.text", "spans"))
+    # Unmarked, the function would be copied into a filter on its result and run twice, in two workers.
+    return rows.withColumn("kept", F.arrow_udf(kept, "binary").asNondeterministic()("row.text", "spans"))
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An exact n-gram Jaccard self-join by vertical partitioning (Rong et al. 2017), reduced to groups.
+"""An exact n-gram Jaccard self-join by vertical partitioning (Rong et al. 2017).
 
 The global order of the shingles is cut into fragments, and so every set into segments. A pair's
 overlap is counted in each fragment separately and summed, so no task needs two whole sets.
@@ -21,6 +21,7 @@ from sitetally.llm.shingles import ordered_sets
 from sitetally.operators.joins import HotKeys, Salt, lookup
 from sitetally.operators.ordering import top_rows
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
+from sitetally.sinks.tables import no_rows
 
 # Pivots per bucket in the first passes and in all later ones.
 _FIRST_PIVOTS, _LATER_PIVOTS = (1, 32), 512
@@ -52,17 +53,39 @@ def drop_near_copies(docs: DataFrame, *, shingle_words: int = 5, percent: int =
     return unwrapped(wrapped(docs, *row_key()).join(stays, KEY, "left_semi").dropDuplicates(KEY), {})
 
 
-def _grouped(docs: DataFrame, shingle_words: int, percent: int, fragments: int) -> DataFrame:
+def jaccard_pairs(
+    docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, fragments: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """The links of `jaccard_groups` themselves, and the documents that they stand for.
+
+    The first frame has `set_id`, a greater `other_set_id` and `jaccard` for every link between two
+    different sets. The second has `doc_id` and `set_id`, null for an empty set, for every row.
+    Copies share a set and cost nothing, but n near copies do have up to n * n / 2 links.
+    """
+    pairs_in, members_in = scratch_folder(docs.sparkSession), scratch_folder(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        rows, originals = _distinct_sets(docs, shingle_words, percent, fragments)
+        links, _ = _link(rows, originals, percent, fragments, skip_connected=False)
+        named = lookup(links, originals.toDF("node_set", "node"), "node", salt=Salt("pivot"))
+        named = lookup(named, originals.toDF("pivot_set", "pivot"), "pivot", salt=Salt("node", keys_in=links))
+        ends = "least(node_set, pivot_set) AS set_id", "greatest(node_set, pivot_set) AS other_set_id"
+        members = rows.selectExpr("doc_id", "if(n_shingles > 0, digest, NULL) AS set_id")
+        return store(named.selectExpr(*ends, "jaccard").distinct(), pairs_in), store(members, members_in)
+
+
+def _distinct_sets(docs: DataFrame, shingle_words: int, percent: int, fragments: int) -> tuple[DataFrame, DataFrame]:
+    """The `ordered_sets`, and for each `digest` its lowest `node`, which alone takes part in the join."""
     if shingle_words < 1 or fragments < 1 or not 0 < percent <= 100:
         raise ValueError("needs a word per shingle, a fragment, and a percentage from 1 to 100")
+    rows = ordered_sets(docs, shingle_words, percent)
+    return rows, store(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int, fragments: int) -> DataFrame:
     kept_in = scratch_folder(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
-        rows = ordered_sets(docs, shingle_words, percent)
-        # Of all documents with one set, only the lowest node takes part in the join.
-        originals = store(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")))
-        sets = rows.where("shared IS NOT NULL").selectExpr("node", "n_shingles AS size", "shared")
-        roots = _link(sets, originals.select("node"), percent, fragments)
-
+        rows, originals = _distinct_sets(docs, shingle_words, percent, fragments)
+        _, roots = _link(rows, originals, percent, fragments, skip_connected=True)
         set_roots = originals.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
         members = lookup(rows.drop("shared"), set_roots, "digest", salt=Salt("node"))
         members = store(members.withColumn("root", F.coalesce("root", "node")).drop("digest"))
@@ -71,30 +94,34 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int, fragments: int)
         return store(lookup(members, groups, "root", salt=Salt("node")), kept_in)
 
 
-def _link(sets: DataFrame, originals: DataFrame, percent: int, fragments: int) -> DataFrame:
-    """`node` and `root` as `connect` would give them for all links among the `originals` of `sets`."""
+def _link(
+    rows: DataFrame, originals: DataFrame, percent: int, fragments: int, *, skip_connected: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The links found among the `originals` and, with `skip_connected`, the result of `connect` on all their links."""
+    sets = rows.where("shared IS NOT NULL").selectExpr("node", "n_shingles AS size", "shared")
     prefix = F.expr(f"slice(shared, 1, size(shared) - ({percent} * size + 99) div 100 + 1)")
     prefixes = sets.select("node", "size", F.size("shared").alias("n_shared"), prefix.alias("prefix"))
     postings = store(
-        prefixes.join(originals, "node", "left_semi")
+        prefixes.join(originals.select("node"), "node", "left_semi")
         .select("node", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
         .selectExpr("shingle", "node", "size", "n_shared - place AS rest", "node AS root")
     )
     large_buckets = Salt("node", HotKeys(postings, ["shingle"]))
     postings = _open_buckets(postings, large_buckets, percent)
     segments = store(_segments(sets, postings.select("node").distinct(), fragments))
-    roots = postings.select("node", "root").limit(0)
+    found = no_rows(rows.sparkSession, "node long, pivot long, jaccard double")
+    roots = no_rows(rows.sparkSession, "node long, root long")
     for count in chain(_FIRST_PIVOTS, repeat(_LATER_PIVOTS)):
         if postings.isEmpty():
-            return roots
+            return found, roots
         # Outsiders first, as a bucket is done when they have left; then the sets most likely to link.
         order = [F.col("root") == F.col("usual_root"), F.desc(F.col("rest") / F.col("size")), "node"]
         pivots = store(top_rows(postings, "turn", count, order, ["shingle"]))
         pairs = store(_candidates(postings, pivots, large_buckets, percent))
         links = store(_similar(pairs, segments, fragments, percent))
-        left = postings.join(pivots, ["shingle", "node"], "left_anti").drop("usual_root")
-        if not links.isEmpty():
-            roots = connect(links.union(roots))
+        found, left = found.union(links), postings.join(pivots, ["shingle", "node"], "left_anti").drop("usual_root")
+        if skip_connected and not links.isEmpty():
+            roots = connect(links.drop("jaccard").union(roots))
             left = left.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         postings = _open_buckets(store(left), large_buckets, percent)
 
@@ -141,7 +168,8 @@ def _similar(pairs: DataFrame, segments: DataFrame, fragments: int, percent: int
     both = lookup(with_own, of_pivots, ["pivot", "fragment"], "inner", salt=Salt("node", keys_in=wanted))
     partial = F.size(F.array_intersect("segment", "pivot_segment"))
     overlaps = both.groupBy("node", "pivot", "sizes").agg(F.sum(partial).alias("overlap"))
-    return overlaps.where(_suffices(F.col("overlap"), F.col("sizes"), percent)).select("node", "pivot")
+    linked = overlaps.where(_suffices(F.col("overlap"), F.col("sizes"), percent))
+    return linked.selectExpr("node", "pivot", "overlap / (sizes - overlap) AS jaccard")
 
 
 def _suffices(overlap: Column, sizes: Column, percent: int) -> Column:

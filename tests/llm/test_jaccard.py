@@ -7,19 +7,21 @@ import pytest
 
 from sitetally.llm import components, jaccard, shingles
 from sitetally.llm.components import connect
-from sitetally.llm.jaccard import drop_near_copies, jaccard_groups
+from sitetally.llm.jaccard import drop_near_copies, jaccard_groups, jaccard_pairs
 from tests.llm.corpus import AT_SCALE, ODD_TEXTS, assert_keeps_columns, documents, prose, words_of
 from tests.support import frame, rows_of, settings
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def plain_set(text: str | None, size: int) -> set[tuple]:
+    words = words_of(text and text.translate(ASCII_LOWER))
+    return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
+
+
 def plain_groups(rows: list[tuple], size: int, percent: int) -> list[tuple]:
     """The result of comparing all pairs."""
-    sets = []
-    for _, text in rows:
-        words = words_of(text and text.translate(ASCII_LOWER))
-        sets.append({tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))})
+    sets = [plain_set(text, size) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
@@ -59,6 +61,17 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, percent, frag
     assert Counter(rows_of(found)) == Counter(plain_groups(rows, size, percent))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    texts = [text for _, text in tangled_rows()]
+    pairs, members = jaccard_pairs(documents(spark, enumerate(texts)))
+    sets = {set_id: plain_set(texts[doc_id], 5) for doc_id, set_id in rows_of(members)}
+    assert all(sets[set_id] == plain_set(texts[doc_id], 5) for doc_id, set_id in rows_of(members))
+    assert sets.pop(None) == set() and members.count() == len(texts)
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(sets), 2))
+    similarities = [(a, b, common / (len(sets[a]) + len(sets[b]) - common)) for a, b, common in overlaps]
+    assert rows_of(pairs) == [pair for pair in similarities if 0.8 <= pair[2] < 1]
+
+
 def test_a_large_family_keeps_one_row_and_is_not_compared_pair_by_pair(spark, monkeypatch):
     compared, similar = [], jaccard._similar
 
@@ -90,7 +103,7 @@ def test_a_star_that_spans_many_tasks_moves_to_a_smaller_root_at_once(spark, mon
 
 
 def test_components_of_a_chain_a_hub_and_a_ring(spark, monkeypatch):
-    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(components, "_EDGES_AT_ONCE", 1)
     chain, hub = pairwise(random.Random(0).sample(range(61), 61)), [(500, n) for n in range(100, 900)]
     links = [*chain, *hub, (-1, -2), (-2, -3), (-3, -1), (-1, -3), (70, 70), (None, 5)]
     expected = [(-2, -3), (-1, -3), *((n, 0) for n in range(1, 61)), *((n, 100) for n in range(101, 900))]

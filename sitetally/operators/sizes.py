@@ -13,12 +13,17 @@ _REPEATING_STEP = re.compile(r"^[ :+-]*(Join (?!LeftSemi|LeftAnti)|Generate |Exp
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything that `rows` is computed from fits `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether everything that `rows` is computed from fits `spark.sql.autoBroadcastJoinThreshold`."""
+    return input_bytes(rows) <= _threshold(rows)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that `rows` is computed from.
 
     Intermediate results count with their measured size, and other tables with that of their files.
     """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(_input_bytes(inputs.apply(index)) for index in range(inputs.size())) <= _threshold(rows)
+    return sum(_leaf_bytes(inputs.apply(index)) for index in range(inputs.size()))
 
 
 def looks_small(rows: DataFrame) -> bool:
@@ -45,7 +50,7 @@ def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _input_bytes(leaf) -> int:
+def _leaf_bytes(leaf) -> int:
     if leaf.nodeName() == "LogicalRelation" and (relation := leaf.relation()).toString() == "parquet":
         if (measured := relation.options().get(PLAIN_BYTES)).isDefined():
             return int(measured.get())

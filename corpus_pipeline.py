@@ -66,5 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         result_in = scratch_folder(spark)
         with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), result_in)
+            docs = store(stage(spark, docs, sf_dir), result_in, keep_order=True)
     return docs

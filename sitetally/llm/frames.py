@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from sitetally.llm.arrays import portions
 from sitetally.llm.words import WORD_PATTERN
 from sitetally.operators.joins import lookup
-from sitetally.operators.sizes import shuffle_width
+from sitetally.operators.sizes import input_bytes, shuffle_width
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.scratch import materialize
 
@@ -25,6 +25,9 @@ KEY = ["key", "tag"]
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES, _MOST_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
+# Where small results are gathered, a file is written for so much input. It must replace several to be worth it.
+_INPUT_BYTES_PER_FILE, _LEAST_FILES_REPLACED = 4 << 20, 4
+
 # Rows may be megabytes wide, so row groups are small and their size is checked from the first row on.
 _PARQUET = {
     "compression": "zstd",
@@ -35,22 +38,36 @@ _PARQUET = {
 }
 
 
-def store(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+def store(rows: DataFrame, folder: Folder | None = None, *, keep_order: bool = False) -> DataFrame:
     """Write `rows` to shared scratch space and continue from the copy, which outlives any executor.
 
     The shuffle files that led to the rows are freed at once instead of at some later garbage
-    collection, so a job of many steps needs local disk for its largest step only.
+    collection, so a job of many steps needs local disk for its largest step only. Unless
+    `keep_order` is set, a small result may be dealt to fewer files than it has partitions.
     """
     spark = rows.sparkSession
     limit_batches(spark)
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows, folder, _PARQUET)
+        return materialize(rows if keep_order else _without_tiny_files(rows), folder, _PARQUET)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
+def _without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Gather a small result in sessions where Spark does not merge small partitions itself.
+
+    Creating and committing a file costs many times more than a task that only shuffles a few rows.
+    The rows are dealt without a key, after the joins and aggregates have run at their full width.
+    """
+    settings = rows.sparkSession._jconf
+    if settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled():
+        return rows
+    files = max(1, math.ceil(input_bytes(rows) / _INPUT_BYTES_PER_FILE))
+    return rows.repartition(files) if files * _LEAST_FILES_REPLACED <= shuffle_width(rows) else rows
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Lower the session's size of Arrow batches, which are held several times over and outside the JVM's heap.
 

@@ -1,15 +1,20 @@
 """A sharded word trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman 1998).
 
-With `mass` the sum of the discounts in a context and `total` that of its counts,
+With `mass` the sum of the discounts in a context, `total` that of its counts and `backoff` their ratio,
 
-    P(w | u v) = mass(u v) / total(u v) * (P(w | v) + (count(u v w) - discount) / mass(u v)).
+    P(w | u v) = backoff(u v) * (P(w | v) + (count(u v w) - discount) / mass(u v)).
 
-Bigrams and words are smoothed likewise, on the number of distinct words that precede them. The first
-factor belongs to the pair (u v), with which the previous position of a text ends, and everything
-in the brackets to the pair (v w). A model sharded by word pair can therefore score a position in
-one visit to one shard. A shard's share of one pair is at most an entry per word of the vocabulary.
+Bigrams and words are smoothed likewise, on the number of distinct words that precede them. Hence
 
-A trigram is one number made of three word ids, in the order v, w, u.
+    P(w | u v) = backoff(u v) * backoff(v) * P(w) * gain(u v w),
+
+where the gain is 1 unless the pair (v w) was seen. The backoffs belong to the pair and the word with
+which the previous position of a text ends. A model sharded by word pair can therefore score a position
+in one visit to one shard, apart from the factors of the word alone. Those are broadcast for the frequent
+words, and any other word pays a second visit, to a shard of its own. A shard's share of one pair is at
+most an entry per word of the vocabulary.
+
+A trigram is a triple of word ids in the order v, w, u.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,45 +27,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import (
-    bounds_of,
-    equal_runs,
-    flat_bytes,
-    in_portions,
-    read_runs,
-    run_numbers,
-    run_sums,
-    scramble,
-)
-from sitetally.llm.cells import squeeze, to_cells, unsqueeze
+from sitetally.llm.arrays import bounds_of, flat_bytes, in_portions, run_numbers, run_sums, scramble
+from sitetally.llm.cells import squeeze, unsqueeze
 from sitetally.llm.frames import most_frequent, part_count, share, store
+from sitetally.llm.word_triples import RARE, equal_columns, pack, packed_cells, read_cells, sort_order, unpack
 from sitetally.llm.words import split_words
+from sitetally.operators.joins import lookup
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 PORTION_BYTES = 4 << 20
+SHARD_PARTS = ["keys", "values", "words", "figures"]
 
-_ID_BITS = 20
-_ID_MASK = (1 << _ID_BITS) - 1
-# The ids that no word has: a text's start and end, any unknown word, and the `u` of a context's own entry.
-_EDGE, _UNKNOWN, _CONTEXT = 0, 1, _ID_MASK
+# The ids that no word has: an empty place in a triple, and a text's start and end. The frequent words follow.
+_NONE, _EDGE, _FIRST_WORD = 0, 1, 2
 _SHARD_TOKENS = 1_000_000
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+_CELLS = "shard long, keys binary, values binary"
+# Per word: the bigrams that it ends; of those that it begins, the sum of the counts and how many have each count.
+_FIGURES = ["preceded", "total", "n1", "n2", "n3", "n4", "more"]
+
+
+class Smoothing(NamedTuple):
+    """The constants of the two lower orders. `spare` is each word's equal part of what is taken from all words."""
+
+    word_discounts: np.ndarray
+    bigram_discounts: np.ndarray
+    spare: float
+    n_bigrams: int
+
+    def weigh(self, figures: np.ndarray) -> np.ndarray:
+        """Per word, its probability and, as a context, its total and backoff. An unseen word's figures are 0."""
+        preceded, total, by_count = figures[0], figures[1], figures[2:]
+        probability = (preceded - self.word_discounts[preceded.clip(max=3)] + self.spare) / self.n_bigrams
+        backoff = np.where(total > 0, self.bigram_discounts[[1, 2, 3, 3, 3]] @ by_count / total.clip(min=1), 1)
+        return np.stack([probability, total.clip(min=1), backoff])
 
 
 class Lexicon(NamedTuple):
-    """All that the model knows per word id. Its size is bounded by the vocabulary, so it is broadcast."""
+    """The part of the model that is broadcast: the hashes of the frequent words, and `weights` for each small id."""
 
     words: pd.Index
-    probability: np.ndarray
-    bigram_total: np.ndarray
-    bigram_backoff: np.ndarray
-    bigram_discounts: np.ndarray
-    unknown_bits: float
+    weights: np.ndarray
+    smoothing: Smoothing
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """`shards` has a row for each of `shard_count` shards that holds anything: `shard`, `keys` and `values`."""
+    """`shards` has up to two rows for each `shard` below `shard_count`, with nulls in the other's SHARD_PARTS.
+
+    One has its trigrams and contexts as `keys` and `values`, the other its rare `words` and their `figures`.
+    """
 
     lexicon: Lexicon
     shards: DataFrame
@@ -68,88 +84,119 @@ class TrigramModel:
 
 
 class Shard:
-    """One row of `TrigramModel.shards`, opened inside a task. Without a row it is empty."""
-
-    def __init__(self, keys: bytes | None = None, values: bytes | None = None) -> None:
-        keys = np.cumsum(unsqueeze(keys, np.int64)) if keys else np.zeros(0, np.int64)
-        values = unsqueeze(values, np.float32) if values else np.zeros(0, np.float32)
-        by_pair, is_context = equal_runs(keys >> _ID_BITS), keys & _ID_MASK == _CONTEXT
-        self.pairs = keys[by_pair[:-1]] >> _ID_BITS
-        self.predecessors = run_sums(~is_context, by_pair)
-        self._context_bits = run_sums(-np.log2(np.where(is_context, values, 1), dtype=np.float64), by_pair)
-        self._values, self._trigram_index, self._pair_index = values, pd.Index(keys), pd.Index(self.pairs)
-
-    def bits(self, trigrams: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-        """What each position adds to its text's -log2 probability."""
-        pair = self._pair_index.get_indexer(trigrams >> _ID_BITS)
-        previous, word = trigrams >> 2 * _ID_BITS, trigrams >> _ID_BITS & _ID_MASK
-        count = _found(self.predecessors, pair)
-        bigram = (count - lexicon.bigram_discounts[count.clip(max=3)]) / lexicon.bigram_total[previous]
-        bigram += lexicon.bigram_backoff[previous] * lexicon.probability[word]
-        in_brackets = bigram + _found(self._values, self._trigram_index.get_indexer(trigrams))
-        own_bits = -np.log2(np.where(predicts(trigrams), in_brackets, 1))
-        return own_bits + lexicon.unknown_bits * (word == _UNKNOWN) + _found(self._context_bits, pair)
-
-
-def train_trigrams(trusted: DataFrame, *, vocabulary_size: int = 500_000) -> TrigramModel:
+    """One shard of a `TrigramModel`, opened inside a task. A part that is not given is empty."""
+
+    def __init__(
+        self, lexicon: Lexicon, keys: bytes = b"", values: bytes = b"", words: bytes = b"", figures: bytes = b""
+    ) -> None:
+        entries = unpack(keys) if keys else np.zeros((3, 0), np.uint64)
+        words, self._values = _opened(words, np.uint64), _opened(values, np.float32)
+        self._lexicon, self._rare = lexicon, pd.Index(pd.unique(np.append(words, entries[2][entries[2] >= RARE])))
+        # The shard numbers its words: the frequent ones, then one for all that it does not know, then its rare ones.
+        own = np.zeros((len(_FIGURES), 1 + len(self._rare)), np.int64)
+        own[:, 1 : 1 + len(words)] = _opened(figures, np.int64).reshape(len(_FIGURES), -1)
+        self._probability, self._total, self._backoff = np.hstack([lexicon.weights, lexicon.smoothing.weigh(own)])
+        self._size, self._word_microbits = len(self._total), _microbits(self._probability * self._backoff)
+
+        by_pair, is_context = equal_columns(entries[:2]), entries[2] == _NONE
+        previous, word, earliest = self._numbers(entries)
+        self._predecessors = run_sums(~is_context, by_pair)
+        # A context's own entry is the first of its pair.
+        self._pair_backoff = np.where(is_context, self._values, 1)[by_pair[:-1]]
+        self._pair_index = pd.Index((previous * self._size + word)[by_pair[:-1]])
+        self._trigram_index = pd.Index(run_numbers(by_pair) * self._size + earliest)
+
+    def microbits(self, visits: np.ndarray) -> np.ndarray:
+        """What each visit adds to its text's -log2 probability. Whole numbers add up to the same in any order."""
+        numbers = self._numbers(visits)
+        brings_word = (visits[0] == _NONE) | (predicts(visits) & (visits[1] < RARE))
+        microbits = self._word_microbits[numbers[1]] * brings_word
+        pair = self._pair_index.get_indexer(numbers[0] * self._size + numbers[1])
+        seen = np.flatnonzero(pair >= 0)
+        pair, (previous, word, earliest) = pair[seen], numbers.take(seen, 1)
+        count = self._predecessors[pair]
+        added = (count - self._lexicon.smoothing.bigram_discounts[count.clip(max=3)]) / self._total[previous]
+        added += _found(self._values, self._trigram_index.get_indexer(pair * self._size + earliest))
+        gain = 1 + added / (self._backoff[previous] * self._probability[word])
+        microbits[seen] += _microbits(gain * self._pair_backoff[pair])
+        return microbits
+
+    def _numbers(self, ids: np.ndarray) -> np.ndarray:
+        rare, numbers = ids >= RARE, ids.astype(np.int64)
+        numbers[rare] = self._lexicon.weights.shape[1] + 1 + self._rare.get_indexer(ids[rare])
+        return numbers
+
+
+def train_trigrams(trusted: DataFrame, *, broadcast_words: int = 500_000) -> TrigramModel:
     """Count the trigrams of all whole texts of `trusted`. Words keep their case and punctuation.
 
-    The words beyond the `vocabulary_size` most frequent share one id, and in scoring each gets an
-    equal part of its probability. Texts without words teach nothing, and repeated rows count each
-    time. Where the counts are too few to estimate discounts, these are 0.5, 1 and 1.5.
+    Every word has its own counts, however many there are. Those of the `broadcast_words` most frequent
+    are broadcast, which saves work and changes no result. Texts without words teach nothing, and repeated
+    rows count each time. Where the counts are too few to estimate discounts, these are 0.5, 1 and 1.5.
     """
-    if not 0 <= vocabulary_size < _ID_MASK - 2:
-        raise ValueError(f"vocabulary_size must be below {_ID_MASK - 2}")
+    if not 0 <= broadcast_words <= RARE - _FIRST_WORD:
+        raise ValueError(f"broadcast_words must be 0 to {RARE - _FIRST_WORD}")
     spark = trusted.sparkSession
-    model_folder = scratch_folder(spark)
+    pairs_folder, words_folder = scratch_folder(spark), scratch_folder(spark)
     with scratch_scope(spark):
-        words, n_unknown, shard_count, counted = _count_trigrams(trusted, vocabulary_size)
+        frequent, n_words, shard_count, counted = _count_trigrams(trusted, broadcast_words)
         discounts = _discounts(counted.agg(*(F.sum(F.col("profile")[index]) for index in range(4))).first())
-        entries = counted.mapInArrow(
-            lambda batches: _weigh_contexts(batches, discounts, shard_count), "shard long, keys binary, values binary"
-        )
-        shards = store(entries.groupBy("shard").applyInArrow(_seal_shard, entries.schema), model_folder)
-    return TrigramModel(_lexicon(shards, words, n_unknown), shards, shard_count)
+        entries = counted.mapInArrow(lambda batches: _weigh_contexts(batches, discounts, shard_count), _CELLS)
+        pairs = store(entries.groupBy("shard").applyInArrow(_seal_shard, _CELLS), pairs_folder)
+    with scratch_scope(spark):
+        partial = pairs.select("keys").mapInArrow(_word_figures, ", ".join(f"{n} long" for n in ["word", *_FIGURES]))
+        figures = store(partial.groupBy("word").sum(*_FIGURES).toDF("word", *_FIGURES))
+        is_frequent = F.col("word").between(0, RARE - 1)
+        lexicon = _lexicon(figures.where(is_frequent), frequent, _smoothing(figures, n_words))
+        words = store(_deal_words(figures.where(~is_frequent), pairs, shard_count), words_folder)
+    return TrigramModel(lexicon, pairs.unionByName(words, allowMissingColumns=True), shard_count)
 
 
-def trigrams_of(texts: pa.Array, words: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of all texts, and their bounds: one that opens a text, one per word and one for its end."""
-    found = split_words(*flat_bytes(texts))
-    sizes = np.diff(found.bounds)
-    ends = found.bounds[1:][sizes > 0]
-    ids = np.insert(words.get_indexer(found.hashes.view(np.int64)) + 1 + _UNKNOWN, np.repeat(ends, 2), _EDGE)
-    ids = np.concatenate([[_EDGE] * 3, ids])[:-1]
-    return (ids[1:-1] << _ID_BITS | ids[2:]) << _ID_BITS | ids[:-2], bounds_of(np.where(sizes > 0, sizes + 2, 0))
+def visits_of(texts: pa.Array, frequent: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """What the shards are asked, and its bounds per text: every position, and every rare word once more alone."""
+    trigrams, bounds = _trigrams_of(texts, frequent)
+    rare = np.flatnonzero(trigrams[1] >= RARE)
+    visits = np.repeat(trigrams, 1 + (trigrams[1] >= RARE), axis=1)
+    visits[::2, rare + np.arange(len(rare))] = _NONE
+    return visits, bounds + np.searchsorted(rare, bounds)
+
+
+def predicts(visits: np.ndarray) -> np.ndarray:
+    """False for a word alone and for a text's opening position, which only bring in factors of other positions."""
+    return (visits[0] != _NONE) & ((visits[0] != _EDGE) | (visits[1] != _EDGE))
 
 
-def predicts(trigrams: np.ndarray) -> np.ndarray:
-    """False for a text's opening position, which only brings in the factor of the first context."""
-    return trigrams >> _ID_BITS != (_EDGE << _ID_BITS | _EDGE)
+def shard_of(triples: np.ndarray, shard_count: int) -> np.ndarray:
+    """By the leading pair. Since 0 is scrambled to 0, a word alone goes to its signed hash modulo `shard_count`."""
+    return (scramble(triples[0]) + triples[1]).view(np.int64) % shard_count
 
 
-def shard_of(trigrams: np.ndarray, shard_count: int) -> np.ndarray:
-    return (scramble((trigrams >> _ID_BITS).astype(np.uint64)) % shard_count).astype(np.int64)
+def _trigrams_of(texts: pa.Array, frequent: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all texts, and their bounds: one that opens a text, one per word and one for its end."""
+    found = split_words(*flat_bytes(texts))
+    sizes, rank = np.diff(found.bounds), frequent.get_indexer(found.hashes.view(np.int64))
+    ids = np.where(rank >= 0, (rank + _FIRST_WORD).astype(np.uint64), np.maximum(found.hashes, RARE))
+    ids = np.insert(ids, np.append([0] * 3, np.repeat(found.bounds[1:][sizes > 0], 2)), _EDGE)[:-1]
+    return np.stack([ids[1:-1], ids[2:], ids[:-2]]), bounds_of(np.where(sizes > 0, sizes + 2, 0))
 
 
-def _count_trigrams(trusted: DataFrame, vocabulary_size: int) -> tuple[pd.Index, int, int, DataFrame]:
-    """The vocabulary, the number of other words, the number of shards, and the trigram counts sharded by context."""
+def _count_trigrams(trusted: DataFrame, broadcast_words: int) -> tuple[pd.Index, int, int, DataFrame]:
+    """The frequent words, the number of all words, the number of shards, and the trigram counts sharded by context."""
     spark = trusted.sparkSession
     kept_in = scratch_folder(spark)
     with scratch_scope(spark):
         texts = store(trusted.select("text"))
-        per_task = texts.mapInArrow(_count_words, "word long, count long")
-        counts = store(per_task.groupBy("word").agg(F.sum("count").alias("count")))
-        n_words, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        frequent = most_frequent(counts, vocabulary_size).toArrow()
+        with scratch_scope(spark):
+            per_task = texts.mapInArrow(_count_words, "word long, count long")
+            counts = store(per_task.groupBy("word").agg(F.sum("count").alias("count")))
+            n_words, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+            frequent = most_frequent(counts, broadcast_words).toArrow()
         words = pd.Index(frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy())
 
         shared, shard_count = share(spark, words), part_count(texts, n_tokens, _SHARD_TOKENS)
-        cells = texts.mapInArrow(
-            lambda batches: _count_portions(batches, shared.value, shard_count),
-            "shard long, keys binary, counts binary",
-        )
+        cells = texts.mapInArrow(lambda batches: _count_portions(batches, shared.value, shard_count), _CELLS)
         merged = cells.groupBy("shard").applyInArrow(_merge_counts, "keys binary, counts binary, profile array<long>")
-        return words, n_words - len(words), shard_count, store(merged, kept_in)
+        return words, n_words, shard_count, store(merged, kept_in)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,74 +207,105 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_portions(batches: Iterable[pa.RecordBatch], words: pd.Index, shard_count: int) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, PORTION_BYTES):
-        trigrams, _ = trigrams_of(batch["text"], words)
-        trigrams = trigrams[predicts(trigrams)]
+        trigrams, _ = _trigrams_of(batch["text"], words)
         # In the order u, v, w the leading pair is the context.
-        keys, counts = np.unique((trigrams & _ID_MASK) << 2 * _ID_BITS | trigrams >> _ID_BITS, return_counts=True)
-        yield pa.record_batch(to_cells(shard_of(keys, shard_count), keys=keys, counts=counts.astype(np.uint32)))
+        trigrams = trigrams.compress(predicts(trigrams), 1)[[2, 0, 1]]
+        keys, counts = _summed(trigrams, np.ones(trigrams.shape[1], np.int64))
+        yield from packed_cells(shard_of(keys, shard_count), keys, counts.astype(np.uint32))
 
 
 def _merge_counts(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Added up batch by batch, so that memory follows a shard's distinct trigrams and not their occurrences."""
-    keys = counts = np.zeros(0, np.int64)
+    keys, counts = np.zeros((3, 0), np.uint64), np.zeros(0, np.int64)
     for batch in cells:
-        keys = np.append(keys, read_runs(batch["keys"], np.int64)[0])
-        counts = np.append(counts, read_runs(batch["counts"], np.uint32)[0])
-        order = np.argsort(keys, kind="stable")
-        same = equal_runs(keys[order])
-        keys, counts = keys[order[same[:-1]]], run_sums(counts[order], same)
-    squeezed = {"keys": [squeeze(np.diff(keys, prepend=0))], "counts": [squeeze(counts)]}
-    yield pa.record_batch(squeezed | {"profile": [_profile(counts)]})
+        more_keys, more_counts = read_cells(batch, np.uint32)
+        keys, counts = _summed(np.hstack([keys, more_keys]), np.append(counts, more_counts))
+    yield pa.record_batch({"keys": [pack(keys)], "counts": [squeeze(counts)], "profile": [_profile(counts)]})
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct triples in order, each with the sum of its counts."""
+    order = sort_order(keys)
+    keys = keys.take(order, 1)
+    same = equal_columns(keys)
+    return keys.take(same[:-1], 1), run_sums(counts[order], same)
 
 
 def _weigh_contexts(
     batches: Iterable[pa.RecordBatch], discounts: np.ndarray, shard_count: int
 ) -> Iterator[pa.RecordBatch]:
     """The model's entries: a value for each trigram and one for each context, sent to the shard of their pair."""
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        keys, counts = np.cumsum(unsqueeze(row["keys"], np.int64)), unsqueeze(row["counts"], np.int64)
-        by_context, taken = equal_runs(keys >> _ID_BITS), discounts[counts.clip(max=3)]
-        mass = run_sums(taken, by_context)
-        trigrams = (keys & ((1 << 2 * _ID_BITS) - 1)) << _ID_BITS | keys >> 2 * _ID_BITS
-        entries = np.append(trigrams, keys[by_context[:-1]] | _CONTEXT)
+    for row in _rows(batches):
+        keys, counts = unpack(row["keys"]), unsqueeze(row["counts"], np.int64)
+        by_context, taken = equal_columns(keys[:2]), discounts[counts.clip(max=3)]
+        mass, contexts = run_sums(taken, by_context), keys.take(by_context[:-1], 1)
+        contexts[2] = _NONE
+        entries = np.hstack([keys[[1, 2, 0]], contexts])
         values = np.append((counts - taken) / mass[run_numbers(by_context)], mass / run_sums(counts, by_context))
-        yield pa.record_batch(to_cells(shard_of(entries, shard_count), keys=entries, values=values.astype(np.float32)))
+        order = sort_order(entries)
+        entries = entries.take(order, 1)
+        yield from packed_cells(shard_of(entries, shard_count), entries, values[order].astype(np.float32))
 
 
 def _seal_shard(cells: pa.Table) -> pa.Table:
-    keys, values = read_runs(cells["keys"], np.int64)[0], read_runs(cells["values"], np.float32)[0]
-    order = np.argsort(keys)
-    squeezed = {"keys": [squeeze(np.diff(keys[order], prepend=0))], "values": [squeeze(values[order])]}
+    keys, values = read_cells(cells, np.float32)
+    order = sort_order(keys)
+    squeezed = {"keys": [pack(keys.take(order, 1))], "values": [squeeze(values[order])]}
     return pa.table({"shard": cells["shard"][:1]} | squeezed)
 
 
-def _lexicon(shards: DataFrame, words: pd.Index, n_unknown: int) -> Lexicon:
-    size, figures = len(words) + 1 + _UNKNOWN, ["preceded", "total", "n1", "n2", "n3", "n4", "more"]
-
-    def per_word(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(figures), size), np.int64)
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            shard = Shard(row["keys"], row["values"])
-            np.add.at(sums[0], shard.pairs & _ID_MASK, np.sign(shard.predecessors))
-            np.add.at(sums[1], shard.pairs >> _ID_BITS, shard.predecessors)
-            seen = shard.predecessors > 0
-            np.add.at(sums, (1 + shard.predecessors[seen].clip(max=5), shard.pairs[seen] >> _ID_BITS), 1)
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([used, *sums[:, used]], ["word", *figures])
-
-    partial = shards.mapInArrow(per_word, ", ".join(f"{name} long" for name in ["word", *figures]))
-    with scratch_scope(shards.sparkSession):
-        word, *columns = store(partial.groupBy("word").sum(*figures).toDF("word", *figures)).toArrow().columns
-    sums = np.zeros((len(figures), size), np.int64)
+def _word_figures(shards: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the bigrams of each shard add to the _FIGURES of their words."""
+    for row in _rows(shards):
+        entries = unpack(row["keys"])
+        bigrams = entries[:2].compress(entries[2] != _NONE, 1)
+        by_pair = equal_columns(bigrams)
+        places, words = pd.factorize(bigrams.take(by_pair[:-1], 1).ravel().view(np.int64))
+        (first, second), counts = places.reshape(2, -1), np.diff(by_pair)
+        sums = np.zeros((len(_FIGURES), len(words)), np.int64)
+        np.add.at(sums[0], second, 1)
+        np.add.at(sums[1], first, counts)
+        np.add.at(sums, (1 + counts.clip(max=5), first), 1)
+        yield pa.record_batch([words, *sums], ["word", *_FIGURES])
+
+
+def _smoothing(figures: DataFrame, n_words: int) -> Smoothing:
+    by_count = (F.count_if(F.least("preceded", F.lit(5)) == count) for count in range(1, 6))
+    sums = (F.zeroifnull(F.sum(name)) for name in _FIGURES)
+    by_count, sums = figures.agg(F.array(*by_count), F.array(*sums)).first()
+    discounts = _discounts(by_count[:4])
+    # Besides the words, a text's end and any unseen word get a part.
+    spare = (discounts[[1, 2, 3, 3, 3]] @ by_count or 1) / (n_words + 2)
+    return Smoothing(discounts, _discounts(sums[2:6]), spare, sums[0] or 1)
+
+
+def _lexicon(figures: DataFrame, frequent: pd.Index, smoothing: Smoothing) -> Lexicon:
+    word, *columns = figures.toArrow().columns
+    sums = np.zeros((len(_FIGURES), _FIRST_WORD + len(frequent)), np.int64)
     sums[:, word.to_numpy()] = [column.to_numpy() for column in columns]
-    preceded, total, by_count = sums[0], sums[1], sums[2:]
+    return Lexicon(frequent, smoothing.weigh(sums), smoothing)
+
+
+def _deal_words(figures: DataFrame, pairs: DataFrame, shard_count: int) -> DataFrame:
+    """The figures of each rare word, in its own shard and in every shard that has it in a pair."""
+    wanted = pairs.select("shard", "keys").mapInArrow(_rare_words, "shard long, word long")
+    own_shard = F.pmod("word", F.lit(shard_count))
+    lent = lookup(wanted.where(F.col("shard") != own_shard), figures, "word", "inner")
+    dealt = figures.withColumn("shard", own_shard).unionByName(lent)
+    return dealt.groupBy("shard").applyInArrow(_seal_words, "shard long, words binary, figures binary")
+
+
+def _rare_words(shards: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(shards):
+        ids = unpack(row["keys"])[:2]
+        words = pd.unique(ids[ids >= RARE]).view(np.int64)
+        yield pa.record_batch({"shard": np.full(len(words), row["shard"]), "word": words})
 
-    taken = _discounts(_profile(preceded))[preceded.clip(max=3)]
-    smoothed = preceded - taken + (taken.sum() or 1) / size
-    probability = smoothed / smoothed.sum()
-    discounts = _discounts(by_count[:4].sum(axis=1))
-    backoff = np.where(total > 0, discounts[[1, 2, 3, 3, 3]] @ by_count / total.clip(min=1), 1)
-    return Lexicon(words, probability, total.clip(min=1), backoff, discounts, float(np.log2(n_unknown + 1)))
+
+def _seal_words(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("word")
+    words, figures = rows["word"].to_numpy(), np.concatenate([rows[name].to_numpy() for name in _FIGURES])
+    return pa.table({"shard": rows["shard"][:1], "words": [squeeze(words)], "figures": [squeeze(figures)]})
 
 
 def _profile(counts: np.ndarray) -> np.ndarray:
@@ -246,6 +324,18 @@ def _discounts(profile: Iterable[int | None]) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _opened(squeezed: bytes, dtype: np.typing.DTypeLike) -> np.ndarray:
+    return unsqueeze(squeezed, dtype) if squeezed else np.zeros(0, dtype)
+
+
+def _microbits(probability: np.ndarray) -> np.ndarray:
+    return np.rint(-1e6 * np.log2(probability)).astype(np.int64)
+
+
 def _found(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """`values` at the places of `get_indexer`, and 0 where it found nothing."""
     return np.where(places >= 0, values[places], 0) if len(values) else np.zeros(len(places), values.dtype)

@@ -17,19 +17,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import (
-    binary_runs,
-    bounds_of,
-    equal_runs,
-    in_portions,
-    portions,
-    read_runs,
-    run_numbers,
-    run_sums,
-)
+from sitetally.llm.arrays import bounds_of, equal_runs, in_portions, portions, read_runs, run_numbers, run_sums
 from sitetally.llm.cells import stable_order, to_cells
 from sitetally.llm.frames import KEY, part_count, row_key, share, store, total, unwrapped, wrapped
-from sitetally.llm.kneser_ney import PORTION_BYTES, Lexicon, Shard, TrigramModel, predicts, shard_of, trigrams_of
+from sitetally.llm.kneser_ney import (
+    PORTION_BYTES,
+    SHARD_PARTS,
+    Lexicon,
+    Shard,
+    TrigramModel,
+    predicts,
+    shard_of,
+    visits_of,
+)
+from sitetally.llm.word_triples import pack, unpack_all
 from sitetally.operators.joins import Salt, lookup
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
@@ -94,12 +95,12 @@ def _score(texts: DataFrame, model: TrigramModel, lexicon: Broadcast, lanes: int
     """A merge join in which each lane's copy of its shard comes first and the positions stream past it."""
     shard_count = model.shard_count
     positions = texts.mapInArrow(
-        lambda batches: _to_shards(batches, lexicon.value, shard_count), "shard long, runs binary, trigrams binary"
+        lambda batches: _to_shards(batches, lexicon.value, shard_count), "shard long, runs binary, visits binary"
     )
     dealt = positions.withColumn("lane", F.spark_partition_id() % lanes)
     copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     joined = dealt.unionByName(copies, allowMissingColumns=True).repartition("shard", "lane")
-    partial = joined.sortWithinPartitions("shard", F.isnull("keys")).mapInArrow(
+    partial = joined.sortWithinPartitions("shard", F.isnotnull("runs")).mapInArrow(
         lambda batches: _look_up(batches, lexicon.value, homes), "shard long, sums binary"
     )
     return partial.groupBy("shard").applyInArrow(_add_up, "key long, tag int, perplexity double")
@@ -107,30 +108,36 @@ def _score(texts: DataFrame, model: TrigramModel, lexicon: Broadcast, lanes: int
 
 def _to_shards(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, shard_count: int) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, PORTION_BYTES):
-        trigrams, bounds = trigrams_of(batch["text"], lexicon.words)
-        shard = shard_of(trigrams, shard_count)
+        visits, bounds = visits_of(batch["text"], lexicon.words)
+        shard = shard_of(visits, shard_count)
         order = stable_order(shard)
         shard, doc = shard[order], run_numbers(bounds)[order]
         run_bounds = equal_runs(shard * len(batch) + doc)
         owner = doc[run_bounds[:-1]]
         runs = np.rec.fromarrays([*(batch[name].to_numpy()[owner] for name in KEY), np.diff(run_bounds)], _RUN)
         cells = to_cells(shard[run_bounds[:-1]], runs=runs)
-        yield pa.record_batch(cells | {"trigrams": binary_runs(trigrams[order], equal_runs(shard))})
+        packed = [pack(visits.take(order[start:end], 1), steps=False) for start, end in pairwise(equal_runs(shard))]
+        yield pa.record_batch(cells | {"visits": pa.array(packed, pa.binary())})
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, homes: int) -> Iterator[pa.RecordBatch]:
-    number, shard = None, Shard()
+    number, parts, shard = None, {}, None
     for batch in batches:
         for start, end in pairwise(equal_runs(batch["shard"].to_numpy()).tolist()):
-            rows = batch[start:end]
-            if rows["shard"][0] != number:
-                number, shard = rows["shard"][0], Shard(rows["keys"][0].as_py(), rows["values"][0].as_py())
-            for some in portions(rows["trigrams"], PORTION_BYTES):
-                runs, trigrams = read_runs(rows["runs"][some], _RUN)[0], read_runs(rows["trigrams"][some], np.int64)[0]
+            if batch["shard"][start] != number:
+                number, parts, shard = batch["shard"][start], {}, None
+            model_end = start + batch["runs"][start:end].null_count
+            for row in batch[start:model_end].select(SHARD_PARTS).to_pylist():
+                parts |= {name: part for name, part in row.items() if part}
+            if model_end == end:
+                continue
+            rows, shard = batch[model_end:end], shard or Shard(lexicon, **parts)
+            # Unpacked visits take about four times the room.
+            for some in portions(rows["visits"], PORTION_BYTES // 4):
+                runs, visits = read_runs(rows["runs"][some], _RUN)[0], unpack_all(rows["visits"][some], steps=False)
                 bounds = bounds_of(runs["positions"])
-                # Whole numbers add up to the same in any order.
-                microbits = run_sums(np.rint(1e6 * shard.bits(trigrams, lexicon)).astype(np.int64), bounds)
-                sums = [runs["key"], runs["tag"], run_sums(predicts(trigrams), bounds), microbits]
+                microbits = run_sums(shard.microbits(visits), bounds)
+                sums = [runs["key"], runs["tag"], run_sums(predicts(visits), bounds), microbits]
                 yield pa.record_batch(to_cells(runs["key"] % homes, sums=np.rec.fromarrays(sums, _PARTIAL)))
 
 

@@ -16,10 +16,8 @@ EDGE, UNKNOWN = " edge ", " unknown "
 class PlainKneserNey:
     """The recursion as published, on dictionaries."""
 
-    def __init__(self, texts: list[str | None], least_count: int) -> None:
-        words = Counter(word for text in texts for word in words_of(text))
-        self.known = {word for word, count in words.items() if count >= least_count}
-        self.others = len(words) - len(self.known) + 1
+    def __init__(self, texts: list[str | None]) -> None:
+        self.known = {word for text in texts for word in words_of(text)}
         self.followers, self.discounts = defaultdict(Counter), {}
         grams = Counter(gram for text in texts if words_of(text) for gram in self.trigrams(text))
         for length in (2, 1, 0):
@@ -48,7 +46,7 @@ class PlainKneserNey:
         if not words_of(text):
             return None
         grams = Counter(self.trigrams(text))
-        shares = {gram: self.probability(gram[:2], gram[2]) / (gram[2] != UNKNOWN or self.others) for gram in grams}
+        shares = {gram: self.probability(gram[:2], gram[2]) for gram in grams}
         return math.exp(-sum(count * math.log(shares[gram]) for gram, count in grams.items()) / grams.total())
 
 
@@ -57,23 +55,33 @@ def zipf_text(seed: object, words: int) -> str:
     return " ".join(f"w{int(choose.paretovariate(0.4))}" for _ in range(words))
 
 
-@pytest.mark.parametrize("least_count", [1, 2])
-def test_perplexities_equal_a_plain_implementation(spark, monkeypatch, least_count):
+@pytest.mark.parametrize("broadcast_words", [500_000, 40, 0])
+def test_perplexities_equal_a_plain_implementation(spark, monkeypatch, broadcast_words):
     monkeypatch.setattr(kneser_ney, "_SHARD_TOKENS", 500)
     monkeypatch.setattr(perplexity, "_LANE_BYTES", 5000)
     trusted = [*(zipf_text(n, 5 * n) for n in range(50)), *ODD_TEXTS, "x", zipf_text(9, 45)]
-    plain = PlainKneserNey(trusted, least_count)
+    plain = PlainKneserNey(trusted)
     texts = [*trusted[:9], *ODD_TEXTS, *(zipf_text(-n, n) for n in range(30)), "w1 w2 W3 " * 30_000]
     rows = [*enumerate(texts), (5, texts[5]), (5, "same id"), (None, "no id")]
     with settings(spark, AT_SCALE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        model = train_trigrams(documents(spark, enumerate(trusted)), vocabulary_size=len(plain.known))
+        model = train_trigrams(documents(spark, enumerate(trusted)), broadcast_words=broadcast_words)
         scored = perplexities(documents(spark, rows), model, passes=2)
     expected = frame(spark, [(doc_id, plain.perplexity(text)) for doc_id, text in rows], "doc_id long, value double")
     assert model.shard_count > 8
+    assert len(plain.known) > 40 and len(model.lexicon.words) <= broadcast_words
     assert rows_of(scored, "doc_id", "perplexity") == [pytest.approx(row) for row in rows_of(expected)]
     assert_keeps_columns(judge_perplexity(scored))
 
 
+def test_a_phrase_seen_once_among_over_a_million_words_is_told_from_unseen_ones(spark):
+    trusted = [(n, " ".join(f"w{n}.{place}" for place in range(1000))) for n in range(1100)]
+    phrase = words_of(trusted[7][1])[:50]
+    texts = [" ".join(words) for words in (phrase, reversed(phrase), map(str.upper, phrase))]
+    scored = perplexities(documents(spark, enumerate(texts)), train_trigrams(documents(spark, trusted)), passes=1)
+    (_, seen), (_, reordered), (_, unseen) = rows_of(scored, "doc_id", "perplexity")
+    assert seen < 2 and min(reordered, unseen) > 1_000_000
+
+
 def test_junk_is_more_perplexing_than_unseen_prose_of_its_language(spark):
     languages = ("north", "east")
     model = train_trigrams(documents(spark, [(n, prose(n, 300, languages[n % 9 == 0])) for n in range(90)]))

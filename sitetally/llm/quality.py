@@ -2,57 +2,72 @@
 
 Repetition and templates compress too well; encoded data and noise hardly compress. A short text
 always compresses worse than a long one, so the band of acceptable ratios depends on the length.
+It depends on language and script too, so the bands are measured on the corpus itself.
 Fixed chunks are judged as well, since half a page of junk hides in the ratio of the whole.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import bounds_of, flat_bytes, ranges, run_numbers, run_sums
-from sitetally.llm.frames import measure_texts
-from sitetally.llm.words import SPREAD, WHITE_SPACE, is_one_of, split_words, word_grams
+from sitetally.llm.arrays import bounds_of, flat_bytes, in_portions, ranges, run_numbers, run_sums
+from sitetally.llm.frames import limit_batches, measure_texts
+from sitetally.llm.words import SPREAD, WHITE_SPACE, hash_spans, is_one_of, split_words, word_grams
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = b"#*$%&|<>"
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
+_COUNT_PORTION_BYTES = 256 << 10
+
+Bands = tuple[tuple[float, float, float], ...]
+
+# Wide enough for any prose in Latin script. They guide the limits at lengths that a corpus has too few texts of.
+_WIDE_BANDS: Bands = (
+    (1, 0.50, 10.0),
+    (16, 0.50, 2.00),
+    (64, 0.50, 1.30),
+    (256, 0.36, 0.88),
+    (1_024, 0.27, 0.72),
+    (4_096, 0.20, 0.66),
+    (16_384, 0.16, 0.63),
+    (65_536, 0.12, 0.62),
+)
+_BINS_PER_DOUBLING, _RATIO_STEPS = 4, 1_024
+_LEAST_TEXTS, _LEAST_SPREAD = 30, 0.005
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SPREAD_PER_DEVIATION = 1.4826
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of `judge_quality`.
 
-    `bands` gives, for texts of so many bytes, the lowest and highest acceptable ratio of compressed
-    to plain size. Between two lengths the limits follow the logarithm of the length, and beyond the
-    ends they stay level. The defaults are for prose in Latin script at the default `level`.
+    `bands` gives, for texts and chunks of so many bytes, the lowest and highest acceptable ratio of
+    compressed to plain size. Between two lengths the limits follow the logarithm of the length, and
+    beyond the ends they stay level. By default `measure_bands` sets them `spreads_below` and
+    `spreads_above` the median of each length; the ratios of prose have the longer tail upwards.
     """
 
     least_words: int = 50
     most_repeated_percent: int = 50
-    bands: tuple[tuple[int, float, float], ...] = (
-        (1, 0.50, 10.0),
-        (16, 0.50, 2.00),
-        (64, 0.50, 1.30),
-        (256, 0.36, 0.88),
-        (1_024, 0.27, 0.72),
-        (4_096, 0.20, 0.66),
-        (16_384, 0.16, 0.63),
-        (65_536, 0.12, 0.62),
-    )
+    bands: Bands | None = None
     level: int = 3
     chunk_bytes: int = 1_024
     most_odd_chunk_share: float = 0.3
+    spreads_below: float = 3.5
+    spreads_above: float = 5.0
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """`docs` with measurements of each whole text and a verdict. Nothing is shuffled.
+    """`docs` with measurements of each whole text and a verdict. No document is shuffled.
 
     - `n_words`; `word_chars`, the code points in words; `n_symbols`, the characters among #*$%&|<>;
     - `n_dup_lines`, the lines with a word that equal an earlier line;
@@ -63,12 +78,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
       odd_chunks that applies, else null; `kept`: whether it is null.
 
     A value exactly on a limit passes. A null text is an empty one: all counts are 0, the ratio and
-    share are null, and it is too short. Every row is judged alone, so repeated rows fare alike.
+    share are null, and it is too short. Repeated rows fare alike. Unless `rules` has bands, `docs`
+    is read once beforehand to measure them.
     """
-    counts = measure_texts(_count, ", ".join(f"{name} long" for name in COUNTS), 256 << 10)
+    if rules.bands is None:
+        rules = replace(rules, bands=measure_bands(docs, rules))
+    counts = measure_texts(_count, ", ".join(f"{name} long" for name in COUNTS), _COUNT_PORTION_BYTES)
     squeezed = measure_texts(lambda texts: _compress(texts, rules), "ratio double, side long, odd_share double")
-    too_short = counts["n_words"] < rules.least_words
-    repeated = 100 * counts["n_repeat_words"] > rules.most_repeated_percent * counts["n_words"]
+    too_short, repeated = _base_faults(counts, rules)
     reason = (
         F.when(too_short, "too_short")
         .when(repeated, "repeated_words")
@@ -83,26 +100,100 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
+def measure_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> Bands:
+    """Bands around the median ratio of each length, over all texts that pass the base rules and all their chunks.
+
+    Most of those texts must be prose. Languages that compress very differently, as in different scripts,
+    should be measured and judged apart. Equal texts or chunks count once, for which a narrow row of each is
+    shuffled. At lengths to which too few texts contribute, the limits run parallel to wide fixed bands,
+    and a corpus that has too few at every length gets those.
+    """
+    limit_batches(docs.sparkSession)
+    schema = "hash long, size long, ratio double, new_text boolean"
+    samples = docs.select("text").mapInArrow(lambda batches: _samples(batches, rules), schema).distinct()
+    length_bin, step = F.floor(F.log2("size") * _BINS_PER_DOUBLING), F.rint(F.col("ratio") * _RATIO_STEPS)
+    steps = samples.groupBy(length_bin.alias("bin"), (step / _RATIO_STEPS).alias("step"))
+    sums = F.count("*").alias("samples"), F.count_if("new_text").alias("texts"), F.sum("size").alias("bytes")
+    histogram = steps.agg(*sums).toArrow().to_pandas()
+    bins = [_describe(own) for _, own in histogram.groupby("bin") if own["texts"].sum() >= _LEAST_TEXTS]
+    if not bins:
+        return _WIDE_BANDS
+    sizes, medians, spreads = np.transpose(bins)
+    medians, spreads = _evened(medians), _evened(spreads).clip(min=_LEAST_SPREAD)
+    offsets = medians + np.outer([-rules.spreads_below, rules.spreads_above], spreads) - _limits(sizes, _WIDE_BANDS)
+    lengths = np.union1d(sizes, [length for length, _, _ in _WIDE_BANDS])
+    limits = _limits(lengths, _WIDE_BANDS) + _limits(lengths, tuple(zip(sizes, *offsets)))
+    return tuple(zip(lengths.tolist(), *limits.tolist()))
+
+
+def _base_faults(counts: Column | dict[str, np.ndarray], rules: QualityRules) -> tuple:
+    """Whether a text has too few words, and whether too many of them are repeated."""
+    words = counts["n_words"]
+    return words < rules.least_words, 100 * counts["n_repeat_words"] > rules.most_repeated_percent * words
+
+
+def _samples(batches: Iterable[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, _COUNT_PORTION_BYTES):
+        too_short, repeated = _base_faults(_count(batch["text"]), rules)
+        data, bounds = flat_bytes(batch["text"].filter(~(too_short | repeated)))
+        chunks, chunk_bounds = _chunks(bounds, rules)
+        # A text's full chunks all have one length, to which only the first brings a new text.
+        new_text = (np.diff(chunk_bounds) < rules.chunk_bytes) | np.isin(chunk_bounds[:-1], bounds)
+        for runs, new in ((bounds, np.ones(len(chunks), bool)), (chunk_bounds, new_text)):
+            hashes = hash_spans(data, runs[:-1], np.diff(runs)).view(np.int64)
+            ratios = _ratios(data, runs, rules)
+            yield pa.record_batch({"hash": hashes, "size": np.diff(runs), "ratio": ratios, "new_text": new})
+
+
+def _describe(steps: pd.DataFrame) -> tuple[float, float, float]:
+    """The mean size, the median ratio and the robust spread of the ratios in one bin of lengths."""
+
+    def median(values: pd.Series) -> float:
+        return np.quantile(values.to_numpy(), 0.5, weights=steps["samples"].to_numpy(), method="inverted_cdf")
+
+    middle = median(steps["step"])
+    spread = _SPREAD_PER_DEVIATION * median((steps["step"] - middle).abs())
+    return steps["bytes"].sum() / steps["samples"].sum(), middle, spread
+
+
+def _evened(values: np.ndarray) -> np.ndarray:
+    """The running median of five bins, so that near copies of one text do not set the band of their length."""
+    return np.median(np.lib.stride_tricks.sliding_window_view(np.pad(values, 2, mode="edge"), 5), axis=1)
+
+
 def _compress(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray | pa.Array]:
     data, bounds = flat_bytes(texts)
     sizes = np.diff(bounds)
-    chunks = -(-sizes // rules.chunk_bytes)
-    chunk_starts = np.repeat(bounds[:-1], chunks) + rules.chunk_bytes * ranges(np.zeros_like(chunks), chunks)
-    chunk_bounds = np.append(chunk_starts, len(data))
+    chunks, chunk_bounds = _chunks(bounds, rules)
     ratio, side = _against_band(data, bounds, rules)
     _, chunk_side = _against_band(data, chunk_bounds, rules)
     odd_share = run_sums(np.diff(chunk_bounds) * (chunk_side != 0), bounds_of(chunks)) / np.maximum(sizes, 1)
     return {"ratio": pa.array(ratio, mask=sizes == 0), "side": side, "odd_share": pa.array(odd_share, mask=sizes == 0)}
 
 
+def _chunks(bounds: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
+    """The number of chunks in each text, and the bounds of all chunks."""
+    chunks = -(-np.diff(bounds) // rules.chunk_bytes)
+    starts = np.repeat(bounds[:-1], chunks) + rules.chunk_bytes * ranges(np.zeros_like(chunks), chunks)
+    return chunks, np.append(starts, bounds[-1])
+
+
 def _against_band(data: np.ndarray, bounds: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
     """Each run's compression ratio, and -1, 0 or 1 for below, within or above the band of its length."""
+    ratio = _ratios(data, bounds, rules)
+    lowest, highest = _limits(np.maximum(np.diff(bounds), 1), rules.bands)
+    return ratio, (ratio > highest).astype(np.int64) - (ratio < lowest)
+
+
+def _ratios(data: np.ndarray, bounds: np.ndarray, rules: QualityRules) -> np.ndarray:
     compress, view = zstandard.ZstdCompressor(level=rules.level).compress, memoryview(data)
     sizes = np.maximum(np.diff(bounds), 1)
-    ratio = np.array([len(compress(view[start:end])) for start, end in pairwise(bounds.tolist())]) / sizes
-    lengths, *limits = np.transpose(rules.bands)
-    lowest, highest = (np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits)
-    return ratio, (ratio > highest).astype(np.int64) - (ratio < lowest)
+    return np.array([len(compress(view[start:end])) for start, end in pairwise(bounds.tolist())]) / sizes
+
+
+def _limits(sizes: np.ndarray, bands: Bands) -> np.ndarray:
+    lengths, *limits = np.transpose(bands)
+    return np.stack([np.interp(np.log(sizes), np.log(lengths), limit) for limit in limits])
 
 
 def _count(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -1,5 +1,6 @@
 import base64
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -54,6 +55,21 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         assert ratio == (text and pytest.approx(len(zstandard.compress(text.encode(), 3)) / len(text.encode())))
 
 
+@pytest.mark.parametrize("copies", [0, 1000])
+def test_measured_bands_reject_noise_and_keep_prose(spark, copies):
+    choose = random.Random(0)
+    clean = [prose(n, int(60 * 1.004**n)) for n in range(1000)] + [prose("copied", 400)] * copies
+    # Made up for the test: words of random letters or hex digits, and prose corrupted with symbols.
+    junk = {
+        " ".join("".join(choose.choices(alphabet, k=choose.randint(2, 9))) for _ in range(words)): "incompressible"
+        for alphabet in (string.ascii_lowercase, "0123456789abcdef")
+        for words in (400, 1500)
+    }
+    junk[prose("spoiled", 1000).replace(" ", "### ")] = "repetitive"
+    judged = judge_quality(documents(spark, enumerate([*clean, *junk])))
+    assert dict(rows_of(judged.where("NOT kept"), "text", "reject_reason")) == junk
+
+
 def test_a_value_on_a_limit_passes_and_no_rows_give_none(spark):
     text = "a b c a b c d e f g h i"
     ratio = len(zstandard.compress(text.encode(), 3)) / len(text)

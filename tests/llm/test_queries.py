@@ -84,6 +84,13 @@ def test_compression_quality(run, docs):
     assert not found.kept[found.base_failed].any() and found.kept[~found.base_failed & (docs.quality == 1)].all()
 
 
+@pytest.mark.parametrize("folder", ["sf0.1"], indirect=True)
+def test_compression_rejects_most_held_out_junk_that_passes_the_base_rules(run, docs):
+    found = run(queries.compression_quality)
+    kept = found.kept[docs.held_out & ~found.base_failed].groupby(docs.quality).mean()
+    assert kept[1] > 0.995 and kept[0] < 0.5
+
+
 def test_jaccard_components(run, docs):
     assert list(run(queries.jaccard_components).itertuples(name=None)) == plain_groups(list(docs.text.items()), 4, 85)
 

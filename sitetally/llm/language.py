@@ -25,7 +25,7 @@ from sitetally.sinks.scratch import scratch_scope
 
 UNDETERMINED = "und"
 
-# All trees are broadcast together, at no more than 48 bytes a gram.
+# What pruned trees may hold together, since whoever prunes wants a small broadcast.
 _MOST_GRAMS_IN_ALL = 5_000_000
 _PORTION_BYTES = 3 << 20
 
@@ -46,10 +46,11 @@ class LanguageModel(NamedTuple):
     trees: dict[str, ContextTree]
 
 
-def train_languages(docs: DataFrame, *, order: int = 4, most_grams: int = 150_000) -> LanguageModel:
+def train_languages(docs: DataFrame, *, order: int = 4, most_grams: int | None = None) -> LanguageModel:
     """Count the contexts of up to `order` bytes in all whole texts, per value of the column `lang`.
 
-    Each tree is then pruned to its `most_grams` most frequent grams. Rows with a null language or
+    The trees keep every gram and are broadcast together, at no more than 48 bytes a gram. If `most_grams` is
+    given, each is pruned to so many of its most frequent, which costs accuracy. Rows with a null language or
     without text teach nothing, and repeated rows count each time. No rows give a model of no language.
     """
     if not 0 <= order <= 6:
@@ -61,10 +62,11 @@ def train_languages(docs: DataFrame, *, order: int = 4, most_grams: int = 150_00
     suffixes = F.array_compact(F.array(*(F.when(F.col("gram") >= top, F.col("gram") % top + top) for top in tops)))
     with scratch_scope(docs.sparkSession):
         counts = store(_summed(_summed(found).withColumn("gram", F.explode(suffixes))))
-        kept = store(most_frequent(counts, most_grams, ["lang"]))
-        if kept.count() > _MOST_GRAMS_IN_ALL:
-            raise ValueError("so many languages need a smaller most_grams")
-        by_language = kept.toArrow().to_pandas().sort_values("gram").groupby("lang")
+        if most_grams is not None:
+            counts = store(most_frequent(counts, most_grams, ["lang"]))
+            if counts.count() > _MOST_GRAMS_IN_ALL:
+                raise ValueError("so many languages need a smaller most_grams")
+        by_language = counts.toArrow().to_pandas().sort_values("gram").groupby("lang")
     return LanguageModel(order, {lang: _tree(own["gram"].values, own["count"].values) for lang, own in by_language})
 
 

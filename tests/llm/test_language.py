@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -79,3 +80,11 @@ def test_ties_and_empty_tables(spark):
     assert rows_of(identify_languages(docs, twins), "lang_pred", "score") == [("a", 0.5)]
     assert rows_of(identify_languages(docs, nothing), "lang_pred", "score") == [("und", 0.0)]
     assert rows_of(identify_languages(documents(spark, []), twins)) == []
+
+
+def test_a_large_tree_keeps_every_gram(spark):
+    # Made up for the test: random letters, whose long grams nearly all occur once.
+    text = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    grams = [text[start : start + size] for size in range(1, 6) for start in range(len(text) - size + 1)]
+    tree = train_languages(documents(spark, [(1, text, "north")])).trees["north"]
+    assert len(tree.grams) == len(set(grams)) > 200_000 and tree.counts.sum() == len(grams)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.plans.fleet import queries as fleet
 from sitetally.plans.gates import queries as gates
+from sitetally.plans.links import queries as links
 from sitetally.plans.org import queries as org
 from sitetally.plans.procurement import queries as procurement
 from sitetally.plans.refresh import queries as refresh
@@ -16,7 +17,7 @@ from sitetally.streaming import queries as streams
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (procurement, fleet, org, gates, watches, workforce, refresh, streams)
+    for module in (links, procurement, fleet, org, gates, watches, workforce, refresh, streams)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -15,7 +15,8 @@ from sitetally.plans.fleet.report import write_daily_report
 from sitetally.plans.gates import presence, shifts
 from sitetally.plans.gates import reports as gate_reports
 from sitetally.plans.gates.extract import Scope
-from sitetally.plans.procurement import audit, extract, nightly
+from sitetally.plans.links import audit as links
+from sitetally.plans.procurement import allocation, audit, extract, nightly, variance
 from sitetally.plans.procurement import reports as procurement_reports
 from sitetally.plans.refresh.loads import LOADS, Settings, refresh_one
 from sitetally.plans.workforce import morning
@@ -30,6 +31,8 @@ from sitetally.sources.raw import Sources
 from sitetally.streaming import gate_log, headcount, pairs, roll, telematics, watches
 from sitetally.streaming.feed import Pace
 
+_SHOWN_ROWS = 40
+
 _STREAMS = {"gate-log": gate_log, "roll": roll, "watches": watches, "telematics": telematics}
 _YEARLY_STREAMS = {"pairs": pairs, "headcount": headcount}
 
@@ -62,7 +65,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except RunFailed as failure:
         raise SystemExit(str(failure)) from failure
     if summary is not None:
-        summary.show(truncate=False)
+        summary.show(_SHOWN_ROWS, truncate=False)
+
+
+def audit_links(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Quarantine the source rows with a broken reference, and show the columns that have any."""
+    sources, target = _places(spark, arguments)
+    links.audit_links(sources, target)
+    return links.AUDIT.read(target).where("unknown_rows + wrong_kind_rows > 0").orderBy("source_table", "source_column")
 
 
 def procurement_nightly(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -85,6 +95,18 @@ def procurement_weekly(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return read_report(company, "headline")
 
 
+def procurement_variance(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Write the report on why delivered and ordered cost differ, from the stored loads."""
+    report = variance.write_variance_report(Folder(spark, arguments.target))
+    print(report_files(report).path)
+    return read_report(report, "totals").orderBy(*variance.UNIT_YEAR)
+
+
+def allocate_deliveries(spark: SparkSession, arguments: Arguments) -> None:
+    """Allocate the stored deliveries to the stored order lines."""
+    allocation.refresh_allocation(Folder(spark, arguments.target))
+
+
 def extract_deliveries(spark: SparkSession, arguments: Arguments) -> None:
     """Fetch the delivery lines from a relational database."""
     database, target = Database.configured(spark, arguments.database), Folder(spark, arguments.target)
@@ -169,7 +191,7 @@ def query(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
 
 
 def list_superseded(spark: SparkSession, arguments: Arguments) -> None:
-    """Print the data folders of a table or report that its current version no longer uses."""
+    """Print the data folders or files of a table or report that its current version no longer uses."""
     for path in Versions(Folder(spark, arguments.target) / arguments.name).superseded():
         print(path)
 
@@ -186,9 +208,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
+    add(audit_links, "--source", "--target")
     add(procurement_nightly, "--source", "--target", "--run-id")
     add(procurement_audit, "--source", "--target")
     add(procurement_weekly, "--source", "--target", "--year", "--ingested-cells")
+    add(procurement_variance, "--target")
+    add(allocate_deliveries, "--target")
     extracting = add(extract_deliveries, "--target", "--year")
     extracting.add_argument("database", help="the NAME in spark.sitetally.jdbc.NAME.url")
     extracting.add_argument("--slices", type=int, default=12, help="number of parallel connections")

@@ -5,48 +5,25 @@ its inputs is measured for that. Any other is shuffled; then hot keys are salted
 how, and whatever skew remains is split by adaptive execution.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.sizes import is_small, looks_small, may_outgrow_inputs, shuffle_width
+from sitetally.operators.sizes import is_small, looks_small, may_outgrow_inputs
+from sitetally.operators.skew import HotKeys
 from sitetally.sinks.scratch import materialize
 
-# Hot keys are the most frequent ones in a sample. It decides where rows travel, never which come out.
-_SAMPLE_SHARE = 0.01
-_MOST_HOT_KEYS = 64
-
-# A hot key is cut into parts of this share of a task's rows, small enough for hashing to even them out.
-_PART_OF_TASK = 0.125
-
-
-class HotKeys:
-    """The hot values of several `key_sets` in `rows`, found in a single scan when a join first needs them."""
-
-    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
-        self._rows, self._key_sets = rows, key_sets
-
-    @cached_property
-    def ways(self) -> dict[int, int]:
-        """Into how many parts to cut each hot key, by its hash."""
-        # Under the null hash, every row is counted once.
-        hashes = F.explode(F.array(F.lit(None), *(F.xxhash64(*keys) for keys in self._key_sets))).alias("hash")
-        counts = self._rows.sample(_SAMPLE_SHARE, seed=0).select(hashes).groupBy("hash").count().where("count > 1")
-        frequent = dict(counts.orderBy(F.desc("count"), "hash").take(1 + _MOST_HOT_KEYS * len(self._key_sets)))
-        part = frequent.pop(None, 0) / shuffle_width(self._rows) * _PART_OF_TASK
-        return {key: math.ceil(count / part) for key, count in frequent.items() if count > part}
-
 
 @dataclass(frozen=True)
 class Salt:
     """Spread the rows of hot keys over many tasks by the hash of the column `by`.
 
     Hot keys are looked for in `keys_in`, by default in the rows themselves. Where those come out of
-    a shuffle, name an earlier frame with the same keys, so that the search is a mere scan.
+    a shuffle, name an earlier frame with the same keys, so that the search is a mere scan. Several
+    joins share one search if they are given the same `HotKeys`.
     """
 
     by: str
@@ -113,16 +90,9 @@ def _with_routes(rows: DataFrame, table: DataFrame, keys: list[str], salt: Salt
         return rows.withColumn("_route", route), table.withColumn("_route", route)
 
     hot = rows if salt.keys_in is None else salt.keys_in
-    ways = _ways_of(route, (hot if isinstance(hot, HotKeys) else HotKeys(hot, keys)).ways)
+    ways = (hot if isinstance(hot, HotKeys) else HotKeys(hot, keys)).ways(keys)
     repeated = table.withColumn("_route", F.explode(F.sequence(F.lit(0), ways - 1)))
     return (
         rows.withColumn("_route", route.bitwiseXOR(F.pmod(F.xxhash64(salt.by), ways))),
         repeated.withColumn("_route", route.bitwiseXOR(F.col("_route"))),
     )
-
-
-def _ways_of(route: Column, ways: Mapping[int, int]) -> Column:
-    if not ways:
-        return F.lit(1)
-    listed = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in ways.items())})")
-    return F.when(route.isin(list(ways)), listed[route]).otherwise(1)

@@ -13,6 +13,7 @@ from sitetally.functions.numbers import sums
 from sitetally.functions.text import joined, piece, yes_no
 from sitetally.functions.times import HOME_OFFSET_MIN, minus_minutes, wall_clock
 from sitetally.operators.joins import Salt, lookup, resolve_names
+from sitetally.operators.skew import HotKeys
 from sitetally.plans.org.tree import WORKFORCE_ROOTS, unit_paths
 from sitetally.sinks.scratch import materialize
 from sitetally.sources.raw import Sources
@@ -109,16 +110,19 @@ def people(sources: Sources, scope: Scope) -> DataFrame:
     return materialize(named.select("person_id", "full_name", outstaff, "position_name", "function_name", "path"))
 
 
-def with_people(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The events of the `known` people, once each, with their attributes. A shared day pass is a hot key here."""
-    return lookup(events.distinct(), known, "person_id", "inner", salt=Salt("event_id", keys_in=events))
+def busy_badges(log: DataFrame, scope: Scope) -> HotKeys:
+    """The badges that hold much of the `log`, such as a shared day pass.
+
+    They are counted at the scan, before any join, and serve every join of a job to its people.
+    """
+    return HotKeys(log.where(scope.covers_event()), ["person_id"])
 
 
 def extract_passes(sources: Sources, scope: Scope) -> DataFrame:
     """Every pass in the scope, once, with the attributes of its person and its gate."""
-    known = people(sources, scope)
-    chosen = passes(sources.read("gate_events"), sources, scope)
-    rows = with_people(chosen.drop("transaction_type", "utc_offset_min", "loaded_at"), known)
+    log, known = sources.read("gate_events"), people(sources, scope)
+    chosen = passes(log, sources, scope).drop("transaction_type", "utc_offset_min", "loaded_at").distinct()
+    rows = lookup(chosen, known, "person_id", "inner", salt=Salt("event_id", busy_badges(log, scope)))
     rows = resolve_names(rows, sources.names(), {"master_system_id": "system_name"})
     rows = resolve_names(rows, sources.parent_names(), {"territory_id": "territory_type"})
     return rows.select("event_id", "moment", "direction", "system_name", "territory_type", *known.columns)

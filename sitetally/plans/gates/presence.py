@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import HOUR_S, hours_minutes, midnight, seconds_between, time_of_day_between
-from sitetally.operators.joins import HotKeys, Salt, lookup, stack
+from sitetally.operators.joins import Salt, lookup, stack
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Gates, Scope, is_entry, passes, people
+from sitetally.operators.skew import HotKeys
+from sitetally.plans.gates.extract import Gates, Scope, busy_badges, is_entry, passes, people
 from sitetally.plans.gates.marks import BY_DAY_FLAG, NO_ENTRY, NO_EXIT, day_flag, missing_side
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
@@ -37,10 +38,10 @@ def stay_seconds() -> Column:
     return seconds_between(F.col("entry_time"), F.col("exit_time"))
 
 
-def by_name(chosen_passes: DataFrame, names: DataFrame) -> DataFrame:
+def by_name(chosen_passes: DataFrame, names: DataFrame, busy: HotKeys) -> DataFrame:
     """The passes as `pair_events` takes them, with the other column of `names`, where that is not null."""
     narrow = chosen_passes.select("event_id", "moment", is_entry().alias("is_entry"), "person_id")
-    return lookup(narrow, names.dropna(), "person_id", "inner", salt=Salt("event_id"))
+    return lookup(narrow, names.dropna(), "person_id", "inner", salt=Salt("event_id", busy))
 
 
 def read_stays(
@@ -58,16 +59,17 @@ def read_stays(
     """
     known = people(sources, scope) if known is None else known
     digests = known.selectExpr("person_id", "unhex(md5(full_name)) AS name_id")
-    events = by_name(passes(sources.read("gate_events"), sources, scope, gates), digests)
+    log = sources.read("gate_events")
+    busy = busy_badges(log, scope)
+    events = by_name(passes(log, sources, scope, gates), digests, busy)
     badges = events.withColumn("exit_badge", F.when(~F.col("is_entry"), F.col("person_id")))
     pairs = pair_events(badges, "name_id", ["person_id", "exit_badge"])
 
-    hot = HotKeys(events, ["person_id"])
-    swapped = F.expr("coalesce(exit_badge != person_id, false)")
+    salt, swapped = Salt("first_event_id", busy), F.expr("coalesce(exit_badge != person_id, false)")
     at_exit = known.select(F.col("person_id").alias("exit_badge"), F.struct("full_name", *attributes).alias("at_exit"))
-    with_exit = lookup(pairs.where(swapped), at_exit, "exit_badge", salt=Salt("first_event_id", hot))
+    with_exit = lookup(pairs.where(swapped), at_exit, "exit_badge", salt=salt)
     at_entry = known.select("person_id", "full_name", *attributes)
-    stays = lookup(stack(pairs.where(~swapped), with_exit), at_entry, "person_id", salt=Salt("first_event_id", hot))
+    stays = lookup(stack(pairs.where(~swapped), with_exit), at_entry, "person_id", salt=salt)
     either = (F.coalesce(name, f"at_exit.{name}").alias(name) for name in attributes)
     return stays.select("first_event_id", "exit_event_id", "full_name", *either, "entry_time", "exit_time")
 

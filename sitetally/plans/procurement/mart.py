@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sitetally.functions.numbers import rounded, stable_sum, stable_sums, unrounded_sum
 from sitetally.functions.text import NO, YES, joined
 from sitetally.functions.times import month_number
-from sitetally.operators.joins import HotKeys, Salt, lookup, stack, summary
+from sitetally.operators.joins import Salt, lookup, stack, summary
+from sitetally.operators.skew import HotKeys
 from sitetally.plans.procurement.loads import LOADS
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.tables import Table, conform
@@ -27,6 +28,7 @@ LAST_EARLY_MONTH = 5
 _YEAR_SUFFIX, _NO_MEASURE = " год", "пусто"
 
 _ORDER_ITEM = ["reserve_document", "nomenclature"]
+_BUDGET_HOLDER = ["contractor_name", "site_name"]
 
 _KEYS = (
     "contractor_name", "division", "year_label", "site_name", "doc_date", "procurement_plan_type",
@@ -63,9 +65,9 @@ def with_plan_flags(deliveries: DataFrame, orders: DataFrame, salt: Salt = Salt(
 
 
 def hot_orders(orders: DataFrame, deliveries: DataFrame) -> HotKeys:
-    """The standing orders and their main items, looked for once for all joins between the two."""
-    lines = orders.select(*_ORDER_ITEM).union(deliveries.select(*_ORDER_ITEM))
-    return HotKeys(lines, _ORDER_ITEM, ["reserve_document"])
+    """The standing orders, their main items and the busiest contractors, looked for once for all joins of the mart."""
+    lines = stack(*(side.select(*_ORDER_ITEM, *_BUDGET_HOLDER) for side in (orders, deliveries)))
+    return HotKeys(lines, _ORDER_ITEM, ["reserve_document"], _BUDGET_HOLDER)
 
 
 def with_early_totals(
@@ -85,12 +87,12 @@ def with_early_totals(
     per_order = deliveries.groupBy("reserve_document").agg(
         unrounded_sum("quantity").alias("order_quantity"), unrounded_sum("cost").alias("order_cost")
     )
-    budgeted = budget.select("contractor_name", "site_name").distinct().withColumn("budgeted", F.lit(True))
+    budgeted = budget.select(*_BUDGET_HOLDER).distinct().withColumn("budgeted", F.lit(True))
 
     hot = hot or hot_orders(orders, deliveries)
     served = lookup(per_item, per_order, "reserve_document", salt=Salt("nomenclature", hot))
     lines = lookup(orders, served, _ORDER_ITEM, salt=Salt("line_id", hot))
-    lines = lookup(lines, summary(budgeted), ["contractor_name", "site_name"], salt=Salt("line_id", keys_in=orders))
+    lines = lookup(lines, summary(budgeted), _BUDGET_HOLDER, salt=Salt("line_id", hot))
     last_earlier_month = F.least(F.coalesce(month, F.lit(0)) - 1, F.lit(LAST_EARLY_MONTH))
     counted = lines.withColumn("early_lines", F.get("early_up_to", last_earlier_month - 1))
     times = F.sign("early_lines") if once else F.col("early_lines")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.times import month_number
 from sitetally.operators.joins import Salt, stack
-from sitetally.plans.procurement import audit, labels, loads, mart, nightly, reports
+from sitetally.plans.procurement import allocation, audit, labels, loads, mart, nightly, reports, variance
 from sitetally.plans.procurement.loads import BUDGET, DELIVERIES, LOADS, ORDERS, Load
 from sitetally.runs import together
 from sitetally.sinks.folders import Folder
@@ -73,6 +73,17 @@ def order_fulfilment(spark: SparkSession, source: str) -> DataFrame:
     return mart.fulfilment(*_lines(spark, source, ORDERS, DELIVERIES))
 
 
+def delivery_allocation(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each order line was delivered early, on time or late, and what is still owed."""
+    return allocation.allocate_deliveries(*_lines(spark, source, ORDERS, DELIVERIES, names=("month_name",)))
+
+
+def procurement_variance_report(spark: SparkSession, source: str) -> DataFrame:
+    """Write why delivered and ordered cost differ for every item, and return the totals per year and label."""
+    target = _target_with(Sources(spark, source), ORDERS, DELIVERIES)
+    return read_report(variance.write_variance_report(target), "totals")
+
+
 def rule_coverage(spark: SparkSession, source: str) -> DataFrame:
     """How many lines each labelling rule matches and wins, to find dead and shadowed rules."""
     sources = Sources(spark, source)
@@ -189,13 +200,18 @@ def _loaded(spark: SparkSession, source: str, load: Load) -> DataFrame:
     return load.table.read(target)
 
 
-def _target_with_mart(sources: Sources) -> Folder:
+def _target_with(sources: Sources, *wanted: Load) -> Folder:
     target = scratch_folder(sources.spark)
 
     def store(load: Load) -> None:
         load.table.replace(target, loads.labelled_lines(sources, load))
 
-    together(sources.spark, *(partial(store, load) for load in LOADS))
+    together(sources.spark, *(partial(store, load) for load in wanted))
+    return target
+
+
+def _target_with_mart(sources: Sources) -> Folder:
+    target = _target_with(sources, *LOADS)
     mart.refresh_mart(target)
     return target
 

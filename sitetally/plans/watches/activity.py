@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import HOUR_S, midnight, parse_clock_seconds
-from sitetally.operators.joins import HotKeys, Salt, lookup
+from sitetally.operators.joins import Salt, lookup
 from sitetally.operators.ordering import number_rows
+from sitetally.operators.skew import HotKeys
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import by_month
 from sitetally.sinks.tables import Table, conform

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import parse_iso_date
-from sitetally.operators.joins import HotKeys, Salt, lookup, stack
+from sitetally.operators.joins import Salt, lookup, stack
 from sitetally.operators.sheets import Layout, number, read_sheet, text
+from sitetally.operators.skew import HotKeys
 from sitetally.runs import together
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.incremental import by_month

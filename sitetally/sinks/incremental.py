@@ -16,6 +16,9 @@ Change = Callable[[DataFrame], DataFrame]
 # The partition of rows without a time. It sorts after every date.
 UNDATED = "undated"
 
+# The column of `read_files` that names each row's file.
+FILE = "file"
+
 # A partition that lies in this many folders is worth compacting.
 _MANY_PIECES = 32
 
@@ -60,16 +63,37 @@ class IncrementalTable:
 
     A table of one row per key with no time axis has a `fold`, which reduces rows to one per key.
     Batches then append their own reduced rows, and readers and compaction fold them.
+
+    With `cluster_by`, a batch's rows are cut into files by ranges of those columns, and the table is
+    tracked file by file. Single files can then be read and rewritten; see `sinks.index`.
     """
 
     name: str
     schema: str
     partition: str = "'all'"
     fold: Change | None = None
+    cluster_by: tuple[str, ...] = ()
 
     def read(self, target: Folder, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all or only the given partitions; none before the first batch."""
-        return self._folded(self._load(target, self._manifest(target), partitions))
+        return self._folded(self._load(target, self.pieces(target, partitions)))
+
+    def read_files(self, target: Folder, files: Collection[str]) -> DataFrame:
+        """The rows in some `pieces` of a clustered table, each with its piece as FILE."""
+        if not files:
+            return no_rows(target.spark, f"{self.schema}, {FILE} string")
+        return self._load(target, files).withColumn(FILE, F.substring_index("_metadata.file_path", "/", -3))
+
+    def pieces(self, target: Folder, partitions: Collection[str] | None = None) -> list[str]:
+        """The current folders or, if the table is clustered, files: of all or only the given partitions."""
+        current = self._manifest(target)["folders"]
+        return [piece for piece in current if partitions is None or _partition_of(piece) in partitions]
+
+    def added_since(self, target: Folder, version: int) -> tuple[list[str], int]:
+        """The current pieces that an earlier `version` lacked, and the current version. Before the first lies -1."""
+        now = self._manifest(target)
+        known = Versions(target / self.name).read(version)["folders"] if version >= 0 else []
+        return sorted(set(now["folders"]).difference(known)), now["version"]
 
     def partitions(self, target: Folder) -> list[str]:
         return sorted(set(map(_partition_of, self._manifest(target)["folders"])))
@@ -89,11 +113,11 @@ class IncrementalTable:
     def has_applied(self, target: Folder, batch: Batch) -> bool:
         return batch.is_among(self.applied_batches(target))
 
-    def fragmented(self, target: Folder) -> set[str]:
-        """The partitions due for compaction: in many pieces and, unless folding shrinks them, no longer written to."""
+    def fragmented(self, target: Folder, *, even_busy: bool = False) -> set[str]:
+        """The partitions due for compaction: in many pieces and, unless that shrinks them, no longer written to."""
         manifest = self._manifest(target)
-        pieces = Counter(map(_partition_of, manifest["folders"]))
-        busy = () if self.fold else manifest["written"]
+        pieces = Counter(map(_partition_of, set(map(_folder_of, manifest["folders"]))))
+        busy = () if self.fold or even_busy else manifest["written"]
         return {partition for partition, count in pieces.items() if count >= _MANY_PIECES and partition not in busy}
 
     def append(self, target: Folder, rows: DataFrame, batch: Batch) -> None:
@@ -110,40 +134,53 @@ class IncrementalTable:
         touched = self.partitions_of(rows) if self.partitions(target) else []
         self.rewrite(target, touched, lambda stored: combine(stored.union(rows)), batch)
 
-    def rewrite(self, target: Folder, partitions: Collection[str], change: Change, batch: Batch | None = None) -> None:
-        """Take the rows of `partitions` out of the table and put `change` of them in."""
+    def rewrite(self, target: Folder, parts: Collection[str], change: Change, batch: Batch | None = None) -> None:
+        """Take out the rows of `parts`, which are partitions or single `pieces`, and put `change` of them in."""
         before = self._manifest(target)
         if batch and batch.is_among(before["batches"]):
             return
-        data = new_data_name()
-        folder = target / self.name / data
-        rows = conform(change(self._load(target, before, partitions)), self.schema)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(folder.path)
-
-        added = [f"{data}/{child}" for child in folder.names() if child.startswith("part=")]
+        taken = {piece for piece in before["folders"] if piece in parts or _partition_of(piece) in parts}
+        added = self._write(target, conform(change(self._load(target, taken)), self.schema))
         after = {
             "schema": self.schema,
-            "folders": [piece for piece in before["folders"] if _partition_of(piece) not in partitions] + added,
-            "written": [_partition_of(piece) for piece in added],
+            "folders": [piece for piece in before["folders"] if piece not in taken] + added,
+            "written": sorted(set(map(_partition_of, added))),
             "batches": before["batches"] | ({batch.feed: batch.number} if batch else {}),
         }
         Versions(target / self.name).publish(after, before)
 
+    def _write(self, target: Folder, rows: DataFrame) -> list[str]:
+        data = new_data_name()
+        folder, placed = target / self.name / data, rows.withColumn("part", F.expr(self.partition))
+        if self.cluster_by:
+            order = ["part", *self.cluster_by]
+            placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        else:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", "part")
+        placed.write.partitionBy("part").parquet(folder.path)
+        written = [child for child in folder.names() if child.startswith("part=")]
+        if self.cluster_by:
+            written = [f"{part}/{name}" for part in written for name in (folder / part).names() if name[0] not in "._"]
+        return [f"{data}/{piece}" for piece in written]
+
     def _folded(self, rows: DataFrame) -> DataFrame:
         return conform(self.fold(rows), self.schema) if self.fold else rows
 
     def _manifest(self, target: Folder) -> dict:
         return Versions(target / self.name).latest() or {"version": -1, "folders": [], "written": [], "batches": {}}
 
-    def _load(self, target: Folder, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
-        pieces = [piece for piece in manifest["folders"] if partitions is None or _partition_of(piece) in partitions]
+    def _load(self, target: Folder, pieces: Collection[str]) -> DataFrame:
         if not pieces:
             return no_rows(target.spark, self.schema)
-        return target.spark.read.schema(self.schema).parquet(*((target / self.name / piece).path for piece in pieces))
+        paths = [(target / self.name / piece).path for piece in sorted(pieces)]
+        return target.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _folder_of(piece: str) -> str:
+    """A piece is the folder 'data-ID/part=PARTITION' or a file in it."""
+    return "/".join(piece.split("/")[:2])
 
 
 def _partition_of(piece: str) -> str:
-    """The partition that a folder 'data-ID/part=PARTITION' is a piece of."""
-    return piece.partition("/part=")[2]
+    return _folder_of(piece).partition("/part=")[2]

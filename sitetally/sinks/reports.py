@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.versions import Versions, new_data_name
 
-_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def publish_report(
@@ -56,7 +56,7 @@ def _lines(rows: DataFrame, name: str, order: Sequence[str], split_by: str | Non
         "reader",
         F.lit(name).alias("dataset"),
         F.monotonically_increasing_id().alias("position"),
-        F.to_json(F.struct(*columns), _JSON).alias("line"),
+        F.to_json(F.struct(*columns), JSON_OPTIONS).alias("line"),
     )
 
 

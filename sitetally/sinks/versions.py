@@ -24,7 +24,7 @@ class Versions:
 
     def latest(self) -> dict | None:
         count = self._count()
-        return self._read(count - 1) if count else None
+        return self.read(count - 1) if count else None
 
     def publish(self, content: dict, previous: dict | None) -> None:
         """Make `content` the successor of `previous`; fails if another writer was faster."""
@@ -33,10 +33,10 @@ class Versions:
 
     def superseded(self) -> list[str]:
         """The paths that only earlier versions use. A write that is still under way is never among them."""
-        used = [set(self._read(number)["folders"]) for number in range(self._count())]
+        used = [set(self.read(number)["folders"]) for number in range(self._count())]
         return [(self._folder / name).path for name in sorted(set().union(*used).difference(*used[-1:]))]
 
-    def _read(self, number: int) -> dict:
+    def read(self, number: int) -> dict:
         return json.loads(self._log.read_text(_file_name(number)))
 
     def _count(self) -> int:

@@ -1,10 +1,12 @@
 """Pairing entries with exits as they arrive, and repairing the pairs that a late event falls into.
 
 Every pair is filed under the week in which it was *closed*: that of its exit or, for a lone entry,
-of the next entry. Entries that are still open have a partition of their own. A new event cannot
-change a pair that was closed before it happened. So a micro-batch takes apart only the pairs of its
-own names from each one's earliest new event on, pairs their events again together with its own, and
-rewrites only the weeks that lose a row by this.
+of the next entry. Entries that are still open have a partition of their own.
+
+An event only ever pairs with its neighbour. So new events cannot change a pair that was closed
+before the earliest of them, nor one closed after the *horizon*, the first closing time after the
+latest. A micro-batch asks an index for the files with that stretch of each of its names, pairs the
+stretch again together with its own events, and rewrites only the files that lose a row by this.
 """
 
 from pyspark.sql import DataFrame
@@ -14,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sitetally.functions.numbers import sums
 from sitetally.operators.joins import Salt, lookup, stack, summary
 from sitetally.operators.pairing import pair_events
-from sitetally.plans.gates.extract import Gates, Scope, passes, placed_holders
+from sitetally.operators.skew import HotKeys
+from sitetally.plans.gates.extract import Gates, Scope, busy_badges, passes, placed_holders
 from sitetally.plans.gates.presence import GATES, by_name
 from sitetally.sinks.folders import Folder
-from sitetally.sinks.incremental import Batch, IncrementalTable, by_week
+from sitetally.sinks.incremental import FILE, Batch, IncrementalTable, by_week
+from sitetally.sinks.index import FileIndex
 from sitetally.sinks.scratch import materialize
 from sitetally.sources.raw import Sources
 from sitetally.streaming.feed import Pace, start_feed
@@ -27,7 +31,9 @@ PAIRS = IncrementalTable(
     "first_event_id bigint, exit_event_id bigint, full_name string, entry_time timestamp_ntz, "
     "exit_time timestamp_ntz, closed_at timestamp_ntz",
     by_week("closed_at"),
+    cluster_by=("full_name", "closed_at"),
 )
+BY_NAME = FileIndex(PAIRS, "full_name", "closed_at")
 
 
 def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace(), gates: Gates = GATES) -> StreamingQuery:
@@ -35,32 +41,47 @@ def start(sources: Sources, target: Folder, scope: Scope, pace: Pace = Pace(), g
     names = materialize(placed_holders(sources, scope).select("person_id", "full_name"))
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        add_passes(by_name(passes(events, sources, scope, gates), names), target, batch)
+        add_passes(by_name(passes(events, sources, scope, gates), names, busy_badges(events, scope)), target, batch)
 
     return start_feed(sources.stream("gate_events", pace.files_per_batch), target, PAIRS.name, apply, pace)
 
 
 def add_passes(named_passes: DataFrame, target: Folder, batch: Batch) -> None:
     """Bring PAIRS up to date with more passes, which may be late or already known."""
+    if PAIRS.has_applied(target, batch):
+        return
     new = materialize(named_passes.select("full_name", "event_id", "moment", "is_entry"))
-    if not (weeks := PAIRS.partitions_of(new.selectExpr("moment AS closed_at"))):
+    if new.isEmpty():
         return
-    if not (later := [partition for partition in PAIRS.partitions(target) if partition >= weeks[0]]):
+    if not PAIRS.pieces(target):
         PAIRS.append(target, pair_events(new, "full_name"), batch)
         return
 
-    since = summary(new.groupBy("full_name").agg(F.min("moment").alias("since")))
-    of_names = lookup(PAIRS.read(target, later), since, "full_name", "inner", salt=Salt("first_event_id"))
-    reopened = materialize(of_names.where("closed_at IS NULL OR closed_at >= since").drop("since"))
-    repaired = pair_events(_events_of(reopened).unionByName(new), "full_name")
-    signed = stack(repaired.withColumn("change", F.lit(1)), reopened.withColumn("change", F.lit(-1)))
-    changes = materialize(signed.groupBy(*reopened.columns).agg(*sums("change")).where("change != 0"))
-    gone, added = changes.where("change < 0"), changes.where("change > 0").drop("change")
+    spans = materialize(new.groupBy("full_name").agg(F.min("moment").alias("since"), F.max("moment").alias("until")))
+    changes = materialize(_changes(PAIRS.read_files(target, BY_NAME.files_around(target, spans)), new, spans))
+    gone, added = changes.where("change < 0"), changes.where("change > 0")
 
     def mend(stored: DataFrame) -> DataFrame:
         return stack(lookup(stored, gone.select("first_event_id"), "first_event_id", "left_anti"), added)
 
-    PAIRS.rewrite(target, PAIRS.fragmented(target).union(PAIRS.partitions_of(gone)), mend, batch)
+    losing = [file for (file,) in gone.select(FILE).distinct().collect()]
+    PAIRS.rewrite(target, PAIRS.fragmented(target).union(losing), mend, batch)
+
+
+def _changes(nearby: DataFrame, new: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored pairs that the `new` events undo, with a `change` of -1, and those that they make, with 1."""
+    salt = Salt("first_event_id", HotKeys(stack(nearby, new), ["full_name"]))
+    ahead = lookup(nearby, spans, "full_name", "inner", salt=salt).where("closed_at IS NULL OR closed_at >= since")
+    ahead = materialize(ahead)
+    closed_later = ahead.where("closed_at > until")
+    horizons = summary(closed_later.groupBy("full_name").agg(F.min("closed_at").alias("horizon")))
+    reopened = lookup(ahead, horizons, "full_name", salt=salt).where("horizon IS NULL OR closed_at <= horizon")
+
+    repaired = pair_events(_events_of(reopened).unionByName(new), "full_name")
+    # An entry that ends a stretch is not open: it is closed by the entry that begins the first pair left alone.
+    closed = lookup(repaired, horizons, "full_name", salt=salt).withColumn("closed_at", F.nvl("closed_at", "horizon"))
+    signed = stack(closed.withColumn("change", F.lit(1)), reopened.withColumn("change", F.lit(-1)))
+    return signed.groupBy(*repaired.columns).agg(*sums("change"), F.max(FILE).alias(FILE)).where("change != 0")
 
 
 def _events_of(pairs: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from sitetally.cli import main
 from sitetally.plans.fleet.stock import CURRENT_STOCK
 from sitetally.plans.gates.reports import PRESENCE_TEXT_EXPORT, SHIFT_TEXT_EXPORT
 from sitetally.plans.gates.shifts import MERGED_SHIFT_DAYS, SHIFT_DAYS
+from sitetally.plans.procurement.allocation import ALLOCATION
 from sitetally.plans.refresh.loads import LOADS
 from sitetally.statements import statement
 from sitetally.streaming.roll import ROLL
-from tests.support import rows_of, run_sql
+from tests.support import assert_same, rows_of, run_sql
 
 
 @pytest.fixture
@@ -26,10 +27,17 @@ def run(spark, data_dir, target, capsys):
     return command
 
 
-def test_procurement_commands(run):
+def test_procurement_commands(run, target, data_dir):
     assert "|mart " in run("procurement-nightly SOURCE TARGET --run-id first")
     assert "reconciled" in run("procurement-audit SOURCE TARGET")
     assert "reports/procurement_audiences/2025" in run("procurement-weekly SOURCE TARGET --year 2025")
+    assert "|price_effect" in run("procurement-variance TARGET")
+    run("allocate-deliveries TARGET")
+    assert_same(ALLOCATION.read(target), run_sql(statement("delivery_allocation"), data_dir / "sf0.001"))
+
+
+def test_link_audit_command(run):
+    assert "|gate_events " in run("audit-links SOURCE TARGET")
 
 
 def test_fleet_commands(run, target):

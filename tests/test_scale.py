@@ -12,6 +12,7 @@ from sitetally.operators import hierarchy, pairing
 from sitetally.operators.joins import lookup
 from sitetally.operators.ordering import in_slices
 from sitetally.operators.sheets import read_sheet
+from sitetally.operators.skew import HotKeys
 from sitetally.plans.fleet.layouts import TELEMATICS
 from sitetally.plans.gates import extract
 from sitetally.plans.gates.extract import Scope, passes
@@ -129,6 +130,21 @@ def test_passes_are_paired_without_any_text_and_in_two_shuffles(sources, plan, m
     assert "name_id" in shuffled and not re.search("full_name|path|position_name", shuffled)
 
 
+@pytest.mark.parametrize("name", ["entry_exit_pairs", "gate_event_extract"])
+def test_the_log_is_searched_for_hot_badges_once_and_below_all_joins(spark, sources, plan, monkeypatch, name):
+    searched, ways = {}, HotKeys.ways
+
+    def watched(hot, keys):
+        searched[hot] = plan(hot._rows)
+        return ways(hot, keys)
+
+    monkeypatch.setattr(HotKeys, "ways", watched)
+    with settings(spark, NO_BROADCAST):
+        QUERIES[name](spark, sources.path)
+    (search,) = [text for text in searched.values() if "gate_events" in text]
+    assert not re.search("Join|Exchange", search)
+
+
 def test_each_manual_sheet_is_built_once(spark, sources, plan):
     assert "sheet_cells" not in plan(QUERIES["watch_attendance_by_org"](spark, sources.path))
 

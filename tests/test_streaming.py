@@ -1,5 +1,6 @@
 import random
-from datetime import datetime
+from collections import defaultdict
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
 from pathlib import Path
@@ -8,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sitetally.operators.pairing import pair_events
 from sitetally.plans.gates.extract import Scope
-from sitetally.sinks.incremental import Batch
+from sitetally.sinks import incremental
+from sitetally.sinks.incremental import Batch, IncrementalTable
 from sitetally.sinks.versions import Versions
 from sitetally.sources.raw import Sources
 from sitetally.sources.schemas import SCHEMAS
@@ -17,7 +20,7 @@ from sitetally.statements import statement
 from sitetally.streaming import gate_log, headcount, pairs, roll, telematics, watches
 from sitetally.streaming.feed import Pace
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same, frame, rows_of, run_sql
+from tests.support import NO_BROADCAST, arrow_table, assert_same, frame, rows_of, run_sql, settings
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 YEAR = Scope.of_year(2025)
@@ -125,6 +128,42 @@ def test_one_very_late_pass_rewrites_only_the_week_of_the_pair_that_it_changes(s
     assert january == [(0, 99), (1, 1), (12, 13)] and pairs.PAIRS.read(target).count() == 13
 
 
+def test_a_late_pass_reads_only_the_files_around_it_that_hold_its_name(spark, target, monkeypatch):
+    days = {"Ann": [6, 7, 100, 200], "Bo": range(0, 300, 7), "Cy": [7, 8, 9]}
+    start = datetime(2025, 1, 1)
+    for number, (name, own) in enumerate(days.items()):
+        moments = [start + timedelta(day, hours=hour) for day in own for hour in (8, 17)]
+        stays = [(name, 1000 * number + place, at, at.hour == 8) for place, at in enumerate(moments, 2)]
+        pairs.add_passes(frame(spark, stays, PASSES), target, Batch("test", number))
+    pairs.BY_NAME.catch_up(target)
+    holders = rows_of(pairs.PAIRS.read_files(target, pairs.PAIRS.pieces(target)), "file", "full_name")
+    opened, load = defaultdict(set), IncrementalTable._load
+
+    def watched(table, target, pieces):
+        opened[table.name].update(pieces)
+        return load(table, target, pieces)
+
+    monkeypatch.setattr(IncrementalTable, "_load", watched)
+    pairs.add_passes(frame(spark, [("Ann", 1, datetime(2025, 1, 8, 12), False)], PASSES), target, Batch("test", 3))
+    (file,) = opened["live_pairs"]
+    assert {name for held_in, name in holders if held_in == file} == {"Ann"} and len(dict(holders)) > 40
+    assert len({piece.split("/")[1] for piece in opened["live_pairs_index"]}) == 1
+    assert set(dict(holders)).difference(pairs.PAIRS.pieces(target)) == {file}
+
+
+@pytest.mark.parametrize("overrides", [{}, NO_BROADCAST])
+def test_pairs_that_are_repaired_stretch_by_stretch_equal_those_made_at_once(spark, target, monkeypatch, overrides):
+    """Each name's passes come in five batches in random order, some twice, with many ties in time."""
+    monkeypatch.setattr(incremental, "_MANY_PIECES", 2)
+    draw, moments = random.Random(3), [datetime(2025, 3, 1) + timedelta(days=2 * step) for step in range(12)]
+    events = [(f"name {number % 150}", number, draw.choice(moments), draw.random() < 0.55) for number in range(1200)]
+    arrivals = draw.sample(events + events[::5], 1440)
+    with settings(spark, overrides):
+        for number in range(5):
+            pairs.add_passes(frame(spark, arrivals[number::5], PASSES), target, Batch("test", number))
+    assert rows_of(pairs.PAIRS.read(target)) == rows_of(pair_events(frame(spark, events, PASSES), "full_name"))
+
+
 def test_a_small_batch_adds_to_the_roll_without_rewriting_it(spark, tmp_path, target):
     source, tables = tmp_path / "source", awkward_tables(seed=1)
     files = []

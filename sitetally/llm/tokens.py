@@ -27,14 +27,14 @@ class Encoder:
     """A tokenizer that is read where the job starts and can be sent to the executors.
 
     With `wordwise`, a worker tokenises each word once and remembers it in one of `slots` places,
-    which is many times faster. The ids are the same provided that the tokenizer drops white space,
-    ignores case and parts letters from punctuation; one that visibly does not is refused.
+    which is many times faster. The ids are the same provided that the tokenizer drops white space
+    and parts letters from punctuation; one that visibly does not is refused.
     """
 
     def __init__(self, path: str | Path, *, wordwise: bool = False, slots: int = 1 << 22) -> None:
         self._definition, self._wordwise, self._slots = Path(path).read_text(encoding="utf-8"), wordwise, slots
         if wordwise and not np.array_equal(self.encode(pa.array([_PROBE]))[0], self._ids(_PROBE)):
-            raise ValueError(f"{path} heeds white space or case, so it cannot be applied word by word")
+            raise ValueError(f"{path} heeds white space, so it cannot be applied word by word")
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_memory")}
@@ -47,8 +47,6 @@ class Encoder:
             return ids, bounds_of(counts)
 
         starts, lengths = locate_words(data, np.append(bounds, _marks_after_letters(data)), WHITE_SPACE)
-        data = data.copy()
-        data[starts] = np.frombuffer(data[starts].tobytes().lower(), np.uint8)
         hashes = hash_spans(data, starts, lengths)
         entries = self._memory.recall(hashes)
         unknown = np.flatnonzero(entries["hash"] != hashes)

@@ -63,6 +63,13 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(both, texts):
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("text", ["W\u030a", "H\u0331", "J\u030c", "T\u0308", "Y\u030a"])
+def test_a_capital_with_a_mark_that_only_its_small_letter_combines_with(both, text):
+    encoder, plain = both
+    text = f"{text.lower()} {text}"
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_applied_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         Encoder(tokenizer_file("byte_bpe_50k.json"), wordwise=True)

@@ -15,18 +15,14 @@ from pyspark.sql.types import StructType
 from sitetally.llm.arrays import portions
 from sitetally.llm.words import WORD_PATTERN
 from sitetally.operators.joins import lookup
-from sitetally.operators.sizes import input_bytes, shuffle_width
+from sitetally.operators.sizes import shuffle_width
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.scratch import materialize
 
 # The two columns by which findings are joined back to documents; see `row_key`.
 KEY = ["key", "tag"]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES, _MOST_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
-
-# Where small results are gathered, a file is written for so much input. It must replace several to be worth it.
-_INPUT_BYTES_PER_FILE, _LEAST_FILES_REPLACED = 4 << 20, 4
+_MOST_SHARED_BYTES = 512 << 20
 
 # Rows may be megabytes wide, so row groups are small and their size is checked from the first row on.
 _PARQUET = {
@@ -38,48 +34,17 @@ _PARQUET = {
 }
 
 
-def store(rows: DataFrame, folder: Folder | None = None, *, keep_order: bool = False) -> DataFrame:
-    """Write `rows` to shared scratch space and continue from the copy, which outlives any executor.
-
-    The shuffle files that led to the rows are freed at once instead of at some later garbage
-    collection, so a job of many steps needs local disk for its largest step only. Unless
-    `keep_order` is set, a small result may be dealt to fewer files than it has partitions.
-    """
-    spark = rows.sparkSession
-    limit_batches(spark)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        return materialize(rows if keep_order else _without_tiny_files(rows), folder, _PARQUET)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
-
-def _without_tiny_files(rows: DataFrame) -> DataFrame:
-    """Gather a small result in sessions where Spark does not merge small partitions itself.
-
-    Creating and committing a file costs many times more than a task that only shuffles a few rows.
-    The rows are dealt without a key, after the joins and aggregates have run at their full width.
-    """
-    settings = rows.sparkSession._jconf
-    if settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled():
-        return rows
-    files = max(1, math.ceil(input_bytes(rows) / _INPUT_BYTES_PER_FILE))
-    return rows.repartition(files) if files * _LEAST_FILES_REPLACED <= shuffle_width(rows) else rows
-
-
-def limit_batches(spark: SparkSession) -> None:
-    """Lower the session's size of Arrow batches, which are held several times over and outside the JVM's heap.
-
-    The setting stays, because it must still hold when a lazy result is computed.
-    """
-    if not 0 < spark._jconf.arrowMaxBytesPerBatch() <= _MOST_BATCH_BYTES:
-        spark.conf.set(_BATCH_BYTES, _MOST_BATCH_BYTES)
+def store(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Write `rows` to shared scratch space and continue from the copy, which outlives any executor."""
+    return materialize(rows, folder, _PARQUET)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with its classes, which plain pickling would only name."""
-    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+    pickled = _Pickled(cloudpickle.dumps(value))
+    if len(pickled) > _MOST_SHARED_BYTES:
+        raise ValueError(f"a {type(value).__name__} of {len(pickled)} bytes is too large to broadcast")
+    return spark.sparkContext.broadcast(pickled)
 
 
 class _Pickled(bytes):
@@ -97,6 +62,11 @@ def wrapped(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def without_text(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """`wrapped`, but the struct lacks the text, so that the rows are narrow enough to store and shuffle."""
+    return wrapped(docs, *columns).withColumn("row", F.col("row").dropFields("text"))
+
+
 def unwrapped(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns that `wrapped` put aside, then the `results`, which replace any of the same name."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
@@ -107,7 +77,6 @@ def measure_texts(
     measure: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]], schema: str, portion_bytes: int = 1 << 20
 ) -> Column:
     """A struct of what `measure` says about the column `text`, which it gets in portions of whole texts."""
-    limit_batches(SparkSession.active())
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def measure_batch(texts: pa.Array) -> pa.Array:

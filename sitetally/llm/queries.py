@@ -1,6 +1,7 @@
 """Each corpus operator applied to a whole folder of tables, with its result in checkable form.
 
-The folder holds `documents.parquet` and, for the two classifiers, `labels.parquet`.
+The folder holds `documents.parquet`, `labels.parquet` and `pages.parquet`. These are jobs rather than
+operators: reading a table gives their session the settings of `sitetally.llm.session`.
 """
 
 import os
@@ -9,6 +10,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally.llm.extraction import extract_text
+from sitetally.llm.filter_audit import FAILURES, apply_filters, audit_orders
 from sitetally.llm.frames import store, word_count
 from sitetally.llm.jaccard import jaccard_groups
 from sitetally.llm.kneser_ney import train_trigrams
@@ -18,6 +21,7 @@ from sitetally.llm.packing import pack_pieces
 from sitetally.llm.perplexity import judge_perplexity, perplexities
 from sitetally.llm.quality import COUNTS, judge_quality
 from sitetally.llm.repeats import remove_repeats
+from sitetally.llm.session import prepare
 from sitetally.llm.sharding import hilbert_shards
 from sitetally.llm.tokens import Encoder
 from sitetally.llm.toxicity import score_toxicity, train_toxicity
@@ -27,6 +31,7 @@ from sitetally.operators.ordering import number_rows
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
+    "pages": "page_id long, url string, html string",
 }
 
 END_ID = 1
@@ -107,8 +112,22 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page as plain text, a line per block."""
+    return extract_text(read_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per source, what five filters remove in each of their 120 orders, and how much of it was good or toxic."""
+    judged = apply_filters(read_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
+    marks = F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic")
+    labelled = lookup(judged, read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(*marks), "doc_id")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_orders(labelled, dict(zip("ABCDE", map(F.col, FAILURES))), F.coalesce("source", F.lit("")), losses)
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{sf_dir}/{name}.parquet")
+    return prepare(spark).read.schema(SCHEMAS[name]).parquet(f"{sf_dir}/{name}.parquet")
 
 
 def is_held_out() -> Column:

@@ -2,36 +2,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitetally.llm import frames
-from sitetally.llm.frames import store
+from sitetally.llm.frames import share, store
+from sitetally.llm.quality import judge_quality
+from tests.llm.corpus import documents
 from tests.support import rows_of, settings
 
-WIDTH = 16
 
+@pytest.mark.parametrize("merging", ["true", "false"])
+def test_a_result_is_stored_as_it_was_computed_whatever_the_session_merges(spark, merging):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merging}):
+        spread = spark.range(1000).repartition(16, "id").withColumn("partition", F.spark_partition_id())
+        stored = store(spread)
+    assert len(stored.inputFiles()) == 16 and rows_of(stored) == rows_of(spread)
 
-@pytest.fixture
-def spread(spark):
-    """Numbers with the partition that a keyed shuffle gave them, in a session that merges no partitions."""
-    unmerged = {"spark.sql.shuffle.partitions": str(WIDTH), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, unmerged):
-        yield spark.range(1000).repartition("id").withColumn("partition", F.spark_partition_id())
 
+def test_an_empty_result_keeps_its_columns(spark):
+    stored = store(spark.range(9).where("id < 0"))
+    assert stored.dtypes == [("id", "bigint")] and stored.isEmpty()
 
-def test_a_small_result_is_computed_at_full_width_and_stored_in_one_file(spread):
-    stored = store(spread)
-    assert len(stored.inputFiles()) == 1
-    assert rows_of(stored) == rows_of(spread)
-    assert len(set(rows_of(stored, "partition"))) == WIDTH
 
+def test_operators_leave_the_session_as_it_is(spark):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    store(judge_quality(documents(plain, [(1, "a few words")])))
+    assert plain.conf.getAll == before
 
-def test_a_result_whose_order_counts_keeps_its_partitions(spread):
-    assert len(store(spread, keep_order=True).inputFiles()) == WIDTH
 
-
-def test_a_large_result_is_not_shuffled_again(spread, monkeypatch):
-    monkeypatch.setattr(frames, "_INPUT_BYTES_PER_FILE", 1000)
-    assert len(store(spread).inputFiles()) == WIDTH
-
-
-def test_an_empty_result_keeps_its_columns(spread):
-    stored = store(spread.where("id < 0"))
-    assert stored.dtypes == spread.dtypes and stored.isEmpty()
+def test_an_oversized_broadcast_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_MOST_SHARED_BYTES", 1000)
+    assert share(spark, bytes(900)).value == bytes(900)
+    with pytest.raises(ValueError, match="too large"):
+        share(spark, bytes(1100))

@@ -15,6 +15,7 @@ from sitetally.llm.mixing import mix_sources
 from sitetally.llm.packing import assemble_sequences, pack_pieces
 from sitetally.llm.queries import END_ID, cycling_weights, read_table, substance, word_encoder
 from sitetally.llm.repeats import drop_repeated_passages
+from sitetally.llm.session import prepare
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 # Fifty words of prose take about 300 bytes, and hardly ever fewer than this.
@@ -27,26 +28,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts go. A row's own `lang` does not decide, so it may be null or wrong.
     """
+    prepare(spark)
     return keep_identified(docs, train_languages(docs))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of every group whose five-word shingles are 80% alike. A repeated row stays once."""
+    prepare(spark)
     return drop_near_copies(docs, shingle_words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice, and count `n_chars` anew. Documents that lose all their text go."""
+    prepare(spark)
     return drop_repeated_passages(docs, min_bytes=PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until the sources' words stand as 1 : 2 : 3 : 1 and so on. Wordless ones go."""
+    prepare(spark)
     return mix_sources(docs, cycling_weights(docs), word_count("text"), preference=substance)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of token ids, each with the records of where its documents begin and end. Every row is packed."""
+    prepare(spark)
     pieces = pack_pieces(docs, word_encoder(), end_id=END_ID, length=SEQUENCE_TOKENS)
     return assemble_sequences(pieces, pad_id=END_ID, length=SEQUENCE_TOKENS)
 
@@ -66,5 +72,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         result_in = scratch_folder(spark)
         with scratch_scope(spark):
-            docs = store(stage(spark, docs, sf_dir), result_in, keep_order=True)
+            docs = store(stage(spark, docs, sf_dir), result_in)
     return docs

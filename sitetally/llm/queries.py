@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitetally.llm.extraction import extract_text
 from sitetally.llm.filter_audit import FAILURES, apply_filters, audit_orders
-from sitetally.llm.frames import store, word_count
+from sitetally.llm.frames import KEY, row_key, store, word_count
 from sitetally.llm.jaccard import jaccard_groups
 from sitetally.llm.kneser_ney import train_trigrams
 from sitetally.llm.language import identify_languages, train_languages
@@ -20,7 +20,7 @@ from sitetally.llm.mixing import allot_copies
 from sitetally.llm.packing import pack_pieces
 from sitetally.llm.perplexity import judge_perplexity, perplexities
 from sitetally.llm.quality import COUNTS, judge_quality
-from sitetally.llm.repeats import remove_repeats
+from sitetally.llm.repeats import find_passages, remove_repeats
 from sitetally.llm.session import prepare
 from sitetally.llm.sharding import hilbert_shards
 from sitetally.llm.tokens import Encoder
@@ -68,15 +68,21 @@ def trigram_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses when all strings of 400 bytes that occur twice are removed."""
-    cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), min_bytes=400)
-    return cut.withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("long")).selectExpr(
-        "doc_id",
-        "n_bytes",
-        "n_bytes - length(kept) AS n_removed",
-        "bigint(size(spans)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
-    )
+    """What each document loses when all strings of 400 bytes that occur twice are removed.
+
+    Passages of over fifty words can be shorter than that, so the repeated ones are reported as well.
+    """
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", *row_key(), "text")
+    shared = find_passages(docs, min_words=51).where("size(passages) > 0").select(*KEY, "passages").dropDuplicates(KEY)
+    cut = remove_repeats(docs, min_bytes=400).withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("long"))
+    losses = "n_bytes - length(kept) AS n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    findings = {
+        "n_passages": F.expr("bigint(zeroifnull(array_size(passages)))"),
+        "n_passage_words": F.expr("zeroifnull(aggregate(passages, 0L, (words, run) -> words + run.end - run.start))"),
+        "has_repeated_passage": F.isnotnull("passages"),
+    }
+    both = lookup(cut.selectExpr(*KEY, "doc_id", "n_bytes", *losses), shared, KEY)
+    return both.withColumns(findings).drop(*KEY, "passages")
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ A byte is removed if it lies in a *window*, a string of `min_bytes`, that also s
 Prefix doubling (see `suffixes`) finds the repeats from anchor to anchor. That leaves their ends,
 which lie between anchors, and repeats barely longer than a window. There the suffix array names the
 few suffixes that can match, and their surroundings are compared byte by byte.
+
+The same array over words in place of bytes finds the passages that repeat for so many words.
 """
 
 import hashlib
@@ -28,7 +30,7 @@ from sitetally.llm.arrays import (
     scramble,
     whole_runs,
 )
-from sitetally.llm.frames import KEY, row_key, store, unwrapped, wrapped
+from sitetally.llm.frames import KEY, row_key, store, unwrapped, without_text, wrapped
 from sitetally.llm.suffixes import Block, Geometry, Pairs, double_prefixes, rank_pairs, read_blocks
 from sitetally.operators.joins import lookup
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
@@ -60,9 +62,19 @@ def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 400) -> DataFram
     return unwrapped(rows.withColumn("row", F.col("row").withField("text", text)), {})
 
 
+def find_passages(docs: DataFrame, *, min_words: int = 51) -> DataFrame:
+    """`docs` without `text`, and with `passages`: the maximal runs of words, as `start` and `end`, in repeated windows.
+
+    A window of `min_words` is repeated if the same words also start anywhere else, whatever white
+    space parts them and however few bytes they take. Odd rows fare as in `remove_repeats`.
+    """
+    rows = _with_spans(without_text(docs, *row_key()), repeated_spans(docs, Geometry(min_words, of_words=True)))
+    return unwrapped(rows, {"passages": F.col("spans")})
+
+
 def repeated_spans(docs: DataFrame, geometry: Geometry) -> DataFrame:
-    """The row key, `start` and `end` of every maximal run of bytes that repeated windows cover."""
-    texts = docs.where(F.octet_length("text") >= geometry.min_bytes).select(*row_key(), "text")
+    """The row key, `start` and `end` of every maximal run of symbols that repeated windows cover."""
+    texts = docs.where(F.octet_length("text") >= geometry.window).select(*row_key(), "text")
     kept_in = scratch_folder(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         inner, anchors = _read_suffix_array(texts, geometry)
@@ -87,13 +99,16 @@ def _cut(docs: DataFrame, min_bytes: int, whole_characters: bool) -> DataFrame:
     def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut_out(texts, spans, whole_characters)
 
-    runs = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    found = repeated_spans(docs, Geometry(min_bytes)).groupBy(*KEY).agg(runs)
-    rows = lookup(wrapped(docs, *row_key()), found, KEY).withColumn("spans", F.coalesce("spans", F.array()))
+    rows = _with_spans(wrapped(docs, *row_key()), repeated_spans(docs, Geometry(min_bytes)))
     # Unmarked, the function would be copied into a filter on its result and run twice, in two workers.
     return rows.withColumn("kept", F.arrow_udf(kept, "binary").asNondeterministic()("row.text", "spans"))
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    per_row = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return lookup(rows, per_row, KEY).withColumn("spans", F.coalesce("spans", F.array()))
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Overlapping and touching spans joined. A window partition holds the spans of one document."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
@@ -113,7 +128,7 @@ def _unsettled_cores(block: Block, geometry: Geometry) -> Pairs:
     """All cores by rank and stem. Wanted are those with a window that the doubling has not removed."""
     at = block.cores["at"].astype(np.int64)
     span = np.searchsorted(block.spans["start"], at - geometry.flank, side="right")
-    unsettled = np.append(0, block.spans["end"])[span] < at + geometry.min_bytes
+    unsettled = np.append(0, block.spans["end"])[span] < at + geometry.window
     return Pairs(block.cores["stem_sum"].astype(np.int64), block.cores["rank"].copy(), unsettled)
 
 
@@ -129,10 +144,10 @@ def _anchors_to_compare(block: Block, found: np.ndarray) -> pa.Table:
 
 
 def _surroundings(batches: Iterable[pa.RecordBatch], geometry: Geometry) -> Iterator[pa.RecordBatch]:
-    """Each anchor's stem between two flanks, of which `before` and `after` bytes belong to its text."""
-    width = geometry.flank + geometry.min_bytes
+    """Each anchor's stem between two flanks, of which `before` and `after` symbols belong to its text."""
+    width = geometry.flank + geometry.window
     for batch in batches:
-        data, bounds = flat_bytes(batch["text"])
+        data, bounds = geometry.symbols(batch["text"])
         around = sliding_window_view(np.pad(data, geometry.flank), width)
         anchors, by_doc = read_runs(batch["anchors"], _ANCHOR)
         owners = run_numbers(by_doc)
@@ -149,7 +164,8 @@ def _surroundings(batches: Iterable[pa.RecordBatch], geometry: Geometry) -> Iter
 
 def _matching_windows(surroundings: DataFrame, geometry: Geometry) -> DataFrame:
     """The spans of the windows that two of the surroundings have in common."""
-    group = F.xxhash64(F.substring("bytes", geometry.flank + 1, geometry.stem), "way")
+    width = geometry.symbol.itemsize
+    group = F.xxhash64(F.substring("bytes", geometry.flank * width + 1, geometry.stem * width), "way")
     grouped = surroundings.withColumn("group", group).repartition("group").sortWithinPartitions("group")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +180,8 @@ def _matching_windows(surroundings: DataFrame, geometry: Geometry) -> DataFrame:
 
 def _compare(batch: pa.RecordBatch, geometry: Geometry) -> Iterator[pa.RecordBatch]:
     """Two windows are equal if they agree leftwards and rightwards from their anchors, each for its share."""
-    flank, size = geometry.flank, geometry.min_bytes
-    around = flat_bytes(batch["bytes"])[0].reshape(len(batch), -1)
+    flank, size = geometry.flank, geometry.window
+    around = read_runs(batch["bytes"], geometry.symbol)[0].reshape(len(batch), -1)
     at, before, after = (batch[name].to_numpy() for name in ("at", "before", "after"))
     is_dealt = batch["way"].to_numpy() >= 0
     left_place, left_common = _sorted_places(around[:, flank - 1 :: -1])
@@ -197,7 +213,7 @@ def _compare(batch: pa.RecordBatch, geometry: Geometry) -> Iterator[pa.RecordBat
 def _sorted_places(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's place in sorted order, and for each place the length of the prefix shared with the one before."""
     strings = np.ascontiguousarray(strings)
-    order = np.argsort(strings.view(f"V{strings.shape[1]}").ravel())
+    order = np.argsort(strings.view(f"V{strings[0].nbytes}").ravel())
     ordered = strings[order]
     differs = ordered[1:] != ordered[:-1]
     common = np.where(differs.any(axis=1), differs.argmax(axis=1), strings.shape[1])

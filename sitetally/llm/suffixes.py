@@ -10,6 +10,9 @@ Each step pairs a suffix's rank with the rank found at its end, has Spark sort a
 them anew, which doubles the phrases compared. A suffix leaves when it is unique or past the
 threshold. Between steps the suffixes rest in *blocks* of whole documents, where pairing is a local
 lookup. A block sends each distinct pair once, so text that is everywhere makes no hot key.
+
+The *symbols* of a text are its bytes or, with a geometry `of_words`, the 32-bit hashes of its words.
+All positions and lengths count symbols.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -25,10 +28,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from sitetally.llm.arrays import (
+    bounds_of,
     eight_byte_windows,
     equal_runs,
     flat_bytes,
     in_portions,
+    portions,
     read_runs,
     run_numbers,
     run_sums,
@@ -36,15 +41,14 @@ from sitetally.llm.arrays import (
 )
 from sitetally.llm.cells import to_cells
 from sitetally.llm.frames import KEY, store, total
-from sitetally.llm.words import SPREAD, hash_spans
+from sitetally.llm.words import SPREAD, hash_spans, split_words
 
-_GRAM = 8
-_CHUNK_BYTES = 1 << 17
-_BLOCK_BYTES = 8 << 20
+_CHUNK_SYMBOLS = 1 << 17
+_BLOCK_BYTES, _SPLIT_BYTES = 8 << 20, 256 << 10
 _PLACE_MASK = (1 << 24) - 1
 _RANKED_AT_ONCE = 500_000
 
-# Positions count the bytes of all texts of a block.
+# Positions count the symbols of all texts of a block.
 _DOC = np.dtype([("key", "<i8"), ("tag", "<i4"), ("start", "<u4")])
 _SUFFIX = np.dtype([("at", "<u4"), ("length", "<u2"), ("core_level", "<i2"), ("stem_sum", "<u4"), ("rank", "<i8")])
 _SPAN = np.dtype([("start", "<i8"), ("end", "<i8")])
@@ -54,21 +58,26 @@ _BLOCK_SCHEMA = "block long, docs binary, shared binary, cores binary, spans bin
 
 @dataclass(frozen=True)
 class Geometry:
-    """How anchors lie in a window of `min_bytes`.
+    """How anchors lie in a `window` of so many symbols.
 
-    The anchor of a window's first stretch is at most `flank` bytes into it, and so has at least
-    `stem` bytes of the window ahead. Two equal windows have that anchor at the same place.
+    The anchor of a window's first stretch is at most `flank` symbols into it, and so has at least
+    `stem` symbols of the window ahead. Two equal windows have that anchor at the same place.
     """
 
-    min_bytes: int
+    window: int
+    of_words: bool = False
 
     def __post_init__(self) -> None:
-        if not 16 <= self.min_bytes <= 4096:
-            raise ValueError("min_bytes must be 16 to 4096")
+        if not (least := 6 if self.of_words else 16) <= self.window <= 4096:
+            raise ValueError(f"a window must be {least} to 4096 long")
+
+    @property
+    def symbol(self) -> np.dtype:
+        return np.dtype(np.uint32 if self.of_words else np.uint8)
 
     @property
     def spacing(self) -> int:
-        return self.min_bytes // 4
+        return self.window // (3 if self.of_words else 4)
 
     @property
     def flank(self) -> int:
@@ -76,7 +85,15 @@ class Geometry:
 
     @property
     def stem(self) -> int:
-        return self.min_bytes - self.flank
+        return self.window - self.flank
+
+    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all texts, and their bounds."""
+        if not self.of_words:
+            return flat_bytes(texts)
+        words = [split_words(*flat_bytes(texts[some])) for some in portions(texts, _SPLIT_BYTES)]
+        counts = np.concatenate([np.diff(some.bounds) for some in words])
+        return np.concatenate([some.hashes.astype(self.symbol) for some in words]), bounds_of(counts)
 
 
 class Block(NamedTuple):
@@ -165,7 +182,7 @@ def _partners(block: Block, geometry: Geometry) -> tuple[np.ndarray, np.ndarray]
     """The shared suffixes below the threshold that have a shared suffix at their end, and that one for each."""
     at, length = block.shared["at"].astype(np.int64), block.shared["length"]
     ahead = np.searchsorted(at, at + length).clip(max=len(at) - 1)
-    own = np.flatnonzero((at[ahead] == at + length) & (length < geometry.min_bytes))
+    own = np.flatnonzero((at[ahead] == at + length) & (length < geometry.window))
     return own, ahead[own]
 
 
@@ -181,7 +198,7 @@ def _doubled(block: Block, found: np.ndarray, geometry: Geometry, level: int) ->
     shared["length"] += block.shared["length"][ahead]
     shared["rank"] = found["rank"][still_shared]
 
-    past = shared[shared["length"] >= geometry.min_bytes]
+    past = shared[shared["length"] >= geometry.window]
     starts = np.sort(np.append(block.spans["start"], past["at"]))
     ends = np.sort(np.append(block.spans["end"], past["at"] + past["length"]))
     gaps = starts[1:] > ends[:-1]
@@ -214,20 +231,22 @@ def _rank_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_blocks(batches: Iterable[pa.RecordBatch], geometry: Geometry) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(in_portions(batches, _BLOCK_BYTES), TaskContext.get().partitionId() << 24):
-        data, bounds = flat_bytes(batch["text"])
+        data, bounds = geometry.symbols(batch["text"])
         docs = np.rec.fromarrays([*(batch[name].to_numpy() for name in KEY), bounds[:-1]], _DOC)
-        # In chunks of bytes, so that a very long text needs no more working memory than any other.
-        suffixes = np.concatenate([_phrases(data, bounds, at, geometry) for at in range(0, len(data), _CHUNK_BYTES)])
-        block = Block(number, docs, suffixes, suffixes[suffixes["core_level"] == 0], np.zeros(0, _SPAN))
-        yield from _as_row(block, geometry).to_batches()
+        # In chunks, so that a very long text needs no more working memory than any other.
+        if chunks := [_phrases(data, bounds, at, geometry) for at in range(0, len(data), _CHUNK_SYMBOLS)]:
+            suffixes = np.concatenate(chunks)
+            block = Block(number, docs, suffixes, suffixes[suffixes["core_level"] == 0], np.zeros(0, _SPAN))
+            yield from _as_row(block, geometry).to_batches()
 
 
 def _phrases(data: np.ndarray, bounds: np.ndarray, begin: int, geometry: Geometry) -> np.ndarray:
     """The suffixes at the anchors of the chunk at `begin`, each one phrase long."""
-    base, end = max(begin - geometry.flank, 0), min(begin + _CHUNK_BYTES, len(data))
-    sight, bounds = geometry.spacing + _GRAM, bounds - base
-    around = data[base : end + geometry.min_bytes + sight]
-    grams = eight_byte_windows(around, end - base + geometry.min_bytes + geometry.spacing) * SPREAD
+    base, end, width = max(begin - geometry.flank, 0), min(begin + _CHUNK_SYMBOLS, len(data)), data.itemsize
+    gram = 8 // width
+    sight, bounds = geometry.spacing + gram, bounds - base
+    around = data[base : end + geometry.window + sight].view(np.uint8)
+    grams = eight_byte_windows(around, (end - base + geometry.window + geometry.spacing) * width)[::width] * SPREAD
     choice = _choices(grams, geometry.spacing)
 
     last_chooser = equal_runs(choice)[1:] - 1
@@ -239,8 +258,8 @@ def _phrases(data: np.ndarray, bounds: np.ndarray, begin: int, geometry: Geometr
 
     lengths, gram_sums = choice[anchors + 1] - anchors, np.cumsum(grams >> 32)
     levels = np.where(anchors + geometry.stem <= text_ends, _core_levels(anchors, choice, geometry.stem - sight), -1)
-    stem_sums = gram_sums[anchors + geometry.stem - _GRAM] - gram_sums[anchors]
-    ranks = hash_spans(around, anchors, lengths)
+    stem_sums = gram_sums[anchors + geometry.stem - gram] - gram_sums[anchors]
+    ranks = hash_spans(around, anchors * width, lengths * width)
     return np.rec.fromarrays([base + anchors, lengths, levels, stem_sums, ranks], _SUFFIX)
 
 

@@ -6,9 +6,9 @@ import pytest
 
 from sitetally.llm import repeats, suffixes
 from sitetally.llm.frames import row_key
-from sitetally.llm.repeats import drop_repeated_passages, remove_repeats
+from sitetally.llm.repeats import drop_repeated_passages, find_passages, remove_repeats
 from sitetally.llm.suffixes import Geometry, double_prefixes, read_blocks
-from tests.llm.corpus import AT_SCALE, ODD_TEXTS, assert_keeps_columns, documents, prose
+from tests.llm.corpus import AT_SCALE, ODD_TEXTS, assert_keeps_columns, documents, prose, words_of
 from tests.support import rows_of, settings
 
 
@@ -27,6 +27,19 @@ def plain_removal(texts: list[str | None], size: int) -> list[tuple[tuple, bytes
     return results
 
 
+def plain_passages(texts: list[str | None], size: int) -> list[tuple]:
+    """The runs of words per text, from a count of every window of `size` words."""
+    windows = [list(zip(*(words[skipped:] for skipped in range(size)))) for words in map(words_of, texts)]
+    seen, results = Counter(window for own in windows for window in own), []
+    for own in windows:
+        covered = bytearray(len(own) + size)
+        for at, window in enumerate(own):
+            if seen[window] > 1:
+                covered[at : at + size] = b"\x01" * size
+        results.append(tuple(run.span() for run in re.finditer(b"\x01+", covered)))
+    return results
+
+
 def tangled_texts(size: int) -> list[str | None]:
     """Repeats just below, at and above `size`, at the ends of texts, overlapping, periodic and shared by many."""
     choose, pool, common = random.Random(size), prose("pool", 8 * size), prose("common", size // 3, "east")
@@ -51,7 +64,7 @@ def tangled_texts(size: int) -> list[str | None]:
 def test_removal_equals_a_count_of_every_window(spark, monkeypatch, size, group_rows):
     monkeypatch.setattr(repeats, "_GROUP_ROWS", group_rows)
     monkeypatch.setattr(suffixes, "_RANKED_AT_ONCE", 50)
-    monkeypatch.setattr(suffixes, "_CHUNK_BYTES", 3000)
+    monkeypatch.setattr(suffixes, "_CHUNK_SYMBOLS", 3000)
     unique = [prose(("unique", n), size) for n in range(4)]
     rows = [*enumerate(tangled_texts(size)), (-1, unique[0]), (-1, unique[0]), (-1, unique[1]), (None, unique[2])]
     with settings(spark, AT_SCALE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
@@ -62,6 +75,21 @@ def test_removal_equals_a_count_of_every_window(spark, monkeypatch, size, group_
     assert_keeps_columns(cut)
 
 
+@pytest.mark.parametrize(("size", "group_rows"), [(51, 8), (7, 20_000)])
+def test_passages_equal_a_count_of_every_window_of_words(spark, monkeypatch, size, group_rows):
+    """The tangled texts with a word for each character, parted by any white space."""
+    monkeypatch.setattr(repeats, "_GROUP_ROWS", group_rows)
+    monkeypatch.setattr(suffixes, "_CHUNK_SYMBOLS", 3000)
+    choose, gaps = random.Random(0), [" ", "\n", " \t"]
+    texts = [text and "".join(f"{ord(one)}{choose.choice(gaps)}" for one in text) for text in tangled_texts(size)]
+    twice, shortest = prose("repeated row", size), "i " * (size + 1)
+    rows = [*enumerate([*texts, *ODD_TEXTS, " " * 500, shortest]), (None, twice), (None, twice)]
+    found = find_passages(documents(spark, rows), min_words=size)
+    expected = zip((doc_id for doc_id, _ in rows), plain_passages([text for _, text in rows], size))
+    assert Counter((row.doc_id, tuple(map(tuple, row.passages))) for row in found.collect()) == Counter(expected)
+    assert_keeps_columns(found)
+
+
 def test_doubling_alone_finds_a_long_repeat_but_for_its_ends(spark):
     passage = prose("shared", 2000)
     texts = documents(spark, [(n, f"{n}{passage}{n}") for n in range(3)]).select(*row_key(), "text")
@@ -83,3 +111,4 @@ def test_texts_stay_valid_where_a_span_cuts_a_character(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
+    assert rows_of(find_passages(documents(spark, [(1, " " * 500)])), "passages") == [([],)]

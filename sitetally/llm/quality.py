@@ -2,12 +2,12 @@
 
 Repetition and templates compress too well; encoded data and noise hardly compress. A short text
 always compresses worse than a long one, so the band of acceptable ratios depends on the length.
-It depends on language and script too, so the bands are measured on the corpus itself.
+It depends on language and script too, so `measure_bands` finds the bands for another kind of corpus.
 Fixed chunks are judged as well, since half a page of junk hides in the ratio of the whole.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +29,25 @@ _COUNT_PORTION_BYTES = 256 << 10
 
 Bands = tuple[tuple[float, float, float], ...]
 
+# Length, lowest and highest ratio, as `measure_bands` finds them for the sample corpus of prose in Latin script.
+PROSE_BANDS: Bands = (
+    (1, 1.284, 10.0),
+    (16, 1.284, 1.688),
+    (32, 1.215, 1.372),
+    (64, 0.975, 1.301),
+    (96, 0.655, 1.208),
+    (128, 0.592, 1.102),
+    (256, 0.548, 0.840),
+    (512, 0.529, 0.733),
+    (1_024, 0.483, 0.606),
+    (1_536, 0.471, 0.559),
+    (2_048, 0.462, 0.536),
+    (4_096, 0.442, 0.491),
+    (8_192, 0.420, 0.476),
+    (16_384, 0.383, 0.482),
+    (65_536, 0.343, 0.472),
+)
+
 # Wide enough for any prose in Latin script. They guide the limits at lengths that a corpus has too few texts of.
 _WIDE_BANDS: Bands = (
     (1, 0.50, 10.0),
@@ -52,13 +71,13 @@ class QualityRules:
 
     `bands` gives, for texts and chunks of so many bytes, the lowest and highest acceptable ratio of
     compressed to plain size. Between two lengths the limits follow the logarithm of the length, and
-    beyond the ends they stay level. By default `measure_bands` sets them `spreads_below` and
+    beyond the ends they stay level. `measure_bands` sets them `spreads_below` and
     `spreads_above` the median of each length; the ratios of prose have the longer tail upwards.
     """
 
     least_words: int = 50
     most_repeated_percent: int = 50
-    bands: Bands | None = None
+    bands: Bands = PROSE_BANDS
     level: int = 3
     chunk_bytes: int = 1_024
     most_odd_chunk_share: float = 0.3
@@ -78,11 +97,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
       odd_chunks that applies, else null; `kept`: whether it is null.
 
     A value exactly on a limit passes. A null text is an empty one: all counts are 0, the ratio and
-    share are null, and it is too short. Repeated rows fare alike. Unless `rules` has bands, `docs`
-    is read once beforehand to measure them.
+    share are null, and it is too short. A verdict depends on the text and `rules` alone, so repeated
+    rows fare alike, in a table of any size. No rows give no rows.
     """
-    if rules.bands is None:
-        rules = replace(rules, bands=measure_bands(docs, rules))
     counts = measure_texts(_count, ", ".join(f"{name} long" for name in COUNTS), _COUNT_PORTION_BYTES)
     squeezed = measure_texts(lambda texts: _compress(texts, rules), "ratio double, side long, odd_share double")
     too_short, repeated = _base_faults(counts, rules)
@@ -105,8 +122,8 @@ def measure_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> Band
 
     Most of those texts must be prose. Languages that compress very differently, as in different scripts,
     should be measured and judged apart. Equal texts or chunks count once, for which a narrow row of each is
-    shuffled. At lengths to which too few texts contribute, the limits run parallel to wide fixed bands,
-    and a corpus that has too few at every length gets those.
+    shuffled. At lengths to which too few texts contribute, the limits run parallel to wide fixed bands.
+    A corpus that has too few at every length is refused.
     """
     schema = "hash long, size long, ratio double, new_text boolean"
     samples = docs.select("text").mapInArrow(lambda batches: _samples(batches, rules), schema).distinct()
@@ -116,7 +133,7 @@ def measure_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> Band
     histogram = steps.agg(*sums).toArrow().to_pandas()
     bins = [_describe(own) for _, own in histogram.groupby("bin") if own["texts"].sum() >= _LEAST_TEXTS]
     if not bins:
-        return _WIDE_BANDS
+        raise ValueError(f"bands are measured on at least {_LEAST_TEXTS} texts of about one length")
     sizes, medians, spreads = np.transpose(bins)
     medians, spreads = _evened(medians), _evened(spreads).clip(min=_LEAST_SPREAD)
     offsets = medians + np.outer([-rules.spreads_below, rules.spreads_above], spreads) - _limits(sizes, _WIDE_BANDS)

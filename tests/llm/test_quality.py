@@ -1,12 +1,14 @@
 import base64
+import math
 import random
 import string
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import zstandard
 
-from sitetally.llm.quality import COUNTS, QualityRules, judge_quality
+from sitetally.llm.quality import _WIDE_BANDS, COUNTS, PROSE_BANDS, QualityRules, judge_quality, measure_bands
 from tests.llm.corpus import ODD_TEXTS, assert_keeps_columns, documents, prose, words_of
 from tests.support import rows_of
 
@@ -21,6 +23,25 @@ def plain_counts(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(in_repeat)
 
 
+def plain_side(data: bytes) -> int:
+    """-1, 0 or 1 for a ratio below, within or above the default band of the length."""
+    ratio, (_, lowest, highest) = len(zstandard.compress(data, 3)) / len(data), PROSE_BANDS[-1]
+    for (shorter, *before), (longer, *after) in pairwise(PROSE_BANDS):
+        if shorter <= len(data) < longer:
+            way = math.log(len(data) / shorter, longer / shorter)
+            lowest, highest = (start + way * (end - start) for start, end in zip(before, after))
+    return (ratio > highest) - (ratio < lowest)
+
+
+def plain_reason(text: str | None) -> str | None:
+    (words, *_, repeated), data = plain_counts(text), (text or "").encode()
+    if words < 50 or 2 * repeated > words:
+        return "too_short" if words < 50 else "repeated_words"
+    chunks = [data[start : start + 1024] for start in range(0, len(data), 1024)]
+    is_odd = sum(len(chunk) for chunk in chunks if plain_side(chunk)) / len(data) > 0.3
+    return {-1: "repetitive", 1: "incompressible", 0: "odd_chunks" if is_odd else None}[plain_side(data)]
+
+
 def test_counts_equal_a_plain_implementation(spark):
     choose = random.Random(0)
     parts = ["a", "b", "A", "ж🦔", "#", "<|>", "\x00", " ", "longer than eight", *" " * 6, *"\n\n\n\r\t\x0b"]
@@ -47,7 +68,7 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         f"{prose(4, 900)} {template}": "odd_chunks",
         f"{noise} {template}": "odd_chunks",
     }
-    judged = judge_quality(documents(spark, enumerate(cases)))
+    judged = judge_quality(documents(spark, enumerate(cases)), QualityRules(bands=_WIDE_BANDS))
     for text, reason, kept, base_failed, ratio in rows_of(
         judged, "text", "reject_reason", "kept", "base_failed", "compression_ratio"
     ):
@@ -66,10 +87,16 @@ def test_measured_bands_reject_noise_and_keep_prose(spark, copies):
         for words in (400, 1500)
     }
     junk[prose("spoiled", 1000).replace(" ", "### ")] = "repetitive"
-    judged = judge_quality(documents(spark, enumerate([*clean, *junk])))
+    docs = documents(spark, enumerate([*clean, *junk]))
+    judged = judge_quality(docs, QualityRules(bands=measure_bands(docs)))
     assert dict(rows_of(judged.where("NOT kept"), "text", "reject_reason")) == junk
 
 
+def test_too_few_texts_give_no_bands(spark):
+    with pytest.raises(ValueError, match="at least 30 texts"):
+        measure_bands(documents(spark, [(n, prose(n, 100)) for n in range(9)]))
+
+
 def test_a_value_on_a_limit_passes_and_no_rows_give_none(spark):
     text = "a b c a b c d e f g h i"
     ratio = len(zstandard.compress(text.encode(), 3)) / len(text)

@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return rows with the columns they were given, extra ones included. No rows
-give no rows, and a text is always taken whole.
+give no rows, and a text is always taken whole. A stage may be run alone, so each prepares the session.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +33,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of every group whose five-word shingles are 80% alike. A repeated row stays once."""
+    """Keep the lowest id of every group whose five-word shingles are 80% alike.
+
+    Null and empty texts are like no other and stay. A repeated row stays once.
+    """
     prepare(spark)
     return drop_near_copies(docs, shingle_words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and count `n_chars` anew. Documents that lose all their text go."""
+    """Cut out every passage that occurs twice, and count `n_chars` anew.
+
+    Documents that lose all their text go. Null and empty texts lose nothing and stay.
+    """
     prepare(spark)
     return drop_repeated_passages(docs, min_bytes=PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -51,7 +57,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of token ids, each with the records of where its documents begin and end. Every row is packed."""
+    """Sequences of token ids, each with the records of where its documents begin and end.
+
+    Every row is packed, and a null or empty text as the end token alone.
+    """
     prepare(spark)
     pieces = pack_pieces(docs, word_encoder(), end_id=END_ID, length=SEQUENCE_TOKENS)
     return assemble_sequences(pieces, pad_id=END_ID, length=SEQUENCE_TOKENS)

@@ -2,6 +2,7 @@
 
 import math
 import pickle
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -39,6 +40,22 @@ def store(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return materialize(rows, folder, _PARQUET)
 
 
+def store_bucketed(rows: DataFrame, column: str, buckets: int, folder: Folder) -> DataFrame:
+    """Add `rows` to those in `folder` and return them all, laid out so that grouping by `column` shuffles none of them.
+
+    Only a table can tell Spark of such a layout. Its entry in the catalog is dropped at once, which leaves the files.
+    """
+    spark, name = rows.sparkSession, f"sitetally_{uuid.uuid4().hex}"
+    options = ", ".join(f"{key!r} {str(value)!r}" for key, value in (_PARQUET | {"path": folder.path}).items())
+    layout = f"USING parquet OPTIONS ({options}) CLUSTERED BY ({column}) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) {layout}")
+    try:
+        rows.write.insertInto(name)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size together with its classes, which plain pickling would only name."""
     pickled = _Pickled(cloudpickle.dumps(value))

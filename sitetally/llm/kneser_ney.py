@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import bounds_of, flat_bytes, in_portions, run_numbers, run_sums, scramble
 from sitetally.llm.cells import squeeze, unsqueeze
-from sitetally.llm.frames import most_frequent, part_count, share, store
+from sitetally.llm.frames import most_frequent, part_count, share, store, store_bucketed
 from sitetally.llm.word_triples import RARE, equal_columns, pack, packed_cells, read_cells, sort_order, unpack
 from sitetally.llm.words import split_words
 from sitetally.operators.joins import lookup
+from sitetally.sinks.folders import Folder
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 PORTION_BYTES = 4 << 20
@@ -40,7 +41,7 @@ SHARD_PARTS = ["keys", "values", "words", "figures"]
 
 # The ids that no word has: an empty place in a triple, and a text's start and end. The frequent words follow.
 _NONE, _EDGE, _FIRST_WORD = 0, 1, 2
-_SHARD_TOKENS = 1_000_000
+_SHARD_TOKENS, _MOST_BUCKETS = 1_000_000, 100_000
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _CELLS = "shard long, keys binary, values binary"
 # Per word: the bigrams that it ends; of those that it begins, the sum of the counts and how many have each count.
@@ -76,6 +77,7 @@ class TrigramModel:
     """`shards` has up to two rows for each `shard` below `shard_count`, with nulls in the other's SHARD_PARTS.
 
     One has its trigrams and contexts as `keys` and `values`, the other its rare `words` and their `figures`.
+    They lie as `lay_out` leaves them, so scoring never moves them.
     """
 
     lexicon: Lexicon
@@ -137,19 +139,29 @@ def train_trigrams(trusted: DataFrame, *, broadcast_words: int = 500_000) -> Tri
     if not 0 <= broadcast_words <= RARE - _FIRST_WORD:
         raise ValueError(f"broadcast_words must be 0 to {RARE - _FIRST_WORD}")
     spark = trusted.sparkSession
-    pairs_folder, words_folder = scratch_folder(spark), scratch_folder(spark)
+    kept_in = scratch_folder(spark)
     with scratch_scope(spark):
         frequent, n_words, shard_count, counted = _count_trigrams(trusted, broadcast_words)
         discounts = _discounts(counted.agg(*(F.sum(F.col("profile")[index]) for index in range(4))).first())
         entries = counted.mapInArrow(lambda batches: _weigh_contexts(batches, discounts, shard_count), _CELLS)
-        pairs = store(entries.groupBy("shard").applyInArrow(_seal_shard, _CELLS), pairs_folder)
+        pairs = lay_out(entries.groupBy("shard").applyInArrow(_seal_shard, _CELLS), shard_count, kept_in)
     with scratch_scope(spark):
         partial = pairs.select("keys").mapInArrow(_word_figures, ", ".join(f"{n} long" for n in ["word", *_FIGURES]))
         figures = store(partial.groupBy("word").sum(*_FIGURES).toDF("word", *_FIGURES))
         is_frequent = F.col("word").between(0, RARE - 1)
         lexicon = _lexicon(figures.where(is_frequent), frequent, _smoothing(figures, n_words))
-        words = store(_deal_words(figures.where(~is_frequent), pairs, shard_count), words_folder)
-    return TrigramModel(lexicon, pairs.unionByName(words, allowMissingColumns=True), shard_count)
+        shards = lay_out(_deal_words(figures.where(~is_frequent), pairs, shard_count), shard_count, kept_in)
+    return TrigramModel(lexicon, shards, shard_count)
+
+
+def lay_out(parts: DataFrame, shard_count: int, folder: Folder) -> DataFrame:
+    """Add rows with some of the SHARD_PARTS to the shards in `folder`, which are bucketed by their number."""
+    padded = (F.col(name) if name in parts.columns else F.lit(None).cast("binary").alias(name) for name in SHARD_PARTS)
+    return store_bucketed(parts.select("shard", *padded), "shard", bucket_count(shard_count), folder)
+
+
+def bucket_count(shard_count: int) -> int:
+    return min(shard_count, _MOST_BUCKETS)
 
 
 def visits_of(texts: pa.Array, frequent: pd.Index) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,6 @@ al. (2020), the limit is a quantile of each language's own perplexities.
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,19 +18,21 @@ from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import bounds_of, equal_runs, in_portions, portions, read_runs, run_numbers, run_sums
 from sitetally.llm.cells import stable_order, to_cells
-from sitetally.llm.frames import KEY, part_count, row_key, share, store, total, unwrapped, wrapped
+from sitetally.llm.frames import KEY, part_count, row_key, share, store, total, unwrapped, without_text, wrapped
 from sitetally.llm.kneser_ney import (
     PORTION_BYTES,
     SHARD_PARTS,
     Lexicon,
     Shard,
     TrigramModel,
+    bucket_count,
+    lay_out,
     predicts,
     shard_of,
     visits_of,
 )
 from sitetally.llm.word_triples import pack, unpack_all
-from sitetally.operators.joins import Salt, lookup
+from sitetally.operators.joins import Salt, lookup, stack
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 # A shard is copied to one more task, a *lane*, for every so many bytes of text that it has to score in a pass.
@@ -59,14 +60,14 @@ def perplexities(docs: DataFrame, model: TrigramModel, *, passes: int = 6) -> Da
     spark = docs.sparkSession
     lexicon, kept_in = share(spark, model.lexicon), scratch_folder(spark)
     with scratch_scope(spark):
-        rows = wrapped(docs, *row_key(), F.octet_length("text").alias("bytes"))
-        rows = store(rows.withColumn("row", F.col("row").dropFields("text")))
+        rows = store(without_text(docs, *row_key(), F.octet_length("text").alias("bytes")))
         pass_bytes = total(rows, "bytes") // passes
         lanes = max(1, math.ceil(pass_bytes / (model.shard_count * _LANE_BYTES)))
         homes = part_count(rows, pass_bytes, _HOME_BYTES)
         turn = F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(passes))
         parts = (docs.where(turn == number).select(*row_key(), "text") for number in range(passes))
-        scores = reduce(DataFrame.union, [store(_score(part, model, lexicon, lanes, homes)) for part in parts])
+        shards = _in_lanes(model, lanes)
+        scores = stack(*(store(_score(part, shards, lexicon, model.shard_count, lanes, homes)) for part in parts))
         return unwrapped(store(lookup(rows, scores, KEY), kept_in), {"perplexity": F.col("perplexity")})
 
 
@@ -91,18 +92,30 @@ def judge_perplexity(scored: DataFrame, *, quantile: float = 0.9) -> DataFrame:
     return unwrapped(rows, {"threshold": F.col("threshold"), "kept": kept})
 
 
-def _score(texts: DataFrame, model: TrigramModel, lexicon: Broadcast, lanes: int, homes: int) -> DataFrame:
-    """A merge join in which each lane's copy of its shard comes first and the positions stream past it."""
-    shard_count = model.shard_count
+def _in_lanes(model: TrigramModel, lanes: int) -> DataFrame:
+    """The shards laid out once for all passes. Those of each further lane are copies with the next higher numbers."""
+    if lanes == 1:
+        return model.shards
+    count = model.shard_count * lanes
+    copies = model.shards.withColumn("shard", F.expr(f"explode(sequence(shard, {count - 1}L, {model.shard_count}L))"))
+    return lay_out(copies, count, scratch_folder(copies.sparkSession))
+
+
+def _score(texts: DataFrame, shards: DataFrame, lexicon: Broadcast, count: int, lanes: int, homes: int) -> DataFrame:
+    """A merge join in which each shard is read where it lies, and its lane's positions stream past it."""
     positions = texts.mapInArrow(
-        lambda batches: _to_shards(batches, lexicon.value, shard_count), "shard long, runs binary, visits binary"
-    )
-    dealt = positions.withColumn("lane", F.spark_partition_id() % lanes)
-    copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    joined = dealt.unionByName(copies, allowMissingColumns=True).repartition("shard", "lane")
-    partial = joined.sortWithinPartitions("shard", F.isnotnull("runs")).mapInArrow(
-        lambda batches: _look_up(batches, lexicon.value, homes), "shard long, sums binary"
+        lambda batches: _to_shards(batches, lexicon.value, count), "shard long, runs binary, visits binary"
     )
+    in_lane, buckets = F.col("shard") + F.spark_partition_id() % lanes * count, bucket_count(count * lanes)
+    dealt = positions.withColumn("shard", in_lane).repartition(buckets, "shard")
+    # Both sides already lie as this asks, so Spark puts their partitions together without a shuffle.
+    joined = dealt.unionByName(shards, allowMissingColumns=True).repartition(buckets, "shard")
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _look_up(batches, lexicon.value, homes)
+
+    in_order = joined.sortWithinPartitions("shard", F.isnotnull("runs"))
+    partial = in_order.groupBy("shard").applyInArrow(look_up, "shard long, sums binary")
     return partial.groupBy("shard").applyInArrow(_add_up, "key long, tag int, perplexity double")
 
 
@@ -121,24 +134,22 @@ def _to_shards(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, shard_count:
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, homes: int) -> Iterator[pa.RecordBatch]:
-    number, parts, shard = None, {}, None
+    """The rows of one shard: first its parts, then the cells of positions."""
+    parts, shard = {}, None
     for batch in batches:
-        for start, end in pairwise(equal_runs(batch["shard"].to_numpy()).tolist()):
-            if batch["shard"][start] != number:
-                number, parts, shard = batch["shard"][start], {}, None
-            model_end = start + batch["runs"][start:end].null_count
-            for row in batch[start:model_end].select(SHARD_PARTS).to_pylist():
-                parts |= {name: part for name, part in row.items() if part}
-            if model_end == end:
-                continue
-            rows, shard = batch[model_end:end], shard or Shard(lexicon, **parts)
-            # Unpacked visits take about four times the room.
-            for some in portions(rows["visits"], PORTION_BYTES // 4):
-                runs, visits = read_runs(rows["runs"][some], _RUN)[0], unpack_all(rows["visits"][some], steps=False)
-                bounds = bounds_of(runs["positions"])
-                microbits = run_sums(shard.microbits(visits), bounds)
-                sums = [runs["key"], runs["tag"], run_sums(predicts(visits), bounds), microbits]
-                yield pa.record_batch(to_cells(runs["key"] % homes, sums=np.rec.fromarrays(sums, _PARTIAL)))
+        model_end = batch["runs"].null_count
+        for row in batch[:model_end].select(SHARD_PARTS).to_pylist():
+            parts |= {name: part for name, part in row.items() if part}
+        if model_end == len(batch):
+            continue
+        rows, shard = batch[model_end:], shard or Shard(lexicon, **parts)
+        # Unpacked visits take about four times the room.
+        for some in portions(rows["visits"], PORTION_BYTES // 4):
+            runs, visits = read_runs(rows["runs"][some], _RUN)[0], unpack_all(rows["visits"][some], steps=False)
+            bounds = bounds_of(runs["positions"])
+            microbits = run_sums(shard.microbits(visits), bounds)
+            sums = [runs["key"], runs["tag"], run_sums(predicts(visits), bounds), microbits]
+            yield pa.record_batch(to_cells(runs["key"] % homes, sums=np.rec.fromarrays(sums, _PARTIAL)))
 
 
 def _add_up(cells: pa.Table) -> pa.Table:

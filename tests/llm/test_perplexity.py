@@ -73,6 +73,25 @@ def test_perplexities_equal_a_plain_implementation(spark, monkeypatch, broadcast
     assert_keeps_columns(judge_perplexity(scored))
 
 
+@pytest.mark.parametrize("lane_bytes", [32 << 20, 3000])
+def test_a_pass_shuffles_positions_and_sums_but_not_the_model(spark, monkeypatch, lane_bytes):
+    plans, score = [], perplexity._score
+
+    def watched(*arguments):
+        (scored := score(*arguments)).collect()
+        plans.append(scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return scored
+
+    monkeypatch.setattr(kneser_ney, "_SHARD_TOKENS", 20_000)
+    monkeypatch.setattr(perplexity, "_LANE_BYTES", lane_bytes)
+    monkeypatch.setattr(perplexity, "_score", watched)
+    docs = documents(spark, [(n, prose(n, 100)) for n in range(99)])
+    perplexities(docs, train_trigrams(docs), passes=1)
+    (plan,) = plans
+    assert plan.count("Exchange hashpartitioning(shard") == 2 and "Bucketed: true" in plan
+    assert not spark.catalog.listTables()
+
+
 def test_a_phrase_seen_once_among_over_a_million_words_is_told_from_unseen_ones(spark):
     trusted = [(n, " ".join(f"w{n}.{place}" for place in range(1000))) for n in range(1100)]
     phrase = words_of(trusted[7][1])[:50]

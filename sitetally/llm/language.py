@@ -1,94 +1,123 @@
-"""Language identification by prediction by partial matching (Cleary and Witten 1984).
+"""Language identification by prediction by partial matching.
 
 Each language has a tree of byte contexts with the counts of the bytes that followed them. A text
-belongs to the language whose tree codes it in the fewest bits. A byte is coded in the longest
-context that has seen it; every longer one costs an escape, whose count is the number of distinct
-bytes seen there (method C, Moffat 1990), and rules those bytes out further down. The trees do not
-adapt to the text being scored.
+belongs to the language whose tree codes it in the fewest bits.
 
-A *gram*, a context with its following byte, is one number: a 1 bit and then its bytes.
+The trees keep every gram and need not fit anywhere. Their *trunk*, a bounded number of the most
+frequent contexts, is broadcast and codes most bytes where the text lies. Each *branch*, a rarer
+context with all that extend it, lies in one shard. A block of texts asks the shards about each of
+its remaining grams once, and adds up their answers. Where the trunk ends changes no code length.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import eight_byte_windows, equal_runs, flat_bytes, in_portions, run_sums
-from sitetally.llm.frames import measure_texts, most_frequent, share, store, unwrapped, wrapped
-from sitetally.sinks.scratch import scratch_scope
+from sitetally.llm.arrays import binary_runs, bounds_of, flat_bytes, in_portions, read_runs, run_sums, scramble
+from sitetally.llm.cells import stable_order, to_cells
+from sitetally.llm.context_trees import (
+    GRAM_COUNT,
+    ContextTree,
+    branch_roots,
+    gram_bits,
+    grams_of,
+    grow_trees,
+    tree_bits,
+)
+from sitetally.llm.frames import KEY, most_frequent, row_key, share, store, unwrapped, wrapped
+from sitetally.operators.joins import Salt, lookup
+from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 UNDETERMINED = "und"
 
-# What pruned trees may hold together, since whoever prunes wants a small broadcast.
-_MOST_GRAMS_IN_ALL = 5_000_000
 _PORTION_BYTES = 3 << 20
+_SHARD_GRAMS = 250_000
+# A shard is copied to one more task, a *lane*, for every so many bytes of answers that it has to give.
+_LANE_BYTES = 16 << 20
 
+# A text in its block, with the number of its bytes that the trunk cannot code.
+_TEXT = np.dtype([("key", "<i8"), ("tag", "<i4"), ("bytes", "<i4"), ("open", "<i4")])
+_BLOCK = "block long, texts binary, bits binary, uses binary, questions array<struct<shard long, grams binary>>"
 
-class ContextTree(NamedTuple):
-    """Grams with their counts; contexts with their totals, distinct bytes, and those bytes' total one level up."""
 
-    grams: pd.Index
+@dataclass(eq=False)
+class Trunk:
+    """What every task knows of a model: the `counts` of its most frequent contexts, and in which shard any other is."""
+
+    order: int
+    languages: list[str]
     counts: np.ndarray
-    contexts: pd.Index
-    totals: np.ndarray
-    distinct: np.ndarray
-    shadow: np.ndarray
+    shard_count: int
+
+    @cached_property
+    def trees(self) -> list[ContextTree]:
+        return grow_trees(self.counts, len(self.languages))
+
+    @cached_property
+    def contexts(self) -> pd.Index:
+        return pd.Index(self.counts["gram"] >> 8).unique()
+
+    def shard_of(self, grams: np.ndarray) -> np.ndarray:
+        """-1 for a gram whose contexts are all in the trunk."""
+        roots = branch_roots(grams, self.contexts, self.order)
+        return np.where(roots > 0, (scramble(roots.view(np.uint64)) % self.shard_count).astype(np.int64), -1)
 
 
 class LanguageModel(NamedTuple):
-    order: int
-    trees: dict[str, ContextTree]
+    """`branches` has the `lang`, `gram` and `n` of all that the trunk lacks."""
 
+    trunk: Trunk
+    branches: DataFrame
 
-def train_languages(docs: DataFrame, *, order: int = 4, most_grams: int | None = None) -> LanguageModel:
+
+def train_languages(docs: DataFrame, *, order: int = 4, broadcast_grams: int = 400_000) -> LanguageModel:
     """Count the contexts of up to `order` bytes in all whole texts, per value of the column `lang`.
 
-    The trees keep every gram and are broadcast together, at no more than 48 bytes a gram. If `most_grams` is
-    given, each is pruned to so many of its most frequent, which costs accuracy. Rows with a null language or
-    without text teach nothing, and repeated rows count each time. No rows give a model of no language.
+    At most `broadcast_grams` counts reach the driver, and the others stay in the checkpoint folder. Rows with a
+    null language or without text teach nothing, and repeated rows count each time. No rows give a model of no language.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be 0 to 6")
     labelled = docs.select("lang", "text").dropna()
-    found = labelled.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, count long")
+    found = labelled.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, n long")
     # An occurrence of a gram is also one of each of its suffixes.
     tops = [1 << 8 * length for length in range(1, order + 2)]
     suffixes = F.array_compact(F.array(*(F.when(F.col("gram") >= top, F.col("gram") % top + top) for top in tops)))
+    counts = _summed(_summed(found).withColumn("gram", F.explode(suffixes)))
+    # A context has at most 256 grams a language, and is never more frequent than its suffixes.
+    counts = store(counts.withColumn("count", F.sum("n").over(Window.partitionBy(F.shiftright("gram", 8)))))
     with scratch_scope(docs.sparkSession):
-        counts = store(_summed(_summed(found).withColumn("gram", F.explode(suffixes))))
-        if most_grams is not None:
-            counts = store(most_frequent(counts, most_grams, ["lang"]))
-            if counts.count() > _MOST_GRAMS_IN_ALL:
-                raise ValueError("so many languages need a smaller most_grams")
-        by_language = counts.toArrow().to_pandas().sort_values("gram").groupby("lang")
-    return LanguageModel(order, {lang: _tree(own["gram"].values, own["count"].values) for lang, own in by_language})
+        frequent = most_frequent(counts, broadcast_grams).toArrow()
+    rare = counts.count() - len(frequent)
+    if rare and not len(frequent):
+        raise ValueError("broadcast_grams must leave room for the single bytes of all languages")
+    languages = sorted(frequent["lang"].unique().to_pylist())
+    trunk = Trunk(order, languages, _records(frequent, languages), max(1, math.ceil(rare / _SHARD_GRAMS)))
+    return LanguageModel(trunk, counts.where(F.col("count") < (pc.min(frequent["count"]).as_py() or 0)).drop("count"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`docs` with `lang_pred`, its posterior probability `score` among equally likely languages, and `bits_per_byte`.
 
-    Only the text decides, and all of it, so repeated rows fare alike. A tie goes to the first
-    language in sort order. A text that is null or has no letter, or any text if the model knows
-    no language, is UNDETERMINED with score 0 and null bits. Nothing is shuffled.
+    Only the text decides, and all of it, so repeated rows fare alike and ids may be null or repeated. A tie
+    goes to the first language in sort order. A text that is null or has no letter, or any text if the model
+    knows no language, is UNDETERMINED with score 0 and null bits. No rows give no rows. The findings are
+    joined back by key, so the texts are shuffled only if they are selected from the result.
     """
-    shared = share(docs.sparkSession, model)
-    best = measure_texts(
-        lambda texts: _best(texts, shared.value), "lang string, score double, bits double", _PORTION_BYTES
-    )
-    known = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.trees))
-    return docs.withColumns(
-        {
-            "lang_pred": F.when(known, best["lang"]).otherwise(UNDETERMINED),
-            "score": F.when(known, best["score"]).otherwise(0.0),
-            "bits_per_byte": F.when(known, best["bits"] / F.octet_length("text")),
-        }
-    )
+    rows = lookup(wrapped(docs, *row_key()), _findings(docs, model), KEY)
+    language = F.get(F.lit(model.trunk.languages).cast("array<string>"), "language")
+    found = {"lang_pred": F.coalesce(language, F.lit(UNDETERMINED)), "score": F.coalesce("score", F.lit(0.0))}
+    return unwrapped(rows, found | {"bits_per_byte": F.col("bits_per_byte")})
 
 
 def keep_identified(
@@ -99,80 +128,112 @@ def keep_identified(
     Undetermined and ambiguous texts go, and so do those that even the best tree codes poorly,
     which marks a language that the model has not learned.
     """
-    found = identify_languages(wrapped(docs, "text"), model)
-    clear = (F.col("score") >= least_score) & (F.col("bits_per_byte") <= most_bits_per_byte)
-    return unwrapped(found.where(clear), {})
-
-
-def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    """The bits that each text (row) takes under each language (column)."""
-    data, bounds = flat_bytes(texts)
-    grams = pa.array(_grams(data, bounds, model.order)).dictionary_encode()
-    distinct, uses = grams.dictionary.to_numpy(), grams.indices.to_numpy()
-    bits = np.empty((len(texts), len(model.trees)))
-    for column, tree in enumerate(model.trees.values()):
-        bits[:, column] = run_sums(_gram_bits(distinct, tree, model.order)[uses], bounds)
-    return bits
-
-
-def _best(texts: pa.Array, model: LanguageModel) -> dict[str, np.ndarray | pa.Array]:
-    if not model.trees:
-        return dict.fromkeys(("lang", "score", "bits"), pa.nulls(len(texts)))
-    bits = code_lengths(texts, model)
-    fewest = bits.min(axis=1)
-    score = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-    return {"lang": pa.array(list(model.trees)).take(bits.argmin(axis=1)), "score": score, "bits": fewest}
-
-
-def _gram_bits(grams: np.ndarray, tree: ContextTree, order: int) -> np.ndarray:
-    """The code length of each gram's last byte, escapes included."""
-    bits, excluded_count, excluded_bytes = np.zeros((3, len(grams)))
-    uncoded = np.ones(len(grams), bool)
-    for length in range(order + 1, 0, -1):
-        rows = np.flatnonzero(uncoded & (grams >= 1 << 8 * length))
-        context = tree.contexts.get_indexer(_suffix(grams[rows], length) >> 8)
-        rows, context = rows[context >= 0], context[context >= 0]
-        gram = tree.grams.get_indexer(_suffix(grams[rows], length))
-        escapes = tree.distinct[context] - excluded_bytes[rows]
-        weight = tree.totals[context] - excluded_count[rows] + escapes
-        # Where all of a context's bytes are ruled out, both numbers are 0 and the escape is free.
-        bits[rows] += np.log2(np.maximum(weight, 1) / np.maximum(np.where(gram >= 0, tree.counts[gram], escapes), 1))
-        excluded_count[rows], excluded_bytes[rows] = tree.shadow[context], tree.distinct[context]
-        uncoded[rows] = gram < 0
-    bits[uncoded] += np.log2(256 - excluded_bytes[uncoded])
-    return bits
-
-
-def _tree(grams: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """From sorted grams. Pruning by count keeps the suffixes of every gram that it keeps."""
-    index, by_context = pd.Index(grams), equal_runs(grams >> 8)
-    lengths = np.searchsorted(1 << 8 * np.arange(1, 8), grams, side="right")
-    count_above = np.where(lengths > 1, counts[index.get_indexer(_suffix(grams, lengths - 1))], 0)
-    totals, shadow = run_sums(counts, by_context), run_sums(count_above, by_context)
-    return ContextTree(index, counts, pd.Index(grams[by_context[:-1]] >> 8), totals, np.diff(by_context), shadow)
+    unclear = (F.col("score") < least_score) | (F.col("bits_per_byte") > most_bits_per_byte)
+    rejected = store(_findings(docs, model).where(unclear).select(*KEY))
+    return unwrapped(lookup(wrapped(_determinable(docs, model), *row_key()), rejected, KEY, "left_anti"), {})
+
+
+def code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row of `docs` its row key, the text's `bytes`, and the `bits` that it takes under each language."""
+    trunk = share(docs.sparkSession, model.trunk)
+    numbered = docs.select(*row_key(), F.monotonically_increasing_id().alias("number"), "text")
+    blocks = store(numbered.mapInArrow(lambda batches: _code_in_trunk(batches, trunk.value), _BLOCK))
+    answers = _answers(blocks.select("block", F.inline("questions")), model, trunk)
+    both = blocks.drop("questions").groupBy("block").cogroup(answers.groupBy("asker"))
+    return both.applyInArrow(_add_up, "key long, tag int, bytes int, bits array<double>")
+
+
+def _determinable(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    return docs.where(F.col("text").rlike(r"\p{L}") & F.lit(bool(model.trunk.languages)))
+
+
+def _findings(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """One row per key of a determinable text."""
+    kept_in = scratch_folder(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        coded = code_lengths(_determinable(docs, model), model).withColumn("fewest", F.array_min("bits"))
+        best = coded.selectExpr(
+            *KEY,
+            "int(array_position(bits, fewest)) - 1 AS language",
+            "1 / aggregate(bits, 0D, (odds, own) -> odds + pow(2, fewest - own)) AS score",
+            "fewest / bytes AS bits_per_byte",
+        )
+        return store(best.dropDuplicates(KEY), kept_in)
+
+
+def _answers(questions: DataFrame, model: LanguageModel, trunk: Broadcast) -> DataFrame:
+    """Join the blocks' questions with the shards, each in as many lanes as its own questions need."""
+    answer_bytes = F.sum(F.length("grams")) * len(model.trunk.languages)
+    lanes = store(questions.groupBy("shard").agg((F.floor(answer_bytes / _LANE_BYTES) + 1).alias("lanes")))
+    asked = lookup(questions, lanes, "shard", "inner", salt=Salt("block"))
+    asked = asked.selectExpr("shard", "pmod(xxhash64(block), lanes) AS lane", "block", "grams")
+    shards = model.branches.mapInArrow(lambda batches: _to_shards(batches, trunk.value), "shard long, counts binary")
+    copies = lookup(shards, lanes, "shard", "inner")
+    copies = copies.selectExpr("shard", "explode(sequence(0L, lanes - 1)) AS lane", "counts")
+    both = asked.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    return both.applyInArrow(lambda own, shard: _answer(own, shard, trunk.value), "asker long, shard long, bits binary")
+
+
+def _code_in_trunk(batches: Iterable[pa.RecordBatch], trunk: Trunk) -> Iterator[pa.RecordBatch]:
+    """A row per block: the bits so far, the grams to ask about, and for each open byte which of those it `uses`."""
+    for batch in in_portions(batches, _PORTION_BYTES):
+        data, bounds = flat_bytes(batch["text"])
+        encoded = pa.array(grams_of(data, bounds, trunk.order)).dictionary_encode()
+        grams, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        shard = trunk.shard_of(grams)
+        is_open = shard >= 0
+        bits = np.empty((len(batch), len(trunk.languages)))
+        for column, tree in enumerate(trunk.trees):
+            bits[:, column] = run_sums(np.where(is_open, 0, tree_bits(grams, tree, trunk.order))[uses], bounds)
+
+        asked, place = np.flatnonzero(is_open)[stable_order(shard[is_open])], np.zeros(len(grams), np.int32)
+        place[asked] = np.arange(len(asked))
+        open_bytes = np.flatnonzero(is_open[uses])
+        sizes = np.diff(bounds), np.diff(np.searchsorted(open_bytes, bounds))
+        texts = np.rec.fromarrays([*(batch[name].to_numpy() for name in KEY), *sizes], _TEXT)
+        cells = pa.record_batch(to_cells(shard[asked], grams=grams[asked])).to_struct_array()
+        held = {"texts": [texts.tobytes()], "bits": [bits.tobytes()], "uses": [place[uses[open_bytes]].tobytes()]}
+        questions = pa.ListArray.from_arrays([0, len(cells)], cells)
+        yield pa.record_batch({"block": batch["number"][:1], **held, "questions": questions})
+
+
+def _to_shards(batches: Iterable[pa.RecordBatch], trunk: Trunk) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = _records(batch, trunk.languages)
+        yield pa.record_batch(to_cells(trunk.shard_of(counts["gram"]), counts=counts))
+
+
+def _answer(questions: pa.Table, shard: pa.Table, trunk: Trunk) -> pa.Table:
+    branches, _ = read_runs(shard["counts"], GRAM_COUNT)
+    grams, bounds = read_runs(questions["grams"], np.int64)
+    bits = gram_bits(grams, grow_trees(np.concatenate([trunk.counts, branches]), len(trunk.languages)), trunk.order)
+    answers = binary_runs(bits.ravel(), bounds * len(trunk.languages))
+    return pa.table({"asker": questions["block"], "shard": questions["shard"], "bits": answers})
+
+
+def _add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+    texts, uses = read_runs(block["texts"], _TEXT)[0], read_runs(block["uses"], np.int32)[0]
+    bits = read_runs(block["bits"], np.float64)[0].reshape(len(texts), -1).copy()
+    answered, languages = read_runs(answers.sort_by("shard")["bits"], np.float64)[0], bits.shape[1]
+    for column in range(languages):
+        bits[:, column] += run_sums(answered[column::languages][uses], bounds_of(texts["open"]))
+    by_text = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * languages, bits.ravel())
+    return pa.table({name: texts[name].copy() for name in (*KEY, "bytes")} | {"bits": by_text})
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
             for own in in_portions([batch.filter(pc.equal(batch["lang"], lang))], _PORTION_BYTES):
-                grams, counts = pa.array(_grams(*flat_bytes(own["text"]), order)).value_counts().flatten()
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
+                grams, counts = pa.array(grams_of(*flat_bytes(own["text"]), order)).value_counts().flatten()
+                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-
-
-def _grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
-    """For each byte, the gram of it and the `order` bytes before it, or as many as its text has."""
-    grams = _suffix(eight_byte_windows(data[::-1], len(data)).view(np.int64)[::-1], order + 1)
-    for place in range(order):
-        early = bounds[:-1][np.diff(bounds) > place] + place
-        grams[early] = _suffix(grams[early], place + 1)
-    return grams
+    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _suffix(grams: np.ndarray, length: int | np.ndarray) -> np.ndarray:
-    top = 1 << 8 * length
-    return grams & (top - 1) | top
+def _records(counts: pa.Table | pa.RecordBatch, languages: list[str]) -> np.ndarray:
+    numbers = pc.index_in(counts["lang"], pa.array(languages, pa.string()))
+    columns = [column.to_numpy() for column in (numbers, counts["gram"], counts["n"])]
+    return np.rec.fromarrays(columns, GRAM_COUNT).view(GRAM_COUNT, np.ndarray)

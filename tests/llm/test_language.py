@@ -3,12 +3,14 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
-from sitetally.llm.language import code_lengths, identify_languages, keep_identified, train_languages
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, assert_keeps_columns, documents, prose
-from tests.support import rows_of
+from sitetally.llm import language
+from sitetally.llm.frames import KEY, row_key, total
+from sitetally.llm.language import LanguageModel, code_lengths, identify_languages, keep_identified, train_languages
+from tests.llm.corpus import AT_SCALE, ODD_TEXTS, SYLLABLES, assert_keeps_columns, documents, prose
+from tests.support import frame, rows_of, settings
 
 TRAINING = [(n, prose(n, 10 * n, lang), lang) for lang in SYLLABLES for n in range(20)]
 
@@ -40,22 +42,47 @@ def plain_code_length(text: str, training: list[str], order: int) -> float:
     return bits
 
 
-def test_code_lengths_equal_a_plain_implementation(model):
-    texts = [*ODD_TEXTS[1:], *(prose("new", 30, lang) for lang in SYLLABLES), "thcióнов Thing"]
-    assert list(model.trees) == sorted(SYLLABLES)
-    for lang, found in zip(model.trees, code_lengths(pa.array(texts), model).T):
+def bits_by_id(docs: DataFrame, model: LanguageModel) -> np.ndarray:
+    found = code_lengths(docs, model).join(docs.select("doc_id", *row_key()), KEY)
+    return np.array([bits for _, bits in rows_of(found, "doc_id", "bits")])
+
+
+def assert_plain_code_lengths(spark, model: LanguageModel) -> None:
+    texts = [*ODD_TEXTS, *(prose(("new", n), 30, lang) for lang in SYLLABLES for n in range(3)), "thcióнов Thing"]
+    assert model.trunk.languages == sorted(SYLLABLES)
+    for lang, found in zip(model.trunk.languages, bits_by_id(documents(spark, enumerate(texts)), model).T, strict=True):
         training = [text for _, text, own in TRAINING if own == lang]
-        assert found == pytest.approx([plain_code_length(text, training, 3) for text in texts])
+        assert found == pytest.approx([plain_code_length(text or "", training, model.trunk.order) for text in texts])
+
+
+def test_code_lengths_equal_a_plain_implementation(spark, model):
+    assert model.branches.isEmpty()
+    assert_plain_code_lengths(spark, model)
 
 
-def test_a_pruned_tree_still_gives_probabilities_that_add_up_to_one(spark):
-    pruned = train_languages(documents(spark, TRAINING), most_grams=300)
-    assert all(100 < len(tree.grams) <= 300 for tree in pruned.trees.values())
-    for context in (b"", b"than", b"zq in", "ción".encode()):
-        bits = code_lengths(pa.array([context, *(context + bytes([byte]) for byte in range(256))]), pruned)
+@pytest.mark.parametrize("broadcast_grams", [60, 400])
+def test_code_lengths_are_the_same_when_most_of_the_trees_lies_in_shards(spark, monkeypatch, broadcast_grams):
+    for name, value in {"_SHARD_GRAMS": 900, "_LANE_BYTES": 2000, "_PORTION_BYTES": 300}.items():
+        monkeypatch.setattr(language, name, value)
+    with settings(spark, AT_SCALE):
+        model = train_languages(documents(spark, TRAINING), broadcast_grams=broadcast_grams)
+        assert len(model.trunk.counts) <= broadcast_grams < model.branches.count() / 10
+        assert model.trunk.shard_count > 4
+        assert_plain_code_lengths(spark, model)
+
+
+def test_probabilities_from_trunk_and_shards_add_up_to_one(spark):
+    model, contexts = train_languages(documents(spark, TRAINING), broadcast_grams=300), ["", "than", "zq in", "ción"]
+    texts = [context.encode() + ending for context in contexts for ending in (b"", *(bytes([n]) for n in range(256)))]
+    for bits in np.split(bits_by_id(frame(spark, enumerate(texts), "doc_id long, text binary"), model), len(contexts)):
         assert np.exp2(bits[0] - bits[1:]).sum(axis=0) == pytest.approx(1)
 
 
+def test_a_trunk_without_room_for_its_root_is_refused(spark):
+    with pytest.raises(ValueError, match="broadcast_grams"):
+        train_languages(documents(spark, TRAINING), broadcast_grams=5)
+
+
 def test_unseen_texts_get_their_language_from_the_whole_text_alone(spark, model):
     cases = {prose(("unseen", n), 5, lang): lang for lang in SYLLABLES for n in range(30)}
     cases |= {f"{prose(0, 20_000, 'north')} {prose(0, 80_000, 'east')}": "east"}
@@ -86,5 +113,6 @@ def test_a_large_tree_keeps_every_gram(spark):
     # Made up for the test: random letters, whose long grams nearly all occur once.
     text = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
     grams = [text[start : start + size] for size in range(1, 6) for start in range(len(text) - size + 1)]
-    tree = train_languages(documents(spark, [(1, text, "north")])).trees["north"]
-    assert len(tree.grams) == len(set(grams)) > 200_000 and tree.counts.sum() == len(grams)
+    trunk, branches = train_languages(documents(spark, [(1, text, "north")]), broadcast_grams=30_000)
+    assert len(trunk.counts) <= 30_000 and len(trunk.counts) + branches.count() == len(set(grams)) > 200_000
+    assert trunk.counts["count"].sum() + total(branches, "n") == len(grams)

@@ -8,17 +8,21 @@ shingles, their *prefix*, and enough shingles must follow it in both (Xiao et al
 that share a prefix shingle form a *bucket*. Buckets are worked off in passes: a few pivots are
 compared with those members that are not yet in their group, and then leave. A bucket is done once
 its members are in one group, so a family of n near copies takes about n comparisons, not n * n / 2.
+
+Texts of one template share buckets without linking. Their outlines, which bound the overlap in each
+fragment, rule such pairs out where they meet, before any is listed. No pair is compared twice.
 """
 
-from itertools import chain, pairwise, repeat
+from itertools import chain, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.llm.components import connect
 from sitetally.llm.frames import KEY, row_key, store, unwrapped, wrapped
+from sitetally.llm.segments import cut_sets, fragment_cuts, most_overlap
 from sitetally.llm.shingles import ordered_sets
-from sitetally.operators.joins import Salt, lookup
+from sitetally.operators.joins import Salt, lookup, stack
 from sitetally.operators.ordering import top_rows
 from sitetally.operators.skew import HotKeys
 from sitetally.sinks.scratch import scratch_folder, scratch_scope
@@ -109,17 +113,22 @@ def _link(
     )
     large_buckets = Salt("node", HotKeys(postings, ["shingle"]))
     postings = _open_buckets(postings, large_buckets, percent)
-    segments = store(_segments(sets, postings.select("node").distinct(), fragments))
+    needed = sets.join(postings.select("node").distinct(), "node", "left_semi")
+    cut = store(cut_sets(needed, fragment_cuts(sets, fragments)))
+    segments = cut.select("node", F.posexplode("segments").alias("fragment", "segment")).where("size(segment) > 0")
     found = no_rows(rows.sparkSession, "node long, pivot long, jaccard double")
-    roots = no_rows(rows.sparkSession, "node long, root long")
+    roots, judged = no_rows(rows.sparkSession, "node long, root long"), []
     for count in chain(_FIRST_PIVOTS, repeat(_LATER_PIVOTS)):
         if postings.isEmpty():
             return found, roots
         # Outsiders first, as a bucket is done when they have left; then the sets most likely to link.
         order = [F.col("root") == F.col("usual_root"), F.desc(F.col("rest") / F.col("size")), "node"]
         pivots = store(top_rows(postings, "turn", count, order, ["shingle"]))
-        pairs = store(_candidates(postings, pivots, large_buckets, percent))
-        links = store(_similar(pairs, segments, fragments, percent))
+        # With one pivot a bucket has fewer pairs than members, and outlines would cost more than they save.
+        outlines = cut.select("node", "outline") if count > 1 else None
+        met = _candidates(postings, pivots, outlines, large_buckets, fragments, percent)
+        judged.append(store(_new_pairs(met, judged)))
+        links = store(_similar(judged[-1], segments, fragments, percent))
         found, left = found.union(links), postings.join(pivots, ["shingle", "node"], "left_anti").drop("usual_root")
         if skip_connected and not links.isEmpty():
             roots = connect(links.drop("jaccard").union(roots))
@@ -139,26 +148,27 @@ def _open_buckets(postings: DataFrame, salt: Salt, percent: int) -> DataFrame:
     return store(members.where(possible).drop("mixed", "least", "most"))
 
 
-def _candidates(postings: DataFrame, pivots: DataFrame, salt: Salt, percent: int) -> DataFrame:
+def _candidates(
+    postings: DataFrame, pivots: DataFrame, outlines: DataFrame | None, salt: Salt, fragments: int, percent: int
+) -> DataFrame:
     """In the bucket of two sets' first common shingle, what follows it in each bounds their overlap."""
-    beside = pivots.select("shingle", F.struct("node", "size", "rest", "root").alias("pivot"))
-    met = lookup(postings, beside, "shingle", "inner", salt=salt).where("root != pivot.root")
-    sizes = F.col("size") + F.col("pivot.size")
-    possible = met.where(_suffices(F.least("rest", "pivot.rest"), sizes, percent))
-    return possible.select("node", F.col("pivot.node").alias("pivot"), sizes.alias("sizes")).distinct()
-
-
-def _segments(sets: DataFrame, nodes: DataFrame, fragments: int) -> DataFrame:
-    """The sets of `nodes` cut at common points of the order, chosen to give fragments of about equal volume."""
-    marks = sets.select(F.explode(F.expr("transform(sequence(0, size(shared) - 1, 64), at -> shared[at])")).alias("at"))
-    cuts = marks.approxQuantile("at", [number / fragments for number in range(1, fragments + 1)], 0.01)[:-1]
-
-    def between(low: int, high: int) -> Column:
-        return F.filter("shared", lambda rank: (rank > low) & (rank <= high))
-
-    parts = F.array(*(between(low, high) for low, high in pairwise([-1, *map(int, cuts), 2**63 - 1])))
-    cut = sets.join(nodes, "node", "left_semi").select("node", F.posexplode(parts).alias("fragment", "segment"))
-    return cut.where("size(segment) > 0")
+    sizes, figures = F.col("size") + F.col("pivot.size"), ["node", "size", "rest", "root"]
+    possible = (F.col("root") != F.col("pivot.root")) & _suffices(F.least("rest", "pivot.rest"), sizes, percent)
+    if outlines is not None:
+        postings, pivots = (lookup(side, outlines, "node", "inner") for side in (postings, pivots))
+        possible &= _suffices(most_overlap("outline", "pivot.outline", fragments), sizes, percent)
+        figures.append("outline")
+    met = lookup(postings, pivots.select("shingle", F.struct(*figures).alias("pivot")), "shingle", "inner", salt=salt)
+    return met.where(possible).select("node", F.col("pivot.node").alias("pivot"), sizes.alias("sizes"))
+
+
+def _new_pairs(met: DataFrame, judged: list[DataFrame]) -> DataFrame:
+    """Each pair once, in however many buckets and from whichever side it met, unless an earlier pass has judged it."""
+    ends = F.least("node", "pivot").alias("low"), F.greatest("node", "pivot").alias("high")
+    pairs = met.groupBy(*ends).agg(F.min("pivot").alias("pivot"), F.min("sizes").alias("sizes"))
+    if judged:
+        pairs = pairs.join(stack(*judged).select(*ends).hint("merge"), ["low", "high"], "left_anti")
+    return pairs.selectExpr("if(pivot = low, high, low) AS node", "pivot", "sizes")
 
 
 def _similar(pairs: DataFrame, segments: DataFrame, fragments: int, percent: int) -> DataFrame:

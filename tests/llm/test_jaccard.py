@@ -3,11 +3,13 @@ import string
 from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from sitetally.llm import components, jaccard, shingles
 from sitetally.llm.components import connect
 from sitetally.llm.jaccard import drop_near_copies, jaccard_groups, jaccard_pairs
+from sitetally.llm.segments import cut_sets, most_overlap
 from tests.llm.corpus import AT_SCALE, ODD_TEXTS, assert_keeps_columns, documents, prose, words_of
 from tests.support import frame, rows_of, settings
 
@@ -72,23 +74,52 @@ def test_every_link_between_different_sets_is_listed_once(spark):
     assert rows_of(pairs) == [pair for pair in similarities if 0.8 <= pair[2] < 1]
 
 
-def test_a_large_family_keeps_one_row_and_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, similar = [], jaccard._similar
+@pytest.fixture
+def compared(monkeypatch) -> list[frozenset]:
+    """The pairs whose segments are intersected, as often as they are."""
+    pairs, similar = [], jaccard._similar
 
-    def counting(pairs, *more):
-        compared.append(pairs.count())
-        return similar(pairs, *more)
+    def recording(wanted, *more):
+        pairs.extend(map(frozenset, rows_of(wanted, "node", "pivot")))
+        return similar(wanted, *more)
 
-    monkeypatch.setattr(jaccard, "_similar", counting)
+    monkeypatch.setattr(jaccard, "_similar", recording)
+    return pairs
+
+
+def test_a_large_family_keeps_one_row_and_is_not_compared_pair_by_pair(spark, compared):
     choose, original = random.Random(0), prose("family", 200)
     rows = [(n, edited(original, 1 + n % 2, choose)) for n in range(10, 1010)] + [(2000, original)] * 500
     rows += [(1, None), (2, ""), (3, prose(3, 50)), (3, prose(3, 50)), (3, "same id"), (None, prose(3, 50))]
     kept = drop_near_copies(documents(spark, rows))
     assert set(rows_of(kept, "doc_id", "text")) == {rows[0], *rows[-6:-1]} and kept.count() == 5
-    assert sum(compared) < 3 * 1000
+    assert len(compared) < 3 * 1000
     assert_keeps_columns(kept)
 
 
+def test_texts_of_one_template_are_ruled_out_by_their_outlines_and_compared_at_most_once(spark, compared):
+    choose = random.Random(0)
+    fillings = [choose.choices("ab", k=40) for _ in range(300)]
+    fillings += [["c", *own[1:]] for own in fillings[:10]]
+    texts = [" ".join(f"{prose(slot, 6)} {value}{slot}" for slot, value in enumerate(own)) for own in fillings]
+    found = rows_of(jaccard_groups(documents(spark, enumerate(texts)), shingle_words=4, percent=85))
+    assert found == plain_groups(list(enumerate(texts)), 4, 85) and sum(size == 2 for *_, size in found) == 20
+    assert len(set(compared)) == len(compared) < 15 * len(texts)
+
+
+def test_outlines_never_underrate_an_overlap_and_are_close_for_small_differences(spark):
+    choose, cuts = random.Random(0), np.array([1 << 60, 1 << 62])
+    ranks = [choose.getrandbits(63) for _ in range(900)]
+    sets = [set(choose.sample(ranks[:size], size - gone)) for size in (1, 9, 80, 900) for gone in (0, 0, size // 9)]
+    cut = rows_of(cut_sets(frame(spark, enumerate(map(sorted, sets)), "node long, shared array<long>"), cuts))
+    assert all(len(segments) == 3 and sum(segments, []) == sorted(sets[node]) for node, segments, _ in cut)
+    pairs = [(a, b, one, other) for (a, _, one), (b, _, other) in combinations(cut, 2)]
+    outlined = frame(spark, pairs, "a long, b long, one array<long>, other array<long>")
+    for a, b, most in rows_of(outlined.select("a", "b", most_overlap("one", "other", 3).alias("most"))):
+        assert len(sets[a] & sets[b]) <= most
+        assert len(sets[a] ^ sets[b]) > 20 or most <= len(sets[a] & sets[b]) + 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows_of(jaccard_groups(documents(spark, []))) == []
 

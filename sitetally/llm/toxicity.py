@@ -2,12 +2,17 @@
 
 Features are the presence of hashed words, their stems, word pairs and pairs with a word skipped.
 Every coordinate has a learning rate of its own, and the L1 term holds a weight at exactly zero
-until enough evidence has gathered for it. The examples are dealt to tasks that learn side by side;
-only their non-zero weights leave them, to be averaged.
+until enough evidence has gathered for it.
+
+In every epoch the examples are dealt anew to a fixed number of learners, a task each, that all go
+on from one state. What they add to its accumulators is then merged. For a rare coordinate it is
+summed, so that scattered evidence passes the L1 term together. For a frequent one it is averaged,
+since each learner has made the whole correction itself. Weights come from the merged state only,
+and depend neither on the cluster nor on how the input is partitioned.
 """
 
-import math
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,15 +23,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import flat_bytes, portions, run_numbers, run_sums
-from sitetally.llm.frames import measure_texts, share, store, total
+from sitetally.llm.arrays import flat_bytes, in_portions, read_runs, run_numbers, run_sums
+from sitetally.llm.cells import to_cells
+from sitetally.llm.frames import measure_texts, share, store
 from sitetally.llm.words import split_words, word_grams
 from sitetally.sinks.scratch import scratch_scope
 
 _SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
-_LEARNER_BYTES = 24 << 20
 _PORTION_BYTES = 256 << 10
+_SHARD_COORDINATES = 1 << 17
+
+# Per coordinate: the gradients summed and pulled towards past weights, and the sum of their squares.
+_STATE = np.dtype([("coordinate", "<i4"), ("evidence", "<f4"), ("squares", "<f4")])
+# What one learner adds to these, and from how many examples.
+_CHANGE = np.dtype([*_STATE.descr, ("examples", "<u2")])
 
 
 class Feature(NamedTuple):
@@ -43,7 +54,11 @@ class Feature(NamedTuple):
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The settings of learning. A coordinate's rate is alpha / (beta + the root of its summed squared gradients)."""
+    """The settings of learning. A coordinate's rate is alpha / (beta + the root of its summed squared gradients).
+
+    The learners' changes to a coordinate of up to `rare` examples are summed. Beyond that the sum is
+    scaled down to the worth of `rare` examples, but never below the learners' mean.
+    """
 
     features: tuple[Feature, ...] = (
         Feature((0,), 23, 1.0),
@@ -56,6 +71,12 @@ class Ftrl:
     l1: float = 4.0
     l2: float = 0.0
     epochs: int = 6
+    learners: int = 8
+    rare: int = 8
+
+    def weights(self, evidence: np.ndarray, scale: np.ndarray) -> np.ndarray:
+        beyond_l1 = evidence - np.clip(evidence, -self.l1, self.l1)
+        return -beyond_l1 / ((self.beta + scale) / self.alpha + self.l2)
 
 
 class ToxicityModel(NamedTuple):
@@ -74,6 +95,7 @@ def train_toxicity(
     `labels` has `doc_id` and `toxic`, 0 or 1. Labels with a null in either are ignored, and an id
     with conflicting labels is toxic. A repeated row is one example, and a null text an empty one.
     The model has at most one weight per coordinate of `ftrl.features`; without examples it has none.
+    The state that is broadcast in each epoch has the same bound, at twelve bytes a coordinate.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
@@ -84,13 +106,13 @@ def train_toxicity(
         thinned = marked.where(draw * marked.count() < 2 * most_examples + 100)
         chosen = F.broadcast(thinned.orderBy(draw).limit(most_examples))
         examples = store(docs.select("doc_id", "text").join(chosen, "doc_id").distinct())
-
-        learners = max(1, math.ceil(total(examples, F.octet_length("text")) / _LEARNER_BYTES))
-        dealt = examples.select("text", "toxic", F.xxhash64("doc_id", "text").alias("turn"))
-        dealt = dealt.withColumn("learner", F.pmod("turn", F.lit(learners))).repartition(4 * learners, "learner")
-        learned = dealt.groupBy("learner").applyInArrow(lambda own: _learn(own, ftrl), "coordinate long, weight double")
-        averaged = learned.groupBy("coordinate").agg((F.sum("weight") / learners).alias("weight")).toArrow()
-    return ToxicityModel(ftrl.features, pd.Index(averaged["coordinate"].to_numpy()), averaged["weight"].to_numpy())
+        state = np.zeros(0, _STATE)
+        for epoch in range(ftrl.epochs):
+            state = _after_epoch(state, examples, epoch, ftrl)
+    state = state[np.abs(state["evidence"]) > ftrl.l1]
+    values = _values(ftrl.features)[np.searchsorted(_first_coordinates(ftrl.features), state["coordinate"], "right")]
+    weights = ftrl.weights(state["evidence"], np.sqrt(state["squares"])) * values
+    return ToxicityModel(ftrl.features, pd.Index(state["coordinate"].astype(np.int64)), weights.astype(np.float64))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Only the text decides, and all of it, so repeated rows fare alike. Words are runs of letters and
     digits in lower case. A null or empty text gets the score of the intercept, and a model without
-    weights gives 0.5. Nothing is shuffled.
+    weights gives 0.5. No rows give no rows. Nothing is shuffled.
     """
     shared = share(docs.sparkSession, model)
     score = measure_texts(lambda texts: {"score": _score(texts, shared.value)}, "score double", _PORTION_BYTES)["score"]
@@ -111,35 +133,52 @@ def _score(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return _logistic(run_sums(weights, bounds))
 
 
-def _learn(examples: pa.Table, ftrl: Ftrl) -> pa.Table:
-    examples = examples.sort_by("turn")
-    texts, rows = examples["text"].combine_chunks(), []
-    for portion in portions(texts, _PORTION_BYTES):
-        coordinates, bounds = _present(texts[portion], ftrl.features)
-        rows += np.split(coordinates.astype(np.int32), bounds[1:-1])
-    labels, firsts = examples["toxic"].to_pylist(), _first_coordinates(ftrl.features)
-    values = np.array([1.0, *(feature.value for feature in ftrl.features)], np.float32)
-    # Per coordinate: the gradients summed and pulled towards past weights, and the root of their summed squares.
-    evidence, scale = np.zeros((2, firsts[-1]), np.float32)
-
-    def weights_at(own_evidence: np.ndarray, own_scale: np.ndarray) -> np.ndarray:
-        beyond_l1 = own_evidence - np.clip(own_evidence, -ftrl.l1, ftrl.l1)
-        return -beyond_l1 / ((ftrl.beta + own_scale) / ftrl.alpha + ftrl.l2)
-
-    def values_at(coordinates: np.ndarray) -> np.ndarray:
-        return values[np.searchsorted(firsts, coordinates, side="right")]
-
-    for epoch in range(ftrl.epochs):
-        for turn in np.random.default_rng(epoch).permutation(len(rows)):
-            row = rows[turn]
-            own_evidence, own_scale, value = evidence[row], scale[row], values_at(row)
-            weights = weights_at(own_evidence, own_scale)
-            gradient = (_logistic((weights * value).sum()) - labels[turn]) * value
-            scale[row] = grown = np.sqrt(own_scale**2 + gradient**2)
-            evidence[row] = own_evidence + gradient - (grown - own_scale) / ftrl.alpha * weights
-    kept = np.flatnonzero(np.abs(evidence) > ftrl.l1)
-    weights = weights_at(evidence[kept], scale[kept]) * values_at(kept)
-    return pa.table({"coordinate": kept, "weight": weights.astype(np.float64)})
+def _after_epoch(state: np.ndarray, examples: DataFrame, epoch: int, ftrl: Ftrl) -> np.ndarray:
+    shared = share(examples.sparkSession, state)
+    drawn = examples.select("text", "toxic", F.xxhash64("doc_id", "text", F.lit(epoch)).alias("turn"))
+    dealt = drawn.repartitionById(ftrl.learners, F.pmod("turn", F.lit(ftrl.learners)).cast("int"))
+    changes = dealt.sortWithinPartitions("turn").mapInArrow(
+        lambda batches: _learn(batches, shared.value, ftrl), "shard long, changes binary"
+    )
+    merged = changes.groupBy("shard").applyInArrow(lambda cells: _merge(cells, ftrl), "shard long, change binary")
+    added = read_runs(merged.toArrow().sort_by("shard")["change"], _STATE)[0].copy()
+    shared.destroy()
+    # Every epoch meets the same coordinates.
+    if len(state):
+        added["evidence"] += state["evidence"]
+        added["squares"] += state["squares"]
+    return added
+
+
+def _learn(batches: Iterable[pa.RecordBatch], state: np.ndarray, ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
+    """One learner's pass. Its examples stream by, so its memory follows the coordinates and not the texts."""
+    firsts, values = _first_coordinates(ftrl.features), _values(ftrl.features)
+    evidence, squares, examples = np.zeros((3, firsts[-1]), np.float32)
+    evidence[state["coordinate"]], squares[state["coordinate"]] = state["evidence"], state["squares"]
+    for batch in in_portions(batches, _PORTION_BYTES):
+        coordinates, bounds = _present(batch["text"], ftrl.features)
+        np.add.at(examples, coordinates, np.float32(1))
+        row_values = np.split(values[np.searchsorted(firsts, coordinates, "right")], bounds[1:-1])
+        for row, value, toxic in zip(np.split(coordinates, bounds[1:-1]), row_values, batch["toxic"].to_pylist()):
+            own_evidence, own_squares = evidence[row], squares[row]
+            weights = ftrl.weights(own_evidence, scale := np.sqrt(own_squares))
+            gradient = (_logistic((weights * value).sum()) - toxic) * value
+            squares[row] = grown = own_squares + gradient**2
+            evidence[row] = own_evidence + gradient - (np.sqrt(grown) - scale) / ftrl.alpha * weights
+    evidence[state["coordinate"]] -= state["evidence"]
+    squares[state["coordinate"]] -= state["squares"]
+    met = np.flatnonzero(examples > 0)
+    changes = np.rec.fromarrays([met, evidence[met], squares[met], examples[met].clip(max=0xFFFF)], _CHANGE)
+    yield pa.record_batch(to_cells(met // _SHARD_COORDINATES, changes=changes))
+
+
+def _merge(cells: pa.Table, ftrl: Ftrl) -> pa.Table:
+    changes, first = read_runs(cells["changes"], _CHANGE)[0], cells["shard"][0].as_py() * _SHARD_COORDINATES
+    evidence, squares, examples = (np.bincount(changes["coordinate"] - first, changes[n]) for n in _CHANGE.names[1:])
+    met = np.flatnonzero(examples)
+    divisor = np.clip(examples[met] / ftrl.rare, 1, ftrl.learners)
+    change = np.rec.fromarrays([first + met, evidence[met] / divisor, squares[met] / divisor], _STATE)
+    return pa.table({"shard": cells["shard"][:1], "change": [change.tobytes()]})
 
 
 def _present(texts: pa.Array, features: tuple[Feature, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -160,5 +199,10 @@ def _first_coordinates(features: tuple[Feature, ...]) -> np.ndarray:
     return np.cumsum([1, *(1 << feature.bits for feature in features)])
 
 
+def _values(features: tuple[Feature, ...]) -> np.ndarray:
+    """The value of the intercept, and then of each feature."""
+    return np.array([1.0, *(feature.value for feature in features)], np.float32)
+
+
 def _logistic(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))

@@ -1,12 +1,13 @@
 import math
 import random
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from sitetally.llm import toxicity
 from sitetally.llm.toxicity import Feature, Ftrl, score_toxicity, train_toxicity
-from tests.llm.corpus import ODD_TEXTS, assert_keeps_columns, documents, prose
-from tests.support import frame, rows_of
+from tests.llm.corpus import AT_SCALE, ODD_TEXTS, assert_keeps_columns, documents, prose
+from tests.support import frame, rows_of, settings
 
 LABELS = "doc_id long, toxic int"
 
@@ -23,8 +24,7 @@ def example(number: int) -> tuple[int, str, int]:
     return number, " ".join(["zarg", *words]), int(toxic)
 
 
-def test_words_pairs_and_skip_grams_are_learned_by_several_learners(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "_LEARNER_BYTES", 150_000)
+def test_words_pairs_and_skip_grams_are_learned_by_several_learners(spark):
     examples = [example(number) for number in range(1800)]
     labels = [(number, toxic) for number, _, toxic in examples[:1500]] + [(None, 1), (1, None), (0, 0), (-1, 1)]
     rows = [row[:2] for row in examples]
@@ -53,6 +53,67 @@ def test_the_updates_equal_the_published_algorithm(spark):
     assert train_toxicity(docs, labels, most_examples=1, ftrl=ftrl).weights == pytest.approx([weight] * 2, rel=1e-5)
 
 
+def plain_features(text: str) -> dict[tuple, float]:
+    words = text.split()
+    single = [("intercept",), *(("word", word) for word in words), *(("stem", word[:4]) for word in words)]
+    pairs = [(gap, *pair) for gap in (1, 2) for pair in zip(words, words[gap:])]
+    return dict.fromkeys(single, 1.0) | dict.fromkeys(pairs, 0.5)
+
+
+def plain_weight(z: float, n: float, ftrl: Ftrl) -> float:
+    shrunk = z - math.copysign(ftrl.l1, z) if abs(z) > ftrl.l1 else 0
+    return -shrunk / ((ftrl.beta + math.sqrt(n)) / ftrl.alpha + ftrl.l2)
+
+
+def plain_score(text: str, z: dict, n: dict, ftrl: Ftrl) -> float:
+    margin = sum(value * plain_weight(z[name], n[name], ftrl) for name, value in plain_features(text).items())
+    return 1 / (1 + math.exp(-margin))
+
+
+def plain_state(examples: list[tuple[str, int, list[int]]], ftrl: Ftrl) -> tuple[dict, dict]:
+    """Each example is a text, its label and its turn in every epoch."""
+    z, n = defaultdict(float), defaultdict(float)
+    sightings = Counter(name for text, *_ in examples for name in plain_features(text))
+    for epoch in range(ftrl.epochs):
+        learners = [(z.copy(), n.copy()) for _ in range(ftrl.learners)]
+        for text, toxic, turns in sorted(examples, key=lambda example: example[2][epoch]):
+            own_z, own_n = learners[turns[epoch] % ftrl.learners]
+            error = plain_score(text, own_z, own_n, ftrl) - toxic
+            for name, value in plain_features(text).items():
+                grown = own_n[name] + (error * value) ** 2
+                pull = (math.sqrt(grown) - math.sqrt(own_n[name])) / ftrl.alpha
+                own_z[name] += error * value - pull * plain_weight(own_z[name], own_n[name], ftrl)
+                own_n[name] = grown
+        for name, count in sightings.items():
+            divisor = min(max(count / ftrl.rare, 1), ftrl.learners)
+            z[name] += sum(own_z[name] - z[name] for own_z, _ in learners) / divisor
+            n[name] += sum(own_n[name] - n[name] for _, own_n in learners) / divisor
+    return z, n
+
+
+@pytest.mark.parametrize(("partitions", "overrides"), [(1, {"spark.sql.shuffle.partitions": "1"}), (8, AT_SCALE)])
+def test_scores_equal_a_plain_implementation_however_the_rows_are_partitioned(spark, partitions, overrides):
+    ftrl, choose, words = Ftrl(alpha=0.5, l1=1.0, l2=0.1, epochs=3), random.Random(0), prose(0, 14).split()
+    labels = [(number, int(number % 3 == 0)) for number in range(120)]
+    rows = [(number, " ".join(choose.sample(words, 6) + ["gronk"] * toxic)) for number, toxic in labels]
+    docs = documents(spark, rows, partitions)
+    turns = F.array(*(F.xxhash64("doc_id", "text", F.lit(epoch)) for epoch in range(ftrl.epochs))).alias("turns")
+    drawn = rows_of(docs.select("doc_id", "text", turns))
+    z, n = plain_state([(text, labels[number][1], own) for number, text, own in drawn[:100]], ftrl)
+    with settings(spark, overrides):
+        scored = score_toxicity(docs, train_toxicity(docs, frame(spark, labels[:100], LABELS), ftrl=ftrl))
+    expected = [(number, pytest.approx(plain_score(text, z, n, ftrl), abs=1e-4)) for number, text in rows]
+    assert rows_of(scored, "doc_id", "score") == expected
+
+
+def test_evidence_that_is_scattered_over_the_learners_passes_the_l1_term_together(spark):
+    """Each of six examples gives a gradient of about one half, and no learner gets five of them."""
+    ftrl = Ftrl(features=(Feature((0,), 10, 1.0),), l1=2.4, epochs=1)
+    docs, labels = documents(spark, [(n, "gronk") for n in range(6)]), frame(spark, [(n, 1) for n in range(6)], LABELS)
+    weight = plain_weight(-6 * 0.5, 6 * 0.25, ftrl)
+    assert train_toxicity(docs, labels, ftrl=ftrl).weights == pytest.approx([weight] * 2, rel=1e-5)
+
+
 def test_empty_tables(spark):
     model = train_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert rows_of(score_toxicity(documents(spark, [(1, "any text")]), model), "score") == [(0.5,)]

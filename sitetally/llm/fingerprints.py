@@ -106,7 +106,10 @@ class MinHash:
 
 
 def with_fingerprints(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """`docs` with a `fingerprint` on every row, repeated or not. Equal texts get equal ones; it is never null."""
+    """`docs` with a `fingerprint` on every row, repeated or not. Equal texts get equal ones; it is never null.
+
+    No rows give no rows. Nothing is shuffled.
+    """
     return docs.withColumn("fingerprint", minhash.fingerprint("text"))
 
 

@@ -44,7 +44,7 @@ def allot_copies(
     its source. The draw is a hash of id, size and `seed`, so reruns agree on any partitioning.
     Rows equal in id, size and preference tie, and are taken or left like one document. The null
     source is a source like any other. Documents get no copies if their size is null, zero or
-    negative, or their source has no positive weight; repeated weights add up.
+    negative, or their source has no positive weight; repeated weights add up. No rows give no rows.
     """
     allotted = _allot(docs, weights, size, preference, share, most_copies, seed)
     return unwrapped(allotted, {name: F.col(name) for name in ("size", "source_size", "target", "copies")})

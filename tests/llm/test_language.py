@@ -21,12 +21,16 @@ def model(spark):
     return train_languages(documents(spark, TRAINING + ignored), order=3)
 
 
-def plain_code_length(text: str, training: list[str], order: int) -> float:
+def plain_followers(training: list[str], order: int) -> dict[bytes, Counter]:
     followers = defaultdict(Counter)
     for known in map(str.encode, training):
         for at, byte in enumerate(known):
             for length in range(min(order, at) + 1):
                 followers[known[at - length : at]][byte] += 1
+    return followers
+
+
+def plain_code_length(text: str, followers: dict[bytes, Counter], order: int) -> float:
     data, bits = text.encode(), 0.0
     for at, byte in enumerate(data):
         excluded = set()
@@ -51,8 +55,8 @@ def assert_plain_code_lengths(spark, model: LanguageModel) -> None:
     texts = [*ODD_TEXTS, *(prose(("new", n), 30, lang) for lang in SYLLABLES for n in range(3)), "thcióнов Thing"]
     assert model.trunk.languages == sorted(SYLLABLES)
     for lang, found in zip(model.trunk.languages, bits_by_id(documents(spark, enumerate(texts)), model).T, strict=True):
-        training = [text for _, text, own in TRAINING if own == lang]
-        assert found == pytest.approx([plain_code_length(text or "", training, model.trunk.order) for text in texts])
+        followers = plain_followers([text for _, text, own in TRAINING if own == lang], model.trunk.order)
+        assert found == pytest.approx([plain_code_length(text or "", followers, model.trunk.order) for text in texts])
 
 
 def test_code_lengths_equal_a_plain_implementation(spark, model):

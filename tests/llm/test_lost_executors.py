@@ -1,37 +1,63 @@
 """Operators of many steps give the same result when shuffle files vanish under them."""
 
 import threading
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.llm import queries
+from sitetally.llm.spelling import count_words, group_spellings
 from tests.support import rows_of
 
 
 @contextmanager
-def losing_shuffle_files(spark, every_s: float):
-    """Make Spark forget all map output, as when an executor dies: three times, which any one stage may suffer."""
-    environment, done = spark._jsc.sc().env(), threading.Event()
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget each shuffle's map output once, as when an executor dies, and prove that it was made anew."""
+    tracker, done, lost = spark._jsc.sc().env().mapOutputTracker(), threading.Event(), {}
+    shuffles = tracker.shuffleStatuses()
+    numbers = shuffles.keySet()
+    earlier = set(numbers.mkString(" ").split())
 
     def lose() -> None:
-        for _ in range(3):
-            if not done.wait(every_s):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        while not done.wait(0.002):
+            for number in set(numbers.mkString(" ").split()) - earlier - set(lost):
+                if (found := shuffles.get(int(number))).isDefined() and found.get().findMissingPartitions().isEmpty():
+                    lost[number] = found.get()
+                    lost[number].removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
+                    tracker.incrementEpoch()
 
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        done.set()
-        saboteur.join()
+    with ThreadPoolExecutor(1) as pool:
+        saboteur = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+        saboteur.result()
+    assert any(status.numAvailableMapOutputs() for status in lost.values()), "no stage was run again"
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return group_spellings(count_words(queries.read_table(spark, folder, "documents")))
 
 
 @pytest.mark.parametrize(
-    "query", [queries.repeated_substrings, queries.jaccard_components, queries.trigram_perplexity, queries.source_mix]
+    "query",
+    [
+        queries.hilbert_shard_assignment,
+        queries.packed_pieces,
+        queries.trigram_perplexity,
+        queries.repeated_substrings,
+        queries.predicted_languages,
+        queries.jaccard_components,
+        queries.source_mix,
+        queries.toxicity_scores,
+        spelling_groups,
+    ],
 )
 def test_lost_shuffle_files_do_not_show(spark, data_dir, query):
     undisturbed = rows_of(query(spark, str(data_dir / "sf0.001")))
-    with losing_shuffle_files(spark, every_s=1):
+    with losing_shuffle_files(spark):
         assert rows_of(query(spark, str(data_dir / "sf0.001"))) == undisturbed

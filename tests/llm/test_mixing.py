@@ -48,6 +48,31 @@ def test_the_sample_has_a_fixed_size_unequal_probabilities_and_no_regard_to_part
     assert allot(docs.repartition(3)) == allotted
 
 
+def plain_copies(sizes: list[int], likings: list[float], draws: list[float], target: float) -> list[int]:
+    """Of one source: whole copies, then one more of each document in Pareto order while half of it still fits."""
+    certain, room = divmod(target, sum(sizes))
+    rate, mean = room / sum(sizes), sum(size * liking for size, liking in zip(sizes, likings)) / sum(sizes)
+    chances = [rate + min(rate, 1 - rate) * (liking - mean) for liking in likings]
+    ranks = [draw / (1 - draw) * (1 - chance) / chance for draw, chance in zip(draws, chances)]
+    copies = [int(certain)] * len(sizes)
+    for number in sorted(range(len(sizes)), key=ranks.__getitem__):
+        copies[number] += sizes[number] / 2 <= room
+        room -= sizes[number]
+    return copies
+
+
+def test_copies_equal_a_plain_pareto_ranking(spark):
+    choose, weights = random.Random(0), {"a": 1, "b": 2, None: 4}
+    rows = [(n, choose.choice([*weights, "a"]), choose.randint(1, 900), choose.randrange(9) / 8) for n in range(600)]
+    docs = frame(spark, rows, "doc_id long, source string, words long, liking double")
+    docs = docs.withColumn("uniform", F.expr("(shiftrightunsigned(xxhash64(doc_id, words, 5), 12) + 0.5D) / pow(2, 52)"))
+    wanted = frame(spark, weights.items(), WEIGHTS)
+    allotted = rows_of(allot_copies(docs, wanted, F.col("words"), preference=lambda row, _: row["liking"], seed=5))
+    for source, weight in weights.items():
+        _, _, sizes, likings, draws, *_, copies = zip(*(row for row in allotted if row[1] == source))
+        assert list(copies) == plain_copies(sizes, likings, draws, weight / 7 * sum(row[2] for row in rows))
+
+
 def test_the_mix_repeats_unchanged_rows_and_misses_by_at_most_half_a_document(spark):
     choose = random.Random(0)
     rows = [(n, "word " * choose.randint(1, 400), None, "ab"[n % 2]) for n in range(300)]

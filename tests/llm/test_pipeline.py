@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -6,7 +8,7 @@ import corpus_pipeline
 from sitetally.llm.frames import store
 from sitetally.llm.queries import SCHEMAS
 from sitetally.llm.tokens import TOKEN
-from tests.llm.corpus import assert_keeps_columns, documents, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, assert_keeps_columns, documents, prose, words_of
 from tests.support import arrow_table, rows_of
 
 PASSAGE = prose("shared", 120)
@@ -62,6 +64,38 @@ def test_the_mix_has_its_weights_and_all_of_it_is_packed(results):
     assert {len(np.frombuffer(sequence.input_ids, TOKEN)) for sequence in sequences} == {2048}
 
 
+@pytest.fixture(scope="module")
+def unfiltered(spark):
+    """What the later stages would get without the first: odd texts, each with and without all other columns."""
+    named = [(n, text, "north", "a", 1) for n, text in enumerate(ODD_TEXTS)]
+    return documents(spark, named + [(None, text) for text in ODD_TEXTS])
+
+
+def test_the_near_copy_stage_alone_keeps_every_text_without_words(spark, unfiltered):
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, unfiltered.union(unfiltered), "")
+    unnamed = [(None, text) for text in ODD_TEXTS if not words_of(text)]
+    assert Counter(rows_of(kept, "doc_id", "text")) == Counter([*enumerate(ODD_TEXTS), *unnamed])
+
+
+def test_the_passage_stage_alone_keeps_null_and_empty_texts(spark, unfiltered):
+    kept = corpus_pipeline.cut_repeated_passages(spark, unfiltered, "")
+    expected = [(text, None if text is None else len(text)) for text in ODD_TEXTS[:-1]]
+    assert Counter(rows_of(kept, "text", "n_chars")) == Counter(expected * 2)
+
+
+def test_the_mixing_stage_alone_drops_texts_without_words(spark, unfiltered):
+    mixed = rows_of(corpus_pipeline.mix_to_weights(spark, unfiltered, ""), "source", "text")
+    assert all(words_of(text) for _, text in mixed)
+    assert {text for source, text in mixed if source is None} == set(filter(words_of, ODD_TEXTS))
+
+
+def test_the_packing_stage_alone_gives_null_and_empty_texts_the_end_token(spark, unfiltered):
+    sequences = corpus_pipeline.pack_sequences(spark, unfiltered, "").collect()
+    firsts = [piece for sequence in sequences for piece in sequence.boundaries if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == Counter(ids(unfiltered))
+    assert [piece.length for piece in firsts if piece.doc_id in (0, 1)] == [1, 1]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pq.write_table(arrow_table([], SCHEMAS["documents"]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 from sitetally.llm import queries
 from tests.llm.corpus import words_of
 from tests.llm.test_jaccard import plain_groups
-from tests.llm.test_quality import plain_counts
-from tests.llm.test_repeats import plain_removal
+from tests.llm.test_language import plain_code_length, plain_followers
+from tests.llm.test_perplexity import PlainKneserNey
+from tests.llm.test_quality import plain_counts, plain_reason
+from tests.llm.test_repeats import plain_passages, plain_removal
 
 
 @pytest.fixture(scope="module")
@@ -63,12 +65,22 @@ def test_perplexity_keeps_good_documents_and_drops_most_junk(run, docs):
     assert kept[1] > 0.95 and kept[0] < 0.5
 
 
+@pytest.mark.parametrize("folder", ["sf0.001"], indirect=True)
+def test_held_out_perplexities_equal_a_plain_model(run, docs):
+    plain = PlainKneserNey(list(docs.text[(docs.quality == 1) & ~docs.held_out]))
+    found = run(queries.trigram_perplexity).perplexity[docs.held_out]
+    assert np.allclose(found, docs.text[docs.held_out].map(plain.perplexity), equal_nan=True)
+
+
 def test_repeated_substrings(run, docs):
     expected = [
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for text, (spans, kept) in zip(docs.text, plain_removal(list(docs.text), 400))
     ]
-    assert tuples(run(queries.repeated_substrings), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    found, passages = run(queries.repeated_substrings), plain_passages(list(docs.text), 51)
+    assert tuples(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    expected = [(len(runs), sum(end - start for start, end in runs), bool(runs)) for runs in passages]
+    assert tuples(found, "n_passages", "n_passage_words", "has_repeated_passage") == expected
 
 
 def test_held_out_languages(run, docs):
@@ -77,10 +89,20 @@ def test_held_out_languages(run, docs):
     assert (found.lang_pred == docs.lang)[docs.held_out].mean() > 0.98
 
 
+@pytest.mark.parametrize("folder", ["sf0.001"], indirect=True)
+def test_held_out_languages_equal_those_of_plain_trees(run, docs):
+    trees = {lang: plain_followers(list(own), 4) for lang, own in docs.text[~docs.held_out].groupby(docs.lang)}
+    found = run(queries.predicted_languages)
+    for doc_id, text in docs.text[docs.held_out & (found.lang_pred != "und")].items():
+        bits, lang = min((plain_code_length(text, followers, 4), lang) for lang, followers in trees.items())
+        assert (found.lang_pred[doc_id], found.bits_per_byte[doc_id] * len(text.encode())) == (lang, pytest.approx(bits))
+
+
 def test_compression_quality(run, docs):
     found = run(queries.compression_quality)
     assert tuples(found, *found.columns[:5]) == list(map(plain_counts, docs.text))
     assert found.base_failed.equals((found.n_words < 50) | (2 * found.n_repeat_words > found.n_words))
+    assert list(found.reject_reason.fillna("")) == [plain_reason(text) or "" for text in docs.text]
     assert not found.kept[found.base_failed].any() and found.kept[~found.base_failed & (docs.quality == 1)].all()
 
 

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from itertools import product
 
@@ -17,6 +18,37 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_cells(values: list, bits: int) -> list[int]:
+    known = sorted(value for value in values if value is not None)
+    middles = {value: known.index(value) + known.count(value) / 2 for value in known}
+    return [int(middles[known[0] if value is None else value] * 2**bits / len(known)) for value in values]
+
+
+def plain_curve_index(x: int, y: int, side: int) -> int:
+    """By the curve's definition: four copies of half the size, of which the first and the last are mirrored."""
+    if side == 1:
+        return 0
+    half = side // 2
+    quarter, x, y = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x // half, y // half)), x % half, y % half
+    x, y = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quarter, (x, y))
+    return quarter * half**2 + plain_curve_index(x, y, half)
+
+
+def test_places_equal_a_plain_sort_along_the_curve(spark):
+    choose = random.Random(0)
+    sources = choose.choices([None, *"abcdefgh", *["hot"] * 5], k=400)
+    sizes = [choose.choice([None, 7, choose.randrange(999), choose.randrange(999)]) for _ in sources]
+    cells = zip(plain_cells(sources, 5), plain_cells(sizes, 5))
+    along_curve = sorted((plain_curve_index(x, y, 32), doc_id) for doc_id, (x, y) in enumerate(cells))
+    expected, filled = [], Counter()
+    for position, (index, doc_id) in enumerate(along_curve):
+        expected.append((doc_id, index, shard := position * 7 // 400, filled[shard]))
+        filled[shard] += 1
+    docs = documents(spark, [(doc_id, None, None, *own) for doc_id, own in enumerate(zip(sources, sizes))])
+    sharded = hilbert_shards(docs, ["source", "n_chars"], 7, bits=5)
+    assert rows_of(sharded, "doc_id", "curve_index", "shard", "slot") == sorted(expected)
+
+
 def test_shards_are_even_runs_of_the_curve_despite_a_hot_cell_nulls_and_repeats(spark):
     rows = [(n, "t", "en", "hot", 7) if n % 2 else (n, "t", "abc"[n % 3], f"s{n % 11}", n) for n in range(500)]
     rows += [(None, text, None, None, None) for text in [*ODD_TEXTS, "long " * 200_000]] + rows[:5]

@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import binary_runs, bounds_of, flat_bytes, in_portions, read_runs, run_sums, scramble
@@ -114,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     knows no language, is UNDETERMINED with score 0 and null bits. No rows give no rows. The findings are
     joined back by key, so the texts are shuffled only if they are selected from the result.
     """
-    rows = lookup(wrapped(docs, *row_key()), _findings(docs, model), KEY)
+    rows = lookup(wrapped(docs, *row_key()), _findings(docs, model, F.lit(True)), KEY)
     language = F.get(F.lit(model.trunk.languages).cast("array<string>"), "language")
     found = {"lang_pred": F.coalesce(language, F.lit(UNDETERMINED)), "score": F.coalesce("score", F.lit(0.0))}
     return unwrapped(rows, found | {"bits_per_byte": F.col("bits_per_byte")})
@@ -129,7 +129,7 @@ def keep_identified(
     which marks a language that the model has not learned.
     """
     unclear = (F.col("score") < least_score) | (F.col("bits_per_byte") > most_bits_per_byte)
-    rejected = store(_findings(docs, model).where(unclear).select(*KEY))
+    rejected = _findings(docs, model, unclear).select(*KEY)
     return unwrapped(lookup(wrapped(_determinable(docs, model), *row_key()), rejected, KEY, "left_anti"), {})
 
 
@@ -147,8 +147,8 @@ def _determinable(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.where(F.col("text").rlike(r"\p{L}") & F.lit(bool(model.trunk.languages)))
 
 
-def _findings(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per key of a determinable text."""
+def _findings(docs: DataFrame, model: LanguageModel, wanted: Column) -> DataFrame:
+    """One row per key of a determinable text, if its findings are `wanted`."""
     kept_in = scratch_folder(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         coded = code_lengths(_determinable(docs, model), model).withColumn("fewest", F.array_min("bits"))
@@ -158,7 +158,7 @@ def _findings(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "1 / aggregate(bits, 0D, (odds, own) -> odds + pow(2, fewest - own)) AS score",
             "fewest / bytes AS bits_per_byte",
         )
-        return store(best.dropDuplicates(KEY), kept_in)
+        return store(best.where(wanted).dropDuplicates(KEY), kept_in)
 
 
 def _answers(questions: DataFrame, model: LanguageModel, trunk: Broadcast) -> DataFrame:

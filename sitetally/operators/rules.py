@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import Salt, lookup
+from sitetally.operators.joins import Salt, lookup, stack
 from sitetally.sinks.scratch import materialize
 
 
@@ -43,12 +43,19 @@ class RuleBook:
 
 
 def keyword_book(rules: DataFrame, text: str) -> RuleBook:
-    """Rules that match if one of their `keywords` occurs, as plain text, in the lower-cased column."""
+    """Rules that match if one of their `keywords` occurs, as plain text, in the lower-cased column.
+
+    A rule also matches if the regular expression in its optional column `pattern` is found there. Such rules
+    are tried on every distinct text, so long lists of words belong in `keywords`. A null text matches nothing.
+    """
     lowered = F.lower(text)
+    pattern = (F.col("pattern") if "pattern" in rules.columns else F.lit(None).cast("string")).alias("pattern")
+    by_keyword = rules.select("rule_rank", "label", F.explode("keywords").alias("keyword"))
+    by_pattern = rules.select("rule_rank", "label", F.lit("").alias("keyword"), pattern).where("pattern != ''")
     return RuleBook(
-        rules=rules.select("rule_rank", "label", F.explode("keywords").alias("keyword")),
+        rules=stack(by_keyword, by_pattern),
         attributes=(text,),
         anchor=F.substring("keyword", 1, 1),
         probes=F.array_distinct(F.array_append(F.split(lowered, ""), "")),
-        condition=F.contains(lowered, F.col("keyword")),
+        condition=F.coalesce(F.regexp_like(lowered, F.col("pattern")), F.contains(lowered, F.col("keyword"))),
     )

@@ -13,7 +13,7 @@ SCHEMAS = {
     "label_rules": (
         "rule_rank bigint, rule_set string, label string, contractor string, site string, "
         "plan_types array<string>, objects array<string>, object_null_ok boolean, divisions array<string>, "
-        "division_null_ok boolean, division_not string, keywords array<string>"
+        "division_null_ok boolean, division_not string, keywords array<string>, pattern string"
     ),
     # Deliveries.
     "order_fact_lines": f"{_PROCUREMENT_LINE}, nomenclature string, reserve_document string, provision_year int",

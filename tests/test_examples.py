@@ -5,13 +5,14 @@ from datetime import date, datetime
 from sitetally.operators import sheets
 from sitetally.operators.rules import keyword_book
 from sitetally.operators.sheets import Layout, number, text
-from sitetally.plans.gates import analysis, presence, shifts
+from sitetally.plans.gates import analysis, presence, shifts, staff
 from sitetally.plans.procurement import mart
 from sitetally.plans.procurement.loads import BUDGET, DELIVERIES, ORDERS
 from sitetally.plans.watches import activity
 from sitetally.plans.watches.reports import work_share_trend
+from sitetally.sources.raw import Sources
 from sitetally.sources.schemas import SCHEMAS
-from tests.support import frame, rows_of, sheet
+from tests.support import frame, rows_of, sheet, write_sources
 
 STAYS = (
     "first_event_id bigint, entry_time timestamp_ntz, exit_time timestamp_ntz, "
@@ -62,6 +63,19 @@ def test_the_first_rule_with_a_keyword_in_the_title_wins(spark):
     assert dict(rows_of(labelled)) == {"Senior Foreman": "Senior", "FOREMAN": "Line", "cc": None, None: None}
 
 
+def test_patterns_and_keywords_compete_by_rank(spark, tmp_path):
+    rules = [
+        {"rule_rank": 1, "label": "Chief", "pattern": r"^гл(авный|\.) ?(инженер|механик)", "keywords": ["director"]},
+        {"rule_rank": 2, "label": "Engineer", "keywords": ["инженер"], "pattern": ""},
+        {"rule_rank": 3, "label": "Worker", "pattern": r"\d разряда$"},
+    ]
+    sources = Sources(spark, write_sources(tmp_path, label_rules=[rule | {"rule_set": "staff"} for rule in rules]))
+    groups = {"Гл.механик": "Chief", "ГЛАВНЫЙ инженер": "Chief", "Art Director": "Chief", "Маляр 5 разряда": "Worker"}
+    groups |= {"Инженер 1 разряда": "Engineer", "Зам. гл. механика": None, "": None, None: None}
+    grouped = staff.with_staff_groups(frame(spark, zip(groups), "position_name string"), sources)
+    assert dict(rows_of(grouped, "position_name", "staff_group")) == groups and grouped.count() == len(groups)
+
+
 def test_a_sheet_with_moved_repeated_and_missing_headers(spark):
     layout = Layout("s", header_row=1, stamp=(0, 0), fields=(text("code", 0), number("second", "Sum", 2)))
     good = sheet(

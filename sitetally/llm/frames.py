@@ -3,19 +3,18 @@
 import math
 import pickle
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitetally.llm.arrays import portions
 from sitetally.llm.words import WORD_PATTERN
-from sitetally.operators.joins import lookup
 from sitetally.operators.sizes import shuffle_width
 from sitetally.sinks.folders import Folder
 from sitetally.sinks.scratch import materialize
@@ -116,14 +115,12 @@ def part_count(rows: DataFrame, amount: int, per_part: int) -> int:
     return max(1, math.ceil(amount / per_part), min(shuffle_width(rows), math.ceil(64 * amount / per_part)))
 
 
-def most_frequent(counts: DataFrame, most: int, within: Sequence[str] = ()) -> DataFrame:
-    """At most `most` rows per group, those with the highest `count`. Rows of equal count stay or go together.
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """At most `most` rows, those with the highest `count`. Rows of equal count stay or go together.
 
-    The cut is found on the histogram of the counts, which has fewer than sqrt(2 * their sum) rows.
+    The cut is found on the top of the histogram of the counts, of which no more than `most` rows are fetched.
     """
-    counts = counts.withColumn("group", F.struct(F.lit(0).alias("all"), *within))
-    histogram = counts.groupBy("group", "count").agg(F.count("*").alias("rows"))
-    so_far = F.sum("rows").over(Window.partitionBy("group").orderBy(F.desc("count")))
-    fitting = histogram.withColumn("so_far", so_far).where(F.col("so_far") <= most)
-    cuts = store(fitting.groupBy("group").agg(F.min("count").alias("least")))
-    return lookup(counts, cuts, "group", "inner").where("count >= least").drop("group", "least")
+    histogram = counts.groupBy("count").agg(F.count("*").alias("rows"))
+    top = histogram.orderBy(F.desc("count")).limit(most).toArrow().sort_by([("count", "descending")])
+    fitting = top["count"].to_numpy()[np.cumsum(top["rows"].to_numpy()) <= most]
+    return counts.where(F.col("count") >= int(fitting[-1])) if len(fitting) else counts.limit(0)

@@ -9,6 +9,9 @@ on from one state. What they add to its accumulators is then merged. For a rare
 summed, so that scattered evidence passes the L1 term together. For a frequent one it is averaged,
 since each learner has made the whole correction itself. Weights come from the merged state only,
 and depend neither on the cluster nor on how the input is partitioned.
+
+The state lies in shards. The learners are sent only its *live* coordinates, whose evidence is beyond
+the L1 term or within the spread of their gradients from it. The others have no weight to act with.
 """
 
 import string
@@ -24,20 +27,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import flat_bytes, in_portions, read_runs, run_numbers, run_sums
-from sitetally.llm.cells import to_cells
+from sitetally.llm.cells import squeeze, unsqueeze
 from sitetally.llm.frames import measure_texts, share, store
 from sitetally.llm.words import split_words, word_grams
-from sitetally.sinks.scratch import scratch_scope
+from sitetally.sinks.scratch import scratch_folder, scratch_scope
+from sitetally.sinks.tables import no_rows
 
 _SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
 _PORTION_BYTES = 256 << 10
-_SHARD_COORDINATES = 1 << 17
+_SHARD_COORDINATES = 1 << 18
 
 # Per coordinate: the gradients summed and pulled towards past weights, and the sum of their squares.
 _STATE = np.dtype([("coordinate", "<i4"), ("evidence", "<f4"), ("squares", "<f4")])
 # What one learner adds to these, and from how many examples.
 _CHANGE = np.dtype([*_STATE.descr, ("examples", "<u2")])
+_SHARDS = "shard long, state binary, live binary"
 
 
 class Feature(NamedTuple):
@@ -95,7 +100,6 @@ def train_toxicity(
     `labels` has `doc_id` and `toxic`, 0 or 1. Labels with a null in either are ignored, and an id
     with conflicting labels is toxic. A repeated row is one example, and a null text an empty one.
     The model has at most one weight per coordinate of `ftrl.features`; without examples it has none.
-    The state that is broadcast in each epoch has the same bound, at twelve bytes a coordinate.
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
@@ -106,9 +110,7 @@ def train_toxicity(
         thinned = marked.where(draw * marked.count() < 2 * most_examples + 100)
         chosen = F.broadcast(thinned.orderBy(draw).limit(most_examples))
         examples = store(docs.select("doc_id", "text").join(chosen, "doc_id").distinct())
-        state = np.zeros(0, _STATE)
-        for epoch in range(ftrl.epochs):
-            state = _after_epoch(state, examples, epoch, ftrl)
+        state = _live_part(_state_after(ftrl.epochs, examples, ftrl))
     state = state[np.abs(state["evidence"]) > ftrl.l1]
     values = _values(ftrl.features)[np.searchsorted(_first_coordinates(ftrl.features), state["coordinate"], "right")]
     weights = ftrl.weights(state["evidence"], np.sqrt(state["squares"])) * values
@@ -133,21 +135,26 @@ def _score(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return _logistic(run_sums(weights, bounds))
 
 
-def _after_epoch(state: np.ndarray, examples: DataFrame, epoch: int, ftrl: Ftrl) -> np.ndarray:
-    shared = share(examples.sparkSession, state)
-    drawn = examples.select("text", "toxic", F.xxhash64("doc_id", "text", F.lit(epoch)).alias("turn"))
-    dealt = drawn.repartitionById(ftrl.learners, F.pmod("turn", F.lit(ftrl.learners)).cast("int"))
-    changes = dealt.sortWithinPartitions("turn").mapInArrow(
-        lambda batches: _learn(batches, shared.value, ftrl), "shard long, changes binary"
-    )
-    merged = changes.groupBy("shard").applyInArrow(lambda cells: _merge(cells, ftrl), "shard long, change binary")
-    added = read_runs(merged.toArrow().sort_by("shard")["change"], _STATE)[0].copy()
-    shared.destroy()
-    # Every epoch meets the same coordinates.
-    if len(state):
-        added["evidence"] += state["evidence"]
-        added["squares"] += state["squares"]
-    return added
+def _state_after(epochs: int, examples: DataFrame, ftrl: Ftrl) -> DataFrame:
+    """The shards of the state, each with its `live` part once more. The earlier states are freed on the way."""
+    spark = examples.sparkSession
+    if not epochs:
+        return no_rows(spark, _SHARDS)
+    kept_in = scratch_folder(spark)
+    with scratch_scope(spark):
+        before = _state_after(epochs - 1, examples, ftrl)
+        live = share(spark, _live_part(before))
+        drawn = examples.select("text", "toxic", F.xxhash64("doc_id", "text", F.lit(epochs - 1)).alias("turn"))
+        dealt = drawn.repartitionById(ftrl.learners, F.pmod("turn", F.lit(ftrl.learners)).cast("int"))
+        changes = dealt.sortWithinPartitions("turn").mapInArrow(
+            lambda batches: _learn(batches, live.value, ftrl), "shard long, changes binary"
+        )
+        both = before.drop("live").groupBy("shard").cogroup(changes.groupBy("shard"))
+        return store(both.applyInArrow(lambda shard, cells: _merge(shard, cells, ftrl), _SHARDS), kept_in)
+
+
+def _live_part(shards: DataFrame) -> np.ndarray:
+    return read_runs(shards.select("shard", "live").toArrow().sort_by("shard")["live"], _STATE)[0]
 
 
 def _learn(batches: Iterable[pa.RecordBatch], state: np.ndarray, ftrl: Ftrl) -> Iterator[pa.RecordBatch]:
@@ -167,18 +174,25 @@ def _learn(batches: Iterable[pa.RecordBatch], state: np.ndarray, ftrl: Ftrl) ->
             evidence[row] = own_evidence + gradient - (np.sqrt(grown) - scale) / ftrl.alpha * weights
     evidence[state["coordinate"]] -= state["evidence"]
     squares[state["coordinate"]] -= state["squares"]
-    met = np.flatnonzero(examples > 0)
-    changes = np.rec.fromarrays([met, evidence[met], squares[met], examples[met].clip(max=0xFFFF)], _CHANGE)
-    yield pa.record_batch(to_cells(met // _SHARD_COORDINATES, changes=changes))
+    for shard, first in enumerate(range(0, len(examples), _SHARD_COORDINATES)):
+        if len(met := first + np.flatnonzero(examples[first : first + _SHARD_COORDINATES] > 0)):
+            changes = np.rec.fromarrays([met, evidence[met], squares[met], examples[met].clip(max=0xFFFF)], _CHANGE)
+            yield pa.record_batch({"shard": [shard], "changes": [squeeze(np.asarray(changes))]})
 
 
-def _merge(cells: pa.Table, ftrl: Ftrl) -> pa.Table:
-    changes, first = read_runs(cells["changes"], _CHANGE)[0], cells["shard"][0].as_py() * _SHARD_COORDINATES
+def _merge(shard: pa.Table, cells: pa.Table, ftrl: Ftrl) -> pa.Table:
+    changes = np.concatenate([unsqueeze(cell, _CHANGE) for cell in cells["changes"].to_pylist()])
+    first = changes["coordinate"].min()
     evidence, squares, examples = (np.bincount(changes["coordinate"] - first, changes[n]) for n in _CHANGE.names[1:])
-    met = np.flatnonzero(examples)
+    met = np.flatnonzero(examples > 0)
     divisor = np.clip(examples[met] / ftrl.rare, 1, ftrl.learners)
-    change = np.rec.fromarrays([first + met, evidence[met] / divisor, squares[met] / divisor], _STATE)
-    return pa.table({"shard": cells["shard"][:1], "change": [change.tobytes()]})
+    state = np.asarray(np.rec.fromarrays([first + met, evidence[met] / divisor, squares[met] / divisor], _STATE))
+    # Every epoch meets the same coordinates.
+    for before in (unsqueeze(squeezed, _STATE) for squeezed in shard["state"].to_pylist()):
+        state["evidence"] += before["evidence"]
+        state["squares"] += before["squares"]
+    live = state[np.abs(state["evidence"]) + np.sqrt(state["squares"]) > ftrl.l1]
+    return pa.table({"shard": cells["shard"][:1], "state": [squeeze(state)], "live": [live.tobytes()]})
 
 
 def _present(texts: pa.Array, features: tuple[Feature, ...]) -> tuple[np.ndarray, np.ndarray]:

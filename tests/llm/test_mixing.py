@@ -65,7 +65,7 @@ def test_copies_equal_a_plain_pareto_ranking(spark):
     choose, weights = random.Random(0), {"a": 1, "b": 2, None: 4}
     rows = [(n, choose.choice([*weights, "a"]), choose.randint(1, 900), choose.randrange(9) / 8) for n in range(600)]
     docs = frame(spark, rows, "doc_id long, source string, words long, liking double")
-    docs = docs.withColumn("uniform", F.expr("(shiftrightunsigned(xxhash64(doc_id, words, 5), 12) + 0.5D) / pow(2, 52)"))
+    docs = docs.withColumn("drawn", F.expr("(shiftrightunsigned(xxhash64(doc_id, words, 5), 12) + 0.5D) / pow(2, 52)"))
     wanted = frame(spark, weights.items(), WEIGHTS)
     allotted = rows_of(allot_copies(docs, wanted, F.col("words"), preference=lambda row, _: row["liking"], seed=5))
     for source, weight in weights.items():

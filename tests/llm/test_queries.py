@@ -95,7 +95,8 @@ def test_held_out_languages_equal_those_of_plain_trees(run, docs):
     found = run(queries.predicted_languages)
     for doc_id, text in docs.text[docs.held_out & (found.lang_pred != "und")].items():
         bits, lang = min((plain_code_length(text, followers, 4), lang) for lang, followers in trees.items())
-        assert (found.lang_pred[doc_id], found.bits_per_byte[doc_id] * len(text.encode())) == (lang, pytest.approx(bits))
+        assert found.lang_pred[doc_id] == lang
+        assert found.bits_per_byte[doc_id] == pytest.approx(bits / len(text.encode()))
 
 
 def test_compression_quality(run, docs):

@@ -75,7 +75,9 @@ def plain_state(examples: list[tuple[str, int, list[int]]], ftrl: Ftrl) -> tuple
     z, n = defaultdict(float), defaultdict(float)
     sightings = Counter(name for text, *_ in examples for name in plain_features(text))
     for epoch in range(ftrl.epochs):
-        learners = [(z.copy(), n.copy()) for _ in range(ftrl.learners)]
+        live = [name for name in z if abs(z[name]) + math.sqrt(n[name]) > ftrl.l1]
+        sent_z, sent_n = (defaultdict(float, {name: sums[name] for name in live}) for sums in (z, n))
+        learners = [(sent_z.copy(), sent_n.copy()) for _ in range(ftrl.learners)]
         for text, toxic, turns in sorted(examples, key=lambda example: example[2][epoch]):
             own_z, own_n = learners[turns[epoch] % ftrl.learners]
             error = plain_score(text, own_z, own_n, ftrl) - toxic
@@ -86,8 +88,8 @@ def plain_state(examples: list[tuple[str, int, list[int]]], ftrl: Ftrl) -> tuple
                 own_n[name] = grown
         for name, count in sightings.items():
             divisor = min(max(count / ftrl.rare, 1), ftrl.learners)
-            z[name] += sum(own_z[name] - z[name] for own_z, _ in learners) / divisor
-            n[name] += sum(own_n[name] - n[name] for _, own_n in learners) / divisor
+            z[name] += sum(own_z[name] - sent_z[name] for own_z, _ in learners) / divisor
+            n[name] += sum(own_n[name] - sent_n[name] for _, own_n in learners) / divisor
     return z, n
 
 

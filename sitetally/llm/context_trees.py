@@ -7,7 +7,6 @@ further down. The trees do not adapt to the text being coded.
 A *gram*, a context with its following byte, is one number: a 1 bit and then its bytes. So is a context.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +14,8 @@ import pandas as pd
 
 from sitetally.llm.arrays import eight_byte_windows, equal_runs, run_sums
 
+UNITS_PER_BIT = 1 << 22
+
 # How often a gram occurs in the language of a given number.
 GRAM_COUNT = np.dtype([("language", "<i4"), ("gram", "<i8"), ("count", "<i8")])
 
@@ -37,15 +38,8 @@ def grow_trees(counts: np.ndarray, languages: int) -> list[ContextTree]:
     return [_tree(own["gram"].copy(), own["count"].copy()) for own in np.split(counts, ends)[:-1]]
 
 
-def gram_bits(grams: np.ndarray, trees: Sequence[ContextTree], order: int) -> np.ndarray:
-    """The code length of each gram's last byte (row) under each tree (column), escapes included."""
-    bits = np.empty((len(grams), len(trees)))
-    for column, tree in enumerate(trees):
-        bits[:, column] = tree_bits(grams, tree, order)
-    return bits
-
-
-def tree_bits(grams: np.ndarray, tree: ContextTree, order: int) -> np.ndarray:
+def code_units(grams: np.ndarray, tree: ContextTree, order: int) -> np.ndarray:
+    """The code length of each gram's last byte, escapes included, in whole units that add up alike in any order."""
     bits, excluded_count, excluded_bytes = np.zeros((3, len(grams)))
     uncoded = np.ones(len(grams), bool)
     for length in range(order + 1, 0, -1):
@@ -60,7 +54,7 @@ def tree_bits(grams: np.ndarray, tree: ContextTree, order: int) -> np.ndarray:
         excluded_count[rows], excluded_bytes[rows] = tree.shadow[context], tree.distinct[context]
         uncoded[rows] = gram < 0
     bits[uncoded] += np.log2(256 - excluded_bytes[uncoded])
-    return bits
+    return np.rint(bits * UNITS_PER_BIT).astype(np.int64)
 
 
 def branch_roots(grams: np.ndarray, trunk: pd.Index, order: int) -> np.ndarray:

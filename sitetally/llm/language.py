@@ -22,17 +22,18 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from sitetally.llm.arrays import binary_runs, bounds_of, flat_bytes, in_portions, read_runs, run_sums, scramble
-from sitetally.llm.cells import stable_order, to_cells
+from sitetally.llm.arrays import bounds_of, equal_runs, flat_bytes, in_portions, read_runs, run_sums, scramble
+from sitetally.llm.cells import squeeze, stable_order, to_cells, unsqueeze
 from sitetally.llm.context_trees import (
     GRAM_COUNT,
+    UNITS_PER_BIT,
     ContextTree,
     branch_roots,
-    gram_bits,
+    code_units,
     grams_of,
     grow_trees,
-    tree_bits,
 )
 from sitetally.llm.frames import KEY, most_frequent, row_key, share, store, unwrapped, wrapped
 from sitetally.operators.joins import Salt, lookup
@@ -41,13 +42,25 @@ from sitetally.sinks.scratch import scratch_folder, scratch_scope
 UNDETERMINED = "und"
 
 _PORTION_BYTES = 3 << 20
+# A block is closed once so much is left of its texts. The larger it is, the fewer grams are asked about again.
+_BLOCK_BYTES = 16 << 20
 _SHARD_GRAMS = 250_000
 # A shard is copied to one more task, a *lane*, for every so many bytes of answers that it has to give.
 _LANE_BYTES = 16 << 20
 
 # A text in its block, with the number of its bytes that the trunk cannot code.
 _TEXT = np.dtype([("key", "<i8"), ("tag", "<i4"), ("bytes", "<i4"), ("open", "<i4")])
-_BLOCK = "block long, texts binary, bits binary, uses binary, questions array<struct<shard long, grams binary>>"
+_QUESTIONS = pa.list_(pa.struct({"shard": pa.int64(), "count": pa.int64(), "grams": pa.binary()}))
+_BLOCK = pa.schema({"block": "int64", "texts": "binary", "units": "binary", "uses": "binary", "questions": _QUESTIONS})
+
+
+class _Coded(NamedTuple):
+    """Texts that the trunk has coded: the number of the `first`, their code units per language, and the grams left."""
+
+    first: np.ndarray
+    texts: np.ndarray
+    units: np.ndarray
+    open_grams: np.ndarray
 
 
 @dataclass(eq=False)
@@ -137,7 +150,7 @@ def code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row of `docs` its row key, the text's `bytes`, and the `bits` that it takes under each language."""
     trunk = share(docs.sparkSession, model.trunk)
     numbered = docs.select(*row_key(), F.monotonically_increasing_id().alias("number"), "text")
-    blocks = store(numbered.mapInArrow(lambda batches: _code_in_trunk(batches, trunk.value), _BLOCK))
+    blocks = store(numbered.mapInArrow(lambda batches: _to_blocks(batches, trunk.value), from_arrow_schema(_BLOCK)))
     answers = _answers(blocks.select("block", F.inline("questions")), model, trunk)
     both = blocks.drop("questions").groupBy("block").cogroup(answers.groupBy("asker"))
     return both.applyInArrow(_add_up, "key long, tag int, bytes int, bits array<double>")
@@ -163,7 +176,7 @@ def _findings(docs: DataFrame, model: LanguageModel, wanted: Column) -> DataFram
 
 def _answers(questions: DataFrame, model: LanguageModel, trunk: Broadcast) -> DataFrame:
     """Join the blocks' questions with the shards, each in as many lanes as its own questions need."""
-    answer_bytes = F.sum(F.length("grams")) * len(model.trunk.languages)
+    answer_bytes = 4 * len(model.trunk.languages) * F.sum("count")
     lanes = store(questions.groupBy("shard").agg((F.floor(answer_bytes / _LANE_BYTES) + 1).alias("lanes")))
     asked = lookup(questions, lanes, "shard", "inner", salt=Salt("block"))
     asked = asked.selectExpr("shard", "pmod(xxhash64(block), lanes) AS lane", "block", "grams")
@@ -171,30 +184,50 @@ def _answers(questions: DataFrame, model: LanguageModel, trunk: Broadcast) -> Da
     copies = lookup(shards, lanes, "shard", "inner")
     copies = copies.selectExpr("shard", "explode(sequence(0L, lanes - 1)) AS lane", "counts")
     both = asked.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-    return both.applyInArrow(lambda own, shard: _answer(own, shard, trunk.value), "asker long, shard long, bits binary")
+    return both.applyInArrow(lambda own, held: _answer(own, held, trunk.value), "asker long, shard long, units binary")
 
 
-def _code_in_trunk(batches: Iterable[pa.RecordBatch], trunk: Trunk) -> Iterator[pa.RecordBatch]:
-    """A row per block: the bits so far, the grams to ask about, and for each open byte which of those it `uses`."""
+def _to_blocks(batches: Iterable[pa.RecordBatch], trunk: Trunk) -> Iterator[pa.RecordBatch]:
+    held = []
     for batch in in_portions(batches, _PORTION_BYTES):
-        data, bounds = flat_bytes(batch["text"])
-        encoded = pa.array(grams_of(data, bounds, trunk.order)).dictionary_encode()
-        grams, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        shard = trunk.shard_of(grams)
-        is_open = shard >= 0
-        bits = np.empty((len(batch), len(trunk.languages)))
-        for column, tree in enumerate(trunk.trees):
-            bits[:, column] = run_sums(np.where(is_open, 0, tree_bits(grams, tree, trunk.order))[uses], bounds)
-
-        asked, place = np.flatnonzero(is_open)[stable_order(shard[is_open])], np.zeros(len(grams), np.int32)
-        place[asked] = np.arange(len(asked))
-        open_bytes = np.flatnonzero(is_open[uses])
-        sizes = np.diff(bounds), np.diff(np.searchsorted(open_bytes, bounds))
-        texts = np.rec.fromarrays([*(batch[name].to_numpy() for name in KEY), *sizes], _TEXT)
-        cells = pa.record_batch(to_cells(shard[asked], grams=grams[asked])).to_struct_array()
-        held = {"texts": [texts.tobytes()], "bits": [bits.tobytes()], "uses": [place[uses[open_bytes]].tobytes()]}
-        questions = pa.ListArray.from_arrays([0, len(cells)], cells)
-        yield pa.record_batch({"block": batch["number"][:1], **held, "questions": questions})
+        held.append(_code_in_trunk(batch, trunk))
+        if sum(part.nbytes for portion in held for part in portion) >= _BLOCK_BYTES:
+            yield _block(held, trunk)
+            held = []
+    if held:
+        yield _block(held, trunk)
+
+
+def _code_in_trunk(batch: pa.RecordBatch, trunk: Trunk) -> _Coded:
+    data, bounds = flat_bytes(batch["text"])
+    encoded = pa.array(grams_of(data, bounds, trunk.order)).dictionary_encode()
+    grams, uses = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    is_open = trunk.contexts.get_indexer(grams >> 8) < 0
+    units, of_gram = np.empty((len(batch), len(trunk.trees)), np.int64), np.zeros(len(grams), np.int64)
+    for column, tree in enumerate(trunk.trees):
+        of_gram[~is_open] = code_units(grams[~is_open], tree, trunk.order)
+        units[:, column] = run_sums(of_gram[uses], bounds)
+    open_bytes = np.flatnonzero(is_open[uses])
+    sizes = np.diff(bounds), np.diff(np.searchsorted(open_bytes, bounds))
+    texts = np.rec.fromarrays([*(batch[name].to_numpy() for name in KEY), *sizes], _TEXT)
+    return _Coded(np.array(batch["number"][:1].to_pylist()), texts, units, grams[uses[open_bytes]])
+
+
+def _block(portions: list[_Coded], trunk: Trunk) -> pa.RecordBatch:
+    """One row: the units so far, the ascending grams to ask each shard about, and which one each open byte `uses`."""
+    coded = _Coded._make(map(np.concatenate, zip(*portions)))
+    uses, grams = pd.factorize(coded.open_grams, sort=True)
+    shard = trunk.shard_of(grams)
+    order = stable_order(shard)
+    questions = [
+        {"shard": shard[own[0]], "count": len(own), "grams": squeeze(np.diff(grams[own], prepend=0))}
+        for own in np.split(order, equal_runs(shard[order]))[1:-1]
+    ]
+    # The order of a text's bytes no longer matters. Sorted, their uses lie about a byte's worth apart.
+    uses = np.sort(np.repeat(np.arange(len(coded.texts)) * len(grams), coded.texts["open"]) + np.argsort(order)[uses])
+    held = {"texts": coded.texts, "units": coded.units.ravel(), "uses": np.diff(uses, prepend=0)}
+    row = {"block": coded.first[0], "questions": questions} | {name: squeeze(own) for name, own in held.items()}
+    return pa.RecordBatch.from_pylist([row], _BLOCK)
 
 
 def _to_shards(batches: Iterable[pa.RecordBatch], trunk: Trunk) -> Iterator[pa.RecordBatch]:
@@ -204,21 +237,27 @@ def _to_shards(batches: Iterable[pa.RecordBatch], trunk: Trunk) -> Iterator[pa.R
 
 
 def _answer(questions: pa.Table, shard: pa.Table, trunk: Trunk) -> pa.Table:
-    branches, _ = read_runs(shard["counts"], GRAM_COUNT)
-    grams, bounds = read_runs(questions["grams"], np.int64)
-    bits = gram_bits(grams, grow_trees(np.concatenate([trunk.counts, branches]), len(trunk.languages)), trunk.order)
-    answers = binary_runs(bits.ravel(), bounds * len(trunk.languages))
-    return pa.table({"asker": questions["block"], "shard": questions["shard"], "bits": answers})
+    trees = grow_trees(np.concatenate([trunk.counts, read_runs(shard["counts"], GRAM_COUNT)[0]]), len(trunk.languages))
+    asked = [np.cumsum(unsqueeze(steps, np.int64)) for steps in questions["grams"].to_pylist()]
+    uses, grams = pd.factorize(np.concatenate(asked))
+    units = np.empty((len(grams), len(trees)), np.uint32)
+    for column, tree in enumerate(trees):
+        units[:, column] = code_units(grams, tree, trunk.order)
+    answers = [squeeze(units[own].ravel()) for own in np.split(uses, bounds_of(list(map(len, asked)))[1:-1])]
+    return pa.table({"asker": questions["block"], "shard": questions["shard"], "units": answers})
 
 
 def _add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-    texts, uses = read_runs(block["texts"], _TEXT)[0], read_runs(block["uses"], np.int32)[0]
-    bits = read_runs(block["bits"], np.float64)[0].reshape(len(texts), -1).copy()
-    answered, languages = read_runs(answers.sort_by("shard")["bits"], np.float64)[0], bits.shape[1]
+    (row,) = block.to_pylist()
+    texts, uses = unsqueeze(row["texts"], _TEXT), np.cumsum(unsqueeze(row["uses"], np.int64))
+    units = unsqueeze(row["units"], np.int64).reshape(len(texts), -1).copy()
+    cells = (unsqueeze(cell, np.uint32) for cell in answers.sort_by("shard")["units"].to_pylist())
+    answered, languages = np.concatenate([np.zeros(0, np.uint32), *cells]), units.shape[1]
     for column in range(languages):
-        bits[:, column] += run_sums(answered[column::languages][uses], bounds_of(texts["open"]))
-    by_text = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * languages, bits.ravel())
-    return pa.table({name: texts[name].copy() for name in (*KEY, "bytes")} | {"bits": by_text})
+        of_gram = answered[column::languages].astype(np.int64)
+        units[:, column] += run_sums(of_gram[uses % len(of_gram)], bounds_of(texts["open"]))
+    bits = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * languages, units.ravel() / UNITS_PER_BIT)
+    return pa.table({name: texts[name].copy() for name in (*KEY, "bytes")} | {"bits": bits})
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

@@ -66,7 +66,7 @@ def test_code_lengths_equal_a_plain_implementation(spark, model):
 
 @pytest.mark.parametrize("broadcast_grams", [60, 400])
 def test_code_lengths_are_the_same_when_most_of_the_trees_lies_in_shards(spark, monkeypatch, broadcast_grams):
-    for name, value in {"_SHARD_GRAMS": 900, "_LANE_BYTES": 2000, "_PORTION_BYTES": 300}.items():
+    for name, value in {"_SHARD_GRAMS": 900, "_LANE_BYTES": 2000, "_PORTION_BYTES": 300, "_BLOCK_BYTES": 4000}.items():
         monkeypatch.setattr(language, name, value)
     with settings(spark, AT_SCALE):
         model = train_languages(documents(spark, TRAINING), broadcast_grams=broadcast_grams)

@@ -21,6 +21,7 @@ from sitetally.llm.packing import pack_pieces
 from sitetally.llm.perplexity import judge_perplexity, perplexities
 from sitetally.llm.quality import COUNTS, judge_quality
 from sitetally.llm.repeats import find_passages, remove_repeats
+from sitetally.llm.selection import with_ids
 from sitetally.llm.session import prepare
 from sitetally.llm.sharding import hilbert_shards
 from sitetally.llm.tokens import Encoder
@@ -62,8 +63,8 @@ def trigram_perplexity(spark: SparkSession, sf_dir: str) -> DataFrame:
     The model learns from all documents that are labelled as good and not held out.
     """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
-    good = read_table(spark, sf_dir, "labels").where((F.col("quality") == 1) & ~is_held_out()).select("doc_id")
-    model = train_trigrams(lookup(docs.where(~is_held_out()), good, "doc_id", "left_semi"))
+    good = read_table(spark, sf_dir, "labels").where((F.col("quality") == 1) & ~is_held_out())
+    model = train_trigrams(with_ids(docs, good))
     return judge_perplexity(perplexities(docs, model), quantile=0.9).withColumn("held_out", is_held_out())
 
 

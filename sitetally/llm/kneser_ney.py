@@ -19,6 +19,7 @@ A trigram is a triple of word ids in the order v, w, u.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,8 @@ SHARD_PARTS = ["keys", "values", "words", "figures"]
 # The ids that no word has: an empty place in a triple, and a text's start and end. The frequent words follow.
 _NONE, _EDGE, _FIRST_WORD = 0, 1, 2
 _SHARD_TOKENS, _MOST_BUCKETS = 1_000_000, 100_000
+# The shards are sealed in turns, so that only a part of their entries lies on disk beside the counts and the model.
+_SEALING_TURNS = 2
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _CELLS = "shard long, keys binary, values binary"
 # Per word: the bigrams that it ends; of those that it begins, the sum of the counts and how many have each count.
@@ -143,11 +146,13 @@ def train_trigrams(trusted: DataFrame, *, broadcast_words: int = 500_000) -> Tri
     with scratch_scope(spark):
         frequent, n_words, shard_count, counted = _count_trigrams(trusted, broadcast_words)
         discounts = _discounts(counted.agg(*(F.sum(F.col("profile")[index]) for index in range(4))).first())
-        entries = counted.mapInArrow(lambda batches: _weigh_contexts(batches, discounts, shard_count), _CELLS)
-        pairs = lay_out(entries.groupBy("shard").applyInArrow(_seal_shard, _CELLS), shard_count, kept_in)
+        for turn in range(_SEALING_TURNS):
+            weigh = partial(_weigh_contexts, discounts=discounts, shard_count=shard_count, turn=turn)
+            sealed = counted.mapInArrow(weigh, _CELLS).groupBy("shard").applyInArrow(_seal_shard, _CELLS)
+            pairs = lay_out(sealed, shard_count, kept_in)
     with scratch_scope(spark):
-        partial = pairs.select("keys").mapInArrow(_word_figures, ", ".join(f"{n} long" for n in ["word", *_FIGURES]))
-        figures = store(partial.groupBy("word").sum(*_FIGURES).toDF("word", *_FIGURES))
+        by_shard = pairs.select("keys").mapInArrow(_word_figures, ", ".join(f"{n} long" for n in ["word", *_FIGURES]))
+        figures = store(by_shard.groupBy("word").sum(*_FIGURES).toDF("word", *_FIGURES))
         is_frequent = F.col("word").between(0, RARE - 1)
         lexicon = _lexicon(figures.where(is_frequent), frequent, _smoothing(figures, n_words))
         shards = lay_out(_deal_words(figures.where(~is_frequent), pairs, shard_count), shard_count, kept_in)
@@ -244,9 +249,9 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _weigh_contexts(
-    batches: Iterable[pa.RecordBatch], discounts: np.ndarray, shard_count: int
+    batches: Iterable[pa.RecordBatch], discounts: np.ndarray, shard_count: int, turn: int
 ) -> Iterator[pa.RecordBatch]:
-    """The model's entries: a value for each trigram and one for each context, sent to the shard of their pair."""
+    """One turn's entries of the model: a value for each trigram and each context, sent to the shard of their pair."""
     for row in _rows(batches):
         keys, counts = unpack(row["keys"]), unsqueeze(row["counts"], np.int64)
         by_context, taken = equal_columns(keys[:2]), discounts[counts.clip(max=3)]
@@ -254,9 +259,10 @@ def _weigh_contexts(
         contexts[2] = _NONE
         entries = np.hstack([keys[[1, 2, 0]], contexts])
         values = np.append((counts - taken) / mass[run_numbers(by_context)], mass / run_sums(counts, by_context))
-        order = sort_order(entries)
-        entries = entries.take(order, 1)
-        yield from packed_cells(shard_of(entries, shard_count), entries, values[order].astype(np.float32))
+        shard = shard_of(entries, shard_count)
+        due = np.flatnonzero(shard % _SEALING_TURNS == turn)
+        order = due[sort_order(entries.take(due, 1))]
+        yield from packed_cells(shard[order], entries.take(order, 1), values[order].astype(np.float32))
 
 
 def _seal_shard(cells: pa.Table) -> pa.Table:

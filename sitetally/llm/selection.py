@@ -1,13 +1,14 @@
-"""Picking documents by id without shuffling the texts of all the others."""
+"""Picking documents by id while hardly any text is shuffled."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import flat_bytes
-from sitetally.llm.frames import share
+from sitetally.llm.frames import share, store, unwrapped, wrapped
 from sitetally.operators.joins import lookup
+from sitetally.sinks.scratch import scratch_scope
 
 # The size of the bitmaps that Spark aggregates.
 _PAGE_BYTES = 4096
@@ -17,20 +18,30 @@ _BYTES_PER_ID, _MOST_PAGES = 8, 8192
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The unchanged rows of `docs` whose `doc_id` is one of those in `ids`, which must have its type.
 
-    A bitmap of the hashed ids, 32 MB at most, sieves the rows where they lie, and a join decides on those that
-    pass. Beyond a hundred million ids the sieve lets ever more through. Null is no id, and repeated ids count once.
+    Two bitmaps of 32 MB at most sieve the rows where they lie. The first marks `ids`, and the second the other ids
+    of `docs` that slip through the first. Only the few rows that both mark are in doubt, and a join decides on them.
+    Beyond a hundred million ids ever more are. Null is no id, and repeated ids count once.
     """
     ids = ids.select("doc_id")
+    sieved = docs.where(_sieve(ids, seed=0))
+    with scratch_scope(docs.sparkSession):
+        in_doubt = _sieve(store(lookup(sieved.select("doc_id"), ids, "doc_id", "left_anti")), seed=1)
+    confirmed = lookup(wrapped(sieved.where(in_doubt), "doc_id"), ids, "doc_id", "left_semi")
+    return sieved.where(~in_doubt).union(unwrapped(confirmed, {}))
+
+
+def _sieve(ids: DataFrame, seed: int) -> Column:
+    """True for every `doc_id` of `ids`, and for about one in 64 of the others."""
     pages, page_bits = min(ids.count() * _BYTES_PER_ID // _PAGE_BYTES + 1, _MOST_PAGES), 8 * _PAGE_BYTES
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(pages * page_bits))
+    slot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(pages * page_bits))
     by_page = ids.groupBy(F.floor(slot / page_bits).alias("page"))
     marked = by_page.agg(F.bitmap_construct_agg(slot % page_bits).alias("bits")).toArrow()
     bitmap = np.zeros((pages, _PAGE_BYTES), np.uint8)
     bitmap[marked["page"].to_numpy()] = flat_bytes(marked["bits"])[0].reshape(-1, _PAGE_BYTES)
-    shared = share(docs.sparkSession, bitmap.ravel())
+    shared = share(ids.sparkSession, bitmap.ravel())
 
     def is_marked(slots: pa.Array) -> pa.Array:
         byte, bit = np.divmod(slots.to_numpy(), 8)
         return pa.array(shared.value[byte] >> bit & 1 == 1)
 
-    return lookup(docs.where(F.arrow_udf(is_marked, "boolean")(slot)), ids, "doc_id", "left_semi")
+    return F.arrow_udf(is_marked, "boolean")(slot)

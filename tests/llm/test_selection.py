@@ -18,8 +18,16 @@ def test_the_rows_are_those_of_a_join_however_full_the_bitmap_is(spark, monkeypa
     assert found == sorted((doc_id,) for doc_id, _ in ROWS if doc_id is not None and doc_id in wanted)
 
 
-def test_few_other_rows_reach_the_join(spark, monkeypatch):
-    monkeypatch.setattr(selection, "lookup", lambda sieved, *_: sieved)
-    sieved = with_ids(documents(spark, ROWS), frame(spark, zip(range(0, 3000, 5)), "doc_id long"))
-    assert 600 <= sieved.count() < 700
-    assert_keeps_columns(sieved)
+def test_hardly_any_text_reaches_a_join(spark, monkeypatch):
+    joined, lookup = [], selection.lookup
+
+    def watched(rows, *arguments):
+        joined.append(rows)
+        return lookup(rows, *arguments)
+
+    monkeypatch.setattr(selection, "lookup", watched)
+    picked = with_ids(documents(spark, ROWS), frame(spark, zip(range(0, 3000, 5)), "doc_id long"))
+    sieved_ids, in_doubt = joined
+    assert sieved_ids.columns == ["doc_id"] and 600 <= sieved_ids.count() < 700
+    assert picked.count() == 600 and 0 < in_doubt.count() < 60
+    assert_keeps_columns(picked)

@@ -3,22 +3,24 @@
 Neither the model nor the corpus has to fit anywhere. Every position of every text is sent to the
 model shard that can score it, and the shards' partial sums are added per document. As in Wenzek et
 al. (2020), the limit is a quantile of each language's own perplexities.
+
+A document meets many shards, so its key would soon outweigh its words. It therefore goes by its number
+in a *block* of a few megabytes of text, and the block's *roster* of keys makes the trip only once.
 """
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import bounds_of, equal_runs, in_portions, portions, read_runs, run_numbers, run_sums
-from sitetally.llm.cells import stable_order, to_cells
-from sitetally.llm.frames import KEY, part_count, row_key, share, store, total, unwrapped, without_text, wrapped
+from sitetally.llm.arrays import bounds_of, equal_runs, in_portions, portions, run_numbers, run_sums
+from sitetally.llm.cells import squeeze, stable_order, unsqueeze
+from sitetally.llm.frames import KEY, row_key, share, store, total, unwrapped, without_text, wrapped
 from sitetally.llm.kneser_ney import (
     PORTION_BYTES,
     SHARD_PARTS,
@@ -37,14 +39,9 @@ from sitetally.sinks.scratch import scratch_folder, scratch_scope
 
 # A shard is copied to one more task, a *lane*, for every so many bytes of text that it has to score in a pass.
 _LANE_BYTES = 32 << 20
-# The partial sums of so many bytes of text are added up together.
-_HOME_BYTES = 16 << 20
 _STEPS_PER_BIT = 256
 
-# A document's run of positions within a cell.
-_RUN = np.dtype([("key", "<i8"), ("tag", "<i4"), ("positions", "<i4")])
-# What such a run adds to its document.
-_PARTIAL = np.dtype([("key", "<i8"), ("tag", "<i4"), ("words", "<i4"), ("microbits", "<i8")])
+_ROSTER = np.dtype([("key", "<i8"), ("tag", "<i4"), ("words", "<i4")])
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, *, passes: int = 6) -> DataFrame:
@@ -63,12 +60,12 @@ def perplexities(docs: DataFrame, model: TrigramModel, *, passes: int = 6) -> Da
         rows = store(without_text(docs, *row_key(), F.octet_length("text").alias("bytes")))
         pass_bytes = total(rows, "bytes") // passes
         lanes = max(1, math.ceil(pass_bytes / (model.shard_count * _LANE_BYTES)))
-        homes = part_count(rows, pass_bytes, _HOME_BYTES)
         turn = F.pmod(F.hash("doc_id", F.octet_length("text")), F.lit(passes))
         parts = (docs.where(turn == number).select(*row_key(), "text") for number in range(passes))
         shards = _in_lanes(model, lanes)
-        scores = stack(*(store(_score(part, shards, lexicon, model.shard_count, lanes, homes)) for part in parts))
-        return unwrapped(store(lookup(rows, scores, KEY), kept_in), {"perplexity": F.col("perplexity")})
+        scores = stack(*(store(_score(part, shards, lexicon, model.shard_count, lanes)) for part in parts))
+        scored = store(lookup(rows, scores.dropDuplicates(KEY), KEY), kept_in)
+    return unwrapped(scored, {"perplexity": F.col("perplexity")})
 
 
 def judge_perplexity(scored: DataFrame, *, quantile: float = 0.9) -> DataFrame:
@@ -101,10 +98,12 @@ def _in_lanes(model: TrigramModel, lanes: int) -> DataFrame:
     return lay_out(copies, count, scratch_folder(copies.sparkSession))
 
 
-def _score(texts: DataFrame, shards: DataFrame, lexicon: Broadcast, count: int, lanes: int, homes: int) -> DataFrame:
+def _score(texts: DataFrame, shards: DataFrame, lexicon: Broadcast, count: int, lanes: int) -> DataFrame:
     """A merge join in which each shard is read where it lies, and its lane's positions stream past it."""
-    positions = texts.mapInArrow(
-        lambda batches: _to_shards(batches, lexicon.value, count), "shard long, runs binary, visits binary"
+    # Sorted, so that a task that is run again cuts the same blocks.
+    positions = texts.sortWithinPartitions(*KEY).mapInArrow(
+        lambda batches: _to_shards(batches, lexicon.value, count),
+        "shard long, block binary, roster binary, runs binary, visits binary",
     )
     in_lane, buckets = F.col("shard") + F.spark_partition_id() % lanes * count, bucket_count(count * lanes)
     dealt = positions.withColumn("shard", in_lane).repartition(buckets, "shard")
@@ -112,28 +111,32 @@ def _score(texts: DataFrame, shards: DataFrame, lexicon: Broadcast, count: int,
     joined = dealt.unionByName(shards, allowMissingColumns=True).repartition(buckets, "shard")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _look_up(batches, lexicon.value, homes)
+        return _look_up(batches, lexicon.value)
 
     in_order = joined.sortWithinPartitions("shard", F.isnotnull("runs"))
-    partial = in_order.groupBy("shard").applyInArrow(look_up, "shard long, sums binary")
-    return partial.groupBy("shard").applyInArrow(_add_up, "key long, tag int, perplexity double")
+    partial = in_order.groupBy("shard").applyInArrow(look_up, "block binary, roster binary, sums binary")
+    return partial.groupBy("block").applyInArrow(_add_up, "key long, tag int, perplexity double")
 
 
 def _to_shards(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, shard_count: int) -> Iterator[pa.RecordBatch]:
+    """A cell per block and shard, whose `runs` say how many of its `visits` each document has. One has the roster."""
     for batch in in_portions(batches, PORTION_BYTES):
         visits, bounds = visits_of(batch["text"], lexicon.words)
-        shard = shard_of(visits, shard_count)
-        order = stable_order(shard)
-        shard, doc = shard[order], run_numbers(bounds)[order]
-        run_bounds = equal_runs(shard * len(batch) + doc)
-        owner = doc[run_bounds[:-1]]
-        runs = np.rec.fromarrays([*(batch[name].to_numpy()[owner] for name in KEY), np.diff(run_bounds)], _RUN)
-        cells = to_cells(shard[run_bounds[:-1]], runs=runs)
-        packed = [pack(visits.take(order[start:end], 1), steps=False) for start, end in pairwise(equal_runs(shard))]
-        yield pa.record_batch(cells | {"visits": pa.array(packed, pa.binary())})
-
-
-def _look_up(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, homes: int) -> Iterator[pa.RecordBatch]:
+        if not bounds[-1]:
+            continue
+        keys = [batch[name].to_numpy() for name in KEY]
+        roster = np.rec.fromarrays([*keys, run_sums(predicts(visits), bounds)], _ROSTER).tobytes()
+        block, shard = hashlib.blake2b(roster, digest_size=16).digest(), shard_of(visits, shard_count)
+        order, doc, cells = stable_order(shard), run_numbers(bounds), []
+        for own in np.split(order, equal_runs(shard[order])[1:-1]):
+            by_doc = equal_runs(doc[own])
+            runs, packed = _per_document(doc[own[by_doc[:-1]]], np.diff(by_doc)), pack(visits.take(own, 1), steps=False)
+            cells.append({"shard": shard[own[0]], "block": block, "roster": None, "runs": runs, "visits": packed})
+        cells[int.from_bytes(block) % len(cells)]["roster"] = roster
+        yield pa.RecordBatch.from_pylist(cells)
+
+
+def _look_up(batches: Iterable[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     """The rows of one shard: first its parts, then the cells of positions."""
     parts, shard = {}, None
     for batch in batches:
@@ -145,15 +148,28 @@ def _look_up(batches: Iterable[pa.RecordBatch], lexicon: Lexicon, homes: int) ->
         rows, shard = batch[model_end:], shard or Shard(lexicon, **parts)
         # Unpacked visits take about four times the room.
         for some in portions(rows["visits"], PORTION_BYTES // 4):
-            runs, visits = read_runs(rows["runs"][some], _RUN)[0], unpack_all(rows["visits"][some], steps=False)
-            bounds = bounds_of(runs["positions"])
-            microbits = run_sums(shard.microbits(visits), bounds)
-            sums = [runs["key"], runs["tag"], run_sums(predicts(visits), bounds), microbits]
-            yield pa.record_batch(to_cells(runs["key"] % homes, sums=np.rec.fromarrays(sums, _PARTIAL)))
+            docs, positions = _read_per_document(rows["runs"][some])
+            visits = unpack_all(rows["visits"][some], steps=False)
+            microbits = run_sums(shard.microbits(visits), bounds_of(np.concatenate(positions)))
+            sums = map(_per_document, docs, np.split(microbits, bounds_of(list(map(len, docs)))[1:-1]))
+            yield rows[some].select(["block", "roster"]).append_column("sums", pa.array(sums, pa.binary()))
 
 
 def _add_up(cells: pa.Table) -> pa.Table:
-    """A row that is repeated in full adds to its bits and its words alike."""
-    totals = pd.DataFrame(read_runs(cells["sums"], _PARTIAL)[0]).astype({"words": np.int64}).groupby(KEY).sum()
-    perplexity = np.exp2(totals["microbits"] / 1e6 / totals["words"])
-    return pa.table(perplexity.reset_index(name="perplexity"))
+    """The documents of one block that have words. A block that is repeated adds to their bits and words alike."""
+    rosters = cells["roster"].drop_null()
+    roster = np.frombuffer(rosters[0].as_py(), _ROSTER)
+    microbits, worded = np.zeros(len(roster), np.int64), roster["words"] > 0
+    np.add.at(microbits, *map(np.concatenate, _read_per_document(cells["sums"])))
+    perplexity = np.exp2(microbits[worded] // len(rosters) / 1e6 / roster["words"][worded])
+    return pa.table({name: roster[name][worded] for name in KEY} | {"perplexity": perplexity})
+
+
+def _per_document(numbers: np.ndarray, amounts: np.ndarray) -> bytes:
+    """An amount for each of some documents of a block, whose rising numbers are written as steps."""
+    return squeeze(np.append(np.diff(numbers, prepend=0), amounts).astype(np.int64))
+
+
+def _read_per_document(cells: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    opened = [unsqueeze(cell, np.int64).reshape(2, -1) for cell in cells.to_pylist()]
+    return [np.cumsum(steps) for steps, _ in opened], [amounts for _, amounts in opened]

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -88,10 +89,22 @@ def test_a_pass_shuffles_positions_and_sums_but_not_the_model(spark, monkeypatch
     docs = documents(spark, [(n, prose(n, 100)) for n in range(99)])
     perplexities(docs, train_trigrams(docs), passes=1)
     (plan,) = plans
-    assert plan.count("Exchange hashpartitioning(shard") == 2 and "Bucketed: true" in plan
+    # The shuffle by id is the one that deals the test's documents to their partitions.
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == ["block", "doc_id", "shard"]
+    assert "Bucketed: true" in plan
     assert not spark.catalog.listTables()
 
 
+def test_repeated_blocks_and_blocks_without_words_change_no_perplexity(spark):
+    docs = documents(spark, [(n, prose(n, 60)) for n in range(6)]).coalesce(1)
+    model = train_trigrams(docs.where("doc_id < 4"))
+    alone = rows_of(perplexities(docs, model, passes=1), "doc_id", "perplexity")
+    silent = documents(spark, [(8, None), (9, " ")]).coalesce(1)
+    with settings(spark, {"spark.sql.unionOutputPartitioning": "false"}):
+        scored = perplexities(docs.union(docs).union(docs.where("doc_id = 0")).union(silent), model, passes=1)
+    assert rows_of(scored, "doc_id", "perplexity") == [*sorted(2 * alone + alone[:1]), (8, None), (9, None)]
+
+
 def test_a_phrase_seen_once_among_over_a_million_words_is_told_from_unseen_ones(spark):
     trusted = [(n, " ".join(f"w{n}.{place}" for place in range(1000))) for n in range(1100)]
     phrase = words_of(trusted[7][1])[:50]

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.sizes import is_small, looks_small, may_outgrow_inputs
+from sitetally.operators.sizes import is_small, is_small_per_task, looks_small, may_outgrow_inputs
 from sitetally.operators.skew import HotKeys
 from sitetally.sinks.scratch import materialize
 
@@ -38,10 +38,12 @@ def lookup(
     *,
     salt: Salt | None = None,
     nulls_match: bool = False,
+    keyed: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
-    `how` is left, inner, left_semi or left_anti.
+    `how` is left, inner, left_semi or left_anti. A `keyed` table has about one row per key and so
+    spreads evenly. If its shares fit in memory they are hashed, and the rows need not be sorted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if (small := is_small(table)) and may_outgrow_inputs(table):
@@ -50,8 +52,10 @@ def lookup(
     if small:
         table, route = F.broadcast(table), []
     else:
+        hashed, route = keyed and is_small_per_task(table), ["_route"]
         rows, table = _with_routes(rows, table, keys, salt)
-        table, route = table.hint("merge") if looks_small(table) else table, ["_route"]
+        if hashed or looks_small(table):
+            table = table.hint("shuffle_hash" if hashed else "merge")
     if not nulls_match:
         return rows.join(table, route + keys, how).drop(*route)
     # Structs are equal even where their fields are null.

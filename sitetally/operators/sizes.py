@@ -9,6 +9,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 # A reader option by which a table that we wrote ourselves tells its uncompressed size.
 PLAIN_BYTES = "sitetally.plain.bytes"
 
+# Per task. Low enough for a hash table of it to fit even where these are the bytes of compressed files.
+_HASHED_SHARE_BYTES = 2 << 20
+
 _REPEATING_STEP = re.compile(r"^[ :+-]*(Join (?!LeftSemi|LeftAnti)|Generate |Expand )", re.MULTILINE)
 
 
@@ -17,6 +20,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _threshold(rows)
 
 
+def is_small_per_task(rows: DataFrame) -> bool:
+    """Whether a task can hold its share of `rows` in memory after an even shuffle."""
+    return input_bytes(rows) <= shuffle_width(rows) * _HASHED_SHARE_BYTES and not may_outgrow_inputs(rows)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that `rows` is computed from.
 

@@ -42,10 +42,13 @@ class Scope:
 
     def covers_event(self) -> Column:
         start, end = (limit - timedelta(minutes=HOME_OFFSET_MIN) for limit in (self.start, self.end))
+        moment, day = F.col("moment"), timedelta(days=1)
+        usual_offset = F.col("utc_offset_min").between(-_DAY_MIN, _DAY_MIN)
         # This follows from the exact test, but unlike that it lets Parquet skip other years' files.
-        nearby = F.col("moment").between(wall_clock(start - timedelta(days=1)), wall_clock(end + timedelta(days=1)))
-        possible = nearby | ~F.col("utc_offset_min").between(-_DAY_MIN, _DAY_MIN)
-        return possible & utc_time().between(wall_clock(start), wall_clock(end))
+        possible = moment.between(wall_clock(start - day), wall_clock(end + day)) | ~usual_offset
+        # This implies the exact test, and spares its calendar arithmetic for all but the period's first and last day.
+        certain = moment.between(wall_clock(start + day), wall_clock(end - day)) & usual_offset
+        return possible & (certain | utc_time().between(wall_clock(start), wall_clock(end)))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from sitetally.operators.skew import HotKeys
 from sitetally.plans.gates.extract import Gates, Scope, busy_badges, is_entry, passes, people
 from sitetally.plans.gates.marks import BY_DAY_FLAG, NO_ENTRY, NO_EXIT, day_flag, missing_side
 from sitetally.sinks.folders import Folder
+from sitetally.sinks.scratch import materialize
 from sitetally.sinks.tables import Table, conform
 from sitetally.sources.raw import Sources
 
@@ -41,7 +42,7 @@ def stay_seconds() -> Column:
 def by_name(chosen_passes: DataFrame, names: DataFrame, busy: HotKeys) -> DataFrame:
     """The passes as `pair_events` takes them, with the other column of `names`, where that is not null."""
     narrow = chosen_passes.select("event_id", "moment", is_entry().alias("is_entry"), "person_id")
-    return lookup(narrow, names.dropna(), "person_id", "inner", salt=Salt("event_id", busy))
+    return lookup(narrow, names.dropna(), "person_id", "inner", salt=Salt("event_id", busy), keyed=True)
 
 
 def read_stays(
@@ -54,17 +55,31 @@ def read_stays(
     """One row per entry with the exit that directly follows it, and one per pass left over.
 
     A person is a full name, so a second badge continues the first. The passes are paired on a
-    digest of the name and carry no text; the `attributes` are those of the entry's badge or, where
+    number for the name and carry no text; the `attributes` are those of the entry's badge or, where
     they are null, of the exit's. `known` is the result of `people`, if the caller has it at hand.
     """
     known = people(sources, scope) if known is None else known
-    digests = known.selectExpr("person_id", "unhex(md5(full_name)) AS name_id")
+    pairs, busy = _paired_passes(sources, scope, gates, known)
+    return _with_people(pairs, known, busy, attributes)
+
+
+def _paired_passes(sources: Sources, scope: Scope, gates: Gates, known: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The stays with only their badges for a person, and the busy ones among those."""
     log = sources.read("gate_events")
     busy = busy_badges(log, scope)
-    events = by_name(passes(log, sources, scope, gates), digests, busy)
+    events = by_name(passes(log, sources, scope, gates), _name_ids(known), busy)
     badges = events.withColumn("exit_badge", F.when(~F.col("is_entry"), F.col("person_id")))
-    pairs = pair_events(badges, "name_id", ["person_id", "exit_badge"])
+    return pair_events(badges, "name_id", ["person_id", "exit_badge"]), busy
+
+
+def _name_ids(known: DataFrame) -> DataFrame:
+    """Each named badge with a `name_id` that just the badges of its name share. Numbers sort faster than bytes."""
+    named = known.select("person_id", "full_name").dropna()
+    ids = materialize(named.select("full_name").distinct().withColumn("name_id", F.monotonically_increasing_id()))
+    return materialize(lookup(named, ids, "full_name", "inner").select("person_id", "name_id"))
 
+
+def _with_people(pairs: DataFrame, known: DataFrame, busy: HotKeys, attributes: Sequence[str]) -> DataFrame:
     salt, swapped = Salt("first_event_id", busy), F.expr("coalesce(exit_badge != person_id, false)")
     at_exit = known.select(F.col("person_id").alias("exit_badge"), F.struct("full_name", *attributes).alias("at_exit"))
     with_exit = lookup(pairs.where(swapped), at_exit, "exit_badge", salt=salt)
@@ -74,10 +89,14 @@ def read_stays(
     return stays.select("first_event_id", "exit_event_id", "full_name", *either, "entry_time", "exit_time")
 
 
+def _first_midnight() -> Column:
+    return midnight(F.date_add(F.col("entry_time").cast("date"), 1))
+
+
 def split_at_midnight(stays: DataFrame) -> DataFrame:
     """Cut each stay at the first midnight that it crosses; add each `piece`'s `work_date`, `shift` and `error`."""
     entry, leave, piece = F.col("entry_time"), F.col("exit_time"), F.col("piece")
-    cut = midnight(F.date_add(entry.cast("date"), 1))
+    cut = _first_midnight()
     crosses = leave >= cut
     own_times = {
         "entry_time": F.when(piece == 2, cut).otherwise(entry),
@@ -92,23 +111,42 @@ def split_at_midnight(stays: DataFrame) -> DataFrame:
     return pieces.withColumns(own_times).withColumns(marks)
 
 
-def presence(stays: DataFrame, run_date: date) -> DataFrame:
-    """The rows of PRESENCE. `average_hour` is the mean length of all complete pieces."""
-    pieces = split_at_midnight(stays)
+def mean_piece_hours(stays: DataFrame) -> float | None:
+    """The mean length of the complete pieces of `stays`. A cut at midnight adds a piece but no time."""
     length = (F.col("exit_time") - F.col("entry_time")).cast("decimal(18,6)")
-    seconds, complete = pieces.agg(F.sum(length), F.count(length)).first()
+    cuts = F.count_if(F.col("exit_time") >= _first_midnight())
+    seconds, pieces = stays.dropna(subset=["entry_time", "exit_time"]).agg(F.sum(length), F.count("*") + cuts).first()
+    return float(seconds / pieces / HOUR_S) if pieces else None
+
+
+def presence(stays: DataFrame, run_date: date, times: DataFrame | None = None) -> DataFrame:
+    """The rows of PRESENCE. `average_hour` is the mean length of all complete pieces.
+
+    The mean takes a pass of its own. That reads `times`, if the stays' entry and exit times are cheaper to get there.
+    """
     added = {
         "duration": hours_minutes(stay_seconds()),
         "day_flag": day_flag(F.col("entry_time").cast("date"), F.lit(run_date)),
-        "average_hour": F.lit(float(seconds / complete / HOUR_S) if complete else None).cast("double"),
+        "average_hour": F.lit(mean_piece_hours(stays if times is None else times)).cast("double"),
     }
-    return conform(pieces.withColumns(added), PRESENCE.schema)
+    return conform(split_at_midnight(stays).withColumns(added), PRESENCE.schema)
+
+
+def read_presence(
+    sources: Sources, scope: Scope, run_date: date, gates: Gates = GATES, known: DataFrame | None = None
+) -> DataFrame:
+    """`presence` from the raw log. The mean is taken before the stays meet their people, so that they do so once."""
+    known = people(sources, scope) if known is None else known
+    pairs, busy = _paired_passes(sources, scope, gates, known)
+    # A badge that is listed twice repeats its stays, and with them their weight in the mean.
+    listed_once = known.groupBy("person_id").count().where("count > 1").isEmpty()
+    return presence(_with_people(pairs, known, busy, ATTRIBUTES), run_date, times=pairs if listed_once else None)
 
 
 def refresh_presence(
     sources: Sources, target: Folder, scope: Scope, run_date: date, gates: Gates = GATES, known: DataFrame | None = None
 ) -> None:
-    PRESENCE.replace(target, presence(read_stays(sources, scope, gates, known=known), run_date))
+    PRESENCE.replace(target, read_presence(sources, scope, run_date, gates, known))
 
 
 def monthly_timesheet(pieces: DataFrame) -> DataFrame:

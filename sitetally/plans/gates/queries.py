@@ -90,7 +90,7 @@ def presence_text_export(
     spark: SparkSession, source: str, scope: Scope = SCOPE, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The presence table as read back from its all-text export for existing dashboards."""
-    pieces, target = presence.presence(entry_exit_pairs(spark, source, scope), run_date), scratch_folder(spark)
+    pieces, target = presence.read_presence(Sources(spark, source), scope, run_date), scratch_folder(spark)
     reports.PRESENCE_TEXT_EXPORT.replace(target, reports.presence_as_text(pieces))
     return reports.PRESENCE_TEXT_EXPORT.read(target)
 

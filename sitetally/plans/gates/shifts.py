@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.times import DAY_S, hours_minutes, seconds_between, wall_clock
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import lookup, stack
 from sitetally.plans.gates.extract import UNKNOWN, Gates, Scope, is_entry, passes, people
 from sitetally.plans.gates.marks import BY_DAY_FLAG, day_flag, missing_side
 from sitetally.sinks.folders import Folder
@@ -31,6 +31,7 @@ _NO_DURATION = "нет данных"
 # People who agree in all these attributes count as one.
 _PERSON = ["full_name", "outstaff", "position_name", "function_name", "path"]
 _SHIFT = ["shift", "shift_date"]
+_SIDES = ["entry_time", "exit_time"]
 
 _COLUMNS = (
     "full_name string, outstaff string, position_name string, function_name string, path string, shift string, "
@@ -58,7 +59,10 @@ def shift_days(chosen_passes: DataFrame, known: DataFrame) -> DataFrame:
     "Yesterday" is the day before the newest shift date. `average_hour` is the mean of all
     durations in whole hours, with ties going to the even one.
     """
-    days = materialize(_by_person(_by_badge(chosen_passes, known)))
+    by_badge = materialize(_by_badge(chosen_passes, _mark_shared(known)))
+    # The days of a person's only badge are final. Only the others are shuffled again, with all their text.
+    single = by_badge.where("NOT shared").select(*_PERSON, *_SHIFT, *_SIDES, missing_side().alias("error"))
+    days = stack(single, _by_person(by_badge.where("shared")))
     seconds = F.pmod(seconds_between(F.col("entry_time"), F.col("exit_time")), F.lit(DAY_S))
     newest, minutes, complete = days.agg(F.max("shift_date"), F.sum(F.floor(seconds / 60)), F.count(seconds)).first()
     added = {
@@ -107,6 +111,16 @@ def merge_arrivals(
         MERGED_SHIFT_DAYS.merge(target, days, lambda both: _by_person(both, *spans), batch)
 
 
+def _mark_shared(known: DataFrame) -> DataFrame:
+    """Add `shared`, which is false only if no other badge has the same attributes.
+
+    Hashes stand for the attributes. Where two collide, their days are grouped needlessly but stay apart.
+    """
+    hashed = known.fillna(UNKNOWN, _PERSON).withColumn("likeness", F.xxhash64(*_PERSON))
+    repeated = hashed.groupBy("likeness").agg(F.count("*").alias("badges")).where("badges > 1")
+    return lookup(hashed, repeated, "likeness").select("person_id", *_PERSON, F.isnotnull("badges").alias("shared"))
+
+
 def _by_badge(chosen_passes: DataFrame, known: DataFrame) -> DataFrame:
     """Shift days per badge. Taking them before the lookup leaves it neither copies nor a hot badge."""
     moment = F.col("moment")
@@ -120,4 +134,4 @@ def _by_person(days: DataFrame, *also: Column) -> DataFrame:
 
 
 def _latest() -> list[Column]:
-    return [F.max(side).alias(side) for side in ("entry_time", "exit_time")]
+    return [F.max(side).alias(side) for side in _SIDES]
